@@ -1,0 +1,66 @@
+"""Merge new and late prints into a stored ledger."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kioskledger.functions.dates import month_of
+from kioskledger.jobs.ingest import claim_new_files, count_exports
+from kioskledger.jobs.settlement import stored_layout
+from kioskledger.operators.calendar import date_bounds
+from kioskledger.operators.counts import daily_earned
+from kioskledger.operators.increments import as_insertions, ledger_changes
+from kioskledger.operators.ledger import daily_ledger
+from kioskledger.schemas import MACHINE_DAY
+from kioskledger.storage.scratch import materialize
+from kioskledger.storage.store import Draft, Snapshot, publishing
+from kioskledger.terms import Contract
+
+CHANGE_COLUMNS = [*MACHINE_DAY, "action", "old_earned", "old_payable", "earned", "payable"]
+
+
+def merge_into_ledger(draft: Draft, tally: DataFrame, contract: Contract) -> DataFrame:
+    """Add prints to the stored ``ledger``, and return the rows that changed.
+
+    Only months that receive late prints are rewritten; new days and new machines are appended.
+    ``contract`` must be the one under which the stored rows were settled.
+    """
+    stored_months = draft.partitions("ledger")
+    if not stored_months:
+        ledger = stored_layout(daily_ledger(tally, contract))
+        return as_insertions(draft.replace("ledger", ledger, "month").rows)
+
+    daily = materialize(daily_earned(tally, contract))
+    first, last, months = daily.agg(
+        F.min("day"), F.max("day"), F.collect_set(month_of("day").cast("string"))
+    ).first()
+    if not months:
+        return as_insertions(draft.read("ledger", partitions=[]))
+
+    ends = draft.read("ledger", {stored_months[0], stored_months[-1]})
+    start, end = date_bounds(ends).first()
+    changes = materialize(
+        ledger_changes(
+            daily,
+            contract,
+            period=(min(first, start), max(last, end)),
+            stored_period=(start, end),
+            stored_machines=ends.where(F.col("day") == end),
+            stored_rows=draft.read("ledger", months).where(F.col("day").between(first, last)),
+        )
+    )
+    draft.upsert("ledger", stored_layout(changes), MACHINE_DAY, "month", partitions=months)
+    return changes
+
+
+def refresh_ledger(files: DataFrame, contract: Contract, output: str) -> Snapshot:
+    """Merge the exports not loaded yet into the stored ledger, and list the run's ``changes``.
+
+    The ledger, the list of loaded files and the quarantine are committed together, so a run that
+    stops can simply be started again.
+    """
+    with publishing(files.sparkSession, output) as draft:
+        intake = count_exports(claim_new_files(draft, files), contract.terms)
+        draft.append("quarantine", intake.rejects)
+        changes = merge_into_ledger(draft, intake.counts, contract)
+        draft.replace("changes", changes.select(*CHANGE_COLUMNS))
+    return draft
