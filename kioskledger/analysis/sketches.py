@@ -86,7 +86,8 @@ def frequent_applicants(prints: DataFrame, share: float = 0.001) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col("applicant"), tracked).alias("sketch"),
         )
     )
-    fleet = partial.agg(
+    # Grouping by a constant gives no row without input, where merging no sketches would fail.
+    fleet = partial.groupBy(F.lit("fleet")).agg(
         F.sum("named_prints").alias("named_prints"),
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
     )

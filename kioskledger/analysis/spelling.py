@@ -1,14 +1,18 @@
 """Find all pairs of names within two edits, without comparing every name with every other.
 
-Cut a name into eight parts. Two edits touch at most two of them, so a near name agrees on the
-other six, give or take a shift. Names meet in a bucket for each choice of two parts to leave out.
-Where a bucket is crowded on both sides, as when many names share a long address, the text left
-out is cut up in the same way, until few names remain or too little text to tell them apart.
-No pair is missed, and the work grows with the length of a name rather than with its square.
+Cut a name into eight parts. Two edits fall into one part or into two, so a near name agrees on
+all the others, give or take a shift. Names meet in one bucket for each choice of parts to leave
+open. Where a bucket is crowded on both sides, as when many names share a long address, the open
+part in which they differ most is cut up in the same way, until few names remain or too little
+text to tell them apart. No pair is missed, and a long name needs only a few more cuts.
+
+A member of a bucket carries the part that is cut next as ``open``, and the other open part, if
+any, as ``spare``. Each has a ``text`` and a ``growth``: how much longer it is than a candidate's.
+The text that is fixed is hashed to 128 bits, as ``bucket`` and ``check``.
 """
 
 from functools import reduce
-from itertools import combinations, product
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +21,8 @@ from kioskledger.storage.scratch import materialize_as_table
 
 MAX_EDITS = 2
 _PARTS = 8
+# Measuring a distance takes quadratic time, so longer parts are cut again even without a crowd.
+_LONGEST_TO_COMPARE = 64
 
 
 def near_matches(queries: DataFrame, candidates: DataFrame, crowd: int = 64) -> DataFrame:
@@ -27,80 +33,135 @@ def near_matches(queries: DataFrame, candidates: DataFrame, crowd: int = 64) ->
         candidates: One column of names; the larger side belongs here.
         crowd: A bucket is split further when both sides have more names in it than this.
     """
-    names = reduce(
-        DataFrame.unionByName,
-        (
-            side.toDF("name").withColumn("is_query", F.lit(is_query))
-            for side, is_query in ((queries, True), (candidates, False))
-        ),
-    )
-    pending = names.withColumns({"bucket": F.lit(0).cast("bigint"), "rest": F.col("name")})
+    pending = _by_length(queries, is_query=True).unionByName(_by_length(candidates, is_query=False))
     settled = []
     while True:
-        met = materialize_as_table(_in_shared_buckets(_leave_out_two_parts(pending), crowd))
-        settled.append(met.where(~F.col("crowded")))
-        pending = met.where("crowded")
+        met = materialize_as_table(_in_shared_buckets(_cut(pending), crowd))
+        settled.append(met.where(~F.col("again")))
+        pending = met.where("again")
         if pending.isEmpty():
             break
 
-    members = reduce(DataFrame.unionByName, settled)
-    left = members.where("is_query").select("bucket", F.col("name").alias("query"))
-    right = members.where(~F.col("is_query")).select("bucket", F.col("name").alias("candidate"))
-    distance = F.levenshtein("query", "candidate", MAX_EDITS).alias("distance")
-    measured = left.join(right, "bucket").select("query", "candidate", distance)
-    return measured.where(F.col("distance") >= 0).distinct()
+    return _close_pairs(reduce(DataFrame.unionByName, settled))
 
 
-def _pairs(values, first: str, second: str) -> Column:
-    """A literal array of pairs of integers."""
-    listed = ", ".join(f"({a} AS {first}, {b} AS {second})" for a, b in values)
-    return F.expr(f"array({listed})")
+def _close_pairs(members: DataFrame) -> DataFrame:
+    """Measure the pairs of each bucket on their open parts, which is all that they differ in."""
 
+    def edits(part: str) -> Column:
+        left, right = F.col(f"left.{part}.text"), F.col(f"right.{part}.text")
+        distance = F.nullif(F.levenshtein(left, right, MAX_EDITS), F.lit(-1))
+        return F.when(left.eqNullSafe(right), 0).otherwise(distance)
 
-def _leave_out_two_parts(names: DataFrame) -> DataFrame:
-    """Each name's next buckets, with the ``rest`` of its text that a bucket does not fix.
+    member = F.struct("name", "check", "open", "spare")
+    queries = members.where("is_query").select("bucket", member.alias("left"))
+    candidates = members.where(~F.col("is_query")).select("bucket", member.alias("right"))
+    return (
+        _join_buckets(queries, candidates)
+        .withColumn("edits", edits("open") + edits("spare"))
+        .where((F.col("left.check") == F.col("right.check")) & (F.col("edits") <= MAX_EDITS))
+        .groupBy(F.col("left.name").alias("query"), F.col("right.name").alias("candidate"))
+        .agg(F.min("edits").alias("distance"))
+    )
 
-    A candidate is cut as it stands. A query is cut as a candidate would be if each part left out
-    were a character longer, shorter or just as long.
-    """
-    growths = F.when(
-        F.col("is_query"), _pairs(product((-1, 0, 1), repeat=2), "growth_a", "growth_b")
-    ).otherwise(_pairs([(0, 0)], "growth_a", "growth_b"))
-    choices = _pairs(combinations(range(_PARTS), 2), "part_a", "part_b")
 
-    rest, growth_a, growth_b = F.col("rest"), F.col("growth_a"), F.col("growth_b")
-    length = F.length(rest) - growth_a - growth_b
+def _join_buckets(left: DataFrame, right: DataFrame) -> DataFrame:
+    # Spark's size estimates miss that each name is in hundreds of buckets, and would broadcast.
+    return left.join(right.hint("merge"), "bucket")
+
 
-    def start_of(part: Column) -> Column:
-        return F.floor(part.cast("bigint") * length / _PARTS).cast("int")
+def _part(text: Column, growth: Column) -> Column:
+    return F.struct(text.alias("text"), growth.alias("growth"))
 
-    def text(start: Column, end: Column) -> Column:
-        return F.substr(rest, start + 1, end - start)
 
-    a_start, a_end = start_of(F.col("part_a")), start_of(F.col("part_a") + 1) + growth_a
-    b_start = start_of(F.col("part_b")) + growth_a
-    b_end = start_of(F.col("part_b") + 1) + growth_a + growth_b
-    kept = [text(F.lit(0), a_start), text(a_end, b_start), text(b_end, F.length(rest))]
+def _by_length(names: DataFrame, is_query: bool) -> DataFrame:
+    """The first buckets: a candidate's length, and for a query each length it could match."""
+    reach = MAX_EDITS if is_query else 0
+    grown = names.toDF("name").withColumn("growth", F.explode(F.lit([*range(-reach, reach + 1)])))
+    whole = _part(F.col("name"), F.col("growth"))
+    return grown.select(
+        "name",
+        F.lit(is_query).alias("is_query"),
+        (F.length("name") - F.col("growth")).alias("bucket"),
+        F.lit(0).alias("check"),
+        whole.alias("open"),
+        F.when(F.lit(False), whole).alias("spare"),
+    ).where(F.col("bucket") >= 0)
+
+
+def _choices(growths: tuple[int, ...]) -> Column:
+    """The ways to leave one part open, or two with each of these growths of the first.
+
+    One part is written as a pair whose second is the empty part after the end.
+    """
+    singles = [(part, _PARTS, "int(null)") for part in range(_PARTS)]
+    pairs = [(*parts, growth) for parts in combinations(range(_PARTS), 2) for growth in growths]
+    rows = (f"({a} AS first, {b} AS second, {g} AS first_growth)" for a, b, g in singles + pairs)
+    return F.expr(f"array({', '.join(rows)})")
+
+
+def _cut(members: DataFrame) -> DataFrame:
+    """Each member's next buckets, cutting its open text where a candidate's would be cut."""
+    choices = (
+        F.when(F.col("spare").isNotNull(), _choices(()))
+        .when(F.col("is_query"), _choices((-1, 0, 1)))
+        .otherwise(_choices((0,)))
+    )
+    text, growth = F.col("open.text"), F.col("open.growth")
+    is_pair = F.col("second") < _PARTS
+    first_growth = F.coalesce("first_growth", growth)
+
+    def border(part: Column) -> Column:
+        share = F.least(part, F.lit(_PARTS)) / _PARTS
+        return F.floor(share * (F.col("length") - growth)).cast("int")
+
+    def between(start: Column, end: Column) -> Column:
+        return F.substr(text, start + 1, end - start)
+
+    first = border(F.col("first")), border(F.col("first") + 1) + first_growth
+    second = border(F.col("second")) + first_growth, border(F.col("second") + 1) + growth
+    fixed = [F.left(text, first[0]), between(first[1], second[0]), F.substr(text, second[1] + 1)]
+    spare = F.when(is_pair, _part(between(*second), growth - first_growth))
     return (
-        names.select("*", F.inline(growths))
+        members.withColumn("length", F.length(text))
         .select("*", F.inline(choices))
-        .where((length >= 0) & (a_start <= a_end) & (b_start <= b_end))
+        .where(F.abs(growth - first_growth) <= 1)
+        .where((first[0] <= first[1]) & (second[0] <= second[1]))
         .select(
             "name",
             "is_query",
-            F.xxhash64("bucket", length, "part_a", "part_b", *kept).alias("bucket"),
-            F.concat(text(a_start, a_end), text(b_start, b_end)).alias("rest"),
+            F.xxhash64("bucket", "first", "second", *fixed).alias("bucket"),
+            F.xxhash64(*fixed, "bucket", "check").alias("check"),
+            _part(between(*first), first_growth).alias("open"),
+            spare.otherwise(F.col("spare")).alias("spare"),
         )
     )
 
 
 def _in_shared_buckets(members: DataFrame, crowd: int) -> DataFrame:
-    """The members of buckets that both sides reach, marked ``crowded`` if worth splitting."""
+    """The members of buckets that both sides reach, and whether to cut them ``again``."""
     is_query = F.col("is_query")
-    sizes = members.groupBy("bucket").agg(
-        F.least(F.count_if(is_query), F.count_if(~is_query)).alias("smaller_side"),
-        F.max(F.when(~is_query, F.length("rest"))).alias("open_text"),
+
+    def length(part: str) -> Column:
+        return F.coalesce(F.when(~is_query, F.length(f"{part}.text")), F.lit(0))
+
+    def variety(part: str) -> Column:
+        return F.approx_count_distinct(F.when(length(part) > 1, F.col(f"{part}.text")), rsd=0.3)
+
+    smaller_side = F.least(F.count_if(is_query), F.count_if(~is_query))
+    crowded = (smaller_side > crowd) & (F.greatest(variety("open"), variety("spare")) > 1)
+    long_open, long_spare = (F.max(length(part)) > _LONGEST_TO_COMPARE for part in ("open", "spare"))
+    buckets = members.groupBy("bucket").agg(
+        (smaller_side > 0).alias("shared"),
+        (crowded | long_open | long_spare).alias("again"),
+        F.when(crowded, variety("spare") > variety("open")).otherwise(long_spare).alias("swap"),
+    )
+    return _join_buckets(members, buckets.where("shared")).select(
+        "name",
+        "is_query",
+        "bucket",
+        "check",
+        "again",
+        F.when(F.col("swap"), F.col("spare")).otherwise(F.col("open")).alias("open"),
+        F.when(F.col("swap"), F.col("open")).otherwise(F.col("spare")).alias("spare"),
     )
-    crowded = (F.col("smaller_side") > crowd) & (F.col("open_text") > MAX_EDITS)
-    shared = sizes.where(F.col("smaller_side") > 0).select("bucket", crowded.alias("crowded"))
-    return members.join(shared, "bucket")

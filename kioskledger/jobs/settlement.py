@@ -1,11 +1,13 @@
 """Settle a period and publish the ledger, the summary and the statements."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from kioskledger.functions.dates import month_of
+from kioskledger.operators.cleaning import issued_between
 from kioskledger.operators.counts import daily_counts, tally_prints, unrated_types
 from kioskledger.operators.deployment import malformed_dates
 from kioskledger.operators.ledger import daily_ledger, narrow_layout
@@ -41,11 +43,13 @@ def store_warnings(draft: Draft, counts: DataFrame, contract: Contract) -> None:
         logger.warning("%d finding(s) of kind %s, listed in the warnings table", count, kind)
 
 
-def store_ledger(draft: Draft, counts: DataFrame, contract: Contract) -> DataFrame:
+def store_ledger(
+    draft: Draft, counts: DataFrame, contract: Contract, period: tuple[date, date] | None = None
+) -> DataFrame:
     """Store the ledger of some daily counts by month, with its warnings, and return it."""
-    ledger = draft.replace("ledger", stored_layout(daily_ledger(counts, contract)), "month").rows
     store_warnings(draft, counts, contract)
-    return ledger
+    ledger = stored_layout(daily_ledger(counts, contract, period))
+    return draft.replace("ledger", ledger, "month").rows
 
 
 def announce_total(total: Row) -> None:
@@ -66,12 +70,21 @@ def store_statements(draft: Draft, ledger: DataFrame) -> None:
 
 
 def publish_ledger(
-    log: DataFrame, contract: Contract, output: str, with_statements: bool = False
+    log: DataFrame,
+    contract: Contract,
+    output: str,
+    period: tuple[date, date] | None = None,
+    with_statements: bool = False,
 ) -> Snapshot:
-    """Settle a print log from scratch, in place of whatever the output folder held."""
+    """Settle a print log from scratch, in place of whatever the output folder held.
+
+    ``period`` fixes the first and last day; by default they are those of the counted prints.
+    """
+    if period:
+        log = log.where(issued_between(*period))
     counts = materialize(daily_counts(tally_prints(log, contract.terms)))
     with publishing(log.sparkSession, output, afresh=True) as draft:
-        ledger = store_ledger(draft, counts, contract)
+        ledger = store_ledger(draft, counts, contract, period)
         if with_statements:
             store_statements(draft, ledger)
     return draft

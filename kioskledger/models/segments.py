@@ -35,7 +35,8 @@ def segment_machines(
     if profiles.isEmpty():
         return _with_distance(profiles.withColumn("segment", F.lit(0)))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    learner = KMeans(k=segments, predictionCol="segment", initSteps=3)
+    # The default solver fails when there are fewer distinct profiles than segments.
+    learner = KMeans(k=segments, predictionCol="segment", initSteps=3, solver="row")
     models = [learner.setSeed(seed + start).fit(points) for start in range(restarts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kioskledger.sources.exports import is_export
-from kioskledger.storage.files import read_files, write_files
+from kioskledger.storage.files import read_files, stream_files, write_files
 
 _SAVED_AT_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]"
 _VERSION_NAME = r"\A(\d{8}T\d{6}(?:\.\d{1,6})?)_(-?\d+)\.json\z"
@@ -16,15 +16,22 @@ def _identifier(digits: Column, path: Column) -> Column:
     return F.when(number.cast("string") == digits, number).otherwise(F.xxhash64(path))
 
 
+def _with_file_id(files: DataFrame) -> DataFrame:
+    digits = F.regexp_extract("path", r"\A(-?\d+)\.xls\z", 1)
+    return files.select(_identifier(digits, F.col("path")).alias("file_id"), *files.columns)
+
+
 def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
     """All files in an inbox, with the columns of the ``export_files`` table.
 
     A file called ``1234.xls`` keeps that number as its ``file_id``; other names are hashed.
     """
-    digits = F.regexp_extract("path", r"\A(-?\d+)\.xls\z", 1)
-    return read_files(spark, folder).select(
-        _identifier(digits, F.col("path")).alias("file_id"), "path", "modified_at", "content"
-    )
+    return _with_file_id(read_files(spark, folder))
+
+
+def stream_inbox(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files of an inbox as they arrive. They must be moved in whole, not written in place."""
+    return _with_file_id(stream_files(spark, folder, files_per_batch))
 
 
 def read_registry_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from kioskledger.schemas import PUBLIC_HOLIDAYS, RATE_CARD, TABLES, require_columns
+from kioskledger.storage.files import file_stream_reader
 from kioskledger.terms import STANDING_HOLIDAYS, STANDING_RATES, STANDING_TERMS, Contract, Terms
 
 
@@ -34,11 +35,7 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream that picks up files as they are added to it."""
-        reader = self.spark.readStream.schema(TABLES[name])
-        # Spark would skip a file that is dated a week before the newest one it has seen.
-        reader = reader.option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream_reader(self.spark, files_per_batch).schema(TABLES[name])
         # A pattern, unlike a plain path, may name a single file as well as a folder.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

@@ -8,8 +8,9 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from kioskledger.storage.folders import Folder
 
@@ -27,11 +28,10 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder, as its relative ``path``, ``modified_at`` and ``content``."""
-    uri = Folder(spark, folder).uri
-    scanned = (
-        spark.read.format("binaryFile")
+def _scan(reader: DataFrameReader | DataStreamReader, uri: str) -> DataFrame:
+    return (
+        reader.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", True)
         .load(uri)
         .where(F.col("length") > 0)
@@ -42,10 +42,27 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
         )
         .where(~F.col("path").rlike(_HIDDEN_PATH))
     )
+
+
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below a folder, as its relative ``path``, ``modified_at`` and ``content``."""
+    uri = Folder(spark, folder).uri
+    scanned = _scan(spark.read, uri)
     passed_over = _files_spark_passes_over(spark, uri)
     return scanned if passed_over is None else scanned.unionByName(passed_over)
 
 
+def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A stream reader that takes every new file, however old its modification time is."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """:func:`read_files` as a stream, which cannot see empty files or names like ``_*``."""
+    return _scan(file_stream_reader(spark, files_per_batch), Folder(spark, folder).uri)
+
+
 def _files_spark_passes_over(spark: SparkSession, uri: str) -> DataFrame | None:
     """The empty files and those named ``.*`` or ``_*``, which Spark's readers leave out."""
     system, root = _locate(uri)

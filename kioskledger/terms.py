@@ -1,5 +1,6 @@
 """What the operator's contract says: which prints count and what a day is worth."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
@@ -34,9 +35,9 @@ class Terms:
 
     category: str = FORMS_CATEGORY
     daily_minimum: Decimal = Decimal(400)
-    weekly_off: tuple[int, ...] = (4,)
-    excluded_codes: tuple[int, ...] = (9999,)
-    cancelled_statuses: tuple[str, ...] = (CANCELLED_STATUS,)
+    weekly_off: Sequence[int] = (4,)
+    excluded_codes: Sequence[int] = (9999,)
+    cancelled_statuses: Sequence[str] = (CANCELLED_STATUS,)
     reject_unrated: bool = False
     max_period_days: int | None = None
 
