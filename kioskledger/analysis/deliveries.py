@@ -6,7 +6,7 @@ shuffled. Among ten trillion distinct rows, the odds of any two sharing one are
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kioskledger.functions.hashing import bag_fingerprint, row_fingerprint
@@ -16,7 +16,7 @@ from kioskledger.storage.scratch import materialize
 from kioskledger.vocabulary import SHEET_HEADERS
 
 
-def serial_gaps(log: DataFrame, block_bits: int = 20) -> DataFrame:
+def serial_gaps(log: DataFrame, block_bits: int = 16) -> DataFrame:
     """Each run of serial numbers missing from an export, counting from 1.
 
     A very large export is checked in blocks of ``2**block_bits`` numbers.
@@ -66,38 +66,27 @@ def overlapping_exports(log: DataFrame, threshold: Fraction = Fraction(4, 5)) ->
     candidates are then measured exactly.
     """
     holdings = materialize(_bundle_holdings(log))
-    profiles = _profiles(holdings, threshold)
-    rarest = holdings.join(profiles, "export_id").where(
-        F.col("holders").between(2, F.col("prefix_holders"))
+    rarest = holdings.join(_prefixes(holdings, threshold), "export_id").where(
+        F.col("holders") <= F.col("prefix_holders")
     )
-
-    def side(frame: DataFrame, suffix: str, *shared: str, **renamed: str) -> DataFrame:
-        own = [F.col(name).alias(f"{stem}_{suffix}") for name, stem in renamed.items()]
-        return frame.select(*shared, *own)
-
-    def reaches_threshold(part, whole):
-        return part * threshold.denominator >= whole * threshold.numerator
-
-    a, b = (side(rarest, s, "bundle", export_id="export", size="size") for s in "ab")
-    similar_size = reaches_threshold(F.least("size_a", "size_b"), F.greatest("size_a", "size_b"))
+    pair = ["export_a", "size_a", "export_b", "size_b"]
     candidates = (
-        a.join(b, "bundle")
-        .where((F.col("export_a") < F.col("export_b")) & similar_size)
-        .drop("bundle")
+        _as_side(rarest, "a")
+        .join(_as_side(rarest, "b"), "bundle")
+        .where(F.col("export_a") < F.col("export_b"))
+        .where(_reaches(F.least("size_a", "size_b"), F.greatest("size_a", "size_b"), threshold))
+        .select(*pair)
         .distinct()
     )
-
-    shared = holdings.where(F.col("holders") > 1)
-    held_a, held_b = (side(shared, s, "bundle", "prints", export_id="export") for s in "ab")
     measured = (
-        candidates.join(held_a, "export_a")
-        .join(held_b, ["export_b", "bundle"], "left_semi")
-        .groupBy("export_a", "export_b", "size_a", "size_b")
+        candidates.join(_as_side(holdings, "a"), ["export_a", "size_a"])
+        .join(_as_side(holdings, "b"), ["export_b", "bundle"], "left_semi")
+        .groupBy(*pair)
         .agg(F.sum("prints").alias("common"))
     )
     common = F.col("common")
     union = F.col("size_a") + F.col("size_b") - common
-    return measured.where(reaches_threshold(common, union)).select(
+    return measured.where(_reaches(common, union, threshold)).select(
         "export_a", "export_b", (common / union).alias("similarity")
     )
 
@@ -105,36 +94,41 @@ def overlapping_exports(log: DataFrame, threshold: Fraction = Fraction(4, 5)) ->
 def _bundle_holdings(log: DataFrame) -> DataFrame:
     """Which export holds which ``bundle``: all the ``prints`` that have the same ``holders``.
 
-    Bundling shrinks an export of any size to a few rows, and a family of copies to one row each.
+    Prints that one export has to itself only count towards its ``size``. So most exports drop
+    out, and in a family of copies each has a single row, however many prints they share.
     """
-    members = log.select("export_id", row_fingerprint(*PRINT_IDENTITY).alias("print")).distinct()
+    fingerprint = ["high", "low"]
+    prints = log.select("export_id", row_fingerprint(*PRINT_IDENTITY).alias("print"))
+    members = prints.select("export_id", "print.*").distinct()
     bundles = (
         members.withColumn("holder", row_fingerprint("export_id"))
-        .groupBy("print")
+        .groupBy(*fingerprint)
         .agg(F.count("*").alias("holders"), bag_fingerprint(F.col("holder")).alias("held_by"))
+        .where(F.col("holders") > 1)
         .groupBy("holders", "held_by")
-        .agg(F.count("*").alias("prints"), F.min("print").alias("bundle"))
-    )
-    return members.join(bundles, F.col("print") == F.col("bundle")).select(
-        "export_id", "bundle", "holders", "prints"
+        .agg(F.count("*").alias("prints"), F.min(F.struct(*fingerprint)).alias("bundle"))
+        .select("bundle.*", "bundle", "holders", "prints")
     )
+    sizes = members.groupBy("export_id").agg(F.count("*").alias("size"))
+    return members.join(bundles, fingerprint).join(sizes, "export_id", "left").drop(*fingerprint)
 
 
-def _profiles(holdings: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each export's ``size``, and up to how many holders a print is among its rarest."""
-    export = Window.partitionBy("export_id")
-    levels = holdings.groupBy("export_id", "holders").agg(F.sum("prints").alias("prints"))
-    sized = levels.withColumns(
-        {
-            "size": F.sum("prints").over(export),
-            "at_least_as_common": F.sum("prints").over(export.orderBy(F.desc("holders"))),
-        }
-    )
-    could_suffice = (
-        F.col("at_least_as_common") * threshold.denominator >= F.col("size") * threshold.numerator
-    )
+def _prefixes(holdings: DataFrame, threshold: Fraction) -> DataFrame:
+    """Per export, the number of holders beyond which its prints are too few to make a match."""
+    levels = holdings.groupBy("export_id", "size", "holders").agg(F.sum("prints").alias("prints"))
+    commonest_first = Window.partitionBy("export_id").orderBy(F.desc("holders"))
     return (
-        sized.where(could_suffice)
-        .groupBy("export_id", "size")
+        levels.withColumn("at_least_as_common", F.sum("prints").over(commonest_first))
+        .where(_reaches(F.col("at_least_as_common"), F.col("size"), threshold))
+        .groupBy("export_id")
         .agg(F.max("holders").alias("prefix_holders"))
     )
+
+
+def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
+    return part * threshold.denominator >= whole * threshold.numerator
+
+
+def _as_side(holdings: DataFrame, side: str) -> DataFrame:
+    own = {"export_id": f"export_{side}", "size": f"size_{side}"}
+    return holdings.select("bundle", "prints", *own).withColumnsRenamed(own)

@@ -10,6 +10,7 @@ from kioskledger.functions.hashing import row_hash
 from kioskledger.operators.cleaning import names_a_document
 from kioskledger.operators.counts import earnings, with_rates
 from kioskledger.schemas import MACHINE, PRINT_IDENTITY
+from kioskledger.storage.scratch import materialize
 
 
 def documents_printed_twice(prints: DataFrame, rates: DataFrame) -> DataFrame:
@@ -29,20 +30,25 @@ def documents_printed_twice(prints: DataFrame, rates: DataFrame) -> DataFrame:
     return documents.where(F.col("prints") > 1)
 
 
+def _day_and(offset: int) -> Column:
+    return F.explode(F.array("day", F.date_add("day", offset)))
+
+
 def cancel_reprints(attempts: DataFrame) -> DataFrame:
     """Match each cancellation to the machine's next print of that document within 24 hours.
 
     This is an as-of join done by sorting, one day of one document at a time, so a document tried
-    very often is neither paired with itself nor sorted by a single task. Each success is offered
-    to its own day and to the day before, if that day has a cancellation.
+    very often is neither paired with itself nor sorted by a single task. Only successes on the
+    day of a cancellation or the next are kept, and each is offered to its day and the one before.
     """
     document = [*MACHINE, "doc_number"]
     named = attempts.where(names_a_document()).select(*document, "day", "issued_at", "cancelled")
-    cancellations = named.where("cancelled").distinct()
+    cancellations = materialize(named.where("cancelled").distinct())
+    awaited = cancellations.select(*document, _day_and(1).alias("day")).distinct()
     offered = (
         named.where(~F.col("cancelled"))
-        .join(cancellations.select(*document), document, "left_semi")
-        .withColumn("day", F.explode(F.array("day", F.date_sub("day", 1))))
+        .join(awaited, awaited.columns, "left_semi")
+        .withColumn("day", _day_and(-1))
         .distinct()
     )
     # Latest first, and a cancellation ahead of a success of the same instant, which is not later.

@@ -9,9 +9,9 @@ from kioskledger.storage.scratch import materialize, materialize_as_table
 
 def site_machine_groups(prints: DataFrame) -> DataFrame:
     """Each machine with the smallest code in its group, and the group's codes and locations."""
-    seen = prints.select(*MACHINE).distinct()
+    seen = materialize(prints.select(*MACHINE).distinct())
     anchors = seen.groupBy("location").agg(F.min("machine_code").alias("anchor"))
-    machines = materialize(seen.join(anchors, "location"))
+    machines = seen.join(anchors, "location")
 
     # A location only has to tie each of its codes to its smallest one.
     ties = machines.select(F.col("machine_code").alias("high"), F.col("anchor").alias("low"))

@@ -1,5 +1,8 @@
 """Settle one log under several sets of contract terms."""
 
+from functools import reduce
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +29,17 @@ def proposed_rates(proposals: DataFrame) -> DataFrame:
 
 
 def compare_terms(
-    log: DataFrame, registry: DataFrame, holidays: DataFrame, proposals: DataFrame
+    log: DataFrame,
+    registry: DataFrame,
+    holidays: DataFrame,
+    proposals: DataFrame,
+    at_once: int = 32,
 ) -> DataFrame:
     """Each machine's days, earnings and amount payable under each row of ``contract_terms``.
 
     The log is scanned and counted once. The counts are placed by machine before they are repeated
-    for each proposal, so more proposals add no scan and no shuffle of daily counts.
+    for each proposal, so more proposals add no scan and no shuffle of daily counts. Proposals are
+    settled ``at_once`` at a time, which bounds how often a task repeats its rows.
     """
     counts = (
         log.where(has_keys())
@@ -39,11 +47,23 @@ def compare_terms(
         .agg(F.count("*").alias("prints"))
         .repartition(*MACHINE)
     )
-    terms_ids = proposals.agg(F.collect_set("terms_id")).scalar()
+    terms_ids = (row.terms_id for row in proposals.select("terms_id").toLocalIterator())
+    groups = list(batched(terms_ids, at_once)) or [()]
+    results = [_settle_under(ids, counts, registry, holidays, proposals) for ids in groups]
+    return reduce(DataFrame.unionByName, results)
+
+
+def _settle_under(
+    terms_ids: tuple[int, ...],
+    counts: DataFrame,
+    registry: DataFrame,
+    holidays: DataFrame,
+    proposals: DataFrame,
+) -> DataFrame:
     cancelled = is_listed(F.col("print_status"), F.col("cancelled_statuses"))
     excluded = is_listed(F.col("machine_code"), F.col("excluded_codes"))
     daily = (
-        counts.withColumn("terms_id", F.explode(terms_ids))
+        counts.withColumn("terms_id", F.explode(F.lit(list(terms_ids)).cast("array<bigint>")))
         .join(proposals.select("terms_id", "cancelled_statuses", "excluded_codes"), "terms_id")
         .where(~cancelled & ~excluded)
         .join(proposed_rates(proposals), ["terms_id", "doc_type"], "left")

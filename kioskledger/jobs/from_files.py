@@ -5,12 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from kioskledger.functions.dates import month_of
+from kioskledger.jobs.concurrency import side_by_side
 from kioskledger.jobs.ingest import count_exports
 from kioskledger.jobs.registry import readable_records
 from kioskledger.jobs.settlement import store_ledger, store_statements, store_warnings
 from kioskledger.operators.ledger import wide_ledger
 from kioskledger.operators.registry import latest_records
-from kioskledger.operators.report import html_statements
+from kioskledger.operators.report import html_statements, with_sheet_numbers
 from kioskledger.sinks.pages import Typesetter, write_html_pages, write_pdf_pages
 from kioskledger.sources.inbox import read_inbox, read_registry_folder
 from kioskledger.sources.tables import holiday_table, rate_table
@@ -29,6 +30,7 @@ class Options:
         holidays: Public holidays, in place of the standing ones.
         read_sheet: Reader for exports that are binary workbooks rather than CSV.
         typeset: Typesetter that adds a PDF to each page of the report.
+        codes_per_page: A location with more machine codes is spread over several pages.
     """
 
     terms: Terms = STANDING_TERMS
@@ -36,6 +38,7 @@ class Options:
     holidays: DataFrame | None = None
     read_sheet: SheetReader | None = None
     typeset: Typesetter | None = None
+    codes_per_page: int = 2_000
 
 
 def _take_in(
@@ -43,19 +46,35 @@ def _take_in(
 ) -> tuple[DataFrame, Contract]:
     """Read both folders, quarantine what is unreadable, and keep the registry that was used."""
     spark = draft.spark
-    files = read_inbox(spark, inbox)
-    if options.read_sheet:
-        files = convert_workbooks(files, options.read_sheet)
-    intake = count_exports(files, options.terms)
-    draft.replace("quarantine", intake.rejects)
-    records = readable_records(draft, read_registry_folder(spark, registry))
+
+    def take_exports() -> DataFrame:
+        files = read_inbox(spark, inbox)
+        if options.read_sheet:
+            files = convert_workbooks(files, options.read_sheet)
+        counts, rejects = count_exports(files, options.terms)
+        draft.replace("quarantine", rejects)
+        return counts
+
+    def take_registry() -> DataFrame:
+        records = readable_records(draft, read_registry_folder(spark, registry))
+        return draft.replace("registry", latest_records(records)).rows
+
+    counts, sites = side_by_side(spark, take_exports, take_registry)
     contract = Contract(
-        registry=draft.replace("registry", latest_records(records)).rows,
+        registry=sites,
         rates=rate_table(spark) if options.rates is None else options.rates,
         holidays=holiday_table(spark) if options.holidays is None else options.holidays,
         terms=options.terms,
     )
-    return intake.counts, contract
+    return counts, contract
+
+
+def _store_report(draft: Draft, wide: DataFrame, options: Options) -> None:
+    stored = draft.replace("wide_ledger", wide.withColumn("month", month_of("day")), "month").rows
+    pages = html_statements(with_sheet_numbers(stored, options.codes_per_page))
+    write_html_pages(pages, draft.new_folder("report"))
+    if options.typeset:
+        write_pdf_pages(pages, draft.new_folder("report_pdf"), options.typeset)
 
 
 def run_report(
@@ -64,12 +83,11 @@ def run_report(
     """Publish the ``wide_ledger`` and its right-to-left ``report``, replacing earlier output."""
     with publishing(spark, output, afresh=True) as draft:
         counts, contract = _take_in(draft, inbox, registry, options)
-        by_month = wide_ledger(counts, contract).withColumn("month", month_of("day"))
-        pages = html_statements(draft.replace("wide_ledger", by_month, "month").rows)
-        write_html_pages(pages, draft.new_folder("report"))
-        if options.typeset:
-            write_pdf_pages(pages, draft.new_folder("report_pdf"), options.typeset)
-        store_warnings(draft, counts, contract)
+        side_by_side(
+            spark,
+            lambda: _store_report(draft, wide_ledger(counts, contract), options),
+            lambda: store_warnings(draft, counts, contract),
+        )
     return draft
 
 

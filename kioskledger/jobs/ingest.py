@@ -5,8 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kioskledger.jobs.concurrency import side_by_side
 from kioskledger.operators.cleaning import is_counted, publishable_prints
 from kioskledger.operators.counts import TALLY_KEYS
+from kioskledger.operators.joins import broadcast_if_small
 from kioskledger.schemas import PRINT_KEYS, PRINT_LOG, require_columns
 from kioskledger.sources.exports import (
     REJECT_COLUMNS,
@@ -62,15 +64,18 @@ def claim_new_files(draft: Draft, files: DataFrame) -> DataFrame:
     claimed = draft.append("loaded_files", unseen).rows
     # This filter reaches the scan, so the files of earlier runs are mostly not even opened.
     recent = files.where(F.col("modified_at") >= claimed.agg(F.min("modified_at")).scalar())
-    return recent.join(claimed, _FILE_KEY, "left_semi")
+    return recent.join(broadcast_if_small(claimed), _FILE_KEY, "left_semi")
 
 
 def load_exports(files: DataFrame, output: str) -> Snapshot:
     """Append the good records of new exports to ``records``, and the rest to ``quarantine``."""
     with publishing(files.sparkSession, output) as draft:
         decoded = materialize(decode_exports(claim_new_files(draft, files)))
-        draft.append("records", good_records(decoded))
-        draft.append("quarantine", rejects(decoded))
+        side_by_side(
+            draft.spark,
+            lambda: draft.append("records", good_records(decoded)),
+            lambda: draft.append("quarantine", rejects(decoded).hint("rebalance")),
+        )
     return draft
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from kioskledger.functions.dates import month_of
+from kioskledger.jobs.concurrency import side_by_side
 from kioskledger.operators.cleaning import issued_between
 from kioskledger.operators.counts import daily_counts, tally_prints, unrated_types
 from kioskledger.operators.deployment import malformed_dates
@@ -47,9 +48,13 @@ def store_ledger(
     draft: Draft, counts: DataFrame, contract: Contract, period: tuple[date, date] | None = None
 ) -> DataFrame:
     """Store the ledger of some daily counts by month, with its warnings, and return it."""
-    store_warnings(draft, counts, contract)
     ledger = stored_layout(daily_ledger(counts, contract, period))
-    return draft.replace("ledger", ledger, "month").rows
+    written, _ = side_by_side(
+        draft.spark,
+        lambda: draft.replace("ledger", ledger, "month"),
+        lambda: store_warnings(draft, counts, contract),
+    )
+    return written.rows
 
 
 def announce_total(total: Row) -> None:
@@ -62,9 +67,12 @@ def announce_total(total: Row) -> None:
 
 def store_statements(draft: Draft, ledger: DataFrame) -> None:
     """Write a ledger's summary and statements, and note its fleet total."""
-    write_summary(summary_sheet(ledger), draft.new_folder("summary"))
-    write_statements(machine_statements(ledger), draft.new_folder("statements"))
-    total = fleet_total(ledger).first()
+    total, _, _ = side_by_side(
+        draft.spark,
+        lambda: fleet_total(ledger).first(),
+        lambda: write_summary(summary_sheet(ledger), draft.new_folder("summary")),
+        lambda: write_statements(machine_statements(ledger), draft.new_folder("statements")),
+    )
     announce_total(total)
     draft.notes["fleet_total"] = total.asDict()
 

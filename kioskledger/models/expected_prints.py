@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kioskledger.functions import rules
+from kioskledger.operators.joins import broadcast_if_small
 from kioskledger.schemas import MACHINE, MACHINE_DAY
 from kioskledger.storage.scratch import materialize
 
@@ -38,6 +39,6 @@ def expected_prints(ledger: DataFrame, sweeps: int = 10) -> DataFrame:
         fit = fit.withColumn("fitted", F.col("fitted") * F.coalesce(scale, F.lit(0.0)))
 
     share_of_pool = F.coalesce(F.try_divide("machine_prints", "pool_prints"), F.lit(0.0))
-    return rows.join(fit, [*_SPAN, "day"]).select(
+    return rows.join(broadcast_if_small(materialize(fit)), [*_SPAN, "day"]).select(
         *MACHINE_DAY, "prints", (F.col("fitted") * share_of_pool).alias("expected")
     )

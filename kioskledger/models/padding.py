@@ -12,7 +12,7 @@ from kioskledger.functions.dates import slot_start
 from kioskledger.operators.cleaning import names_a_document
 from kioskledger.operators.counts import with_rates
 from kioskledger.operators.ordering import with_position
-from kioskledger.schemas import MACHINE, PRINT_IDENTITY
+from kioskledger.schemas import MACHINE
 from kioskledger.storage.scratch import materialize
 
 SIGNALS = ("rush", "repeat_documents", "repeat_applicants", "top_rate")
@@ -62,13 +62,22 @@ def _signal_counts(prints: DataFrame, rates: DataFrame) -> DataFrame:
 
     Repeated rows come from the deliveries and not from the kiosk, so they are left out.
     """
-    unique = prints.select(*PRINT_IDENTITY, "applicant").distinct()
-    is_top_rate = F.col("rate") == rates.agg(F.max("rate")).scalar()
-    minutes = (
-        with_rates(unique, rates)
-        .withColumn("is_top_rate", is_top_rate)
-        .groupBy(*MACHINE, slot_start(F.col("issued_at"), minutes=1).alias("minute"))
-        .agg(F.count("*").alias("prints"), F.count_if("is_top_rate").alias("top_rate"))
+    document = F.when(names_a_document(), F.xxhash64("doc_number"))
+    person = F.when(F.col("applicant").isNotNull(), F.xxhash64("applicant"))
+    unique = (
+        with_rates(prints, rates)
+        .select(
+            *MACHINE,
+            "issued_at",
+            (F.col("rate") == rates.agg(F.max("rate")).scalar()).alias("is_top_rate"),
+            document.alias("document"),
+            person.alias("person"),
+        )
+        .distinct()
+    )
+    minute = slot_start(F.col("issued_at"), minutes=1).alias("minute")
+    minutes = unique.groupBy(*MACHINE, minute).agg(
+        F.count("*").alias("prints"), F.count_if("is_top_rate").alias("top_rate")
     )
     that_day = Window.partitionBy(*MACHINE, F.to_date("minute"))
     pace = F.sum("prints").over(that_day) / _OPEN_MINUTES_PER_DAY
@@ -78,12 +87,14 @@ def _signal_counts(prints: DataFrame, rates: DataFrame) -> DataFrame:
         .groupBy(*MACHINE)
         .agg(*[F.sum(name).alias(name) for name in ("prints", "rush", "top_rate")])
     )
+    repeats = unique.groupBy(*MACHINE).agg(
+        _repeats("document").alias("repeat_documents"),
+        _repeats("person").alias("repeat_applicants"),
+    )
+    return timing.join(repeats, MACHINE)
 
-    def repeats(value: Column, name: str) -> DataFrame:
-        seen = unique.groupBy(*MACHINE, value.alias("value")).count()
-        again = F.when(F.col("value").isNotNull(), F.col("count") - 1).otherwise(0)
-        return seen.groupBy(*MACHINE).agg(F.sum(again).alias(name))
 
-    documents = repeats(F.when(names_a_document(), F.col("doc_number")), "repeat_documents")
-    applicants = repeats(F.col("applicant"), "repeat_applicants")
-    return timing.join(documents, MACHINE).join(applicants, MACHINE)
+def _repeats(name: str) -> Column:
+    """Aggregate: how many values were seen before, estimated so that none has to be shuffled."""
+    different = F.hll_sketch_estimate(F.hll_sketch_agg(name, 14))
+    return F.greatest(F.count(name) - different, F.lit(0))

@@ -37,16 +37,30 @@ def names_a_document() -> Column:
     return F.col("doc_number").isNotNull() & (F.col("doc_number") != PLACEHOLDER_DOC_NUMBER)
 
 
+def drop_cancelled(log: DataFrame, terms: Terms = STANDING_TERMS) -> DataFrame:
+    """Remove cancelled attempts. A row without a status is not cancelled."""
+    return log.where(~_is_cancelled(terms))
+
+
+def drop_test_machines(log: DataFrame, terms: Terms = STANDING_TERMS) -> DataFrame:
+    """Remove the prints of test machines."""
+    return log.where(~_is_test(terms))
+
+
+def drop_null_keys(log: DataFrame) -> DataFrame:
+    """Remove rows that lack their machine, type or time, and give the others their ``day``."""
+    return log.where(has_keys()).withColumn("day", F.to_date("issued_at"))
+
+
 def counted_prints(log: DataFrame, terms: Terms = STANDING_TERMS) -> DataFrame:
-    """The rows that count, each with its ``day``. Repeats and rows without a status count."""
-    return log.where(is_counted(terms)).withColumn("day", F.to_date("issued_at"))
+    """The rows that count, each with its ``day``. Repeated rows count each time."""
+    return drop_cancelled(drop_test_machines(drop_null_keys(log), terms), terms)
 
 
 def attempts(log: DataFrame, terms: Terms = STANDING_TERMS) -> DataFrame:
     """The counted prints and the cancelled ones, each with its ``day`` and a ``cancelled`` flag."""
-    return log.where(has_keys() & ~_is_test(terms)).withColumns(
-        {"day": F.to_date("issued_at"), "cancelled": _is_cancelled(terms)}
-    )
+    complete = drop_test_machines(drop_null_keys(log), terms)
+    return complete.withColumn("cancelled", _is_cancelled(terms))
 
 
 def drop_personal_data(df: DataFrame) -> DataFrame:

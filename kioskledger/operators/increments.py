@@ -50,7 +50,8 @@ def ledger_changes(
         *MACHINE_DAY, F.col("earned").alias("old_earned"), F.col("payable").alias("old_payable")
     )
     whole_day = money(F.col("earned") + F.coalesce("old_earned", F.lit(0)))
-    merged = grid.join(before, MACHINE_DAY, "left").withColumn("earned", whole_day)
+    # A stored ledger compresses so well that Spark would take millions of rows for a small table.
+    merged = grid.join(before.hint("merge"), MACHINE_DAY, "left").withColumn("earned", whole_day)
     differs = (F.col("earned") != F.col("old_earned")) | (F.col("payable") != F.col("old_payable"))
     action = F.when(F.col("old_earned").isNull(), "inserted").when(differs, "updated")
     settled = with_payable(merged, money(contract.terms.daily_minimum))

@@ -1,10 +1,12 @@
-"""Join helpers that keep amounts from being doubled or lost."""
+"""Join helpers that keep amounts from being doubled or lost, and memory from running out."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 16 * 2**20
+
 
 def one_value_per_key(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Make a lookup table safe to join: copies collapse, and conflicting rows fail the job."""
@@ -13,8 +15,19 @@ def one_value_per_key(df: DataFrame, keys: Sequence[str], value: str) -> DataFra
     return df.groupBy(*keys).agg(agreed.otherwise(F.raise_error(conflict)).alias(value))
 
 
+def broadcast_if_small(stored: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a stored frame of flat columns; broadcast it if it is small, else sort and merge.
+
+    Spark goes by file sizes, and keys or ledger rows can be a hundred times larger in memory.
+    """
+    texts = [name for name, kind in stored.dtypes if kind in ("string", "binary")]
+    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
+    (size,) = stored.agg(F.sum(sum(lengths, F.lit(8 * len(stored.columns))))).first()
+    return stored.hint("broadcast" if (size or 0) <= limit else "merge")
+
+
 def without_matches(df: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``df`` that equal no row of ``keys`` in its columns; null equals null."""
+    """The rows of ``df`` that equal no stored row of ``keys`` in its columns; null equals null."""
     other = keys.select(*[F.col(name).alias(f"other_{name}") for name in keys.columns])
     same = [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in keys.columns]
-    return df.join(other, same, "left_anti")
+    return df.join(broadcast_if_small(other), same, "left_anti")

@@ -9,6 +9,7 @@ from kioskledger.functions.labels import localize
 from kioskledger.operators.ledger import WIDE_COLUMNS, form_timelines, settle_forms
 from kioskledger.operators.ordering import with_position
 from kioskledger.operators.timelines import printing_days
+from kioskledger.storage.scratch import materialize_as_table
 from kioskledger.terms import Contract
 from kioskledger.vocabulary import DAY_STATUS_LABELS, MACHINE_STATUS_LABELS, REPORT_TITLES
 
@@ -37,17 +38,30 @@ def report_rows(tally: DataFrame, contract: Contract) -> DataFrame:
     return ledger.select(position.alias("position"), *WIDE_COLUMNS)
 
 
+def with_sheet_numbers(wide: DataFrame, codes_per_page: int) -> DataFrame:
+    """Deal the machines of a crowded location out to numbered sheets; ``sheet`` is else null.
+
+    A blank or default site name can gather a large part of the fleet, which fits no single page.
+    """
+    sheets = F.ceil(F.count_distinct("machine_code") / codes_per_page).alias("sheets")
+    crowded = materialize_as_table(wide.groupBy("location").agg(sheets).where("sheets > 1"))
+    sheet = F.pmod(F.xxhash64("machine_code"), "sheets") + 1
+    return wide.join(crowded, "location", "left").withColumn("sheet", sheet).drop("sheets")
+
+
 def html_statements(wide: DataFrame) -> DataFrame:
     """One printable page of the wide ledger per location and month, in order of day and code.
 
     A page has at most 31 lines for each code seen at its location, however much was printed.
+    After :func:`with_sheet_numbers`, each ``sheet`` of a location is a page of its own.
     """
-    markup = html_row(*map(F.col, WIDE_COLUMNS)).alias("markup")
+    page = ["location", "month", *{"sheet"}.intersection(wide.columns)]
+    markup = html_row(*map(F.col, WIDE_COLUMNS))
     lines = F.sort_array(F.collect_list(F.struct("day", "machine_code", "markup")))
     pages = (
         with_arabic_statuses(wide)
-        .select("location", month_of("day").alias("month"), "day", "machine_code", markup)
-        .groupBy("location", "month")
+        .withColumns({"month": month_of("day"), "markup": markup})
+        .groupBy(*page)
         .agg(F.count("*").alias("n_rows"), F.array_join(lines["markup"], "").alias("table_rows"))
     )
     title = F.concat_ws(" ", "location", F.date_format("month", "yyyy-MM"))

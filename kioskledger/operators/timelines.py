@@ -28,7 +28,8 @@ def machine_timelines(
 
     Args:
         daily: The machine, the ``day`` and any numeric measures.
-        scope: Columns that divide ``daily`` into fleets that are settled apart.
+        scope: Columns that divide ``daily`` into fleets that are settled apart. Each fleet's two
+            dates are broadcast, so their number must be bounded, as that of months is.
         period: First and last day to settle. By default, a fleet's first and last printing day.
 
     Returns:
@@ -50,7 +51,7 @@ def machine_timelines(
         F.max(F.array_max(printing_days())).alias("period_end"),
     ).alias("period")
     if scope:
-        dated = timelines.join(timelines.groupBy(*scope).agg(bounds), list(scope))
+        dated = timelines.join(F.broadcast(timelines.groupBy(*scope).agg(bounds)), list(scope))
     else:
         dated = timelines.withColumn("period", timelines.agg(bounds).scalar())
     return dated.select(*keys, "timeline", "period.*")

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kioskledger.jobs.concurrency import side_by_side
 from kioskledger.jobs.from_files import Options, run_report, run_statements
 from kioskledger.jobs.ingest import load_exports, publish_quarantine
 from kioskledger.jobs.refresh import merge_into_ledger, refresh_ledger
@@ -57,7 +58,10 @@ def statements_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay(job: Callable[..., Snapshot], spark: SparkSession, data_dir: str) -> Snapshot:
     tables = Tables(spark, data_dir)
     work = scratch_folder(spark, "replay")
-    restore_inbox(tables.read("export_files"), f"{work}/inbox")
-    restore_registry_folder(tables.read("registry_files"), f"{work}/registry")
+    side_by_side(
+        spark,
+        lambda: restore_inbox(tables.read("export_files"), f"{work}/inbox"),
+        lambda: restore_registry_folder(tables.read("registry_files"), f"{work}/registry"),
+    )
     options = Options(rates=tables.read("rate_card"), holidays=tables.read("public_holidays"))
     return job(spark, f"{work}/inbox", f"{work}/registry", f"{work}/output", options)

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A task writes its few months or weeks side by side instead of sorting all its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Live counts accept rows however late, so their state must be able to outgrow the heap.

@@ -24,16 +24,17 @@ def typeset_pdf(html: str) -> bytes:
     return HTML(string=html).write_pdf()
 
 
-def page_path(extension: str) -> Column:
-    """Where a page lies in the report folder: below its month, named after its location."""
-    month = F.date_format("month", "yyyy-MM")
-    return F.format_string(f"%s/%s.{extension}", month, file_stem(F.col("location")))
+def _as_files(pages: DataFrame, content: Column, extension: str) -> DataFrame:
+    """Place each page below its month, named after its location and any sheet number."""
+    sheet = [F.col("sheet").cast("string")] if "sheet" in pages.columns else []
+    name = F.concat_ws(".", file_stem(F.col("location")), *sheet, F.lit(extension))
+    path = F.concat_ws("/", F.date_format("month", "yyyy-MM"), name)
+    return pages.select(path.alias("path"), content.alias("content"))
 
 
 def write_html_pages(pages: DataFrame, folder: str) -> int:
     """Write each page as a UTF-8 file of its own; return their number."""
-    files = pages.select(page_path("html").alias("path"), F.col("html").alias("content"))
-    return write_files(files, folder)
+    return write_files(_as_files(pages, F.col("html"), "html"), folder)
 
 
 def write_pdf_pages(pages: DataFrame, folder: str, typeset: Typesetter = typeset_pdf) -> int:
@@ -43,5 +44,4 @@ def write_pdf_pages(pages: DataFrame, folder: str, typeset: Typesetter = typeset
     def as_pdf(markup: pd.Series) -> pd.Series:
         return markup.map(typeset)
 
-    files = pages.select(page_path("pdf").alias("path"), as_pdf("html").alias("content"))
-    return write_files(files, folder)
+    return write_files(_as_files(pages, as_pdf("html"), "pdf"), folder)

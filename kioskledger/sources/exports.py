@@ -18,6 +18,7 @@ _QUOTED = r'"(?:[^"]++|"")*+'
 _CELL = rf'(?:{_QUOTED}"?+)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 _ENDS_INSIDE_QUOTES = rf"\A(?:{_CELL},)*+{_QUOTED}\z"
+_NEEDLESS_QUOTES = r'\A(?:"[^",]*+"|[^",]*+)(?:,(?:"[^",]*+"|[^",]*+))*+\z'
 _QUOTE_MARKS = r'(?s)\G([^"]*+)"(?:(")|(.*))'
 _WHOLE_NUMBER = r"\A\d{1,18}\z"
 
@@ -27,18 +28,19 @@ def is_export(path: Column) -> Column:
     return path.endswith(".xls") & ~path.startswith(".") & ~path.contains("/")
 
 
-def _cells(record: Column) -> Column:
-    """A record's cells, still in their quotes."""
-    return F.when(~record.contains('"'), F.split(record, ",")).otherwise(
-        F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    )
-
-
 def _unquoted(cell: Column) -> Column:
     inside = F.regexp_replace(F.substr(cell, F.lit(2)), _QUOTE_MARKS, "$1$2$3")
     return F.when(cell.startswith('"'), inside).otherwise(cell)
 
 
+def _cells(record: Column) -> Column:
+    """A record's cells. In most records no quote protects anything, and they are simply split."""
+    simple = ~record.contains('"') | record.rlike(_NEEDLESS_QUOTES)
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    split = F.split(F.replace(record, F.lit('"')), ",")
+    return F.when(simple, split).otherwise(F.transform(quoted, _unquoted))
+
+
 def _whole_number(text: Column) -> Column:
     return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
 
@@ -62,7 +64,7 @@ def _sheets(files: DataFrame) -> DataFrame:
         .when(F.try_element_at(records, F.lit(-1)).rlike(_ENDS_INSIDE_QUOTES), "open_quote")
         .when(F.array_size(records) == 0, "no_header")
     )
-    header = F.transform(_cells(F.get(records, 0)), _unquoted)
+    header = _cells(F.get(records, 0))
     cut = files.withColumn("records", _once(F.regexp_extract_all(unmarked, F.lit(_RECORD), 0)))
     return cut.withColumn("problem", problem).withColumn(
         "header", F.when(F.col("problem").isNull(), header)
@@ -112,28 +114,26 @@ def decode_exports(files: DataFrame) -> DataFrame:
     an unreadable file has the first reason that applies, and its ``raw`` bytes.
     """
     split = _numbered_records(files).withColumn("cells", _once(_cells(F.col("record"))))
-    texts = {}
-    for index, name in enumerate(SHEET_HEADERS):
-        cell = F.get("cells", F.col("places")[index])
-        texts[name] = F.when(~cell.isin("", '""'), _unquoted(cell))
-
-    reason = F.when(F.col("problem").isNotNull(), F.col("problem")).when(
-        F.array_size("cells") != F.col("width"), "cell_count"
-    )
-    for name, parse in _PARSERS.items():
-        reason = reason.when(F.col(name).isNotNull() & parse(F.col(name)).isNull(), f"bad_{name}")
-    culprits = [F.when(F.col("reason") == f"bad_{name}", F.col(name)) for name in _PARSERS]
+    texts = {
+        name: F.nullif(F.get("cells", F.get("places", index)), F.lit(""))
+        for index, name in enumerate(SHEET_HEADERS)
+    }
+    typed = {name: parse(F.col(name)) for name, parse in _PARSERS.items()}
+    unparsed = {f"bad_{name}": F.when(typed[name].isNull(), F.col(name)) for name in typed}
+
+    misshapen = F.coalesce("problem", F.when(F.array_size("cells") != F.col("width"), "cell_count"))
+    reason = F.coalesce("misshapen", *[F.when(F.isnotnull(name), name) for name in unparsed])
     raw = F.coalesce("content", F.col("record").cast("binary"))
-
-    judged = split.withColumns(texts).withColumn("reason", reason)
-    return judged.withColumns(
-        {
-            "record_no": F.col("record_no").cast("bigint"),
-            "bad_value": F.coalesce(*culprits),
-            "raw": F.when(F.col("reason").isNotNull(), raw),
-            **{name: parse(F.col(name)) for name, parse in _PARSERS.items()},
-        }
-    ).select(*REJECT_COLUMNS, "raw", *SHEET_HEADERS)
+    judged = split.withColumns(texts).withColumns({**typed, **unparsed, "misshapen": misshapen})
+    return judged.select(
+        "file_id",
+        F.col("record_no").cast("bigint"),
+        "path",
+        reason.alias("reason"),
+        F.when(F.isnull("misshapen"), F.coalesce(*unparsed)).alias("bad_value"),
+        F.when(reason.isNotNull(), raw).alias("raw"),
+        *SHEET_HEADERS,
+    )
 
 
 def good_records(decoded: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Whole files as rows, and rows as whole files with names of their own."""
 
+import re
 import sys
 from collections.abc import Iterator
 from posixpath import dirname
@@ -17,9 +18,7 @@ from kioskledger.storage.folders import Folder
 # Executors receive this module's functions with their tasks and need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_HIDDEN_PREFIXES = (".", "_")
 _HIDDEN_PATH = r"(\A|/)[._]"
-_FILE_COLUMNS = "path string, modified_at timestamp, content binary"
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -67,26 +66,23 @@ def _files_spark_passes_over(spark: SparkSession, uri: str) -> DataFrame | None:
     """The empty files and those named ``.*`` or ``_*``, which Spark's readers leave out."""
     system, root = _locate(uri)
     listed = system.get_file_info(fs.FileSelector(root, recursive=True))
-    found = {
-        path: entry.mtime
-        for entry in listed
-        if entry.is_file and (path := entry.path[len(root) + 1 :])
-        if entry.size == 0 or any(part.startswith(_HIDDEN_PREFIXES) for part in path.split("/"))
-    }
+    files = ((entry.path[len(root) + 1 :], entry) for entry in listed if entry.is_file)
+    found = {path: entry for path, entry in files if not entry.size or re.search(_HIDDEN_PATH, path)}
     if not found:
         return None
 
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _locate(uri)
-        for batch in batches:
-            for index, path in enumerate(batch["path"].to_pylist()):
-                with system.open_input_file(f"{root}/{path}") as file:
-                    content = pa.array([file.read()], pa.binary())
-                yield batch.slice(index, 1).append_column("content", content)
+    def read(path: str) -> bytes:
+        with system.open_input_file(f"{root}/{path}") as file:
+            return file.read()
+
+    @F.arrow_udf("binary")
+    def content_of(paths: pa.Array) -> pa.Array:
+        return pa.array(map(read, paths.to_pylist()), pa.binary())
 
-    times = pa.array(found.values(), pa.timestamp("us", "UTC"))
+    times = pa.array([entry.mtime for entry in found.values()], pa.timestamp("us", "UTC"))
     names = spark.createDataFrame(pa.table({"path": list(found), "modified_at": times}))
-    return names.mapInArrow(load, _FILE_COLUMNS)
+    all_empty = not any(entry.size for entry in found.values())
+    return names.withColumn("content", F.lit(b"") if all_empty else content_of("path"))
 
 
 def write_files(files: DataFrame, folder: str) -> int:

@@ -12,7 +12,13 @@ from kioskledger.schemas import MACHINE, MACHINE_DAY
 from kioskledger.storage.scratch import materialize
 from kioskledger.storage.store import Draft, Snapshot
 from kioskledger.streaming.runner import run_stream
-from kioskledger.streaming.weekly import revise_machine_days, weeks_in, with_week
+from kioskledger.streaming.weekly import (
+    machine_days_in,
+    revise_machine_days,
+    stored_rows,
+    weeks_in,
+    with_week,
+)
 from kioskledger.terms import STANDING_TERMS, Terms
 
 SPELL_GAP = timedelta(minutes=10)
@@ -64,8 +70,8 @@ def keep_busy_spells(
         spans = with_week(spans_of(batch, SPELL_GAP).withColumn("day", F.to_date("first_at")))
         if "day_spells" in draft:
             spans = materialize(spans)
-            stored = draft.read("day_spells", weeks_in(spans))
-            spans = spans.unionByName(stored.join(spans, MACHINE_DAY, "left_semi"))
+            stored = stored_rows(draft, "day_spells", machine_days_in(spans), weeks_in(spans))
+            spans = spans.unionByName(stored)
         spells = merge_spans(spans, [*MACHINE_DAY, "week"], SPELL_GAP)
         draft.upsert("day_spells", spells, MACHINE_DAY, "week")
 
@@ -122,7 +128,8 @@ def _window_starts() -> Column:
 def cancellation_bursts(slots: DataFrame, min_cancelled: int = 5) -> DataFrame:
     """The windows of each ``day`` with enough cancellations that make up half the attempts."""
     windows = (
-        slots.withColumn("window_start", F.explode(_window_starts()))
+        slots.repartition(*MACHINE_DAY)
+        .withColumn("window_start", F.explode(_window_starts()))
         .where(F.to_date("window_start") == F.col("day"))
         .groupBy(*MACHINE_DAY, "window_start")
         .agg(F.sum("attempts").alias("attempts"), F.sum("cancelled").alias("cancelled"))

@@ -57,13 +57,12 @@ def keep_ledger(
 def minimum_reached(amounts: DataFrame, minimum: Decimal) -> DataFrame:
     """The first instant of each machine-day at which its running ``earned`` reaches a minimum.
 
-    Prints of one instant are summed first. Kiosks log whole seconds, so the busiest machine-day
-    is still at most 86,400 rows to sort.
+    ``amounts`` holds sums per instant rather than prints. Kiosks log whole seconds, so a batch
+    adds at most 86,400 rows to the busiest machine-day. Rows of one instant count together.
     """
-    instants = amounts.groupBy(*MACHINE_DAY, "issued_at").agg(total("earned").alias("earned"))
     so_far = F.sum("earned").over(Window.partitionBy(*MACHINE_DAY).orderBy("issued_at"))
     days = (
-        instants.withColumn("reached_at", F.when(so_far >= minimum, F.col("issued_at")))
+        amounts.withColumn("reached_at", F.when(so_far >= minimum, F.col("issued_at")))
         .groupBy(*MACHINE_DAY)
         .agg(F.min("reached_at").alias("reached_at"), total("earned").alias("earned"))
     )

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kioskledger.functions.dates import week_of
+from kioskledger.operators.joins import broadcast_if_small
 from kioskledger.schemas import MACHINE_DAY
+from kioskledger.storage.scratch import materialize
 from kioskledger.storage.store import Draft
 
 
@@ -20,6 +22,16 @@ def weeks_in(df: DataFrame) -> list[str]:
     return df.agg(F.collect_set(F.col("week").cast("string"))).first()[0]
 
 
+def machine_days_in(df: DataFrame) -> DataFrame:
+    """The machine-days that occur, computed once."""
+    return materialize(df.select(*MACHINE_DAY).distinct())
+
+
+def stored_rows(draft: Draft, name: str, machine_days: DataFrame, weeks: list[str]) -> DataFrame:
+    """A table's rows for some machine-days, read from the weeks in which those lie."""
+    return draft.read(name, weeks).join(broadcast_if_small(machine_days), MACHINE_DAY, "left_semi")
+
+
 def revise_machine_days(
     draft: Draft,
     summary: DataFrame,
@@ -37,7 +49,7 @@ def revise_machine_days(
     remembered = memory in draft
     arrived, weeks = draft.append(memory, with_week(summary), "week")
     if remembered:
-        touched = arrived.select(*MACHINE_DAY).distinct()
+        touched = machine_days_in(arrived)
         draft.retract(results, touched, weeks)
-        arrived = draft.read(memory, weeks).join(touched, MACHINE_DAY, "left_semi")
+        arrived = stored_rows(draft, memory, touched, weeks)
     draft.append(results, with_week(derive(arrived)), "week")
