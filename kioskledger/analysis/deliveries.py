@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kioskledger.functions.hashing import bag_fingerprint, row_fingerprint
 from kioskledger.operators.ordering import with_neighbour
 from kioskledger.schemas import PRINT_IDENTITY
+from kioskledger.sources.exports import is_export
 from kioskledger.storage.scratch import materialize
 from kioskledger.vocabulary import SHEET_HEADERS
 
@@ -46,16 +47,31 @@ def resent_exports(log: DataFrame) -> DataFrame:
         .groupBy("export_id")
         .agg(F.count("*").alias("n_rows"), bag_fingerprint(F.col("row")).alias("content"))
     )
+    copies = _later_copies(exports, "export_id", content=["content", "n_rows"])
+    return copies.select("export_id", "original_export_id", "n_rows")
+
+
+def duplicate_export_files(files: DataFrame) -> DataFrame:
+    """The exports in the inbox that repeat another byte for byte, and so would be paid twice."""
+    digests = files.where(is_export(F.col("path")) & (F.length("content") > 0)).select(
+        "file_id",
+        "path",
+        F.length("content").cast("bigint").alias("bytes"),
+        F.sha2("content", 256).alias("digest"),
+    )
+    copies = _later_copies(materialize(digests), "file_id", content=["digest"])
+    return copies.select("file_id", "path", "original_file_id", "bytes")
+
+
+def _later_copies(items: DataFrame, key: str, content: list[str]) -> DataFrame:
+    """The items with the content of one with a smaller key; the smallest is their original."""
+    original = f"original_{key}"
     repeated = (
-        exports.groupBy("content", "n_rows")
-        .agg(F.min("export_id").alias("original_export_id"), F.count("*").alias("copies"))
+        items.groupBy(*content)
+        .agg(F.min(key).alias(original), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    return (
-        exports.join(repeated, ["content", "n_rows"])
-        .where(~F.col("export_id").eqNullSafe(F.col("original_export_id")))
-        .select("export_id", "original_export_id", "n_rows")
-    )
+    return items.join(repeated, content).where(~F.col(key).eqNullSafe(F.col(original)))
 
 
 def overlapping_exports(log: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:

@@ -112,3 +112,20 @@ def double_minimum_days(ledger: DataFrame, terms: Terms = STANDING_TERMS) -> Dat
     as_one_machine = F.greatest("earned", money(terms.daily_minimum))
     doubled = groups.where(F.col("machines") > 1)
     return doubled.withColumn("excess", money(F.col("payable") - as_one_machine))
+
+
+def fleet_idle_days(ledger: DataFrame, printing_share: float = 0.1) -> DataFrame:
+    """Working days on which hardly any guaranteed machine printed, and what the minimum cost.
+
+    Such a day is an outage of the whole service, or a holiday that the calendar lacks.
+    """
+    days = (
+        ledger.where(rules.is_guaranteed())
+        .groupBy("day")
+        .agg(
+            F.count("*").alias("machines"),
+            F.count_if(F.col("prints") > 0).alias("printing"),
+            total(rules.top_up()).alias("top_up"),
+        )
+    )
+    return days.where(F.col("printing") / F.col("machines") <= printing_share)

@@ -1,11 +1,12 @@
-"""Settle twice and compare: without late prints, without duplicates, or by another route."""
+"""Settle twice and compare: without late prints, without duplicates or without misspellings."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kioskledger.functions import rules
 from kioskledger.functions.dates import month_of
-from kioskledger.functions.money import money, total
+from kioskledger.functions.labels import normal_form, with_ascii_digits
+from kioskledger.functions.money import from_cents, money, to_cents, total
 from kioskledger.operators.cleaning import counted_prints
 from kioskledger.operators.counts import earnings, with_rates
 from kioskledger.operators.ledger import settle
@@ -49,6 +50,28 @@ def late_print_restatement(log: DataFrame, contract: Contract, grace_days: int =
     return restated.withColumn("adjustment", money(F.col("payable") - F.col("payable_at_close")))
 
 
+def close_delay_curve(prints: DataFrame, rates: DataFrame, longest_wait: int = 30) -> DataFrame:
+    """For each month and each number of ``grace_days``, what closing then would have missed."""
+    days_after_month = F.datediff(F.to_date("received_at"), F.last_day("day"))
+    waited = F.least(F.greatest(days_after_month, F.lit(0)), F.lit(longest_wait + 1))
+    arrivals = (
+        with_rates(prints, rates)
+        .groupBy(month_of("day").alias("month"), waited.alias("days_needed"))
+        .agg(F.count("*").alias("prints"), earnings(F.lit(1)).alias("commission"))
+    )
+    missed = (F.col("days_needed") > F.col("grace_days")).cast("int")
+    late_prints = F.sum(missed * F.col("prints"))
+    return (
+        arrivals.withColumn("grace_days", F.explode(F.sequence(F.lit(0), F.lit(longest_wait))))
+        .groupBy("month", "grace_days")
+        .agg(
+            late_prints.alias("late_prints"),
+            total(missed * F.col("commission")).alias("late_commission"),
+            (late_prints / F.sum("prints")).alias("late_share"),
+        )
+    )
+
+
 def duplicate_overpayment(log: DataFrame, contract: Contract) -> DataFrame:
     """For each machine with repeated prints, what it is paid beyond counting each print once."""
     copies = F.col("copies")
@@ -79,3 +102,53 @@ def duplicate_overpayment(log: DataFrame, contract: Contract) -> DataFrame:
     )
     overpaid = money(F.col("payable") - F.col("deduplicated_payable"))
     return machines.where(F.col("duplicates") > 0).withColumn("overpaid", overpaid)
+
+
+def misspelling_restatement(log: DataFrame, contract: Contract) -> DataFrame:
+    """What each machine would be paid if misspelt statuses and types were read as they were meant.
+
+    Settlement compares text exactly, so a misspelt cancellation is paid and a misspelt form is
+    not. Machines and dates stay those of the ledger; machines without misspellings have no row.
+    """
+    terms = contract.terms
+
+    def meaning(text: Column) -> Column:
+        return normal_form(with_ascii_digits(text))
+
+    counts = (
+        counted_prints(log, terms)
+        .groupBy(*MACHINE_DAY, "doc_type", "print_status")
+        .agg(F.count("*").alias("prints"))
+    )
+    meant_rates = contract.rates.groupBy(meaning(F.col("doc_type")).alias("meant_type")).agg(
+        to_cents(F.min("rate")).alias("meant_cents")
+    )
+    cancellations = F.array(*[meaning(F.lit(status)) for status in terms.cancelled_statuses])
+    meant_as_cancelled = rules.is_listed(meaning(F.col("print_status")), cancellations)
+    kept = F.when(meant_as_cancelled, 0).otherwise(F.col("prints"))
+    regains_rate = F.col("rate").isNull() & F.col("meant_cents").isNotNull()
+    corrected_cents = F.coalesce("rate_cents", "meant_cents", F.lit(0))
+    daily = (
+        with_rates(counts, contract.rates)
+        .withColumns({"meant_type": meaning(F.col("doc_type")), "kept": kept})
+        .join(meant_rates, "meant_type", "left")
+        .groupBy(*MACHINE_DAY)
+        .agg(
+            F.sum(F.col("prints") - F.col("kept")).alias("cancellations"),
+            F.sum(regains_rate.cast("int") * F.col("kept")).alias("types"),
+            earnings(F.col("prints")).alias("earned"),
+            from_cents(F.sum(F.col("kept") * corrected_cents)).alias("corrected"),
+        )
+    )
+    machines = (
+        settle(machine_timelines(daily), contract)
+        .groupBy(*MACHINE)
+        .agg(
+            F.sum("cancellations").alias("misspelt_cancellations"),
+            F.sum("types").alias("misspelt_types"),
+            total("payable").alias("payable"),
+            total(rules.payable(F.col("corrected"), terms.daily_minimum)).alias("meant_payable"),
+        )
+    )
+    affected = machines.where(F.col("misspelt_cancellations") + F.col("misspelt_types") > 0)
+    return affected.withColumn("adjustment", money(F.col("meant_payable") - F.col("payable")))

@@ -1,7 +1,7 @@
 """Text labels for machines and statuses, and the normal form of a site's name."""
 
 from collections.abc import Mapping
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,6 +53,11 @@ def normal_form(name: Column) -> Column:
     return F.trim(F.regexp_replace(folded, " +", " "))
 
 
+def with_ascii_digits(text: Column) -> Column:
+    """A text with its Arabic-Indic digits written as 0 to 9."""
+    return F.translate(text, "٠١٢٣٤٥٦٧٨٩", digits)
+
+
 def file_stem(name: Column) -> Column:
     """A file name for any text: a readable hint, then a digest that keeps it unique."""
     hint = F.btrim(F.substring(F.regexp_replace(name, r"[^\p{L}\p{N}]+", "-"), 1, 40), F.lit("-"))

@@ -11,7 +11,7 @@ _HOLIDAY_KIND = 7
 
 
 def backtest_earnings(
-    ledger: DataFrame, terms: Terms = STANDING_TERMS, horizon: int = 14, memory: int = 21
+    ledger: DataFrame, terms: Terms = STANDING_TERMS, horizon: int = 14, memory: int = 28
 ) -> DataFrame:
     """Forecast the ledger's last ``horizon`` days from the days before them.
 

@@ -25,7 +25,7 @@ def usage_profiles(prints: DataFrame, min_prints: int = 50) -> DataFrame:
 
 
 def segment_machines(
-    profiles: DataFrame, segments: int = 4, restarts: int = 3, seed: int = 0
+    profiles: DataFrame, segments: int = 4, restarts: int = 2, seed: int = 0
 ) -> DataFrame:
     """Add each machine's k-means ``segment`` and its ``distance`` from that segment's mean.
 
@@ -33,10 +33,10 @@ def segment_machines(
     """
     profiles = materialize(profiles)
     if profiles.isEmpty():
-        return _with_distance(profiles.withColumn("segment", F.lit(0)))
+        return profiles.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
     points = profiles.withColumn("features", array_to_vector("profile"))
     # The default solver fails when there are fewer distinct profiles than segments.
-    learner = KMeans(k=segments, predictionCol="segment", initSteps=3, solver="row")
+    learner = KMeans(k=segments, predictionCol="segment", solver="row")
     models = [learner.setSeed(seed + start).fit(points) for start in range(restarts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
 

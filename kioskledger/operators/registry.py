@@ -68,18 +68,22 @@ def merge_records(stored: DataFrame, records: DataFrame) -> DataFrame:
     return merged.select(*REGISTRY_KEY, "winner.fields.*", "action", "winner.version.*")
 
 
+def with_adjacent_version(
+    records: DataFrame, name: str, value: str, following: bool = False
+) -> DataFrame:
+    """Add a site's ``value`` in the version before (or after), even if all versions name it."""
+    block = slot_start(F.col("saved_at"), minutes=10)
+    series = {"keys": REGISTRY_KEY, "order": VERSION_ORDER, "block": block}
+    return with_neighbour(records, name, value, following=following, **series)
+
+
 def registry_history(records: DataFrame) -> DataFrame:
     """One row per change to a site's record, valid from its save until the next change."""
-    series = {
-        "keys": REGISTRY_KEY,
-        "order": VERSION_ORDER,
-        "block": slot_start(F.col("saved_at"), minutes=10),
-    }
     versions = records.select(
         *REGISTRY_KEY, *VERSION_ORDER, F.struct(*REGISTRY_FIELDS).alias("fields")
     )
-    compared = with_neighbour(versions, "before", "fields", **series)
+    compared = with_adjacent_version(versions, "before", "fields")
     changes = compared.where(~F.col("fields").eqNullSafe(F.col("before"))).drop("before")
-    return with_neighbour(changes, "valid_to", "saved_at", following=True, **series).select(
+    return with_adjacent_version(changes, "valid_to", "saved_at", following=True).select(
         *REGISTRY_KEY, "version_id", "fields.*", F.col("saved_at").alias("valid_from"), "valid_to"
     )

@@ -19,6 +19,17 @@ def late_print_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements.late_print_restatement(*log_and_contract(spark, data_dir))
 
 
+def close_delay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prints and commission that closing a month after 0 to 30 days would have missed."""
+    rates = table(spark, data_dir, "rate_card")
+    return restatements.close_delay_curve(prints_of(spark, data_dir), rates)
+
+
+def misspelling_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What misspelt cancellations and misspelt form names do to each machine's pay."""
+    return restatements.misspelling_restatement(*log_and_contract(spark, data_dir))
+
+
 def duplicate_overpayment(spark: SparkSession, data_dir: str) -> DataFrame:
     """What repeated rows and re-sent exports add to each machine's pay."""
     return restatements.duplicate_overpayment(*log_and_contract(spark, data_dir))
@@ -30,6 +41,11 @@ def documents_printed_twice(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.documents_printed_twice(prints_of(spark, data_dir), rates)
 
 
+def duplicate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files in the inbox that are exact copies, to take out before they are loaded."""
+    return deliveries.duplicate_export_files(table(spark, data_dir, "export_files"))
+
+
 def resent_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries that repeat an earlier export in full."""
     return deliveries.resent_exports(table(spark, data_dir, "print_log"))

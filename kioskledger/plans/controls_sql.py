@@ -10,6 +10,7 @@ from kioskledger.plans.ledgers_sql import (
     total,
     with_tables,
 )
+from kioskledger.plans.registry_sql import normal_form
 
 PRINT_IDENTITY = "machine_code, location, doc_type, doc_number, issued_at"
 
@@ -53,6 +54,50 @@ JOIN (
 LEFT JOIN ({MONTHS_AT_CLOSE}) AS at_close USING (month, machine_code, location)
 """
 
+CLOSE_DELAY_CURVE = f"""
+SELECT month, CAST(grace AS INTEGER) AS grace_days, count(*) FILTER (late) AS late_prints,
+       {total("if(late, rate, 0)")} AS late_commission, late_prints / count(*) AS late_share
+FROM (
+    SELECT *, received_at >= month + INTERVAL 1 MONTH + to_days(grace) AS late
+    FROM (SELECT *, unnest(range(31)) AS grace FROM ({COUNTED_PRINTS}))
+    LEFT JOIN rate_card USING (doc_type)
+)
+GROUP BY month, grace
+"""
+
+MEANT_TYPE = normal_form("translate(doc_type, '٠١٢٣٤٥٦٧٨٩', '0123456789')")
+
+# A print that was meant to be cancelled keeps its machine and day, under a type without a rate.
+PRINTS_AS_MEANT = f"""
+SELECT * REPLACE (
+    CASE WHEN meant_as_cancelled THEN 'cancelled' WHEN regains_rate THEN rated_type ELSE doc_type END
+        AS doc_type
+)
+FROM (
+    SELECT *, ({normal_form("print_status")} = 'ملغيه') IS TRUE AS meant_as_cancelled,
+           NOT meant_as_cancelled AND rated_type IS NOT NULL
+               AND doc_type NOT IN (SELECT doc_type FROM rate_card) AS regains_rate
+    FROM ({COUNTED_PRINTS})
+    LEFT JOIN (
+        SELECT {MEANT_TYPE} AS meant, arg_min(doc_type, rate) AS rated_type
+        FROM rate_card GROUP BY meant
+    ) ON meant = {MEANT_TYPE}
+)
+"""
+
+MISSPELLING_RESTATEMENT = f"""
+SELECT misspelt.*, paid.payable, meant.payable AS meant_payable,
+       CAST(meant.payable - paid.payable AS DECIMAL(18, 2)) AS adjustment
+FROM (
+    SELECT machine_code, location, count(*) FILTER (meant_as_cancelled) AS misspelt_cancellations,
+           count(*) FILTER (regains_rate) AS misspelt_types
+    FROM ({PRINTS_AS_MEANT}) WHERE meant_as_cancelled OR regains_rate GROUP BY ALL
+) AS misspelt
+JOIN ({MACHINE_TOTALS}) AS paid USING (machine_code, location)
+JOIN ({with_tables(MACHINE_TOTALS, print_log=PRINTS_AS_MEANT)}) AS meant
+    USING (machine_code, location)
+"""
+
 TOTALS_WITHOUT_REPEATS = with_tables(
     MACHINE_TOTALS, print_log=f"SELECT *, '' AS print_status FROM ({UNIQUE_PRINTS})"
 )
@@ -78,6 +123,14 @@ GROUP BY doc_number
 HAVING count(*) > 1
 """
 
+DUPLICATE_EXPORT_FILES = """
+SELECT file_id, path, min(file_id) OVER (PARTITION BY content) AS original_file_id,
+       octet_length(content) AS bytes
+FROM export_files
+WHERE path LIKE '%.xls' AND path NOT LIKE '.%' AND path NOT LIKE '%/%' AND bytes > 0
+QUALIFY file_id > original_file_id
+"""
+
 RESENT_EXPORTS = """
 SELECT export_id, min(export_id) OVER (PARTITION BY content) AS original_export_id, n_rows
 FROM (

@@ -56,3 +56,8 @@ def terms_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     log, contract = log_and_contract(spark, data_dir)
     terms = table(spark, data_dir, "contract_terms")
     return proposals.compare_terms(log, contract.registry, contract.holidays, terms)
+
+
+def fleet_idle_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Working days paid although almost nothing printed: outages, or holidays not yet listed."""
+    return guarantee.fleet_idle_days(ledger_of(spark, data_dir))

@@ -158,3 +158,12 @@ SELECT terms_id, machine_code, location, count(*) AS days, {total("earned")} AS
 FROM ledger
 GROUP BY terms_id, machine_code, location
 """
+
+FLEET_IDLE_DAYS = f"""
+SELECT day, count(*) AS machines, count(*) FILTER (prints > 0) AS printing,
+       {total("payable - earned")} AS top_up
+FROM ({LEDGER})
+WHERE guaranteed
+GROUP BY day
+HAVING 10 * printing <= machines
+"""

@@ -41,6 +41,16 @@ def priced_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.priced_counts(counts.daily_counts(tally), contract.rates)
 
 
+def daily_earned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prints and earnings per machine and printing day, before idle days and the minimum."""
+    return counts.daily_earned(*tally_and_contract(spark, data_dir))
+
+
+def pivot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prints per machine and printing day, with one column for each form."""
+    return counts.pivot_counts(counts.tally_prints(table(spark, data_dir, "print_log")))
+
+
 def business_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of the settled period, with their classes and their labels in both languages."""
     holidays = table(spark, data_dir, "public_holidays")

@@ -122,6 +122,19 @@ FROM ({COUNTED_PRINTS}) LEFT JOIN rate_card USING (doc_type)
 GROUP BY ALL
 """
 
+DAILY_EARNED = f"""
+SELECT machine_code, location, day, prints, earned FROM ({LEDGER}) WHERE prints > 0
+"""
+
+PIVOT_COUNTS = f"""
+SELECT machine_code, location, day,
+       count(*) FILTER (doc_token = 'form_125') AS n_form_125,
+       count(*) FILTER (doc_token = 'form_175') AS n_form_175,
+       count(*) FILTER (doc_token = 'form_50') AS n_form_50
+FROM ({CLEAN_PRINTS})
+GROUP BY ALL
+"""
+
 BUSINESS_CALENDAR = f"""
 SELECT day, strftime(day, '%d-%m-%Y') AS day_label, strftime(day, '%b, %Y') AS month_label,
        dayname(day) AS day_name, {ARABIC_WEEKDAY} AS day_name_ar,

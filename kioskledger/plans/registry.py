@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kioskledger.analysis import linkage, registry_checks
+from kioskledger.analysis import linkage, registry_checks, registry_edits
 from kioskledger.jobs import registry as jobs
+from kioskledger.operators.ledger import daily_ledger
 from kioskledger.plans.inputs import prints_of, table, tally_and_contract
 from kioskledger.sources.inbox import read_registry_folder, restore_registry_folder
+from kioskledger.sources.registry_documents import parse_documents, registry_records
 from kioskledger.storage.scratch import scratch_folder
 from kioskledger.terms import STANDING_TERMS
 
@@ -58,6 +60,19 @@ def location_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry_checks.location_match_suggestions(*_prints_and_sites(spark, data_dir))
 
 
+def deployment_date_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deploy and removal dates that the prints contradict, with the dates they suggest."""
+    return registry_edits.deployment_date_suggestions(*_prints_and_sites(spark, data_dir))
+
+
+def registry_edit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved registry edits that moved money for days already settled, and how much."""
+    documents = parse_documents(table(spark, data_dir, "registry_files"))
+    tally, contract = tally_and_contract(spark, data_dir)
+    ledger = daily_ledger(tally, contract)
+    return registry_edits.registry_edit_impact(ledger, registry_records(documents), contract)
+
+
 def deployed_fleet_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sites were deployed and how many printed, day by day."""
     return registry_checks.deployed_fleet_by_day(*_prints_and_sites(spark, data_dir))

@@ -9,6 +9,7 @@ from kioskledger.plans.ledgers_sql import (
     PERIOD_DAYS,
     registry_date,
     total,
+    with_tables,
 )
 
 FIELDS = "registry_code, name, deploy_raw, remove_raw, declared_status"
@@ -124,16 +125,20 @@ SELECT location, draft.registry_code AS logged_code, site.registry_code,
 FROM ({REGISTRY_DRAFT}) AS draft FULL JOIN ({FORM_SITES}) AS site USING (location)
 """
 
-NORMAL_FORM = """
-trim(regexp_replace(translate(
-    location,
-    'ABCDEFGHIJKLMNOPQRSTUVWXYZآأإةى ـ‎‏',
-    'abcdefghijklmnopqrstuvwxyzاااهي '
-), ' +', ' ', 'g'), ' ')"""
+
+def normal_form(text: str) -> str:
+    """SQL for a text without the differences of case, spacing and letter form."""
+    return f"""
+    trim(regexp_replace(translate(
+        {text},
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ\u0622\u0623\u0625\u0629\u0649\u00a0\u0640\u200e\u200f',
+        'abcdefghijklmnopqrstuvwxyz\u0627\u0627\u0627\u0647\u064a '
+    ), ' +', ' ', 'g'), ' ')"""
+
 
 UNREGISTERED_LOCATIONS = f"""
 WITH likely AS (
-    SELECT {NORMAL_FORM} AS normal_form, location AS matched_location,
+    SELECT {normal_form("location")} AS normal_form, location AS matched_location,
            deploy_date AS starts, last_date AS ends
     FROM ({FORM_SITES})
     QUALIFY location = min(location) OVER (PARTITION BY normal_form)
@@ -142,11 +147,57 @@ SELECT location, count(DISTINCT machine_code) AS machines, {total("payable")} AS
        matched_location,
        CASE WHEN matched_location IS NOT NULL
             THEN {total("if(day BETWEEN starts AND ends, payable, 0)")} END AS matched_payable
-FROM ({LEDGER}) LEFT JOIN likely ON normal_form = {NORMAL_FORM}
+FROM ({LEDGER}) LEFT JOIN likely ON normal_form = {normal_form("location")}
 WHERE machine_status IS NULL
 GROUP BY location, matched_location
 """
 
+DEPLOYMENT_DATE_SUGGESTIONS = f"""
+WITH sites AS (
+    SELECT *, (deploy_date <= last_date) IS TRUE AS sound
+    FROM (
+        SELECT location, min(day) AS first_print, max(day) AS last_print,
+               max(max(day)) OVER () AS period_end
+        FROM ({COUNTED_PRINTS}) GROUP BY location
+    )
+    JOIN ({FORM_SITES}) USING (location)
+)
+SELECT location, 'printed_undeployed' AS finding, NULL AS registered_date,
+       first_print AS suggested_date
+FROM sites WHERE NOT sound
+UNION ALL
+SELECT location, 'printed_earlier', deploy_date, first_print
+FROM sites WHERE sound AND first_print < deploy_date
+UNION ALL
+SELECT location, 'printed_later', remove_date, last_print
+FROM sites WHERE sound AND last_print > remove_date
+UNION ALL
+SELECT location, 'looks_removed', remove_date, last_print
+FROM sites WHERE sound AND least(last_date, period_end) - last_print >= 14
+"""
+
+REGISTRY_EDIT_IMPACT = f"""
+WITH ledger AS ({LEDGER}), versions AS (
+    SELECT location, version_id, saved_at, {total("payable")} AS as_stored,
+           {total("if(day BETWEEN starts AND ends, if_deployed, 0)")} AS as_saved
+    FROM (
+        SELECT location, version_id, saved_at, deploy_date AS starts, last_date AS ends
+        FROM ({with_tables(FORM_SITES, machine_registry=REGISTRY_RECORDS)})
+    )
+    JOIN (
+        SELECT *, if(day_status = 'working', greatest(earned, 400), earned) AS if_deployed
+        FROM ledger
+    ) USING (location)
+    GROUP BY location, version_id, saved_at
+)
+SELECT location, version_id, saved_at,
+       lag(as_saved, 1, as_stored) OVER (PARTITION BY location ORDER BY saved_at, version_id)
+           AS old_payable,
+       as_saved AS payable, CAST(payable - old_payable AS DECIMAL(18, 2)) AS adjustment
+FROM versions
+QUALIFY adjustment <> 0
+"""
+
 DEPLOYED_FLEET_BY_DAY = f"""
 WITH sites AS ({FORM_SITES}), seen AS (
     SELECT DISTINCT day, location, (day BETWEEN deploy_date AND last_date) IS TRUE AS in_service

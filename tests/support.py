@@ -105,9 +105,10 @@ def bag(result):
     )
 
 
-def assert_matches_sql(df, folder, sql):
+def assert_matches_sql(df, folder, sql, further_columns=True):
     """The frame holds the SQL's columns, with the same types and rows."""
     expected = run_sql(folder, sql)
+    assert further_columns or df.columns == expected.column_names
     actual = df.select(*expected.column_names).toArrow()
     assert actual.schema.types == expected.schema.types
     assert bag(actual) == bag(expected)

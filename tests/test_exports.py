@@ -13,9 +13,10 @@ from pyspark.errors import PythonException
 
 from kioskledger.sources.exports import decode_exports, export_inventory, good_records, rejects
 from kioskledger.sources.inbox import read_inbox
+from kioskledger.sources.sheets import normalize_headers, union_sheets
 from kioskledger.sources.workbooks import WORKBOOK_SIGNATURES, convert_workbooks
 from kioskledger.vocabulary import SHEET_HEADERS
-from tests.support import HEADER, export_file, frame, records_of
+from tests.support import HEADER, bag, columns_frame, export_file, frame, records_of
 
 
 def parse_number(text):
@@ -153,3 +154,22 @@ def test_a_missing_excel_library_fails_instead_of_rejecting_every_workbook(spark
     files = frame(spark, "export_files", [export_file(1, WORKBOOK_SIGNATURES[0])])
     with pytest.raises(PythonException, match="no Excel library"):
         convert_workbooks(files, read_sheet).collect()
+
+
+def test_sheets_from_other_readers_are_aligned_by_header(spark):
+    code, time = SHEET_HEADERS["machine_code"], SHEET_HEADERS["issued_at"]
+    dated = columns_frame(spark, **{time: ["02-03-2024 09:05"], code: ["7"], "extra": [1]})
+    undated = columns_frame(spark, **{code: [8.0]})
+    log = union_sheets(dated, undated, dated, time_format="dd-MM-yyyy HH:mm")
+    assert log.columns == list(SHEET_HEADERS)
+    assert bag(log.select("machine_code", "issued_at")) == {
+        (7, datetime(2024, 3, 2, 9, 5)): 2,
+        (8, None): 1,
+    }
+
+
+def test_a_sheet_with_other_headers_can_be_bound_by_position(spark):
+    cells = ["1", "Alpha", "7", "type", "D1", "", "2024-03-07 09:05:00", "", "", "printed"]
+    sheet = columns_frame(spark, **{f"column {n}": [cell] for n, cell in enumerate(cells)})
+    row = normalize_headers(sheet, by_position=True).first()
+    assert (row.machine_code, row.issued_at) == (7, datetime(2024, 3, 7, 9, 5))

@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from kioskledger.jobs.from_files import run_report, run_statements
+from kioskledger.jobs.from_files import Options, run_report, run_statements
 from kioskledger.jobs.ingest import load_exports, publish_clean_prints
 from kioskledger.jobs.month_close import close_months, closed_months
 from kioskledger.jobs.reconcile import reconcile_ledgers
@@ -106,6 +106,15 @@ def test_the_report_job_resumes_and_names_nobody(spark, inbox, registry, output,
     assert APPLICANT not in page.read_text(encoding="utf-8") + str(ledger)
 
 
+def test_a_location_with_many_codes_is_spread_over_pages(spark, inbox, registry, output):
+    for code in range(12):
+        (inbox / f"blank {code}.xls").write_bytes(export(code, "Unnamed", "2024-01-02"))
+    published = run_report(spark, str(inbox), registry, output, Options(codes_per_page=4))
+    pages = current_files(published, "report", "2024-01/Unnamed-*.html")
+    lines = [page.read_text(encoding="utf-8").count("<td>Unnamed</td>") for page in pages]
+    assert len(lines) == 3 and sum(lines) == 12 * 2
+
+
 def test_no_export_is_loaded_twice(spark, inbox, output):
     def load():
         loaded = load_exports(read_inbox(spark, str(inbox)), output)

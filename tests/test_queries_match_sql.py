@@ -24,6 +24,8 @@ STATED = [
     (ledgers.clean_prints, ledgers_sql.CLEAN_PRINTS),
     (ledgers.cleaning_funnel, ledgers_sql.CLEANING_FUNNEL),
     (ledgers.priced_daily_counts, ledgers_sql.PRICED_DAILY_COUNTS),
+    (ledgers.daily_earned, ledgers_sql.DAILY_EARNED),
+    (ledgers.pivot_counts, ledgers_sql.PIVOT_COUNTS),
     (ledgers.business_calendar, ledgers_sql.BUSINESS_CALENDAR),
     (ledgers.narrow_ledger, ledgers_sql.NARROW_LEDGER),
     (ledgers.wide_ledger, ledgers_sql.WIDE_LEDGER),
@@ -48,6 +50,8 @@ STATED = [
     (registry.registry_audit, registry_sql.REGISTRY_AUDIT),
     (registry.registry_drift, registry_sql.REGISTRY_DRIFT),
     (registry.unregistered_locations, registry_sql.UNREGISTERED_LOCATIONS),
+    (registry.deployment_date_suggestions, registry_sql.DEPLOYMENT_DATE_SUGGESTIONS),
+    (registry.registry_edit_impact, registry_sql.REGISTRY_EDIT_IMPACT),
     (registry.deployed_fleet_by_day, registry_sql.DEPLOYED_FLEET_BY_DAY),
     (registry.site_machine_groups, registry_sql.SITE_MACHINE_GROUPS),
     (costs.payable_breakdown, costs_sql.PAYABLE_BREAKDOWN),
@@ -59,11 +63,15 @@ STATED = [
     (costs.affordable_minimum, costs_sql.AFFORDABLE_MINIMUM),
     (costs.top_subsidised_machines, costs_sql.TOP_SUBSIDISED_MACHINES),
     (costs.double_minimum_days, costs_sql.DOUBLE_MINIMUM_DAYS),
+    (costs.fleet_idle_days, costs_sql.FLEET_IDLE_DAYS),
     (costs.terms_comparison, costs_sql.TERMS_COMPARISON),
     (controls.ledger_reconciliation, controls_sql.LEDGER_RECONCILIATION),
     (controls.late_print_restatement, controls_sql.LATE_PRINT_RESTATEMENT),
+    (controls.close_delay_curve, controls_sql.CLOSE_DELAY_CURVE),
+    (controls.misspelling_restatement, controls_sql.MISSPELLING_RESTATEMENT),
     (controls.duplicate_overpayment, controls_sql.DUPLICATE_OVERPAYMENT),
     (controls.documents_printed_twice, controls_sql.DOCUMENTS_PRINTED_TWICE),
+    (controls.duplicate_export_files, controls_sql.DUPLICATE_EXPORT_FILES),
     (controls.resent_exports, controls_sql.RESENT_EXPORTS),
     (controls.overlapping_exports, controls_sql.OVERLAPPING_EXPORTS),
     (controls.export_serial_gaps, controls_sql.SERIAL_GAPS),
@@ -89,4 +97,4 @@ STATED = [
 @pytest.mark.parametrize("query, sql", STATED, ids=[query.__name__ for query, _ in STATED])
 def test_query_matches_sql(spark, request, tables, query, sql):
     folder = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, folder), folder, sql)
+    assert_matches_sql(query(spark, folder), folder, sql, further_columns=False)
