@@ -12,12 +12,14 @@ from kioskledger.terms import STANDING_TERMS, Terms
 
 def payable_breakdown(ledger: DataFrame) -> DataFrame:
     """Each machine's month as earned plus top-up minus forfeited, against the month before."""
+    forfeited = total(F.when(~rules.is_paid(), F.col("earned")))
+    topped_up = rules.is_paid() & (F.col("payable") > F.col("earned"))
     months = ledger.groupBy(*MACHINE, month_of("day").alias("month")).agg(
         total("earned").alias("earned"),
-        total(rules.top_up()).alias("top_up"),
-        total(F.when(~rules.is_paid(), F.col("earned"))).alias("forfeited"),
+        money(total("payable") - total("earned") + forfeited).alias("top_up"),
+        forfeited.alias("forfeited"),
         total("payable").alias("payable"),
-        F.count_if(rules.top_up() > 0).alias("topped_up_days"),
+        F.count_if(topped_up).alias("topped_up_days"),
         F.count_if(~rules.is_paid()).alias("inactive_days"),
     )
     month_before = F.lag("payable").over(Window.partitionBy(*MACHINE).orderBy("month"))

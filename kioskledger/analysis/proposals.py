@@ -13,6 +13,7 @@ from kioskledger.operators.counts import earnings
 from kioskledger.operators.deployment import deployment_interval
 from kioskledger.operators.joins import one_value_per_key
 from kioskledger.operators.ledger import with_machine_status, with_payable
+from kioskledger.operators.partitioning import spread
 from kioskledger.operators.timelines import fill_idle_days, machine_timelines
 from kioskledger.schemas import MACHINE, MACHINE_DAY, REGISTRY_KEY
 
@@ -41,12 +42,12 @@ def compare_terms(
     for each proposal, so more proposals add no scan and no shuffle of daily counts. Proposals are
     settled ``at_once`` at a time, which bounds how often a task repeats its rows.
     """
-    counts = (
+    by_status = (
         log.where(has_keys())
         .groupBy(*MACHINE, "doc_type", "print_status", F.to_date("issued_at").alias("day"))
         .agg(F.count("*").alias("prints"))
-        .repartition(*MACHINE)
     )
+    counts = spread(by_status, *MACHINE)
     terms_ids = (row.terms_id for row in proposals.select("terms_id").toLocalIterator())
     groups = list(batched(terms_ids, at_once)) or [()]
     results = [_settle_under(ids, counts, registry, holidays, proposals) for ids in groups]

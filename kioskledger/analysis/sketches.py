@@ -23,9 +23,9 @@ def distinct_applicants(prints: DataFrame, precision: int = 14) -> DataFrame:
     site_months = prints.groupBy("location", month_of("day").alias("month")).agg(
         F.count("*").alias("prints"), F.hll_sketch_agg(person, precision).alias("people")
     )
-    scope = F.get(F.lit(["site_month", "site", "fleet_month", "fleet"]), F.grouping_id().cast("int"))
+    scopes = F.lit(["site_month", "site", "fleet_month", "fleet"])
     groups = site_months.cube("location", "month").agg(
-        scope.alias("scope"),
+        F.get(scopes, F.grouping_id().cast("int")).alias("scope"),
         F.sum("prints").alias("prints"),
         F.hll_sketch_estimate(F.hll_union_agg("people")).alias("applicants"),
     )

@@ -17,6 +17,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kioskledger.operators.partitioning import spread
 from kioskledger.storage.scratch import materialize_as_table
 
 MAX_EDITS = 2
@@ -36,7 +37,7 @@ def near_matches(queries: DataFrame, candidates: DataFrame, crowd: int = 64) ->
     pending = _by_length(queries, is_query=True).unionByName(_by_length(candidates, is_query=False))
     settled = []
     while True:
-        met = materialize_as_table(_in_shared_buckets(_cut(pending), crowd))
+        met = materialize_as_table(_in_shared_buckets(_cut(spread(pending, "name")), crowd))
         settled.append(met.where(~F.col("again")))
         pending = met.where("again")
         if pending.isEmpty():
@@ -148,13 +149,16 @@ def _in_shared_buckets(members: DataFrame, crowd: int) -> DataFrame:
     def variety(part: str) -> Column:
         return F.approx_count_distinct(F.when(length(part) > 1, F.col(f"{part}.text")), rsd=0.3)
 
+    def is_long(part: str) -> Column:
+        return F.max(length(part)) > _LONGEST_TO_COMPARE
+
     smaller_side = F.least(F.count_if(is_query), F.count_if(~is_query))
     crowded = (smaller_side > crowd) & (F.greatest(variety("open"), variety("spare")) > 1)
-    long_open, long_spare = (F.max(length(part)) > _LONGEST_TO_COMPARE for part in ("open", "spare"))
+    swap = F.when(crowded, variety("spare") > variety("open")).otherwise(is_long("spare"))
     buckets = members.groupBy("bucket").agg(
         (smaller_side > 0).alias("shared"),
-        (crowded | long_open | long_spare).alias("again"),
-        F.when(crowded, variety("spare") > variety("open")).otherwise(long_spare).alias("swap"),
+        (crowded | is_long("open") | is_long("spare")).alias("again"),
+        swap.alias("swap"),
     )
     return _join_buckets(members, buckets.where("shared")).select(
         "name",

@@ -45,7 +45,10 @@ _OPTIONS = {
     },
     "pdf": {"--pdf": dict(action="store_true", help="also typeset each page as PDF")},
     "period": {"--period": dict(type=date.fromisoformat, nargs=2, metavar=("FIRST", "LAST"))},
-    "months": {"--months": dict(type=_month, nargs="+", metavar="YYYY-MM", help="close again")},
+    "months": {
+        "--months": dict(type=_month, nargs="+", metavar="YYYY-MM", help="close these, even again"),
+        "--months-per-step": dict(type=int, default=month_close.MONTHS_PER_STEP),
+    },
     "stream": {
         "--interval": dict(help="keep running and look for input this often, e.g. '5 minutes'"),
         "--files-per-batch": dict(type=int, help="take a backlog in batches of this size"),
@@ -140,8 +143,8 @@ def _settle(run: _Run) -> None:
 @_command("tables", "months", "terms")
 def _close(run: _Run) -> None:
     """Close each month that is still open, or the named months again."""
-    log = run.table("print_log")
-    month_close.close_months(log, run.contract(), run.args.output, run.args.months)
+    log, args = run.table("print_log"), run.args
+    month_close.close_months(log, run.contract(), args.output, args.months, args.months_per_step)
 
 
 @_command("inbox", "tables", "terms")
@@ -150,6 +153,12 @@ def _refresh(run: _Run) -> None:
     refresh.refresh_ledger(run.exports(), run.contract(), run.args.output)
 
 
+@_command("tables", "terms")
+def _restate(run: _Run) -> None:
+    """Apply the current registry, holidays and terms to the stored ledger."""
+    refresh.restate_ledger(run.contract(), run.args.output)
+
+
 @_command("tables", "terms")
 def _reconcile(run: _Run) -> None:
     """Tie the log and both ledgers together with monthly control totals."""
@@ -257,6 +266,14 @@ def _query(run: _Run) -> None:
         draft.replace(run.args.name, result).rows.show()
 
 
+@_command()
+def _compact(run: _Run) -> None:
+    """Merge the small files that many runs or batches have left; stop the job first."""
+    with publishing(run.spark, run.args.output) as draft:
+        for name in draft:
+            draft.compact(name)
+
+
 @_command()
 def _outputs(run: _Run) -> None:
     """Only list the current folders of an output, as every command does when it ends."""

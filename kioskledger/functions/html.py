@@ -19,7 +19,7 @@ th, td { border: 1px solid; padding: 1pt 4pt; text-align: center; }
 </style>
 </head>
 <body>
-<table><thead>%s</thead><tbody>%s</tbody></table>
+<table>%s%s</table>
 </body>
 </html>
 """

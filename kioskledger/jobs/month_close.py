@@ -1,28 +1,29 @@
-"""Close months one after the other, each on its own, in a backfill that can resume."""
+"""Close months, each on its own, in a backfill that can resume."""
 
 import logging
 from calendar import monthrange
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
+from itertools import batched
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kioskledger.functions.dates import month_of
 from kioskledger.jobs.settlement import stored_layout
 from kioskledger.operators.cleaning import issued_between
-from kioskledger.operators.counts import daily_earned, tally_prints
-from kioskledger.operators.ledger import settle
+from kioskledger.operators.counts import tally_prints
+from kioskledger.operators.ledger import monthly_ledgers
 from kioskledger.operators.statements import month_totals
-from kioskledger.operators.timelines import machine_timelines
-from kioskledger.storage.scratch import scratch_folder
-from kioskledger.storage.store import Draft, Snapshot, publishing
+from kioskledger.storage.store import Snapshot, publishing
 from kioskledger.terms import Contract
 
 logger = logging.getLogger(__name__)
 
+MONTHS_PER_STEP = 6
+
 
 def closed_months(snapshot: Snapshot) -> list[date]:
     """The first days of the months that an output folder records as finished."""
@@ -30,44 +31,39 @@ def closed_months(snapshot: Snapshot) -> list[date]:
 
 
 def close_months(
-    log: DataFrame, contract: Contract, output: str, months: Iterable[date] | None = None
+    log: DataFrame,
+    contract: Contract,
+    output: str,
+    months: Iterable[date] | None = None,
+    months_per_step: int = MONTHS_PER_STEP,
 ) -> Snapshot:
     """Store each month's ``ledger`` and ``totals``, and record the month as closed.
 
     By default every month of the log that is not closed yet is taken, so running the job again
     after a stop finishes the backfill. Naming ``months`` closes those again and leaves all others
-    as they are. The log is scanned once, however many months there are.
+    as they are. Each step reads only its own months' prints and is committed before the next
+    begins: smaller steps lose less work to a stop, and larger ones make fewer passes over the log.
     """
-    spark = log.sparkSession
+    snapshot = Snapshot(log.sparkSession, output)
     if months is None:
-        named = []
-        due = log.where(~_issued_in(closed_months(Snapshot(spark, output))))
-    else:
-        named = [month.replace(day=1) for month in months]
-        due = log.where(_issued_in(named))
-    daily = daily_earned(tally_prints(due, contract.terms), contract)
-    staged = Draft(spark, scratch_folder(spark, "month-close"))
-    found = staged.append("daily", daily.withColumn("month", month_of("day")), "month").partitions
-
-    for month in sorted({*found, *map(str, named)}):
-        _close(staged.read("daily", [month]), contract, output, [month])
-        logger.info("closed the month of %s", month)
-    if "totals" not in Snapshot(spark, output):
-        _close(staged.read("daily"), contract, output, months=[])
-    return Snapshot(spark, output)
-
+        logged = log.select(month_of("issued_at").alias("month")).dropna().distinct().collect()
+        months = {row.month for row in logged} - set(closed_months(snapshot))
+    due = sorted({month.replace(day=1) for month in months})
 
-def _issued_in(months: Iterable[date]) -> Column:
-    spans = [
-        issued_between(first, first.replace(day=monthrange(first.year, first.month)[1]))
-        for first in months
-    ]
-    return reduce(or_, spans, F.lit(False))
+    for step in batched(due, months_per_step):
+        snapshot = _close(log, contract, output, step)
+        logger.info("closed %s", ", ".join(f"{month:%Y-%m}" for month in step))
+    # With nothing to close yet, readers should find empty tables rather than none.
+    return snapshot if "totals" in snapshot else _close(log, contract, output, months=[])
 
 
-def _close(daily: DataFrame, contract: Contract, output: str, months: list[str]) -> None:
-    ledger = stored_layout(settle(machine_timelines(daily.drop("month")), contract))
-    with publishing(daily.sparkSession, output) as draft:
-        stored = draft.replace("ledger", ledger, "month", months).rows
-        draft.replace("totals", month_totals(stored), "month", months)
-        draft.notes["closed_months"] = sorted({*draft.notes.get("closed_months", []), *months})
+def _close(log: DataFrame, contract: Contract, output: str, months: Sequence[date]) -> Snapshot:
+    spans = [issued_between(m, m.replace(day=monthrange(m.year, m.month)[1])) for m in months]
+    tally = tally_prints(log.where(reduce(or_, spans, F.lit(False))), contract.terms)
+    ledgers = stored_layout(monthly_ledgers(tally, contract))
+    names = [month.isoformat() for month in months]
+    with publishing(log.sparkSession, output) as draft:
+        stored = draft.replace("ledger", ledgers, "month", names).rows
+        draft.replace("totals", month_totals(stored), "month", names)
+        draft.notes["closed_months"] = sorted({*draft.notes.get("closed_months", []), *names})
+    return draft

@@ -1,14 +1,14 @@
-"""Merge new and late prints into a stored ledger."""
+"""Keep a stored ledger current: merge new and late prints, or apply a changed contract."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kioskledger.functions.dates import month_of
 from kioskledger.jobs.ingest import claim_new_files, count_exports
-from kioskledger.jobs.settlement import stored_layout
+from kioskledger.jobs.settlement import store_statements, stored_layout
 from kioskledger.operators.calendar import date_bounds
 from kioskledger.operators.counts import daily_earned
-from kioskledger.operators.increments import as_insertions, ledger_changes
+from kioskledger.operators.increments import as_insertions, ledger_changes, restated_ledger
 from kioskledger.operators.ledger import daily_ledger
 from kioskledger.schemas import MACHINE_DAY
 from kioskledger.storage.scratch import materialize
@@ -22,7 +22,7 @@ def merge_into_ledger(draft: Draft, tally: DataFrame, contract: Contract) -> Dat
     """Add prints to the stored ``ledger``, and return the rows that changed.
 
     Only months that receive late prints are rewritten; new days and new machines are appended.
-    ``contract`` must be the one under which the stored rows were settled.
+    Other rows are not settled again, so a changed contract calls for :func:`restate_ledger`.
     """
     stored_months = draft.partitions("ledger")
     if not stored_months:
@@ -61,6 +61,24 @@ def refresh_ledger(files: DataFrame, contract: Contract, output: str) -> Snapsho
     with publishing(files.sparkSession, output) as draft:
         intake = count_exports(claim_new_files(draft, files), contract.terms)
         draft.append("quarantine", intake.rejects)
-        changes = merge_into_ledger(draft, intake.counts, contract)
-        draft.replace("changes", changes.select(*CHANGE_COLUMNS))
+        _finish(draft, merge_into_ledger(draft, intake.counts, contract))
     return draft
+
+
+def restate_ledger(contract: Contract, output: str) -> Snapshot:
+    """Apply an edited registry, calendar or minimum to the stored ledger, and list ``changes``."""
+    with publishing(contract.registry.sparkSession, output) as draft:
+        restated = materialize(restated_ledger(draft.read("ledger"), contract))
+        changes = restated.where(F.col("payable") != F.col("old_payable")).withColumns(
+            {"action": F.lit("updated"), "old_earned": F.col("earned")}
+        )
+        draft.replace("ledger", stored_layout(restated), "month")
+        _finish(draft, changes)
+    return draft
+
+
+def _finish(draft: Draft, changes: DataFrame) -> None:
+    """List a run's changes, and keep any statements in the folder in step with its ledger."""
+    draft.replace("changes", changes.select(*CHANGE_COLUMNS))
+    if "statements" in draft:
+        store_statements(draft, draft.read("ledger"))

@@ -13,7 +13,7 @@ from kioskledger.operators.counts import daily_counts, tally_prints, unrated_typ
 from kioskledger.operators.deployment import malformed_dates
 from kioskledger.operators.ledger import daily_ledger, narrow_layout
 from kioskledger.operators.statements import fleet_total, machine_statements, summary_sheet
-from kioskledger.sinks.csv_files import write_statements, write_summary
+from kioskledger.sinks.csv_files import write_ledger_csv, write_statements, write_summary
 from kioskledger.storage.scratch import materialize
 from kioskledger.storage.store import Draft, Snapshot, publishing
 from kioskledger.terms import Contract
@@ -66,10 +66,11 @@ def announce_total(total: Row) -> None:
 
 
 def store_statements(draft: Draft, ledger: DataFrame) -> None:
-    """Write a ledger's summary and statements, and note its fleet total."""
-    total, _, _ = side_by_side(
+    """Write a stored ledger, its summary and its statements as CSV, and note its fleet total."""
+    total, *_ = side_by_side(
         draft.spark,
         lambda: fleet_total(ledger).first(),
+        lambda: write_ledger_csv(ledger, draft.new_folder("ledger_csv")),
         lambda: write_summary(summary_sheet(ledger), draft.new_folder("summary")),
         lambda: write_statements(machine_statements(ledger), draft.new_folder("statements")),
     )

@@ -1,4 +1,4 @@
-"""Work out how new prints change a stored ledger, without settling it all again."""
+"""Work out how new prints, or a new contract, change a stored ledger."""
 
 from datetime import date
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kioskledger.functions.dates import days_through
 from kioskledger.functions.money import money
-from kioskledger.operators.ledger import classify_days, with_payable
+from kioskledger.operators.ledger import classify_days, settle, with_payable
 from kioskledger.operators.timelines import machine_timelines
 from kioskledger.schemas import MACHINE, MACHINE_DAY
 from kioskledger.terms import Contract
@@ -58,6 +58,15 @@ def ledger_changes(
     return settled.withColumn("action", action).where(F.col("action").isNotNull())
 
 
+def restated_ledger(stored: DataFrame, contract: Contract) -> DataFrame:
+    """A stored ledger's earnings settled under another registry, calendar or minimum.
+
+    Each row keeps its ``old_payable``. The rates stay those at which the prints were priced.
+    """
+    days = stored.select(*MACHINE_DAY, "earned", F.col("payable").alias("old_payable"))
+    return settle(machine_timelines(days), contract)
+
+
 def as_insertions(ledger: DataFrame) -> DataFrame:
     """A whole ledger in the form of :func:`ledger_changes`, for when none is stored yet."""
     nothing = money(F.lit(None))

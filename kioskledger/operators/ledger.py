@@ -66,6 +66,12 @@ def daily_ledger(
     return settle(machine_timelines(daily_earned(tally, contract), period=period), contract)
 
 
+def monthly_ledgers(tally: DataFrame, contract: Contract) -> DataFrame:
+    """Settle each ``month`` as if its prints were the whole log, with its own fleet and dates."""
+    daily = daily_earned(tally, contract).withColumn("month", month_of("day"))
+    return settle(machine_timelines(daily, scope=["month"]), contract)
+
+
 def narrow_layout(ledger: DataFrame) -> DataFrame:
     """The machine's keys followed by the eight columns that accounting works with."""
     labels = {

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kioskledger.functions.dates import day_count, days_through
+from kioskledger.operators.partitioning import spread
 from kioskledger.schemas import MACHINE
 
 
@@ -40,7 +41,7 @@ def machine_timelines(
     if period:
         daily = daily.where(F.col("day").between(*period))
     entries = F.collect_list(F.struct("day", *measures))
-    timelines = daily.groupBy(*keys).agg(entries.alias("timeline"))
+    timelines = spread(daily, *MACHINE).groupBy(*keys).agg(entries.alias("timeline"))
     if period:
         start, end = map(F.lit, period)
         return timelines.withColumns({"period_start": start, "period_end": end})

@@ -70,8 +70,9 @@ MEANT_TYPE = normal_form("translate(doc_type, '٠١٢٣٤٥٦٧٨٩', '012345678
 # A print that was meant to be cancelled keeps its machine and day, under a type without a rate.
 PRINTS_AS_MEANT = f"""
 SELECT * REPLACE (
-    CASE WHEN meant_as_cancelled THEN 'cancelled' WHEN regains_rate THEN rated_type ELSE doc_type END
-        AS doc_type
+    CASE WHEN meant_as_cancelled THEN 'cancelled'
+         WHEN regains_rate THEN rated_type
+         ELSE doc_type END AS doc_type
 )
 FROM (
     SELECT *, ({normal_form("print_status")} = 'ملغيه') IS TRUE AS meant_as_cancelled,

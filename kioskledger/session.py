@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Money that overflows must stop a job rather than turn into null.
     "spark.sql.ansi.enabled": "true",
@@ -15,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs share most of their generated code, and have more of it than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # A task writes its few months or weeks side by side instead of sorting all its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.checkpoint.compress": "true",

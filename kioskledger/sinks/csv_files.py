@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from kioskledger.functions.dates import month_of
+from kioskledger.operators.partitioning import task_count
 from kioskledger.schemas import LEDGER_CSV, MACHINE
 
 # CSV as spreadsheets expect it. Outer spaces and carriage returns in a name survive.
@@ -41,6 +42,5 @@ def write_statements(statements: DataFrame, folder: str) -> None:
     Ranges of machines go to each task, so a code with very many locations spreads over several
     files, which are in order by name, and no machine's statement is ever split between tasks.
     """
-    tasks = int(statements.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = statements.repartitionByRange(tasks, *MACHINE)
+    ordered = statements.repartitionByRange(task_count(statements.sparkSession), *MACHINE)
     _write(ordered.sortWithinPartitions(*MACHINE, "line_no"), folder, "machine_code")

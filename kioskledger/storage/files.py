@@ -67,7 +67,7 @@ def _files_spark_passes_over(spark: SparkSession, uri: str) -> DataFrame | None:
     system, root = _locate(uri)
     listed = system.get_file_info(fs.FileSelector(root, recursive=True))
     files = ((entry.path[len(root) + 1 :], entry) for entry in listed if entry.is_file)
-    found = {path: entry for path, entry in files if not entry.size or re.search(_HIDDEN_PATH, path)}
+    found = {path: file for path, file in files if not file.size or re.search(_HIDDEN_PATH, path)}
     if not found:
         return None
 
@@ -86,17 +86,17 @@ def _files_spark_passes_over(spark: SparkSession, uri: str) -> DataFrame | None:
 
 
 def write_files(files: DataFrame, folder: str) -> int:
-    """Write each row's ``content`` to its relative ``path`` in a folder; return their number.
+    """Write each row's ``content`` to its ``path`` in an empty folder, and count the files.
 
     Executors write the files, each under a draft name first, so a task that is lost or run twice
     leaves no partial file under a final name.
     """
-    uri = Folder(files.sparkSession, folder).uri
-    system, root = _locate(uri)
+    system, root = _locate(Folder(files.sparkSession, folder).uri)
     system.create_dir(root)
+    if system.get_file_info(fs.FileSelector(root)):
+        raise FileExistsError(f"{folder} is not empty")
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _locate(uri)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 if ".." in path.split("/"):

@@ -17,11 +17,12 @@ class Folder:
         self.uri: str = self._path.toString()
 
     def names(self) -> list[str]:
-        """The names of the folder's entries, sorted; none if the folder does not exist."""
-        if not self._system.exists(self._path):
-            return []
+        """The names of the folder's entries, sorted."""
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def __contains__(self, name: str) -> bool:
+        return self._system.exists(self._as_path(self._path, name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._as_path(self._path, name))
@@ -39,7 +40,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
+        if name in self or not self._system.rename(draft, target):
             self._system.delete(draft, False)
             raise FileExistsError(f"{self.uri}/{name}")
 

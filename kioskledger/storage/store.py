@@ -7,6 +7,8 @@ what was once paid stays on record.
 """
 
 import json
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
@@ -37,6 +39,18 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
+def _latest_version(commits: Folder) -> int:
+    """Found by bisection, since a stream that has run for a year has too many commits to list."""
+    beyond = 1
+    while _commit_name(beyond) in commits:
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, key=lambda n: _commit_name(n) not in commits)
+
+
 class Snapshot:
     """The output as one commit left it.
 
@@ -49,11 +63,9 @@ class Snapshot:
         self.spark = spark
         self._commits = Folder(spark, f"{root}/commits")
         self._data = f"{self._commits.uri.removesuffix('/commits')}/versions"
-        if version is None:
-            names = [name.removesuffix(".json") for name in self._commits.names()]
-            version = max((int(name) for name in names if name.isdigit()), default=0)
-        self.version = version
-        commit = json.loads(self._commits.read_text(f"{version:010d}.json")) if version else {}
+        self.version = _latest_version(self._commits) if version is None else version
+        text = self._commits.read_text(_commit_name(self.version)) if self.version else "{}"
+        commit = json.loads(text)
         self._outputs: dict[str, dict] = commit.get("outputs", {})
         self.notes: dict[str, Any] = commit.get("notes", {})
 
@@ -140,10 +152,21 @@ class Draft(Snapshot):
         """Leave out of some partitions of a table the rows that match ``keys`` in its columns."""
         self._rewrite_without(name, self._live(name, partitions), keys)
 
+    def compact(self, name: str) -> None:
+        """Merge the files of each partition of a table that several writes have filled."""
+        column = self._outputs[name].get("partition_by")
+        writes = Counter(_partition_of(folder) if column else None for folder in self._live(name))
+        scattered = [partition for partition, count in writes.items() if count > 1]
+        if scattered and column:
+            rows = self.read(name, scattered).hint("rebalance", column)
+            self.replace(name, rows, column, scattered)
+        elif scattered:
+            self.replace(name, self.read(name).hint("rebalance"))
+
     def commit(self) -> None:
         """Put the draft in force. Fails if another run has committed since it was opened."""
         commit = {"outputs": self._outputs, "notes": self.notes}
-        self._commits.create_text(f"{self.version + 1:010d}.json", json.dumps(commit, default=str))
+        self._commits.create_text(_commit_name(self.version + 1), json.dumps(commit, default=str))
         self.version += 1
 
     def _unused_name(self) -> str:

@@ -35,7 +35,7 @@ MACHINES = [
     (9, LONG_NAME),
     (9, "100001"),
     (10, "../50%=x/😀"),
-    (11, "CENTRAL  hall‏"),
+    (11, "CENTRAL  hall\u200f"),
     (12, "محطه الامل"),
     (13, "one day"),
     (14, "reversed"),
@@ -162,7 +162,7 @@ def _export_files(rng):
     contents = [
         twice,
         twice,
-        "﻿" + _sheet(rows(), usual[::-1], quoting=csv.QUOTE_ALL, lineterminator="\r"),
+        "\ufeff" + _sheet(rows(), usual[::-1], quoting=csv.QUOTE_ALL, lineterminator="\r"),
         "\n" + _sheet(rows(), ["extra", *usual[:-1], "location"], lineterminator="\n\n"),
         _sheet(rows(), usual) + f"{HEADER}\ntotal,60\n1,x,7.0,t,,,,,,\n1,x,7,t,,,yesterday,,,",
         HEADER,

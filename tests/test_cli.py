@@ -41,7 +41,7 @@ def folders(spark, awkward_dir, tmp_path_factory):
     return {"tables": awkward_dir, "inbox": inbox, "registry": registry}
 
 
-@pytest.mark.parametrize("command, reads, listed", COMMANDS, ids=[c.split()[0] for c, *_ in COMMANDS])
+@pytest.mark.parametrize("command, reads, listed", COMMANDS, ids=[case[0] for case in COMMANDS])
 def test_a_command_lists_its_outputs(spark, folders, output, capsys, command, reads, listed):
     inputs = [f"--{name}={folders[name]}" for name in reads.split()]
     main([*command.split(), *inputs, f"--output={output}"], spark)

@@ -79,5 +79,6 @@ def test_cells_are_escaped_and_null_is_empty(spark):
 
 
 def test_fingerprints_tell_nulls_and_column_borders_apart(spark):
-    rows = columns_frame(spark, a=["x", None, "x", "", "xy", None], b=[None, "x", "y", "x", "", None])
+    a, b = zip(("x", None), (None, "x"), ("", "x"), ("x", "y"), ("xy", ""), (None, None))
+    rows = columns_frame(spark, a=a, b=b)
     assert rows.select(row_fingerprint("a", "b")).distinct().count() == 6

@@ -10,7 +10,7 @@ from kioskledger.jobs.from_files import Options, run_report, run_statements
 from kioskledger.jobs.ingest import load_exports, publish_clean_prints
 from kioskledger.jobs.month_close import close_months, closed_months
 from kioskledger.jobs.reconcile import reconcile_ledgers
-from kioskledger.jobs.refresh import refresh_ledger
+from kioskledger.jobs.refresh import refresh_ledger, restate_ledger
 from kioskledger.jobs.settlement import publish_ledger
 from kioskledger.plans import exports_sql, ledgers, ledgers_sql
 from kioskledger.plans.inputs import log_and_contract, table
@@ -28,6 +28,7 @@ from tests.support import (
     frame,
     local_path,
     log_row,
+    site,
     standing_contract,
 )
 
@@ -160,7 +161,7 @@ def test_reconciliation_lists_the_days_on_which_the_ledgers_differ(spark, awkwar
 def test_a_backfill_resumes_and_recloses_single_months(spark, awkward_dir, output, stop_at_commit):
     log, contract = log_and_contract(spark, awkward_dir)
     with stop_at_commit(after=1):
-        close_months(log, contract, output)
+        close_months(log, contract, output, months_per_step=1)
     stopped = Snapshot(spark, output)
     assert closed_months(stopped) == [date(2023, 12, 1)]
 
@@ -196,7 +197,7 @@ def test_refreshing_in_several_runs_gives_the_full_ledger(
 
 def test_a_new_machine_is_appended_to_past_months_without_rewriting_them(spark, output):
     contract = standing_contract(spark)
-    log = frame(spark, "print_log", [log_row(at="2024-01-31 09:00"), log_row(at="2024-02-01 09:00")])
+    log = frame(spark, "print_log", [log_row(at="2024-01-31"), log_row(at="2024-02-01")])
     before = publish_ledger(log, contract, output)
     files = frame(spark, "export_files", [export_file(1, export(2, "Beta", "2024-02-01"))])
     after = refresh_ledger(files, contract, output)
@@ -205,3 +206,14 @@ def test_a_new_machine_is_appended_to_past_months_without_rewriting_them(spark,
         ("Beta", date(2024, 1, 31), "inserted", 0),
         ("Beta", date(2024, 2, 1), "inserted", 5),
     }
+
+
+def test_restating_applies_an_edited_registry_to_ledger_and_statements(spark, output):
+    log = frame(spark, "print_log", [log_row(at=f"2024-01-0{day} 09:00") for day in (1, 3)])
+    publish_ledger(log, standing_contract(spark), output, with_statements=True)
+    restated = restate_ledger(standing_contract(spark, [site("Alpha", "2-1-2024")]), output)
+    changes = restated.read("changes").select("day", "earned", "old_payable", "payable")
+    assert changes.collect() == [(date(2024, 1, 1), 5, 400, 0)]
+    assert restated.notes["fleet_total"]["payable"] == 800
+    (summary,) = current_files(restated, "summary", "*.csv")
+    assert ",800.00," in summary.read_text()

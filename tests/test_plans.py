@@ -76,7 +76,7 @@ def test_the_dense_ledger_is_not_shuffled(spark, sample_dir, query):
 
 
 def test_filters_and_columns_reach_the_scan(spark, sample_dir, explain):
-    scan = next(line for line in explain(ledger_of(spark, sample_dir)).split("\n") if "_log" in line)
+    scan = re.search(r"FileScan.*print_log.*", explain(ledger_of(spark, sample_dir))).group()
     pushed, columns = re.search(r"PushedFilters: (.*), ReadSchema: (.*)", scan).groups()
     assert "Not(EqualTo(machine_code,9999))" in pushed and "Not(EqualTo(print_status" in pushed
     read = ["location", "machine_code", "doc_type", "issued_at", "print_status"]

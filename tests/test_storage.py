@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PythonException
 
+from kioskledger.cli import main
 from kioskledger.storage.files import write_files
 from kioskledger.storage.scratch import scratch_folder, shared_folder
 from kioskledger.storage.store import Draft, Snapshot, publishing
@@ -55,6 +56,23 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, output):
     assert kept.endswith("part=b")
 
 
+@pytest.mark.parametrize("partition_by, folders", [("part", 2), (None, 1)])
+def test_compacting_merges_appends_and_keeps_every_row(spark, output, partition_by, folders):
+    entries = [("a", 1, "x"), ("a", 2, "x"), ("b", 3, "x")]
+    with publishing(spark, output) as draft:
+        for entry in entries:
+            draft.append("table", rows(spark, entry), partition_by)
+    main(["compact", f"--output={output}"], spark)
+    assert len(Snapshot(spark, output).folders("table")) == folders
+    assert sorted(Snapshot(spark, output).read("table").collect()) == entries
+
+
+def test_the_latest_of_many_commits_is_found(spark, output):
+    for expected in range(18):
+        with publishing(spark, output) as draft:
+            assert draft.version == expected
+
+
 def test_the_second_of_two_overlapping_runs_fails(spark, output):
     first, second = Draft(spark, output), Draft(spark, output)
     first.commit()
@@ -83,3 +101,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_files_cannot_be_written_outside_their_folder(spark, output):
     with pytest.raises(PythonException, match="leads out of"):
         write_files(columns_frame(spark, path=["../escaped"], content=["x"]), output)
+
+
+def test_existing_files_are_never_overwritten(spark, tmp_path):
+    (tmp_path / "page.html").write_text("earlier")
+    with pytest.raises(FileExistsError):
+        write_files(columns_frame(spark, path=["page.html"], content=["later"]), str(tmp_path))
