@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kioskledger.functions.hashing import bag_fingerprint, row_fingerprint
 from kioskledger.operators.ordering import with_neighbour
+from kioskledger.operators.partitioning import spread
 from kioskledger.schemas import PRINT_IDENTITY
 from kioskledger.sources.exports import is_export
 from kioskledger.storage.scratch import materialize
@@ -74,12 +75,15 @@ def _later_copies(items: DataFrame, key: str, content: list[str]) -> DataFrame:
     return items.join(repeated, content).where(~F.col(key).eqNullSafe(F.col(original)))
 
 
-def overlapping_exports(log: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
+def overlapping_exports(
+    log: DataFrame, threshold: Fraction = Fraction(4, 5), exports_per_task: int = 256
+) -> DataFrame:
     """Every pair of exports whose sets of prints have at least this Jaccard ``similarity``.
 
     Two such exports must share one of the rarest prints of each (prefix filtering; Chaudhuri,
     Ganti and Kaushik, 2006), so a print that very many exports hold does not pair them all. The
-    candidates are then measured exactly.
+    candidates are then measured exactly. A large family of copies, all of whose pairs belong in
+    the result, is shared out among tasks in lots of ``exports_per_task``.
     """
     holdings = materialize(_bundle_holdings(log))
     rarest = holdings.join(_prefixes(holdings, threshold), "export_id").where(
@@ -87,9 +91,7 @@ def overlapping_exports(log: DataFrame, threshold: Fraction = Fraction(4, 5)) ->
     )
     pair = ["export_a", "size_a", "export_b", "size_b"]
     candidates = (
-        _as_side(rarest, "a")
-        .join(_as_side(rarest, "b"), "bundle")
-        .where(F.col("export_a") < F.col("export_b"))
+        _pairs_sharing_a_bundle(rarest, exports_per_task)
         .where(_reaches(F.least("size_a", "size_b"), F.greatest("size_a", "size_b"), threshold))
         .select(*pair)
         .distinct()
@@ -141,10 +143,18 @@ def _prefixes(holdings: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _pairs_sharing_a_bundle(holdings: DataFrame, exports_per_task: int) -> DataFrame:
+    lots = F.ceil(F.col("holders") / exports_per_task)
+    in_own_lot = holdings.withColumn("lot", F.pmod(F.xxhash64("export_id"), lots))
+    in_every_lot = holdings.withColumn("lot", F.explode(F.sequence(F.lit(0), lots - 1)))
+    left = spread(_as_side(in_own_lot, "a"), "bundle", "lot")
+    pairs = left.join(_as_side(in_every_lot, "b"), ["bundle", "lot"])
+    return pairs.where(F.col("export_a") < F.col("export_b"))
+
+
 def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
     return part * threshold.denominator >= whole * threshold.numerator
 
 
 def _as_side(holdings: DataFrame, side: str) -> DataFrame:
-    own = {"export_id": f"export_{side}", "size": f"size_{side}"}
-    return holdings.select("bundle", "prints", *own).withColumnsRenamed(own)
+    return holdings.withColumnsRenamed({"export_id": f"export_{side}", "size": f"size_{side}"})

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kioskledger.jobs import from_files, ingest, month_close, reconcile, refresh, registry
+from kioskledger.jobs import from_files, ingest, models, month_close, reconcile, refresh, registry
 from kioskledger.jobs.settlement import publish_ledger
 from kioskledger.plans.catalog import QUERIES
 from kioskledger.session import build_session
@@ -195,6 +195,24 @@ def _registry_history(run: _Run) -> None:
     registry.publish_history(run.documents(), run.args.output)
 
 
+@_command("tables", "terms")
+def _forecast(run: _Run) -> None:
+    """Forecast the last two weeks' earnings from the weeks before, and report the error."""
+    models.publish_forecast(run.table("print_log"), run.contract(), run.args.output)
+
+
+@_command("tables", "terms")
+def _segments(run: _Run) -> None:
+    """Cluster machines by their hours of use."""
+    models.publish_segments(run.table("print_log"), run.args.output, run.terms())
+
+
+@_command("tables", "terms")
+def _risk(run: _Run) -> None:
+    """Learn the risk of cancellation, and report how well it ranks the last two weeks."""
+    models.publish_risk(run.table("print_log"), run.args.output, run.terms())
+
+
 @_command("inbox", "stream", "terms")
 def _stream_inbox(run: _Run) -> None:
     """Append the counted prints of arriving exports to a table."""

@@ -1,15 +1,12 @@
 """Queries on how the kiosks are used, exact and estimated."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kioskledger.analysis import activity, documents, sketches
-from kioskledger.models import cancellation, expected_prints, forecast, padding, segments
-from kioskledger.plans.inputs import attempts_of, ledger_of, prints_of, table
-from kioskledger.storage.scratch import materialize
-
-logger = logging.getLogger(__name__)
+from kioskledger.jobs.models import publish_forecast, publish_risk, publish_segments
+from kioskledger.models import expected_prints, padding
+from kioskledger.plans.inputs import attempts_of, ledger_of, log_and_contract, prints_of, table
+from kioskledger.storage.scratch import scratch_folder
 
 
 def idle_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,25 +60,21 @@ def expected_prints_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def earned_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the ledger's last two weeks from the weeks before, and log the error."""
-    backtest = materialize(forecast.backtest_earnings(ledger_of(spark, data_dir)))
-    logger.info("held-out forecast: %s", forecast.forecast_errors(backtest).first().asDict())
-    return backtest.drop("baseline_earned")
+    """Forecast the ledger's last two weeks from the weeks before, and report the error."""
+    output = publish_forecast(*log_and_contract(spark, data_dir), scratch_folder(spark, "forecast"))
+    return output.read("forecast").drop("baseline_earned")
 
 
 def usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort machines into four kinds by their hours of use, and log what each kind is like."""
-    assigned = segments.segment_machines(segments.usage_profiles(prints_of(spark, data_dir)))
-    for segment in segments.describe_segments(assigned).collect():
-        logger.info("usage segment: %s", segment.asDict())
-    return assigned.drop("profile")
+    """Sort machines into four kinds by their hours of use, and report what each kind is like."""
+    log = table(spark, data_dir, "print_log")
+    return publish_segments(log, scratch_folder(spark, "segments")).read("segments").drop("profile")
 
 
 def cancellation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk of cancellation in the last two weeks, learned before them; logs its quality."""
-    scored = materialize(cancellation.backtest_risk(attempts_of(spark, data_dir)))
-    logger.info("held-out ranking: %s", cancellation.ranking_quality(scored).first().asDict())
-    return scored
+    """Learn the risk of cancellation, and report how well it ranks the last two weeks."""
+    log = table(spark, data_dir, "print_log")
+    return publish_risk(log, scratch_folder(spark, "risk")).read("risk")
 
 
 def padded_activity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ from kioskledger.storage.folders import Folder
 # Executors receive this module's functions with their tasks and need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BYTES_PER_BATCH = 2**40
+
 _HIDDEN_PATH = r"(\A|/)[._]"
 
 
@@ -52,9 +54,11 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A stream reader that takes every new file, however old its modification time is."""
+    """A stream reader that takes every new file, however old, and a backlog in several batches."""
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

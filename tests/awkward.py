@@ -35,7 +35,7 @@ MACHINES = [
     (9, LONG_NAME),
     (9, "100001"),
     (10, "../50%=x/😀"),
-    (11, "CENTRAL  hall\u200f"),
+    (11, "CENTRAL\u00a0 hall\u200f"),
     (12, "محطه الامل"),
     (13, "one day"),
     (14, "reversed"),

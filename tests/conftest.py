@@ -14,6 +14,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.crossJoin.enabled": "false",
             # A zone with daylight saving shows any result that depends on the session's clock.
             "spark.sql.session.timeZone": "America/New_York",

@@ -19,6 +19,9 @@ COMMANDS = [
     ("draft-registry", "tables", "registry_draft"),
     ("merge-registry", "tables registry", "registry"),
     ("registry-history", "registry", "history"),
+    ("forecast", "tables", "forecast"),
+    ("segments", "tables", "segments"),
+    ("risk", "tables", "risk"),
     ("stream-inbox --files-per-batch 8", "inbox", "prints"),
     ("stream-ledger", "tables", "ledger"),
     ("stream-resettle", "tables", "machine_totals"),

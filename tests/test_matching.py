@@ -105,5 +105,5 @@ def test_all_overlapping_exports_are_found(spark, threshold):
         for (a, left), (b, right) in combinations(enumerate(exports), 2)
         if (overlap := Fraction(len(left & right), len(left | right))) >= threshold
     ]
-    found = overlapping_exports(frame(spark, "print_log", log), threshold)
+    found = overlapping_exports(frame(spark, "print_log", log), threshold, exports_per_task=4)
     assert bag(found) == dict.fromkeys(expected, 1)
