@@ -8,6 +8,7 @@ from kioskledger.functions.html import html_page, html_row
 from kioskledger.functions.labels import localize
 from kioskledger.operators.ledger import WIDE_COLUMNS, form_timelines, settle_forms
 from kioskledger.operators.ordering import with_position
+from kioskledger.operators.partitioning import spread
 from kioskledger.operators.timelines import printing_days
 from kioskledger.storage.scratch import materialize_as_table
 from kioskledger.terms import Contract
@@ -58,9 +59,10 @@ def html_statements(wide: DataFrame) -> DataFrame:
     page = ["location", "month", *{"sheet"}.intersection(wide.columns)]
     markup = html_row(*map(F.col, WIDE_COLUMNS))
     lines = F.sort_array(F.collect_list(F.struct("day", "machine_code", "markup")))
+    by_page = spread(wide.withColumn("month", month_of("day")), *page)
     pages = (
-        with_arabic_statuses(wide)
-        .withColumns({"month": month_of("day"), "markup": markup})
+        with_arabic_statuses(by_page)
+        .withColumn("markup", markup)
         .groupBy(*page)
         .agg(F.count("*").alias("n_rows"), F.array_join(lines["markup"], "").alias("table_rows"))
     )

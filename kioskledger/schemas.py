@@ -11,7 +11,6 @@ from pyspark.sql.types import (
     DecimalType,
     IntegerType,
     LongType,
-    MapType,
     StringType,
     StructField,
     StructType,
@@ -26,7 +25,16 @@ PRINT_KEYS = [*MACHINE, "doc_type", "issued_at"]
 PRINT_IDENTITY = [*MACHINE, "doc_type", "doc_number", "issued_at"]
 PERSONAL_COLUMNS = ["row_no", "doc_number", "doc_owner", "applicant", "kinship"]
 REGISTRY_KEY = ["category", "location"]
-REGISTRY_FIELDS = ["registry_code", "name", "deploy_raw", "remove_raw", "declared_status"]
+
+# The field of a JSON registry record behind each column.
+REGISTRY_JSON_FIELDS = {
+    "registry_code": "code",
+    "name": "name",
+    "deploy_raw": "DeployDate",
+    "remove_raw": "RemoveDate",
+    "declared_status": "Status",
+}
+REGISTRY_FIELDS = list(REGISTRY_JSON_FIELDS)
 
 
 def _struct(**fields: DataType) -> StructType:
@@ -64,17 +72,6 @@ MACHINE_REGISTRY = _struct(
 
 REGISTRY_FILES = _struct(version_id=LongType(), saved_at=TimestampNTZType(), body=StringType())
 
-# A registry document maps category to location to record. The record's fields are in the order
-# of REGISTRY_FIELDS.
-REGISTRY_RECORD = _struct(
-    code=LongType(),
-    name=StringType(),
-    DeployDate=StringType(),
-    RemoveDate=StringType(),
-    Status=StringType(),
-)
-REGISTRY_DOCUMENT = MapType(StringType(), MapType(StringType(), REGISTRY_RECORD))
-
 RATE_CARD = _struct(doc_type=StringType(), rate=MONEY)
 
 PUBLIC_HOLIDAYS = _struct(day=DateType())

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kioskledger.schemas import REGISTRY_JSON_FIELDS
+
 SITES_PER_DOCUMENT = 5_000
 
 
@@ -14,11 +16,8 @@ def write_registry_draft(
     Each file is one object with one site per line, in draft order. A large fleet is cut into
     several documents, so that no task and no editor has to hold all of it.
     """
-    record = F.struct(
-        F.col("registry_code").alias("code"),
-        F.col("deploy_raw").alias("DeployDate"),
-        F.col("remove_raw").alias("RemoveDate"),
-    )
+    drafted = ("registry_code", "deploy_raw", "remove_raw")
+    record = F.struct(*[F.col(name).alias(REGISTRY_JSON_FIELDS[name]) for name in drafted])
     member = F.regexp_replace(F.to_json(F.create_map("location", record)), r"\A\{|\}\z", "")
     members = F.sort_array(F.collect_list(F.struct("position", member.alias("text"))))["text"]
     documents = draft.groupBy(F.expr(f"(position - 1) div {sites_per_document:d}")).agg(

@@ -1,60 +1,81 @@
-"""Read hand-edited JSON registry documents: category to location to record."""
+"""Read hand-edited JSON registry documents: category to location to record.
 
-import json
-import sys
+A single ``from_json`` would keep repeated keys, read a number where a date belongs and overlook
+text after the closing brace. So a document is opened one level at a time, as text. First every
+string is given a leading tag, which keeps ``"5"`` apart from ``5`` and ``"{}"`` from ``{}``.
+"""
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from kioskledger.schemas import REGISTRY_DOCUMENT, REGISTRY_FIELDS, REGISTRY_KEY, REGISTRY_RECORD
+from kioskledger.schemas import REGISTRY_JSON_FIELDS, REGISTRY_KEY
+
+_TAG = "s"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OBJECT = "map<string, string>"
+_RECORD = ", ".join(f"{_TAG}{field} string" for field in REGISTRY_JSON_FIELDS.values())
+
 
-# Executors receive this module's functions with their tasks and need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def _tagged(body: Column) -> Column:
+    """A text with its strings tagged, if it is exactly one JSON value; otherwise null."""
+    with_end_mark = F.format_string('[%s,"end"]', F.regexp_replace(body, _STRING, f'"{_TAG}$1"'))
+    values = F.from_json(with_end_mark, "array<string>", _STRICT)
+    return F.when(F.get(values, 1) == "end", F.get(values, 0))
 
-_CODE_FIELD, *_TEXT_FIELDS = REGISTRY_RECORD.names
 
+def _untagged(text: Column | str) -> Column:
+    return F.substr(text, F.lit(len(_TAG) + 1))
 
-def _is_record(record: object) -> bool:
-    if not isinstance(record, dict):
-        return False
-    code = record.get(_CODE_FIELD)
-    if code is not None and not (type(code) is int and -(2**63) <= code < 2**63):
-        return False
-    return all(isinstance(record.get(field), str | None) for field in _TEXT_FIELDS)
 
+def _opened(value: Column, schema: str) -> Column:
+    """A JSON object under a schema; null for any other kind of value."""
+    return F.when(value.startswith("{"), F.from_json(value, schema))
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
 
+def _members(value: Column) -> Column:
+    """A JSON object as a map to JSON text, in which the last value of a repeated key wins."""
 
-def _tidy_document(body: str | None) -> str | None:
-    """A document without repeated keys, whose last values win; ``None`` if it is unsound.
+    def last_of_each_key(ordered: Column) -> Column:
+        kept = F.filter(ordered, lambda entry, i: ~entry.key.eqNullSafe(F.get(ordered, i + 1).key))
+        return F.map_from_entries(kept["member"])
 
-    ``from_json`` alone would keep repeated keys, read a number where a date belongs and overlook
-    text after the closing brace.
-    """
-    try:
-        document = json.loads(body or "", parse_constant=_refuse)
-    except (ValueError, RecursionError):
-        return None
-    sound = isinstance(document, dict) and all(
-        isinstance(sites, dict) and all(map(_is_record, sites.values()))
-        for sites in document.values()
+    numbered = F.transform(
+        F.map_entries(_opened(value, _OBJECT)),
+        lambda member, place: F.struct(member.key.alias("key"), place, member.alias("member")),
     )
-    return json.dumps(document) if sound else None
+    # Passing the sorted entries through a lambda computes them once.
+    return F.transform(F.array(F.sort_array(numbered)), last_of_each_key)[0]
+
+
+def _fields(record: Column) -> list[Column]:
+    return [record[_TAG + field] for field in REGISTRY_JSON_FIELDS.values()]
 
 
-def _tidy_documents(bodies: pa.Array) -> pa.Array:
-    return pa.array(map(_tidy_document, bodies.to_pylist()), pa.string())
+def _is_sound(record: Column) -> Column:
+    code, *texts = _fields(record)
+    is_integer = code.rlike(r"\A-?\d+\z") & code.try_cast("bigint").isNotNull()
+    are_strings = (text.isNull() | text.startswith(_TAG) for text in texts)
+    return reduce(and_, are_strings, record.isNotNull() & (code.isNull() | is_integer))
 
 
 def parse_documents(registry_files: DataFrame) -> DataFrame:
-    """Add each version's typed ``document``, which is null if its ``body`` must be skipped."""
-    tidy = F.arrow_udf(_tidy_documents, StringType())
-    return registry_files.withColumn("document", F.from_json(tidy("body"), REGISTRY_DOCUMENT))
+    """Add each version's parsed ``document``, which is null if its ``body`` must be skipped."""
+
+    def sites_of(_: Column, sites: Column) -> Column:
+        return F.transform_values(_members(sites), lambda _, record: _opened(record, _RECORD))
+
+    sound = F.forall(F.flatten(F.transform(F.map_values("document"), F.map_values)), _is_sound)
+    categories = F.transform_values(_members(F.col("tagged")), sites_of)
+    return (
+        registry_files.withColumn("tagged", _tagged(F.col("body")))
+        .withColumn("document", categories)
+        .withColumn("document", F.when(sound, F.col("document")))
+        .drop("tagged")
+    )
 
 
 def skipped_documents(parsed: DataFrame) -> DataFrame:
@@ -63,16 +84,16 @@ def skipped_documents(parsed: DataFrame) -> DataFrame:
 
 
 def registry_records(parsed: DataFrame) -> DataFrame:
-    """One row per readable version and site that it names."""
+    """One typed row per readable version and site that it names."""
     version = ["version_id", "saved_at"]
-    fields = [
-        F.col("record")[source].alias(name)
-        for source, name in zip(REGISTRY_RECORD.names, REGISTRY_FIELDS)
-    ]
+    keys = [_untagged(name).alias(name) for name in REGISTRY_KEY]
+    code, *texts = _fields(F.col("record"))
+    values = [code.cast("bigint"), *map(_untagged, texts)]
+    fields = [value.alias(name) for name, value in zip(REGISTRY_JSON_FIELDS, values)]
     # An inner explode would add a filter that parses each document a second time.
     return (
         parsed.select(*version, F.explode_outer("document").alias("category", "sites"))
         .select(*version, "category", F.explode_outer("sites").alias("location", "record"))
         .where(F.col("location").isNotNull())
-        .select(*REGISTRY_KEY, *version, *fields)
+        .select(*keys, *version, *fields)
     )

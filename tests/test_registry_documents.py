@@ -1,16 +1,20 @@
 """Reading and merging hand-edited JSON. The broken documents are made up for the tests."""
 
+import json
 import os
+import random
+from collections import Counter
 from datetime import datetime
 
 from kioskledger.jobs.registry import merge_registry, publish_registry
+from kioskledger.schemas import REGISTRY_JSON_FIELDS
 from kioskledger.sources.inbox import read_registry_folder
 from kioskledger.sources.registry_documents import (
     parse_documents,
     registry_records,
     skipped_documents,
 )
-from tests.support import frame, site
+from tests.support import bag, frame, site
 
 
 def documents(spark, bodies, first_id=0):
@@ -21,6 +25,63 @@ def documents(spark, bodies, first_id=0):
     return frame(spark, "registry_files", versions)
 
 
+def read_by_hand(body):
+    """A document's records according to Python's json module, or None if it must be skipped."""
+    try:
+        records = [
+            (category, location, *map(record.get, REGISTRY_JSON_FIELDS.values()))
+            for category, sites in json.loads(body).items()
+            for location, record in sites.items()
+        ]
+    except (ValueError, AttributeError):
+        return None
+    for _, _, code, *texts in records:
+        code_fits = code is None or (type(code) is int and -(2**63) <= code < 2**63)
+        if not code_fits or not all(isinstance(text, str | None) for text in texts):
+            return None
+    return records
+
+
+def random_document(rng):
+    names = ["", "s", "end", " a", "موقع", "😀", '"', "\\", "$1 %s", "{}", "5", "a\nb"]
+    strays = ["null", "7", "-0", "1e2", "true", "[]", '["end"]', "{}", '"{}"', str(2**63)]
+
+    def text(choices=names):
+        return json.dumps(rng.choice(choices), ensure_ascii=rng.random() < 0.5)
+
+    def an_object(member):
+        if rng.random() < 0.03:
+            return rng.choice(strays)
+        return "{" + ",\n".join(member() for _ in range(rng.randrange(4))) + "}"
+
+    def field():
+        name = text([*REGISTRY_JSON_FIELDS.values(), "Code"])
+        usual = str(rng.choice([1, -(2**63)])) if name == '"code"' else text()
+        return f"{name}: {rng.choice(strays) if rng.random() < 0.1 else usual}"
+
+    body = an_object(lambda: f"{text()}:{an_object(lambda: f'{text()} : {an_object(field)}')}")
+    place = rng.choice([rng.randrange(len(body)), len(body)])
+    damage = rng.choice(['"', ",", "]", ',"end"]', " ", "\\", "}"])
+    return rng.choice([body, body, body, body[:place], body[:place] + damage + body[place:]])
+
+
+def test_random_documents_are_read_as_the_json_module_reads_them(spark):
+    rng = random.Random(9)
+    bodies = [random_document(rng) for _ in range(3000)]
+    expected = dict(enumerate(map(read_by_hand, bodies)))
+    parsed = parse_documents(documents(spark, bodies))
+    assert sorted(row.body for row in skipped_documents(parsed).collect()) == sorted(
+        bodies[version] for version, records in expected.items() if records is None
+    )
+    found = registry_records(parsed).select("category", "location", *REGISTRY_JSON_FIELDS)
+    assert bag(found) == Counter(row for records in expected.values() for row in records or [])
+
+
+def test_a_whole_fleet_in_one_document_is_read(spark):
+    body = json.dumps({"c": {f"site {code}": {"code": code} for code in range(50_000)}})
+    assert registry_records(parse_documents(documents(spark, [body]))).count() == 50_000
+
+
 def test_documents_of_another_shape_are_skipped_whole(spark):
     records = ["null", "[]", '"{}"', '{"code": "1"}', '{"code": 1.0}', '{"code": true}']
     records += ['{"code": 9223372036854775808}', '{"name": 5}', '{"Status": {}}', '{"x": NaN}']
