@@ -13,7 +13,7 @@ from kioskledger.functions.hashing import bag_fingerprint, row_fingerprint
 from kioskledger.operators.ordering import with_neighbour
 from kioskledger.operators.partitioning import spread
 from kioskledger.schemas import PRINT_IDENTITY
-from kioskledger.sources.exports import is_export
+from kioskledger.sources.exports import file_size, is_export
 from kioskledger.storage.scratch import materialize
 from kioskledger.vocabulary import SHEET_HEADERS
 
@@ -54,10 +54,10 @@ def resent_exports(log: DataFrame) -> DataFrame:
 
 def duplicate_export_files(files: DataFrame) -> DataFrame:
     """The exports in the inbox that repeat another byte for byte, and so would be paid twice."""
-    digests = files.where(is_export(F.col("path")) & (F.length("content") > 0)).select(
+    digests = files.where(is_export(F.col("path")) & (file_size(files) > 0)).select(
         "file_id",
         "path",
-        F.length("content").cast("bigint").alias("bytes"),
+        file_size(files).alias("bytes"),
         F.sha2("content", 256).alias("digest"),
     )
     copies = _later_copies(materialize(digests), "file_id", content=["digest"])

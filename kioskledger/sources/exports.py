@@ -2,17 +2,20 @@
 
 Spark's CSV reader binds columns by position across files and guesses its way through damage.
 Here every file is bound by its own header, and every record is either typed or rejected with a
-reason. It is all built-in expressions over one row per file: no Python and no shuffle.
+reason. It is all built-in expressions over one row per file, without Python.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kioskledger.functions.dates import parse_issued_at
+from kioskledger.operators.partitioning import spread
 from kioskledger.vocabulary import SHEET_HEADERS
 
 REJECT_COLUMNS = ["file_id", "record_no", "path", "reason", "bad_value"]
 
+LARGE_FILE_BYTES = 4 * 2**20
+
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
 _QUOTED = r'"(?:[^"]++|"")*+'
 _CELL = rf'(?:{_QUOTED}"?+)?+[^,\r\n]*+'
@@ -28,6 +31,11 @@ def is_export(path: Column) -> Column:
     return path.endswith(".xls") & ~path.startswith(".") & ~path.contains("/")
 
 
+def file_size(files: DataFrame) -> Column:
+    """A file's bytes, from the listing if it has them, so that a filter need not open the file."""
+    return F.col("length") if "length" in files.columns else F.length("content").cast("bigint")
+
+
 def _unquoted(cell: Column) -> Column:
     inside = F.regexp_replace(F.substr(cell, F.lit(2)), _QUOTE_MARKS, "$1$2$3")
     return F.when(cell.startswith('"'), inside).otherwise(cell)
@@ -81,7 +89,7 @@ def export_inventory(files: DataFrame) -> DataFrame:
     return _sheets(files).select(
         "file_id",
         "path",
-        F.length("content").cast("bigint").alias("bytes"),
+        file_size(files).alias("bytes"),
         state.otherwise("unreadable").alias("state"),
         F.when(is_read, F.array_size("records") - 1).cast("bigint").alias("records"),
         F.when(is_read, F.concat_ws(",", *absent)).alias("missing_columns"),
@@ -98,6 +106,7 @@ def _numbered_records(files: DataFrame) -> DataFrame:
         "file_id",
         "path",
         "problem",
+        file_size(files).alias("bytes"),
         F.when(~readable, F.col("content")).alias("content"),
         F.array_size("header").alias("width"),
         F.array(*places).alias("places"),
@@ -107,13 +116,19 @@ def _numbered_records(files: DataFrame) -> DataFrame:
     return numbered.drop("records").where(~readable | (F.col("record_no") > 0))
 
 
-def decode_exports(files: DataFrame) -> DataFrame:
+def decode_exports(files: DataFrame, large_file: int = LARGE_FILE_BYTES) -> DataFrame:
     """Judge every record of the exports among ``files``.
 
     ``reason`` is null for a good record, which has the ten typed sheet columns. A bad record or
     an unreadable file has the first reason that applies, and its ``raw`` bytes.
+
+    Since a quoted cell may hold line breaks, one task has to cut a file into records. Those of a
+    file above ``large_file`` bytes are then shared out for the rest; no others are shuffled.
     """
-    split = _numbered_records(files).withColumn("cells", _once(_cells(F.col("record"))))
+    numbered, is_large = _numbered_records(files), F.col("bytes") > large_file
+    shared_out = spread(numbered.where(is_large), "file_id", "record_no")
+    records = numbered.where(~is_large).unionByName(shared_out)
+    split = records.withColumn("cells", _once(_cells(F.col("record"))))
     texts = {
         name: F.nullif(F.get("cells", F.get("places", index)), F.lit(""))
         for index, name in enumerate(SHEET_HEADERS)

@@ -39,6 +39,7 @@ def _scan(reader: DataFrameReader | DataStreamReader, uri: str) -> DataFrame:
         .select(
             F.substr("path", F.lit(len(uri) + 2)).alias("path"),
             F.col("modificationTime").alias("modified_at"),
+            "length",
             "content",
         )
         .where(~F.col("path").rlike(_HIDDEN_PATH))
@@ -46,7 +47,7 @@ def _scan(reader: DataFrameReader | DataStreamReader, uri: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder, as its relative ``path``, ``modified_at`` and ``content``."""
+    """A folder's files, with relative ``path``, ``modified_at``, ``length``, ``content``."""
     uri = Folder(spark, folder).uri
     scanned = _scan(spark.read, uri)
     passed_over = _files_spark_passes_over(spark, uri)
@@ -83,10 +84,11 @@ def _files_spark_passes_over(spark: SparkSession, uri: str) -> DataFrame | None:
     def content_of(paths: pa.Array) -> pa.Array:
         return pa.array(map(read, paths.to_pylist()), pa.binary())
 
-    times = pa.array([entry.mtime for entry in found.values()], pa.timestamp("us", "UTC"))
-    names = spark.createDataFrame(pa.table({"path": list(found), "modified_at": times}))
-    all_empty = not any(entry.size for entry in found.values())
-    return names.withColumn("content", F.lit(b"") if all_empty else content_of("path"))
+    lengths = [file.size for file in found.values()]
+    times = pa.array([file.mtime for file in found.values()], pa.timestamp("us", "UTC"))
+    listing = pa.table({"path": list(found), "modified_at": times, "length": lengths})
+    content = content_of("path") if any(lengths) else F.lit(b"")
+    return spark.createDataFrame(listing).withColumn("content", content)
 
 
 def write_files(files: DataFrame, folder: str) -> int:

@@ -64,7 +64,7 @@ def decode_by_hand(content):
 def decode_with_spark(spark, contents):
     files = frame(spark, "export_files", [export_file(*entry) for entry in enumerate(contents)])
     outcomes = [{} for _ in contents]
-    for row in records_of(decode_exports(files)):
+    for row in records_of(decode_exports(files, large_file=60)):
         record = {name: row[name] for name in SHEET_HEADERS}
         verdict = (row["reason"], row["bad_value"]) if row["reason"] else record
         outcomes[row["file_id"]][row["record_no"]] = verdict

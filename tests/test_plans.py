@@ -9,7 +9,7 @@ from kioskledger.operators.cleaning import issued_between
 from kioskledger.operators.joins import broadcast_if_small
 from kioskledger.plans import controls, costs, costs_sql, exports, ledgers, registry, usage
 from kioskledger.plans.inputs import ledger_of, log_and_contract, table
-from kioskledger.sources.exports import decode_exports
+from kioskledger.sources.exports import LARGE_FILE_BYTES, decode_exports
 from kioskledger.terms import STANDING_HOLIDAYS
 from tests.support import assert_matches_sql, columns_frame
 
@@ -86,9 +86,12 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, explain):
     assert "LessThan(issued_at,2024-01-26T00:00)" in explain(some_days)
 
 
-def test_exports_are_decoded_once_without_a_shuffle(spark, sample_dir, explain):
+def test_each_export_is_decoded_once_and_only_large_ones_are_shuffled(spark, sample_dir, explain):
     rejected = decode_exports(table(spark, sample_dir, "export_files")).where("reason IS NOT NULL")
-    for plan in map(explain, (rejected, exports.export_inventory(spark, sample_dir))):
+    small, large = explain(rejected).split("Exchange")
+    assert f"<= {LARGE_FILE_BYTES}" in small.partition("DataFilters")[2]
+    assert f"> {LARGE_FILE_BYTES}" in large.partition("DataFilters")[2]
+    for plan in (small, large, explain(exports.export_inventory(spark, sample_dir))):
         assert plan.count("tryValidateUTF8String") == 1
         assert not re.search("Exchange|Python", plan)
 
