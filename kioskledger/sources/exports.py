@@ -13,15 +13,17 @@ from kioskledger.operators.partitioning import spread
 from kioskledger.vocabulary import SHEET_HEADERS
 
 REJECT_COLUMNS = ["file_id", "record_no", "path", "reason", "bad_value"]
-
 LARGE_FILE_BYTES = 4 * 2**20
 
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
+# An opening quote and all that follows it up to the closing one:
 _QUOTED = r'"(?:[^"]++|"")*+'
 _CELL = rf'(?:{_QUOTED}"?+)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 _ENDS_INSIDE_QUOTES = rf"\A(?:{_CELL},)*+{_QUOTED}\z"
+# A record whose only quotes enclose whole cells without commas:
 _NEEDLESS_QUOTES = r'\A(?:"[^",]*+"|[^",]*+)(?:,(?:"[^",]*+"|[^",]*+))*+\z'
+# Inside a quoted cell, the next doubled quote, or else the closing quote and the plain rest:
 _QUOTE_MARKS = r'(?s)\G([^"]*+)"(?:(")|(.*))'
 _WHOLE_NUMBER = r"\A\d{1,18}\z"
 

@@ -47,7 +47,7 @@ def _scan(reader: DataFrameReader | DataStreamReader, uri: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's files, with relative ``path``, ``modified_at``, ``length``, ``content``."""
+    """A folder's files: relative ``path``, ``modified_at``, ``length`` and ``content``."""
     uri = Folder(spark, folder).uri
     scanned = _scan(spark.read, uri)
     passed_over = _files_spark_passes_over(spark, uri)

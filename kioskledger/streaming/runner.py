@@ -12,7 +12,10 @@ BatchStep = Callable[[Draft, DataFrame], object]
 def commit_batch(output: str, step: BatchStep, batch: DataFrame, batch_id: int) -> None:
     """Apply one batch and commit its number together with its tables; a replay changes nothing."""
     draft = Draft(batch.sparkSession, output)
-    if batch_id <= draft.notes.get("last_batch", -1):
+    committed = draft.notes.get("last_batch", -1)
+    if batch_id not in (committed, committed + 1):
+        raise RuntimeError(f"{output} holds batch {committed}, but its progress is at {batch_id}")
+    if batch_id == committed:
         # Stateful operators upstream save their state only if the batch is computed.
         batch.write.format("noop").mode("append").save()
         return

@@ -14,6 +14,10 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # Thousands of tiny jobs never repay the optimizing compiler or a parallel collector.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseSerialGC"
+            ),
             "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.crossJoin.enabled": "false",
             # A zone with daylight saving shows any result that depends on the session's clock.

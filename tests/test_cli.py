@@ -1,39 +1,54 @@
 """The command line reaches every job."""
 
+import inspect
+from pkgutil import resolve_name
+from unittest.mock import patch
+
 import pytest
+from pyspark.sql import DataFrame
 
 from kioskledger.cli import main
 from kioskledger.plans.inputs import table
+from kioskledger.schemas import TABLES
 from kioskledger.sources.inbox import restore_inbox, restore_registry_folder
 from kioskledger.storage.store import Snapshot
 
-# Each command, the folders that it reads and an output that it must list.
-COMMANDS = [
-    ("report", "inbox registry", "report"),
-    ("statements", "inbox registry tables", "summary"),
-    ("close --months 2024-01", "tables", "totals"),
-    ("refresh", "inbox tables", "changes"),
-    ("reconcile", "tables", "control_totals"),
-    ("ingest --workbooks", "inbox", "records"),
-    ("clean", "tables", "prints"),
-    ("draft-registry", "tables", "registry_draft"),
-    ("merge-registry", "tables registry", "registry"),
-    ("registry-history", "registry", "history"),
-    ("forecast", "tables", "forecast"),
-    ("segments", "tables", "segments"),
-    ("risk", "tables", "risk"),
-    ("stream-inbox --files-per-batch 8", "inbox", "prints"),
-    ("stream-ledger", "tables", "ledger"),
-    ("stream-resettle", "tables", "machine_totals"),
-    ("stream-counts", "tables", "daily_counts"),
-    ("stream-minimum", "tables", "signals"),
-    ("stream-unique", "tables", "prints"),
-    ("stream-undeployed", "tables", "alerts"),
-    ("stream-silences", "tables", "silences"),
-    ("stream-spells", "tables", "day_spells"),
-    ("stream-bursts", "tables", "bursts"),
-    ("query registry_audit", "tables", "registry_audit"),
-]
+# Each command, the folders that it reads and the job that it starts.
+COMMANDS = {
+    "statements": ("inbox registry tables", "jobs.from_files.run_statements"),
+    "close --months 2024-01": ("tables", "jobs.month_close.close_months"),
+    "refresh": ("inbox tables", "jobs.refresh.refresh_ledger"),
+    "restate": ("tables", "jobs.refresh.restate_ledger"),
+    "reconcile": ("tables", "jobs.reconcile.reconcile_ledgers"),
+    "ingest --workbooks": ("inbox", "jobs.ingest.load_exports"),
+    "clean": ("tables", "jobs.ingest.publish_clean_prints"),
+    "draft-registry": ("tables", "jobs.registry.publish_registry_draft"),
+    "merge-registry": ("tables registry", "jobs.registry.merge_registry"),
+    "registry-history": ("registry", "jobs.registry.publish_history"),
+    "forecast": ("tables", "jobs.models.publish_forecast"),
+    "segments": ("tables", "jobs.models.publish_segments"),
+    "risk": ("tables", "jobs.models.publish_risk"),
+    "stream-inbox --files-per-batch 8": ("inbox", "streaming.intake.watch_inbox"),
+    "stream-unique": ("tables", "streaming.intake.pass_unique_prints"),
+    "stream-undeployed": ("tables", "streaming.intake.alert_undeployed"),
+    "stream-ledger": ("tables", "streaming.settlement.keep_ledger"),
+    "stream-counts": ("tables", "streaming.settlement.keep_daily_counts"),
+    "stream-minimum": ("tables", "streaming.settlement.signal_minimum_reached"),
+    "stream-resettle": ("tables", "streaming.resettle.resettle_on_edits"),
+    "stream-silences": ("tables", "streaming.activity.watch_silences"),
+    "stream-spells": ("tables", "streaming.activity.keep_busy_spells"),
+    "stream-bursts": ("tables", "streaming.activity.watch_cancellations"),
+}
+
+# The table that a job expects under each parameter name.
+PARAMETERS = {
+    "log": "print_log",
+    "files": "export_files",
+    "documents": "registry_files",
+    "registry": "machine_registry",
+    "initial": "machine_registry",
+    "rates": "rate_card",
+}
 
 
 @pytest.fixture(scope="module")
@@ -44,15 +59,40 @@ def folders(spark, awkward_dir, tmp_path_factory):
     return {"tables": awkward_dir, "inbox": inbox, "registry": registry}
 
 
-@pytest.mark.parametrize("command, reads, listed", COMMANDS, ids=[case[0] for case in COMMANDS])
-def test_a_command_lists_its_outputs(spark, folders, output, capsys, command, reads, listed):
-    inputs = [f"--{name}={folders[name]}" for name in reads.split()]
-    main([*command.split(), *inputs, f"--output={output}"], spark)
+@pytest.fixture
+def run(spark, folders, output):
+    def run_command(command, reads):
+        inputs = [f"--{name}={folders[name]}" for name in reads.split()]
+        main([*command.split(), *inputs, f"--output={output}"], spark)
+
+    return run_command
+
+
+@pytest.mark.parametrize("command", COMMANDS)
+def test_a_command_hands_its_job_the_right_tables(run, output, command):
+    reads, job = COMMANDS[command]
+    signature = inspect.signature(resolve_name(f"kioskledger.{job}"))
+    with patch(f"kioskledger.{job}") as started:
+        run(command, reads)
+    given = signature.bind(*started.call_args.args, **started.call_args.kwargs).arguments
+    frames = {name: value for name, value in given.items() if isinstance(value, DataFrame)}
+    assert given["output"] == output
+    assert any(frame.isStreaming for frame in frames.values()) == command.startswith("stream")
+    for name, frame in frames.items():
+        assert set(TABLES[PARAMETERS[name]].names) <= set(frame.columns)
+
+
+@pytest.mark.parametrize(
+    "command, reads, listed",
+    [("report", "inbox registry", "report"), ("query registry_audit", "tables", "registry_audit")],
+)
+def test_a_command_lists_its_outputs(run, output, capsys, command, reads, listed):
+    run(command, reads)
     assert f"{listed}\tfile:{output}/versions/{listed}/" in capsys.readouterr().out
 
 
-def test_terms_and_period_come_from_the_flags(spark, awkward_dir, output):
+def test_terms_and_period_come_from_the_flags(spark, run, output):
     flags = "--period 2024-01-11 2024-01-12 --daily-minimum 9000.5 --weekly-off --category none"
-    main(["settle", f"--tables={awkward_dir}", f"--output={output}", *flags.split()], spark)
+    run(f"settle {flags}", "tables")
     ledger = Snapshot(spark, output).read("ledger").collect()
     assert {(row.day.day, float(row.payable)) for row in ledger} == {(11, 9000.5), (12, 9000.5)}

@@ -10,6 +10,7 @@ from kioskledger.sources.inbox import stream_inbox
 from kioskledger.sources.tables import Tables
 from kioskledger.storage.store import Draft
 from kioskledger.streaming import activity, intake, resettle, settlement
+from kioskledger.streaming.runner import commit_batch
 from tests.support import (
     CANCELLED,
     FORM_50,
@@ -112,6 +113,16 @@ def test_a_stream_survives_a_stop_and_a_replayed_batch(
     assert_matches_sql(result, folder, sql)
 
 
+def test_progress_that_does_not_fit_the_tables_is_refused(spark, output):
+    applied = []
+    for batch_id in (0, 1, 1):
+        commit_batch(output, lambda draft, batch: applied.append(batch), spark.range(1), batch_id)
+    assert len(applied) == 2
+    for batch_id in (0, 3):
+        with pytest.raises(RuntimeError, match="holds batch 1"):
+            commit_batch(output, lambda draft, batch: None, spark.range(1), batch_id)
+
+
 @pytest.fixture
 def deliver(spark, tmp_path, output):
     """Add rows to the log, run a stream over them and return some columns of its result."""
