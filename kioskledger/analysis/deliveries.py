@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kioskledger.functions.hashing import bag_fingerprint, row_fingerprint
+from kioskledger.operators.joins import lookup_by
 from kioskledger.operators.ordering import with_neighbour
 from kioskledger.operators.partitioning import spread
 from kioskledger.schemas import PRINT_IDENTITY
@@ -44,11 +45,12 @@ def serial_gaps(log: DataFrame, block_bits: int = 16) -> DataFrame:
 def resent_exports(log: DataFrame) -> DataFrame:
     """The exports that hold the very rows of an earlier one, with the first of their kind."""
     exports = (
-        log.select("export_id", row_fingerprint(*SHEET_HEADERS).alias("row"))
+        log.where(F.isnotnull("export_id"))
+        .select("export_id", row_fingerprint(*SHEET_HEADERS).alias("row"))
         .groupBy("export_id")
         .agg(F.count("*").alias("n_rows"), bag_fingerprint(F.col("row")).alias("content"))
     )
-    copies = _later_copies(exports, "export_id", content=["content", "n_rows"])
+    copies = _later_copies(exports, "export_id", content=["n_rows", "content"])
     return copies.select("export_id", "original_export_id", "n_rows")
 
 
@@ -67,12 +69,9 @@ def duplicate_export_files(files: DataFrame) -> DataFrame:
 def _later_copies(items: DataFrame, key: str, content: list[str]) -> DataFrame:
     """The items with the content of one with a smaller key; the smallest is their original."""
     original = f"original_{key}"
-    repeated = (
-        items.groupBy(*content)
-        .agg(F.min(key).alias(original), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    return items.join(repeated, content).where(~F.col(key).eqNullSafe(F.col(original)))
+    kinds = lookup_by(items, content, F.min(key).alias(original), F.count("*").alias("copies"))
+    repeated = kinds.where(F.col("copies") > 1)
+    return items.join(repeated, content).where(F.col(key) > F.col(original))
 
 
 def overlapping_exports(
@@ -117,7 +116,7 @@ def _bundle_holdings(log: DataFrame) -> DataFrame:
     """
     fingerprint = ["high", "low"]
     prints = log.select("export_id", row_fingerprint(*PRINT_IDENTITY).alias("print"))
-    members = prints.select("export_id", "print.*").distinct()
+    members = prints.where(F.isnotnull("export_id")).select("export_id", "print.*").distinct()
     bundles = (
         members.withColumn("holder", row_fingerprint("export_id"))
         .groupBy(*fingerprint)
@@ -127,7 +126,7 @@ def _bundle_holdings(log: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("prints"), F.min(F.struct(*fingerprint)).alias("bundle"))
         .select("bundle.*", "bundle", "holders", "prints")
     )
-    sizes = members.groupBy("export_id").agg(F.count("*").alias("size"))
+    sizes = lookup_by(members, ["export_id"], F.count("*").alias("size"))
     return members.join(bundles, fingerprint).join(sizes, "export_id", "left").drop(*fingerprint)
 
 
@@ -135,12 +134,9 @@ def _prefixes(holdings: DataFrame, threshold: Fraction) -> DataFrame:
     """Per export, the number of holders beyond which its prints are too few to make a match."""
     levels = holdings.groupBy("export_id", "size", "holders").agg(F.sum("prints").alias("prints"))
     commonest_first = Window.partitionBy("export_id").orderBy(F.desc("holders"))
-    return (
-        levels.withColumn("at_least_as_common", F.sum("prints").over(commonest_first))
-        .where(_reaches(F.col("at_least_as_common"), F.col("size"), threshold))
-        .groupBy("export_id")
-        .agg(F.max("holders").alias("prefix_holders"))
-    )
+    running = levels.withColumn("at_least_as_common", F.sum("prints").over(commonest_first))
+    enough = running.where(_reaches(F.col("at_least_as_common"), F.col("size"), threshold))
+    return lookup_by(enough, ["export_id"], F.max("holders").alias("prefix_holders"))
 
 
 def _pairs_sharing_a_bundle(holdings: DataFrame, exports_per_task: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kioskledger.operators.joins import lookup_by
 from kioskledger.schemas import MACHINE
 from kioskledger.storage.scratch import materialize, materialize_as_table
 
@@ -10,7 +11,7 @@ from kioskledger.storage.scratch import materialize, materialize_as_table
 def site_machine_groups(prints: DataFrame) -> DataFrame:
     """Each machine with the smallest code in its group, and the group's codes and locations."""
     seen = materialize(prints.select(*MACHINE).distinct())
-    anchors = seen.groupBy("location").agg(F.min("machine_code").alias("anchor"))
+    anchors = lookup_by(seen, ["location"], F.min("machine_code").alias("anchor"))
     machines = seen.join(anchors, "location")
 
     # A location only has to tie each of its codes to its smallest one.
@@ -19,7 +20,9 @@ def site_machine_groups(prints: DataFrame) -> DataFrame:
     grouped = machines.join(roots.toDF("machine_code", "root"), "machine_code", "left").withColumn(
         "group_code", F.coalesce("root", "machine_code")
     )
-    sizes = grouped.groupBy("group_code").agg(
+    sizes = lookup_by(
+        grouped,
+        ["group_code"],
         F.count_distinct("machine_code").alias("group_codes"),
         F.count_if(F.col("machine_code") == F.col("anchor")).alias("group_locations"),
     )
@@ -42,7 +45,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
 
 def _with_lowest_neighbour(links: DataFrame, of: str) -> DataFrame:
-    lowest = links.groupBy("high").agg(F.min("low")).toDF(of, "lowest")
+    lowest = lookup_by(links.toDF(of, "other"), [of], F.min("other").alias("lowest"))
     return links.join(lowest, of, "left")
 
 

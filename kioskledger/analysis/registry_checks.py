@@ -16,6 +16,7 @@ from kioskledger.operators.deployment import (
     registry_category,
     with_parsed_dates,
 )
+from kioskledger.operators.joins import lookup_by
 from kioskledger.operators.ledger import settle
 from kioskledger.operators.registry import last_seen_codes
 from kioskledger.operators.timelines import machine_timelines
@@ -47,7 +48,7 @@ def audit_registry(registry: DataFrame) -> DataFrame:
 
 def _twins(records: DataFrame) -> DataFrame:
     name = ["category", "trimmed"]
-    repeated = records.groupBy(*name).count().where(F.col("count") > 1)
+    repeated = lookup_by(records, name, F.count("*").alias("sites")).where(F.col("sites") > 1)
     return records.join(repeated, name, "left_semi")
 
 
@@ -93,10 +94,11 @@ def registry_drift(prints: DataFrame, registry: DataFrame, category: str) -> Dat
 
 def unregistered_locations(tally: DataFrame, contract: Contract) -> DataFrame:
     """What unknown locations are paid, and would be under the record of the same normal form."""
-    likely_records = (
-        deployments(contract.registry, contract.terms.category)
-        .groupBy(normal_form(F.col("location")).alias("normal_form"))
-        .agg(F.min(F.struct("location", "deployment")).alias("likely"))
+    sites = deployments(contract.registry, contract.terms.category)
+    likely_records = lookup_by(
+        sites.withColumn("normal_form", normal_form(F.col("location"))),
+        ["normal_form"],
+        F.min(F.struct("location", "deployment")).alias("likely"),
     )
     timelines = (
         machine_timelines(daily_earned(tally, contract))

@@ -11,6 +11,7 @@ from kioskledger.operators.deployment import (
     registry_category,
     with_deployment,
 )
+from kioskledger.operators.joins import lookup_by
 from kioskledger.operators.registry import with_adjacent_version
 from kioskledger.schemas import REGISTRY_KEY
 from kioskledger.storage.scratch import materialize
@@ -25,12 +26,8 @@ def registry_edit_impact(ledger: DataFrame, records: DataFrame, contract: Contra
     """
     terms = contract.terms
     if_deployed = to_cents(rules.floored_commission(F.col("earned"), terms.daily_minimum))
-    worth = (
-        ledger.groupBy("location", "day")
-        .agg(F.sum(if_deployed).alias("cents"))
-        .groupBy("location")
-        .agg(F.collect_list(F.struct("day", "cents")).alias("days"))
-    )
+    days = ledger.groupBy("location", "day").agg(F.sum(if_deployed).alias("cents"))
+    worth = lookup_by(days, ["location"], F.collect_list(F.struct("day", "cents")).alias("days"))
 
     def owed_under(deployment: Column) -> Column:
         def add(so_far: Column, entry: Column) -> Column:

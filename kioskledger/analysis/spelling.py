@@ -17,6 +17,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kioskledger.operators.joins import lookup_by
 from kioskledger.operators.partitioning import spread
 from kioskledger.storage.scratch import materialize_as_table
 
@@ -155,7 +156,9 @@ def _in_shared_buckets(members: DataFrame, crowd: int) -> DataFrame:
     smaller_side = F.least(F.count_if(is_query), F.count_if(~is_query))
     crowded = (smaller_side > crowd) & (F.greatest(variety("open"), variety("spare")) > 1)
     swap = F.when(crowded, variety("spare") > variety("open")).otherwise(is_long("spare"))
-    buckets = members.groupBy("bucket").agg(
+    buckets = lookup_by(
+        members,
+        ["bucket"],
         (smaller_side > 0).alias("shared"),
         (crowded | is_long("open") | is_long("spare")).alias("again"),
         swap.alias("swap"),

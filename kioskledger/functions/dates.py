@@ -1,6 +1,7 @@
 """Dates and kiosk clock times. Nothing here depends on the session's time zone."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 def slot_start(time: Column, minutes: int) -> Column:
     """The start of the clock slot of so many minutes that holds a time; slots restart each day."""
     minute_of_day = F.hour(time) * 60 + F.minute(time)
-    since_midnight = F.make_dt_interval(mins=minute_of_day - minute_of_day % minutes)
+    since_midnight = (minute_of_day - minute_of_day % minutes) * timedelta(minutes=1)
     return F.to_date(time).cast("timestamp_ntz") + since_midnight
 
 

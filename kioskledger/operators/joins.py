@@ -2,17 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 16 * 2**20
 
 
+def lookup_by(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate by keys, for a join on them whose other side may have a hot key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and a
+    plain ``groupBy`` on the join keys would sit in between. Grouping by a struct of them does not.
+    """
+    grouped = df.groupBy(F.struct(*keys).alias("_keys")).agg(*aggregates)
+    return grouped.select("_keys.*", *grouped.columns[1:])
+
+
 def one_value_per_key(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Make a lookup table safe to join: copies collapse, and conflicting rows fail the job."""
-    conflict = F.concat_ws(" ", F.lit(f"more than one {value} for"), *keys)
+    conflict = F.concat_ws(" ", F.lit(f"more than one {value} for"), *map(F.first, keys))
     agreed = F.when(F.min(value).eqNullSafe(F.max(value)), F.min(value))
-    return df.groupBy(*keys).agg(agreed.otherwise(F.raise_error(conflict)).alias(value))
+    return lookup_by(df, keys, agreed.otherwise(F.raise_error(conflict)).alias(value))
 
 
 def broadcast_if_small(stored: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:

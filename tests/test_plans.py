@@ -6,12 +6,13 @@ import pytest
 
 from kioskledger.analysis.proposals import compare_terms
 from kioskledger.operators.cleaning import issued_between
+from kioskledger.operators.deployment import with_deployment
 from kioskledger.operators.joins import broadcast_if_small
 from kioskledger.plans import controls, costs, costs_sql, exports, ledgers, registry, usage
 from kioskledger.plans.inputs import ledger_of, log_and_contract, table
 from kioskledger.sources.exports import LARGE_FILE_BYTES, decode_exports
-from kioskledger.terms import STANDING_HOLIDAYS
-from tests.support import assert_matches_sql, columns_frame
+from kioskledger.terms import STANDING_HOLIDAYS, STANDING_TERMS
+from tests.support import assert_matches_sql, columns_frame, frame, site
 
 LEDGER_QUERIES = [
     ledgers.wide_ledger,
@@ -102,6 +103,16 @@ def test_only_a_measured_small_side_is_broadcast(spark, explain):
     assert "Broadcast" not in explain(spark.range(9).join(broadcast_if_small(keys, 1000), "id"))
 
 
+def test_a_hot_location_is_split_when_the_registry_is_too_large_to_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    sites = frame(spark, "machine_registry", [site("hall"), site("0")])
+    prints = spark.range(20_000).selectExpr("id", "if(id % 20 = 0, string(id), 'hall') AS location")
+    steps = executed_steps(with_deployment(prints, sites, STANDING_TERMS.category))
+    assert any("SortMergeJoin(skew=true)" in step for step in steps)
+
+
 def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
