@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kioskledger.functions.dates import month_of
+from kioskledger.jobs.concurrency import side_by_side
 from kioskledger.jobs.ingest import claim_new_files, count_exports
-from kioskledger.jobs.settlement import store_statements, stored_layout
+from kioskledger.jobs.settlement import store_statements, store_warnings, stored_layout
 from kioskledger.operators.calendar import date_bounds
 from kioskledger.operators.counts import daily_earned
 from kioskledger.operators.increments import as_insertions, ledger_changes, restated_ledger
@@ -56,12 +57,16 @@ def refresh_ledger(files: DataFrame, contract: Contract, output: str) -> Snapsho
     """Merge the exports not loaded yet into the stored ledger, and list the run's ``changes``.
 
     The ledger, the list of loaded files and the quarantine are committed together, so a run that
-    stops can simply be started again.
+    stops can simply be started again. ``warnings`` covers the exports of this run.
     """
     with publishing(files.sparkSession, output) as draft:
         intake = count_exports(claim_new_files(draft, files), contract.terms)
-        draft.append("quarantine", intake.rejects)
-        _finish(draft, merge_into_ledger(draft, intake.counts, contract))
+        side_by_side(
+            draft.spark,
+            lambda: _finish(draft, merge_into_ledger(draft, intake.counts, contract)),
+            lambda: draft.append("quarantine", intake.rejects),
+            lambda: store_warnings(draft, intake.counts, contract),
+        )
     return draft
 
 

@@ -184,7 +184,8 @@ def test_refreshing_in_several_runs_gives_the_full_ledger(
     refresh_ledger(files.where("file_id < 1"), contract, output)
     with stop_at_commit():
         refresh_ledger(files, contract, output)
-    refresh_ledger(files, contract, output)
+    warnings = refresh_ledger(files, contract, output).read("warnings")
+    assert ("unrated_type", FORM_175) in warnings.select("kind", "subject").collect()
     again = refresh_ledger(files, contract, output)
 
     everything = ledgers_sql.with_tables(
