@@ -1,9 +1,8 @@
 """Order-dependent results without sending a table, or one hot key, through a single task."""
 
+import json
 from collections.abc import Sequence
-from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ def with_position(df: DataFrame, *order: Column | str, name: str = "position") -
     """Number all rows from 1, without gaps, in an order that leaves no ties.
 
     The rows are sorted into ranges, which number themselves. Only the size of each range is
-    collected and broadcast back, so that traffic is bounded by the number of partitions.
+    collected and sent back, so that traffic is bounded by the number of partitions.
     """
     ranged = materialize(
         df.orderBy(*order).withColumns(
@@ -22,16 +21,19 @@ def with_position(df: DataFrame, *order: Column | str, name: str = "position") -
         )
     )
     ranges = ranged.groupBy("_range").agg(F.min("_serial").alias("first"), F.count("*").alias("n"))
-    sizes = sorted(ranges.collect())
-    starts = accumulate((size.n for size in sizes), initial=1)
-    shifts = pa.table(
-        {
-            "_range": pa.array([size["_range"] for size in sizes], pa.int32()),
-            "_shift": pa.array([at - size.first for at, size in zip(starts, sizes)], pa.int64()),
-        }
-    )
-    numbered = ranged.join(F.broadcast(df.sparkSession.createDataFrame(shifts)), "_range")
-    return numbered.select(*df.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+    sizes = {index: (first, n) for index, first, n in ranges.collect()}
+    shifts, position = [], 1
+    for index in range(max(sizes, default=0) + 1):
+        first, n = sizes.get(index, (0, 0))
+        shifts.append(position - first)
+        position += n
+    shift = F.get(long_array(shifts), F.col("_range"))
+    return ranged.select(*df.columns, (F.col("_serial") + shift).alias(name))
+
+
+def long_array(values: Sequence[int]) -> Column:
+    """A constant array, as one literal rather than an expression with a node for each value."""
+    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")
 
 
 def with_neighbour(

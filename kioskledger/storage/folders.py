@@ -32,12 +32,16 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a small UTF-8 file that appears whole or not at all, unless it exists already."""
+        """Create a small UTF-8 file, as :meth:`create` does."""
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all, unless it exists already."""
         draft = self._as_path(self._path, f".{uuid4().hex}.tmp")
         target = self._as_path(self._path, name)
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if name in self or not self._system.rename(draft, target):
