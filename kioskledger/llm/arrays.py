@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -52,6 +53,19 @@ def places_of(counts: np.ndarray) -> np.ndarray:
     return np.arange(starts[-1]) - np.repeat(starts[:-1], counts)
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One row for each distinct key, in order of appearance, and for every row its key's number."""
+    numbers, uniques = pd.factorize(keys)
+    rows = np.empty(len(uniques), np.int64)
+    rows[numbers] = np.arange(len(keys))
+    return rows, numbers
+
+
+def find(among: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The place of each key among distinct ones, or -1."""
+    return pd.Index(among).get_indexer(keys)
+
+
 def lists_of(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     """Consecutive groups of values as one list each."""
     return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), values)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kioskledger.llm.columns import DRAW_BITS, seeded_draw, whole_text
 from kioskledger.llm.runtime import stored
+from kioskledger.operators.partitioning import spread
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, seed: int = 0) -> DataFrame:
@@ -29,3 +30,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, seed: in
     chosen = F.broadcast(drawn(0).union(drawn(1)))
     texts = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
     return texts.groupBy("doc_id", "label", "weight").agg(F.min("text").alias("text"))
+
+
+def without_copies(sample: DataFrame) -> DataFrame:
+    """One row for each distinct text of a sample. If its labels conflict, 1 wins."""
+    chosen = F.max(F.struct("label", "weight")).alias("chosen")
+    return spread(sample, "text").groupBy("text").agg(chosen).select("text", "chosen.*")

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,15 @@ from kioskledger.operators.ordering import with_position
 _SEARCH_SHIFTS = (DRAW_BITS - 12, DRAW_BITS - 24, 0)
 
 
+@dataclass(frozen=True)
+class Budget:
+    """A mix has ``share`` times the corpus's words, and no source more than ``max_epochs`` times."""
+
+    share: float = 1.0
+    max_epochs: float = 3.0
+    seed: int = 0
+
+
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal out repeating weights to the sources, in code point order and with null last."""
     sources = with_position(docs.select("source").distinct(), F.asc_nulls_last("source"))
@@ -22,59 +32,77 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return sources.select("source", F.get(F.lit(list(cycle)), turn).alias("weight"))
 
 
-def with_mix(
-    docs: DataFrame,
-    weights: DataFrame,
-    budget_share: float = 1.0,
-    max_epochs: float = 3.0,
-    seed: int = 0,
-) -> DataFrame:
+def with_mix(docs: DataFrame, weights: DataFrame, budget: Budget = Budget()) -> DataFrame:
     """Add ``size``, ``source_size``, ``target`` and ``taken`` in words, and the row's ``copies``.
 
-    The sources share ``budget_share`` of all words by ``weights`` (``source``, ``weight``), as
-    :func:`water_fill` describes. Every document is taken once for each whole epoch of its source.
-    For the fraction left, documents are taken once more in a seeded random order, up to the one that
-    brings the source nearest to its target. So no text is cut, and a target is missed by at most
-    half a document. The result depends on the seed and the rows, not on their order or partitions.
+    The sources share the budget by ``weights`` (``source``, ``weight``), as :func:`water_fill`
+    describes. Every document is taken once for each whole epoch of its source. For the fraction
+    left, documents are taken once more in a seeded random order, up to the one that brings the
+    source nearest to its target. So no text is cut, and a target is missed by at most half a
+    document. The result depends on the seed and the rows, not on their order or partitions.
 
     Null sources form one source. One without a positive weight gets nothing, and several weights
     add up. A null or empty text has size 0. Repeated rows each count, and are drawn together.
     """
-    size, draw = word_count(whole_text()), seeded_draw(seed, "doc_id", whole_text())
+
+    def results(plan: Column) -> dict[str, Column]:
+        copies = _copies(plan, budget)
+        return {
+            "source_size": plan["source_size"],
+            "target": plan["target"],
+            "taken": copies * F.col("size"),
+            "copies": copies,
+        }
+
+    sized = docs.withColumn("size", word_count(whole_text()))
+    return with_lookup(sized, F.col("source"), _source_plans(docs, weights, budget), results)
+
+
+def mixed_corpus(docs: DataFrame, weights: DataFrame, budget: Budget = Budget()) -> DataFrame:
+    """The rows as often as :func:`with_mix` takes them, shuffled so that copies lie apart."""
+    copy = unused_name(docs, "copy")
+    plans = _source_plans(docs, weights, budget)
+    counted = with_lookup(docs, F.col("source"), plans, lambda plan: {copy: _copies(plan, budget)})
+    numbered = counted.withColumn(copy, F.explode(F.sequence(F.lit(0), F.col(copy))))
+    place = seeded_draw(budget.seed, copy, "doc_id", whole_text())
+    placed = numbered.where(F.col(copy) > 0).withColumn(copy, place)
+    return placed.hint("rebalance", copy).sortWithinPartitions(copy).drop(copy)
+
+
+def _draw(budget: Budget) -> Column:
+    return seeded_draw(budget.seed, "doc_id", whole_text())
+
+
+def _copies(plan: Column, budget: Budget) -> Column:
+    return plan["epochs"] + F.when(_draw(budget) < plan["cut"], 1).otherwise(0)
+
+
+def _source_plans(docs: DataFrame, weights: DataFrame, budget: Budget) -> DataFrame:
+    """For each source as ``key``: its size, target and whole ``epochs``, and the ``cut``."""
     source = F.struct(F.col("source").alias("name")).alias("source")
-    draws = stored(docs.select(source, draw.alias("draw"), size.alias("size")))
+    size = word_count(whole_text()).alias("size")
+    draws = stored(docs.select(source, _draw(budget).alias("draw"), size))
 
     weighed = weights.groupBy(source).agg(F.sum("weight").cast("double").alias("weight"))
     sizes = draws.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = water_fill(stored(sizes.join(weighed, "source", "left")), budget_share, max_epochs)
+    targets = water_fill(stored(sizes.join(weighed, "source", "left")), budget)
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    fractions = targets.select("source", (F.col("target") - epochs * F.col("source_size")))
-    cuts = _cut_points(draws, fractions.toDF("source", "wanted").where(F.col("wanted") > 0))
-    plan = targets.join(cuts, "source", "left").select(
+    wanted = F.col("target") - epochs * F.col("source_size")
+    cuts = _cut_points(draws, targets.where(wanted > 0).select("source", wanted.alias("wanted")))
+    plans = targets.join(cuts, "source", "left").select(
         F.col("source.name").alias("key"), "source_size", "target", epochs.alias("epochs"), "cut"
     )
-
-    def results(own: Column) -> dict[str, Column]:
-        copies = own["epochs"] + F.when(draw < own["cut"], 1).otherwise(0)
-        return {
-            "size": size,
-            "source_size": own["source_size"],
-            "target": own["target"],
-            "taken": copies * size,
-            "copies": copies,
-        }
-
-    return with_lookup(docs, F.col("source"), broadcast_if_small(stored(plan)), results)
+    return broadcast_if_small(stored(plans))
 
 
-def water_fill(sources: DataFrame, budget_share: float, max_epochs: float) -> DataFrame:
+def water_fill(sources: DataFrame, budget: Budget) -> DataFrame:
     """Add each source's ``target`` to rows of ``source_size`` and ``weight``.
 
     The budget is shared by weight. Sources that would pass ``max_epochs`` times their size are
     clamped there, and the rest is shared again until none is above. If all are clamped, the budget
     is not used up. Each pass is one aggregation, so the sources may be as many as the web's hosts.
     """
-    weight, cap = F.col("weight"), F.col("source_size") * float(max_epochs)
+    weight, cap = F.col("weight"), F.col("source_size") * float(budget.max_epochs)
     level, clamped_before = 0.0, None
     while level < math.inf:
         clamped = (weight > 0) & (level * weight >= cap)
@@ -86,7 +114,7 @@ def water_fill(sources: DataFrame, budget_share: float, max_epochs: float) -> Da
         ).first()
         if clamped_now == clamped_before:
             break
-        risen = (budget_share * corpus_size - spent) / open_weight if open_weight else math.inf
+        risen = (budget.share * corpus_size - spent) / open_weight if open_weight else math.inf
         level, clamped_before = max(level, risen), clamped_now
     target = F.when(weight > 0, F.least(cap, level * weight)).otherwise(0.0)
     return sources.withColumn("target", target)
@@ -110,13 +138,3 @@ def _cut_points(draws: DataFrame, search: DataFrame) -> DataFrame:
         draws = draws.join(search, ["source", "range"], "left_semi")
     takes_last = (2 * F.col("wanted") >= F.col("size")).cast("int")
     return search.select("source", (F.col("range") + takes_last).alias("cut"))
-
-
-def repeat_and_shuffle(docs: DataFrame, copies: str = "copies", seed: int = 0) -> DataFrame:
-    """Each row as often as ``copies`` says, in a seeded order that sets a row's copies apart."""
-    place = unused_name(docs, "place")
-    numbered = docs.withColumn(place, F.explode(F.sequence(F.lit(0), F.col(copies))))
-    drawn = numbered.where(F.col(place) > 0).withColumn(
-        place, seeded_draw(seed, place, "doc_id", whole_text())
-    )
-    return drawn.hint("rebalance", place).sortWithinPartitions(place).drop(place)

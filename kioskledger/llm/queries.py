@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from kioskledger.llm.additive_model import AdditiveModel
 from kioskledger.llm.chunk_dedup import with_repeats_removed
+from kioskledger.llm.katz_model import fit_katz_model
+from kioskledger.llm.katz_scoring import score_texts
 from kioskledger.llm.line_frequency import with_frequent_lines_removed
 from kioskledger.llm.mixing import cyclic_weights, with_mix
+from kioskledger.llm.near_duplicates import duplicate_classes
 from kioskledger.llm.packing import cut_pieces, token_stream
 from kioskledger.llm.quality import fit_quality_model, with_quality
 from kioskledger.llm.secret_scan import GENERIC_RULES, with_secrets
@@ -22,6 +25,7 @@ from kioskledger.llm.text_statistics import (
     with_text_statistics,
 )
 from kioskledger.llm.tokenizing import Encoder
+from kioskledger.llm.toxicity import fit_toxicity_model, with_toxicity
 
 DECISION_THRESHOLD = 0.3
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -50,6 +54,13 @@ def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic, learnt without the labels of a quarter of the ids."""
+    docs, held_out = read_documents(spark, folder), in_fold(2, 4)
+    model = fit_toxicity_model(docs, _training_labels(spark, folder, "toxic", held_out))
+    return _predictions(with_toxicity(docs, model), held_out)
+
+
 def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> AdditiveModel:
     """The quality model of some documents, learnt without the labels of a fifth of the ids."""
     return fit_quality_model(docs, _training_labels(spark, folder, "quality", in_fold(0, 5)))
@@ -125,7 +136,27 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    return duplicate_classes(read_documents(spark, folder)).drop("digest")
+
+
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the passages that stand earlier in the corpus, and where they stood."""
     cleaned = with_repeats_removed(read_documents(spark, folder))
     return cleaned.select("doc_id", "removed_chars", "removed_spans", "clean_text")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of four fifths of the documents."""
+    docs, held_out = read_documents(spark, folder), in_fold(1, 5)
+    model = fit_katz_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.estimates.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )

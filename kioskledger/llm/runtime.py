@@ -2,11 +2,13 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from itertools import chain
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,6 +67,14 @@ def of_texts(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], kind:
     return F.arrow_udf(from_texts, kind)(valid_text())
 
 
+def map_batches(
+    df: DataFrame, convert: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Let Python workers turn each batch of rows into any number of others."""
+    prepare_workers(df.sparkSession)
+    return df.mapInArrow(lambda batches: chain.from_iterable(map(convert, batches)), schema)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Free the shuffle files of the writes inside when they end, not at some later collection."""
@@ -85,6 +95,23 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_in_buckets(df: DataFrame, buckets: int, key: str) -> DataFrame:
+    """Like :func:`stored`, for large rows that are to be joined by ``key`` without a shuffle."""
+    spark, name = df.sparkSession, f"corpus_{uuid4().hex}"
+    options = {
+        "path": f"{scratch_folder(spark, 'corpus')}/rows",
+        # Small row groups, or rows of megabytes would be held and read a hundred at a time.
+        "parquet.page.size.row.check.min": 1,
+        "parquet.block.size": 2**18,
+    }
+    with releasing_shuffles(spark):
+        df.write.bucketBy(buckets, key).saveAsTable(name, "parquet", **options)
+    # Only a catalog entry can tell a reader of the buckets. The frame and its files outlast it.
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """A name for a working column that none of the frame's own columns has."""
     taken = {column.lower() for column in df.columns}
