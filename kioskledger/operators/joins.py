@@ -26,12 +26,14 @@ def one_value_per_key(df: DataFrame, keys: Sequence[str], value: str) -> DataFra
 
 
 def broadcast_if_small(stored: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure a stored frame of flat columns; broadcast it if it is small, else sort and merge.
+    """Measure a stored frame; broadcast it if it is small, else sort and merge.
 
     Spark goes by file sizes, and keys or ledger rows can be a hundred times larger in memory.
+    Nested values are measured by their JSON text, which is of the same order as their memory.
     """
-    texts = [name for name, kind in stored.dtypes if kind in ("string", "binary")]
-    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
+    texts = [F.col(name) for name, kind in stored.dtypes if kind in ("string", "binary")]
+    nested = [F.to_json(name) for name, kind in stored.dtypes if "<" in kind]
+    lengths = [F.coalesce(F.octet_length(value), F.lit(0)) for value in texts + nested]
     (size,) = stored.agg(F.sum(sum(lengths, F.lit(8 * len(stored.columns))))).first()
     return stored.hint("broadcast" if (size or 0) <= limit else "merge")
 
