@@ -31,7 +31,7 @@ _TOTALS = ["total_0", "total_1"]
 
 @dataclass(frozen=True)
 class Smoothing:
-    """``min_evidence`` is a G statistic: 10.83 is one chance in 1,000, and 0 keeps every n-gram.
+    """``min_evidence`` is a G statistic: 15.14 is one chance in 10,000, and 0 keeps every n-gram.
 
     ``order`` is at least 2. ``max_entries`` bounds both the n-grams with a share of their own and
     the shared tokens, and with them all that is collected and sent to the workers.
@@ -39,7 +39,7 @@ class Smoothing:
 
     order: int = 3
     discount: float = 0.75
-    min_evidence: float = 10.83
+    min_evidence: float = 15.14
     max_entries: int = 1_000_000
 
 
