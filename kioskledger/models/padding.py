@@ -19,20 +19,22 @@ SIGNALS = ("rush", "repeat_documents", "repeat_applicants", "top_rate")
 
 _OPEN_MINUTES_PER_DAY = 8 * 60
 _LEAST_SPREAD = 0.02
+_PRINTS_FOR_HALF_A_SAY = 30
 
 
-def padding_scores(prints: DataFrame, rates: DataFrame, peer_prints: int = 30) -> DataFrame:
+def padding_scores(prints: DataFrame, rates: DataFrame) -> DataFrame:
     """Rank all machines by how far their signals exceed the fleet's.
 
     A signal counts by the lower end of its 95% confidence interval, so a handful of prints proves
-    little. Its excess over the median of machines with at least ``peer_prints`` is measured in
-    the distance from that median to their 90th percentile; ``score`` sums the four excesses.
+    little. Its excess over the fleet's median is measured in the distance from that median to the
+    90th percentile; ``score`` sums the four excesses. Every machine has a say in those norms, which
+    grows with its prints and levels off, so that neither tiny machines nor a huge one set them.
     """
     machines = materialize(_signal_counts(prints, rates))
     shares = {name: F.col(name) / F.col("prints") for name in SIGNALS}
-    norms = machines.where(F.col("prints") >= peer_prints).agg(
-        F.struct(*[F.percentile(F.round(s, 3), [0.5, 0.9]).alias(n) for n, s in shares.items()])
-    )
+    say = F.ceil(100 * F.col("prints") / (F.col("prints") + _PRINTS_FOR_HALF_A_SAY))
+    usual = [F.percentile(F.round(s, 3), [0.5, 0.9], say).alias(n) for n, s in shares.items()]
+    norms = machines.agg(F.struct(*usual))
 
     def excess(name: str) -> Column:
         median, high = F.col("norms")[name][0], F.col("norms")[name][1]
@@ -95,6 +97,5 @@ def _signal_counts(prints: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def _repeats(name: str) -> Column:
-    """Aggregate: how many values were seen before, estimated so that none has to be shuffled."""
-    different = F.hll_sketch_estimate(F.hll_sketch_agg(name, 14))
-    return F.greatest(F.count(name) - different, F.lit(0))
+    """Aggregate: how many values were seen before. An estimate's error would pass for repeats."""
+    return F.count(name) - F.count_distinct(name)

@@ -8,6 +8,7 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kioskledger.models import cancellation, forecast, padding, segments
 from kioskledger.operators.cleaning import attempts, counted_prints
@@ -184,6 +185,32 @@ def test_each_kind_of_staging_is_ranked_first_and_named(spark):
     assert ranked[3].score > 4 * ranked[4].score
 
 
+def fleet_of(spark, machines, prints):
+    """Machines that all print alike, each print for another document and applicant."""
+    return spark.range(machines * prints).selectExpr(
+        f"id div {prints} AS machine_code",
+        "'site' AS location",
+        f"'{FORM_50}' AS doc_type",
+        f"timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, int(id % {prints})) AS issued_at",
+        "concat('D', id) AS doc_number",
+        "concat('person ', id) AS applicant",
+    )
+
+
+def test_large_machines_without_repeats_are_not_blamed_for_any(spark):
+    scores = padding.padding_scores(fleet_of(spark, 8, 20_000), rate_table(spark))
+    signs = scores.select("repeat_documents_share", "repeat_applicants_share", "score")
+    assert set(signs.collect()) == {(0, 0, 0)}
+
+
+def test_a_staged_machine_ranks_first_in_a_fleet_of_small_ones(spark):
+    fleet = fleet_of(spark, 40, 29)
+    friend = F.when(fleet.machine_code == 39, "friend").otherwise(fleet.applicant)
+    scores = padding.padding_scores(fleet.withColumn("applicant", friend), rate_table(spark))
+    first = scores.where("place = 1").first()
+    assert (first.machine_code, first.main_signal) == (39, "repeat_applicants")
+
+
 @pytest.mark.parametrize(
     "query",
     [
