@@ -22,23 +22,29 @@ from kioskledger.vocabulary import SHEET_HEADERS
 def serial_gaps(log: DataFrame, block_bits: int = 16) -> DataFrame:
     """Each run of serial numbers missing from an export, counting from 1.
 
-    A very large export is checked in blocks of ``2**block_bits`` numbers.
+    The numbers are folded into bitmaps of 64 before anything is shuffled, and a very large export
+    is checked in blocks of ``2**block_bits`` numbers.
     """
-    serials = log.where(F.col("row_no") >= 1).select("export_id", "row_no").distinct()
-    paired = with_neighbour(
-        serials,
-        "before",
-        "row_no",
-        keys=["export_id"],
-        order=["row_no"],
-        block=F.shiftright("row_no", block_bits),
+    number, word, bits = F.col("row_no"), F.col("word"), F.col("bits")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (number % 64).cast("int"))
+    words = (
+        log.where(number >= 1)
+        .groupBy("export_id", (number - number % 64).alias("word"))
+        .agg(F.bit_or(bit).alias("bits"), F.max(number).alias("highest"))
     )
-    first_missing = F.coalesce("before", F.lit(0)) + 1
-    return paired.where(first_missing < F.col("row_no")).select(
+    block = F.shiftright(word, block_bits)
+    paired = with_neighbour(words, "before", "highest", keys=["export_id"], order=["word"], block=block)
+
+    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit(bits, place) == 1)
+    unfolded = paired.withColumn("present", F.transform(places, lambda place: word + place))
+    previous = F.array_prepend("present", F.coalesce("before", F.lit(0))).alias("previous")
+    neighbours = unfolded.select("export_id", F.inline(F.arrays_zip(previous, "present")))
+    missing = F.col("present") - F.col("previous") - 1
+    return neighbours.where(missing > 0).select(
         "export_id",
-        first_missing.alias("first_missing"),
-        (F.col("row_no") - 1).alias("last_missing"),
-        (F.col("row_no") - first_missing).alias("missing"),
+        (F.col("previous") + 1).alias("first_missing"),
+        (F.col("present") - 1).alias("last_missing"),
+        missing.alias("missing"),
     )
 
 

@@ -9,14 +9,23 @@ from kioskledger.functions.dates import month_of, seconds_between
 from kioskledger.functions.hashing import row_hash
 from kioskledger.operators.cleaning import names_a_document
 from kioskledger.operators.counts import earnings, with_rates
+from kioskledger.operators.joins import broadcast_if_small, lookup_by
 from kioskledger.schemas import MACHINE, PRINT_IDENTITY
 from kioskledger.storage.scratch import materialize
 
 
 def documents_printed_twice(prints: DataFrame, rates: DataFrame) -> DataFrame:
-    """The documents that earned commission more than once. A repeated row is no second print."""
-    unique = prints.where(names_a_document()).select(*PRINT_IDENTITY).distinct()
-    documents = (
+    """The documents that earned commission more than once. A repeated row is no second print.
+
+    Nearly all documents are printed once. Those are told by two hashes each, and only the prints
+    of the others are shuffled whole.
+    """
+    named = prints.where(names_a_document()).select(*PRINT_IDENTITY)
+    identity = row_hash(*PRINT_IDENTITY)
+    varied = lookup_by(named, ["doc_number"], (F.min(identity) != F.max(identity)).alias("varied"))
+    reprinted = broadcast_if_small(materialize(varied.where("varied")))
+    unique = named.join(reprinted, "doc_number", "left_semi").distinct()
+    return (
         with_rates(unique, rates)
         .groupBy("doc_number")
         .agg(
@@ -27,7 +36,6 @@ def documents_printed_twice(prints: DataFrame, rates: DataFrame) -> DataFrame:
             earnings(F.lit(1)).alias("commission"),
         )
     )
-    return documents.where(F.col("prints") > 1)
 
 
 def _day_and(offset: int) -> Column:
