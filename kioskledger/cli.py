@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from kioskledger.jobs import from_files, ingest, models, month_close, reconcile, refresh, registry
 from kioskledger.jobs.settlement import publish_ledger
 from kioskledger.plans.catalog import QUERIES
+from kioskledger.schemas import TABLES
 from kioskledger.session import build_session
 from kioskledger.sinks.pages import typeset_pdf
 from kioskledger.sources.inbox import read_inbox, read_registry_folder, stream_inbox
 from kioskledger.sources.tables import Tables
 from kioskledger.sources.workbooks import convert_workbooks, read_first_sheet
+from kioskledger.storage.files import FolderStream
 from kioskledger.storage.store import Snapshot, publishing
 from kioskledger.streaming import activity, intake, resettle, settlement
 from kioskledger.terms import Contract, Terms
@@ -31,8 +33,10 @@ _OPTIONS = {
     "inbox": {
         "--inbox": dict(required=True, help="folder of *.xls exports"),
         "--workbooks": dict(action="store_true", help="also read binary Excel exports"),
+        "--lenient": dict(action="store_true", help="also read other headers and time formats"),
     },
-    "registry": {"--registry": dict(required=True, help="folder of *.json registry documents")},
+    "registry": {"--registry": dict(required=True, help="a JSON registry, or a folder of them")},
+    "strict": {"--strict": dict(action="store_true", help="publish nothing if input is unreadable")},
     "prices": {"--tables": dict(help="folder of rate_card and public_holidays, if not standing")},
     "terms": {
         "--category": dict(help="registry category"),
@@ -78,9 +82,9 @@ class _Run:
         tables = map(self.table, ("machine_registry", "rate_card", "public_holidays"))
         return Contract(*tables, self.terms())
 
-    def exports(self, files: DataFrame | None = None) -> DataFrame:
-        files = read_inbox(self.spark, self.args.inbox) if files is None else files
-        return convert_workbooks(files) if self.args.workbooks else files
+    def exports(self, files: FolderStream | None = None) -> DataFrame | FolderStream:
+        files = files or read_inbox(self.spark, self.args.inbox)
+        return files.transform(convert_workbooks) if self.args.workbooks else files
 
     def documents(self) -> DataFrame:
         return read_registry_folder(self.spark, self.args.registry)
@@ -92,6 +96,8 @@ class _Run:
             rates=self.table("rate_card") if args.tables else None,
             holidays=self.table("public_holidays") if args.tables else None,
             read_sheet=read_first_sheet if args.workbooks else None,
+            lenient=args.lenient,
+            strict=args.strict,
             **extras,
         )
         job(self.spark, args.inbox, args.registry, args.output, options)
@@ -121,13 +127,13 @@ def _command(*option_groups: str) -> Callable:
     return register
 
 
-@_command("inbox", "registry", "prices", "pdf", "terms")
+@_command("inbox", "registry", "prices", "strict", "pdf", "terms")
 def _report(run: _Run) -> None:
     """From raw exports to the wide ledger and its HTML report."""
     run.end_to_end(from_files.run_report, typeset=typeset_pdf if run.args.pdf else None)
 
 
-@_command("inbox", "registry", "prices", "terms")
+@_command("inbox", "registry", "prices", "strict", "terms")
 def _statements(run: _Run) -> None:
     """From raw exports to the ledger, the summary and a statement per machine."""
     run.end_to_end(from_files.run_statements)
@@ -150,7 +156,7 @@ def _close(run: _Run) -> None:
 @_command("inbox", "tables", "terms")
 def _refresh(run: _Run) -> None:
     """Merge new exports into the ledger stored in the output folder."""
-    refresh.refresh_ledger(run.exports(), run.contract(), run.args.output)
+    refresh.refresh_ledger(run.exports(), run.contract(), run.args.output, run.args.lenient)
 
 
 @_command("tables", "terms")
@@ -168,7 +174,7 @@ def _reconcile(run: _Run) -> None:
 @_command("inbox")
 def _ingest(run: _Run) -> None:
     """Load new exports into a typed table, and quarantine what is bad."""
-    ingest.load_exports(run.exports(), run.args.output)
+    ingest.load_exports(run.exports(), run.args.output, run.args.lenient)
 
 
 @_command("tables", "terms")
@@ -217,7 +223,7 @@ def _risk(run: _Run) -> None:
 def _stream_inbox(run: _Run) -> None:
     """Append the counted prints of arriving exports to a table."""
     files = run.exports(stream_inbox(run.spark, run.args.inbox, run.args.files_per_batch))
-    intake.watch_inbox(files, run.args.output, run.terms(), run.args.interval)
+    intake.watch_inbox(files, run.args.output, run.terms(), run.args.interval, run.args.lenient)
 
 
 @_command("tables", "stream", "terms")
@@ -279,6 +285,7 @@ def _stream_bursts(run: _Run) -> None:
 @_command("name", "tables")
 def _query(run: _Run) -> None:
     """Run a ready-made query under the standing terms, store its result and show a few rows."""
+    Tables(run.spark, run.args.tables).check_present(*TABLES)
     result = QUERIES[run.args.name](run.spark, run.args.tables)
     with publishing(run.spark, run.args.output) as draft:
         draft.replace(run.args.name, result).rows.show()
@@ -286,7 +293,7 @@ def _query(run: _Run) -> None:
 
 @_command()
 def _compact(run: _Run) -> None:
-    """Merge the small files that many runs or batches have left; stop the job first."""
+    """Fold the revisions that many runs or batches have left into their tables; stop the job first."""
     with publishing(run.spark, run.args.output) as draft:
         for name in draft:
             draft.compact(name)

@@ -12,6 +12,9 @@ DAY_LABEL_FORMAT = "dd-MM-yyyy"
 MONTH_LABEL_FORMAT = "MMM, yyyy"
 
 _ISSUED_AT = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z"
+_YEAR_LAST = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4})"
+_YEAR_FIRST = r"\A(?!0000)\d{4}(?:-\d\d?-|/\d\d?/)\d\d?"
+_LOOSE_TIME = rf"(?:{_YEAR_FIRST}|{_YEAR_LAST})(?:[ T]\d\d?:\d\d(?::\d\d)?)?\z"
 _REGISTRY_DATE = r"\A(\d\d?)-(\d\d?)-(?!0000)(\d{4})\z"
 
 
@@ -72,6 +75,18 @@ def parse_issued_at(text: Column) -> Column:
     return F.when(text.rlike(_ISSUED_AT), text.try_cast("timestamp_ntz"))
 
 
+def parse_loose_time(text: Column) -> Column:
+    """A time as other kiosk software writes it, or a bare date as its midnight; otherwise null.
+
+    The date is year first, or ``1/7/2024`` with the month first unless that number is above 12.
+    Seconds and leading zeros may be missing.
+    """
+    day_first = F.substring_index(text, "/", 1).try_cast("int") > 12
+    order = F.when(day_first, "$3-$2-$1").otherwise("$3-$1-$2")
+    year_first = F.translate(F.regexp_replace(text, F.lit(_YEAR_LAST), order), "/", "-")
+    return F.when(text.rlike(_LOOSE_TIME), year_first.try_cast("timestamp_ntz"))
+
+
 def parse_registry_date(text: Column) -> Column:
     """A real day-month-year such as ``6-1-2024`` or ``06-01-2024``; otherwise null."""
     year_first = F.regexp_replace(text, _REGISTRY_DATE, "$3-$2-$1")

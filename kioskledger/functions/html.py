@@ -6,7 +6,7 @@ from html import escape as escape_text
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PAGE = """<!DOCTYPE html>
+_PAGE_START = """<!DOCTYPE html>
 <html lang="ar" dir="rtl">
 <head>
 <meta charset="UTF-8">
@@ -19,10 +19,8 @@ th, td { border: 1px solid; padding: 1pt 4pt; text-align: center; }
 </style>
 </head>
 <body>
-<table>%s%s</table>
-</body>
-</html>
-"""
+<table>%s"""
+PAGE_END = "</table>\n</body>\n</html>\n"
 
 
 def escape(text: Column) -> Column:
@@ -38,7 +36,7 @@ def html_row(*values: Column) -> Column:
     return F.concat(F.lit("<tr><td>"), F.concat_ws("</td><td>", *cells), F.lit("</td></tr>"))
 
 
-def html_page(title: Column, headers: Iterable[str], rows: Column) -> Column:
-    """A complete A4 landscape page with one table, whose rows are already marked up."""
+def page_start(title: Column, headers: Iterable[str]) -> Column:
+    """An A4 landscape page up to its table's header row. Rows and ``PAGE_END`` complete it."""
     header = "".join(f"<th>{escape_text(text)}</th>" for text in headers)
-    return F.format_string(_PAGE, escape(title), F.lit(f"<tr>{header}</tr>"), rows)
+    return F.format_string(_PAGE_START, escape(title), F.lit(f"<tr>{header}</tr>"))

@@ -1,17 +1,26 @@
 """The two end-to-end jobs: from an inbox of exports and a folder of registry documents."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kioskledger.functions.dates import month_of
 from kioskledger.jobs.concurrency import side_by_side
-from kioskledger.jobs.ingest import count_exports
+from kioskledger.jobs.findings import (
+    export_findings,
+    findings,
+    refuse_grave_findings,
+    settlement_findings,
+    store_warnings,
+)
+from kioskledger.jobs.ingest import Intake, count_exports
+from kioskledger.jobs.loaded_files import Claim
 from kioskledger.jobs.registry import readable_records
-from kioskledger.jobs.settlement import store_ledger, store_statements, store_warnings
+from kioskledger.jobs.settlement import store_ledger, store_statements
 from kioskledger.operators.ledger import wide_ledger
 from kioskledger.operators.registry import latest_records
-from kioskledger.operators.report import html_statements, with_sheet_numbers
+from kioskledger.operators.report import html_lines, html_statements
 from kioskledger.sinks.pages import Typesetter, write_html_pages, write_pdf_pages
 from kioskledger.sources.inbox import read_inbox, read_registry_folder
 from kioskledger.sources.tables import holiday_table, rate_table
@@ -30,7 +39,8 @@ class Options:
         holidays: Public holidays, in place of the standing ones.
         read_sheet: Reader for exports that are binary workbooks rather than CSV.
         typeset: Typesetter that adds a PDF to each page of the report.
-        codes_per_page: A location with more machine codes is spread over several pages.
+        lenient: Also read sheets with other headers or time formats.
+        strict: Publish nothing if some input is unreadable, instead of only warning of it.
     """
 
     terms: Terms = STANDING_TERMS
@@ -38,56 +48,24 @@ class Options:
     holidays: DataFrame | None = None
     read_sheet: SheetReader | None = None
     typeset: Typesetter | None = None
-    codes_per_page: int = 2_000
-
-
-def _take_in(
-    draft: Draft, inbox: str, registry: str, options: Options
-) -> tuple[DataFrame, Contract]:
-    """Read both folders, quarantine what is unreadable, and keep the registry that was used."""
-    spark = draft.spark
-
-    def take_exports() -> DataFrame:
-        files = read_inbox(spark, inbox)
-        if options.read_sheet:
-            files = convert_workbooks(files, options.read_sheet)
-        counts, rejects = count_exports(files, options.terms)
-        draft.replace("quarantine", rejects)
-        return counts
-
-    def take_registry() -> DataFrame:
-        records = readable_records(draft, read_registry_folder(spark, registry))
-        return draft.replace("registry", latest_records(records)).rows
-
-    counts, sites = side_by_side(spark, take_exports, take_registry)
-    contract = Contract(
-        registry=sites,
-        rates=rate_table(spark) if options.rates is None else options.rates,
-        holidays=holiday_table(spark) if options.holidays is None else options.holidays,
-        terms=options.terms,
-    )
-    return counts, contract
-
-
-def _store_report(draft: Draft, wide: DataFrame, options: Options) -> None:
-    stored = draft.replace("wide_ledger", wide.withColumn("month", month_of("day")), "month").rows
-    pages = html_statements(with_sheet_numbers(stored, options.codes_per_page))
-    write_html_pages(pages, draft.new_folder("report"))
-    if options.typeset:
-        write_pdf_pages(pages, draft.new_folder("report_pdf"), options.typeset)
+    lenient: bool = False
+    strict: bool = False
 
 
 def run_report(
     spark: SparkSession, inbox: str, registry: str, output: str, options: Options = Options()
 ) -> Snapshot:
     """Publish the ``wide_ledger`` and its right-to-left ``report``, replacing earlier output."""
+
+    def publish(draft: Draft, counts: DataFrame, contract: Contract) -> None:
+        wide = wide_ledger(counts, contract).withColumn("month", month_of("day"))
+        lines = html_lines(draft.replace("wide_ledger", wide, "month").rows)
+        write_html_pages(lines, draft.new_folder("report"))
+        if options.typeset:
+            write_pdf_pages(html_statements(lines), draft.new_folder("report_pdf"), options.typeset)
+
     with publishing(spark, output, afresh=True) as draft:
-        counts, contract = _take_in(draft, inbox, registry, options)
-        side_by_side(
-            spark,
-            lambda: _store_report(draft, wide_ledger(counts, contract), options),
-            lambda: store_warnings(draft, counts, contract),
-        )
+        _settle(draft, inbox, registry, options, publish)
     return draft
 
 
@@ -98,7 +76,60 @@ def run_statements(
 
     The fleet total and its month are logged, and kept in the notes as ``fleet_total``.
     """
-    with publishing(spark, output, afresh=True) as draft:
-        counts, contract = _take_in(draft, inbox, registry, options)
+
+    def publish(draft: Draft, counts: DataFrame, contract: Contract) -> None:
         store_statements(draft, store_ledger(draft, counts, contract))
+
+    with publishing(spark, output, afresh=True) as draft:
+        _settle(draft, inbox, registry, options, publish)
     return draft
+
+
+def _settle(
+    draft: Draft,
+    inbox: str,
+    registry: str,
+    options: Options,
+    publish: Callable[[Draft, DataFrame, Contract], None],
+) -> None:
+    """Read the inbox and the registry, which is a folder or one file, and publish what they give.
+
+    Beside that go the registry that was used, the files that were read, and all that was wrong.
+    """
+    spark = draft.spark
+
+    def take_exports() -> tuple[Claim, Intake]:
+        claim = Claim(draft, read_inbox(spark, inbox))
+        files = claim.files
+        if options.read_sheet:
+            files = convert_workbooks(files, options.read_sheet)
+        return claim, count_exports(files, options.terms, options.lenient)
+
+    def take_registry() -> DataFrame:
+        records = readable_records(draft, read_registry_folder(spark, registry))
+        return draft.replace("registry", latest_records(records)).rows
+
+    (claim, (counts, rejects, outcomes)), sites = side_by_side(spark, take_exports, take_registry)
+    contract = Contract(
+        registry=sites,
+        rates=rate_table(spark) if options.rates is None else options.rates,
+        holidays=holiday_table(spark) if options.holidays is None else options.holidays,
+        terms=options.terms,
+    )
+
+    def warn() -> None:
+        skipped = findings(draft.read("skipped_documents"), "skipped_document", "path", "version_id")
+        found = skipped, export_findings(outcomes), settlement_findings(counts, contract)
+        store_warnings(draft, *found)
+
+    steps = [
+        lambda: publish(draft, counts, contract),
+        lambda: draft.replace("quarantine", rejects),
+        lambda: claim.record(outcomes),
+    ]
+    if options.strict:
+        warn()
+        refuse_grave_findings(draft)
+    else:
+        steps.append(warn)
+    side_by_side(spark, *steps)

@@ -2,79 +2,85 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kioskledger.jobs.concurrency import side_by_side
+from kioskledger.jobs.findings import export_findings, store_warnings
+from kioskledger.jobs.loaded_files import FILE_KEY, Claim
 from kioskledger.operators.cleaning import is_counted, publishable_prints
 from kioskledger.operators.counts import TALLY_KEYS
-from kioskledger.operators.joins import broadcast_if_small
 from kioskledger.schemas import PRINT_KEYS, PRINT_LOG, require_columns
-from kioskledger.sources.exports import (
-    REJECT_COLUMNS,
-    decode_exports,
-    good_records,
-    is_export,
-    rejects,
-)
+from kioskledger.sources.exports import RECORD_COLUMNS, REJECT_COLUMNS, decode_exports, rejects
 from kioskledger.storage.scratch import materialize
-from kioskledger.storage.store import Draft, Snapshot, publishing
+from kioskledger.storage.store import Snapshot, publishing
 from kioskledger.terms import STANDING_TERMS, Terms
 
-_FILE_KEY = ["file_id", "path"]
+QUARANTINE_COLUMNS = [*REJECT_COLUMNS, "raw"]
 
 
 class Intake(NamedTuple):
-    """What some exports come to: daily counts of their counted prints, and their rejects."""
+    """What some exports come to: a tally of counted prints, rejects, and :func:`file_outcomes`."""
 
     counts: DataFrame
     rejects: DataFrame
+    outcomes: DataFrame
 
 
-def count_exports(files: DataFrame, terms: Terms = STANDING_TERMS) -> Intake:
+def count_exports(files: DataFrame, terms: Terms = STANDING_TERMS, lenient: bool = False) -> Intake:
     """Decode exports once, keeping only what settlement needs.
 
     Good records are counted before anything is shuffled or stored, so their personal data never
     leaves the task that read the file.
     """
     is_reject = F.col("reason").isNotNull()
-    decoded = decode_exports(files).withColumn("day", F.to_date("issued_at"))
-    outcomes = materialize(
+    decoded = decode_exports(files, lenient).withColumn("day", F.to_date("issued_at"))
+    summary = materialize(
         decoded.groupBy(
+            *FILE_KEY,
+            "lacking",
             F.when(~is_reject & is_counted(terms), F.struct(*TALLY_KEYS)).alias("counted"),
-            F.when(is_reject, F.struct(*REJECT_COLUMNS, "raw")).alias("reject"),
+            F.when(is_reject, F.struct(*QUARANTINE_COLUMNS)).alias("reject"),
         ).agg(F.count("*").alias("prints"))
     )
+    counted = F.col("counted").isNotNull()
     return Intake(
-        counts=outcomes.where(F.col("counted").isNotNull()).select("counted.*", "prints"),
-        rejects=outcomes.where(F.col("reject").isNotNull()).select("reject.*"),
+        counts=summary.where(counted).select("counted.*", "prints"),
+        rejects=summary.where(F.col("reject").isNotNull()).select("reject.*"),
+        outcomes=file_outcomes(summary, F.when(counted, F.col("prints")), F.col("reject.record_no")),
     )
 
 
-def claim_new_files(draft: Draft, files: DataFrame) -> DataFrame:
-    """The exports that no committed run has loaded, which the draft now records as loaded.
+def file_outcomes(rows: DataFrame, taken: Column, rejected_record: Column) -> DataFrame:
+    """Per export: records ``taken`` and ``rejected``, columns ``lacking``, and if ``unreadable``."""
+    return rows.groupBy(*FILE_KEY, "lacking").agg(
+        F.coalesce(F.sum(taken), F.lit(0)).alias("taken"),
+        F.count_if(rejected_record > 0).alias("rejected"),
+        (F.count_if(rejected_record == 0) > 0).alias("unreadable"),
+    )
 
-    A file is known by its id and path, so a corrected export must come under a new name.
-    """
-    listing = files.where(is_export(F.col("path"))).select(*_FILE_KEY, "modified_at")
-    if "loaded_files" not in draft:
-        draft.append("loaded_files", listing)
-        return files
-    unseen = listing.join(draft.read("loaded_files"), _FILE_KEY, "left_anti")
-    claimed = draft.append("loaded_files", unseen).rows
-    # This filter reaches the scan, so the files of earlier runs are mostly not even opened.
-    recent = files.where(F.col("modified_at") >= claimed.agg(F.min("modified_at")).scalar())
-    return recent.join(broadcast_if_small(claimed), _FILE_KEY, "left_semi")
-
-
-def load_exports(files: DataFrame, output: str) -> Snapshot:
+
+def record_outcomes(decoded: DataFrame) -> DataFrame:
+    """The :func:`file_outcomes` of decoded records, all good ones of which were taken."""
+    is_good = F.col("reason").isNull()
+    return file_outcomes(decoded, is_good.cast("int"), F.when(~is_good, F.col("record_no")))
+
+
+def load_exports(files: DataFrame, output: str, lenient: bool = False) -> Snapshot:
     """Append the good records of new exports to ``records``, and the rest to ``quarantine``."""
     with publishing(files.sparkSession, output) as draft:
-        decoded = materialize(decode_exports(claim_new_files(draft, files)))
+        claim = Claim(draft, files)
+        load = F.when(F.col("reason").isNull(), draft.version + 1)
+        written = draft.append_divided(
+            decode_exports(claim.files, lenient).withColumn("load", load),
+            "load",
+            {"records": [*RECORD_COLUMNS, "load"], "quarantine": QUARANTINE_COLUMNS},
+        )
+        outcomes = record_outcomes(written)
         side_by_side(
             draft.spark,
-            lambda: draft.append("records", good_records(decoded)),
-            lambda: draft.append("quarantine", rejects(decoded).hint("rebalance")),
+            lambda: claim.record(outcomes),
+            lambda: store_warnings(draft, claim.findings, export_findings(outcomes)),
         )
     return draft
 

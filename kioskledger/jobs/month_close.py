@@ -2,21 +2,22 @@
 
 import logging
 from calendar import monthrange
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import reduce
 from itertools import batched
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kioskledger.functions.dates import month_of
 from kioskledger.jobs.settlement import stored_layout
 from kioskledger.operators.cleaning import issued_between
-from kioskledger.operators.counts import tally_prints
+from kioskledger.operators.counts import daily_counts, tally_prints
 from kioskledger.operators.ledger import monthly_ledgers
 from kioskledger.operators.statements import month_totals
+from kioskledger.storage.scratch import materialize_as_table
 from kioskledger.storage.store import Snapshot, publishing
 from kioskledger.terms import Contract
 
@@ -39,31 +40,52 @@ def close_months(
 ) -> Snapshot:
     """Store each month's ``ledger`` and ``totals``, and record the month as closed.
 
-    By default every month of the log that is not closed yet is taken, so running the job again
-    after a stop finishes the backfill. Naming ``months`` closes those again and leaves all others
-    as they are. Each step reads only its own months' prints and is committed before the next
-    begins: smaller steps lose less work to a stop, and larger ones make fewer passes over the log.
+    By default every month with counted prints that is not closed yet is taken, so running the job
+    again after a stop finishes the backfill. A closed month whose prints have since changed in
+    number is left as it was paid, with a warning. Naming ``months`` closes those again and leaves
+    all others as they are. A month without counted prints is never recorded as closed.
+
+    The log is read once, into daily counts. Each step settles some months from those, and is
+    committed before the next begins.
     """
     snapshot = Snapshot(log.sparkSession, output)
-    if months is None:
-        logged = log.select(month_of("issued_at").alias("month")).dropna().distinct().collect()
-        months = {row.month for row in logged} - set(closed_months(snapshot))
-    due = sorted({month.replace(day=1) for month in months})
-
-    for step in batched(due, months_per_step):
-        snapshot = _close(log, contract, output, step)
-        logger.info("closed %s", ", ".join(f"{month:%Y-%m}" for month in step))
+    named = None if months is None else {month.replace(day=1) for month in months}
+    wanted = log if named is None else log.where(_issued_in(named))
+    counts = daily_counts(tally_prints(wanted, contract.terms)).withColumn("month", month_of("day"))
+    counts = materialize_as_table(counts, partition_by="month")
+    prints = dict(counts.groupBy("month").sum("prints").collect())
+
+    due = prints.keys() - closed_months(snapshot) if named is None else named
+    if named is None:
+        _warn_of_changes(snapshot, prints)
+    for step in batched(sorted(due), months_per_step):
+        snapshot = _close(counts, contract, output, {month: prints.get(month, 0) for month in step})
+        logger.info("settled %s", ", ".join(f"{month:%Y-%m}" for month in step))
     # With nothing to close yet, readers should find empty tables rather than none.
-    return snapshot if "totals" in snapshot else _close(log, contract, output, months=[])
+    return snapshot if "totals" in snapshot else _close(counts, contract, output, prints={})
 
 
-def _close(log: DataFrame, contract: Contract, output: str, months: Sequence[date]) -> Snapshot:
+def _issued_in(months: Iterable[date]) -> Column:
     spans = [issued_between(m, m.replace(day=monthrange(m.year, m.month)[1])) for m in months]
-    tally = tally_prints(log.where(reduce(or_, spans, F.lit(False))), contract.terms)
-    ledgers = stored_layout(monthly_ledgers(tally, contract))
-    names = [month.isoformat() for month in months]
-    with publishing(log.sparkSession, output) as draft:
-        stored = draft.replace("ledger", ledgers, "month", names).rows
-        draft.replace("totals", month_totals(stored), "month", names)
-        draft.notes["closed_months"] = sorted({*draft.notes.get("closed_months", []), *names})
+    return reduce(or_, spans, F.lit(False))
+
+
+def _warn_of_changes(snapshot: Snapshot, prints: Mapping[date, int]) -> None:
+    for name, at_close in snapshot.notes.get("prints_at_close", {}).items():
+        now = prints.get(date.fromisoformat(name), 0)
+        if at_close and now != at_close:
+            logger.warning("%s was closed with %d prints and now has %d", name[:7], at_close, now)
+
+
+def _close(
+    counts: DataFrame, contract: Contract, output: str, prints: Mapping[date, int]
+) -> Snapshot:
+    ledgers = stored_layout(monthly_ledgers(counts.where(F.col("month").isin(*prints)), contract))
+    named = {month.isoformat(): count for month, count in prints.items()}
+    with publishing(counts.sparkSession, output) as draft:
+        stored = draft.replace("ledger", ledgers, "month", named).rows
+        draft.replace("totals", month_totals(stored), "month", named)
+        others = set(draft.notes.get("closed_months", [])) - named.keys()
+        draft.notes["closed_months"] = sorted(others | {name for name in named if named[name]})
+        draft.notes["prints_at_close"] = draft.notes.get("prints_at_close", {}) | named
     return draft

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from kioskledger.functions.dates import month_of
 from kioskledger.jobs.concurrency import side_by_side
-from kioskledger.jobs.ingest import claim_new_files, count_exports
-from kioskledger.jobs.settlement import store_statements, store_warnings, stored_layout
+from kioskledger.jobs.findings import export_findings, settlement_findings, store_warnings
+from kioskledger.jobs.ingest import count_exports
+from kioskledger.jobs.loaded_files import Claim
+from kioskledger.jobs.settlement import store_ledger, store_statements, stored_layout
 from kioskledger.operators.calendar import date_bounds
 from kioskledger.operators.counts import daily_earned
 from kioskledger.operators.increments import as_insertions, ledger_changes, restated_ledger
-from kioskledger.operators.ledger import daily_ledger
+from kioskledger.operators.joins import broadcast_if_small
 from kioskledger.schemas import MACHINE_DAY
 from kioskledger.storage.scratch import materialize
 from kioskledger.storage.store import Draft, Snapshot, publishing
@@ -22,13 +24,12 @@ CHANGE_COLUMNS = [*MACHINE_DAY, "action", "old_earned", "old_payable", "earned",
 def merge_into_ledger(draft: Draft, tally: DataFrame, contract: Contract) -> DataFrame:
     """Add prints to the stored ``ledger``, and return the rows that changed.
 
-    Only months that receive late prints are rewritten; new days and new machines are appended.
-    Other rows are not settled again, so a changed contract calls for :func:`restate_ledger`.
+    Only those rows are written. The others are not settled again, so a changed contract calls for
+    :func:`restate_ledger`.
     """
     stored_months = draft.partitions("ledger")
     if not stored_months:
-        ledger = stored_layout(daily_ledger(tally, contract))
-        return as_insertions(draft.replace("ledger", ledger, "month").rows)
+        return as_insertions(store_ledger(draft, tally, contract))
 
     daily = materialize(daily_earned(tally, contract))
     first, last, months = daily.agg(
@@ -39,6 +40,8 @@ def merge_into_ledger(draft: Draft, tally: DataFrame, contract: Contract) -> Dat
 
     ends = draft.read("ledger", {stored_months[0], stored_months[-1]})
     start, end = date_bounds(ends).first()
+    touched = broadcast_if_small(daily.select(*MACHINE_DAY))
+    nearby = draft.read("ledger", months).where(F.col("day").between(first, last))
     changes = materialize(
         ledger_changes(
             daily,
@@ -46,26 +49,31 @@ def merge_into_ledger(draft: Draft, tally: DataFrame, contract: Contract) -> Dat
             period=(min(first, start), max(last, end)),
             stored_period=(start, end),
             stored_machines=ends.where(F.col("day") == end),
-            stored_rows=draft.read("ledger", months).where(F.col("day").between(first, last)),
+            stored_rows=nearby.join(touched, MACHINE_DAY, "left_semi"),
         )
     )
-    draft.upsert("ledger", stored_layout(changes), MACHINE_DAY, "month", partitions=months)
+    draft.upsert("ledger", stored_layout(changes), MACHINE_DAY, "month")
     return changes
 
 
-def refresh_ledger(files: DataFrame, contract: Contract, output: str) -> Snapshot:
+def refresh_ledger(
+    files: DataFrame, contract: Contract, output: str, lenient: bool = False
+) -> Snapshot:
     """Merge the exports not loaded yet into the stored ledger, and list the run's ``changes``.
 
     The ledger, the list of loaded files and the quarantine are committed together, so a run that
     stops can simply be started again. ``warnings`` covers the exports of this run.
     """
     with publishing(files.sparkSession, output) as draft:
-        intake = count_exports(claim_new_files(draft, files), contract.terms)
+        claim = Claim(draft, files)
+        counts, rejects, outcomes = count_exports(claim.files, contract.terms, lenient)
+        found = claim.findings, export_findings(outcomes), settlement_findings(counts, contract)
         side_by_side(
             draft.spark,
-            lambda: _finish(draft, merge_into_ledger(draft, intake.counts, contract)),
-            lambda: draft.append("quarantine", intake.rejects),
-            lambda: store_warnings(draft, intake.counts, contract),
+            lambda: _finish(draft, merge_into_ledger(draft, counts, contract)),
+            lambda: draft.append("quarantine", rejects),
+            lambda: claim.record(outcomes),
+            lambda: store_warnings(draft, *found),
         )
     return draft
 
@@ -78,12 +86,12 @@ def restate_ledger(contract: Contract, output: str) -> Snapshot:
             {"action": F.lit("updated"), "old_earned": F.col("earned")}
         )
         draft.replace("ledger", stored_layout(restated), "month")
-        _finish(draft, changes)
+        _finish(draft, changes, restated=True)
     return draft
 
 
-def _finish(draft: Draft, changes: DataFrame) -> None:
+def _finish(draft: Draft, changes: DataFrame, restated: bool = False) -> None:
     """List a run's changes, and keep any statements in the folder in step with its ledger."""
-    draft.replace("changes", changes.select(*CHANGE_COLUMNS))
-    if "statements" in draft:
+    listed = draft.replace("changes", changes.select(*CHANGE_COLUMNS)).rows
+    if "statements" in draft and (restated or not listed.isEmpty()):
         store_statements(draft, draft.read("ledger"))

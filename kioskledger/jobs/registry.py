@@ -1,5 +1,7 @@
 """Keep the machine registry as a table, with its history, and draft one from the log."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from kioskledger.operators.cleaning import counted_prints
@@ -19,11 +21,15 @@ from kioskledger.storage.scratch import materialize
 from kioskledger.storage.store import Draft, Snapshot, publishing
 from kioskledger.terms import STANDING_TERMS, Terms
 
+logger = logging.getLogger(__name__)
+
 
 def readable_records(draft: Draft, documents: DataFrame) -> DataFrame:
     """The records of the readable documents; the others go to ``skipped_documents``, once each."""
     parsed = materialize(parse_documents(documents))
-    draft.upsert("skipped_documents", skipped_documents(parsed), keys=["version_id"])
+    skipped = draft.upsert("skipped_documents", skipped_documents(parsed), keys=["version_id"])
+    if not skipped.isEmpty():
+        logger.warning("some registry documents are unreadable; see skipped_documents")
     return registry_records(parsed)
 
 

@@ -4,13 +4,12 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from kioskledger.functions.dates import month_of
 from kioskledger.jobs.concurrency import side_by_side
+from kioskledger.jobs.findings import settlement_findings, store_warnings
 from kioskledger.operators.cleaning import issued_between
-from kioskledger.operators.counts import daily_counts, tally_prints, unrated_types
-from kioskledger.operators.deployment import malformed_dates
+from kioskledger.operators.counts import daily_counts, tally_prints
 from kioskledger.operators.ledger import daily_ledger, narrow_layout
 from kioskledger.operators.statements import fleet_total, machine_statements, summary_sheet
 from kioskledger.sinks.csv_files import write_ledger_csv, write_statements, write_summary
@@ -26,35 +25,12 @@ def stored_layout(ledger: DataFrame) -> DataFrame:
     return narrow_layout(ledger).withColumn("month", month_of("day"))
 
 
-def store_warnings(draft: Draft, counts: DataFrame, contract: Contract) -> None:
-    """Store and log what lowers the payment without failing: unrated types and malformed dates."""
-    types = unrated_types(counts, contract.rates).select(
-        F.lit("unrated_type").alias("kind"),
-        F.col("doc_type").alias("subject"),
-        F.to_json(F.struct("prints", "first_day", "last_day")).alias("detail"),
-    )
-    dates = malformed_dates(contract.registry, contract.terms.category).select(
-        F.lit("malformed_date").alias("kind"),
-        F.col("location").alias("subject"),
-        F.to_json(F.struct("deploy_raw", "remove_raw")).alias("detail"),
-    )
-    stored = draft.replace("warnings", types.unionByName(dates)).rows
-    draft.notes["warnings"] = dict(stored.groupBy("kind").count().collect())
-    for kind, count in draft.notes["warnings"].items():
-        logger.warning("%d finding(s) of kind %s, listed in the warnings table", count, kind)
-
-
 def store_ledger(
     draft: Draft, counts: DataFrame, contract: Contract, period: tuple[date, date] | None = None
 ) -> DataFrame:
-    """Store the ledger of some daily counts by month, with its warnings, and return it."""
+    """Store the ledger of some daily counts by month, and return it."""
     ledger = stored_layout(daily_ledger(counts, contract, period))
-    written, _ = side_by_side(
-        draft.spark,
-        lambda: draft.replace("ledger", ledger, "month"),
-        lambda: store_warnings(draft, counts, contract),
-    )
-    return written.rows
+    return draft.replace("ledger", ledger, "month").rows
 
 
 def announce_total(total: Row) -> None:
@@ -93,7 +69,11 @@ def publish_ledger(
         log = log.where(issued_between(*period))
     counts = materialize(daily_counts(tally_prints(log, contract.terms)))
     with publishing(log.sparkSession, output, afresh=True) as draft:
-        ledger = store_ledger(draft, counts, contract, period)
+        ledger, _ = side_by_side(
+            draft.spark,
+            lambda: store_ledger(draft, counts, contract, period),
+            lambda: store_warnings(draft, settlement_findings(counts, contract)),
+        )
         if with_statements:
             store_statements(draft, ledger)
     return draft

@@ -1,19 +1,19 @@
 """The wide ledger as the Arabic report shows it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kioskledger.functions.dates import day_count, month_of
-from kioskledger.functions.html import html_page, html_row
+from kioskledger.functions.html import PAGE_END, html_row, page_start
 from kioskledger.functions.labels import localize
 from kioskledger.operators.ledger import WIDE_COLUMNS, form_timelines, settle_forms
 from kioskledger.operators.ordering import with_position
-from kioskledger.operators.partitioning import spread
 from kioskledger.operators.timelines import printing_days
-from kioskledger.storage.scratch import materialize_as_table
 from kioskledger.terms import Contract
 from kioskledger.vocabulary import DAY_STATUS_LABELS, MACHINE_STATUS_LABELS, REPORT_TITLES
 
+PAGE = ["location", "month"]
+
 
 def with_arabic_statuses(ledger: DataFrame) -> DataFrame:
     """Replace the day and machine statuses by their Arabic wording."""
@@ -39,32 +39,33 @@ def report_rows(tally: DataFrame, contract: Contract) -> DataFrame:
     return ledger.select(position.alias("position"), *WIDE_COLUMNS)
 
 
-def with_sheet_numbers(wide: DataFrame, codes_per_page: int) -> DataFrame:
-    """Deal the machines of a crowded location out to numbered sheets; ``sheet`` is else null.
+def html_lines(wide: DataFrame) -> DataFrame:
+    """Each row of the wide ledger as table ``markup``, rendered where it lies, with its ``PAGE``."""
+    markup = html_row(*map(F.col, WIDE_COLUMNS)).alias("markup")
+    month = month_of("day").alias("month")
+    return with_arabic_statuses(wide).select("location", month, "day", "machine_code", markup)
 
-    A blank or default site name can gather a large part of the fleet, which fits no single page.
-    """
-    sheets = F.ceil(F.count_distinct("machine_code") / codes_per_page).alias("sheets")
-    crowded = materialize_as_table(wide.groupBy("location").agg(sheets).where("sheets > 1"))
-    sheet = F.pmod(F.xxhash64("machine_code"), "sheets") + 1
-    return wide.join(crowded, "location", "left").withColumn("sheet", sheet).drop("sheets")
+
+def report_page_start() -> Column:
+    """What stands before the lines on the page of a row's location and month."""
+    title = F.concat_ws(" ", "location", F.date_format("month", "yyyy-MM"))
+    return page_start(title, REPORT_TITLES.values())
 
 
-def html_statements(wide: DataFrame) -> DataFrame:
-    """One printable page of the wide ledger per location and month, in order of day and code.
+def html_statements(lines: DataFrame) -> DataFrame:
+    """Join :func:`html_lines` into one value per page, in order of day and code.
 
-    A page has at most 31 lines for each code seen at its location, however much was printed.
-    After :func:`with_sheet_numbers`, each ``sheet`` of a location is a page of its own.
+    Each day of a location is joined by a task of its own, which leaves at most 31 pieces for the
+    page's task. The files of the report are written without ever holding a page.
     """
-    page = ["location", "month", *{"sheet"}.intersection(wide.columns)]
-    markup = html_row(*map(F.col, WIDE_COLUMNS))
-    lines = F.sort_array(F.collect_list(F.struct("day", "machine_code", "markup")))
-    by_page = spread(wide.withColumn("month", month_of("day")), *page)
-    pages = (
-        with_arabic_statuses(by_page)
-        .withColumn("markup", markup)
-        .groupBy(*page)
-        .agg(F.count("*").alias("n_rows"), F.array_join(lines["markup"], "").alias("table_rows"))
+
+    def joined(order: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct(order, "markup")))["markup"], "")
+
+    days = lines.groupBy(*PAGE, "day").agg(
+        F.count("*").alias("n_rows"), joined("machine_code").alias("markup")
     )
-    title = F.concat_ws(" ", "location", F.date_format("month", "yyyy-MM"))
-    return pages.withColumn("html", html_page(title, REPORT_TITLES.values(), F.col("table_rows")))
+    pages = days.groupBy(*PAGE).agg(
+        F.sum("n_rows").alias("n_rows"), joined("day").alias("table_rows")
+    )
+    return pages.withColumn("html", F.concat(report_page_start(), "table_rows", F.lit(PAGE_END)))

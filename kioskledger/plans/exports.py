@@ -26,7 +26,8 @@ def ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived inbox to a folder, and load its good records into one typed table."""
     work = scratch_folder(spark, "ingest")
     restore_inbox(table(spark, data_dir, "export_files"), f"{work}/inbox")
-    return load_exports(read_inbox(spark, f"{work}/inbox"), f"{work}/output").read("records")
+    loaded = load_exports(read_inbox(spark, f"{work}/inbox"), f"{work}/output")
+    return loaded.read("records").drop("load")
 
 
 def export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

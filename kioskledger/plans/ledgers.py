@@ -114,10 +114,10 @@ def arabic_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the wide ledger as right-to-left HTML, one page per location and month."""
-    pages = report.html_statements(materialize(wide_ledger(spark, data_dir)))
+    lines = materialize(report.html_lines(wide_ledger(spark, data_dir)))
     with publishing(spark, scratch_folder(spark, "report")) as draft:
-        write_html_pages(pages, draft.new_folder("report"))
-    return pages
+        write_html_pages(lines, draft.new_folder("report"))
+    return report.html_statements(lines)
 
 
 def ledger_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

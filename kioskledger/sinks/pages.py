@@ -5,10 +5,13 @@ from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kioskledger.functions.html import PAGE_END
 from kioskledger.functions.labels import file_stem
+from kioskledger.operators.partitioning import spread
+from kioskledger.operators.report import PAGE, report_page_start
 from kioskledger.storage.files import write_files
 
 # Executors receive this module's functions with their tasks and need no copy of the package.
@@ -25,16 +28,24 @@ def typeset_pdf(html: str) -> bytes:
 
 
 def _as_files(pages: DataFrame, content: Column, extension: str) -> DataFrame:
-    """Place each page below its month, named after its location and any sheet number."""
-    sheet = [F.col("sheet").cast("string")] if "sheet" in pages.columns else []
-    name = F.concat_ws(".", file_stem(F.col("location")), *sheet, F.lit(extension))
-    path = F.concat_ws("/", F.date_format("month", "yyyy-MM"), name)
+    """Place each page below its month, named after its location."""
+    month, stem = F.date_format("month", "yyyy-MM"), file_stem(F.col("location"))
+    path = F.concat(month, F.lit("/"), stem, F.lit(f".{extension}"))
     return pages.select(path.alias("path"), content.alias("content"))
 
 
-def write_html_pages(pages: DataFrame, folder: str) -> int:
-    """Write each page as a UTF-8 file of its own; return their number."""
-    return write_files(_as_files(pages, F.col("html"), "html"), folder)
+def write_html_pages(lines: DataFrame, folder: str) -> int:
+    """Write rendered lines as one UTF-8 file per location and month; return the number of files.
+
+    The lines are sorted by Spark, which may spill, and streamed into their file, so a page can be
+    of any length.
+    """
+    in_order = Window.partitionBy(*PAGE).orderBy("day", "machine_code")
+    opening = F.when(F.lag("day").over(in_order).isNull(), report_page_start())
+    closing = F.when(F.lead("day").over(in_order).isNull(), PAGE_END)
+    framed = spread(lines, *PAGE).withColumn("markup", F.concat_ws("", opening, "markup", closing))
+    ordered = framed.sortWithinPartitions(*PAGE, "day", "machine_code")
+    return write_files(_as_files(ordered, F.col("markup"), "html"), folder)
 
 
 def write_pdf_pages(pages: DataFrame, folder: str, typeset: Typesetter = typeset_pdf) -> int:

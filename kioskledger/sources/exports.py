@@ -8,11 +8,13 @@ reason. It is all built-in expressions over one row per file, without Python.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kioskledger.functions.dates import parse_issued_at
+from kioskledger.functions.dates import parse_issued_at, parse_loose_time
 from kioskledger.operators.partitioning import spread
+from kioskledger.schemas import PRINT_KEYS
 from kioskledger.vocabulary import SHEET_HEADERS
 
 REJECT_COLUMNS = ["file_id", "record_no", "path", "reason", "bad_value"]
+RECORD_COLUMNS = ["file_id", "record_no", *SHEET_HEADERS]
 LARGE_FILE_BYTES = 4 * 2**20
 
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
@@ -100,42 +102,72 @@ def export_inventory(files: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_records(files: DataFrame) -> DataFrame:
+def _places(lenient: bool) -> Column:
+    """Where each sheet column stands in a file's ``header``, or -1."""
+    complete = F.array_size("header") == len(SHEET_HEADERS)
+    places = []
+    for own_place, text in enumerate(SHEET_HEADERS.values()):
+        place = F.array_position("header", text).cast("int") - 1
+        if lenient:
+            cell = F.get("header", own_place)
+            bound = cell.isin(*SHEET_HEADERS.values()) & (
+                F.array_position("header", cell) == own_place + 1
+            )
+            place = F.when((place < 0) & complete & ~bound, own_place).otherwise(place)
+        places.append(place)
+    return F.array(*places)
+
+
+def _numbered_records(files: DataFrame, lenient: bool) -> DataFrame:
     """One row per record after a header, and one with ``record_no`` 0 per unreadable file."""
     readable = F.col("problem").isNull()
-    places = [F.array_position("header", text).cast("int") - 1 for text in SHEET_HEADERS.values()]
     bound = _sheets(files.where(is_export(F.col("path")))).select(
         "file_id",
         "path",
         "problem",
-        file_size(files).alias("bytes"),
         F.when(~readable, F.col("content")).alias("content"),
         F.array_size("header").alias("width"),
-        F.array(*places).alias("places"),
+        _places(lenient).alias("places"),
         F.when(readable, F.col("records")).otherwise(F.array(F.lit(""))).alias("records"),
     )
-    numbered = bound.select("*", F.posexplode_outer("records").alias("record_no", "record"))
+    place_of = {name: F.get("places", index) for index, name in enumerate(SHEET_HEADERS)}
+    lacking = [F.when(place_of[name] < 0, name) for name in (*PRINT_KEYS, "print_status")]
+    checked = bound.withColumn("lacking", F.concat_ws(",", *lacking))
+    numbered = checked.select("*", F.posexplode_outer("records").alias("record_no", "record"))
     return numbered.drop("records").where(~readable | (F.col("record_no") > 0))
 
 
-def decode_exports(files: DataFrame, large_file: int = LARGE_FILE_BYTES) -> DataFrame:
+def _shared_out_records(files: DataFrame, lenient: bool) -> DataFrame:
+    """Since a quoted cell may hold line breaks, one task has to cut a file into records.
+
+    Where a listing tells the large files apart without opening any, their records are then shared
+    out for the rest of the work. Either way, each file is read once.
+    """
+    if "length" not in files.columns:
+        return _numbered_records(files, lenient)
+    is_large = F.col("length") > LARGE_FILE_BYTES
+    large = spread(_numbered_records(files.where(is_large), lenient), "file_id", "record_no")
+    return _numbered_records(files.where(~is_large), lenient).unionByName(large)
+
+
+def decode_exports(files: DataFrame, lenient: bool = False) -> DataFrame:
     """Judge every record of the exports among ``files``.
 
     ``reason`` is null for a good record, which has the ten typed sheet columns. A bad record or
-    an unreadable file has the first reason that applies, and its ``raw`` bytes.
+    an unreadable file has the first reason that applies, and its ``raw`` bytes. ``lacking`` names
+    the columns that decide the pay and that the record's file does not have.
 
-    Since a quoted cell may hold line breaks, one task has to cut a file into records. Those of a
-    file above ``large_file`` bytes are then shared out for the rest; no others are shuffled.
+    ``lenient`` also reads the sheets of other kiosk software: in a header of ten cells, a column
+    that is not found by name is bound by its place, and times may have more forms.
     """
-    numbered, is_large = _numbered_records(files), F.col("bytes") > large_file
-    shared_out = spread(numbered.where(is_large), "file_id", "record_no")
-    records = numbered.where(~is_large).unionByName(shared_out)
+    records = _shared_out_records(files, lenient)
     split = records.withColumn("cells", _once(_cells(F.col("record"))))
     texts = {
         name: F.nullif(F.get("cells", F.get("places", index)), F.lit(""))
         for index, name in enumerate(SHEET_HEADERS)
     }
-    typed = {name: parse(F.col(name)) for name, parse in _PARSERS.items()}
+    parsers = _PARSERS | ({"issued_at": parse_loose_time} if lenient else {})
+    typed = {name: parse(F.col(name)) for name, parse in parsers.items()}
     unparsed = {f"bad_{name}": F.when(typed[name].isNull(), F.col(name)) for name in typed}
 
     misshapen = F.coalesce("problem", F.when(F.array_size("cells") != F.col("width"), "cell_count"))
@@ -146,6 +178,7 @@ def decode_exports(files: DataFrame, large_file: int = LARGE_FILE_BYTES) -> Data
         "file_id",
         F.col("record_no").cast("bigint"),
         "path",
+        "lacking",
         reason.alias("reason"),
         F.when(F.isnull("misshapen"), F.coalesce(*unparsed)).alias("bad_value"),
         F.when(reason.isNotNull(), raw).alias("raw"),
@@ -155,7 +188,7 @@ def decode_exports(files: DataFrame, large_file: int = LARGE_FILE_BYTES) -> Data
 
 def good_records(decoded: DataFrame) -> DataFrame:
     """The typed records, cancelled, test and repeated ones included."""
-    return decoded.where(F.col("reason").isNull()).select("file_id", "record_no", *SHEET_HEADERS)
+    return decoded.where(F.col("reason").isNull()).select(*RECORD_COLUMNS)
 
 
 def rejects(decoded: DataFrame) -> DataFrame:

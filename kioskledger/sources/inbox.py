@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kioskledger.sources.exports import is_export
-from kioskledger.storage.files import read_files, stream_files, write_files
+from kioskledger.storage.files import FolderStream, read_file, read_files, stream_files, write_files
+from kioskledger.storage.folders import Folder
 
+_LONGEST_NAME_BYTES = 255
+_ARCHIVE_PREFIX = r"\Aid=(-?\d+),"
 _SAVED_AT_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]"
 _VERSION_NAME = r"\A(\d{8}T\d{6}(?:\.\d{1,6})?)_(-?\d+)\.json\z"
 
@@ -17,32 +20,40 @@ def _identifier(digits: Column, path: Column) -> Column:
 
 
 def _with_file_id(files: DataFrame) -> DataFrame:
-    digits = F.regexp_extract("path", r"\A(-?\d+)\.xls\z", 1)
-    return files.select(_identifier(digits, F.col("path")).alias("file_id"), *files.columns)
+    archived = F.nullif(F.regexp_extract("path", _ARCHIVE_PREFIX, 1), F.lit(""))
+    digits = F.coalesce(archived, F.regexp_extract("path", r"\A(-?\d+)\.xls\z", 1))
+    numbered = files.select(_identifier(digits, F.col("path")).alias("file_id"), *files.columns)
+    return numbered.withColumn("path", F.regexp_replace("path", _ARCHIVE_PREFIX, ""))
 
 
 def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
     """All files in an inbox, with the columns of the ``export_files`` table.
 
-    A file called ``1234.xls`` keeps that number as its ``file_id``; other names are hashed.
+    A file called ``1234.xls`` keeps that number as its ``file_id``; other names are hashed. One
+    that :func:`restore_inbox` has called ``id=1234,name.xls`` gets back that id and that name.
     """
     return _with_file_id(read_files(spark, folder))
 
 
-def stream_inbox(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files of an inbox as they arrive. They must be moved in whole, not written in place."""
-    return _with_file_id(stream_files(spark, folder, files_per_batch))
+def stream_inbox(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> FolderStream:
+    """The files of an inbox as they arrive. They must be moved in whole, each under a new name."""
+    return stream_files(spark, folder, files_per_batch).transform(_with_file_id)
 
 
-def read_registry_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.json`` documents in a folder, with the columns of the ``registry_files`` table.
+def read_registry_folder(spark: SparkSession, path: str) -> DataFrame:
+    """A folder's ``*.json`` documents, or one named file, as rows of ``registry_files``.
 
     A file called ``20240302T114818_17.json`` is version 17, saved at that time. Any other
     file is dated by its modification time. ``body`` is null if the file is not UTF-8.
     """
     stamp, digits = (F.regexp_extract("path", _VERSION_NAME, group) for group in (1, 2))
     named_time = F.to_timestamp_ntz(F.nullif(stamp, F.lit("")), F.lit(_SAVED_AT_FORMAT))
-    documents = read_files(spark, folder).where(F.col("path").rlike(r"\A[^./][^/]*\.json\z"))
+    if Folder(spark, path).is_file():
+        documents = read_file(spark, path)
+    else:
+        documents = read_files(spark, path).where(F.col("path").rlike(r"\A[^./][^/]*\.json\z"))
     return documents.select(
         _identifier(digits, F.col("path")).alias("version_id"),
         F.coalesce(named_time, F.col("modified_at").cast("timestamp_ntz")).alias("saved_at"),
@@ -52,8 +63,15 @@ def read_registry_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restore_inbox(export_files: DataFrame, folder: str) -> int:
-    """Lay archived exports out as an inbox again, named by their ids, to replay a run."""
-    name = F.concat(F.col("file_id").cast("string"), F.lit(".xls"))
+    """Lay archived exports out as an inbox again, to replay a run.
+
+    Each name starts with the file's id, since paths may repeat. If it then exceeds what a file
+    system allows, only the end of the path is kept.
+    """
+    whole, end = (
+        F.format_string("id=%d,%s", "file_id", path) for path in ("path", F.right("path", F.lit(50)))
+    )
+    name = F.when(F.octet_length(whole) <= _LONGEST_NAME_BYTES, whole).otherwise(end)
     exports = export_files.where(is_export(F.col("path")))
     return write_files(exports.select(name.alias("path"), "content"), folder)
 

@@ -6,10 +6,12 @@ from datetime import date
 from decimal import Decimal
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kioskledger.schemas import PUBLIC_HOLIDAYS, RATE_CARD, TABLES, require_columns
 from kioskledger.storage.files import file_stream_reader
+from kioskledger.storage.folders import Folder
 from kioskledger.terms import STANDING_HOLIDAYS, STANDING_RATES, STANDING_TERMS, Contract, Terms
 
 
@@ -33,8 +35,19 @@ class Tables:
         stored = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
         return require_columns(stored, TABLES[name], name).select(*TABLES[name].names)
 
+    def check_present(self, *names: str) -> None:
+        """Make sure of the columns of those tables that have any file yet."""
+        for name in names:
+            try:
+                if f"{name}.parquet" in Folder(self.spark, self.folder):
+                    self.checked(name)
+            except AnalysisException as error:
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream that picks up files as they are added to it."""
+        """A checked table as a stream that picks up files as they are added to it."""
+        self.check_present(name)
         reader = file_stream_reader(self.spark, files_per_batch).schema(TABLES[name])
         # A pattern, unlike a plain path, may name a single file as well as a folder.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")

@@ -1,26 +1,51 @@
 """Whole files as rows, and rows as whole files with names of their own."""
 
+import os
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 from posixpath import dirname
+from typing import NamedTuple
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from kioskledger.operators.partitioning import spread
 from kioskledger.storage.folders import Folder
+from kioskledger.storage.scratch import materialize
 
 # Executors receive this module's functions with their tasks and need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BYTES_PER_BATCH = 2**40
 
-_HIDDEN_PATH = r"(\A|/)[._]"
+# Spark's readers skip names that start with a dot or an underscore, and fail on a colon.
+_AWKWARD_PATH = r"(\A|/)[._]|:"
+_LISTING = pa.schema(
+    {"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "length": pa.int64()}
+)
+
+
+class FolderStream(NamedTuple):
+    """A folder's files as a stream, and a way to read those that Spark's stream cannot see.
+
+    The stream has a batch at every trigger, so that a job gets the chance to look for the others.
+    """
+
+    files: DataFrame
+    passed_over: Callable[[], DataFrame]
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "FolderStream":
+        """Apply a step to the files of both kinds."""
+        return FolderStream(step(self.files), lambda: step(self.passed_over()))
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -35,23 +60,29 @@ def _scan(reader: DataFrameReader | DataStreamReader, uri: str) -> DataFrame:
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", True)
         .load(uri)
-        .where(F.col("length") > 0)
+        .where((F.col("length") > 0) & ~F.col("_metadata.file_name").contains(":"))
         .select(
             F.substr("path", F.lit(len(uri) + 2)).alias("path"),
             F.col("modificationTime").alias("modified_at"),
             "length",
             "content",
         )
-        .where(~F.col("path").rlike(_HIDDEN_PATH))
+        .where(~F.col("path").rlike(_AWKWARD_PATH))
     )
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder's files: relative ``path``, ``modified_at``, ``length`` and ``content``."""
     uri = Folder(spark, folder).uri
-    scanned = _scan(spark.read, uri)
-    passed_over = _files_spark_passes_over(spark, uri)
-    return scanned if passed_over is None else scanned.unionByName(passed_over)
+    scanned, passed_over = _scan(spark.read, uri), _files_spark_passes_over(spark, uri)
+    return scanned.unionByName(passed_over)
+
+
+def read_file(spark: SparkSession, path: str) -> DataFrame:
+    """One file of any name, as a row of :func:`read_files`."""
+    system, location = _locate(Folder(spark, path).uri)
+    listing = pa.Table.from_batches([_listing([system.get_file_info(location)])])
+    return _with_content(spark.createDataFrame(listing), system, dirname(location))
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -62,20 +93,47 @@ def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> Data
     return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
-def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """:func:`read_files` as a stream, which cannot see empty files or names like ``_*``."""
-    return _scan(file_stream_reader(spark, files_per_batch), Folder(spark, folder).uri)
+def stream_files(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> FolderStream:
+    """:func:`read_files` for files that keep arriving."""
+    uri = Folder(spark, folder).uri
+    files = _scan(file_stream_reader(spark, files_per_batch), uri)
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    no_files = ticks.where(F.col("value") < 0).select(F.col("value").alias("length"))
+    ticking = files.unionByName(no_files, allowMissingColumns=True)
+    return FolderStream(ticking, lambda: _files_spark_passes_over(spark, uri))
 
 
-def _files_spark_passes_over(spark: SparkSession, uri: str) -> DataFrame | None:
-    """The empty files and those named ``.*`` or ``_*``, which Spark's readers leave out."""
+def _files_spark_passes_over(spark: SparkSession, uri: str) -> DataFrame:
+    """The empty and the awkwardly named files directly in a folder, which a task looks for."""
     system, root = _locate(uri)
-    listed = system.get_file_info(fs.FileSelector(root, recursive=True))
-    files = ((entry.path[len(root) + 1 :], entry) for entry in listed if entry.is_file)
-    found = {path: file for path, file in files if not file.size or re.search(_HIDDEN_PATH, path)}
-    if not found:
-        return None
 
+    def search(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = (entry for entry in _entries(system, root) if entry.is_file)
+        found = (file for file in files if not file.size or re.search(_AWKWARD_PATH, file.base_name))
+        return map(_listing, batched(found, 10_000))
+
+    columns = "path string, modified_at timestamp, length bigint"
+    listing = materialize(spark.range(1, numPartitions=1).mapInArrow(search, columns))
+    count, size = listing.agg(F.count("*"), F.sum("length")).first()
+    if size:
+        return _with_content(spread(listing, "path"), system, root)
+    return listing.where(F.lit(count > 0)).withColumn("content", F.lit(b""))
+
+
+def _entries(system: fs.FileSystem, root: str) -> Iterator[fs.FileInfo]:
+    if isinstance(system, fs.LocalFileSystem):
+        return (system.get_file_info(entry.path) for entry in os.scandir(root))
+    return iter(system.get_file_info(fs.FileSelector(root)))
+
+
+def _listing(files: list[fs.FileInfo]) -> pa.RecordBatch:
+    columns = zip(*[(file.base_name, file.mtime, file.size) for file in files])
+    return pa.record_batch(list(columns), schema=_LISTING)
+
+
+def _with_content(listing: DataFrame, system: fs.FileSystem, root: str) -> DataFrame:
     def read(path: str) -> bytes:
         with system.open_input_file(f"{root}/{path}") as file:
             return file.read()
@@ -84,18 +142,15 @@ def _files_spark_passes_over(spark: SparkSession, uri: str) -> DataFrame | None:
     def content_of(paths: pa.Array) -> pa.Array:
         return pa.array(map(read, paths.to_pylist()), pa.binary())
 
-    lengths = [file.size for file in found.values()]
-    times = pa.array([file.mtime for file in found.values()], pa.timestamp("us", "UTC"))
-    listing = pa.table({"path": list(found), "modified_at": times, "length": lengths})
-    content = content_of("path") if any(lengths) else F.lit(b"")
-    return spark.createDataFrame(listing).withColumn("content", content)
+    return listing.withColumn("content", content_of("path"))
 
 
 def write_files(files: DataFrame, folder: str) -> int:
     """Write each row's ``content`` to its ``path`` in an empty folder, and count the files.
 
-    Executors write the files, each under a draft name first, so a task that is lost or run twice
-    leaves no partial file under a final name.
+    Consecutive rows of a partition with the same path are the pieces of one file, which is never
+    held whole. Executors write the files, each under a draft name first, so a task that is lost or
+    run twice leaves no partial file under a final name.
     """
     system, root = _locate(Folder(files.sparkSession, folder).uri)
     system.create_dir(root)
@@ -103,17 +158,26 @@ def write_files(files: DataFrame, folder: str) -> int:
         raise FileExistsError(f"{folder} is not empty")
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                if ".." in path.split("/"):
-                    raise ValueError(f"{path!r} leads out of the output folder")
-                target = f"{root}/{path}"
-                draft = f"{dirname(target)}/.{uuid4().hex}.tmp"
-                system.create_dir(dirname(target))
-                with system.open_output_stream(draft, compression=None) as file:
+        saved = 0
+        for saved, (path, pieces) in enumerate(groupby(_pieces(batches), itemgetter(0)), 1):
+            if ".." in path.split("/"):
+                raise ValueError(f"{path!r} leads out of the output folder")
+            target = f"{root}/{path}"
+            draft = f"{dirname(target)}/.{uuid4().hex}.tmp"
+            system.create_dir(dirname(target))
+            with system.open_output_stream(draft, compression=None) as file:
+                for _, content in pieces:
                     file.write(content.as_buffer())
-                system.move(draft, target)
-            yield batch.select(["path"])
+            system.move(draft, target)
+        yield pa.record_batch({"saved": [saved]})
 
     named = files.select("path", F.col("content").cast("binary"))
-    return named.mapInArrow(save, "path string").count()
+    return named.mapInArrow(save, "saved bigint").agg(F.sum("saved")).first()[0] or 0
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Scalar]]:
+    """Each run of rows with one path within a batch, as that path and their joined content."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch["path"])
+        contents = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["content"])
+        yield from zip(runs.values.to_pylist(), pc.binary_join(contents, b""))

@@ -48,6 +48,17 @@ class Folder:
             self._system.delete(draft, False)
             raise FileExistsError(f"{self.uri}/{name}")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another place below this folder."""
+        target = self._as_path(self._path, new_name)
+        self._system.mkdirs(target.getParent())
+        if not self._system.rename(self._as_path(self._path, name), target):
+            raise OSError(f"{self.uri}/{name} could not be moved to {new_name}")
+
+    def is_file(self) -> bool:
+        """Whether the path names a single file instead."""
+        return self._system.isFile(self._path)
+
     def temporary_child(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that is removed when the application ends."""
         child = self._as_path(self._path, f"{prefix}-{uuid4().hex}")

@@ -37,11 +37,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_as_table(df: DataFrame) -> DataFrame:
+def materialize_as_table(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like :func:`materialize`, but through Parquet, so that later plans know the true size.
 
     Loops need this: a checkpoint inherits its plan's size estimate, which every join multiplies.
     """
     path = f"{scratch_folder(df.sparkSession, 'step')}/rows"
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)

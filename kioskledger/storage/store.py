@@ -4,23 +4,33 @@ Spark writes ordinary Parquet, CSV and text into new folders below ``versions/``
 a run adds a small JSON file to ``commits/`` that names the folders now in force. A run that stops
 before it leaves the previous output untouched, and nothing is ever overwritten or removed, so
 what was once paid stays on record.
+
+Changes to stored rows are written as small *revisions*, which override older rows of the same key
+when the table is read, until ``compact`` folds them in.
 """
 
 import json
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Collection, Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kioskledger.operators.joins import without_matches
 from kioskledger.storage.folders import Folder
 
+# So many small folders of one partition are merged into one, and so are so many merged ones.
+MERGED_AT_ONCE = 32
+
+# A folder's kind is the first letter if it holds revisions, and the second once for every merge.
+_REVISIONS, _MERGED = "r", "m"
+_NO_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Written(NamedTuple):
     """Rows that were just stored, read from their files, and the partitions they went to."""
@@ -36,7 +46,7 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    return folder.partition("/")[2].partition("=")[2]
 
 
 def _commit_name(version: int) -> str:
@@ -85,8 +95,29 @@ class Snapshot:
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or only some of its partitions."""
-        schema = StructType.fromJson(self._outputs[name]["schema"])
-        return self._scan(name, self._live(name, partitions), schema)
+        schema, folders = self._schema(name), self._live(name, partitions)
+        keys = self._outputs[name].get("keys")
+        if not keys:
+            return self._scan(name, folders, schema)
+
+        revisions = [folder for folder in folders if _REVISIONS in self._kind(name, folder)]
+        rows = self._scan_with_marks(name, [f for f in folders if f not in revisions])
+        if revisions:
+            revised = self._scan_with_marks(name, revisions)
+            age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_revision")))
+            latest = revised.withColumn("_revision", age).where(F.col("_revision") == 1)
+            rows = without_matches(rows, revised.select(*keys)).unionByName(latest)
+        return rows.where(F.col("_withdrawn").isNull()).select(*schema.names)
+
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._outputs[name]["schema"])
+
+    def _kind(self, name: str, folder: str) -> str:
+        return self._outputs[name].get("kinds", {}).get(folder, "")
+
+    def _scan_with_marks(self, name: str, folders: Sequence[str]) -> DataFrame:
+        schema = self._schema(name).add("_revision", "long").add("_withdrawn", "boolean")
+        return self._scan(name, folders, schema)
 
     def _live(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
         folders = self._outputs.get(name, {}).get("folders", [])
@@ -121,11 +152,29 @@ class Draft(Snapshot):
         partitions: Collection[str] | None = None,
     ) -> Written:
         """Store rows in place of a whole table, or of the named partitions only."""
-        return self._write(name, rows, partition_by, superseded=self._live(name, partitions))
+        superseded = self._live(name, partitions)
+        return self._adopt(name, self._write(name, rows, partition_by), rows, partition_by, superseded)
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Written:
         """Add rows to a table."""
-        return self._write(name, rows, partition_by, superseded=[])
+        return self.replace(name, rows, partition_by, partitions=[])
+
+    def append_divided(
+        self, rows: DataFrame, partition_by: str, columns: Mapping[str, Sequence[str]]
+    ) -> DataFrame:
+        """Add rows to two tables, named in ``columns``, by writing them once; return them as stored.
+
+        The first table gets the rows with a value in ``partition_by``, and the second the few others.
+        """
+        main, other = columns
+        added, set_aside = self._write(main, rows, partition_by), []
+        for folder in [folder for folder in added if _partition_of(folder) == _NO_PARTITION]:
+            added.remove(folder)
+            set_aside.append(self._unused_name())
+            Folder(self.spark, self._data).move(f"{main}/{folder}", f"{other}/{set_aside[-1]}")
+        self._adopt(main, added, rows.select(*columns[main]), partition_by)
+        self._adopt(other, set_aside, rows.select(*columns[other]), None)
+        return self._scan(main, added, rows.schema).union(self._scan(other, set_aside, rows.schema))
 
     def upsert(
         self,
@@ -133,67 +182,90 @@ class Draft(Snapshot):
         rows: DataFrame,
         keys: Sequence[str],
         partition_by: str | None = None,
-        partitions: Collection[str] | None = None,
-    ) -> Written:
-        """Add rows to a table in place of stored rows with the same keys.
+        withdrawn: DataFrame | None = None,
+    ) -> DataFrame:
+        """Put rows in place of all stored rows with the same keys, and return them as stored.
 
-        Only the partitions that receive rows are rewritten. A caller who knows that keys can
-        recur in fewer of them names those in ``partitions``.
+        Keys in ``withdrawn`` lose their rows even if they get no new ones. A key must stay in its
+        partition. Nothing is written but these rows and keys, however large the table is.
         """
-        earlier = self._live(name)
-        written = self.append(name, rows, partition_by)
-        if partition_by:
-            touched = written.partitions if partitions is None else partitions
-            earlier = [folder for folder in earlier if _partition_of(folder) in touched]
-        self._rewrite_without(name, earlier, written.rows.select(*keys))
-        return written
-
-    def retract(self, name: str, keys: DataFrame, partitions: Collection[str]) -> None:
-        """Leave out of some partitions of a table the rows that match ``keys`` in its columns."""
-        self._rewrite_without(name, self._live(name, partitions), keys)
+        occupied = self.partitions(name)
+        revision = self._outputs.get(name, {}).get("revision", 0) + 1
+        marked = rows.withColumn("_withdrawn", F.lit(None).cast("boolean"))
+        if withdrawn is not None:
+            notices = withdrawn.withColumn("_withdrawn", F.lit(True))
+            marked = marked.unionByName(notices, allowMissingColumns=True)
+        numbered = marked.withColumn("_revision", F.lit(revision).cast("bigint"))
+        added = self._write(name, numbered, partition_by)
+
+        self._adopt(name, added, rows, partition_by)
+        self._outputs[name] |= {"keys": list(keys), "revision": revision}
+        self._set_kind(name, [f for f in added if _partition_of(f) in occupied], _REVISIONS)
+        stored = self._scan_with_marks(name, added)
+        return stored.where(F.col("_withdrawn").isNull()).select(*rows.columns)
 
     def compact(self, name: str) -> None:
-        """Merge the files of each partition of a table that several writes have filled."""
+        """Rewrite each partition of a table that several writes have filled, revisions folded in."""
         column = self._outputs[name].get("partition_by")
-        writes = Counter(_partition_of(folder) if column else None for folder in self._live(name))
+        writes = Counter(map(_partition_of, self._live(name)))
         scattered = [partition for partition, count in writes.items() if count > 1]
-        if scattered and column:
-            rows = self.read(name, scattered).hint("rebalance", column)
+        if scattered:
+            rows = self.read(name, scattered).hint("rebalance", *filter(None, [column]))
             self.replace(name, rows, column, scattered)
-        elif scattered:
-            self.replace(name, self.read(name).hint("rebalance"))
 
     def commit(self) -> None:
         """Put the draft in force. Fails if another run has committed since it was opened."""
+        self._merge_small_folders()
         commit = {"outputs": self._outputs, "notes": self.notes}
         self._commits.create_text(_commit_name(self.version + 1), json.dumps(commit, default=str))
         self.version += 1
 
+    def _merge_small_folders(self) -> None:
+        """Keep the number of folders logarithmic in the number of writes, and so each row's copies."""
+        alike = defaultdict(list)
+        for name in self:
+            for folder in self._live(name):
+                alike[name, _partition_of(folder), self._kind(name, folder)].append(folder)
+        for (name, _, kind), folders in alike.items():
+            if len(folders) >= MERGED_AT_ONCE:
+                column, rows = self._outputs[name]["partition_by"], self.read(name, partitions=[])
+                merged = self._scan_with_marks(name, folders).hint("rebalance")
+                added = self._write(name, merged, column)
+                self._adopt(name, added, rows, column, superseded=folders)
+                self._set_kind(name, added, kind + _MERGED)
+
     def _unused_name(self) -> str:
         return f"write=v{self.version + 1}-{uuid4().hex[:12]}"
 
-    def _rewrite_without(self, name: str, folders: list[str], keys: DataFrame) -> None:
-        if folders:
-            table = self._outputs[name]
-            stored = self._scan(name, folders, StructType.fromJson(table["schema"]))
-            self._write(name, without_matches(stored, keys), table["partition_by"], folders)
+    def _set_kind(self, name: str, folders: list[str], kind: str) -> None:
+        self._outputs[name]["kinds"] |= dict.fromkeys(folders, kind)
 
-    def _write(
-        self, name: str, rows: DataFrame, partition_by: str | None, superseded: list[str]
-    ) -> Written:
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
         folder = self._unused_name()
         path = f"{self._data}/{name}/{folder}"
         rows.write.parquet(path, partitionBy=partition_by)
-        added = [folder]
-        if partition_by:
-            added = [f"{folder}/{part}" for part in Folder(self.spark, path).names() if "=" in part]
-        self._outputs[name] = {
-            "schema": rows.schema.jsonValue(),
+        if not partition_by:
+            return [folder]
+        return [f"{folder}/{part}" for part in Folder(self.spark, path).names() if "=" in part]
+
+    def _adopt(
+        self,
+        name: str,
+        added: list[str],
+        like: DataFrame,
+        partition_by: str | None,
+        superseded: Collection[str] = (),
+    ) -> Written:
+        table = self._outputs.get(name, {})
+        folders = {*self._live(name), *added} - {*superseded}
+        self._outputs[name] = table | {
+            "schema": like.schema.jsonValue(),
             "partition_by": partition_by,
-            "folders": sorted({*self._live(name), *added} - {*superseded}),
+            "folders": sorted(folders),
+            "kinds": {f: kind for f, kind in table.get("kinds", {}).items() if f in folders},
         }
         partitions = [_partition_of(part) for part in added] if partition_by else []
-        return Written(self._scan(name, added, rows.schema), partitions)
+        return Written(self._scan(name, added, like.schema), partitions)
 
 
 @contextmanager

@@ -1,5 +1,6 @@
 """Streaming jobs that keep results current while exports arrive.
 
 Prints arrive weeks late and must still be paid, so no job here uses a watermark. What a job has
-to remember lies in tables divided by week or month, of which a batch touches only a few.
+to remember lies in tables divided by week or month, of which a batch reads only a few. It
+writes only the rows that it changes.
 """

@@ -8,17 +8,12 @@ from pyspark.sql import functions as F
 
 from kioskledger.functions.dates import slot_start
 from kioskledger.operators.cleaning import attempts, counted_prints
+from kioskledger.operators.joins import broadcast_if_small
 from kioskledger.schemas import MACHINE, MACHINE_DAY
 from kioskledger.storage.scratch import materialize
 from kioskledger.storage.store import Draft, Snapshot
 from kioskledger.streaming.runner import run_stream
-from kioskledger.streaming.weekly import (
-    machine_days_in,
-    revise_machine_days,
-    stored_rows,
-    weeks_in,
-    with_week,
-)
+from kioskledger.streaming.weekly import revise_machine_days, stored_rows, with_week
 from kioskledger.terms import STANDING_TERMS, Terms
 
 SPELL_GAP = timedelta(minutes=10)
@@ -70,8 +65,7 @@ def keep_busy_spells(
         spans = with_week(spans_of(batch, SPELL_GAP).withColumn("day", F.to_date("first_at")))
         if "day_spells" in draft:
             spans = materialize(spans)
-            stored = stored_rows(draft, "day_spells", machine_days_in(spans), weeks_in(spans))
-            spans = spans.unionByName(stored)
+            spans = spans.unionByName(stored_rows(draft, "day_spells", spans, MACHINE_DAY))
         spells = merge_spans(spans, [*MACHINE_DAY, "week"], SPELL_GAP)
         draft.upsert("day_spells", spells, MACHINE_DAY, "week")
 
@@ -90,10 +84,10 @@ def busy_spells(snapshot: Snapshot) -> DataFrame:
     return joined.unionByName(stored.where(~near_midnight).select(*joined.columns))
 
 
-def silences(runs: DataFrame) -> DataFrame:
+def silences(runs: DataFrame, now: Column) -> DataFrame:
     """The gaps between a machine's runs of activity, and the open one after an old last run."""
     resumed_at = F.lead("first_at").over(Window.partitionBy(*MACHINE).orderBy("first_at"))
-    still_silent = F.col("last_print_at") + SILENCE < runs.agg(F.max("last_at")).scalar()
+    still_silent = F.col("last_print_at") + SILENCE < now
     return runs.select(
         *MACHINE, F.col("last_at").alias("last_print_at"), resumed_at.alias("resumed_at")
     ).where(F.col("resumed_at").isNotNull() | still_silent)
@@ -105,15 +99,23 @@ def watch_silences(
     """Keep in ``silences`` every pause of more than three days, open ones included.
 
     The job remembers only each machine's runs of activity, a few rows per machine. Time is told
-    by the fleet's latest print, so a pause in deliveries raises no alarm.
+    by the fleet's latest print, so a pause in deliveries raises no alarm. A batch revises only the
+    machines that it has prints of, and those that the passing time has left silent.
     """
 
     def step(draft: Draft, batch: DataFrame) -> None:
-        spans = spans_of(batch, SILENCE)
+        spans = materialize(spans_of(batch, SILENCE))
+        before = F.lit(draft.notes.get("latest_print")).cast("timestamp_ntz")
+        latest = spans.agg(F.greatest(F.max("last_at"), before).cast("string")).first()[0]
+        now, due = F.lit(latest).cast("timestamp_ntz"), None
         if "runs" in draft:
-            spans = spans.unionByName(draft.read("runs"))
-        runs = draft.replace("runs", merge_spans(spans, MACHINE, SILENCE)).rows
-        draft.replace("silences", silences(runs))
+            stored = draft.read("runs")
+            lapsed = stored.where((F.col("last_at") + SILENCE).between(before, now))
+            due = materialize(spans.unionByName(lapsed).select(*MACHINE).distinct())
+            spans = spans.unionByName(stored.join(broadcast_if_small(due), MACHINE, "left_semi"))
+        runs = draft.upsert("runs", merge_spans(spans, MACHINE, SILENCE), MACHINE)
+        draft.upsert("silences", silences(runs, now), MACHINE, withdrawn=due)
+        draft.notes["latest_print"] = latest
 
     prints = counted_prints(log, terms).select(*MACHINE, "issued_at")
     return run_stream(prints, output, step, interval)

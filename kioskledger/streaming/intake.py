@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from kioskledger.functions import rules
 from kioskledger.functions.dates import month_of, week_of
-from kioskledger.operators.cleaning import counted_prints, drop_personal_data
+from kioskledger.jobs.ingest import QUARANTINE_COLUMNS, record_outcomes
+from kioskledger.jobs.loaded_files import Claim
+from kioskledger.operators.cleaning import counted_prints, drop_personal_data, is_counted
 from kioskledger.operators.deployment import with_deployment
 from kioskledger.operators.joins import without_matches
 from kioskledger.operators.ledger import with_machine_status
 from kioskledger.schemas import MACHINE, PRINT_IDENTITY, PRINT_KEYS
-from kioskledger.sources.exports import decode_exports, rejects
+from kioskledger.sources.exports import decode_exports
+from kioskledger.storage.files import FolderStream
 from kioskledger.storage.scratch import materialize
 from kioskledger.storage.store import Draft, Snapshot
 from kioskledger.streaming.runner import run_stream
@@ -19,18 +22,37 @@ from kioskledger.terms import STANDING_TERMS, Terms
 
 
 def watch_inbox(
-    files: DataFrame, output: str, terms: Terms = STANDING_TERMS, interval: str | None = None
+    files: DataFrame | FolderStream,
+    output: str,
+    terms: Terms = STANDING_TERMS,
+    interval: str | None = None,
+    lenient: bool = False,
 ) -> Snapshot:
-    """Append arriving exports' counted prints to ``prints``, and rejects to ``quarantine``."""
+    """Append arriving exports' counted prints to ``prints``, and rejects to ``quarantine``.
+
+    In a folder, every batch also takes the new files that Spark's stream passes over, which it
+    remembers in ``loaded_files``. So the stream reads the same files as a batch job does.
+    """
+    stream, passed_over = files if isinstance(files, FolderStream) else (files, None)
+    is_good = F.col("reason").isNull()
+    columns = {
+        "prints": ["file_id", "record_no", *PRINT_KEYS, "day", "month"],
+        "quarantine": QUARANTINE_COLUMNS,
+    }
+
+    def prints_and_rejects(exports: DataFrame) -> DataFrame:
+        decoded = drop_personal_data(decode_exports(exports, lenient))
+        kept = decoded.where(~is_good | is_counted(terms)).withColumn("day", F.to_date("issued_at"))
+        return kept.withColumn("month", F.when(is_good, month_of("day")))
 
     def step(draft: Draft, batch: DataFrame) -> None:
-        decoded = materialize(batch)
-        counted = counted_prints(decoded.where(F.col("reason").isNull()), terms)
-        prints = counted.select("file_id", "record_no", *PRINT_KEYS, "day")
-        draft.append("prints", prints.withColumn("month", month_of("day")), "month")
-        draft.append("quarantine", rejects(decoded))
+        draft.append_divided(batch, "month", columns)
+        claim = Claim(draft, passed_over()) if passed_over else None
+        if claim and not claim.files.isEmpty():
+            written = draft.append_divided(prints_and_rejects(claim.files), "month", columns)
+            claim.record(record_outcomes(written))
 
-    return run_stream(drop_personal_data(decode_exports(files)), output, step, interval)
+    return run_stream(prints_and_rejects(stream), output, step, interval)
 
 
 def pass_unique_prints(

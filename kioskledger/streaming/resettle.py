@@ -7,10 +7,11 @@ from kioskledger.functions.money import money, totals
 from kioskledger.jobs.registry import readable_records
 from kioskledger.operators.counts import daily_earned, tally_prints
 from kioskledger.operators.deployment import deployment_interval, registry_category
+from kioskledger.operators.joins import broadcast_if_small
 from kioskledger.operators.ledger import settle, with_machine_status, with_payable
 from kioskledger.operators.registry import merge_records
 from kioskledger.operators.timelines import machine_timelines
-from kioskledger.schemas import MACHINE
+from kioskledger.schemas import MACHINE, REGISTRY_KEY
 from kioskledger.storage.store import Draft, Snapshot
 from kioskledger.streaming.runner import run_stream
 from kioskledger.terms import Contract
@@ -38,14 +39,20 @@ def resettle_on_edits(
     """Keep ``registry`` and ``machine_totals`` current under a stream of registry documents.
 
     The log is read once, into stored timelines. After that, a batch settles only the machines at
-    the locations for which it brings a newer record.
+    the locations for which it brings a newer record, and writes only those sites and machines.
     """
+    is_edited = F.col("action") != "kept"
 
     def step(draft: Draft, batch: DataFrame) -> None:
-        stored = draft.read("registry") if "registry" in draft else contract.registry
-        merged = draft.replace("registry", merge_records(stored, readable_records(draft, batch)))
-        sites = registry_category(merged.rows, contract.terms.category)
-        edits = sites.where(F.col("action") != "kept")
+        records = readable_records(draft, batch)
+        if "registry" in draft:
+            named = broadcast_if_small(records.select(*REGISTRY_KEY))
+            stored = draft.read("registry").join(named, REGISTRY_KEY, "left_semi")
+            merged = merge_records(stored, records).where(is_edited)
+        else:
+            merged = merge_records(contract.registry, records)
+        sites = draft.upsert("registry", merged, REGISTRY_KEY)
+        edits = registry_category(sites, contract.terms.category).where(is_edited)
         if "timelines" in draft:
             due = draft.read("timelines").join(edits, "location", "left_semi")
         else:

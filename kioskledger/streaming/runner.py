@@ -15,21 +15,14 @@ def commit_batch(output: str, step: BatchStep, batch: DataFrame, batch_id: int)
     committed = draft.notes.get("last_batch", -1)
     if batch_id not in (committed, committed + 1):
         raise RuntimeError(f"{output} holds batch {committed}, but its progress is at {batch_id}")
-    if batch_id == committed:
-        # Stateful operators upstream save their state only if the batch is computed.
-        batch.write.format("noop").mode("append").save()
-        return
-    step(draft, batch)
-    draft.notes["last_batch"] = batch_id
-    draft.commit()
+    if batch_id > committed:
+        step(draft, batch)
+        draft.notes["last_batch"] = batch_id
+        draft.commit()
 
 
 def run_stream(
-    stream: DataFrame,
-    output: str,
-    step: BatchStep,
-    interval: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, output: str, step: BatchStep, interval: str | None = None
 ) -> Snapshot:
     """Feed a stream's batches to ``step``, continuing from the progress saved in ``output``.
 
@@ -39,8 +32,7 @@ def run_stream(
     spark = stream.sparkSession
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{output}/progress")
+        stream.writeStream.option("checkpointLocation", f"{output}/progress")
         .foreachBatch(lambda batch, batch_id: commit_batch(output, step, batch, batch_id))
         .trigger(**trigger)
         .start()

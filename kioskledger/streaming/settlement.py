@@ -17,9 +17,10 @@ from kioskledger.operators.counts import (
     with_rates,
 )
 from kioskledger.schemas import MACHINE_DAY
+from kioskledger.storage.scratch import materialize
 from kioskledger.storage.store import Draft, Snapshot
 from kioskledger.streaming.runner import run_stream
-from kioskledger.streaming.weekly import revise_machine_days, with_week
+from kioskledger.streaming.weekly import revise_machine_days, stored_rows, with_week
 from kioskledger.terms import STANDING_TERMS, Contract, Terms
 
 
@@ -32,15 +33,19 @@ def keep_daily_counts(
 ) -> Snapshot:
     """Keep prints and commission per machine, document type and day in ``daily_counts``.
 
-    Spark's state store holds the running counts and hands each batch those that changed.
+    A batch adds its own counts to the stored ones of the same keys, so the table is the only state.
     """
 
-    def step(draft: Draft, changed: DataFrame) -> None:
-        priced = with_week(priced_counts(changed, rates, terms))
+    def step(draft: Draft, tally: DataFrame) -> None:
+        counts = with_week(daily_counts(tally))
+        if "daily_counts" in draft:
+            counts = materialize(counts)
+            stored = stored_rows(draft, "daily_counts", counts, TALLY_KEYS)
+            counts = daily_counts(counts.unionByName(stored.select(*counts.columns)))
+        priced = with_week(priced_counts(counts, rates, terms))
         draft.upsert("daily_counts", priced, TALLY_KEYS, "week")
 
-    counts = daily_counts(tally_prints(log, terms))
-    return run_stream(counts, output, step, interval, output_mode="update")
+    return run_stream(tally_prints(log, terms), output, step, interval)
 
 
 def keep_ledger(

@@ -1,6 +1,6 @@
 """Tables divided by week, in which a batch revises only the machine-days that it touches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +22,10 @@ def weeks_in(df: DataFrame) -> list[str]:
     return df.agg(F.collect_set(F.col("week").cast("string"))).first()[0]
 
 
-def machine_days_in(df: DataFrame) -> DataFrame:
-    """The machine-days that occur, computed once."""
-    return materialize(df.select(*MACHINE_DAY).distinct())
-
-
-def stored_rows(draft: Draft, name: str, machine_days: DataFrame, weeks: list[str]) -> DataFrame:
-    """A table's rows for some machine-days, read from the weeks in which those lie."""
-    return draft.read(name, weeks).join(broadcast_if_small(machine_days), MACHINE_DAY, "left_semi")
+def stored_rows(draft: Draft, name: str, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A table's rows with the keys of some stored arrivals, read from the weeks of those alone."""
+    wanted = broadcast_if_small(arrived.select(*keys))
+    return draft.read(name, weeks_in(arrived)).join(wanted, list(keys), "left_semi")
 
 
 def revise_machine_days(
@@ -46,10 +42,9 @@ def revise_machine_days(
     touched machine-days, and what it returns replaces their rows in the small ``results`` table,
     so a late print can also take a result back.
     """
-    remembered = memory in draft
-    arrived, weeks = draft.append(memory, with_week(summary), "week")
+    remembered, touched = memory in draft, None
+    arrived = draft.append(memory, with_week(summary), "week").rows
     if remembered:
-        touched = machine_days_in(arrived)
-        draft.retract(results, touched, weeks)
-        arrived = stored_rows(draft, memory, touched, weeks)
-    draft.append(results, with_week(derive(arrived)), "week")
+        touched = materialize(arrived.select(*MACHINE_DAY, "week").distinct())
+        arrived = stored_rows(draft, memory, touched, MACHINE_DAY)
+    draft.upsert(results, with_week(derive(arrived)), MACHINE_DAY, "week", withdrawn=touched)

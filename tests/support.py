@@ -116,3 +116,11 @@ def assert_matches_sql(df, folder, sql, further_columns=True):
 
 def local_path(uri):
     return Path(uri.removeprefix("file:"))
+
+
+def rows_on_disk(output):
+    """How many rows have ever been written to each table of an output folder."""
+    written = Counter()
+    for table in Path(output, "versions").glob("*"):
+        written[table.name] = sum(pq.read_metadata(f).num_rows for f in table.rglob("*.parquet"))
+    return written

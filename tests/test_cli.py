@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 from kioskledger.cli import main
 from kioskledger.plans.inputs import table
-from kioskledger.schemas import TABLES
+from kioskledger.schemas import TABLES, SchemaError
 from kioskledger.sources.inbox import restore_inbox, restore_registry_folder
+from kioskledger.storage.files import FolderStream
 from kioskledger.storage.store import Snapshot
 
 # Each command, the folders that it reads and the job that it starts.
@@ -20,7 +21,7 @@ COMMANDS = {
     "refresh": ("inbox tables", "jobs.refresh.refresh_ledger"),
     "restate": ("tables", "jobs.refresh.restate_ledger"),
     "reconcile": ("tables", "jobs.reconcile.reconcile_ledgers"),
-    "ingest --workbooks": ("inbox", "jobs.ingest.load_exports"),
+    "ingest --workbooks --lenient": ("inbox", "jobs.ingest.load_exports"),
     "clean": ("tables", "jobs.ingest.publish_clean_prints"),
     "draft-registry": ("tables", "jobs.registry.publish_registry_draft"),
     "merge-registry": ("tables registry", "jobs.registry.merge_registry"),
@@ -28,7 +29,7 @@ COMMANDS = {
     "forecast": ("tables", "jobs.models.publish_forecast"),
     "segments": ("tables", "jobs.models.publish_segments"),
     "risk": ("tables", "jobs.models.publish_risk"),
-    "stream-inbox --files-per-batch 8": ("inbox", "streaming.intake.watch_inbox"),
+    "stream-inbox --workbooks --files-per-batch 8": ("inbox", "streaming.intake.watch_inbox"),
     "stream-unique": ("tables", "streaming.intake.pass_unique_prints"),
     "stream-undeployed": ("tables", "streaming.intake.alert_undeployed"),
     "stream-ledger": ("tables", "streaming.settlement.keep_ledger"),
@@ -75,6 +76,7 @@ def test_a_command_hands_its_job_the_right_tables(run, output, command):
     with patch(f"kioskledger.{job}") as started:
         run(command, reads)
     given = signature.bind(*started.call_args.args, **started.call_args.kwargs).arguments
+    given = {name: v.files if isinstance(v, FolderStream) else v for name, v in given.items()}
     frames = {name: value for name, value in given.items() if isinstance(value, DataFrame)}
     assert given["output"] == output
     assert any(frame.isStreaming for frame in frames.values()) == command.startswith("stream")
@@ -96,3 +98,11 @@ def test_terms_and_period_come_from_the_flags(spark, run, output):
     run(f"settle {flags}", "tables")
     ledger = Snapshot(spark, output).read("ledger").collect()
     assert {(row.day.day, float(row.payable)) for row in ledger} == {(11, 9000.5), (12, 9000.5)}
+
+
+@pytest.mark.parametrize("command", ["query daily_earned", "stream-unique"])
+def test_a_log_without_its_status_is_refused(spark, awkward_dir, tmp_path, output, command):
+    log = table(spark, awkward_dir, "print_log")
+    log.drop("print_status").write.parquet(f"{tmp_path}/print_log.parquet")
+    with pytest.raises(SchemaError, match="print_status"):
+        main([*command.split(), f"--tables={tmp_path}", f"--output={output}"], spark)

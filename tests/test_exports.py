@@ -11,12 +11,17 @@ import pandas as pd
 import pytest
 from pyspark.errors import PythonException
 
-from kioskledger.sources.exports import decode_exports, export_inventory, good_records, rejects
-from kioskledger.sources.inbox import read_inbox
-from kioskledger.sources.sheets import normalize_headers, union_sheets
+from kioskledger.sources.exports import (
+    LARGE_FILE_BYTES,
+    decode_exports,
+    export_inventory,
+    good_records,
+    rejects,
+)
+from kioskledger.sources.inbox import read_inbox, restore_inbox
 from kioskledger.sources.workbooks import WORKBOOK_SIGNATURES, convert_workbooks
 from kioskledger.vocabulary import SHEET_HEADERS
-from tests.support import HEADER, bag, columns_frame, export_file, frame, records_of
+from tests.support import HEADER, export_file, frame, records_of
 
 
 def parse_number(text):
@@ -61,10 +66,11 @@ def decode_by_hand(content):
     return {number: judge(lines[0], cells) for number, cells in enumerate(lines[1:], 1)}
 
 
-def decode_with_spark(spark, contents):
+def decode_with_spark(spark, contents, lenient=False):
     files = frame(spark, "export_files", [export_file(*entry) for entry in enumerate(contents)])
     outcomes = [{} for _ in contents]
-    for row in records_of(decode_exports(files, large_file=60)):
+    half_of_them_large = files.selectExpr("*", f"file_id % 2 + {LARGE_FILE_BYTES} AS length")
+    for row in records_of(decode_exports(half_of_them_large, lenient)):
         record = {name: row[name] for name in SHEET_HEADERS}
         verdict = (row["reason"], row["bad_value"]) if row["reason"] else record
         outcomes[row["file_id"]][row["record_no"]] = verdict
@@ -112,6 +118,7 @@ def test_an_inbox_folder_is_listed_in_full(spark, tmp_path):
         "017.xls": "read",
         "مسائى (2) 5% [a].xls": "read",
         "_underscore.xls": "read",
+        "export 09:05.xls": "read",
         "empty.xls": "unreadable",
         ".hidden.xls": "ignored",
         "upper.XLS": "ignored",
@@ -156,20 +163,38 @@ def test_a_missing_excel_library_fails_instead_of_rejecting_every_workbook(spark
         convert_workbooks(files, read_sheet).collect()
 
 
-def test_sheets_from_other_readers_are_aligned_by_header(spark):
-    code, time = SHEET_HEADERS["machine_code"], SHEET_HEADERS["issued_at"]
-    dated = columns_frame(spark, **{time: ["02-03-2024 09:05"], code: ["7"], "extra": [1]})
-    undated = columns_frame(spark, **{code: [8.0]})
-    log = union_sheets(dated, undated, dated, time_format="dd-MM-yyyy HH:mm")
-    assert log.columns == list(SHEET_HEADERS)
-    assert bag(log.select("machine_code", "issued_at")) == {
-        (7, datetime(2024, 3, 2, 9, 5)): 2,
-        (8, None): 1,
-    }
+def test_restored_exports_keep_their_ids_and_paths(spark, tmp_path):
+    paths = {7: "_cut 09:05.xls", -8: "again.xls", 9: "again.xls", 10: "id=3,11.xls"}
+    archive = [export_file(file_id, b"\xff", path) for file_id, path in paths.items()]
+    restore_inbox(frame(spark, "export_files", archive), str(tmp_path))
+    quarantine = rejects(decode_exports(read_inbox(spark, str(tmp_path))))
+    assert dict(quarantine.select("file_id", "path").collect()) == paths
 
 
-def test_a_sheet_with_other_headers_can_be_bound_by_position(spark):
-    cells = ["1", "Alpha", "7", "type", "D1", "", "2024-03-07 09:05:00", "", "", "printed"]
-    sheet = columns_frame(spark, **{f"column {n}": [cell] for n, cell in enumerate(cells)})
-    row = normalize_headers(sheet, by_position=True).first()
-    assert (row.machine_code, row.issued_at) == (7, datetime(2024, 3, 7, 9, 5))
+def test_a_lenient_run_reads_other_time_formats(spark):
+    times = {
+        "1/7/2024 9:05": datetime(2024, 1, 7, 9, 5),
+        "25/01/2024 09:05:30": datetime(2024, 1, 25, 9, 5, 30),
+        "2024/01/07 09:05:00": datetime(2024, 1, 7, 9, 5),
+        "2024-1-7T09:05": datetime(2024, 1, 7, 9, 5),
+        "2024-01-07": datetime(2024, 1, 7),
+    }
+    bad = ["13/13/2024", "2/30/2024", "1/7/0000", "2024-01/07", "2024-01-07 24:00", " 2024-01-07"]
+    content = "\n".join([SHEET_HEADERS["issued_at"], *times, *bad])
+    (outcome,) = decode_with_spark(spark, [content], lenient=True)
+    verdicts = [outcome[number] for number in sorted(outcome)]
+    assert [record["issued_at"] for record in verdicts[: len(times)]] == list(times.values())
+    assert verdicts[len(times) :] == [("bad_issued_at", text) for text in bad]
+
+
+def test_a_lenient_run_binds_unknown_headers_by_their_place(spark):
+    english, record = list(SHEET_HEADERS), "1,Alpha,7,form,D1,,2024-03-07 09:05:00,,,printed"
+    moved = [*english[:3], SHEET_HEADERS["location"], *english[4:]]
+    sheets = [f"{','.join(header)}\n{record}" for header in (english, moved)]
+    sheets.append(f"{','.join(english)},extra\n{record},x")
+    found = [outcome[1] for outcome in decode_with_spark(spark, sheets, lenient=True)]
+    assert [(row["location"], row["machine_code"], row["doc_type"]) for row in found] == [
+        ("Alpha", 7, "form"),
+        ("form", 7, None),
+        (None, None, None),
+    ]

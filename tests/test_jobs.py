@@ -2,10 +2,13 @@
 
 import json
 import logging
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
+from kioskledger.jobs.findings import InputError
 from kioskledger.jobs.from_files import Options, run_report, run_statements
 from kioskledger.jobs.ingest import load_exports, publish_clean_prints
 from kioskledger.jobs.month_close import close_months, closed_months
@@ -19,6 +22,7 @@ from kioskledger.sources.inbox import read_inbox
 from kioskledger.storage.store import Draft, Snapshot
 from kioskledger.vocabulary import FORMS_CATEGORY
 from tests.support import (
+    CANCELLED,
     FORM_50,
     FORM_175,
     HEADER,
@@ -28,6 +32,7 @@ from tests.support import (
     frame,
     local_path,
     log_row,
+    rows_on_disk,
     site,
     standing_contract,
 )
@@ -107,13 +112,62 @@ def test_the_report_job_resumes_and_names_nobody(spark, inbox, registry, output,
     assert APPLICANT not in page.read_text(encoding="utf-8") + str(ledger)
 
 
-def test_a_location_with_many_codes_is_spread_over_pages(spark, inbox, registry, output):
-    for code in range(12):
-        (inbox / f"blank {code}.xls").write_bytes(export(code, "Unnamed", "2024-01-02"))
-    published = run_report(spark, str(inbox), registry, output, Options(codes_per_page=4))
-    pages = current_files(published, "report", "2024-01/Unnamed-*.html")
-    lines = [page.read_text(encoding="utf-8").count("<td>Unnamed</td>") for page in pages]
-    assert len(lines) == 3 and sum(lines) == 12 * 2
+def test_a_location_with_thousands_of_codes_gets_one_ordered_page(spark, inbox, registry, output):
+    lines = [f"1,Unnamed,{code},{FORM_50},,,2024-01-02 10:00:00,,," for code in range(2_001)]
+    (inbox / "blank.xls").write_text("\n".join([HEADER, *reversed(lines)]), encoding="utf-8")
+    published = run_report(spark, str(inbox), registry, output)
+    (page,) = current_files(published, "report", "2024-01/Unnamed-*.html")
+    html = page.read_text(encoding="utf-8")
+    cells = re.findall(r"<tr><td>2024-01-0(\d).*?Unnamed</td><td>(\d+)", html)
+    assert cells == [(day, str(code)) for day in "23" for code in range(2_001)]
+    assert html.count("<table>") == html.count("</html>") == 1
+
+
+def test_a_refresh_after_the_statement_job_pays_nothing_twice(spark, inbox, registry, output):
+    settled = run_statements(spark, str(inbox), f"{registry}/machines.json", output)
+    contract = standing_contract(spark, [site("Alpha", "3-1-2024")])
+    refreshed = refresh_ledger(read_inbox(spark, str(inbox)), contract, output)
+    assert settled.notes["fleet_total"]["payable"] == 400
+    assert refreshed.read("changes").isEmpty()
+    assert bag(refreshed.read("ledger")) == bag(settled.read("ledger"))
+
+
+def test_a_mended_export_is_loaded_once_and_a_changed_one_only_reported(spark, inbox, output):
+    def refresh():
+        files = read_inbox(spark, str(inbox))
+        snapshot = refresh_ledger(files, standing_contract(spark, [site("Alpha")]), output)
+        earned = sum(row.earned for row in snapshot.read("ledger").collect())
+        reasons = sorted(row.reason for row in snapshot.read("quarantine").collect())
+        return earned, reasons, set(snapshot.notes["warnings"]) - {"rejected_records"}
+
+    (inbox / "late.xls").write_bytes(HEADER.encode() + b'\n1,"cut off')
+    assert refresh() == (10, ["cell_count", "open_quote"], {"unreadable_export"})
+    (inbox / "late.xls").write_bytes(export(1, "Alpha", "2024-01-02"))
+    assert refresh() == refresh() == (15, ["cell_count"] * 2, set())
+    (inbox / "late.xls").write_bytes(export(1, "Alpha", "2024-01-02", "2024-01-03"))
+    assert refresh() == (15, ["cell_count"] * 2, {"changed_export"})
+
+
+def test_bad_input_is_reported_and_stops_a_strict_run(spark, inbox, registry, output, caplog):
+    # The damage to these files is made up for the test.
+    Path(registry, "edit.json").write_text('{"unclosed": {')
+    (inbox / "binary.xls").write_bytes(b"\xff")
+    no_status = f"{HEADER.rpartition(',')[0]}\n1,Alfa,1,{FORM_50},,,2024-01-02 10:00:00,,"
+    (inbox / "short.xls").write_text(no_status, encoding="utf-8")
+    published = run_report(spark, str(inbox), registry, output)
+    found = dict(published.read("warnings").select("kind", "subject").collect())
+    assert found == {
+        "skipped_document": "edit.json",
+        "unreadable_export": "binary.xls",
+        "rejected_records": "first.xls",
+        "missing_column": "short.xls",
+        "unregistered_location": "Alfa",
+    }
+    assert all(kind in caplog.text for kind in found)
+
+    with pytest.raises(InputError, match="missing_column.*skipped_document.*unreadable_export"):
+        run_report(spark, str(inbox), registry, output, Options(strict=True))
+    assert Snapshot(spark, output).version == published.version
 
 
 def test_no_export_is_loaded_twice(spark, inbox, output):
@@ -124,6 +178,7 @@ def test_no_export_is_loaded_twice(spark, inbox, output):
     assert load() == load() == (2, 1)
     (inbox / "first (2).xls").write_bytes((inbox / "first.xls").read_bytes())
     assert load() == (4, 2)
+    assert [rows_on_disk(output)[name] for name in ("records", "quarantine")] == [4, 2]
 
 
 def test_a_log_with_wrong_columns_is_refused(spark, output):
@@ -135,7 +190,8 @@ def test_a_log_with_wrong_columns_is_refused(spark, output):
 
 def test_the_ledger_job_reports_what_lowers_the_payment(spark, awkward_dir, output, caplog):
     published = publish_ledger(*log_and_contract(spark, awkward_dir), output)
-    assert set(published.read("warnings").select("kind", "subject").collect()) == {
+    lowering = published.read("warnings").where("kind != 'unregistered_location'")
+    assert set(lowering.select("kind", "subject").collect()) == {
         ("unrated_type", FORM_175),
         ("unrated_type", FORM_50 + " "),
         ("malformed_date", "mistyped"),
@@ -175,6 +231,36 @@ def test_a_backfill_resumes_and_recloses_single_months(spark, awkward_dir, outpu
     assert [row.machine_code for row in reclosed.read("totals", ["2024-01-01"]).collect()] == [8]
 
 
+def test_a_long_backfill_resumes_with_the_default_settings(spark, output, stop_at_commit):
+    log = frame(spark, "print_log", [log_row(at=f"2024-0{month}-02") for month in range(1, 9)])
+    with stop_at_commit(after=1):
+        close_months(log, standing_contract(spark), output)
+    assert 0 < len(closed_months(Snapshot(spark, output))) < 8
+    resumed = close_months(log, standing_contract(spark), output)
+    assert len(closed_months(resumed)) == resumed.read("totals").count() == 8
+
+
+def test_only_counted_prints_close_a_month_and_late_ones_are_reported(spark, output, caplog):
+    def close(rows):
+        return close_months(frame(spark, "print_log", rows), standing_contract(spark), output)
+
+    early = [log_row(), log_row(9999, at="2024-02-01")]
+    early.append(log_row(at="2024-02-01", print_status=CANCELLED))
+    assert closed_months(close(early)) == [date(2024, 1, 1)]
+    totals = close([*early, log_row(), log_row(at="2024-02-05")]).read("totals")
+    assert {row.month.month: row.earned for row in totals.collect()} == {1: 5, 2: 5}
+    assert "2024-01 was closed with 1 prints and now has 2" in caplog.text
+
+
+def test_a_refresh_writes_the_changed_rows_and_not_their_months(spark, output):
+    contract, days = standing_contract(spark), ["2023-12-05", "2024-01-05", "2024-02-05"]
+    log = [log_row(code, at=day) for code in range(20) for day in ("2023-12-01", "2024-02-29")]
+    publish_ledger(frame(spark, "print_log", log), contract, output)
+    late = frame(spark, "export_files", [export_file(1, export(3, "Alpha", *days))])
+    assert refresh_ledger(late, contract, output).read("ledger").count() == 20 * 91
+    assert rows_on_disk(output)["ledger"] == 20 * 91 + 3
+
+
 def test_refreshing_in_several_runs_gives_the_full_ledger(
     spark, awkward_dir, output, stop_at_commit
 ):

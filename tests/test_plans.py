@@ -5,12 +5,15 @@ import re
 import pytest
 
 from kioskledger.analysis.proposals import compare_terms
+from kioskledger.analysis.sketches import arrival_lag
 from kioskledger.operators.cleaning import issued_between
 from kioskledger.operators.deployment import with_deployment
 from kioskledger.operators.joins import broadcast_if_small
+from kioskledger.operators.report import html_statements
 from kioskledger.plans import controls, costs, costs_sql, exports, ledgers, registry, usage
 from kioskledger.plans.inputs import ledger_of, log_and_contract, table
 from kioskledger.sources.exports import LARGE_FILE_BYTES, decode_exports
+from kioskledger.sources.inbox import read_inbox
 from kioskledger.terms import STANDING_HOLIDAYS, STANDING_TERMS
 from tests.support import assert_matches_sql, columns_frame, frame, site
 
@@ -42,8 +45,8 @@ def explain(capsys, configure):
     return plan_of
 
 
-def executed_steps(df):
-    """One line per operator that ran, subqueries included and reused shuffles not repeated."""
+def executed_nodes(df):
+    """Each operator that ran, subqueries included and reused shuffles not repeated."""
 
     def members(sequence):
         return [sequence.apply(index) for index in range(sequence.size())]
@@ -55,12 +58,48 @@ def executed_steps(df):
         elif name.endswith("QueryStage"):
             yield from walk(node.plan())
         else:
-            yield node.id(), node.simpleString(100)
+            yield node.id(), node
             for child in members(node.children()) + members(node.subqueries()):
                 yield from walk(child)
 
     df.collect()
-    return list(dict(walk(df._jdf.queryExecution().executedPlan())).values())
+    return dict(walk(df._jdf.queryExecution().executedPlan())).values()
+
+
+def executed_steps(df):
+    return [node.simpleString(100) for node in executed_nodes(df)]
+
+
+def shuffled_rows(df):
+    exchanges = [node for node in executed_nodes(df) if node.nodeName() == "Exchange"]
+    return [node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges]
+
+
+@pytest.mark.parametrize("query", [controls.export_serial_gaps, controls.documents_printed_twice])
+def test_controls_shuffle_only_a_small_part_of_the_log(spark, sample_dir, query):
+    log_rows = table(spark, sample_dir, "print_log").count()
+    assert sum(shuffled_rows(query(spark, sample_dir))) < log_rows / 4
+
+
+def test_lags_are_counted_by_all_tasks_before_the_fleet_is_ranked(spark):
+    prints = spark.range(50_000, numPartitions=8).selectExpr(
+        "'hall' AS location",
+        "timestamp_ntz'2024-01-01' AS issued_at",
+        "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, 0, id % 100) AS received_at",
+    )
+    assert shuffled_rows(arrival_lag(prints)) == [2 * 100, 8 * 2 * 100]
+
+
+def test_a_pages_task_gets_one_piece_per_day(spark):
+    lines = spark.range(3_000).selectExpr(
+        "'hall' AS location",
+        "date'2024-01-01' AS month",
+        "date'2024-01-01' + int(id % 30) AS day",
+        "id AS machine_code",
+        "'<tr/>' AS markup",
+    )
+    to_page, _ = shuffled_rows(html_statements(lines))
+    assert to_page <= 30
 
 
 @pytest.mark.parametrize("query", LEDGER_QUERIES + LOG_QUERIES)
@@ -87,12 +126,17 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, explain):
     assert "LessThan(issued_at,2024-01-26T00:00)" in explain(some_days)
 
 
-def test_each_export_is_decoded_once_and_only_large_ones_are_shuffled(spark, sample_dir, explain):
-    rejected = decode_exports(table(spark, sample_dir, "export_files")).where("reason IS NOT NULL")
-    small, large = explain(rejected).split("Exchange")
-    assert f"<= {LARGE_FILE_BYTES}" in small.partition("DataFilters")[2]
-    assert f"> {LARGE_FILE_BYTES}" in large.partition("DataFilters")[2]
-    for plan in (small, large, explain(exports.export_inventory(spark, sample_dir))):
+def test_each_export_is_read_once_and_only_large_ones_are_shuffled(
+    spark, sample_dir, tmp_path, explain
+):
+    def plan_for(files):
+        return explain(decode_exports(files).where("reason IS NOT NULL"))
+
+    small, large = plan_for(read_inbox(spark, str(tmp_path))).split("Exchange")
+    assert f"LessThanOrEqual(length,{LARGE_FILE_BYTES})" in small.partition("PushedFilters")[2]
+    assert f"GreaterThan(length,{LARGE_FILE_BYTES})" in large.partition("PushedFilters")[2]
+    archived = plan_for(table(spark, sample_dir, "export_files"))
+    for plan in (small, large, archived, explain(exports.export_inventory(spark, sample_dir))):
         assert plan.count("tryValidateUTF8String") == 1
         assert not re.search("Exchange|Python", plan)
 

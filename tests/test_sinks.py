@@ -11,6 +11,7 @@ from kioskledger.operators.cleaning import counted_prints
 from kioskledger.operators.counts import tally_prints
 from kioskledger.operators.ledger import WIDE_COLUMNS, daily_ledger, narrow_layout
 from kioskledger.operators.registry import draft_registry
+from kioskledger.operators.report import html_lines
 from kioskledger.operators.statements import machine_statements, summary_sheet
 from kioskledger.plans import ledgers, ledgers_sql
 from kioskledger.plans.inputs import ledger_of, table
@@ -63,7 +64,7 @@ def test_any_location_survives_the_trip_through_csv(spark, output):
     assert bag(loaded) == bag(narrow.select(*loaded.columns))
 
 
-def test_pages_hold_the_report_rows_and_each_gets_a_file(spark, awkward_dir, tmp_path):
+def test_pages_hold_the_report_rows_and_each_gets_a_file(spark, awkward_dir, tmp_path, configure):
     def cell(value):
         return f"<td>{'' if value is None else escape(str(value), quote=False)}</td>"
 
@@ -82,7 +83,9 @@ def test_pages_hold_the_report_rows_and_each_gets_a_file(spark, awkward_dir, tmp
         assert page.html.count("<th>") == 15
         assert all(part in page.html for part in (page.table_rows, 'dir="rtl"', "A4 landscape"))
 
-    assert write_html_pages(pages, str(tmp_path / "html")) == len(collected)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    lines = html_lines(ledgers.wide_ledger(spark, awkward_dir))
+    assert write_html_pages(lines, str(tmp_path / "html")) == len(collected)
     files = [(path.parent.name, path.read_bytes().decode()) for path in tmp_path.glob("html/*/*")]
     assert sorted(files) == sorted((f"{page.month:%Y-%m}", page.html) for page in collected)
 

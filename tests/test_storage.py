@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import PythonException
 
 from kioskledger.cli import main
+from kioskledger.storage import store
 from kioskledger.storage.files import write_files
 from kioskledger.storage.scratch import scratch_folder, shared_folder
 from kioskledger.storage.store import Draft, Snapshot, publishing
-from tests.support import columns_frame, local_path
+from tests.support import columns_frame, local_path, rows_on_disk
 
 
 def rows(spark, *entries):
@@ -40,20 +41,38 @@ def test_earlier_versions_stay_readable(spark, output):
     assert contents(spark, output, version=1) == {("a", 1, "first")}
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, output):
-    stored = rows(spark, ("a", 1, "old"), ("a", None, "old"), ("a", 2, "old"), ("b", 3, "old"))
-    with publishing(spark, output) as before:
-        before.replace("table", stored, "part")
-    with publishing(spark, output) as after:
-        after.upsert("table", rows(spark, ("a", 1, "new"), ("a", None, "new")), ["key"], "part")
-    assert contents(spark, output) == {
-        ("a", 1, "new"),
-        ("a", None, "new"),
-        ("a", 2, "old"),
-        ("b", 3, "old"),
-    }
-    (kept,) = set(before.folders("table")) & set(after.folders("table"))
-    assert kept.endswith("part=b")
+@pytest.mark.parametrize("partition_by", ["part", None])
+def test_upserts_write_only_their_rows_and_the_latest_wins(spark, output, partition_by):
+    def upsert(*entries, withdrawn=None):
+        with publishing(spark, output) as draft:
+            draft.upsert("table", rows(spark, *entries), ["key"], partition_by, withdrawn)
+
+    upsert(("a", None, "old"), ("b", 0, "old"), *[("a", key, "old") for key in range(1, 5)])
+    upsert(("a", 1, "new"), ("a", 1, "also new"), ("a", None, "new"), ("a", 2, "new"))
+    gone = rows(spark, ("a", 2, ""), ("a", 3, ""), ("c", 9, "")).drop("value")
+    upsert(("a", 3, "last"), ("c", 5, "last"), withdrawn=gone)
+
+    expected = {("a", None, "new"), ("b", 0, "old"), ("a", 1, "new"), ("a", 1, "also new")}
+    expected |= {("a", 3, "last"), ("a", 4, "old"), ("c", 5, "last")}
+    assert contents(spark, output) == expected
+    assert rows_on_disk(output) == {"table": 6 + 4 + 5}
+    main(["compact", f"--output={output}"], spark)
+    assert contents(spark, output) == expected
+    assert len(Snapshot(spark, output).folders("table")) == (3 if partition_by else 1)
+
+
+def test_many_small_writes_leave_few_folders_and_do_not_copy_the_table(spark, output, monkeypatch):
+    monkeypatch.setattr(store, "MERGED_AT_ONCE", 3)
+    with publishing(spark, output) as draft:
+        draft.replace("table", rows(spark, *[("a", key, "old") for key in range(100)]), "part")
+    for run in range(10):
+        with publishing(spark, output) as draft:
+            draft.upsert("table", rows(spark, ("a", run % 2, str(run))), ["key"], "part")
+            draft.append("log", rows(spark, ("a", run, "")))
+    assert (len(draft.folders("table")), len(draft.folders("log"))) == (3, 2)
+    assert rows_on_disk(output)["table"] == 100 + 10 + 9 + 9
+    assert sorted(contents(spark, output))[:3] == [("a", 0, "8"), ("a", 1, "9"), ("a", 2, "old")]
+    assert sorted(draft.read("log").collect()) == [("a", run, "") for run in range(10)]
 
 
 @pytest.mark.parametrize("partition_by, folders", [("part", 2), (None, 1)])

@@ -1,5 +1,6 @@
 """Streams reach the batch result in any order of arrival, across restarts and replays."""
 
+import json
 from datetime import datetime
 
 import pytest
@@ -11,6 +12,7 @@ from kioskledger.sources.tables import Tables
 from kioskledger.storage.store import Draft
 from kioskledger.streaming import activity, intake, resettle, settlement
 from kioskledger.streaming.runner import commit_batch
+from kioskledger.vocabulary import FORMS_CATEGORY
 from tests.support import (
     CANCELLED,
     FORM_50,
@@ -18,6 +20,8 @@ from tests.support import (
     add_file,
     assert_matches_sql,
     log_row,
+    rows_on_disk,
+    site,
     write_tables,
 )
 
@@ -113,6 +117,26 @@ def test_a_stream_survives_a_stop_and_a_replayed_batch(
     assert_matches_sql(result, folder, sql)
 
 
+@pytest.mark.parametrize("run", [daily_counts, ledger, signals, silences, spells, resettled])
+def test_a_later_batch_writes_as_little_as_it_changes(spark, awkward, tmp_path, output, run):
+    def edit(number):
+        body = json.dumps({FORMS_CATEGORY: {f"site {number}": {"DeployDate": "9-1-2024"}}})
+        return [{"version_id": number, "saved_at": datetime(2024, 3, number), "body": body}]
+
+    days = [f"2024-0{month}-{day}" for month in (1, 2, 3) for day in (10, 20)]
+    log = [log_row(code, f"site {code}", day) for code in range(60) for day in days]
+    sites = [site(f"site {code}") for code in range(60)]
+    changed = {"print_log": log * 80, "machine_registry": sites, "registry_files": edit(1)}
+    folder = write_tables(tmp_path / "tables", **awkward | changed)
+    assert run(Tables(spark, folder), output).count() >= 60
+    before = rows_on_disk(output)
+
+    add_file(folder, "print_log", log[:6:2])
+    add_file(folder, "registry_files", edit(2))
+    assert run(Tables(spark, folder), output).count() >= 60
+    assert 0 < max((rows_on_disk(output) - before).values()) <= 6
+
+
 def test_progress_that_does_not_fit_the_tables_is_refused(spark, output):
     applied = []
     for batch_id in (0, 1, 1):
@@ -145,6 +169,12 @@ def test_a_silence_opens_ends_and_is_withdrawn_by_a_late_print(deliver):
     assert deliver(silences, [log_row(1, at=noon(4))], *columns) == set()
 
 
+def test_another_machines_prints_open_a_silence_once_enough_time_has_passed(deliver):
+    first = [log_row(1, at="2024-01-01"), log_row(2, at="2024-01-04")]
+    assert deliver(silences, first, "machine_code") == set()
+    assert deliver(silences, [log_row(2, at="2024-01-04 00:00:01")], "machine_code") == {(1,)}
+
+
 def test_a_late_print_joins_spells_across_the_end_of_a_week(deliver):
     sunday, monday = datetime(2024, 1, 7, 23, 50), datetime(2024, 1, 8, 0, 10)
     columns = "first_at", "last_at", "prints"
@@ -159,13 +189,18 @@ def test_late_successes_withdraw_a_burst(deliver):
     assert deliver(bursts, after_midnight, "window_start") == {(datetime(2024, 1, 7, 23, 30),)}
 
 
-def test_an_inbox_folder_is_watched_from_empty(spark, tmp_path, output):
+def test_a_watched_folder_gives_up_every_file_once_whatever_its_name(spark, tmp_path, output):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
-    def prints():
-        return intake.watch_inbox(stream_inbox(spark, str(inbox)), output).read("prints").count()
-
-    assert prints() == 0
-    (inbox / "new.xls").write_bytes(f"{HEADER}\n1,A,7,{FORM_50},,,2024-03-07 09:05:00,,,".encode())
-    assert prints() == prints() == 1
+    def arrive(*names):
+        for name in names:
+            sheet = f"{HEADER}\n1,A,7,{FORM_50},,,2024-03-07 09:05:00,,,"
+            (inbox / name).write_bytes(b"" if name == "empty.xls" else sheet.encode())
+        snapshot = intake.watch_inbox(stream_inbox(spark, str(inbox)), output)
+        return snapshot.read("prints").count(), snapshot.read("quarantine").count()
+
+    assert arrive() == (0, 0)
+    assert arrive("_a.xls", "b.xls", "empty.xls") == arrive() == (2, 1)
+    assert arrive("_alone.xls") == (3, 1)
+    assert arrive("at 09:05.xls") == (4, 1)
