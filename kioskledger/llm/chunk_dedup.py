@@ -12,16 +12,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kioskledger.llm.arrays import (
-    binaries_of,
-    bytes_of,
-    combine,
-    hashes_of,
-    lists_of,
-)
+from kioskledger.llm.arrays import binaries_of, bytes_of, combine, hashes_of, lists_of
 from kioskledger.llm.columns import document_key, merge_spans, replace_spans, total
 from kioskledger.llm.runtime import of_texts, stored, with_lookup
-from kioskledger.operators.joins import lookup_by
+from kioskledger.operators.joins import broadcast_if_small, lookup_by
 
 # Each step shifts the hash by one bit, so a hash of 16 bits remembers 16 bytes.
 GEAR_BITS = 16
@@ -61,7 +55,8 @@ def with_repeats_removed(docs: DataFrame, radius: int = 16, min_chars: int = 140
             "removed_chars": total(F.transform(spans, _length)),
         }
 
-    return with_lookup(docs, document_key(), stored(passages.where(F.size("spans") > 0)), results)
+    affected = broadcast_if_small(stored(passages.where(F.size("spans") > 0)))
+    return with_lookup(docs, document_key(), affected, results)
 
 
 def _length(span: Column) -> Column:
