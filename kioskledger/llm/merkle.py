@@ -49,10 +49,11 @@ def merkle_tree(text: Column) -> Column:
     return _branch("text", sections)
 
 
-def changed_spans(tree: Column, other: Column) -> Column:
-    """Where the text of ``tree`` has sentences that ``other`` lacks. Moved ones are no change.
+def with_edits(pairs: DataFrame, old: str, new: str) -> DataFrame:
+    """For two columns of trees, add the spans ``removed`` from the old text and ``added`` in the new.
 
     Equal branches are set aside level by level, and only the children of the rest are compared.
+    Spans are whole sentences, and one that has merely moved is no edit.
     """
 
     def placed_children(node: Column) -> Column:
@@ -63,19 +64,23 @@ def changed_spans(tree: Column, other: Column) -> Column:
         placed = F.zip_with(children, running_totals(children["size"]), place)
         return F.when(node["size"] > 0, placed).otherwise(F.array())
 
-    roots = [root.withField("start", F.lit(0)) for root in (tree, other)]
-    changed = _unmatched_leaves(*roots, placed_children)[0]
-    return merge_spans(F.transform(changed, lambda s: span(s["start"], s["start"] + s["size"])))
+    def spans(leaves: Column) -> Column:
+        return merge_spans(F.transform(leaves, lambda s: span(s["start"], s["start"] + s["size"])))
 
+    roots = [F.col(tree).withField("start", F.lit(0)) for tree in (old, new)]
+    compared, sides = _with_unmatched_leaves(pairs, "added", roots, placed_children), F.col("added")
+    return compared.withColumns({"removed": spans(sides[0]), "added": spans(sides[1])})
 
-def likeness(tree: Column, other: Column) -> Column:
-    """The share of both texts' code points that lie in branches they have in common, from 0 to 1.
 
-    Two empty texts have a likeness of 1.
+def with_likeness(pairs: DataFrame, one: str, other: str, name: str = "likeness") -> DataFrame:
+    """For two columns of trees, add the share of both texts that lies in common branches.
+
+    It is measured in code points, from 0 to 1. Two empty texts have a likeness of 1.
     """
-    unmatched = F.flatten(_unmatched_leaves(tree, other, lambda node: node["children"]))
-    changed_share = F.try_divide(total(unmatched["size"]), tree["size"] + other["size"])
-    return 1 - F.coalesce(changed_share, F.lit(0.0))
+    roots = [F.col(one), F.col(other)]
+    compared = _with_unmatched_leaves(pairs, name, roots, lambda node: node["children"])
+    changed_share = F.try_divide(total(F.flatten(name)["size"]), sum(r["size"] for r in roots))
+    return compared.withColumn(name, 1 - F.coalesce(changed_share, F.lit(0.0)))
 
 
 def _digest(level: str, content: Column) -> Column:
@@ -97,13 +102,16 @@ def _branch(level: str, children: Column) -> Column:
     )
 
 
-def _unmatched_leaves(tree: Column, other: Column, children: Callable[[Column], Column]) -> Column:
-    """Two arrays: the sentences of either tree for which the other has no counterpart."""
-    sides = F.array(F.array(tree), F.array(other))
+def _with_unmatched_leaves(
+    pairs: DataFrame, name: str, roots: list[Column], children: Callable[[Column], Column]
+) -> DataFrame:
+    """Add two arrays: the sentences of either tree for which the other has no counterpart."""
+    pairs = pairs.withColumn(name, F.array(*map(F.array, roots)))
+    opened = F.transform(name, lambda nodes: F.flatten(F.transform(nodes, children)))
+    one_level_down = let(opened, _without_common_nodes)
     for _ in LEVELS_BELOW_ROOT:
-        opened = F.transform(sides, lambda nodes: F.flatten(F.transform(nodes, children)))
-        sides = let(opened, _without_common_nodes)
-    return sides
+        pairs = pairs.withColumn(name, one_level_down)
+    return pairs
 
 
 def _without_common_nodes(sides: Column) -> Column:

@@ -6,7 +6,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from kioskledger.llm.merkle import changed_spans, likeness, merkle_tree, with_merkle_tree
+from kioskledger.llm.merkle import merkle_tree, with_edits, with_likeness, with_merkle_tree
 from tests.llm.corpora import documents, numbered, odd_results, prose
 from tests.support import columns_frame
 
@@ -37,7 +37,8 @@ def compared(spark, pairs):
     trees = columns_frame(spark, text=texts, other=others).select(
         merkle_tree(F.col("text")).alias("a"), merkle_tree(F.col("other")).alias("b")
     )
-    return trees.select(likeness(trees.a, trees.b), changed_spans(trees.a, trees.b)).collect()
+    both = trees.transform(with_likeness, "a", "b").transform(with_edits, "a", "b")
+    return both.select("likeness", "removed", "added").collect()
 
 
 def test_roots_match_a_plain_tree_for_odd_rows(spark):
@@ -58,9 +59,10 @@ def test_differing_branches_lead_to_the_edited_sentences(spark):
     lines = prose("book", 3_000).split("\n")
     edited = [*lines[:7], f"😀 A new start! {lines[7]}", *lines[8:50], "Inserted.", *lines[53:]]
     before, after = "\n".join(lines), "\n".join(edited)
-    (_, added), (_, none) = compared(spark, [(after, before), (before, before)])
+    (_, removed, added), unchanged = compared(spark, [(before, after), (before, before)])
     assert [after[start:end] for start, end in added] == ["😀 A new start! ", "Inserted.\n"]
-    assert none == []
+    assert [before[start:end].splitlines() for start, end in removed] == [lines[50:53]]
+    assert unchanged == (1, [], [])
 
 
 def test_likeness_is_the_share_of_text_in_common_sentences(spark):
@@ -68,8 +70,8 @@ def test_likeness_is_the_share_of_text_in_common_sentences(spark):
     parts = ["One. ", "Two words. ", "Three more words.\n", "\n", "Open end"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(300)]
     pairs = [*zip(texts, texts[1:]), ("", ""), ("a", ""), ("a.\n" * 30_000, "a.\nb.\n" * 20_000)]
-    for pair, (found, changed) in zip(pairs, compared(spark, pairs)):
+    for pair, (found, removed, _) in zip(pairs, compared(spark, pairs)):
         one, other = (Counter(s for p in paragraphs_of(t) for s in sentences_of(p)) for t in pair)
         common, size = sum(map(len, (one & other).elements())), len("".join(pair))
         assert found == pytest.approx(2 * common / size if size else 1)
-        assert sum(end - start for start, end in changed) == len(pair[0]) - common
+        assert sum(end - start for start, end in removed) == len(pair[0]) - common
