@@ -32,8 +32,8 @@ def serial_gaps(log: DataFrame, block_bits: int = 16) -> DataFrame:
         .groupBy("export_id", (number - number % 64).alias("word"))
         .agg(F.bit_or(bit).alias("bits"), F.max(number).alias("highest"))
     )
-    block = F.shiftright(word, block_bits)
-    paired = with_neighbour(words, "before", "highest", keys=["export_id"], order=["word"], block=block)
+    series = {"keys": ["export_id"], "order": ["word"], "block": F.shiftright(word, block_bits)}
+    paired = with_neighbour(words, "before", "highest", **series)
 
     places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit(bits, place) == 1)
     unfolded = paired.withColumn("present", F.transform(places, lambda place: word + place))

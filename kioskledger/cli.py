@@ -36,7 +36,7 @@ _OPTIONS = {
         "--lenient": dict(action="store_true", help="also read other headers and time formats"),
     },
     "registry": {"--registry": dict(required=True, help="a JSON registry, or a folder of them")},
-    "strict": {"--strict": dict(action="store_true", help="publish nothing if input is unreadable")},
+    "strict": {"--strict": dict(action="store_true", help="publish nothing from damaged input")},
     "prices": {"--tables": dict(help="folder of rate_card and public_holidays, if not standing")},
     "terms": {
         "--category": dict(help="registry category"),
@@ -288,12 +288,12 @@ def _query(run: _Run) -> None:
     Tables(run.spark, run.args.tables).check_present(*TABLES)
     result = QUERIES[run.args.name](run.spark, run.args.tables)
     with publishing(run.spark, run.args.output) as draft:
-        draft.replace(run.args.name, result).rows.show()
+        draft.replace(run.args.name, result).show()
 
 
 @_command()
 def _compact(run: _Run) -> None:
-    """Fold the revisions that many runs or batches have left into their tables; stop the job first."""
+    """Fold the revisions and small files of many runs into their tables; stop the job first."""
     with publishing(run.spark, run.args.output) as draft:
         for name in draft:
             draft.compact(name)

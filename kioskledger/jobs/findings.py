@@ -31,7 +31,7 @@ def findings(rows: DataFrame, kind: str | Column, subject: str, *details: str) -
 
 
 def settlement_findings(counts: DataFrame, contract: Contract) -> DataFrame:
-    """Types that earn nothing, sites whose dates pay nothing, and sites paid though unregistered."""
+    """Types that earn nothing, sites whose dates pay nothing, and unregistered sites."""
     category = contract.terms.category
     types = unrated_types(counts, contract.rates)
     dates = malformed_dates(contract.registry, category)
@@ -57,7 +57,7 @@ def export_findings(outcomes: DataFrame) -> DataFrame:
 
 def store_warnings(draft: Draft, *found: DataFrame) -> None:
     """Store findings as ``warnings``, count them by kind in the notes, and log each kind."""
-    stored = draft.replace("warnings", reduce(lambda a, b: a.union(b), found)).rows
+    stored = draft.replace("warnings", reduce(lambda a, b: a.union(b), found))
     kinds = sorted(stored.groupBy("kind").agg(F.count("*"), F.min("subject")).collect())
     draft.notes["warnings"] = {kind: count for kind, count, _ in kinds}
     for kind, count, example in kinds:
@@ -68,4 +68,4 @@ def refuse_grave_findings(draft: Draft) -> None:
     """Fail before anything is published if the stored warnings put an amount in doubt."""
     grave = {kind: n for kind, n in draft.notes["warnings"].items() if kind in GRAVE_KINDS}
     if grave:
-        raise InputError(f"nothing published because of {grave}; see {draft.folders('warnings')[0]}")
+        raise InputError(f"nothing published: {grave}; see {draft.folders('warnings')[0]}")

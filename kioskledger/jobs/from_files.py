@@ -59,7 +59,7 @@ def run_report(
 
     def publish(draft: Draft, counts: DataFrame, contract: Contract) -> None:
         wide = wide_ledger(counts, contract).withColumn("month", month_of("day"))
-        lines = html_lines(draft.replace("wide_ledger", wide, "month").rows)
+        lines = html_lines(draft.replace("wide_ledger", wide, "month"))
         write_html_pages(lines, draft.new_folder("report"))
         if options.typeset:
             write_pdf_pages(html_statements(lines), draft.new_folder("report_pdf"), options.typeset)
@@ -107,7 +107,7 @@ def _settle(
 
     def take_registry() -> DataFrame:
         records = readable_records(draft, read_registry_folder(spark, registry))
-        return draft.replace("registry", latest_records(records)).rows
+        return draft.replace("registry", latest_records(records))
 
     (claim, (counts, rejects, outcomes)), sites = side_by_side(spark, take_exports, take_registry)
     contract = Contract(
@@ -118,9 +118,12 @@ def _settle(
     )
 
     def warn() -> None:
-        skipped = findings(draft.read("skipped_documents"), "skipped_document", "path", "version_id")
-        found = skipped, export_findings(outcomes), settlement_findings(counts, contract)
-        store_warnings(draft, *found)
+        store_warnings(
+            draft,
+            findings(draft.read("skipped_documents"), "skipped_document", "path", "version_id"),
+            export_findings(outcomes),
+            settlement_findings(counts, contract),
+        )
 
     steps = [
         lambda: publish(draft, counts, contract),

@@ -43,16 +43,16 @@ def count_exports(files: DataFrame, terms: Terms = STANDING_TERMS, lenient: bool
             F.when(is_reject, F.struct(*QUARANTINE_COLUMNS)).alias("reject"),
         ).agg(F.count("*").alias("prints"))
     )
-    counted = F.col("counted").isNotNull()
+    counted, reject = F.col("counted").isNotNull(), F.col("reject")
     return Intake(
         counts=summary.where(counted).select("counted.*", "prints"),
-        rejects=summary.where(F.col("reject").isNotNull()).select("reject.*"),
-        outcomes=file_outcomes(summary, F.when(counted, F.col("prints")), F.col("reject.record_no")),
+        rejects=summary.where(reject.isNotNull()).select("reject.*"),
+        outcomes=file_outcomes(summary, F.when(counted, F.col("prints")), reject["record_no"]),
     )
 
 
 def file_outcomes(rows: DataFrame, taken: Column, rejected_record: Column) -> DataFrame:
-    """Per export: records ``taken`` and ``rejected``, columns ``lacking``, and if ``unreadable``."""
+    """Per export: records ``taken`` and ``rejected``, columns ``lacking``, if ``unreadable``."""
     return rows.groupBy(*FILE_KEY, "lacking").agg(
         F.coalesce(F.sum(taken), F.lit(0)).alias("taken"),
         F.count_if(rejected_record > 0).alias("rejected"),

@@ -20,7 +20,7 @@ def publish_forecast(log: DataFrame, contract: Contract, output: str) -> Snapsho
     """Store the ``forecast`` of the last two weeks, and report its ``held_out_error``."""
     ledger = daily_ledger(tally_prints(log, contract.terms), contract)
     with publishing(log.sparkSession, output) as draft:
-        stored = draft.replace("forecast", backtest_earnings(ledger, contract.terms)).rows
+        stored = draft.replace("forecast", backtest_earnings(ledger, contract.terms))
         _report(draft, "held_out_error", forecast_errors(stored))
     return draft
 
@@ -29,7 +29,7 @@ def publish_segments(log: DataFrame, output: str, terms: Terms = STANDING_TERMS)
     """Store the machines' ``segments``, and report each segment in ``segment_profiles``."""
     assigned = segment_machines(usage_profiles(counted_prints(log, terms)))
     with publishing(log.sparkSession, output) as draft:
-        stored = draft.replace("segments", assigned).rows
+        stored = draft.replace("segments", assigned)
         _report(draft, "segment_profiles", describe_segments(stored))
     return draft
 
@@ -37,7 +37,7 @@ def publish_segments(log: DataFrame, output: str, terms: Terms = STANDING_TERMS)
 def publish_risk(log: DataFrame, output: str, terms: Terms = STANDING_TERMS) -> Snapshot:
     """Store the cancellation ``risk`` of the last two weeks; report its ``held_out_ranking``."""
     with publishing(log.sparkSession, output) as draft:
-        stored = draft.replace("risk", backtest_risk(attempts(log, terms))).rows
+        stored = draft.replace("risk", backtest_risk(attempts(log, terms)))
         _report(draft, "held_out_ranking", ranking_quality(stored))
     return draft
 

@@ -83,7 +83,7 @@ def _close(
     ledgers = stored_layout(monthly_ledgers(counts.where(F.col("month").isin(*prints)), contract))
     named = {month.isoformat(): count for month, count in prints.items()}
     with publishing(counts.sparkSession, output) as draft:
-        stored = draft.replace("ledger", ledgers, "month", named).rows
+        stored = draft.replace("ledger", ledgers, "month", named)
         draft.replace("totals", month_totals(stored), "month", named)
         others = set(draft.notes.get("closed_months", [])) - named.keys()
         draft.notes["closed_months"] = sorted(others | {name for name in named if named[name]})

@@ -92,6 +92,6 @@ def restate_ledger(contract: Contract, output: str) -> Snapshot:
 
 def _finish(draft: Draft, changes: DataFrame, restated: bool = False) -> None:
     """List a run's changes, and keep any statements in the folder in step with its ledger."""
-    listed = draft.replace("changes", changes.select(*CHANGE_COLUMNS)).rows
+    listed = draft.replace("changes", changes.select(*CHANGE_COLUMNS))
     if "statements" in draft and (restated or not listed.isEmpty()):
         store_statements(draft, draft.read("ledger"))

@@ -30,7 +30,7 @@ def store_ledger(
 ) -> DataFrame:
     """Store the ledger of some daily counts by month, and return it."""
     ledger = stored_layout(daily_ledger(counts, contract, period))
-    return draft.replace("ledger", ledger, "month").rows
+    return draft.replace("ledger", ledger, "month")
 
 
 def announce_total(total: Row) -> None:

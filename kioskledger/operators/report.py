@@ -40,7 +40,7 @@ def report_rows(tally: DataFrame, contract: Contract) -> DataFrame:
 
 
 def html_lines(wide: DataFrame) -> DataFrame:
-    """Each row of the wide ledger as table ``markup``, rendered where it lies, with its ``PAGE``."""
+    """Each row of the wide ledger as table ``markup``, rendered in place, with its ``PAGE``."""
     markup = html_row(*map(F.col, WIDE_COLUMNS)).alias("markup")
     month = month_of("day").alias("month")
     return with_arabic_statuses(wide).select("location", month, "day", "machine_code", markup)

@@ -68,9 +68,8 @@ def restore_inbox(export_files: DataFrame, folder: str) -> int:
     Each name starts with the file's id, since paths may repeat. If it then exceeds what a file
     system allows, only the end of the path is kept.
     """
-    whole, end = (
-        F.format_string("id=%d,%s", "file_id", path) for path in ("path", F.right("path", F.lit(50)))
-    )
+    prefix = F.format_string("id=%d,", "file_id")
+    whole, end = F.concat(prefix, "path"), F.concat(prefix, F.right("path", F.lit(50)))
     name = F.when(F.octet_length(whole) <= _LONGEST_NAME_BYTES, whole).otherwise(end)
     exports = export_files.where(is_export(F.col("path")))
     return write_files(exports.select(name.alias("path"), "content"), folder)

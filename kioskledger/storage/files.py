@@ -111,7 +111,7 @@ def _files_spark_passes_over(spark: SparkSession, uri: str) -> DataFrame:
 
     def search(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = (entry for entry in _entries(system, root) if entry.is_file)
-        found = (file for file in files if not file.size or re.search(_AWKWARD_PATH, file.base_name))
+        found = (f for f in files if not f.size or re.search(_AWKWARD_PATH, f.base_name))
         return map(_listing, batched(found, 10_000))
 
     columns = "path string, modified_at timestamp, length bigint"

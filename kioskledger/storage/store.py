@@ -14,7 +14,7 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from typing import Any, NamedTuple
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,13 +32,6 @@ _REVISIONS, _MERGED = "r", "m"
 _NO_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class Written(NamedTuple):
-    """Rows that were just stored, read from their files, and the partitions they went to."""
-
-    rows: DataFrame
-    partitions: list[str]
-
-
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
@@ -150,21 +143,22 @@ class Draft(Snapshot):
         rows: DataFrame,
         partition_by: str | None = None,
         partitions: Collection[str] | None = None,
-    ) -> Written:
-        """Store rows in place of a whole table, or of the named partitions only."""
-        superseded = self._live(name, partitions)
-        return self._adopt(name, self._write(name, rows, partition_by), rows, partition_by, superseded)
+    ) -> DataFrame:
+        """Store rows in place of a table, or of the named partitions; return them as stored."""
+        added = self._write(name, rows, partition_by)
+        return self._adopt(name, added, rows, partition_by, self._live(name, partitions))
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Written:
-        """Add rows to a table."""
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Add rows to a table, and return them as stored."""
         return self.replace(name, rows, partition_by, partitions=[])
 
     def append_divided(
         self, rows: DataFrame, partition_by: str, columns: Mapping[str, Sequence[str]]
     ) -> DataFrame:
-        """Add rows to two tables, named in ``columns``, by writing them once; return them as stored.
+        """Add rows to the two tables in ``columns`` by writing them once; return them as stored.
 
-        The first table gets the rows with a value in ``partition_by``, and the second the few others.
+        The first table gets the rows with a value in ``partition_by``, and the second the few
+        others.
         """
         main, other = columns
         added, set_aside = self._write(main, rows, partition_by), []
@@ -205,7 +199,7 @@ class Draft(Snapshot):
         return stored.where(F.col("_withdrawn").isNull()).select(*rows.columns)
 
     def compact(self, name: str) -> None:
-        """Rewrite each partition of a table that several writes have filled, revisions folded in."""
+        """Rewrite each partition that several writes have filled, revisions folded in."""
         column = self._outputs[name].get("partition_by")
         writes = Counter(map(_partition_of, self._live(name)))
         scattered = [partition for partition, count in writes.items() if count > 1]
@@ -221,7 +215,7 @@ class Draft(Snapshot):
         self.version += 1
 
     def _merge_small_folders(self) -> None:
-        """Keep the number of folders logarithmic in the number of writes, and so each row's copies."""
+        """Keep the folders, and the times that a row is copied, logarithmic in the writes."""
         alike = defaultdict(list)
         for name in self:
             for folder in self._live(name):
@@ -255,7 +249,7 @@ class Draft(Snapshot):
         like: DataFrame,
         partition_by: str | None,
         superseded: Collection[str] = (),
-    ) -> Written:
+    ) -> DataFrame:
         table = self._outputs.get(name, {})
         folders = {*self._live(name), *added} - {*superseded}
         self._outputs[name] = table | {
@@ -264,8 +258,7 @@ class Draft(Snapshot):
             "folders": sorted(folders),
             "kinds": {f: kind for f, kind in table.get("kinds", {}).items() if f in folders},
         }
-        partitions = [_partition_of(part) for part in added] if partition_by else []
-        return Written(self._scan(name, added, like.schema), partitions)
+        return self._scan(name, added, like.schema)
 
 
 @contextmanager

@@ -57,7 +57,7 @@ def resettle_on_edits(
             due = draft.read("timelines").join(edits, "location", "left_semi")
         else:
             daily = daily_earned(tally_prints(log, contract.terms), contract)
-            due = draft.replace("timelines", machine_timelines(daily)).rows
+            due = draft.replace("timelines", machine_timelines(daily))
         draft.upsert("machine_totals", resettled_totals(due, edits, contract), MACHINE)
 
     return run_stream(documents, output, step, interval)

@@ -43,7 +43,7 @@ def revise_machine_days(
     so a late print can also take a result back.
     """
     remembered, touched = memory in draft, None
-    arrived = draft.append(memory, with_week(summary), "week").rows
+    arrived = draft.append(memory, with_week(summary), "week")
     if remembered:
         touched = materialize(arrived.select(*MACHINE_DAY, "week").distinct())
         arrived = stored_rows(draft, memory, touched, MACHINE_DAY)
