@@ -13,8 +13,8 @@ import xxhash
 class Words:
     """The words of a batch: each distinct one once, so that work per word is not repeated.
 
-    ``ids`` gives every word's place in ``vocabulary``, text after text, and ``counts`` says how many
-    words each text has.
+    ``ids`` gives every word's place in ``vocabulary``, text after text, and ``counts`` says how
+    many words each text has.
     """
 
     vocabulary: pa.Array
@@ -71,6 +71,17 @@ def lists_of(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), values)
 
 
+def struct_list(**fields: np.ndarray) -> pa.ListScalar:
+    """Arrays of equal length as one value of Spark's ``array<struct>``."""
+    rows = pa.record_batch(fields).to_struct_array()
+    return lists_of(rows, [len(rows)])[0]
+
+
+def one_row(**values) -> pa.Table:
+    """A table of a single row."""
+    return pa.table({name: pa.repeat(value, 1) for name, value in values.items()})
+
+
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of some strings, end to end, and the offsets that bound each string in them."""
     strings = strings.cast(pa.large_binary())
@@ -91,6 +102,33 @@ def hashes_of(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(strings))
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of some texts, and the number of words in each.
+
+    Where spellings are not needed, hashing eight bytes at a time is quicker than :class:`Words`.
+    """
+    data, bounds = bytes_of(pc.binary_join_element_wise(texts.cast(pa.string()), " " * 8, ""))
+    edges = np.flatnonzero(np.diff(is_white_space(data), prepend=True))
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    eights = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=1)
+
+    def piece(at: np.ndarray, length: np.ndarray) -> np.ndarray:
+        return eights[at] << (64 - 8 * np.minimum(length, 8)).view(np.uint64)
+
+    hashes = combine(piece(starts, lengths), lengths)
+    longer = np.flatnonzero(lengths > 8)
+    further = (lengths[longer] - 1) // 8
+    owners, skipped = np.repeat(longer, further), 8 * places_of(further) + 8
+    rest = piece(starts[owners] + skipped, lengths[owners] - skipped)
+    np.add.at(hashes, owners, combine(rest, -skipped))
+    return hashes, np.diff(np.searchsorted(starts, bounds))
+
+
+def is_white_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are a space, or one of the five characters from tab to carriage return."""
+    return (data == 0x20) | (data - np.uint8(0x09) < 5)
+
+
 def combine(hashes: np.ndarray, values: np.ndarray | int) -> np.ndarray:
     """Fold further values into 64-bit hashes, with the constants and steps of SplitMix64."""
     mixed = (np.asarray(values).astype(np.uint64, copy=False).reshape(-1) + 1) * 0x9E3779B97F4A7C15

@@ -5,8 +5,8 @@
 
 ``lost`` is the Good-Turing discount of small counts. A context's ``weight`` hands exactly what its
 n-grams lost to the tokens never seen after it, so that its probabilities add up to 1. If they lost
-nothing, its total is raised by one to leave room. What single words lose is shared evenly by as many
-unseen words as there are known tokens, and one more.
+nothing, its total is raised by one to leave room. What single words lose is shared evenly by as
+many unseen words as there are known tokens, and one more.
 
 Tokens are words with A to Z in lower case, and one end per text. No n-gram is pruned.
 """
@@ -20,22 +20,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kioskledger.llm.arrays import distinct, find, lists_of
+from kioskledger.llm.arrays import distinct, find, one_row, struct_list
+from kioskledger.llm.ngram_counts import count_ngrams, unpack_ngrams
 from kioskledger.llm.ngram_layout import Layout, plan_layout, shards_for
 from kioskledger.llm.ngrams import FIRST_WORD, keys_of
 from kioskledger.llm.pages import PAGES, Post, beside, pack, received, table_of, unpack
-from kioskledger.llm.runtime import map_batches, stored_in_buckets, valid_text
+from kioskledger.llm.runtime import map_batches, stored_in_buckets
 from kioskledger.operators.partitioning import task_count
 
-SHARD_BYTES = 8 * 2**20
+SHARD_BYTES = 5 * 2**20
 # Logarithms travel as whole multiples of this, so their sums do not depend on the order of adding.
 LOG_UNIT = 2.0**-32
 _LOWEST_LOG_WEIGHT = -32
-_COUNTS = """
-    shard int, order int, ngrams binary,
-    tallies array<struct<context: bigint, times: bigint, ngrams: bigint, tokens: bigint>>,
-    notable array<struct<key: bigint, count: bigint>>
-"""
 _WEIGHTS = "shard int, order int, weights binary, claims array<struct<context:bigint,mass:double>>"
 
 
@@ -43,8 +39,8 @@ _WEIGHTS = "shard int, order int, weights binary, claims array<struct<context:bi
 class Estimates:
     """The bounded part of a model, which every task holds.
 
-    ``lost[order, count]`` is the discount; larger counts lose nothing. ``word_counts`` is indexed by
-    small tokens. The other arrays have one entry per frequent n-gram of the layout.
+    ``lost[order, count]`` is the discount; larger counts lose nothing. ``word_counts`` is indexed
+    by small tokens. The other arrays have one entry per frequent n-gram of the layout.
     """
 
     layout: Layout
@@ -79,8 +75,7 @@ class Shard:
     """One row of the counts, unpacked: its n-grams, their contexts and those contexts' totals."""
 
     def __init__(self, ngrams: bytes, estimates: Estimates):
-        rows = unpack(ngrams)
-        self.grams, self.counts = rows[:-1], rows[-1].view(np.int64)
+        self.grams, self.counts = unpack_ngrams(ngrams)
         self.losses = estimates.loss(len(self.grams), self.counts)
         self.context_of, self.contexts = pd.factorize(keys_of(self.grams[:-1]))
         self.frequent_place = place = estimates.layout.frequent_place(self.contexts)
@@ -93,6 +88,10 @@ class Shard:
             by_context(self.losses, estimates.context_losses),
         )
 
+    def log_probabilities(self) -> np.ndarray:
+        """The log10 probability of each n-gram's last token in its context."""
+        return np.log10((self.counts - self.losses) / self.totals.take(self.context_of))
+
 
 def totals_and_left_over(tokens: np.ndarray, losses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """What each context's counts are divided by, and the probability that they leave unused."""
@@ -129,8 +128,8 @@ def fit_katz_model(
     memory of a task.
     """
     layout = plan_layout(docs, order, shards_for(docs, shard_bytes))
-    buckets = task_count(docs.sparkSession)
-    counts = stored_in_buckets(_count(docs, layout, max_discounted, buckets), buckets, "shard")
+    buckets = min(layout.shards, task_count(docs.sparkSession))
+    counts = count_ngrams(docs, layout, buckets, tallied=max_discounted + 2)
     estimates = _summarise(counts, layout, max_discounted)
     counts = counts.select("shard", "order", "ngrams")
     weights = stored_in_buckets(_weigh(counts, estimates), buckets, "shard")
@@ -147,58 +146,6 @@ def _log_weights(left_over: np.ndarray, claimed: np.ndarray) -> np.ndarray:
     return np.log10(left_over / np.maximum(1 - claimed, np.finfo(float).eps))
 
 
-def _nested(**columns: np.ndarray) -> pa.ListArray:
-    rows = pa.record_batch(columns).to_struct_array()
-    return lists_of(rows, [len(rows)])
-
-
-def _count(docs: DataFrame, layout: Layout, max_discounted: int, buckets: int) -> DataFrame:
-    """Count within each batch, and then within each shard. Each shard also sums itself up."""
-    post = Post(layout.shards)
-
-    def count_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        grams, counts = layout.windows(batch["text"])[0], None
-        while len(grams):
-            rows, numbers = distinct(keys_of(grams))
-            grams, counts = grams.take(rows, axis=1), np.bincount(numbers, counts)
-            yield post.send(len(grams), layout.shard_of(grams), [*grams, counts])
-            grams = grams[1:]
-
-    def count_shard(key: tuple[pa.Scalar, ...], pages: pa.Table) -> pa.Table:
-        shard, order = (value.as_py() for value in key)
-        partial = received(pages, order, order + 1)
-        rows, numbers = distinct(keys_of(partial[:-1]))
-        # Runs of the same preceding token take almost no space.
-        packing = np.argsort(partial[max(order - 2, 0), rows].astype(np.uint16), kind="stable")
-        grams = partial[:-1].take(rows[packing], axis=1)
-        counts = np.bincount(numbers, partial[-1]).astype(np.int64)[packing]
-
-        kinds = max_discounted + 3
-        context = layout.frequent_place(keys_of(grams[:-1]))
-        cell_of, cells = pd.factorize(context * kinds + np.minimum(counts, kinds - 1))
-        exposed = np.flatnonzero(context >= 0)
-        keys = keys_of(grams.take(exposed, axis=1))
-        is_common = (order == 1) & (grams[-1, exposed] < FIRST_WORD + len(layout.common_words))
-        notable = is_common | (layout.frequent_place(keys) >= 0)
-        row = {
-            "shard": pa.array([shard], pa.int32()),
-            "order": pa.array([order], pa.int32()),
-            "ngrams": [pack([*grams, counts])],
-            "tallies": _nested(
-                context=cells // kinds,
-                times=cells % kinds,
-                ngrams=np.bincount(cell_of),
-                tokens=np.bincount(cell_of, counts).astype(np.int64),
-            ),
-            "notable": _nested(key=keys[notable].view(np.int64), count=counts[exposed[notable]]),
-        }
-        return pa.table(row)
-
-    pages = map_batches(docs.select(valid_text().alias("text")), count_batch, PAGES)
-    by_shard = post.deliver(pages).repartition(buckets, "shard")
-    return by_shard.groupBy("shard", "topic").applyInArrow(count_shard, _COUNTS)
-
-
 def _summarise(counts: DataFrame, layout: Layout, max_discounted: int) -> Estimates:
     """Collect the counts of counts, and the counts of frequent n-grams and common words."""
     tallies = counts.select("order", F.inline("tallies")).groupBy("order", "context", "times")
@@ -236,10 +183,10 @@ def _weigh(counts: DataFrame, estimates: Estimates) -> DataFrame:
 
     def ask(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for row in batch.to_pylist():
-            shorter = unpack(row["ngrams"])[1:-1]
+            shorter = unpack_ngrams(row["ngrams"])[0][1:]
             shorter = shorter.take(distinct(keys_of(shorter))[0], axis=1)
             numbers = np.arange(shorter.shape[1])
-            rows = [np.full(len(numbers), row["shard"]), numbers, *shorter]
+            rows = [np.full(len(numbers), row["shard"]), *shorter, numbers]
             yield post.send(len(shorter), layout.shard_of(shorter), rows)
 
     def answer(own: pa.Table, questions: pa.Table) -> pa.Table:
@@ -247,8 +194,8 @@ def _weigh(counts: DataFrame, estimates: Estimates) -> DataFrame:
         for row in own.to_pylist():
             order, shard = row["order"], Shard(row["ngrams"], estimates)
             asked = received(questions, order, order + 2)
-            found = find(keys_of(shard.grams), keys_of(asked[2:]))
-            rows = [asked[1], shard.counts[found], shard.totals[shard.context_of[found]]]
+            found = find(keys_of(shard.grams), keys_of(asked[1:-1]))
+            rows = [shard.counts[found], shard.totals[shard.context_of[found]], asked[-1]]
             answers.append(post.send(order + 1, asked[0], rows))
         return table_of(answers)
 
@@ -256,19 +203,17 @@ def _weigh(counts: DataFrame, estimates: Estimates) -> DataFrame:
         order, shard = row["order"], Shard(row["ngrams"], estimates)
         claimed = np.zeros(len(shard.contexts))
         if order > 1:
-            numbers, counts, totals = received(answers, order, 3).view(np.int64)
+            counts, totals, numbers = received(answers, order, 3).view(np.int64)
             lower = np.empty(len(numbers))
             lower[numbers] = (counts - estimates.loss(order - 1, counts)) / totals
-            claimed = np.bincount(shard.context_of, lower[distinct(keys_of(shard.grams[1:]))[1]])
+            claimed += np.bincount(shard.context_of, lower[distinct(keys_of(shard.grams[1:]))[1]])
         units = (_log_weights(shard.left_over, claimed) - _LOWEST_LOG_WEIGHT) / LOG_UNIT
         frequent = shard.frequent_place >= 0
-        return pa.table(
-            {
-                "shard": pa.array([row["shard"]], pa.int32()),
-                "order": pa.array([order], pa.int32()),
-                "weights": [pack([np.rint(units)])],
-                "claims": _nested(context=shard.frequent_place[frequent], mass=claimed[frequent]),
-            }
+        return one_row(
+            shard=np.int32(row["shard"]),
+            order=np.int32(order),
+            weights=pack([np.rint(units)]),
+            claims=struct_list(context=shard.frequent_place[frequent], mass=claimed[frequent]),
         )
 
     def weigh(own: pa.Table, answers: pa.Table) -> pa.Table:

@@ -6,9 +6,9 @@ token on with a shorter context. The model's tables stay where they are.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -28,13 +28,12 @@ from kioskledger.llm.katz_model import (
 )
 from kioskledger.llm.ngram_layout import shards_for
 from kioskledger.llm.ngrams import keys_of
-from kioskledger.llm.pages import PAGES, Post, beside, received, table_of, unpack
+from kioskledger.llm.pages import PAGES, Post, beside, pack, received, table_of
 from kioskledger.llm.runtime import map_batches, stored, valid_text
 
 ADDED_COUNT = 0.5
-# Topics from 1 up are n-grams of that order. These are parts of a document's sums, and words whose
-# count the sender does not know.
-_SUMS, _RARE_WORDS = 0, -1
+# Topics from 1 up are n-grams of that order, and this one is parts of a document's sums.
+_SUMS = 0
 _SUMMED = ("n_tokens", "n_known", "base_cost", "cost")
 _NO_ID = -(2**63)
 
@@ -53,7 +52,7 @@ def score_texts(docs: DataFrame, model: KatzModel, shard_bytes: int = 2 * SHARD_
     copies = math.ceil(shards_for(docs, shard_bytes) / layout.shards)
     scorer = _Scorer(model.estimates, copies)
 
-    def at_shards(order: int, pages: DataFrame, respond: Callable[..., pa.Table]) -> DataFrame:
+    def look_up(order: int, pages: DataFrame) -> DataFrame:
         of_order = F.col("order") == order
         table = model.counts.where(of_order).join(model.weights.where(of_order), "shard")
         table = table.select("shard", "ngrams", "weights")
@@ -61,19 +60,15 @@ def score_texts(docs: DataFrame, model: KatzModel, shard_bytes: int = 2 * SHARD_
             places = F.sequence("shard", F.lit(scorer.post.shards - 1), F.lit(layout.shards))
             table = table.withColumn("shard", F.explode(places))
         met = beside(table, scorer.post.deliver(pages))
-        return met.applyInArrow(lambda own, asked: respond(order, own, asked), PAGES)
-
-    def look_up(order: int, pages: DataFrame) -> list[DataFrame]:
-        results = stored(at_shards(order, pages, scorer.look_up))
-        shorter = results.where(F.col("topic") == order - 1)
-        return [results, *(look_up(order - 1, shorter) if order > 1 else [])]
+        results = met.applyInArrow(lambda own, asked: scorer.look_up(order, own, asked), PAGES)
+        if order == 1:
+            return results
+        results = stored(results)
+        return results.union(look_up(order - 1, results.where(F.col("topic") == order - 1)))
 
     doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID))
     texts = docs.select(doc_id.alias("doc_id"), valid_text().alias("text"))
-    results = look_up(layout.order, map_batches(texts, scorer.dispatch, PAGES))
-    rare_words = results[0].where(F.col("topic") == _RARE_WORDS)
-    parts = reduce(lambda a, b: a.union(b), results, at_shards(1, rare_words, scorer.count_words))
-
+    parts = look_up(layout.order, map_batches(texts, scorer.dispatch, PAGES))
     by_document = scorer.post.deliver(parts.where(F.col("topic") == _SUMS)).groupBy("shard")
     schema = ", ".join(f"{name} bigint" for name in ("doc_id", *_SUMMED))
     return by_document.applyInArrow(_add_up, schema).select(
@@ -95,19 +90,15 @@ class _Scorer:
         return Post(self.estimates.layout.shards * self.copies)
 
     def dispatch(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """Send every token of some texts on its way."""
+        """Send every token of some texts on its way, and report the yardstick of common words."""
         windows, sizes = self.estimates.layout.windows(batch["text"])
         ids = batch["doc_id"].to_numpy().view(np.uint64)
-        docs, firsts = np.repeat(ids, sizes), offsets_of(sizes)[:-1]
-        yield self._ask(len(windows), windows, docs)
+        yield self._ask(windows, np.repeat(ids, sizes))
 
-        common = self.estimates.word_counts
-        tokens = np.minimum(windows[-1], len(common)).view(np.int64)
-        rare = np.flatnonzero(tokens == len(common))
-        yield self._ask(_RARE_WORDS, windows[-1:, rare], docs[rare])
+        tokens = np.minimum(windows[-1], len(self.estimates.word_counts)).view(np.int64)
         sums = {
-            name: np.add.reduceat(np.append(values, 0).take(tokens), firsts)
-            for name, values in self._yardstick(common).items()
+            name: np.add.reduceat(values.take(tokens), offsets_of(sizes)[:-1])
+            for name, values in self._common_yardstick.items()
         }
         yield self._report(ids, n_tokens=sizes, **sums)
 
@@ -115,33 +106,53 @@ class _Scorer:
         """One step of the recursion, for the tokens that have reached a shard."""
         rows = received(pages, order, order + 1)
         grams, docs = rows[:-1], rows[-1]
-        probabilities, weights = zip(self._frequent(), *map(self._stored, own.to_pylist()))
-        logs = _first_found(keys_of(grams), probabilities[::-1], np.nan)
+        shard, weights = self._stored(order, own)
+        frequent_logs, frequent_weights = self._frequent
+        own_logs = keys_of(shard.grams), shard.log_probabilities()
+        logs = _first_found(keys_of(grams), [own_logs, frequent_logs], np.nan)
 
         unseen = np.flatnonzero(np.isnan(logs))
-        grams = grams.take(unseen, axis=1)
-        logs[unseen] = _first_found(keys_of(grams[:-1]), weights, 0.0)
-        onward = pages.filter(pages["topic"].to_numpy() != order).to_batches()
-        if order > 1:
-            onward.append(self._ask(order - 1, grams[1:], docs[unseen]))
-        else:
+        missed = grams.take(unseen, axis=1)
+        tables = [frequent_weights, (shard.contexts, weights)]
+        logs[unseen] = _first_found(keys_of(missed[:-1]), tables, 0.0)
+        if order == 1:
             logs[unseen] -= np.log10(self.estimates.vocabulary + 1)
-        return table_of([*onward, self._report(docs, cost=_costs(logs))])
-
-    def count_words(self, order: int, own: pa.Table, pages: pa.Table) -> pa.Table:
-        """Complete the yardstick for the words that only their shard knows."""
-        words, docs = received(pages, _RARE_WORDS, order + 1)
-        counts = _first_found(words, [unpack(row.as_py()) for row in own["ngrams"]], 0.0)
-        return table_of([self._report(docs, **self._yardstick(counts))])
-
-    def _stored(self, row: dict) -> tuple[tuple, tuple]:
-        """A shard's keys and log-probabilities, and its contexts' keys and log-weights."""
-        shard = Shard(row["ngrams"], self.estimates)
-        logs = np.log10((shard.counts - shard.losses) / shard.totals[shard.context_of])
-        return (keys_of(shard.grams), logs), (shard.contexts, unpack_log_weights(row["weights"]))
-
+        onward = [self._report(docs, cost=_costs(logs))]
+        if order > 1:
+            onward.append(self._ask(missed[1:], docs[unseen]))
+        if order == self.estimates.layout.order:
+            ids, *sums = received(pages, _SUMS, 1 + len(_SUMMED))
+            onward += [self._send_sums(ids, sums), self._rare_yardstick(shard, grams, docs)]
+        return table_of(onward)
+
+    def _stored(self, order: int, own: pa.Table) -> tuple[Shard, np.ndarray]:
+        """A shard, which may have nothing stored, and the log-weights of its contexts."""
+        if not len(own):
+            return Shard(pack(np.empty((order + 1, 0))), self.estimates), np.empty(0)
+        (row,) = own.to_pylist()
+        return Shard(row["ngrams"], self.estimates), unpack_log_weights(row["weights"])
+
+    def _rare_yardstick(self, shard: Shard, grams: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
+        """The yardstick of the other words, each taken where it is the end of a context.
+
+        Such a word decides the shard, so the n-grams that have it there add up to its count.
+        """
+        place, common = max(len(grams) - 2, 0), len(self.estimates.word_counts)
+        held, asked = shard.grams[place] >= common, grams[place] >= common
+        numbers, words = pd.factorize(shard.grams[place][held])
+        table = words, np.bincount(numbers, shard.counts[held])
+        counts = _first_found(grams[place][asked], [table], 0.0)
+        return self._report(docs[asked], **self._yardstick(counts))
+
+    @cached_property
+    def _common_yardstick(self) -> dict[str, np.ndarray]:
+        """By small token, with a last entry of nothing for all other tokens."""
+        parts = self._yardstick(self.estimates.word_counts)
+        return {name: np.append(values, 0) for name, values in parts.items()}
+
+    @cached_property
     def _frequent(self) -> tuple[tuple, tuple]:
-        """The same for the frequent n-grams, whose contexts are frequent too."""
+        """Keys and log-probabilities of frequent n-grams, and keys and log-weights as contexts."""
         known, grams = self.estimates, self.estimates.layout.frequent
         totals, _ = totals_and_left_over(known.context_tokens, known.context_losses)
         seen, counts = grams[:, known.counts > 0], known.counts[known.counts > 0]
@@ -154,15 +165,17 @@ class _Scorer:
         costs = _costs(np.log10((counts + ADDED_COUNT) / total))
         return {"n_known": (counts > 0).astype(np.int64), "base_cost": costs}
 
-    def _ask(self, topic: int, grams: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
+    def _ask(self, grams: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
         layout = self.estimates.layout
         shards = layout.shard_of(grams, spread_by=docs)
         if self.copies > 1:
             shards += combine(docs, 0) % self.copies * layout.shards
-        return self.post.send(topic, shards, [*grams, docs])
+        return self.post.send(len(grams), shards, [*grams, docs])
 
     def _report(self, docs: np.ndarray, **parts: np.ndarray) -> pa.RecordBatch:
-        ids, sums = _sums_by_document(docs, parts)
+        return self._send_sums(*_sums_by_document(docs, parts))
+
+    def _send_sums(self, ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
         return self.post.send(_SUMS, combine(ids, 1) % self.post.shards, [ids, *sums])
 
 

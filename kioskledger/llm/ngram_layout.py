@@ -12,13 +12,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kioskledger.llm.arrays import Words, combine, distinct, hashes_of
+from kioskledger.llm.arrays import combine, distinct, word_hashes
 from kioskledger.llm.ngrams import END, FIRST_WORD, START, from_lists, keys_of, to_lists, windows_of
 from kioskledger.llm.runtime import map_batches, stored, valid_text
-from kioskledger.operators.partitioning import task_count
 
+# This also bounds the frequent n-grams of each length, so every frequent word is a common one.
 COMMON_WORDS = 2**19
-MAX_FREQUENT_PER_LENGTH = 2**20
 _MAX_COMMON_CANDIDATES = 2**26
 
 
@@ -29,8 +28,8 @@ class Layout:
     So a context's n-grams lie together, unless they would be too much for one task. In that case
     each is placed by itself, and the totals of those few contexts are known to every task.
 
-    ``common_words`` holds the hashes of the words that get small tokens, which pack into fewer bytes.
-    The token of any other word is its hash.
+    ``common_words`` holds the hashes of the words that get small tokens, which pack into fewer
+    bytes. The token of any other word is its hash.
     """
 
     order: int
@@ -47,24 +46,22 @@ class Layout:
         return pd.Index(keys_of(self.frequent))
 
     def windows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram at every token of some texts, and the tokens of each text, its end included."""
-        words = _words(texts)
-        tokens = _tokens_of(hashes_of(words.vocabulary), self._common_index)
-        return windows_of(tokens.take(words.ids), words.counts, self.order), words.counts + 1
+        """The n-gram at every token of some texts, and the tokens of each text with its end."""
+        hashes, counts = _words(texts)
+        return windows_of(_tokens_of(hashes, self._common_index), counts, self.order), counts + 1
 
     def frequent_place(self, keys: np.ndarray) -> np.ndarray:
         """The column of ``frequent`` that has each key, or -1."""
         return self._frequent_index.get_indexer(keys)
 
     def shard_of(self, grams: np.ndarray, spread_by: np.ndarray | None = None) -> np.ndarray:
-        """Each n-gram's shard. With ``spread_by``, one that is itself frequent goes to any shard."""
-        route = keys_of(grams)
-        rows = np.arange(len(route))
-        for length in range(1, len(grams)):
-            context = keys_of(grams[-1 - length : -1].take(rows, axis=1))
-            settles = self.frequent_place(context) < 0
-            route[rows.compress(settles)] = context.compress(settles)
-            rows = rows.compress(~settles)
+        """Each n-gram's shard. With ``spread_by``, a frequent n-gram goes to any shard."""
+        route = keys_of(grams[-2:-1])
+        rows = np.flatnonzero(self.frequent_place(route) >= 0)
+        for length in range(2, len(grams)):
+            route[rows] = context = keys_of(grams[-1 - length : -1].take(rows, axis=1))
+            rows = rows.compress(self.frequent_place(context) >= 0)
+        route[rows] = keys_of(grams.take(rows, axis=1))
         if spread_by is not None:
             rows = rows[self.frequent_place(route[rows]) >= 0]
             route[rows] = combine(route[rows], spread_by[rows])
@@ -72,9 +69,10 @@ class Layout:
 
 
 def shards_for(docs: DataFrame, shard_bytes: int) -> int:
-    """How many shards give each at most so many bytes of text, and every task at least one."""
+    """How many shards give each at most so many bytes of text, and every core at least one."""
     (size,) = docs.agg(F.sum(F.octet_length("text"))).first()
-    return max(math.ceil((size or 0) / shard_bytes), task_count(docs.sparkSession))
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil((size or 0) / shard_bytes), cores)
 
 
 def plan_layout(docs: DataFrame, order: int, shards: int) -> Layout:
@@ -84,27 +82,19 @@ def plan_layout(docs: DataFrame, order: int, shards: int) -> Layout:
     that share of all tokens are frequent. None with twice the share can escape, which is half a
     shard's tokens, and there cannot be more than one over the share of any length.
     """
-    share = 1 / min(4 * shards, MAX_FREQUENT_PER_LENGTH)
+    share = 1 / min(4 * shards, COMMON_WORDS)
 
     def report(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        words = _words(batch["text"])
-        hashes = np.concatenate([np.arange(FIRST_WORD, dtype="u8"), hashes_of(words.vocabulary)])
-        windows = windows_of(words.ids + FIRST_WORD, words.counts, order)
+        windows = windows_of(*_words(batch["text"]), order)
         limit = share * windows.shape[1]
-
-        def reported(grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-            return pa.record_batch({"gram": to_lists(hashes[grams]), "count": counts})
-
-        yield reported(windows[:0, :1], [windows.shape[1]])
-        numbers = windows[-1].view(np.int64)
-        counts = np.bincount(numbers)
-        repeated = np.flatnonzero(counts > min(1, limit))
-        yield reported(repeated[None], counts[repeated])
-        for length in range(2, order + 1):
-            windows = windows.compress(counts[numbers] > limit, axis=1)
+        yield pa.record_batch({"gram": to_lists(windows[:0, :1]), "count": [windows.shape[1]]})
+        for length in range(1, order + 1):
             rows, numbers = distinct(keys_of(windows[-length:]))
             counts = np.bincount(numbers)
-            yield reported(windows[-length:, rows[counts > limit]], counts[counts > limit])
+            notable = counts > (limit if length > 1 else min(limit, 1))
+            grams = to_lists(windows[-length:, rows[notable]])
+            yield pa.record_batch({"gram": grams, "count": counts[notable]})
+            windows = windows.compress((counts > limit).take(numbers), axis=1)
 
     texts = docs.select(valid_text().alias("text"))
     reports = map_batches(texts, report, "gram array<bigint>, count bigint")
@@ -127,5 +117,5 @@ def _tokens_of(hashes: np.ndarray, common: pd.Index) -> np.ndarray:
     return np.where(ranks >= 0, (FIRST_WORD + ranks).astype(np.uint64), hashes)
 
 
-def _words(texts: pa.Array) -> Words:
-    return Words.of(pc.ascii_lower(texts))
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return word_hashes(pc.ascii_lower(texts))

@@ -7,7 +7,10 @@ that are bound for the same shard, and Spark shuffles it as one record.
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from io import BytesIO
 from itertools import groupby
+from operator import itemgetter
+from struct import Struct
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +22,17 @@ from kioskledger.llm.runtime import map_batches
 
 PAGES = "shard int, topic int, page binary"
 _SCHEMA = pa.schema({"shard": pa.int32(), "topic": pa.int32(), "page": pa.binary()})
-_DIGIT_BYTES = 3
-_DIGIT_BITS = 8 * _DIGIT_BYTES - 1
-_MORE = 1 << _DIGIT_BITS
+_HEADER = Struct("<BI")
+# The bytes of a value's successive digits. The top bit of a digit says whether another follows.
+_DIGIT_BYTES = (1, 1, 1, 6)
 
 
 @dataclass(frozen=True)
 class Post:
     """Brings rows to their shards. A ``topic`` tells the receiver what kind of rows a page holds.
 
-    A batch is cut into at most ``fan_out`` pages, so that pages stay full however many shards there
-    are. Beyond that many shards a page is for a range of them, and is cut again after a shuffle.
+    A batch is cut into ``fan_out`` pages, 256 at most, so that pages stay full however many shards
+    there are. Beyond that many a page is for a range of shards, and is cut again after a shuffle.
     """
 
     shards: int
@@ -69,26 +72,30 @@ def table_of(batches: Iterable[pa.RecordBatch]) -> pa.Table:
 def received(pages: pa.Table, topic: int, values: int) -> np.ndarray:
     """The rows of one topic in some delivered pages, which have so many ``values`` each."""
     own = pages["page"].filter(pages["topic"].to_numpy() == topic)
-    rows = [unpack(page.as_py())[1:] for page in own]
-    return np.concatenate([np.empty((values, 0), np.uint64), *rows], axis=1)
+    return unpack(*own.to_pylist()) if len(own) else np.empty((values, 0), np.uint64)
 
 
 def _cut(topic: int, shards: np.ndarray, rows: Sequence[np.ndarray], width: int) -> pa.RecordBatch:
-    ranges, within = np.divmod(shards.astype(np.uint32), width)
-    lowest = ranges.min() if len(ranges) else 0
-    ranges = (ranges - lowest).astype(np.uint16)
-    order, bounds = np.argsort(ranges, kind="stable"), offsets_of(np.bincount(ranges))
-    used = np.flatnonzero(np.diff(bounds))
-    ordered = [values.take(order) for values in (within, *rows)]
-    pages = [pack([values[bounds[n] : bounds[n + 1]] for values in ordered]) for n in used]
+    """One page per range of ``width`` shards. In a wider range, a row starts with its shard."""
+    ranges, rows = (shards // width, [shards, *rows]) if width > 1 else (shards, rows)
+    lowest = int(ranges.min()) if len(ranges) else 0
+    ranges = (ranges - lowest).astype(np.uint8)
+    # Writing to a few hundred places in turn suits the cache better than reading from all over.
+    places, ordered = np.empty(len(ranges), np.int64), np.empty((len(rows), len(ranges)), np.uint64)
+    places[np.argsort(ranges, kind="stable")] = np.arange(len(ranges))
+    for target, values in zip(ordered, rows):
+        target[places] = values
+    sizes = np.bincount(ranges)
+    used = np.flatnonzero(sizes)
+    pages = _pack_runs(ordered, offsets_of(sizes[used]))
     return pa.record_batch([(used + lowest) * width, [topic] * len(used), pages], schema=_SCHEMA)
 
 
 def _cut_again(pages: DataFrame, width: int) -> DataFrame:
     def narrow(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for (first, topic), alike in groupby(batch.to_pylist(), lambda p: (p["shard"], p["topic"])):
-            rows = np.concatenate([unpack(page["page"]) for page in alike], axis=1)
-            yield _cut(topic, first + rows[0], rows[1:], width)
+        for (_, topic), alike in groupby(batch.to_pylist(), itemgetter("shard", "topic")):
+            shards, *rows = unpack(*map(itemgetter("page"), alike))
+            yield _cut(topic, shards, rows, width)
 
     # Rebalancing shares a range out among as many tasks as its bytes call for.
     keys = ["shard", "topic"]
@@ -106,37 +113,66 @@ _decompressor = cache(zstandard.ZstdDecompressor)
 
 
 def pack(rows: Sequence[np.ndarray]) -> bytes:
-    """Write values as digits of three bytes, and compress the like bytes of all rows together."""
-    stream = _compressor().compressobj()
-    parts = [stream.compress(np.array([len(rows), len(rows[0])], "<u8"))]
-    for values in rows:
-        values = values.astype(np.uint64, copy=False)
-        while len(values):
-            longer = np.flatnonzero(values >= _MORE)
-            digits = values.astype("<u4")
-            digits[longer] |= _MORE
-            for byte in range(_DIGIT_BYTES):
-                parts.append(stream.compress((digits >> 8 * byte).astype(np.uint8)))
-                parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-            values = values.take(longer) >> _DIGIT_BITS
-    return b"".join([*parts, stream.flush()])
-
-
-def unpack(page: bytes) -> np.ndarray:
-    """The reverse of :func:`pack`."""
-    data = np.frombuffer(_decompressor().decompressobj().decompress(page), np.uint8)
-    rows, at = np.empty(data[:16].view("<u8"), np.uint64), 16
-
-    def read(count: int) -> np.ndarray:
-        nonlocal at
-        low, middle, high = data[at : at + _DIGIT_BYTES * count].reshape(_DIGIT_BYTES, count)
-        at += _DIGIT_BYTES * count
-        values = (((high & 0x7F).astype(np.uint32) << 8 | middle) << 8 | low).astype(np.uint64)
-        longer = np.flatnonzero(high > 0x7F)
-        if len(longer):
-            values[longer] |= read(len(longer)) << _DIGIT_BITS
-        return values
+    """Write values in as few digits as they need, and compress like bytes of all rows together.
 
-    for values in rows:
-        values[:] = read(len(values))
+    Of a row's last value, only its change from the row before is written, so it may be a long id.
+    """
+    return _pack_runs(rows, np.array([0, len(rows[0])]))[0]
+
+
+def _pack_runs(rows: Sequence[np.ndarray], bounds: np.ndarray) -> list[bytes]:
+    """One page for the rows between each two bounds."""
+    last, planes = rows[-1].astype(np.uint64, copy=False), []
+    changes = last ^ np.roll(last, 1)
+    firsts = bounds[bounds < len(last)]
+    changes[firsts] = last[firsts]
+    for values in (*rows[:-1], changes):
+        values, cuts = values.astype(np.uint64, copy=False), bounds
+        for width in _DIGIT_BYTES:
+            bits = 8 * width - 1
+            goes_on = values >= 1 << bits
+            digits = [(values >> 8 * n if n else values).astype(np.uint8) for n in range(width)]
+            digits[-1] |= goes_on.view(np.uint8) << 7
+            planes += [(plane.data, cuts.tolist()) for plane in digits if len(plane)]
+            longer = np.flatnonzero(goes_on)
+            values, cuts = values.take(longer) >> bits, np.searchsorted(longer, cuts)
+
+    def page(number: int) -> bytes:
+        stream = _compressor().compressobj()
+        parts = [_HEADER.pack(len(rows), bounds[number + 1] - bounds[number])]
+        for plane, cuts in planes:
+            parts.append(stream.compress(plane[cuts[number] : cuts[number + 1]]))
+            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+        return b"".join([*parts, stream.flush()])
+
+    return list(map(page, range(len(bounds) - 1)))
+
+
+def unpack(*pages: bytes) -> np.ndarray:
+    """The rows of one or more pages of the same kind."""
+    (values, *_), sizes = zip(*map(_HEADER.unpack_from, pages))
+    streams = [_inflated(page[_HEADER.size :]) for page in pages]
+
+    def read(sizes: np.ndarray, widths: Sequence[int]) -> np.ndarray:
+        *lower, top = (
+            np.frombuffer(b"".join(map(BytesIO.read, streams, sizes)), np.uint8)
+            for _ in range(widths[0])
+        )
+        result, longer = (top & 0x7F).astype(np.uint64), np.flatnonzero(top > 0x7F)
+        if len(longer):
+            continued = np.diff(np.searchsorted(longer, offsets_of(sizes)))
+            result[longer] |= read(continued, widths[1:]) << 7
+        for plane in reversed(lower):
+            result = result << 8 | plane
+        return result
+
+    rows = np.empty((values, sum(sizes)), np.uint64)
+    for row in rows:
+        row[:] = read(sizes, _DIGIT_BYTES)
+    for changes in np.split(rows[-1], np.cumsum(sizes)):
+        np.bitwise_xor.accumulate(changes, out=changes)
     return rows
+
+
+def _inflated(content: bytes) -> BytesIO:
+    return BytesIO(_decompressor().decompressobj().decompress(content))
