@@ -1,4 +1,4 @@
-"""Remove passages that occur earlier in the corpus, found by content-defined chunking.
+"""Remove the passages that an earlier document already has, found by content-defined chunking.
 
 A gear hash rolls over each text, and the text is cut wherever the hash is lower than anywhere else
 nearby. A cut depends only on the few bytes around it, so a passage falls into the same chunks
@@ -6,13 +6,21 @@ wherever it stands, and an insertion disturbs only the chunks next to it.
 """
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kioskledger.llm.arrays import binaries_of, bytes_of, combine, hashes_of, lists_of
+from kioskledger.llm.arrays import (
+    binaries_of,
+    bytes_of,
+    combine,
+    hashes_of,
+    is_white_space,
+    lists_of,
+    owners_of,
+    places_of,
+)
 from kioskledger.llm.columns import document_key, merge_spans, replace_spans, total
 from kioskledger.llm.runtime import of_texts, stored, with_lookup
 from kioskledger.operators.joins import broadcast_if_small, lookup_by
@@ -21,15 +29,16 @@ from kioskledger.operators.joins import broadcast_if_small, lookup_by
 GEAR_BITS = 16
 GEAR = combine(np.uint64(0), np.arange(256)).astype(np.uint16)
 _NO_CUT = np.uint16(2**GEAR_BITS - 1)
-_CHUNKS = "array<struct<digest: bigint, start: int, end: int, again: boolean>>"
+_CHUNKS = "array<struct<digest: bigint, start: int, end: int>>"
 
 
-def with_repeats_removed(docs: DataFrame, radius: int = 16, min_chars: int = 140) -> DataFrame:
+def with_repeats_removed(docs: DataFrame, radius: int = 16, min_chars: int = 170) -> DataFrame:
     """Add ``clean_text``, the ``removed_spans`` of the original text, and ``removed_chars``.
 
-    A chunk is a repeat if its digest occurs under a lower ``doc_id`` or earlier in the same text.
-    Unbroken runs of repeats go if they span ``min_chars``, so stock phrases and short copies stay.
-    Chunks average twice ``radius`` bytes, and about one at either end of a passage is left behind.
+    A chunk is a repeat if its digest occurs under a lower ``doc_id``. Unbroken runs of repeats go
+    if they span ``min_chars``, which passages of 50 words do and stock phrases do not. Chunks
+    average twice ``radius`` bytes, and about one at either end of a passage is left behind. What a
+    text repeats only of itself stays, since cutting that would make junk look like prose.
 
     Null ids come last. Rows with the same id do not remove anything from each other, so repeated
     rows get the same result. A null or empty text is left as it is.
@@ -39,9 +48,9 @@ def with_repeats_removed(docs: DataFrame, radius: int = 16, min_chars: int = 140
     chunks = listed.select("key.*", F.inline("chunks"))
 
     rank = F.coalesce(F.col("doc_id"), F.lit(np.iinfo(np.int64).max))
-    owners = lookup_by(chunks, ["digest"], F.min(rank).alias("owner"), F.count("*").alias("uses"))
-    shared = chunks.join(owners.where(F.col("uses") > 1), "digest")
-    repeats = shared.where(F.col("again") | (rank > F.col("owner")))
+    owners = lookup_by(chunks, ["digest"], F.min(rank).alias("owner"), F.max(rank).alias("last"))
+    shared = chunks.join(owners.where(F.col("owner") < F.col("last")), "digest")
+    repeats = shared.where(rank > F.col("owner"))
     runs = merge_spans(F.collect_set(F.struct("start", "end")))
     passages = repeats.groupBy(F.struct("doc_id", "content").alias("key")).agg(
         F.filter(runs, lambda run: _length(run) >= min_chars).alias("spans")
@@ -64,7 +73,7 @@ def _length(span: Column) -> Column:
 
 
 def cut_chunks(texts: pa.Array, radius: int) -> pa.ListArray:
-    """Each text's chunks: a 64-bit ``digest``, the span, and whether the text had it before.
+    """Each text's chunks: their 64-bit ``digest``, ``start`` and ``end``.
 
     A cut may fall after ASCII white space, or before a character of three or more bytes, as scripts
     without spaces have. It is made if the hash there is below that of all others within ``radius``.
@@ -73,9 +82,10 @@ def cut_chunks(texts: pa.Array, radius: int) -> pa.ListArray:
     data, bounds = bytes_of(pc.binary_join_element_wise(margin, texts.cast(pa.string()), ""))
     firsts = bounds[:-1] + len(margin)
 
-    allowed = (data[:-1] == 0x20) | (data[:-1] - np.uint8(0x09) < 5) | (data[1:] >= 0xE0)
+    allowed = is_white_space(data[:-1]) | (data[1:] >= 0xE0)
     hashes = np.where(allowed, gear_hashes(data)[:-1], _NO_CUT)
-    edges = np.unique(np.concatenate([_local_minima(hashes, radius) + 1, firsts, bounds]))
+    edges = _sorted_set(_local_minima(hashes, radius) + 1, firsts, bounds)
+    edges = _with_forced_cuts(edges, np.flatnonzero(allowed) + 1, every=4 * radius)
     owners = np.searchsorted(bounds, edges[:-1], side="right") - 1
     in_text = edges[:-1] >= firsts[owners]
     owners, digests = owners[in_text], hashes_of(binaries_of(data, edges))[in_text]
@@ -87,7 +97,6 @@ def cut_chunks(texts: pa.Array, radius: int) -> pa.ListArray:
         "digest": digests.view(np.int64),
         "start": (positions[:-1][in_text] - origins).astype(np.int32),
         "end": (positions[1:][in_text] - origins).astype(np.int32),
-        "again": pd.Index(combine(digests, owners)).duplicated(),
     }
     chunks = pa.record_batch(fields).to_struct_array()
     return lists_of(chunks, np.bincount(owners, minlength=len(texts)))
@@ -108,3 +117,17 @@ def _local_minima(values: np.ndarray, radius: int) -> np.ndarray:
         step = min(covered, radius - covered)
         lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
     return np.flatnonzero(values < np.minimum(lowest[: len(values)], lowest[radius + 1 :]))
+
+
+def _with_forced_cuts(edges: np.ndarray, allowed: np.ndarray, every: int) -> np.ndarray:
+    """Divide chunks of over twice ``every`` bytes. Periodic text has no lowest hash to cut at."""
+    forced = np.maximum(np.diff(edges) // every - 1, 0)
+    chunk = owners_of(forced)
+    earliest = edges[chunk] + every * (places_of(forced) + 1)
+    cuts = np.append(allowed, edges[-1])[np.searchsorted(allowed, earliest)]
+    return _sorted_set(edges, np.minimum(cuts, edges[chunk + 1]))
+
+
+def _sorted_set(*places: np.ndarray) -> np.ndarray:
+    ordered = np.sort(np.concatenate(places), kind="stable")
+    return ordered[np.diff(ordered, prepend=-1) > 0]

@@ -41,20 +41,24 @@ def test_an_insertion_disturbs_only_the_chunks_beside_it():
         assert len(before) > 100 and len(set(before) - set(after)) <= 3
 
 
+def test_periodic_text_is_cut_into_bounded_chunks_that_recur():
+    short, long = chunks_of("the " * 60, f"{prose(2)} {'the ' * 500}")
+    assert max(map(len, long)) <= 8 * RADIUS and short[1] in long
+
+
 def test_later_occurrences_of_a_passage_go_and_everything_else_stays(spark):
-    passage, stock = prose("passage", 70), "All rights reserved by the publisher of this page."
+    passage, stock = prose("passage", 51), "All rights reserved by the publisher of this page."
     texts = [f"{prose(n, 40 + n)} {passage} {prose(100 + n)}" for n in range(20)]
     texts += [f"{stock}\n{prose(n)}" for n in range(20, 60)]
     texts.append(f"{prose('echo', 80)} and again {prose('echo', 80)}")
     found = by_id(with_repeats_removed(documents(spark, numbered(texts)[::-1])))
 
-    assert {n for n, row in found.items() if row["removed_chars"]} == {*range(1, 20), 60}
+    assert {n for n, row in found.items() if row["removed_chars"]} == set(range(1, 20))
     assert all(row["clean_text"] == without_spans(row) for row in found.values())
     for n in range(1, 20):
         (span,) = found[n]["removed_spans"]
         assert texts[n][span["start"] : span["end"]].strip() in passage
         assert found[n]["removed_chars"] > 0.7 * len(passage)
-    assert found[60]["clean_text"].startswith(prose("echo", 80))
 
 
 def test_odd_rows_lose_text_only_to_another_id(spark):
