@@ -49,7 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the tokens into sequences: one row per piece of a document, with its place and its ids."""
+    """Cut the tokens into sequences: one row per piece of a document, with its place and ids."""
     return packed_pieces(docs)
 
 

@@ -73,7 +73,7 @@ def running_totals(numbers: Column) -> Column:
 
 
 def runs(items: Column, breaks: Callable[[Column, Column], Column]) -> Column:
-    """Cut an array into arrays, between the neighbours for which ``breaks(before, after)`` holds."""
+    """Cut an array into arrays, between neighbours for which ``breaks(before, after)`` holds."""
 
     def cut(items: Column) -> Column:
         def if_first(item: Column, index: Column) -> Column:

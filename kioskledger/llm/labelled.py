@@ -9,11 +9,12 @@ from kioskledger.operators.partitioning import spread
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, seed: int = 0) -> DataFrame:
-    """Up to ``per_class`` random documents of each class: ``doc_id``, ``text``, ``label``, ``weight``.
+    """Up to ``per_class`` random documents of each class, with their ``label`` and a ``weight``.
 
     ``labels`` has ``doc_id`` and a ``label`` of 0 or 1. Labels that are anything else or have no
-    document are ignored, and of conflicting ones 1 wins. Of rows that share an id, the first text by
-    code point is taken. ``weight`` is the number of labelled documents that a drawn one stands for.
+    document are ignored, and of conflicting ones 1 wins. Of rows that share an id, the first text
+    by code point is taken. ``weight`` is the number of labelled documents that a drawn one stands
+    for.
     """
     usable = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1))
     single = usable.groupBy("doc_id").agg(F.max("label").alias("label"))

@@ -50,7 +50,7 @@ def merkle_tree(text: Column) -> Column:
 
 
 def with_edits(pairs: DataFrame, old: str, new: str) -> DataFrame:
-    """For two columns of trees, add the spans ``removed`` from the old text and ``added`` in the new.
+    """From two columns of trees, the spans ``removed`` from the old text and ``added`` in the new.
 
     Equal branches are set aside level by level, and only the children of the rest are compared.
     Spans are whole sentences, and one that has merely moved is no edit.

@@ -18,7 +18,7 @@ _SEARCH_SHIFTS = (DRAW_BITS - 12, DRAW_BITS - 24, 0)
 
 @dataclass(frozen=True)
 class Budget:
-    """A mix has ``share`` times the corpus's words, and no source more than ``max_epochs`` times."""
+    """A mix has ``share`` times the corpus's words, and no source over ``max_epochs`` times."""
 
     share: float = 1.0
     max_epochs: float = 3.0

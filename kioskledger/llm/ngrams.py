@@ -1,7 +1,7 @@
-"""N-grams as matrices of unsigned 64-bit tokens: one column each, with the last token at the bottom.
+"""N-grams as matrices of unsigned 64-bit tokens: one column each, with its last token lowest.
 
-So ``grams[:-1]`` are the contexts of ``grams``, and ``grams[1:]`` the n-grams that they back off to.
-Token 0 stands for no token, which lets n-grams of several lengths share a matrix.
+So ``grams[:-1]`` are the contexts of ``grams``, and ``grams[1:]`` the n-grams that they back off
+to. Token 0 stands for no token, which lets n-grams of several lengths share a matrix.
 """
 
 import numpy as np

@@ -22,8 +22,8 @@ def token_stream(docs: DataFrame, encoder: Encoder, end_id: int) -> DataFrame:
     repeated or null id are documents like any other, told apart by their position. Other columns
     are ignored. The stream follows the order of the input's partitions and rows.
 
-    The first pass tokenizes, numbers the tokens within each partition and stores the result, so that
-    a retried task cannot shift anything afterwards. The second adds the total of all earlier
+    The first pass tokenizes, numbers the tokens within each partition and stores the result, so
+    that a retried task cannot shift anything afterwards. The second adds the total of all earlier
     partitions. Only those totals are collected, one number per partition.
     """
 

@@ -34,7 +34,7 @@ _PUNCTUATION = ".,;:!?\"'()«»“”‘’¿¡،。"
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, per_class: int = 10_000, settings: Boosting = Boosting()
 ) -> AdditiveModel:
-    """Learn from ``labels`` (``doc_id``, ``label``; 1 is good), as :func:`labelled_sample` reads them.
+    """Learn from ``labels`` (``doc_id``, ``label``; 1 is good), as in :func:`labelled_sample`.
 
     The executors reduce at most ``per_class`` whole texts of each class to their ``FEATURES``, and
     only those numbers are collected. Without labels, every text scores one half.

@@ -55,7 +55,7 @@ def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each document is to be toxic, learnt without the labels of a quarter of the ids."""
+    """How likely each document is to be toxic, learnt without a quarter of the labels."""
     docs, held_out = read_documents(spark, folder), in_fold(2, 4)
     model = fit_toxicity_model(docs, _training_labels(spark, folder, "toxic", held_out))
     return _predictions(with_toxicity(docs, model), held_out)
@@ -87,7 +87,7 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the generic ones."""
+    """Each document's secrets as ``kind:start:end``, the generic ones counted and digested."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))

@@ -1,4 +1,4 @@
-"""Score toxicity by how much likelier a text is under a toxic language model than an ordinary one."""
+"""Score toxicity by how much likelier a text is under a toxic model than under an ordinary one."""
 
 from dataclasses import dataclass
 
@@ -35,7 +35,7 @@ class ToxicityModel:
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, per_class: int = 3_000, settings: Smoothing = Smoothing()
 ) -> ToxicityModel:
-    """Learn from ``labels`` (``doc_id``, ``label``; 1 is toxic), as :func:`labelled_sample` reads them.
+    """Learn from ``labels`` (``doc_id``, ``label``; 1 is toxic), as in :func:`labelled_sample`.
 
     At most ``per_class`` whole texts of each class are counted, and copies of a text only once. A
     model flatters the texts that it has counted, so the log-odds are fitted on a quarter of them as

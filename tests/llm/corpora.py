@@ -19,8 +19,9 @@ DOCUMENTS = pa.schema(
 )
 LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
 # Names that the operators use for their own working columns.
-CLASHING = "key match words line node root digest bucket draw copy keeper label part ids".split()
+CLASHING = "key match words line node root digest bucket draw copy verdict label part ids".split()
 
+_UNUSUAL = "\ufeffÜber 😀 漢字\u00a0x\u2028y \x00 İSTANBUL ΣΑΣ\r\n\r\n<|endoftext|> e\u0301\n"
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo zé".split()
 _VOCABULARY = [
     *_SYLLABLES,
@@ -57,7 +58,7 @@ def odd_documents():
         doc(2, ""),
         doc(3, " \n\t\x0b\x0c\r "),
         doc(4, "one"),
-        doc(5, "﻿Über 😀 漢字 x y \x00 İSTANBUL ΣΑΣ\r\n\r\n<|endoftext|> é\n", None),
+        doc(5, _UNUSUAL, None),
         doc(6, prose("long", 30_000)),
         doc(7, prose("twin")),
         doc(8, prose("twin"), "news"),
@@ -90,7 +91,7 @@ def by_id(df):
 
 
 def odd_results(spark, operator):
-    """What a ``with_...`` operator makes of the odd documents, once it has kept all of its input."""
+    """What a ``with_...`` operator makes of the odd documents, having kept all its input."""
     given = documents(spark, odd_documents(), clashing=True)
     result, nothing = operator(given), operator(given.limit(0))
     assert nothing.dtypes == result.dtypes and nothing.isEmpty()

@@ -50,7 +50,8 @@ def test_the_sample_is_bounded_per_class_and_weighted_back(spark):
     known = [(n, int(n < 5)) for n in range(205)]
     labels = labels_of(spark, [*known, (0, 0), (250, None), (251, 7), (None, 1), (999, 1)])
     sample = by_id(labelled_sample(docs, labels, per_class=20))
-    assert Counter((row["label"], row["weight"]) for row in sample.values()) == {(1, 1): 5, (0, 10): 20}
+    drawn = Counter((row["label"], row["weight"]) for row in sample.values())
+    assert drawn == {(1, 1): 5, (0, 10): 20}
     assert sample[0]["text"] == "a"
 
 
@@ -59,7 +60,8 @@ def test_only_pairs_of_features_can_learn_an_interaction():
     labels = ((features[:, 1] > 0) ^ (features[:, 3] > 0)).astype(int)
 
     def fit(pairs):
-        model = fit_additive_model(features[::2], labels[::2], np.ones(2_000), Boosting(pairs=pairs))
+        settings = Boosting(pairs=pairs)
+        model = fit_additive_model(features[::2], labels[::2], np.ones(2_000), settings)
         return model, np.mean((model.probability(features[1::2]) > 0.5) == labels[1::2])
 
     (_, alone), (model, paired) = fit(0), fit(1)
@@ -89,8 +91,8 @@ def test_features_of_a_text_do_not_depend_on_its_batch():
 def test_quality_is_told_on_held_out_texts_and_from_whole_texts(spark):
     texts = [junk(n) if n % 5 == 0 else prose(n, 10 + n) for n in range(400)]
     docs = documents(spark, numbered([*texts, f"{prose(0, 2_000)} {junk(1) * 400}"]))
-    model = fit_quality_model(docs, labels_of(spark, [(n, int(n % 5 > 0)) for n in range(0, 400, 3)]))
-    scores = by_id(with_quality(docs, model))
+    labels = labels_of(spark, [(n, int(n % 5 > 0)) for n in range(0, 400, 3)])
+    scores = by_id(with_quality(docs, fit_quality_model(docs, labels)))
     assert {n for n, row in scores.items() if row["score"] < 0.3} == set(range(0, 401, 5))
 
 

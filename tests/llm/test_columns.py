@@ -34,7 +34,7 @@ def test_spans_merge_when_they_touch_overlap_or_nest(spark):
 
 
 def test_spans_are_replaced_by_code_points(spark):
-    texts = ["﻿😀ab﻿cdé", "abc", None, "abc"]
+    texts = ["\ufeff😀ab\ufeffcdé", "abc", None, "abc"]
     given = [spans((2, 4), (6, 8)), spans((0, 3)), [], None]
     cut = replace_spans(F.col("text"), F.col("spans"), "_")
-    assert computed(spark, cut, text=texts, spans=given) == ["﻿😀_﻿c_", "_", None, "abc"]
+    assert computed(spark, cut, text=texts, spans=given) == ["\ufeff😀_\ufeffc_", "_", None, "abc"]

@@ -25,7 +25,9 @@ class PlainKatz:
         for gram in (gram for text in texts for gram in self.grams(text)):
             for skipped in range(order):
                 self.after[gram[skipped:-1]][gram[-1]] += 1
-        self.by_count = Counter((len(c), n) for c, seen in self.after.items() for n in seen.values())
+        self.by_count = Counter(
+            (len(context), count) for context, seen in self.after.items() for count in seen.values()
+        )
         self.context = cache(self._context)
 
     def grams(self, text):

@@ -18,8 +18,8 @@ def plain_targets(sizes, weights, budget):
     caps, clamped = [budget.max_epochs * size for size in sizes], set()
     while True:
         left = budget.share * sum(sizes) - sum(caps[n] for n in clamped)
-        open_weight = sum(weight for n, weight in enumerate(weights) if n not in clamped) or 1
-        targets = [caps[n] if n in clamped else left * w / open_weight for n, w in enumerate(weights)]
+        level = left / (sum(w for n, w in enumerate(weights) if n not in clamped) or 1)
+        targets = [caps[n] if n in clamped else level * w for n, w in enumerate(weights)]
         above = {n for n, target in enumerate(targets) if target > caps[n]}
         if not above:
             return targets
@@ -36,7 +36,7 @@ def test_excess_is_shared_again_until_no_source_is_above_its_cap(spark, budget):
 
 
 def test_weights_go_round_in_code_point_order_with_null_last(spark):
-    sources = ["", "Z", "a10", "a2", "￿", "😀", None]
+    sources = ["", "Z", "a10", "a2", "\uffff", "😀", None]
     weights = cyclic_weights(documents(spark, [doc(0, "", s) for s in sources * 2]), (1, 2, 3))
     assert dict(weights.collect()) == dict(zip(sources, [1, 2, 3, 1, 2, 3, 1]))
 
@@ -50,7 +50,8 @@ def test_sources_come_within_half_a_document_however_the_rows_are_divided(spark)
         own = [row for row in rows if row.source == source]
         epochs = own[0].target / sum(row.size for row in own)
         assert abs(sum(row.taken for row in own) - own[0].target) <= max(r.size for r in own) / 2
-        assert all(abs(row.copies - epochs) < 1 and row.taken == row.copies * row.size for row in own)
+        assert all(abs(row.copies - epochs) < 1 for row in own)
+    assert all(row.taken == row.copies * row.size for row in rows)
     assert {row.copies for row in rows if row.source == "small"} == {3}
     assert {row.copies for row in rows if row.source == "medium"} == {0}
 

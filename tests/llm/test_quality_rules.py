@@ -35,9 +35,10 @@ def test_a_line_goes_only_at_the_host_that_repeats_it(spark):
     limits = LineLimits(max_documents=3)
     found = by_id(with_frequent_lines_removed(documents(spark, rows), limits=limits))
 
-    assert [found[n]["clean_text"] for n in range(4)] == [f"{prose(n)}\n\nend {n}" for n in range(4)]
+    assert all(found[n]["clean_text"] == f"{prose(n)}\n\nend {n}" for n in range(4))
     assert all(found[n]["clean_text"] == found[n]["text"] for n in range(4, 8))
-    assert [(found[n]["removed_lines"], found[n]["removed_words"]) for n in (0, 4)] == [(1, 5), (0, 0)]
+    losses = [(found[n]["removed_lines"], found[n]["removed_words"]) for n in (0, 4)]
+    assert losses == [(1, 5), (0, 0)]
     assert [n for n, row in found.items() if row["depleted"]] == [8]
 
 

@@ -92,7 +92,8 @@ def test_a_stored_index_admits_only_documents_with_all_trigrams(spark):
 def test_only_candidates_are_verified_unless_a_rule_has_no_trigram(spark):
     docs = documents(spark, numbered([f"{EXAMPLES['access']} {EXAMPLES['hex']}"] * 2))
     found = by_id(with_secrets(docs, index=trigram_index(docs.where("doc_id = 1"))))
-    assert [[s["kind"] for s in found[n]["secrets"]] for n in (0, 1)] == [["hex"], ["access", "hex"]]
+    kinds = [[secret["kind"] for secret in found[n]["secrets"]] for n in (0, 1)]
+    assert kinds == [["hex"], ["access", "hex"]]
 
 
 def test_the_index_finds_what_a_full_scan_finds(spark):
