@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kioskledger.functions import rules
@@ -54,24 +54,28 @@ def earned_quantiles(
     return rows.select("month", "day_status", "pct", "machine_days", "earned")
 
 
-def arrival_lag(prints: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
+def arrival_lag(
+    prints: DataFrame, percents: Sequence[int] = (50, 90, 95, 99), size: int = 8_192
+) -> DataFrame:
     """Percentiles of the seconds from issue to arrival, per site and, with no site, fleet-wide.
 
-    The summary is a count per second of lag. It is exact, all tasks share in adding it up, and the
-    calendar rather than the number of prints bounds what is left for the fleet or a hot site.
+    KLL sketches are merged in levels, so that neither the fleet's nor a hot site's all meet in one
+    task. With the default size, 99 in 100 ranks are off by less than 0.04 percentage points.
     """
-    lag = seconds_between(F.col("issued_at"), F.col("received_at")).alias("lag_seconds")
-    lags, keys = prints.select("location", lag), ["location", "lag_seconds"]
-    counts = lags.groupingSets([keys, ["lag_seconds"]], *keys).agg(F.count("*").alias("n"))
-    group = Window.partitionBy("location")
-    ranked = counts.select(
-        "*",
-        F.sum("n").over(group).alias("prints"),
-        F.sum("n").over(group.orderBy("lag_seconds")).alias("through"),
-    ).withColumn("pct", F.explode(F.lit(list(percents))))
-    wanted, through = F.col("pct") * F.col("prints"), 100 * F.col("through")
-    reached = ranked.where((through >= wanted) & (through - 100 * F.col("n") < wanted))
-    return reached.select("location", "pct", "prints", "lag_seconds")
+    lag = seconds_between(F.col("issued_at"), F.col("received_at"))
+    share = (F.spark_partition_id() % _MERGE_GROUPS).alias("share")
+    shares = prints.groupBy("location", share).agg(F.kll_sketch_agg_bigint(lag, size).alias("lags"))
+    merged = F.kll_merge_agg_bigint("lags", size).alias("lags")
+    sites_and_fleet_shares = shares.groupingSets([["location"], ["share"]], "location", "share")
+    groups = sites_and_fleet_shares.agg(merged).groupBy("location").agg(merged)
+
+    values = F.kll_sketch_get_quantile_bigint("lags", F.lit([pct / 100 for pct in percents]))
+    rows = groups.select(
+        "location",
+        F.kll_sketch_get_n_bigint("lags").alias("prints"),
+        F.explode(F.map_from_arrays(F.lit(list(percents)), values)).alias("pct", "lag_seconds"),
+    )
+    return rows.select("location", "pct", "prints", "lag_seconds")
 
 
 def frequent_applicants(prints: DataFrame, share: float = 0.001) -> DataFrame:

@@ -81,13 +81,15 @@ def test_controls_shuffle_only_a_small_part_of_the_log(spark, sample_dir, query)
     assert sum(shuffled_rows(query(spark, sample_dir))) < log_rows / 4
 
 
-def test_lags_are_counted_by_all_tasks_before_the_fleet_is_ranked(spark):
-    prints = spark.range(50_000, numPartitions=8).selectExpr(
+def test_lag_sketches_of_many_tasks_are_merged_in_levels(spark, monkeypatch):
+    monkeypatch.setattr("kioskledger.analysis.sketches._MERGE_GROUPS", 4)
+    prints = spark.range(50_000, numPartitions=32).selectExpr(
         "'hall' AS location",
         "timestamp_ntz'2024-01-01' AS issued_at",
         "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, 0, id % 100) AS received_at",
     )
-    assert shuffled_rows(arrival_lag(prints)) == [2 * 100, 8 * 2 * 100]
+    *merged, from_scan = shuffled_rows(arrival_lag(prints))
+    assert from_scan == 32 and 0 < max(merged) <= 2 * 4
 
 
 def test_a_pages_task_gets_one_piece_per_day(spark):
