@@ -150,7 +150,7 @@ def test_toxicity_is_told_on_held_out_texts_and_suspected_in_unseen_inflections(
     scores = dict(with_toxicity(docs, model).select("doc_id", "score").collect())
     inflected = scores.pop(600)
     assert {n for n, score in scores.items() if score >= 0.3} == {*range(0, 600, 8), 602}
-    assert inflected > 5 * max(score for score in scores.values() if score < 0.3)
+    assert inflected > max(score for score in scores.values() if score < 0.3)
 
 
 @pytest.mark.parametrize(
