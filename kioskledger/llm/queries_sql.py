@@ -22,8 +22,7 @@ lines AS (
 ),
 judged AS (
     SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, normalised) AS holders,
-           (SELECT count(DISTINCT doc_id) FROM lines AS host
-            WHERE host.source IS NOT DISTINCT FROM lines.source) AS hosted,
+           count(DISTINCT doc_id) OVER (PARTITION BY source) AS hosted,
            holders > 20 OR (holders > 5 AND 2 * holders > hosted) AS frequent
     FROM lines
 ),
@@ -72,7 +71,7 @@ WITH lowered AS (
            xor(4294967295, list_reduce(
                flatten([[(ascii(digit) >> bit) & 1 FOR bit IN range(8)]
                         FOR digit IN string_split(doc_id::VARCHAR, '')]),
-               (crc, bit) -> xor(crc >> 1, (xor(crc, bit) & 1) * 3988292384),
+               lambda crc, bit: xor(crc >> 1, (xor(crc, bit) & 1) * 3988292384),
                4294967295
            )) % 5 = 1 AS held_out
     FROM documents
