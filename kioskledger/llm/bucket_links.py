@@ -1,133 +1,125 @@
-"""Connect the similar sets within buckets, without comparing all pairs or gathering a bucket.
+"""Connect the similar sets within groups of candidates, however large a group is.
 
-A bucket grows large for two reasons, and each has its own linear remedy:
+Groups are checked exactly, in tiles. The tiles of a crowded group would be quadratic in number, so
+it is thinned first. A group is crowded for two reasons, and each has a linear remedy:
 
 - Its sets are copies. Comparing each with one pivot connects them, and sets that are already
   connected need no comparison.
 - They share a passage and little else. A set with too many items that no unconnected set has cannot
   reach the threshold with any of them, and leaves.
 
-Both are repeated while they halve the work. The pairs that are still open then are compared, shared
-out among tasks, so no link is ever lost to a limit.
+Both are repeated while they halve the work, and what is left goes to the tiles after all. So the
+result is always that of comparing every pair in every group.
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kioskledger.analysis.linkage import smallest_reachable
 from kioskledger.llm.runtime import stored
+from kioskledger.llm.tile_links import block_share, links_in_tiles, reaches
 from kioskledger.operators.joins import lookup_by
-from kioskledger.operators.partitioning import spread
 
-FEW_PAIRS_PER_MEMBER = 16
-MEMBERS_PER_TILE = 256
-_ROUNDING = 1e-9
+# Thinning moves every set about as often as it would be copied for so many blocks.
+CROWDED_BLOCKS = 8
 
 
-def link_within_buckets(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Connect the nodes that share a bucket and have a Jaccard similarity of ``threshold`` or more.
+def candidate_groups(placed: DataFrame) -> DataFrame:
+    """Rows of ``group`` and ``node`` for each ``bucket`` in which two or more nodes are placed.
 
-    ``members`` has ``bucket`` and ``node``, and ``sets`` has each node's distinct ``items``. The
-    result gives each ``node`` the lowest of its component as ``root``, if that is another one.
+    Near copies meet in many buckets. Merging those with the same lowest node saves most repetition.
     """
-    members = members.select("bucket", "node", F.col("node").alias("root"), F.lit(0).alias("own"))
-    roots = members.select("node", "root").limit(0)
-    pairs_before = math.inf
+    ends = F.min("node").alias("group"), F.max("node").alias("highest")
+    shared = lookup_by(placed, ["bucket"], *ends).where(F.col("group") < F.col("highest"))
+    return placed.join(shared.hint("merge"), "bucket").select("group", "node").distinct()
+
+
+def link_within_groups(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Connect the nodes that share a group and have a Jaccard similarity of ``threshold`` or more.
+
+    ``sets`` has each ``node``'s distinct ``items`` and their number as ``size``. The result gives a
+    ``node`` the lowest of its component as ``root``, if that is another one.
+    """
+    members = members.join(sets.select("node", "size"), "node")
+    members = members.withColumns({"root": F.col("node"), "own": F.lit(0).cast("bigint")})
+    roots, for_tiles, work_before = members.select("node", "root").limit(0), [], math.inf
+    is_crowded = F.col("outer_blocks") > CROWDED_BLOCKS
     while True:
-        pivot = F.min(F.struct("own", "node", "root")).alias("pivot")
-        led = members.join(lookup_by(members, ["bucket"], pivot), "bucket")
-        led = stored(led.where(F.col("node") != F.col("pivot.node")))
-        trials = led.where(F.col("root") != F.col("pivot.root")).select("node", "pivot.node")
-        roots = _connect_similar(trials, roots, sets, threshold)
+        members = stored(_in_open_groups(members))
+        crowded = members.where(is_crowded)
+        (work,) = crowded.agg(F.sum(F.col("outer_blocks").cast("double"))).first()
+        if not work or work > work_before / 2:
+            break
+        for_tiles.append(members.where(~is_crowded))
+        roots = _merged(roots, _links_to_pivots(crowded, sets, threshold))
+        members, work_before = _able_to_link(crowded, roots, sets, threshold), work
+    return _merged(roots, links_in_tiles(reduce(_union, for_tiles, members), sets, threshold))
 
-        members = stored(_still_open(led.select("bucket", "node"), roots, sets, threshold))
-        work = F.when(F.col("root") != F.col("main_root"), F.col("members")).otherwise(0)
-        count, pairs = members.agg(F.count("*"), F.sum(work.cast("double"))).first()
-        if not count:
-            return roots
-        if pairs <= FEW_PAIRS_PER_MEMBER * count or pairs > pairs_before / 2:
-            return _connect_similar(_open_pairs(members, threshold), roots, sets, threshold)
-        members, pairs_before = members.select("bucket", "node", "root", "own"), pairs
 
+def _union(one: DataFrame, other: DataFrame) -> DataFrame:
+    return one.unionByName(other)
 
-def _reaches(common: Column, together: Column, threshold: float) -> Column:
-    return common >= (threshold - _ROUNDING) * together
 
+def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    return smallest_reachable(stored(links.union(roots))).toDF("node", "root")
 
-def _connect_similar(
-    pairs: DataFrame, roots: DataFrame, sets: DataFrame, threshold: float
-) -> DataFrame:
-    """Compare pairs of nodes, and merge the components of those that are similar."""
-    others = sets.select(F.col("node").alias("other"), F.col("items").alias("other_items"))
-    compared = pairs.toDF("node", "other").distinct().join(sets, "node").join(others, "other")
-    common = F.size(F.array_intersect("items", "other_items"))
-    sizes = F.size("items") + F.size("other_items")
-    similar = compared.where(_reaches(common, sizes / (1 + threshold), threshold))
-    high, low = F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
-    links = stored(similar.select(high, low))
-    if links.isEmpty():
-        return roots
-    return smallest_reachable(links.union(roots)).toDF("node", "root")
-
-
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components, with the bucket's size and largest one."""
-    parts = members.groupBy("bucket", "root").agg(F.count("*").alias("size"))
-    buckets = lookup_by(
+
+def _per_group(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """A lookup that is joined by merging, the one way in which Spark splits a large group."""
+    return lookup_by(rows, ["group"], *aggregates).hint("merge")
+
+
+def _in_open_groups(members: DataFrame) -> DataFrame:
+    """The members of groups with several components, of which the largest is ``inner``."""
+    parts = members.groupBy("group", "root").agg(F.sum(block_share(F.col("size"))).alias("fill"))
+    groups = _per_group(
         parts,
-        ["bucket"],
         F.count("*").alias("parts"),
-        F.sum("size").alias("members"),
-        F.max_by("root", "size").alias("main_root"),
+        F.max(F.struct("fill", "root"))["root"].alias("inner"),
+        F.ceil(F.max("fill")).alias("inner_blocks"),
+        F.ceil(F.sum("fill") - F.max("fill")).alias("outer_blocks"),
+    )
+    in_open = members.join(groups.where(F.col("parts") > 1), "group")
+    return in_open.withColumn("inner", F.col("root") == F.col("inner"))
+
+
+def _links_to_pivots(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Compare each group with the outer member that has the fewest items of its ``own``."""
+    pivot = F.min(F.struct("inner", "own", F.xxhash64("group", "node"), "node", "root"))
+    led = members.join(_per_group(members, pivot.alias("pivot")), "group")
+    apart = led.where(F.col("root") != F.col("pivot.root"))
+    pairs = apart.select("node", F.col("pivot.node").alias("other_node")).distinct()
+    others = sets.select(*[F.col(name).alias(f"other_{name}") for name in sets.columns])
+    compared = pairs.join(sets, "node").join(others, "other_node")
+
+    common = F.size(F.array_intersect("items", "other_items"))
+    union_at_threshold = (F.col("size") + F.col("other_size")) / (1 + threshold)
+    return compared.where(reaches(common, union_at_threshold, threshold)).select(
+        F.greatest("node", "other_node").alias("high"), F.least("node", "other_node").alias("low")
     )
-    return members.join(buckets.where(F.col("parts") > 1).drop("parts"), "bucket")
 
 
-def _still_open(
+def _able_to_link(
     members: DataFrame, roots: DataFrame, sets: DataFrame, threshold: float
 ) -> DataFrame:
-    """The members that may yet link two components, with their ``shared`` and ``own`` items.
+    """The members that may yet link two components, with their new ``root`` and ``own`` items.
 
-    Two sets of different components have at most the fewer ``shared`` items in common, and their
-    union holds all of one and the ``own`` items of the other.
+    An item is a set's own if no set of another component has it. Two sets of different components
+    have no own item in common, and their union holds all of one and the own items of the other.
     """
-    rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = stored(_in_mixed_buckets(rooted).select("bucket", "node", "root"))
-
-    open_sets = sets.join(mixed.select("node", "root").distinct(), "node")
-    items = open_sets.select(
-        "node", "root", F.size("items").alias("size"), F.explode("items").alias("item")
-    )
+    rooted = members.select("group", "node", "size").join(roots, "node", "left")
+    rooted = stored(rooted.withColumn("root", F.coalesce("root", "node")))
+    held = sets.join(rooted.select("node", "root").distinct(), "node")
+    items = held.select("node", "root", F.explode("items").alias("item"))
     spans = lookup_by(items, ["item"], (F.min("root") != F.max("root")).alias("several"))
-    overlaps = (
-        items.join(spans.where("several"), "item", "left_semi")
-        .groupBy("node", "size")
-        .agg(F.count("*").alias("shared"), (F.col("size") - F.count("*")).alias("own"))
-    )
-    shared, size = F.col("shared"), F.col("size")
-    hopeful = stored(mixed.join(overlaps.where(_reaches(shared, size, threshold)), "node"))
-    fewest = lookup_by(hopeful, ["bucket"], F.min("own").alias("fewest_own"))
-    able = hopeful.join(fewest, "bucket").where(
-        _reaches(shared, size + F.col("fewest_own"), threshold)
-    )
-    return _in_mixed_buckets(able)
-
-
-def _open_pairs(members: DataFrame, threshold: float) -> DataFrame:
-    """The pairs across components that no bound excludes. One of each is outside the largest."""
-    tiles = F.ceil(F.col("members") / MEMBERS_PER_TILE)
-    facts = F.struct("node", "root", "size", "shared")
-    askers = members.where(F.col("root") != F.col("main_root")).select(
-        "bucket", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), facts.alias("a")
-    )
-    asked = members.select(
-        "bucket", F.pmod(F.xxhash64("node"), tiles).alias("tile"), "main_root", facts.alias("b")
-    )
-    a, b, keys = F.col("a"), F.col("b"), ["bucket", "tile"]
-    common = F.least(a["shared"], b["shared"])
-    once = (b["root"] == F.col("main_root")) | (b["root"] < a["root"])
-    possible = once & _reaches(common, a["size"] + b["size"] - common, threshold)
-    met = spread(askers, *keys).join(spread(asked, *keys), keys)
-    return met.where(possible).select(a["node"], b["node"])
+    overlaps = items.join(spans.where("several"), "item", "left_semi").groupBy("node").count()
+
+    shared, size = F.col("count"), F.col("size")
+    hopeful = rooted.join(overlaps, "node").where(reaches(shared, size, threshold))
+    hopeful = stored(hopeful.withColumn("own", size - shared))
+    bounded = hopeful.join(_per_group(hopeful, F.min("own").alias("fewest_own")), "group")
+    able = bounded.where(reaches(shared, size + F.col("fewest_own"), threshold))
+    return able.select("group", "node", "size", "root", "own")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kioskledger.llm.arrays import combine, lists_of, offsets_of, places_of
-from kioskledger.llm.bucket_links import link_within_buckets
+from kioskledger.llm.bucket_links import candidate_groups, link_within_groups
 from kioskledger.llm.columns import whole_text
 from kioskledger.llm.dart_minhash import signatures, weighted_shingles
 from kioskledger.llm.ngrams import keys_of
@@ -36,7 +36,7 @@ class Likeness:
         return lists_of(keys.view(np.int64), np.full(len(texts), self.bands))
 
     def occurrences(self, texts: pa.Array) -> pa.ListArray:
-        """For each text, one key per unit of weight, so that plain sets have the same similarity."""
+        """For each text, one key per unit of weight, so that plain sets are just as similar."""
         sets = weighted_shingles(texts, self.shingle_words)
         keys = combine(np.repeat(sets.elements, sets.weights), places_of(sets.weights))
         sizes = np.diff(offsets_of(sets.weights)[offsets_of(sets.counts)])
@@ -63,19 +63,15 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
         .withColumn("node", F.monotonically_increasing_id())
     )
 
-    placed = texts.select("node", F.explode("buckets").alias("bucket"))
-    sizes = lookup_by(placed, ["bucket"], F.count("*").alias("size"))
-    members = stored(placed.join(sizes.where(F.col("size") > 1), "bucket", "left_semi"))
-
+    members = stored(candidate_groups(texts.select("node", F.explode("buckets").alias("bucket"))))
     suspects = texts.join(members.select("node").distinct(), "node").select("node", "identity.*")
     wanted = broadcast_if_small(stored(suspects)).select(
         "node", F.struct(*suspects.columns[1:]).alias("identity")
     )
     once = keyed.join(wanted, "identity").groupBy("node").agg(F.first("text").alias("text"))
     occurrences = of_texts(spark, likeness.occurrences, "array<bigint>").alias("items")
-    roots = link_within_buckets(
-        members, stored(once.select("node", occurrences)), likeness.threshold
-    )
+    sets = stored(once.select("node", occurrences).withColumn("size", F.size("items")))
+    roots = link_within_groups(members, sets, likeness.threshold)
 
     root = F.coalesce("root", "node").alias("root")
     rooted = texts.join(roots, "node", "left").select("digest", "identity", root)

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from kioskledger.llm import bucket_links
+from kioskledger.llm import bucket_links, tile_links
 from kioskledger.llm.dart_minhash import WeightedSets, signatures
 from kioskledger.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from tests.llm.corpora import by_id, documents, numbered, odd_documents, prose, words_of
@@ -66,43 +66,44 @@ def test_classes_match_a_comparison_of_all_pairs(spark):
 
 
 @pytest.fixture
-def link_one_bucket(spark, monkeypatch):
-    """Links some sets that all share a bucket, and tells how many pairs were compared."""
-    compared, connect = [], bucket_links._connect_similar
+def link_one_group(spark, monkeypatch):
+    """Links sets that form one crowded group, and tells how many of them were left to the tiles."""
+    tiled = []
 
-    def counting(pairs, *others):
-        compared.append(pairs.count())
-        return connect(pairs, *others)
+    def counting(members, *others):
+        tiled.append(members.count())
+        return tile_links.links_in_tiles(members, *others)
 
     def link(sets):
         nodes = list(range(len(sets)))
-        members = columns_frame(spark, bucket=[0] * len(sets), node=nodes)
-        items = columns_frame(spark, node=nodes, items=sets)
-        roots = dict(bucket_links.link_within_buckets(members, items, 0.8).collect())
-        return [roots.get(node, node) for node in nodes], sum(compared)
+        members = columns_frame(spark, group=[0] * len(sets), node=nodes)
+        items = columns_frame(spark, node=nodes, items=sets, size=list(map(len, sets)))
+        roots = dict(bucket_links.link_within_groups(members, items, 0.8).collect())
+        return [roots.get(node, node) for node in nodes], sum(tiled)
 
-    monkeypatch.setattr(bucket_links, "_connect_similar", counting)
-    monkeypatch.setattr(bucket_links, "MEMBERS_PER_TILE", 16)
+    monkeypatch.setattr(bucket_links, "links_in_tiles", counting)
+    monkeypatch.setattr(tile_links, "SETS_PER_BLOCK", 16)
     return link
 
 
-def test_no_link_is_lost_where_neither_pivots_nor_bounds_help(link_one_bucket):
+def test_no_link_is_lost_where_neither_pivots_nor_bounds_help(link_one_group):
     chance = random.Random(6)
-    sets = [chance.sample(range(18), 9) for _ in range(200)]
-    classes, _ = link_one_bucket(sets)
-    assert classes == classes_of_all_pairs(list(map(Counter, sets))) != list(range(200))
+    sets = [chance.sample(range(17), 9) for _ in range(300)]
+    classes, tiled = link_one_group(sets)
+    assert classes == classes_of_all_pairs(list(map(Counter, sets)))
+    assert 50 < len(set(classes)) < 250 and tiled == 300
 
 
-def test_a_bucket_of_copies_and_of_shared_passages_takes_linear_work(link_one_bucket):
+def test_a_crowd_of_copies_and_shared_passages_is_settled_without_tiles(link_one_group):
     def own(number, size):
         return list(range(1_000 * number, 1_000 * number + size))
 
     passage = own(0, 60)
     families = [passage + own(1 + n % 2, 40) + own(10 + n, 3) for n in range(2_000)]
     strangers = [passage + own(5_000 + n, 10 + n % 50) for n in range(2_000)]
-    classes, compared = link_one_bucket(strangers + families)
+    classes, tiled = link_one_group(strangers + families)
     assert classes == [*range(2_000), *[2_000, 2_001] * 1_000]
-    assert compared < 3 * 4_000
+    assert tiled == 0
 
 
 def test_odd_rows_leave_exactly_one_row_per_class(spark):
