@@ -86,15 +86,23 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """Exactly one row, with all its columns, for each of the :func:`duplicate_classes`."""
-    kept = duplicate_classes(docs, likeness).where("kept")
-    keepers = kept.select(F.struct("doc_id", "digest").alias("key")).distinct()
-    name = unused_name(docs, "keeper")
-    key = F.struct(F.col("doc_id").alias("doc_id"), _digest())
-    matched = with_lookup(docs, key, stored(keepers), lambda match: {name: match["key"]})
+    """Exactly one row, with all its columns, for each of the :func:`duplicate_classes`.
+
+    Only the documents that go, or whose row is repeated, are looked up. So while those are few, no
+    text is shuffled.
+    """
+    classes = duplicate_classes(docs, likeness)
+    verdicts = classes.groupBy(F.struct("doc_id", "digest").alias("key"), "kept").count()
+    exceptions = stored(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
+    name, key = unused_name(docs, "verdict"), F.struct(F.col("doc_id").alias("doc_id"), _digest())
+    judged = with_lookup(docs, key, broadcast_if_small(exceptions), lambda match: {name: match})
+
+    single = judged.where(F.isnull(name)).drop(name)
+    if exceptions.where("kept").isEmpty():
+        return single
     copy_number = F.row_number().over(Window.partitionBy(name).orderBy("doc_id"))
-    numbered = matched.where(F.isnotnull(name)).withColumn(name, copy_number)
-    return numbered.where(F.col(name) == 1).drop(name)
+    repeated = judged.where(F.col(name)["kept"]).withColumn(name, copy_number)
+    return single.union(repeated.where(F.col(name) == 1).drop(name))
 
 
 def _digest() -> Column:
