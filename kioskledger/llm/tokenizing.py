@@ -1,12 +1,14 @@
 """Turn batches of texts into token ids, kept as little-endian unsigned 32-bit numbers."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from kioskledger.llm.arrays import Words, binaries_of, bytes_of, hashes_of, offsets_of
@@ -14,15 +16,17 @@ from kioskledger.llm.arrays import Words, binaries_of, bytes_of, hashes_of, offs
 ID_BYTES = 4
 REMEMBERED_WORDS = 2_000_000
 _ENCODED_AT_ONCE = 256
+_LETTERS_THEN_MARKS = r'^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[.,;:!?)"#$%&*]*)$'
+_TRIAL = ' Two  WORDS,\tthen\n\n(an Élan): "it\'s etc." ready?! '
 
 
 @dataclass(frozen=True)
 class Encoder:
     """A tokenizer of the ``tokenizers`` library. It travels as JSON, so workers need no file.
 
-    ``by_word`` promises that the tokenizer drops white space and never merges across it. A worker
-    then encodes each distinct word once instead of at every occurrence, which gives the same ids
-    several times faster.
+    ``by_word`` promises that the tokenizer drops white space, ignores case, and never merges
+    letters with the marks or the word after them. A worker then encodes each distinct word once
+    instead of at every occurrence, which gives the same ids several times faster.
     """
 
     definition: str
@@ -31,28 +35,25 @@ class Encoder:
     @classmethod
     def from_file(cls, path: str, by_word: bool = False) -> "Encoder":
         """Load a tokenizer, and refuse ``by_word`` if a trial shows that it would change ids."""
-        definition = Path(path).read_text(encoding="utf-8")
-        if by_word:
-            trial = " Two  words,\tthen\n\nanother line. "
-            whole, *parts = _encode(definition, pa.array([trial, *trial.split()])).to_pylist()
-            if whole != b"".join(parts):
-                raise ValueError(f"{path} encodes white space, so it cannot be applied by word")
-        return cls(definition, by_word)
+        encoder, trial = cls(Path(path).read_text(encoding="utf-8"), by_word), pa.array([_TRIAL])
+        if encoder.encode(trial) != _encode(encoder.definition, trial):
+            raise ValueError(f"{path} heeds white space or case, so it cannot be applied by word")
+        return encoder
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, without added special tokens, as one binary value."""
         if not self.by_word:
             return _encode(self.definition, texts)
         words = Words.of(texts)
-        ids, bounds = bytes_of(_memory(self.definition).encode(words.vocabulary).take(words.ids))
+        ids, bounds = bytes_of(_word_encoder(self.definition)(words.vocabulary).take(words.ids))
         return binaries_of(ids, bounds[offsets_of(words.counts)])
 
 
-class _WordMemory:
-    """The ids of the words that this worker has met. It starts afresh when it is full."""
+class _Remembering:
+    """Encodes only those of some distinct strings that it has not met. Once full, it forgets."""
 
-    def __init__(self, definition: str):
-        self._definition = definition
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
+        self._encode = encode
         self._forget()
 
     def _forget(self) -> None:
@@ -60,10 +61,10 @@ class _WordMemory:
         self._rows = np.zeros(1, np.int32)
         self._ids = pa.array([b""])
 
-    def encode(self, distinct_words: pa.Array) -> pa.Array:
+    def __call__(self, strings: pa.Array) -> pa.Array:
         if len(self._ids) > REMEMBERED_WORDS:
             self._forget()
-        hashes = hashes_of(distinct_words)
+        hashes = hashes_of(strings)
         order = np.argsort(hashes)
         hashes = hashes[order]
         places = np.searchsorted(self._hashes, hashes)
@@ -72,7 +73,7 @@ class _WordMemory:
         rows = np.empty(len(order), np.int32)
         rows[order] = self._rows.take(places, mode="clip")
         rows[order[new]] = len(self._ids) + np.arange(new.sum())
-        encoded = _encode(self._definition, distinct_words.take(order[new]))
+        encoded = self._encode(strings.take(order[new]))
         self._hashes, self._rows, self._ids = (
             np.insert(self._hashes, places[new], hashes[new]),
             np.insert(self._rows, places[new], rows[order[new]]),
@@ -81,7 +82,18 @@ class _WordMemory:
         return self._ids.take(rows)
 
 
-_memory = lru_cache(maxsize=1)(_WordMemory)
+@lru_cache(maxsize=1)
+def _word_encoder(definition: str) -> _Remembering:
+    """Lasts as long as the worker. Many new words are known ones with a capital or a mark added."""
+    encode_parts = _Remembering(partial(_encode, definition))
+
+    def from_parts(words: pa.Array) -> pa.Array:
+        letters, marks = pc.extract_regex(words, _LETTERS_THEN_MARKS).flatten()
+        parts = pc.coalesce(pc.utf8_lower(letters), words), marks.fill_null("")
+        ids = [encode_parts(p.dictionary).take(p.indices) for p in map(pc.dictionary_encode, parts)]
+        return pc.binary_join_element_wise(*ids, b"")
+
+    return _Remembering(from_parts)
 
 
 @lru_cache(maxsize=1)

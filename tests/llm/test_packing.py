@@ -1,4 +1,5 @@
 import os
+import random
 from itertools import groupby
 from operator import itemgetter
 
@@ -33,11 +34,20 @@ def ids_in(content):
 def test_remembered_words_give_the_ids_of_whole_texts(encoder, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 300)
     odd = [row["text"] or "" for row in odd_documents()]
-    for texts in [[], [""], odd, *[[prose(n), "it's ́a 12,5"] for n in range(12)]]:
+    for texts in [[], [""], odd, *[[prose(n), "it's \u0301a 12,5"] for n in range(12)]]:
         encoded = encoder.encode(pa.array(texts, pa.string()))
         assert list(map(ids_in, encoded.to_pylist())) == plain_ids(encoder, texts)
 
 
+def test_no_mix_of_letters_and_marks_is_encoded_differently_by_word(encoder):
+    chance = random.Random(0)
+    parts = [*map(chr, range(256)), *"aeAE.,!' " * 20, "\u030c", "İ"]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(20_000)]
+    encoded = encoder.encode(pa.array(texts))
+    assert list(map(ids_in, encoded.to_pylist())) == plain_ids(encoder, texts)
+
+
 def test_a_tokenizer_that_keeps_spaces_cannot_go_by_word(tokenizer_dir):
     with pytest.raises(ValueError, match="white space"):
         Encoder.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), by_word=True)
@@ -65,7 +75,8 @@ def test_sequences_are_full_and_give_back_every_document(spark, encoder, configu
     assert sorted(rebuilt, key=repr) == sorted(originals, key=repr)
 
     sequences = assemble_sequences(pieces, LENGTH, PAD).orderBy("sequence_id").collect()
-    assert ids_in(b"".join(row.ids for row in sequences)) == stream + [PAD] * (-len(stream) % LENGTH)
+    padding = [PAD] * (-len(stream) % LENGTH)
+    assert ids_in(b"".join(row.ids for row in sequences)) == stream + padding
     offsets = [boundary.offset for row in sequences for boundary in row.boundaries]
     assert offsets == [piece["offset"] for piece in ordered]
 
