@@ -190,7 +190,7 @@ def fleet_of(spark, machines, prints):
     return spark.range(machines * prints).selectExpr(
         f"id div {prints} AS machine_code",
         "'site' AS location",
-        f"'{FORM_50}' AS doc_type",
+        f"if(id % {prints} % 2 = 0, '{FORM_50}', '{FORM_125}') AS doc_type",
         f"timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, int(id % {prints})) AS issued_at",
         "concat('D', id) AS doc_number",
         "concat('person ', id) AS applicant",
