@@ -69,7 +69,7 @@ def record_outcomes(decoded: DataFrame) -> DataFrame:
 def load_exports(files: DataFrame, output: str, lenient: bool = False) -> Snapshot:
     """Append the good records of new exports to ``records``, and the rest to ``quarantine``."""
     with publishing(files.sparkSession, output) as draft:
-        claim = Claim(draft, files)
+        claim = Claim(draft, files, retry=lenient)
         load = F.when(F.col("reason").isNull(), draft.version + 1)
         written = draft.append_divided(
             decode_exports(claim.files, lenient).withColumn("load", load),

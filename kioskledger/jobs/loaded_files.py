@@ -1,6 +1,6 @@
 """Remember which exports an output folder holds, so that each is paid for exactly once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kioskledger.jobs.findings import findings
@@ -18,14 +18,15 @@ class Claim:
 
     A file is known by its id and path. If its time or length changes, it is read again provided
     that nothing was taken from it, and its old rejects leave the quarantine. Otherwise reading it
-    would pay twice, so it is only reported.
+    would pay twice, so it is only reported. With ``retry``, files from which nothing was taken are
+    read again even if they have not changed.
 
     Attributes:
         files: The exports to read.
         findings: Warnings of the loaded exports that have changed since.
     """
 
-    def __init__(self, draft: Draft, files: DataFrame):
+    def __init__(self, draft: Draft, files: DataFrame, retry: bool = False):
         self._draft = draft
         length = F.col("length") if "length" in files.columns else F.lit(None).cast("bigint")
         listing = files.where(is_export(F.col("path"))).select(
@@ -34,8 +35,10 @@ class Claim:
         self.files, self._listing, changed = files, listing, listing.limit(0)
         if "loaded_files" in draft:
             loaded = draft.read("loaded_files").unionByName(changed, allowMissingColumns=True)
-            unsettled = materialize(_new_or_changed(listing, loaded))
-            due = F.col("before").isNull() | F.col("before.taken").eqNullSafe(0)
+            is_new, gave_nothing = F.col("before").isNull(), F.col("before.taken").eqNullSafe(0)
+            open_again = is_new | _has_changed() | (gave_nothing & retry)
+            unsettled = materialize(_with_earlier_load(listing, loaded).where(open_again))
+            due = is_new | gave_nothing
             self._listing, changed = unsettled.where(due), unsettled.where(~due)
             self.files = _only(files, self._listing)
             self._release_rejects(self._listing.where(F.col("before").isNotNull()))
@@ -53,10 +56,14 @@ class Claim:
             self._draft.replace("quarantine", kept)
 
 
-def _new_or_changed(listing: DataFrame, loaded: DataFrame) -> DataFrame:
+def _with_earlier_load(listing: DataFrame, loaded: DataFrame) -> DataFrame:
     before = loaded.select(*FILE_KEY, F.struct(*_STAMP, "taken").alias("before"))
+    return listing.join(before, FILE_KEY, "left")
+
+
+def _has_changed() -> Column:
     time, length = (F.col(name) != F.col("before")[name] for name in _STAMP)
-    return listing.join(before, FILE_KEY, "left").where(F.col("before").isNull() | time | length)
+    return time | length
 
 
 def _only(files: DataFrame, claimed: DataFrame) -> DataFrame:

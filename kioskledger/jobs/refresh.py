@@ -65,7 +65,7 @@ def refresh_ledger(
     stops can simply be started again. ``warnings`` covers the exports of this run.
     """
     with publishing(files.sparkSession, output) as draft:
-        claim = Claim(draft, files)
+        claim = Claim(draft, files, retry=lenient)
         counts, rejects, outcomes = count_exports(claim.files, contract.terms, lenient)
         found = claim.findings, export_findings(outcomes), settlement_findings(counts, contract)
         side_by_side(

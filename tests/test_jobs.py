@@ -181,6 +181,16 @@ def test_no_export_is_loaded_twice(spark, inbox, output):
     assert [rows_on_disk(output)[name] for name in ("records", "quarantine")] == [4, 2]
 
 
+def test_a_lenient_run_recovers_an_export_that_was_wholly_rejected(spark, inbox, output):
+    def load(lenient):
+        loaded = load_exports(read_inbox(spark, str(inbox)), output, lenient)
+        return loaded.read("records").count(), loaded.read("quarantine").count()
+
+    (inbox / "other software.xls").write_bytes(export(2, "Beta", "1/25/2024", "2024/01/26"))
+    assert load(lenient=False) == (2, 4)
+    assert load(lenient=True) == load(lenient=True) == (4, 2)
+
+
 def test_a_log_with_wrong_columns_is_refused(spark, output):
     log = frame(spark, "print_log", [log_row()])
     drifted = log.drop("print_status").withColumn("machine_code", log.machine_code.cast("string"))

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from kioskledger.plans import controls_sql, exports_sql, streams_sql
 from kioskledger.sources.inbox import stream_inbox
 from kioskledger.sources.tables import Tables
-from kioskledger.storage.store import Draft
+from kioskledger.storage.store import Draft, Snapshot
 from kioskledger.streaming import activity, intake, resettle, settlement
 from kioskledger.streaming.runner import commit_batch
 from kioskledger.vocabulary import FORMS_CATEGORY
@@ -204,3 +204,24 @@ def test_a_watched_folder_gives_up_every_file_once_whatever_its_name(spark, tmp_
     assert arrive("_a.xls", "b.xls", "empty.xls") == arrive() == (2, 1)
     assert arrive("_alone.xls") == (3, 1)
     assert arrive("at 09:05.xls") == (4, 1)
+
+
+def test_a_running_watch_notices_a_lone_underscore_file_and_replays_it_once(
+    spark, tmp_path, output, monkeypatch
+):
+    inbox, commit = tmp_path / "inbox", Draft.commit
+    inbox.mkdir()
+
+    def deliver_then_stop(draft):
+        commit(draft)
+        if draft.version == 1:
+            sheet = f"{HEADER}\n1,A,7,{FORM_50},,,2024-03-07 09:05:00,,,"
+            (inbox / "_a.xls").write_bytes(sheet.encode())
+        elif draft.version == 2:
+            raise InterruptedError("stopped before Spark could record the batch")
+
+    monkeypatch.setattr(Draft, "commit", deliver_then_stop)
+    with pytest.raises(StreamingQueryException, match="stopped before"):
+        intake.watch_inbox(stream_inbox(spark, str(inbox)), output, interval="1 second")
+    assert Snapshot(spark, output).read("prints").count() == 1
+    assert intake.watch_inbox(stream_inbox(spark, str(inbox)), output).read("prints").count() == 1
