@@ -13,7 +13,7 @@ from kioskledger.operators.partitioning import spread
 
 SETS_PER_BLOCK = 1_024
 ITEMS_PER_BLOCK = 2**19
-_ITEMS_AT_ONCE = 2_048
+_MATRIX_CELLS = 2**22
 _ROUNDING = 1e-9
 
 
@@ -70,11 +70,12 @@ def _common_items(
     numbers, _ = pd.factorize(items)
     is_shared = np.bincount(numbers) > 1
     holders = owners_of(sizes)[is_shared[numbers]]
-    parts, columns = np.divmod(np.cumsum(is_shared)[numbers[is_shared[numbers]]], _ITEMS_AT_ONCE)
+    width = 1 + min(is_shared.sum(), _MATRIX_CELLS // len(sizes))
+    parts, columns = np.divmod(np.cumsum(is_shared)[numbers[is_shared[numbers]]], width)
 
     common = np.zeros((len(left), len(right)))
     for part in range(parts.max(initial=-1) + 1):
-        holds = np.zeros((len(sizes), _ITEMS_AT_ONCE), np.float32)
+        holds = np.zeros((len(sizes), width), np.float32)
         holds[holders[parts == part], columns[parts == part]] = 1
         common += holds[left] @ holds[right].T
     return common
