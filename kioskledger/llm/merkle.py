@@ -1,9 +1,9 @@
 """Fingerprint texts by Merkle trees: equal roots mean equal texts, unequal branches hold the edits.
 
-A tree has four levels: the text, its sections, their paragraphs and their sentences. A paragraph
-ends with its line break. A section ends with a blank line, or with a paragraph that its own digest
-singles out (one in four), so an insertion leaves the sections around it as they were. The sentences
-cover every character, white space included.
+A tree has four levels: the text, its sections, their paragraphs and their sentences. A paragraph is
+a line and the empty lines after it. A section ends with empty lines, or with a paragraph that its
+own digest singles out (one in four), so an insertion leaves the sections around it as they were.
+The sentences cover every character, white space included.
 
 Each node is a struct of ``digest`` (SHA-256 of its level and its children's digests, or its text),
 ``size`` in code points and, above sentences, ``children``.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kioskledger.llm.columns import let, merge_spans, running_totals, runs, span, total, whole_text
 
 LEVELS_BELOW_ROOT = ("section", "paragraph", "sentence")
-_PARAGRAPH = r"[^\n]*+\n|[^\n]++"
+_PARAGRAPH = r"[^\n]*+\n[\r\n]*+|[^\n]++"
 _SENTENCE = r"[^.!?。]*+[.!?。]++\s*+|[^.!?。]++"
 _SECTION_ENDS_BELOW = "4"
 
@@ -37,12 +37,11 @@ def merkle_tree(text: Column) -> Column:
 
     def paragraph(line: Column) -> Column:
         sentences = F.regexp_extract_all(line, F.lit(_SENTENCE), 0)
-        return _branch("paragraph", F.transform(sentences, _leaf))
+        is_last = line.endswith("\n\n") | line.endswith("\n\r\n")
+        return _branch("paragraph", F.transform(sentences, _leaf), is_last.alias("is_last"))
 
-    blank = [_digest("paragraph", _digest("sentence", F.lit(line))) for line in ("\n", "\r\n")]
-
-    def ends_section(last: Column, _: Column) -> Column:
-        return (last["digest"] < _SECTION_ENDS_BELOW) | last["digest"].isin(*blank)
+    def ends_section(before: Column, _: Column) -> Column:
+        return before["is_last"] | (before["digest"] < _SECTION_ENDS_BELOW)
 
     paragraphs = F.transform(F.regexp_extract_all(text, F.lit(_PARAGRAPH), 0), paragraph)
     sections = F.transform(runs(paragraphs, ends_section), lambda run: _branch("section", run))
@@ -91,13 +90,14 @@ def _leaf(sentence: Column) -> Column:
     return F.struct(_digest("sentence", sentence).alias("digest"), F.length(sentence).alias("size"))
 
 
-def _branch(level: str, children: Column) -> Column:
+def _branch(level: str, children: Column, *further_fields: Column) -> Column:
     return let(
         children,
         lambda nodes: F.struct(
             _digest(level, nodes["digest"]).alias("digest"),
             total(nodes["size"]).alias("size"),
             nodes.alias("children"),
+            *further_fields,
         ),
     )
 

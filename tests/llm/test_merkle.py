@@ -12,7 +12,7 @@ from tests.support import columns_frame
 
 
 def paragraphs_of(text):
-    return re.findall(r"[^\n]*\n|[^\n]+", text or "")
+    return re.findall(r"[^\n]*\n[\r\n]*|[^\n]+", text or "")
 
 
 def sentences_of(paragraph):
@@ -27,7 +27,7 @@ def plain_root(text):
     for paragraph in paragraphs_of(text):
         node = digest("paragraph", *[digest("sentence", s) for s in sentences_of(paragraph)])
         sections[-1].append(node)
-        if node < "4" or paragraph in ("\n", "\r\n"):
+        if node < "4" or paragraph.endswith(("\n\n", "\n\r\n")):
             sections.append([])
     return digest("text", *[digest("section", *nodes) for nodes in sections if nodes])
 
