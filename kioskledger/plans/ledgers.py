@@ -16,7 +16,7 @@ from kioskledger.plans.inputs import (
 )
 from kioskledger.schemas import MACHINE_DAY
 from kioskledger.sinks.csv_files import write_ledger_csv, write_statements, write_summary
-from kioskledger.sinks.pages import write_html_pages
+from kioskledger.sinks.pages import write_whole_pages
 from kioskledger.sources.ledger_csv import read_ledger_csv
 from kioskledger.sources.tables import Tables
 from kioskledger.storage.scratch import materialize, scratch_folder
@@ -114,10 +114,10 @@ def arabic_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the wide ledger as right-to-left HTML, one page per location and month."""
-    lines = materialize(report.html_lines(wide_ledger(spark, data_dir)))
+    pages = materialize(report.html_statements(report.html_lines(wide_ledger(spark, data_dir))))
     with publishing(spark, scratch_folder(spark, "report")) as draft:
-        write_html_pages(lines, draft.new_folder("report"))
-    return report.html_statements(lines)
+        write_whole_pages(pages, draft.new_folder("report"))
+    return pages
 
 
 def ledger_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,11 @@ def write_html_pages(lines: DataFrame, folder: str) -> int:
     return write_files(_as_files(ordered, F.col("markup"), "html"), folder)
 
 
+def write_whole_pages(pages: DataFrame, folder: str) -> int:
+    """The same files as :func:`write_html_pages`, from pages that are already put together."""
+    return write_files(_as_files(pages, F.col("html"), "html"), folder)
+
+
 def write_pdf_pages(pages: DataFrame, folder: str, typeset: Typesetter = typeset_pdf) -> int:
     """Typeset each page on an executor and write it as a PDF file; return their number."""
 

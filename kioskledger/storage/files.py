@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -115,11 +115,12 @@ def _files_spark_passes_over(spark: SparkSession, uri: str) -> DataFrame:
         return map(_listing, batched(found, 10_000))
 
     columns = "path string, modified_at timestamp, length bigint"
-    listing = materialize(spark.range(1, numPartitions=1).mapInArrow(search, columns))
-    count, size = listing.agg(F.count("*"), F.sum("length")).first()
-    if size:
+    seen, measures = Observation(), [F.count("*").alias("files"), F.sum("length").alias("bytes")]
+    searched = spark.range(1, numPartitions=1).mapInArrow(search, columns)
+    listing = materialize(searched.observe(seen, *measures))
+    if seen.get["bytes"]:
         return _with_content(spread(listing, "path"), system, root)
-    return listing.where(F.lit(count > 0)).withColumn("content", F.lit(b""))
+    return listing.where(F.lit(seen.get["files"] > 0)).withColumn("content", F.lit(b""))
 
 
 def _entries(system: fs.FileSystem, root: str) -> Iterator[fs.FileInfo]:

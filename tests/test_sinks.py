@@ -16,7 +16,7 @@ from kioskledger.operators.statements import machine_statements, summary_sheet
 from kioskledger.plans import ledgers, ledgers_sql
 from kioskledger.plans.inputs import ledger_of, table
 from kioskledger.sinks.csv_files import write_ledger_csv, write_statements, write_summary
-from kioskledger.sinks.pages import write_html_pages, write_pdf_pages
+from kioskledger.sinks.pages import write_html_pages, write_pdf_pages, write_whole_pages
 from kioskledger.sinks.registry_json import write_registry_draft
 from kioskledger.sources.ledger_csv import read_ledger_csv
 from tests.awkward import MACHINES
@@ -85,9 +85,11 @@ def test_pages_hold_the_report_rows_and_each_gets_a_file(spark, awkward_dir, tmp
 
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     lines = html_lines(ledgers.wide_ledger(spark, awkward_dir))
-    assert write_html_pages(lines, str(tmp_path / "html")) == len(collected)
-    files = [(path.parent.name, path.read_bytes().decode()) for path in tmp_path.glob("html/*/*")]
-    assert sorted(files) == sorted((f"{page.month:%Y-%m}", page.html) for page in collected)
+    for write, source in [(write_html_pages, lines), (write_whole_pages, pages)]:
+        folder = tmp_path / write.__name__
+        assert write(source, str(folder)) == len(collected)
+        files = [(path.parent.name, path.read_bytes().decode()) for path in folder.glob("*/*")]
+        assert sorted(files) == sorted((f"{page.month:%Y-%m}", page.html) for page in collected)
 
     write_pdf_pages(pages, str(tmp_path / "pdf"), typeset=lambda html: b"%d" % len(html))
     sizes = [int(path.read_bytes()) for path in tmp_path.glob("pdf/*/*.pdf")]
