@@ -9,8 +9,13 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kioskledger.analysis.reloads import already_loaded
 from kioskledger.jobs import from_files, ingest, models, month_close, reconcile, refresh, registry
+from kioskledger.jobs.corrections import correct_ledger, open_ledger
+from kioskledger.jobs.payments import reconcile_payments
+from kioskledger.jobs.recovery import recover_exports
 from kioskledger.jobs.settlement import publish_ledger
+from kioskledger.operators.counts import tally_prints
 from kioskledger.plans.catalog import QUERIES
 from kioskledger.schemas import TABLES
 from kioskledger.session import build_session
@@ -159,6 +164,25 @@ def _refresh(run: _Run) -> None:
     refresh.refresh_ledger(run.exports(), run.contract(), run.args.output, run.args.lenient)
 
 
+@_command("inbox", "tables", "terms")
+def _correct(run: _Run) -> None:
+    """Keep the ledger of the log and the inbox true, also when exports are saved over."""
+    files, contract, output = run.exports(), run.contract(), run.args.output
+    if not Snapshot(run.spark, output).version:
+        tally = tally_prints(run.table("print_log"), contract.terms)
+        open_ledger(tally, files.limit(0), contract, output)
+    correct_ledger(files, contract, output, run.args.lenient)
+
+
+@_command("inbox", "tables", "terms")
+def _already_loaded(run: _Run) -> None:
+    """List the inbox's records that the print log already holds, without loading anything."""
+    inboxes, args = {run.args.inbox: run.exports()}, run.args
+    repeats = already_loaded(inboxes, run.table("print_log"), run.terms(), args.lenient)
+    with publishing(run.spark, args.output) as draft:
+        draft.replace("already_loaded", repeats)
+
+
 @_command("tables", "terms")
 def _restate(run: _Run) -> None:
     """Apply the current registry, holidays and terms to the stored ledger."""
@@ -171,12 +195,25 @@ def _reconcile(run: _Run) -> None:
     reconcile.reconcile_ledgers(run.table("print_log"), run.contract(), run.args.output)
 
 
+@_command("tables", "terms")
+def _payments(run: _Run) -> None:
+    """Hold the payments against the closed months, and report what is due and overpaid."""
+    payments, log = run.table("payments"), run.table("print_log")
+    reconcile_payments(payments, log, run.contract(), run.args.output)
+
+
 @_command("inbox")
 def _ingest(run: _Run) -> None:
     """Load new exports into a typed table, and quarantine what is bad."""
     ingest.load_exports(run.exports(), run.args.output, run.args.lenient)
 
 
+@_command("inbox")
+def _recover(run: _Run) -> None:
+    """Merge the records with other headers or time formats into the ingested table."""
+    recover_exports(run.exports(), run.args.output)
+
+
 @_command("tables", "terms")
 def _clean(run: _Run) -> None:
     """Publish the counted prints without personal data."""

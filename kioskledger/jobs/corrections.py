@@ -1,0 +1,131 @@
+"""Keep a stored ledger true to an inbox whose exports get saved over.
+
+Beside the ledger lies a journal of ``postings``: the prints and commission that each path has given
+to each machine and day. A replaced export is taken back by posting its amounts negated, so its old
+content is not needed and the journal is only ever appended to.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kioskledger.jobs.concurrency import side_by_side
+from kioskledger.jobs.findings import export_findings, settlement_findings, store_warnings
+from kioskledger.jobs.ingest import count_exports
+from kioskledger.jobs.loaded_files import FILE_KEY, Claim
+from kioskledger.jobs.refresh import list_changes
+from kioskledger.jobs.settlement import stored_layout
+from kioskledger.operators.joins import broadcast_if_small
+from kioskledger.operators.ledger import settle
+from kioskledger.operators.postings import (
+    corrected_rows,
+    net_postings,
+    posted_period,
+    postings_of,
+    reversals,
+)
+from kioskledger.operators.timelines import machine_timelines
+from kioskledger.schemas import MACHINE, MACHINE_DAY
+from kioskledger.storage.scratch import materialize
+from kioskledger.storage.store import Draft, Snapshot, publishing
+from kioskledger.terms import Contract
+
+
+def open_ledger(tally: DataFrame, files: DataFrame, contract: Contract, output: str) -> Snapshot:
+    """Store the ledger that corrections start from, in place of whatever the folder held.
+
+    The prints in ``tally`` are there to stay. Every export among ``files`` counts, even where paths
+    repeat, until any later file of its path replaces it.
+    """
+    with publishing(files.sparkSession, output, afresh=True) as draft:
+        claim = Claim(draft, files)
+        counts, rejects, outcomes = count_exports(claim.files, contract.terms)
+
+        def store() -> None:
+            opening = postings_of(counts.unionByName(tally, allowMissingColumns=True), contract)
+            daily = net_postings(draft.replace("postings", opening))
+            ledger = settle(machine_timelines(daily), contract)
+            draft.replace("ledger", stored_layout(ledger), "month")
+
+        side_by_side(
+            draft.spark,
+            store,
+            lambda: draft.replace("quarantine", rejects),
+            lambda: claim.record(outcomes),
+            lambda: store_warnings(draft, export_findings(outcomes)),
+        )
+    return draft
+
+
+def correct_ledger(
+    files: DataFrame, contract: Contract, output: str, lenient: bool = False
+) -> Snapshot:
+    """Let the latest readable export of each path stand, and list the ledger's ``changes``.
+
+    It replaces whatever that path gave before, even if it has no record. An unreadable file is
+    quarantined and changes no amount. Files may come in any order and in any number of runs, and
+    none is read twice. All tables are committed together, so a stopped run leaves no trace.
+    """
+    with publishing(files.sparkSession, output) as draft:
+        if "postings" not in draft:
+            raise ValueError(f"{output} does not record what each export gave; use a new folder")
+        claim = Claim(draft, files, retry=lenient, replacing=True)
+        counts, rejects, outcomes = count_exports(claim.files, contract.terms, lenient)
+        readable = claim.listing.join(outcomes.where(~F.col("unreadable")), FILE_KEY, "left_semi")
+        versions = draft.upsert("loaded_versions", _newer_versions(draft, readable), ["path"])
+        standing = broadcast_if_small(versions.select(*FILE_KEY))
+        counts = counts.join(standing, FILE_KEY, "left_semi")
+        found = export_findings(outcomes), settlement_findings(counts, contract)
+        side_by_side(
+            draft.spark,
+            lambda: list_changes(draft, _post(draft, counts, standing, contract)),
+            lambda: _quarantine(draft, rejects, standing),
+            lambda: claim.record(outcomes),
+            lambda: store_warnings(draft, *found),
+        )
+    return draft
+
+
+def _newer_versions(draft: Draft, readable: DataFrame) -> DataFrame:
+    """Each path's latest file, unless a different and later one is loaded already."""
+    version, new, old = F.struct("modified_at", "file_id"), F.col("new"), F.col("old")
+    latest = readable.groupBy("path").agg(F.max(version).alias("new"))
+    if "loaded_versions" in draft:
+        loaded = draft.read("loaded_versions").select("path", version.alias("old"))
+        stands = old.isNull() | (new > old) | (new["file_id"] == old["file_id"])
+        latest = latest.join(loaded, "path", "left").where(stands)
+    return latest.select("path", "new.*")
+
+
+def _post(draft: Draft, counts: DataFrame, standing: DataFrame, contract: Contract) -> DataFrame:
+    """Post the counts in place of what their paths gave, and write the ledger rows that change."""
+    journal = draft.read("postings")
+    taken_back = reversals(journal.join(standing, "path", "left_semi"))
+    posted = draft.append("postings", postings_of(counts, contract).unionByName(taken_back))
+    stored_period, period, touched = side_by_side(
+        draft.spark,
+        lambda: tuple(posted_period(journal).first()),
+        lambda: tuple(posted_period(draft.read("postings")).first()),
+        lambda: broadcast_if_small(materialize(posted.select(*MACHINE).distinct())),
+    )
+    changes = materialize(
+        corrected_rows(
+            draft.read("postings"),
+            contract,
+            touched=touched,
+            period=period,
+            stored_period=stored_period,
+            stored=draft.read("ledger"),
+        )
+    )
+    deleted = F.col("action") == "deleted"
+    gone = stored_layout(changes.where(deleted)).select(*MACHINE_DAY, "month")
+    draft.upsert("ledger", stored_layout(changes.where(~deleted)), MACHINE_DAY, "month", gone)
+    return changes
+
+
+def _quarantine(draft: Draft, rejects: DataFrame, standing: DataFrame) -> None:
+    """A replaced path's rejects leave; unreadable files and standing ones' bad records enter."""
+    unreadable = rejects.where(F.col("record_no") == 0)
+    current = unreadable.unionByName(rejects.join(standing, FILE_KEY, "left_semi"))
+    replaced = draft.read("quarantine").join(standing, "path", "left_semi")
+    draft.upsert("quarantine", current, FILE_KEY, withdrawn=replaced.select(*FILE_KEY).distinct())

@@ -13,13 +13,6 @@ from kioskledger.terms import Contract
 
 logger = logging.getLogger(__name__)
 
-# With one of these, an amount may be wrong rather than merely surprising.
-GRAVE_KINDS = ("skipped_document", "unreadable_export", "missing_column", "malformed_date")
-
-
-class InputError(ValueError):
-    """A strict run has met input of one of the ``GRAVE_KINDS``."""
-
 
 def findings(rows: DataFrame, kind: str | Column, subject: str, *details: str) -> DataFrame:
     """Rows in the layout of the ``warnings`` table: ``kind``, ``subject`` and a JSON ``detail``."""
@@ -62,10 +55,3 @@ def store_warnings(draft: Draft, *found: DataFrame) -> None:
     draft.notes["warnings"] = {kind: count for kind, count, _ in kinds}
     for kind, count, example in kinds:
         logger.warning("%d finding(s) of kind %s, such as %r; see warnings", count, kind, example)
-
-
-def refuse_grave_findings(draft: Draft) -> None:
-    """Fail before anything is published if the stored warnings put an amount in doubt."""
-    grave = {kind: n for kind, n in draft.notes["warnings"].items() if kind in GRAVE_KINDS}
-    if grave:
-        raise InputError(f"nothing published: {grave}; see {draft.folders('warnings')[0]}")

@@ -7,13 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kioskledger.functions.dates import month_of
 from kioskledger.jobs.concurrency import side_by_side
-from kioskledger.jobs.findings import (
-    export_findings,
-    findings,
-    refuse_grave_findings,
-    settlement_findings,
-    store_warnings,
-)
+from kioskledger.jobs.findings import export_findings, findings, settlement_findings, store_warnings
+from kioskledger.jobs.gate import input_faults, pass_gate
 from kioskledger.jobs.ingest import Intake, count_exports
 from kioskledger.jobs.loaded_files import Claim
 from kioskledger.jobs.registry import readable_records
@@ -40,7 +35,7 @@ class Options:
         read_sheet: Reader for exports that are binary workbooks rather than CSV.
         typeset: Typesetter that adds a PDF to each page of the report.
         lenient: Also read sheets with other headers or time formats.
-        strict: Publish nothing if some input is unreadable, instead of only warning of it.
+        strict: Check the input at the gate first, and publish nothing after a fatal fault.
     """
 
     terms: Terms = STANDING_TERMS
@@ -109,7 +104,8 @@ def _settle(
         records = readable_records(draft, read_registry_folder(spark, registry))
         return draft.replace("registry", latest_records(records))
 
-    (claim, (counts, rejects, outcomes)), sites = side_by_side(spark, take_exports, take_registry)
+    (claim, intake), sites = side_by_side(spark, take_exports, take_registry)
+    counts, rejects, outcomes = intake
     contract = Contract(
         registry=sites,
         rates=rate_table(spark) if options.rates is None else options.rates,
@@ -117,22 +113,19 @@ def _settle(
         terms=options.terms,
     )
 
-    def warn() -> None:
-        store_warnings(
-            draft,
-            findings(draft.read("skipped_documents"), "skipped_document", "path", "version_id"),
-            export_findings(outcomes),
-            settlement_findings(counts, contract),
-        )
+    skipped = draft.read("skipped_documents")
+    if options.strict:
+        pass_gate(input_faults(intake, skipped, contract), draft.root)
 
-    steps = [
+    found = [
+        findings(skipped, "skipped_document", "path", "version_id"),
+        export_findings(outcomes),
+        settlement_findings(counts, contract),
+    ]
+    side_by_side(
+        spark,
         lambda: publish(draft, counts, contract),
         lambda: draft.replace("quarantine", rejects),
         lambda: claim.record(outcomes),
-    ]
-    if options.strict:
-        warn()
-        refuse_grave_findings(draft)
-    else:
-        steps.append(warn)
-    side_by_side(spark, *steps)
+        lambda: store_warnings(draft, *found),
+    )

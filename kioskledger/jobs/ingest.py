@@ -11,7 +11,13 @@ from kioskledger.jobs.loaded_files import FILE_KEY, Claim
 from kioskledger.operators.cleaning import is_counted, publishable_prints
 from kioskledger.operators.counts import TALLY_KEYS
 from kioskledger.schemas import PRINT_KEYS, PRINT_LOG, require_columns
-from kioskledger.sources.exports import RECORD_COLUMNS, REJECT_COLUMNS, decode_exports, rejects
+from kioskledger.sources.exports import (
+    IS_HEADER,
+    RECORD_COLUMNS,
+    REJECT_COLUMNS,
+    decode_exports,
+    rejects,
+)
 from kioskledger.storage.scratch import materialize
 from kioskledger.storage.store import Snapshot, publishing
 from kioskledger.terms import STANDING_TERMS, Terms
@@ -20,7 +26,13 @@ QUARANTINE_COLUMNS = [*REJECT_COLUMNS, "raw"]
 
 
 class Intake(NamedTuple):
-    """What some exports come to: a tally of counted prints, rejects, and :func:`file_outcomes`."""
+    """What some exports come to.
+
+    Attributes:
+        counts: A tally of the counted prints, file by file.
+        rejects: The unreadable files and bad records.
+        outcomes: The :func:`file_outcomes` of every export, with its number of ``records``.
+    """
 
     counts: DataFrame
     rejects: DataFrame
@@ -33,30 +45,34 @@ def count_exports(files: DataFrame, terms: Terms = STANDING_TERMS, lenient: bool
     Good records are counted before anything is shuffled or stored, so their personal data never
     leaves the task that read the file.
     """
-    is_reject = F.col("reason").isNotNull()
-    decoded = decode_exports(files, lenient).withColumn("day", F.to_date("issued_at"))
+    is_good, is_reject = F.isnull("reason"), F.col("reason") != IS_HEADER
+    decoded = decode_exports(files, lenient, headers=True).withColumn("day", F.to_date("issued_at"))
     summary = materialize(
         decoded.groupBy(
             *FILE_KEY,
             "lacking",
-            F.when(~is_reject & is_counted(terms), F.struct(*TALLY_KEYS)).alias("counted"),
+            F.when(is_good & is_counted(terms), F.struct(*TALLY_KEYS)).alias("counted"),
             F.when(is_reject, F.struct(*QUARANTINE_COLUMNS)).alias("reject"),
-        ).agg(F.count("*").alias("prints"))
+        ).agg(F.count_if(F.col("record_no") > 0).alias("prints"))
     )
     counted, reject = F.col("counted").isNotNull(), F.col("reject")
+    taken, records = F.when(counted, F.col("prints")), F.sum("prints").alias("records")
     return Intake(
-        counts=summary.where(counted).select("counted.*", "prints"),
+        counts=summary.where(counted).select(*FILE_KEY, "counted.*", "prints"),
         rejects=summary.where(reject.isNotNull()).select("reject.*"),
-        outcomes=file_outcomes(summary, F.when(counted, F.col("prints")), reject["record_no"]),
+        outcomes=file_outcomes(summary, taken, reject["record_no"], records),
     )
 
 
-def file_outcomes(rows: DataFrame, taken: Column, rejected_record: Column) -> DataFrame:
+def file_outcomes(
+    rows: DataFrame, taken: Column, rejected_record: Column, *further: Column
+) -> DataFrame:
     """Per export: records ``taken`` and ``rejected``, columns ``lacking``, if ``unreadable``."""
     return rows.groupBy(*FILE_KEY, "lacking").agg(
         F.coalesce(F.sum(taken), F.lit(0)).alias("taken"),
         F.count_if(rejected_record > 0).alias("rejected"),
         (F.count_if(rejected_record == 0) > 0).alias("unreadable"),
+        *further,
     )
 
 

@@ -10,7 +10,7 @@ from kioskledger.storage.scratch import materialize
 from kioskledger.storage.store import Draft
 
 FILE_KEY = ["file_id", "path"]
-_STAMP = ["modified_at", "length"]
+FILE_STAMP = ["modified_at", "length"]
 
 
 class Claim:
@@ -19,34 +19,35 @@ class Claim:
     A file is known by its id and path. If its time or length changes, it is read again provided
     that nothing was taken from it, and its old rejects leave the quarantine. Otherwise reading it
     would pay twice, so it is only reported. With ``retry``, files from which nothing was taken are
-    read again even if they have not changed.
+    read again even if they have not changed. A job that is ``replacing`` takes back what a file
+    gave before, so it reads every changed one.
 
     Attributes:
         files: The exports to read.
+        listing: Their keys and stamps, without their content.
         findings: Warnings of the loaded exports that have changed since.
     """
 
-    def __init__(self, draft: Draft, files: DataFrame, retry: bool = False):
+    def __init__(
+        self, draft: Draft, files: DataFrame, retry: bool = False, replacing: bool = False
+    ):
         self._draft = draft
-        length = F.col("length") if "length" in files.columns else F.lit(None).cast("bigint")
-        listing = files.where(is_export(F.col("path"))).select(
-            *FILE_KEY, "modified_at", length.alias("length"), F.lit(0).cast("bigint").alias("taken")
-        )
-        self.files, self._listing, changed = files, listing, listing.limit(0)
+        listing = export_listing(files).withColumn("taken", F.lit(0).cast("bigint"))
+        self.files, self.listing, changed = files, listing, listing.limit(0)
         if "loaded_files" in draft:
             loaded = draft.read("loaded_files").unionByName(changed, allowMissingColumns=True)
             is_new, gave_nothing = F.col("before").isNull(), F.col("before.taken").eqNullSafe(0)
             open_again = is_new | _has_changed() | (gave_nothing & retry)
             unsettled = materialize(_with_earlier_load(listing, loaded).where(open_again))
-            due = is_new | gave_nothing
-            self._listing, changed = unsettled.where(due), unsettled.where(~due)
-            self.files = _only(files, self._listing)
-            self._release_rejects(self._listing.where(F.col("before").isNotNull()))
-        self.findings = findings(changed, "changed_export", "path", "file_id", *_STAMP)
+            due = is_new | gave_nothing | replacing
+            self.listing, changed = unsettled.where(due), unsettled.where(~due)
+            self.files = only_listed(files, self.listing)
+            self._release_rejects(self.listing.where(F.col("before").isNotNull()))
+        self.findings = findings(changed, "changed_export", "path", "file_id", *FILE_STAMP)
 
     def record(self, outcomes: DataFrame) -> None:
         """Note the claimed files as loaded, with the records ``taken`` from each."""
-        listed = self._listing.select(*FILE_KEY, *_STAMP)
+        listed = self.listing.select(*FILE_KEY, *FILE_STAMP)
         counted = listed.join(outcomes.select("file_id", "taken"), "file_id", "left")
         self._draft.upsert("loaded_files", counted.fillna(0, "taken"), FILE_KEY)
 
@@ -56,17 +57,32 @@ class Claim:
             self._draft.replace("quarantine", kept)
 
 
+def export_listing(files: DataFrame) -> DataFrame:
+    """The key and the stamp of each export among some files, without opening any."""
+    length = F.col("length") if "length" in files.columns else F.lit(None).cast("bigint")
+    exports = files.where(is_export(F.col("path")))
+    return exports.select(*FILE_KEY, "modified_at", length.alias("length"))
+
+
+def unchanged_since_loading(files: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The rows of ``loaded_files`` whose export is among the files, just as it was loaded."""
+    known = _with_earlier_load(export_listing(files), loaded).where(F.isnotnull("before"))
+    same = known.where(~_has_changed().eqNullSafe(True))
+    return same.select(*FILE_KEY, "before.*")
+
+
 def _with_earlier_load(listing: DataFrame, loaded: DataFrame) -> DataFrame:
-    before = loaded.select(*FILE_KEY, F.struct(*_STAMP, "taken").alias("before"))
+    before = loaded.select(*FILE_KEY, F.struct(*FILE_STAMP, "taken").alias("before"))
     return listing.join(before, FILE_KEY, "left")
 
 
 def _has_changed() -> Column:
-    time, length = (F.col(name) != F.col("before")[name] for name in _STAMP)
+    time, length = (F.col(name) != F.col("before")[name] for name in FILE_STAMP)
     return time | length
 
 
-def _only(files: DataFrame, claimed: DataFrame) -> DataFrame:
+def only_listed(files: DataFrame, claimed: DataFrame) -> DataFrame:
+    """The files that a stored listing names."""
     # This filter reaches the scan, so the files of earlier runs are mostly not even opened.
     recent = files.where(F.col("modified_at") >= claimed.agg(F.min("modified_at")).scalar())
     return recent.join(broadcast_if_small(claimed.select(*FILE_KEY)), FILE_KEY, "left_semi")

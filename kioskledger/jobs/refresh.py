@@ -27,6 +27,8 @@ def merge_into_ledger(draft: Draft, tally: DataFrame, contract: Contract) -> Dat
     Only those rows are written. The others are not settled again, so a changed contract calls for
     :func:`restate_ledger`.
     """
+    if "postings" in draft:
+        raise ValueError("this ledger is kept by corrections, which take in new exports too")
     stored_months = draft.partitions("ledger")
     if not stored_months:
         return as_insertions(store_ledger(draft, tally, contract))
@@ -70,7 +72,7 @@ def refresh_ledger(
         found = claim.findings, export_findings(outcomes), settlement_findings(counts, contract)
         side_by_side(
             draft.spark,
-            lambda: _finish(draft, merge_into_ledger(draft, counts, contract)),
+            lambda: list_changes(draft, merge_into_ledger(draft, counts, contract)),
             lambda: draft.append("quarantine", rejects),
             lambda: claim.record(outcomes),
             lambda: store_warnings(draft, *found),
@@ -86,11 +88,11 @@ def restate_ledger(contract: Contract, output: str) -> Snapshot:
             {"action": F.lit("updated"), "old_earned": F.col("earned")}
         )
         draft.replace("ledger", stored_layout(restated), "month")
-        _finish(draft, changes, restated=True)
+        list_changes(draft, changes, restated=True)
     return draft
 
 
-def _finish(draft: Draft, changes: DataFrame, restated: bool = False) -> None:
+def list_changes(draft: Draft, changes: DataFrame, restated: bool = False) -> None:
     """List a run's changes, and keep any statements in the folder in step with its ledger."""
     listed = draft.replace("changes", changes.select(*CHANGE_COLUMNS))
     if "statements" in draft and (restated or not listed.isEmpty()):

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kioskledger.analysis import deliveries, documents, restatements
+from kioskledger.jobs.payments import reconcile_payments
 from kioskledger.jobs.reconcile import reconcile_ledgers
 from kioskledger.plans.inputs import log_and_contract, prints_of, table
 from kioskledger.storage.scratch import scratch_folder
@@ -19,6 +20,12 @@ def late_print_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements.late_print_restatement(*log_and_contract(spark, data_dir))
 
 
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was paid per machine and month against what is owed, and what is due or overpaid."""
+    payments, output = table(spark, data_dir, "payments"), scratch_folder(spark, "payments")
+    return reconcile_payments(payments, *log_and_contract(spark, data_dir), output).read("balances")
+
+
 def close_delay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prints and commission that closing a month after 0 to 30 days would have missed."""
     rates = table(spark, data_dir, "rate_card")

@@ -54,6 +54,28 @@ JOIN (
 LEFT JOIN ({MONTHS_AT_CLOSE}) AS at_close USING (month, machine_code, location)
 """
 
+PAYMENT_BALANCES = f"""
+WITH transfers AS (
+    SELECT CAST(date_trunc('month', month) AS DATE) AS month, machine_code, location,
+           count(*) AS payments, {total("amount")} AS paid, max(paid_at) AS last_paid_at
+    FROM payments GROUP BY ALL
+), sides AS (
+    SELECT month, machine_code, location, coalesce(payable_at_close, 0) AS payable_at_close,
+           coalesce(adjustment, 0) AS adjustment, coalesce(payable, 0) AS payable,
+           coalesce(transfers.payments, 0) AS payments, coalesce(paid, 0) AS paid, last_paid_at,
+           late_prints IS NULL AS unmatched
+    FROM ({LATE_PRINT_RESTATEMENT}) FULL JOIN transfers USING (month, machine_code, location)
+)
+SELECT * EXCLUDE (unmatched), CAST(payable - paid AS DECIMAL(18, 2)) AS balance,
+       CASE WHEN unmatched THEN 'unmatched'
+            WHEN balance = 0 THEN 'settled'
+            WHEN paid = payable_at_close THEN 'adjustment_open'
+            WHEN paid = 0 THEN 'unpaid'
+            WHEN balance > 0 THEN 'underpaid'
+            ELSE 'overpaid' END AS finding
+FROM sides
+"""
+
 CLOSE_DELAY_CURVE = f"""
 SELECT month, CAST(grace AS INTEGER) AS grace_days, count(*) FILTER (late) AS late_prints,
        {total("if(late, rate, 0)")} AS late_commission, late_prints / count(*) AS late_share

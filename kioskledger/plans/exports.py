@@ -1,11 +1,19 @@
 """Queries that start from the inbox of raw exports."""
 
 from collections.abc import Callable
+from contextlib import suppress
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kioskledger.analysis.reloads import already_loaded
+from kioskledger.jobs import recovery
 from kioskledger.jobs.concurrency import side_by_side
+from kioskledger.jobs.corrections import correct_ledger, open_ledger
 from kioskledger.jobs.from_files import Options, run_report, run_statements
+from kioskledger.jobs.gate import InputError, gate_report
 from kioskledger.jobs.ingest import load_exports, publish_quarantine
 from kioskledger.jobs.refresh import merge_into_ledger, refresh_ledger
 from kioskledger.operators.statements import machine_statements
@@ -16,6 +24,8 @@ from kioskledger.sources.tables import Tables
 from kioskledger.storage.scratch import scratch_folder
 from kioskledger.storage.store import Snapshot, publishing
 
+INBOX_TABLES = ("export_files", "later_files")
+
 
 def export_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the inbox: which files are read, ignored or unreadable, and whose header drifts."""
@@ -46,6 +56,44 @@ def ledger_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_ledger(table(spark, data_dir, "export_files"), contract, output).read("changes")
 
 
+def ledger_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ledger of the log and the inbox, apply the files saved later, list the changes."""
+    tally, contract = tally_and_contract(spark, data_dir)
+    earlier, later = (table(spark, data_dir, name) for name in INBOX_TABLES)
+    output = scratch_folder(spark, "corrections")
+    open_ledger(tally, earlier, contract, output)
+    return correct_ledger(later, contract, output).read("changes")
+
+
+def inbox_already_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived records that the log already holds, which a refresh could pay a second time."""
+    inboxes = {name: table(spark, data_dir, name) for name in INBOX_TABLES}
+    return already_loaded(inboxes, table(spark, data_dir, "print_log"))
+
+
+def recover_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both archives, and win back the records with other headers or time formats."""
+    work = scratch_folder(spark, "recovery")
+
+    def recovered(name: str) -> DataFrame:
+        output = recovery.recover_exports(table(spark, data_dir, name), f"{work}/{name}")
+        return output.read("recovered").select(F.lit(name).alias("source"), "*")
+
+    earlier, later = side_by_side(spark, *[partial(recovered, name) for name in INBOX_TABLES])
+    return earlier.union(later)
+
+
+def settlement_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the statement job strictly, and list the faults of its input, be they fatal or not."""
+
+    def gated(spark: SparkSession, inbox: str, registry: str, output: str, options: Options):
+        with suppress(InputError):
+            run_statements(spark, inbox, registry, output, replace(options, strict=True))
+        return gate_report(spark, output)
+
+    return _replay(gated, spark, data_dir).read("findings").drop("path")
+
+
 def wide_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report job on the archived inbox and registry documents; return its wide ledger."""
     return _replay(run_report, spark, data_dir).read("wide_ledger").drop("month")

@@ -1,7 +1,13 @@
 """The inbox queries stated in DuckDB SQL, over views named after the tables."""
 
-from kioskledger.plans.ledgers_sql import LEDGER, MACHINE_STATEMENTS, WIDE_LEDGER, with_tables
-from kioskledger.plans.registry_sql import CURRENT_REGISTRY
+from kioskledger.plans.ledgers_sql import (
+    COUNTED_PRINTS,
+    LEDGER,
+    MACHINE_STATEMENTS,
+    WIDE_LEDGER,
+    with_tables,
+)
+from kioskledger.plans.registry_sql import CURRENT_REGISTRY, SKIPPED_VERSIONS
 from kioskledger.vocabulary import SHEET_HEADERS
 
 # A whole cell with the comma or line break that ends it.
@@ -114,3 +120,134 @@ WIDE_LEDGER_OF_INBOX = with_tables(
 STATEMENTS_OF_INBOX = with_tables(
     MACHINE_STATEMENTS, print_log=GOOD_RECORDS, machine_registry=CURRENT_REGISTRY
 )
+
+INPUT_FAULTS = f"""
+WITH prints AS ({with_tables(COUNTED_PRINTS, print_log=GOOD_RECORDS)}),
+inventory AS ({EXPORT_INVENTORY}),
+sites AS (SELECT * FROM ({CURRENT_REGISTRY}) WHERE category = 'استمارات')
+SELECT 'bad_registry' AS issue, CAST(version_id AS VARCHAR) AS subject,
+       CAST(NULL AS BIGINT) AS records, true AS fatal
+FROM ({SKIPPED_VERSIONS})
+UNION ALL
+SELECT 'unreadable_export', file_id, NULL, true FROM inventory WHERE state = 'unreadable'
+UNION ALL
+SELECT 'missing_column', file_id, records, true FROM inventory
+WHERE regexp_matches(missing_columns, 'location|machine_code|doc_type|issued_at|print_status')
+UNION ALL
+SELECT 'bad_records', file_id, count(*), false FROM ({JUDGED_RECORDS})
+WHERE reason IS NOT NULL GROUP BY file_id
+UNION ALL
+SELECT 'unregistered', location, count(*), false FROM prints ANTI JOIN sites USING (location)
+GROUP BY location
+UNION ALL
+SELECT 'bad_date', location, count(*), true FROM prints JOIN sites USING (location)
+WHERE bad_date GROUP BY location
+UNION ALL
+SELECT 'unrated', doc_type, count(*), false FROM prints ANTI JOIN rate_card USING (doc_type)
+GROUP BY doc_type
+"""
+
+STANDING_FILES = f"""
+WITH standing AS (
+    SELECT * FROM later_files
+    WHERE file_id IN (
+        SELECT file_id FROM ({with_tables(SHEETS, export_files="FROM later_files")})
+        WHERE taken AND problem IS NULL
+    )
+    QUALIFY row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, file_id DESC) = 1
+)
+SELECT 'later ' || file_id AS file_id, path, content FROM standing
+UNION ALL
+SELECT 'earlier ' || file_id, path, content FROM export_files ANTI JOIN standing USING (path)
+"""
+
+LOG_AND_STANDING_FILES = with_tables(LOG_AND_INBOX, export_files=STANDING_FILES)
+
+LEDGER_CORRECTIONS = f"""
+SELECT machine_code, location, day,
+       CASE WHEN old.earned IS NULL THEN 'inserted'
+            WHEN new.earned IS NULL THEN 'deleted'
+            ELSE 'updated' END AS action,
+       old.earned AS old_earned, old.payable AS old_payable, new.earned, new.payable
+FROM ({with_tables(LEDGER, print_log=LOG_AND_STANDING_FILES)}) AS new
+FULL JOIN ({with_tables(LEDGER, print_log=LOG_AND_INBOX)}) AS old
+    USING (machine_code, location, day)
+WHERE old.earned IS DISTINCT FROM new.earned OR old.payable IS DISTINCT FROM new.payable
+"""
+
+
+def of_both_inboxes(query: str) -> str:
+    """SQL that runs a query of ``export_files`` on ``later_files`` too, naming the ``source``."""
+    return f"""
+    SELECT 'export_files' AS source, * FROM ({query})
+    UNION ALL
+    SELECT 'later_files', * FROM ({with_tables(query, export_files="FROM later_files")})"""
+
+
+IS_COUNTED = """
+coalesce(machine_code <> 9999, false) AND print_status IS DISTINCT FROM 'ملغية'
+AND location IS NOT NULL AND doc_type IS NOT NULL AND issued_at IS NOT NULL"""
+
+RECORDS_WITH_PATHS = f"""
+SELECT good.*, path FROM ({GOOD_RECORDS}) AS good JOIN export_files USING (file_id)
+"""
+
+ALREADY_LOADED = f"""
+SELECT source, file_id, record_no, path, new.machine_code, new.location, new.doc_type,
+       new.issued_at, count(*) AS log_rows, min(export_id) AS first_export_id,
+       bool_or(new.counted AND old.counted) AS counted_twice
+FROM (SELECT *, {IS_COUNTED} AS counted FROM ({of_both_inboxes(RECORDS_WITH_PATHS)})) AS new
+JOIN (SELECT *, {IS_COUNTED} AS counted FROM print_log) AS old
+  ON new.machine_code IS NOT DISTINCT FROM old.machine_code
+ AND new.location IS NOT DISTINCT FROM old.location
+ AND new.doc_type IS NOT DISTINCT FROM old.doc_type
+ AND new.doc_number IS NOT DISTINCT FROM old.doc_number
+ AND new.issued_at IS NOT DISTINCT FROM old.issued_at
+GROUP BY ALL
+"""
+
+LENIENTLY_BOUND_CELLS = ", ".join(
+    f"""nullif(cells[coalesce(list_position(header, '{text}'), CASE
+        WHEN len(header) = 10 AND NOT (
+            list_contains({HEADERS}, header[{place}])
+            AND list_position(header, header[{place}]) = {place}
+        ) THEN {place} END)], '') AS {name}"""
+    for place, (name, text) in enumerate(SHEET_HEADERS.items(), start=1)
+)
+
+LOOSE_TIME = r"(\d{4}-\d\d?-\d\d?|\d{4}/\d\d?/\d\d?|\d\d?/\d\d?/\d{4})([ T]\d\d?:\d\d(:\d\d)?)?"
+TIME_FORMATS = [
+    day + clock
+    for day in ("%Y-%m-%d", "%m/%d/%Y", "%d/%m/%Y", "%Y/%m/%d")
+    for clock in ("", " %H:%M", " %H:%M:%S")
+]
+
+LENIENT_RECORDS = rf"""
+WITH bound AS (
+    SELECT file_id, record_no, {LENIENTLY_BOUND_CELLS}
+    FROM (
+        SELECT *, first(cells) OVER (PARTITION BY file_id ORDER BY record_no) AS header
+        FROM ({RECORDS})
+    )
+    WHERE record_no > 0 AND len(cells) = len(header)
+), timed AS (
+    SELECT *, CASE WHEN regexp_full_match(issued_at, '{LOOSE_TIME}') AND issued_at NOT LIKE '%0000%'
+                   THEN try_strptime(replace(issued_at, 'T', ' '), {TIME_FORMATS}) END AS moment
+    FROM bound
+)
+SELECT * EXCLUDE (moment) REPLACE (
+    TRY_CAST(row_no AS BIGINT) AS row_no, TRY_CAST(machine_code AS BIGINT) AS machine_code,
+    moment AS issued_at
+)
+FROM timed
+WHERE regexp_full_match(coalesce(row_no, '0'), '\d{{1,18}}')
+  AND regexp_full_match(coalesce(machine_code, '0'), '\d{{1,18}}')
+  AND (issued_at IS NULL OR moment IS NOT NULL)
+"""
+
+RECOVERED_RECORDS = of_both_inboxes(f"""
+WITH ingested AS ({GOOD_RECORDS})
+SELECT recovered.*, ingested.file_id IS NULL AS was_rejected
+FROM (FROM ({LENIENT_RECORDS}) EXCEPT FROM ingested) AS recovered
+LEFT JOIN ingested USING (file_id, record_no)
+""")

@@ -14,7 +14,7 @@ from kioskledger.plans.ledgers_sql import (
 
 FIELDS = "registry_code, name, deploy_raw, remove_raw, declared_status"
 
-REGISTRY_RECORDS = """
+OPENED_DOCUMENTS = """
 WITH documents AS (
     SELECT version_id, saved_at, TRY_CAST(body AS JSON) AS document FROM registry_files
 ), categories AS (
@@ -38,6 +38,15 @@ WITH documents AS (
        OR json_type(record, 'RemoveDate') NOT IN ('NULL', 'VARCHAR')
        OR json_type(record, 'Status') NOT IN ('NULL', 'VARCHAR')
 )
+"""
+
+SKIPPED_VERSIONS = f"""{OPENED_DOCUMENTS}
+SELECT version_id FROM documents WHERE json_type(document) IS DISTINCT FROM 'OBJECT'
+UNION
+SELECT version_id FROM unsound
+"""
+
+REGISTRY_RECORDS = f"""{OPENED_DOCUMENTS}
 SELECT category, location, version_id, saved_at,
        TRY_CAST(record ->> 'code' AS BIGINT) AS registry_code, record ->> 'name' AS name,
        record ->> 'DeployDate' AS deploy_raw, record ->> 'RemoveDate' AS remove_raw,

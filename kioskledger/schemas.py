@@ -72,6 +72,15 @@ MACHINE_REGISTRY = _struct(
 
 REGISTRY_FILES = _struct(version_id=LongType(), saved_at=TimestampNTZType(), body=StringType())
 
+PAYMENTS = _struct(
+    payment_id=LongType(),
+    month=DateType(),
+    machine_code=LongType(),
+    location=StringType(),
+    amount=MONEY,
+    paid_at=TimestampNTZType(),
+)
+
 RATE_CARD = _struct(doc_type=StringType(), rate=MONEY)
 
 PUBLIC_HOLIDAYS = _struct(day=DateType())
@@ -102,8 +111,10 @@ LEDGER_CSV = _struct(
 TABLES = {
     "print_log": PRINT_LOG,
     "export_files": EXPORT_FILES,
+    "later_files": EXPORT_FILES,
     "machine_registry": MACHINE_REGISTRY,
     "registry_files": REGISTRY_FILES,
+    "payments": PAYMENTS,
     "rate_card": RATE_CARD,
     "public_holidays": PUBLIC_HOLIDAYS,
     "contract_terms": CONTRACT_TERMS,

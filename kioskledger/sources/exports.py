@@ -13,8 +13,10 @@ from kioskledger.operators.partitioning import spread
 from kioskledger.schemas import PRINT_KEYS
 from kioskledger.vocabulary import SHEET_HEADERS
 
-REJECT_COLUMNS = ["file_id", "record_no", "path", "reason", "bad_value"]
-RECORD_COLUMNS = ["file_id", "record_no", *SHEET_HEADERS]
+RECORD_KEY = ["file_id", "record_no"]
+REJECT_COLUMNS = [*RECORD_KEY, "path", "reason", "bad_value"]
+RECORD_COLUMNS = [*RECORD_KEY, *SHEET_HEADERS]
+IS_HEADER = "is_header"
 LARGE_FILE_BYTES = 4 * 2**20
 
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
@@ -119,7 +121,7 @@ def _places(lenient: bool) -> Column:
 
 
 def _numbered_records(files: DataFrame, lenient: bool) -> DataFrame:
-    """One row per record after a header, and one with ``record_no`` 0 per unreadable file."""
+    """One row per record. ``record_no`` 0 is the header, or stands for an unreadable file."""
     readable = F.col("problem").isNull()
     bound = _sheets(files.where(is_export(F.col("path")))).select(
         "file_id",
@@ -128,13 +130,14 @@ def _numbered_records(files: DataFrame, lenient: bool) -> DataFrame:
         F.when(~readable, F.col("content")).alias("content"),
         F.array_size("header").alias("width"),
         _places(lenient).alias("places"),
+        *([_places(lenient=False).alias("named_places")] if lenient else []),
         F.when(readable, F.col("records")).otherwise(F.array(F.lit(""))).alias("records"),
     )
     place_of = {name: F.get("places", index) for index, name in enumerate(SHEET_HEADERS)}
     lacking = [F.when(place_of[name] < 0, name) for name in (*PRINT_KEYS, "print_status")]
     checked = bound.withColumn("lacking", F.concat_ws(",", *lacking))
     numbered = checked.select("*", F.posexplode_outer("records").alias("record_no", "record"))
-    return numbered.drop("records").where(~readable | (F.col("record_no") > 0))
+    return numbered.drop("records")
 
 
 def _shared_out_records(files: DataFrame, lenient: bool) -> DataFrame:
@@ -150,7 +153,16 @@ def _shared_out_records(files: DataFrame, lenient: bool) -> DataFrame:
     return _numbered_records(files.where(~is_large), lenient).unionByName(large)
 
 
-def decode_exports(files: DataFrame, lenient: bool = False) -> DataFrame:
+def _strict_fault() -> Column:
+    """What the strict rules do to cells that the lenient ones accept; null if they agree."""
+    named = {name: F.get("named_places", index) >= 0 for index, name in enumerate(SHEET_HEADERS)}
+    time = F.col("issued_at")
+    refused = named["issued_at"] & time.isNotNull() & parse_issued_at(time).isNull()
+    overlooked = F.coalesce(*[F.when(~named[name], F.col(name)) for name in SHEET_HEADERS])
+    return F.when(refused, "rejected").when(overlooked.isNotNull(), "misread")
+
+
+def decode_exports(files: DataFrame, lenient: bool = False, headers: bool = False) -> DataFrame:
     """Judge every record of the exports among ``files``.
 
     ``reason`` is null for a good record, which has the ten typed sheet columns. A bad record or
@@ -158,9 +170,16 @@ def decode_exports(files: DataFrame, lenient: bool = False) -> DataFrame:
     the columns that decide the pay and that the record's file does not have.
 
     ``lenient`` also reads the sheets of other kiosk software: in a header of ten cells, a column
-    that is not found by name is bound by its place, and times may have more forms.
+    that is not found by name is bound by its place, and times may have more forms. A good record's
+    ``strict_fault`` then tells whether it would otherwise be ``rejected`` or ``misread``.
+
+    ``headers`` adds each header as record 0 with the reason ``IS_HEADER``, so that an export
+    without records shows too.
     """
     records = _shared_out_records(files, lenient)
+    is_header = F.isnull("problem") & (F.col("record_no") == 0)
+    if not headers:
+        records = records.where(~is_header)
     split = records.withColumn("cells", _once(_cells(F.col("record"))))
     texts = {
         name: F.nullif(F.get("cells", F.get("places", index)), F.lit(""))
@@ -170,10 +189,14 @@ def decode_exports(files: DataFrame, lenient: bool = False) -> DataFrame:
     typed = {name: parse(F.col(name)) for name, parse in parsers.items()}
     unparsed = {f"bad_{name}": F.when(typed[name].isNull(), F.col(name)) for name in typed}
 
-    misshapen = F.coalesce("problem", F.when(F.array_size("cells") != F.col("width"), "cell_count"))
+    miscounted = F.array_size("cells") != F.col("width")
+    misshapen = F.coalesce("problem", F.when(is_header, IS_HEADER).when(miscounted, "cell_count"))
+    faults = {"strict_fault": _strict_fault()} if lenient else {}
     reason = F.coalesce("misshapen", *[F.when(F.isnotnull(name), name) for name in unparsed])
     raw = F.coalesce("content", F.col("record").cast("binary"))
-    judged = split.withColumns(texts).withColumns({**typed, **unparsed, "misshapen": misshapen})
+    judged = split.withColumns(texts).withColumns(
+        {**typed, **unparsed, **faults, "misshapen": misshapen}
+    )
     return judged.select(
         "file_id",
         F.col("record_no").cast("bigint"),
@@ -183,6 +206,7 @@ def decode_exports(files: DataFrame, lenient: bool = False) -> DataFrame:
         F.when(F.isnull("misshapen"), F.coalesce(*unparsed)).alias("bad_value"),
         F.when(reason.isNotNull(), raw).alias("raw"),
         *SHEET_HEADERS,
+        *faults,
     )
 
 
@@ -191,6 +215,13 @@ def good_records(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNull()).select(*RECORD_COLUMNS)
 
 
+def recovered_records(files: DataFrame) -> DataFrame:
+    """The good records that only the lenient rules read rightly, and if each ``was_rejected``."""
+    fault = F.col("strict_fault")
+    recovered = decode_exports(files, lenient=True).where(F.isnull("reason") & fault.isNotNull())
+    return recovered.select(*RECORD_COLUMNS, (fault == "rejected").alias("was_rejected"))
+
+
 def rejects(decoded: DataFrame) -> DataFrame:
     """The unreadable files and bad records, with their reasons and ``raw`` bytes."""
     return decoded.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS, "raw")

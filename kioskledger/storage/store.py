@@ -58,12 +58,13 @@ class Snapshot:
     """The output as one commit left it.
 
     Attributes:
+        root: The output folder.
         version: Number of the commit, from 1; 0 for a folder without any.
         notes: Small facts that the job recorded with its tables, such as its progress.
     """
 
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
-        self.spark = spark
+        self.spark, self.root = spark, root
         self._commits = Folder(spark, f"{root}/commits")
         self._data = f"{self._commits.uri.removesuffix('/commits')}/versions"
         self.version = _latest_version(self._commits) if version is None else version

@@ -178,6 +178,44 @@ def _export_files(rng):
     ]
 
 
+def _later_files(rng, log):
+    usual = list(SHEET_HEADERS)
+    again = _sheet([*log[:80], *log[:5]], usual)
+    times = ["1/7/2024 9:05", "25/01/2024 09:05:00", "2024/1/7", "2024-01-07T09:05", "2/30/2024"]
+    times += ["2024-01-07 09:05:00", " 2024-01-07", "13/13/2024", "1/7/2024 24:00", "1/7/0000", ""]
+    retimed = _sheet([{**log_row(*HALL), "issued_at": time} for time in times], usual)
+    _, _, retimed_records = retimed.partition("\n")
+    headers = list(SHEET_HEADERS.values())
+    shifted = ["no.", headers[2], "code", headers[2], *headers[4:]]
+    contents = [
+        ("export -1.xls", again),
+        ("export -1.xls", HEADER),
+        ("export -1.xls", HEADER + '\n1,"cut off'),
+        ("export 6.xls", _sheet([_random_print(rng, DAYS, MACHINES) for _ in range(30)], usual)),
+        ("_again.xls", again),
+        ("old/again.xls", again),
+        ("retimed.xls", retimed),
+        ("english.xls", f"{','.join(usual)}\n{retimed_records}"),
+        ("shifted.xls", f"{','.join(shifted)}\n1,7,8,9,D1,,2024-01-07 09:05:00,,,\nx,7,,,,,,,,"),
+    ]
+    return [export_file(index, content, path) for index, (path, content) in enumerate(contents)]
+
+
+def _payments(rng):
+    months = [date(2023, 12, 1), date(2024, 1, 1), date(2024, 1, 31), date(2024, 2, 1), None]
+    machines = [*MACHINES, (None, HALL[1]), (HALL[0], None), (None, None)]
+    return [
+        {
+            "payment_id": payment_id,
+            "month": rng.choice(months),
+            **dict(zip(("machine_code", "location"), rng.choice(machines))),
+            "amount": rng.choice([Decimal(400), Decimal(-400), Decimal("9000.01"), None]),
+            "paid_at": rng.choice([*DAYS[-3:], None]),
+        }
+        for payment_id in range(150)
+    ]
+
+
 def _registry_files():
     def body(**sites):
         return json.dumps({FORMS_CATEGORY: sites})
@@ -204,9 +242,12 @@ def _registry_files():
 
 def awkward_tables(seed=7):
     rng = random.Random(seed)
+    log = _print_log(rng)
     return {
-        "print_log": _print_log(rng),
+        "print_log": log,
         "export_files": _export_files(rng),
+        "later_files": _later_files(rng, log),
+        "payments": _payments(rng),
         "machine_registry": REGISTRY,
         "registry_files": _registry_files(),
         "rate_card": RATES,

@@ -8,8 +8,8 @@ from pathlib import Path
 
 import pytest
 
-from kioskledger.jobs.findings import InputError
 from kioskledger.jobs.from_files import Options, run_report, run_statements
+from kioskledger.jobs.gate import InputError
 from kioskledger.jobs.ingest import load_exports, publish_clean_prints
 from kioskledger.jobs.month_close import close_months, closed_months
 from kioskledger.jobs.reconcile import reconcile_ledgers
@@ -165,7 +165,7 @@ def test_bad_input_is_reported_and_stops_a_strict_run(spark, inbox, registry, ou
     }
     assert all(kind in caplog.text for kind in found)
 
-    with pytest.raises(InputError, match="missing_column.*skipped_document.*unreadable_export"):
+    with pytest.raises(InputError, match="bad_registry.*missing_column.*unreadable_export"):
         run_report(spark, str(inbox), registry, output, Options(strict=True))
     assert Snapshot(spark, output).version == published.version
 

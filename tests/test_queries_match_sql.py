@@ -41,6 +41,10 @@ STATED = [
     (exports.ingest_exports, exports_sql.GOOD_RECORDS),
     (exports.export_rejects, exports_sql.EXPORT_REJECTS),
     (exports.ledger_refresh, exports_sql.LEDGER_CHANGES),
+    (exports.ledger_corrections, exports_sql.LEDGER_CORRECTIONS),
+    (exports.inbox_already_loaded, exports_sql.ALREADY_LOADED),
+    (exports.recover_exports, exports_sql.RECOVERED_RECORDS),
+    (exports.settlement_gate, exports_sql.INPUT_FAULTS),
     (exports.wide_report_from_files, exports_sql.WIDE_LEDGER_OF_INBOX),
     (exports.statements_from_files, exports_sql.STATEMENTS_OF_INBOX),
     (registry.read_registry, registry_sql.CURRENT_REGISTRY),
@@ -67,6 +71,7 @@ STATED = [
     (costs.terms_comparison, costs_sql.TERMS_COMPARISON),
     (controls.ledger_reconciliation, controls_sql.LEDGER_RECONCILIATION),
     (controls.late_print_restatement, controls_sql.LATE_PRINT_RESTATEMENT),
+    (controls.payment_reconciliation, controls_sql.PAYMENT_BALANCES),
     (controls.close_delay_curve, controls_sql.CLOSE_DELAY_CURVE),
     (controls.misspelling_restatement, controls_sql.MISSPELLING_RESTATEMENT),
     (controls.duplicate_overpayment, controls_sql.DUPLICATE_OVERPAYMENT),
