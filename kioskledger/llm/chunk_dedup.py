@@ -2,7 +2,8 @@
 
 A gear hash rolls over each text, and the text is cut wherever the hash is lower than anywhere else
 nearby. A cut depends only on the few bytes around it, so a passage falls into the same chunks
-wherever it stands, and an insertion disturbs only the chunks next to it.
+wherever it stands, and an insertion disturbs only the chunks next to it. Every run of white space is
+read as one space, so a passage is also found where its lines are broken differently.
 """
 
 import numpy as np
@@ -29,6 +30,7 @@ from kioskledger.operators.joins import broadcast_if_small, lookup_by
 GEAR_BITS = 16
 GEAR = combine(np.uint64(0), np.arange(256)).astype(np.uint16)
 _NO_CUT = np.uint16(2**GEAR_BITS - 1)
+_SPACE = np.uint8(0x20)
 _CHUNKS = "array<struct<digest: bigint, start: int, end: int>>"
 
 
@@ -79,10 +81,14 @@ def cut_chunks(texts: pa.Array, radius: int) -> pa.ListArray:
     without spaces have. It is made if the hash there is below that of all others within ``radius``.
     """
     margin = "\0" * (GEAR_BITS + radius)
-    data, bounds = bytes_of(pc.binary_join_element_wise(margin, texts.cast(pa.string()), ""))
+    raw, raw_bounds = bytes_of(pc.binary_join_element_wise(margin, texts.cast(pa.string()), ""))
+    data, skipped = _single_spaced(raw)
+    bounds = raw_bounds - np.searchsorted(skipped, raw_bounds)
     firsts = bounds[:-1] + len(margin)
 
-    allowed = is_white_space(data[:-1]) | (data[1:] >= 0xE0)
+    allowed = (data[:-1] == _SPACE) | (data[1:] >= 0xE0)
+    # The batch's last text has no candidate at its very end, so the others must not have one.
+    allowed[bounds[1:-1] - 1] = False
     hashes = np.where(allowed, gear_hashes(data)[:-1], _NO_CUT)
     edges = _sorted_set(_local_minima(hashes, radius) + 1, firsts, bounds)
     edges = _with_forced_cuts(edges, np.flatnonzero(allowed) + 1, every=4 * radius)
@@ -90,9 +96,13 @@ def cut_chunks(texts: pa.Array, radius: int) -> pa.ListArray:
     in_text = edges[:-1] >= firsts[owners]
     owners, digests = owners[in_text], hashes_of(binaries_of(data, edges))[in_text]
 
-    continuations = np.flatnonzero(data & 0xC0 == 0x80)
-    positions = edges - np.searchsorted(continuations, edges)
-    origins = (firsts - np.searchsorted(continuations, firsts))[owners]
+    continuations, gaps = np.flatnonzero(data & 0xC0 == 0x80), skipped - np.arange(len(skipped))
+
+    def characters_before(places: np.ndarray) -> np.ndarray:
+        restored = np.searchsorted(gaps, places, side="right")
+        return places + restored - np.searchsorted(continuations, places)
+
+    positions, origins = characters_before(edges), characters_before(firsts)[owners]
     fields = {
         "digest": digests.view(np.int64),
         "start": (positions[:-1][in_text] - origins).astype(np.int32),
@@ -111,6 +121,13 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _single_spaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes with one space for each run of white space, and the places of those left out."""
+    white = is_white_space(data)
+    skipped = np.flatnonzero(white[1:] & white[:-1]) + 1
+    return np.delete(np.where(white, _SPACE, data), skipped), skipped
+
+
 def _local_minima(values: np.ndarray, radius: int) -> np.ndarray:
     lowest, covered = np.pad(values, radius, constant_values=_NO_CUT), 1
     while covered < radius:

@@ -1,3 +1,6 @@
+from itertools import cycle
+from operator import add
+
 import numpy as np
 import pyarrow as pa
 
@@ -41,6 +44,18 @@ def test_an_insertion_disturbs_only_the_chunks_beside_it():
         assert len(before) > 100 and len(set(before) - set(after)) <= 3
 
 
+def test_line_breaks_and_spacing_change_neither_cuts_nor_digests():
+    words = f"{prose(3, 200)} çà €uro {prose(4, 200)}".split()
+    spaces = cycle([" ", "\n", "  ", "\r\n\t", " ", "\n\n"])
+    texts = ["".join(f"{word} " for word in words), "".join(map(add, words, spaces))]
+    plain, wrapped = cut_chunks(pa.array(texts), RADIUS).to_pylist()
+    assert [chunk["digest"] for chunk in plain] == [chunk["digest"] for chunk in wrapped]
+
+    plain, wrapped = chunks_of(*texts)
+    assert "".join(wrapped) == texts[1]
+    assert list(map(str.split, plain)) == list(map(str.split, wrapped))
+
+
 def test_periodic_text_is_cut_into_bounded_chunks_that_recur():
     short, long = chunks_of("the " * 60, f"{prose(2)} {'the ' * 500}")
     assert max(map(len, long)) <= 8 * RADIUS and short[1] in long
