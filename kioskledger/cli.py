@@ -10,10 +10,18 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from kioskledger.analysis.reloads import already_loaded
-from kioskledger.jobs import from_files, ingest, models, month_close, reconcile, refresh, registry
-from kioskledger.jobs.corrections import correct_ledger, open_ledger
-from kioskledger.jobs.payments import reconcile_payments
-from kioskledger.jobs.recovery import recover_exports
+from kioskledger.jobs import (
+    corrections,
+    from_files,
+    ingest,
+    models,
+    month_close,
+    payments,
+    reconcile,
+    recovery,
+    refresh,
+    registry,
+)
 from kioskledger.jobs.settlement import publish_ledger
 from kioskledger.operators.counts import tally_prints
 from kioskledger.plans.catalog import QUERIES
@@ -170,8 +178,8 @@ def _correct(run: _Run) -> None:
     files, contract, output = run.exports(), run.contract(), run.args.output
     if not Snapshot(run.spark, output).version:
         tally = tally_prints(run.table("print_log"), contract.terms)
-        open_ledger(tally, files.limit(0), contract, output)
-    correct_ledger(files, contract, output, run.args.lenient)
+        corrections.open_ledger(tally, files.limit(0), contract, output)
+    corrections.correct_ledger(files, contract, output, run.args.lenient)
 
 
 @_command("inbox", "tables", "terms")
@@ -198,8 +206,8 @@ def _reconcile(run: _Run) -> None:
 @_command("tables", "terms")
 def _payments(run: _Run) -> None:
     """Hold the payments against the closed months, and report what is due and overpaid."""
-    payments, log = run.table("payments"), run.table("print_log")
-    reconcile_payments(payments, log, run.contract(), run.args.output)
+    transfers, log = run.table("payments"), run.table("print_log")
+    payments.reconcile_payments(transfers, log, run.contract(), run.args.output)
 
 
 @_command("inbox")
@@ -211,7 +219,7 @@ def _ingest(run: _Run) -> None:
 @_command("inbox")
 def _recover(run: _Run) -> None:
     """Merge the records with other headers or time formats into the ingested table."""
-    recover_exports(run.exports(), run.args.output)
+    recovery.recover_exports(run.exports(), run.args.output)
 
 
 @_command("tables", "terms")

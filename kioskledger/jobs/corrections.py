@@ -14,6 +14,7 @@ from kioskledger.jobs.ingest import count_exports
 from kioskledger.jobs.loaded_files import FILE_KEY, Claim
 from kioskledger.jobs.refresh import list_changes
 from kioskledger.jobs.settlement import stored_layout
+from kioskledger.operators.increments import as_insertions
 from kioskledger.operators.joins import broadcast_if_small
 from kioskledger.operators.ledger import settle
 from kioskledger.operators.postings import (
@@ -101,6 +102,9 @@ def _post(draft: Draft, counts: DataFrame, standing: DataFrame, contract: Contra
     journal = draft.read("postings")
     taken_back = reversals(journal.join(standing, "path", "left_semi"))
     posted = draft.append("postings", postings_of(counts, contract).unionByName(taken_back))
+    if posted.isEmpty():
+        return as_insertions(draft.read("ledger", partitions=[]))
+
     stored_period, period, touched = side_by_side(
         draft.spark,
         lambda: tuple(posted_period(journal).first()),

@@ -22,6 +22,8 @@ COMMANDS = {
     "restate": ("tables", "jobs.refresh.restate_ledger"),
     "reconcile": ("tables", "jobs.reconcile.reconcile_ledgers"),
     "ingest --workbooks --lenient": ("inbox", "jobs.ingest.load_exports"),
+    "recover": ("inbox", "jobs.recovery.recover_exports"),
+    "payments": ("tables", "jobs.payments.reconcile_payments"),
     "clean": ("tables", "jobs.ingest.publish_clean_prints"),
     "draft-registry": ("tables", "jobs.registry.publish_registry_draft"),
     "merge-registry": ("tables registry", "jobs.registry.merge_registry"),
@@ -49,6 +51,7 @@ PARAMETERS = {
     "registry": "machine_registry",
     "initial": "machine_registry",
     "rates": "rate_card",
+    "payments": "payments",
 }
 
 
@@ -86,7 +89,11 @@ def test_a_command_hands_its_job_the_right_tables(run, output, command):
 
 @pytest.mark.parametrize(
     "command, reads, listed",
-    [("report", "inbox registry", "report"), ("query registry_audit", "tables", "registry_audit")],
+    [
+        ("report", "inbox registry", "report"),
+        ("query registry_audit", "tables", "registry_audit"),
+        ("already-loaded", "inbox tables", "already_loaded"),
+    ],
 )
 def test_a_command_lists_its_outputs(run, output, capsys, command, reads, listed):
     run(command, reads)
