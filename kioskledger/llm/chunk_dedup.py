@@ -2,8 +2,8 @@
 
 A gear hash rolls over each text, and the text is cut wherever the hash is lower than anywhere else
 nearby. A cut depends only on the few bytes around it, so a passage falls into the same chunks
-wherever it stands, and an insertion disturbs only the chunks next to it. Every run of white space is
-read as one space, so a passage is also found where its lines are broken differently.
+wherever it stands, and an insertion disturbs only the chunks next to it. Every run of white
+space is read as one space, so a passage is also found where its lines are broken differently.
 """
 
 import numpy as np
