@@ -1,10 +1,13 @@
 """The corpus operators with production settings, over a folder of Parquet tables.
 
-The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``) and
-``labels`` (``doc_id``, ``quality``, ``toxic``).
+The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``), ``labels``
+(``doc_id``, ``quality``, ``toxic``) and ``embeddings`` (``vec_id``, ``embedding``, ``label``).
+Tokenizers are looked for in ``tokenizer_dir``, by default in ``$TOKENIZER_DIR``.
 """
 
 import os
+from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,9 @@ from kioskledger.llm.line_frequency import with_frequent_lines_removed
 from kioskledger.llm.mixing import cyclic_weights, with_mix
 from kioskledger.llm.near_duplicates import duplicate_classes
 from kioskledger.llm.packing import cut_pieces, token_stream
+from kioskledger.llm.pii import fit_pii_model, with_personal_data
+from kioskledger.llm.pii_examples import planted_examples
+from kioskledger.llm.pii_patterns import PATTERN_KINDS
 from kioskledger.llm.quality import fit_quality_model, with_quality
 from kioskledger.llm.secret_scan import GENERIC_RULES, with_secrets
 from kioskledger.llm.text_statistics import (
@@ -24,12 +30,23 @@ from kioskledger.llm.text_statistics import (
     too_short_or_repetitive,
     with_text_statistics,
 )
+from kioskledger.llm.token_alignment import (
+    SHAPE,
+    SUPPORT,
+    count_links,
+    tokenize_twice,
+    with_alignment,
+)
 from kioskledger.llm.tokenizing import Encoder
 from kioskledger.llm.toxicity import fit_toxicity_model, with_toxicity
+from kioskledger.llm.vector_codes import encode_vectors, fit_quantiser, with_group_error
+from kioskledger.llm.vocabularies import ByteLevelVocabulary, PieceVocabulary
 
 DECISION_THRESHOLD = 0.3
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_TOKENIZER_FILE = "piece_bpe_32k.model"
 END_ID = 1
 SEQUENCE_LENGTH = 2048
 
@@ -86,31 +103,42 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, the generic ones counted and digested."""
-
+def _span_report(docs: DataFrame, spans: str, base_kinds: Sequence[str]) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
-        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+        return F.filter(spans, lambda span: span["kind"].isin(*kinds))
 
-    def listed(secrets: Column) -> Column:
-        each = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    def listed(some: Column) -> Column:
+        each = F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(each, ",")
 
-    generic = [rule.kind for rule in GENERIC_RULES]
-    return with_secrets(read_documents(spark, folder)).select(
+    return docs.select(
         "doc_id",
-        *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in generic],
-        F.sha2(listed(of_kinds(*generic)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
+        *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds],
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col(spans)).alias("spans"),
     )
 
 
-def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Some documents cut into training sequences: each piece's place, checksum and ``ids``.
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, the generic ones counted and digested."""
+    generic = [rule.kind for rule in GENERIC_RULES]
+    return _span_report(with_secrets(read_documents(spark, folder)), "secrets", generic)
+
 
-    The tokenizer is looked for in ``tokenizer_dir``, by default in ``$TOKENIZER_DIR``.
-    """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, the patterns' counted and digested."""
+    docs = read_documents(spark, folder)
+    found = with_personal_data(docs, fit_pii_model(planted_examples(docs)))
+    return _span_report(found, "personal_data", PATTERN_KINDS)
+
+
+def _tokenizer_path(name: str, tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Some documents cut into training sequences: each piece's place, checksum and ``ids``."""
+    path = _tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
     stream = token_stream(docs, Encoder.from_file(path, by_word=True), END_ID)
     return cut_pieces(stream, SEQUENCE_LENGTH).select(
         "doc_id",
@@ -160,3 +188,31 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def tokenizer_alignment(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's byte-level tokens and pieces line up, and how usual their pairs are."""
+    tokens = tokenize_twice(
+        read_documents(spark, folder).select("doc_id", "text"),
+        ByteLevelVocabulary.from_file(_tokenizer_path(BYTE_TOKENIZER_FILE, tokenizer_dir), True),
+        PieceVocabulary.from_file(_tokenizer_path(PIECE_TOKENIZER_FILE, tokenizer_dir), True),
+    )
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return with_alignment(tokens, count_links(tokens)).select("doc_id", *SHAPE, *SUPPORT, digest)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable embedding's code of eight bytes, with its error and that of its whole label."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    quantiser = fit_quantiser(vectors)
+    encoded = encode_vectors(vectors, quantiser).select("vec_id", "label", "code", "error")
+    components = ",".join(map(str, quantiser.entries.ravel()))
+    return with_group_error(encoded, "label", "label_error").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )

@@ -120,6 +120,12 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def with_fields(df: DataFrame, struct: Column, fields: Iterable[str]) -> DataFrame:
+    """Add some fields of a struct as columns, with the struct computed once."""
+    name = unused_name(df, "fields")
+    return df.withColumn(name, struct).withColumns({f: F.col(name)[f] for f in fields}).drop(name)
+
+
 def with_lookup(
     docs: DataFrame,
     key: Column,

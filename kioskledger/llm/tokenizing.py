@@ -49,7 +49,7 @@ class Encoder:
         return binaries_of(ids, bounds[offsets_of(words.counts)])
 
 
-class _Remembering:
+class Remembering:
     """Encodes only those of some distinct strings that it has not met. Once full, it forgets."""
 
     def __init__(self, encode: Callable[[pa.Array], pa.Array]):
@@ -83,9 +83,9 @@ class _Remembering:
 
 
 @lru_cache(maxsize=1)
-def _word_encoder(definition: str) -> _Remembering:
+def _word_encoder(definition: str) -> Remembering:
     """Lasts as long as the worker. Many new words are known ones with a capital or a mark added."""
-    encode_parts = _Remembering(partial(_encode, definition))
+    encode_parts = Remembering(partial(_encode, definition))
 
     def from_parts(words: pa.Array) -> pa.Array:
         letters, marks = pc.extract_regex(words, _LETTERS_THEN_MARKS).flatten()
@@ -93,7 +93,7 @@ def _word_encoder(definition: str) -> _Remembering:
         ids = [encode_parts(p.dictionary).take(p.indices) for p in map(pc.dictionary_encode, parts)]
         return pc.binary_join_element_wise(*ids, b"")
 
-    return _Remembering(from_parts)
+    return Remembering(from_parts)
 
 
 @lru_cache(maxsize=1)
