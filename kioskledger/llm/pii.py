@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from kioskledger.llm.arrays import one_row
 from kioskledger.llm.columns import merge_spans, replace_spans, seeded_draw
 from kioskledger.llm.pii_examples import ARROW_SPANS, SPANS
-from kioskledger.llm.pii_features import EDGE_KINDS, Span, Tokens, feature_counts
+from kioskledger.llm.pii_features import EDGE_KINDS, Span, Tokens, feature_count
 from kioskledger.llm.pii_patterns import PATTERN_KINDS
 from kioskledger.llm.runtime import map_batches, of_texts, stored, valid_text
 from kioskledger.llm.skip_chain import Weights, gradient, propagate
@@ -36,16 +36,14 @@ _BYTES_AT_ONCE = 2**17
 class Training:
     """In each of ``rounds``, ``shards`` tasks run AdaGrad over their share, and are averaged.
 
-    ``lexicon_words`` is how many of the examples' commonest words get weights of their own. Any one
-    word is rare beside the other features, so those weights learn at the higher ``word_rate``.
+    ``lexicon_words`` is how many of the examples' commonest words get weights of their own.
     """
 
     shards: int = 4
     rounds: int = 4
     texts_per_step: int = 8
     rate: float = 0.6
-    word_rate: float = 2.0
-    lexicon_words: int = 500
+    lexicon_words: int = 2_000
 
 
 @dataclass(frozen=True)
@@ -92,8 +90,7 @@ def fit_pii_model(examples: DataFrame, settings: Training = Training()) -> PiiMo
     )
     dealt = stored(marked.withColumn("shard", (F.col("draw") % settings.shards).cast("int")))
     words = _commonest_words(dealt, settings.lexicon_words)
-    _, features = feature_counts(pd.Index(words))
-    weights = Weights.zeros(features, EDGE_KINDS, len(KINDS) + 1)
+    weights = Weights.zeros(feature_count(pd.Index(words)), EDGE_KINDS, len(KINDS) + 1)
 
     state = np.stack([weights.table, np.ones_like(weights.table)])
     for _ in range(settings.rounds if len(words) else 0):
@@ -117,8 +114,6 @@ def _averaged_round(
     dealt: DataFrame, words: np.ndarray, start: np.ndarray, settings: Training
 ) -> np.ndarray:
     """``start`` stacks the weights and the sums of their squared slopes so far."""
-    of_words, _ = feature_counts(pd.Index(words))
-    rates = np.where(np.arange(start.shape[1]) < of_words, settings.word_rate, settings.rate)
 
     def descend(shard: pa.Table) -> pa.Table:
         state, lexicon = start.copy(), pd.Index(words)
@@ -132,7 +127,7 @@ def _averaged_round(
             graph = tokens.graph(lexicon)
             slope = gradient(graph, tokens.labels(spans, KINDS), weights, propagate(graph, weights))
             state[1] += slope**2
-            state[0] += rates[:, None].astype(np.float32) * slope / np.sqrt(state[1])
+            state[0] += settings.rate * slope / np.sqrt(state[1])
         return one_row(shard=shard["shard"][0], state=pa.scalar(state.ravel()))
 
     by_shard = dealt.repartitionById(settings.shards, "shard").groupBy("shard")

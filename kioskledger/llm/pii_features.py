@@ -168,10 +168,9 @@ class Tokens:
         return [(mentions[:-1][on], mentions[1:][on]) for on in (linked & same, linked & ~same)]
 
 
-def feature_counts(lexicon: pd.Index) -> tuple[int, int]:
-    """How many features :meth:`Tokens.graph` has for words, which come first, and in all."""
-    offsets = _template_offsets(lexicon)
-    return offsets[2 * WINDOW + 1], offsets[-1]
+def feature_count(lexicon: pd.Index) -> int:
+    """How many features :meth:`Tokens.graph` can give."""
+    return int(_template_offsets(lexicon)[-1])
 
 
 def _template_offsets(lexicon: pd.Index) -> np.ndarray:
