@@ -1,18 +1,20 @@
-"""Two interpolated Kneser-Ney models, one per class, that back off to counts they share.
+"""Two interpolated Kneser-Ney models, one per class, that are smoothed by the counts they share.
 
-    P(token | context) = own(context, token) + rest(context) * P(token | shorter context)
+    P(token | context) = (kept + spared * P(token | shorter context)) / total
 
-``own`` is the n-gram's count less the discount, over its context's total, and ``rest`` is what the
-context's n-grams leave of 1. The longest n-grams count the documents that hold them, and shorter
-ones the distinct tokens seen before them. Below single tokens lie the pooled continuation counts.
+An n-gram ``kept`` its count less the discount, and its context's n-grams together ``spared`` their
+discounts for the shorter context. The longest n-grams count the documents that hold them, and
+shorter ones the distinct tokens seen before them.
 
-Most n-grams are too rare to say anything about a class, and their noise would drown the few that
-do. So an n-gram has an ``own`` share only if its documents split between the classes unlike chance;
-otherwise its whole count goes to ``rest``, and both models fall back on what they share.
+A rare n-gram falls into one class mostly by chance, and that noise would drown the few that matter.
+So each n-gram's count and discount are a blend of its class's own and of both classes' pooled ones.
+The weight of its own is the probability that it depends on the class at all, given its documents.
+Every n-gram is kept, and every occurrence in one class moves that class's model towards it.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -25,43 +27,55 @@ from kioskledger.llm.ngrams import from_lists, keys_of, to_lists, windows_of
 from kioskledger.llm.runtime import map_batches, stored, valid_text
 
 Tokenize = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-_COUNTS = ["count_0", "count_1"]
-_TOTALS = ["total_0", "total_1"]
+_COUNTS, _KEPT, _SPARED, _TOTALS = (
+    [f"{name}_0", f"{name}_1"] for name in ("count", "kept", "spared", "total")
+)
 
 
 @dataclass(frozen=True)
 class Smoothing:
-    """``min_evidence`` is a G statistic: 15.14 is one chance in 10,000, and 0 keeps every n-gram.
+    """``prior`` is the share of n-grams that are expected to depend on the class.
 
-    ``order`` is at least 2. ``max_entries`` bounds both the n-grams with a share of their own and
-    the shared tokens, and with them all that is collected and sent to the workers.
+    At 1 each class has a textbook model of its own, and at 0 both have that of all texts together.
+    ``order`` is at least 2.
     """
 
-    order: int = 3
+    order: int = 2
     discount: float = 0.75
-    min_evidence: float = 15.14
-    max_entries: int = 1_000_000
+    prior: float = 0.001
+
+
+@dataclass(frozen=True)
+class Table:
+    """A row of ``values`` for each of some n-grams' ``keys``, and a last one of zeros."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.keys)
+
+    def __getitem__(self, grams: np.ndarray) -> np.ndarray:
+        return self.values.take(self._index.get_indexer(keys_of(grams)), axis=0)
 
 
 @dataclass(frozen=True)
 class ClassModels:
-    """``own`` and ``rest`` have a column per class; all three tables are indexed by n-gram keys."""
+    """``grams`` has what each class kept, and ``contexts`` what each spared and then its total."""
 
     order: int
-    own: pd.DataFrame
-    rest: pd.DataFrame
-    shared: pd.Series
-    unseen: float
+    vocabulary: int
+    grams: Table
+    contexts: Table
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """For each n-gram of full order, the probability of its last token in either class."""
-        known = self.shared.index.get_indexer(keys_of(windows[-1:]))
-        result = np.append(self.shared, self.unseen)[known, None].repeat(2, axis=1)
+        result = np.full((windows.shape[1], 2), 1 / (self.vocabulary + 1))
         for length in range(1, self.order + 1):
-            rows, rest = _matches(self.rest, windows[-length:-1])
-            result[rows] *= rest
-            rows, own = _matches(self.own, windows[-length:])
-            result[rows] += own
+            spared, total = np.split(self.contexts[windows[-length:-1]], 2, axis=1)
+            kept = self.grams[windows[-length:]]
+            np.divide(kept + spared * result, total, out=result, where=total > 0)
         return result
 
     def mean_log_ratios(self, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -70,42 +84,38 @@ class ClassModels:
         return np.bincount(owners_of(counts + 1), np.log(under_1 / under_0)) / (counts + 1)
 
 
-def _matches(table: pd.DataFrame, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    places = table.index.get_indexer(keys_of(grams))
-    rows = np.flatnonzero(places >= 0)
-    return rows, table.to_numpy()[places[rows]]
-
-
 def fit_class_models(
     sample: DataFrame, tokenize: Tokenize, settings: Smoothing = Smoothing()
 ) -> ClassModels:
-    """Count the n-grams of texts with a ``label`` of 0 or 1.
+    """Count the n-grams of a bounded sample of texts with a ``label`` of 0 or 1.
 
     ``tokenize`` turns a batch of texts into their tokens, end to end, and the number in each text.
+    The models go to the driver and to every worker, at 16 bytes for each distinct n-gram.
     """
     order, length = settings.order, F.size("gram")
+    sizes = dict(sample.groupBy("label").count().collect())
+    shares = {label: size / sum(sizes.values()) for label, size in sizes.items()}
     seen = stored(_document_counts(sample, tokenize, order))
-    continuations = (
+    seen = seen.withColumn("evidence", _evidence(shares))
+
+    longest = seen.where(length == order).withColumn("pooled", F.col("count_0") + F.col("count_1"))
+    shorter = (
         seen.where(length > 1)
         .groupBy(F.slice("gram", 2, order).alias("gram"))
         .agg(*[F.count_if(F.col(n) > 0).alias(n) for n in _COUNTS], F.count("*").alias("pooled"))
+        .join(seen.where(length < order).select("gram", "evidence"), "gram")
     )
-    counts = seen.where(length == order).unionByName(continuations.drop("pooled"))
-    counts = counts.withColumn("context", F.slice("gram", 1, length - 1))
-
-    evidence = _g_statistic(dict(sample.groupBy("label").count().collect()))
-    ranked = seen.where(evidence >= settings.min_evidence).orderBy(evidence.desc(), "gram")
-    telling = F.broadcast(stored(ranked.limit(settings.max_entries).select("gram")))
-    contexts = telling.select(F.slice("gram", 1, length - 1).alias("context"))
-    totals = (
-        counts.join(contexts, "context", "left_semi")
-        .groupBy("context")
-        .agg(*[F.sum(count).alias(total) for count, total in zip(_COUNTS, _TOTALS)])
+    last = F.element_at("gram", -1).alias("token")
+    tokens = seen.where(length == 1).select(last, F.col("evidence").alias("token_evidence"))
+    counts = longest.unionByName(shorter).select("*", last).join(tokens, "token")
+    blended = stored(counts.select("gram", *_blends(shares, settings)))
+
+    contexts = blended.groupBy(F.slice("gram", 1, length - 1).alias("gram")).agg(
+        *[F.sum(spared).alias(spared) for spared in _SPARED],
+        *[F.sum(F.col(k) + F.col(s)).alias(total) for k, s, total in zip(_KEPT, _SPARED, _TOTALS)],
     )
-    entries = counts.join(telling, "gram").join(totals, "context")
-    tokens = continuations.where(length == 1).join(telling, "gram", "left_anti")
-    commonest = tokens.orderBy(F.desc("pooled"), "gram").limit(settings.max_entries)
-    return _estimate(stored(entries).toArrow(), commonest.toArrow(), settings)
+    tables = (_table(rows, order) for rows in (blended.select("gram", *_KEPT), contexts))
+    return ClassModels(order, tokens.count(), *tables)
 
 
 def _document_counts(sample: DataFrame, tokenize: Tokenize, order: int) -> DataFrame:
@@ -128,25 +138,43 @@ def _document_counts(sample: DataFrame, tokenize: Tokenize, order: int) -> DataF
     return partial.groupBy("gram").agg(*[F.sum(name).alias(name) for name in _COUNTS])
 
 
-def _g_statistic(class_sizes: dict[int, int]) -> Column:
-    """How far an n-gram's documents are from splitting as all documents do."""
-    holders, documents = F.col("count_0") + F.col("count_1"), sum(class_sizes.values())
-    statistic = F.lit(0.0)
-    for label, size in class_sizes.items():
+def _evidence(shares: dict[int, float]) -> Column:
+    """The log-likelihood ratio against an n-gram's documents splitting as all documents do."""
+    holders, ratio = F.col("count_0") + F.col("count_1"), F.lit(0.0)
+    for label, share in sorted(shares.items()):
         found = F.col(_COUNTS[label])
-        surprise = 2 * found * F.log(found / (holders * (size / documents)))
-        statistic += F.coalesce(surprise, F.lit(0.0))
-    return F.abs(statistic)
-
-
-def _estimate(entries: pa.Table, tokens: pa.Table, settings: Smoothing) -> ClassModels:
-    grams = from_lists(entries["gram"], settings.order)
-    counts, totals = (np.column_stack(entries.select(n).columns) for n in (_COUNTS, _TOTALS))
-    shares = np.maximum(counts - settings.discount, 0) / np.maximum(totals, 1)
-    own = pd.DataFrame(shares, [keys_of(grams), keys_of(grams[:-1])]).sort_index()
-
-    # One count is set aside for all tokens that have no shared count.
-    pooled = pd.Series(tokens["pooled"].to_numpy(), keys_of(from_lists(tokens["gram"], 1)))
-    unseen = 1 / (pooled.sum() + 1)
-    rest = 1 - own.groupby(level=1).sum()
-    return ClassModels(settings.order, own.droplevel(1), rest, pooled * unseen, unseen)
+        ratio += F.coalesce(found * F.log(found / (holders * share)), F.lit(0.0))
+    return ratio
+
+
+def _blends(shares: dict[int, float], settings: Smoothing) -> Iterator[Column]:
+    """What an n-gram keeps and spares in each class, scaled as if that class had all documents.
+
+    An n-gram depends on the class at least as surely as its last token does. The values are rounded
+    up to a fixed point, so that their sums are the same in any order.
+    """
+    odds = settings.prior * F.exp(F.least(F.greatest("evidence", "token_evidence"), F.lit(100.0)))
+    own_weight, discount = odds / (odds + (1 - settings.prior)), settings.discount
+
+    def blend(own: Column, pooled: Column | float, label: int) -> Column:
+        value = own_weight * own / shares.get(label, 1.0) + (1 - own_weight) * pooled
+        return F.ceil(value * 2**24) / 2**24
+
+    for label, name in enumerate(_COUNTS):
+        spared = F.least(name, F.lit(discount))
+        yield blend(F.col(name) - spared, F.col("pooled") - discount, label).alias(_KEPT[label])
+        yield blend(spared, discount, label).alias(_SPARED[label])
+
+
+def _table(rows: DataFrame, order: int) -> Table:
+    _, *names = rows.columns
+
+    def keyed(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        keys = keys_of(from_lists(batch["gram"], order)).view(np.int64)
+        yield batch.set_column(0, "key", pa.array(keys))
+
+    compact = rows.select("gram", *[F.col(name).cast("float") for name in names])
+    schema = ", ".join(["key bigint", *[f"{name} float" for name in names]])
+    keys, *columns = map_batches(compact, keyed, schema).toArrow().columns
+    values = np.pad(np.column_stack(columns), [(0, 1), (0, 0)])
+    return Table(keys.to_numpy().view(np.uint64), values)

@@ -5,13 +5,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from kioskledger.llm.arrays import Words, combine, hashes_of, offsets_of, sigmoid
 from kioskledger.llm.columns import seeded_draw
 from kioskledger.llm.kneser_ney import ClassModels, Smoothing, fit_class_models
 from kioskledger.llm.labelled import labelled_sample, without_copies
 from kioskledger.llm.runtime import of_texts, stored
+from kioskledger.operators.partitioning import spread
 
 STEM_LENGTH = 4
 CALIBRATION_FOLDS = 4
@@ -33,15 +35,23 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, per_class: int = 3_000, settings: Smoothing = Smoothing()
+    docs: DataFrame,
+    labels: DataFrame,
+    per_class: int = 3_000,
+    class_bytes: int = 8 * 2**20,
+    settings: Smoothing = Smoothing(),
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label``; 1 is toxic), as in :func:`labelled_sample`.
 
-    At most ``per_class`` whole texts of each class are counted, and copies of a text only once. A
-    model flatters the texts that it has counted, so the log-odds are fitted on a quarter of them as
-    scored by a model of the rest. Without any toxic label, no text scores above 0.1.
+    The sample has at most ``per_class`` whole texts of each class, and at most ``class_bytes``,
+    which bounds the model. Copies of a text count once. A model flatters the texts that it has
+    counted, so the log-odds are fitted on a quarter of them as scored by a model of the rest.
+    Without any toxic label, no text scores above 0.1.
     """
-    sample = stored(without_copies(labelled_sample(docs, labels, per_class)))
+    drawn, size = without_copies(labelled_sample(docs, labels, per_class)), F.octet_length("text")
+    so_far = F.sum(size).over(Window.partitionBy("label").orderBy(seeded_draw(1, "text")))
+    fitting = drawn.where(size <= class_bytes).withColumn("fits", so_far <= class_bytes)
+    sample = stored(spread(fitting.where("fits"), "text"))
     set_aside = seeded_draw(0, "text") % CALIBRATION_FOLDS == 0
     trial = fit_class_models(sample.where(~set_aside), stems_and_endings, settings)
 

@@ -1,5 +1,7 @@
+import math
 import random
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +10,7 @@ import pytest
 from kioskledger.llm.additive_model import Boosting, fit_additive_model
 from kioskledger.llm.kneser_ney import Smoothing, fit_class_models
 from kioskledger.llm.labelled import labelled_sample
-from kioskledger.llm.ngrams import END, START, windows_of
+from kioskledger.llm.ngrams import START, windows_of
 from kioskledger.llm.quality import FEATURES, fit_quality_model, text_features, with_quality
 from kioskledger.llm.toxicity import fit_toxicity_model, stems_and_endings, with_toxicity
 from tests.llm.corpora import (
@@ -78,6 +80,35 @@ def test_single_features_learn_a_bent_effect_with_calibrated_probabilities():
     assert np.abs(model.probability(features) - truth).mean() < 0.03
 
 
+def test_boosted_tables_equal_stumps_found_by_trying_every_cut():
+    chance = np.random.default_rng(2)
+    features, weights = chance.normal(size=(300, 2)), chance.uniform(1, 3, 300)
+    labels = (chance.normal(size=300) < features[:, 0] - features[:, 1] ** 2).astype(int)
+    settings = Boosting(bins=16, pairs=0, cycles=5, tree_depth=1, learning_rate=0.5)
+    model = fit_additive_model(features, labels, weights, settings)
+
+    def stump(side):
+        predicted = 1 / (1 + np.exp(-log_odds))
+        slopes = np.bincount(side, weights * (labels - predicted))
+        steps = slopes / (np.bincount(side, weights * predicted * (1 - predicted)) + 1)
+        return steps @ slopes, steps[side]
+
+    log_odds = np.full(300, model.intercept)
+    for values, edges in [*zip(features.T, model.edges)] * settings.cycles:
+        _, step = max((stump((values > edge).astype(int)) for edge in edges), key=lambda s: s[0])
+        log_odds += settings.learning_rate * step
+    assert model.probability(features) == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+
+def test_scores_are_the_tables_added_up_one_text_at_a_time(spark):
+    docs = documents(spark, numbered(junk(n) if n % 5 == 0 else prose(n, n) for n in range(100)))
+    model = fit_quality_model(docs, labels_of(spark, [(n, int(n % 5 > 0)) for n in range(70)]))
+    for row in with_quality(docs, model).collect():
+        bins = list(map(bisect_left, model.edges, text_features(pa.array([row.text]))[0]))
+        cells = [t.table[tuple(bins[f] // t.coarseness for f in t.features)] for t in model.terms]
+        assert row.score == pytest.approx(1 / (1 + math.exp(-model.intercept - sum(cells))))
+
+
 def test_features_of_a_text_do_not_depend_on_its_batch():
     texts = ["", "go go go go\ngo go go go\n\nWAIT! 42% Done.", prose(0), "go", junk(2)]
     together = text_features(pa.array(texts))
@@ -96,49 +127,96 @@ def test_quality_is_told_on_held_out_texts_and_from_whole_texts(spark):
     assert {n for n, row in scores.items() if row["score"] < 0.3} == set(range(0, 401, 5))
 
 
-def plain_kneser_ney(windows, labels, label, discount=0.75):
-    """Textbook interpolated Kneser-Ney over the trigrams that each document of a class holds."""
-    own = [set(grams) for grams, given in zip(windows, labels) if given == label]
-    counts = {3: Counter(gram for grams in own for gram in grams)}
-    for length in (2, 1):
-        counts[length] = Counter(gram[1:] for gram in counts[length + 1])
+def grams_of(text, order):
+    return list(zip(*windows_of(*stems_and_endings(pa.array([text])), order).tolist()))
+
+
+def kneser_ney_counts(texts, order):
+    """The documents of the longest n-grams, and the distinct tokens before all shorter ones."""
+    counts = longer = Counter(gram for text in texts for gram in set(grams_of(text, order)))
+    for _ in range(order - 1):
+        longer = Counter(gram[1:] for gram in longer)
+        counts = counts + longer
+    return counts
+
+
+def interpolated(kept_and_spared, vocabulary):
+    by_context = defaultdict(dict)
+    for gram, values in kept_and_spared.items():
+        by_context[gram[:-1]][gram] = values
 
     def probability(gram):
         if not gram:
-            return 1.0
-        after = {g: count for g, count in counts[len(gram)].items() if g[:-1] == gram[:-1]}
-        if not after:
-            return probability(gram[1:])
-        spared = discount * len(after) * probability(gram[1:])
-        return (max(after.get(gram, 0) - discount, 0) + spared) / sum(after.values())
+            return 1 / (vocabulary + 1)
+        after = by_context[gram[:-1]] or {None: (0, 1)}
+        kept, spared = map(sum, zip(*after.values()))
+        return (after.get(gram, [0])[0] + spared * probability(gram[1:])) / (kept + spared)
 
     return probability
 
 
-def trigrams(text):
-    return list(zip(*windows_of(*stems_and_endings(pa.array([text])), 3).tolist()))
+def textbook_model(texts, order, vocabulary):
+    counts = kneser_ney_counts(texts, order)
+    return interpolated({gram: (count - 0.75, 0.75) for gram, count in counts.items()}, vocabulary)
+
 
+def blended_model(classes, label, settings, vocabulary):
+    lengths = range(1, settings.order + 1)
+    shares = [len(texts) / sum(map(len, classes)) for texts in classes]
+    holders = [
+        Counter(gram for text in texts for n in lengths for gram in set(grams_of(text, n)))
+        for texts in classes
+    ]
 
-def test_without_pooling_each_class_has_a_textbook_model(spark):
-    texts, labels = [prose(n, 30) for n in range(12)] + [""], [0, 0, 1] * 4 + [1]
-    sample = columns_frame(spark, text=texts, label=labels)
-    models = fit_class_models(sample, stems_and_endings, Smoothing(min_evidence=0))
-    grams = trigrams(f"{texts[2]} unheard {prose(99, 30)}")
+    def likelihood_ratio(gram):
+        found = [held[gram] for held in holders]
+        return math.prod((n / sum(found) / share) ** n for n, share in zip(found, shares))
+
+    own, blend = kneser_ney_counts(classes[label], settings.order), {}
+    for gram, pooled in kneser_ney_counts(sum(classes, []), settings.order).items():
+        odds = settings.prior / (1 - settings.prior) * max(map(likelihood_ratio, (gram, gram[-1:])))
+        of_class = np.array([own[gram] - 0.75, 0.75]) * (own[gram] > 0) / shares[label]
+        blend[gram] = (odds * of_class + [pooled - 0.75, 0.75]) / (odds + 1)
+    return interpolated(blend, vocabulary)
+
+
+def fitted(spark, classes, settings=Smoothing()):
+    labels = [label for label, texts in enumerate(classes) for _ in texts]
+    sample = columns_frame(spark, text=sum(classes, []), label=labels)
+    return fit_class_models(sample, stems_and_endings, settings)
+
+
+@pytest.mark.parametrize("prior", [0, 1])
+def test_the_extreme_priors_give_textbook_models_of_all_texts_or_of_one_class(spark, prior):
+    classes = [[prose(n, 30) for n in range(8)], ["", *[prose(n, 30) for n in range(8, 12)]]]
+    models = fitted(spark, classes, Smoothing(order=3, prior=prior))
+    grams = grams_of(f"{classes[1][1]} unheard {prose(99, 30)}", 3)
+    found = models.probabilities(np.array(grams, np.uint64).T)
+    for label, texts in enumerate(classes):
+        expected = textbook_model(texts if prior else sum(classes, []), 3, models.vocabulary)
+        assert found[:, label] == pytest.approx(list(map(expected, grams)), rel=1e-5)
+
+
+def test_the_default_models_keep_every_count_and_heed_a_rare_word(spark):
+    rare = [f"{prose(n)} {'wrogg ' * (n < 10)}{'snurk' * (n == 0)}" for n in range(100)]
+    classes = [[prose(n) for n in range(100, 200)], rare]
+    models, counts = fitted(spark, classes), kneser_ney_counts(sum(classes, []), 2)
+    assert len(models.grams.keys) == len(counts)
+
+    grams = grams_of(f"{rare[0]} unheard {prose(999)}", 2)
     found = models.probabilities(np.array(grams, np.uint64).T)
     for label in (0, 1):
-        expected = plain_kneser_ney(list(map(trigrams, texts)), labels, label)
-        assert found[:, label] == pytest.approx(list(map(expected, grams)))
-
-
-def test_pooled_models_add_up_to_one_in_every_context(spark):
-    texts = [insulting(n) if n % 4 == 0 else prose(n) for n in range(120)]
-    sample = columns_frame(spark, text=texts, label=[1, 0, 0, 0] * 30)
-    models = fit_class_models(sample, stems_and_endings)
-    tokens = sorted({gram[-1] for text in texts for gram in trigrams(text)} | {END})
-    assert 0 < len(models.own) < 100
-    for context in [(START, START), *[gram[1:] for gram in trigrams("ba wroggish snurk")[:-1]]]:
-        grams = np.array([(*context, token) for token in tokens], np.uint64).T
-        assert models.probabilities(grams).sum(axis=0) == pytest.approx([1, 1], abs=2e-3)
+        expected = blended_model(classes, label, Smoothing(), models.vocabulary)
+        assert found[:, label] == pytest.approx(list(map(expected, grams)), rel=1e-5)
+
+    tokens = [grams_of("unheard", 1)[0][0], *[gram[0] for gram in counts if len(gram) == 1]]
+    for context in [START, *[token for _, token in grams_of("ba wrogg snurk", 2)[:-1]]]:
+        after = np.array([(context, token) for token in tokens], np.uint64).T
+        assert models.probabilities(after).sum(axis=0) == pytest.approx([1, 1], abs=1e-5)
+
+    texts = pa.array([f"unheard {word} unheard" for word in ("other", "snurk", "wrogg")])
+    unknown, once, ten_times = models.mean_log_ratios(*stems_and_endings(texts))
+    assert unknown < once < ten_times
 
 
 def test_toxicity_is_told_on_held_out_texts_and_suspected_in_unseen_inflections(spark):
