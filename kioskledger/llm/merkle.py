@@ -2,141 +2,174 @@
 
 A tree has four levels: the text, its sections, their paragraphs and their sentences. A paragraph is
 a line and the empty lines after it. A section ends with empty lines, or with a paragraph that its
-own digest singles out (one in four), so an insertion leaves the sections around it as they were.
-The sentences cover every character, white space included.
+own checksum singles out (one in four), so an insertion leaves the sections around it as they were.
+The sentences cover every character, white space included. A node's digest is the SHA-256 of its
+level and of its text or its children's digests.
 
-Each node is a struct of ``digest`` (SHA-256 of its level and its children's digests, or its text),
-``size`` in code points and, above sentences, ``children``.
+Sections and paragraphs are cut again after ``MAX_CHILDREN``. A tree is one row per section, so no
+row holds more than a few thousand nodes, and Spark can spill the rest while it compares them.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kioskledger.llm.columns import let, merge_spans, running_totals, runs, span, total, whole_text
+from kioskledger.operators.partitioning import spread
 
-LEVELS_BELOW_ROOT = ("section", "paragraph", "sentence")
-_PARAGRAPH = r"[^\n]*+\n[\r\n]*+|[^\n]++"
+MAX_CHILDREN = 64
 _SENTENCE = r"[^.!?。]*+[.!?。]++\s*+|[^.!?。]++"
-_SECTION_ENDS_BELOW = "4"
+_FULL_PARAGRAPH = rf"(?:[^.!?。\n]*+[.!?。]++[^\S\n]*+){{{MAX_CHILDREN}}}(?!\n)"
+_PARAGRAPH = rf"{_FULL_PARAGRAPH}|[^\n]*+\n[\r\n]*+|[^\n]++"
+_NODE = ["digest", "start", "size"]
 
 
-def with_merkle_tree(docs: DataFrame) -> DataFrame:
-    """Add each text's ``tree``, and its root digest as ``fingerprint``.
+def with_fingerprint(docs: DataFrame) -> DataFrame:
+    """Add the root digest of each text's tree, in hexadecimal, as ``fingerprint``.
 
     A null or empty text has a root without children. Rows do not affect each other, so ids may
-    repeat or be null, and nothing is shuffled.
+    repeat or be null, and nothing is shuffled. A task needs some hundred bytes of memory for each
+    line of its longest text.
     """
-    trees = docs.withColumn("tree", merkle_tree(whole_text()))
-    return trees.withColumn("fingerprint", F.col("tree.digest"))
+    return docs.withColumn("fingerprint", _hexadecimal(_root_digest(_sections(whole_text()))))
 
 
-def merkle_tree(text: Column) -> Column:
-    """The root node of a text's tree."""
+def merkle_trees(texts: DataFrame) -> DataFrame:
+    """Put each row's tree in place of its ``text``, as rows of ``digest``, ``start`` and ``size``.
 
-    def paragraph(line: Column) -> Column:
-        sentences = F.regexp_extract_all(line, F.lit(_SENTENCE), 0)
-        is_last = line.endswith("\n\n") | line.endswith("\n\r\n")
-        return _branch("paragraph", F.transform(sentences, _leaf), is_last.alias("is_last"))
+    One is the root, which has no start. Each other one is a section, with its paragraphs and their
+    sentences as ``children``. Columns with those four names are replaced.
+    """
+
+    def row(start: Column, paragraphs: Column, root: Column | None = None) -> Column:
+        digest = F.lit(root).alias("digest")
+        return F.struct(digest, start.alias("start"), paragraphs.alias("children"))
 
-    def ends_section(before: Column, _: Column) -> Column:
-        return before["is_last"] | (before["digest"] < _SECTION_ENDS_BELOW)
+    def rows_of(sections: Column) -> Column:
+        sizes = F.transform(sections, lambda paragraphs: F.length(F.array_join(paragraphs, "")))
+        starts = F.slice(running_totals(F.array_prepend(sizes, 0)), 1, F.size(sections))
+        root = row(F.lit(None), F.lit(None), _root_digest(sections))
+        return F.concat(F.array(root), F.zip_with(starts, sections, lambda a, b: row(a, b)))
 
-    paragraphs = F.transform(F.regexp_extract_all(text, F.lit(_PARAGRAPH), 0), paragraph)
-    sections = F.transform(runs(paragraphs, ends_section), lambda run: _branch("section", run))
-    return _branch("text", sections)
+    sized = texts.drop(*_NODE, "children").withColumn("size", F.length(whole_text()))
+    rows = sized.select("*", F.inline_outer(let(_sections(whole_text()), rows_of))).drop("text")
+    built, node = rows.withColumn("children", _section(F.col("children"))), F.col("children")
+    own = {n: F.when(F.isnull("start"), F.col(n)).otherwise(node[n]) for n in ("digest", "size")}
+    return built.withColumns({**own, "children": node["children"]})
 
 
-def with_edits(pairs: DataFrame, old: str, new: str) -> DataFrame:
-    """From two columns of trees, the spans ``removed`` from the old text and ``added`` in the new.
+def compare_trees(trees: DataFrame, keys: Sequence[str], is_new: Column) -> DataFrame:
+    """For each key, compare its old and its new one of some :func:`merkle_trees`.
 
-    Equal branches are set aside level by level, and only the children of the rest are compared.
-    Spans are whole sentences, and one that has merely moved is no edit.
+    Equal branches are set aside level by level, and only the children of the others are compared.
+    That leaves the spans ``removed`` from the old text and ``added`` in the new; they are whole
+    sentences, and one that has merely moved is no edit. ``likeness`` is the share of both texts
+    that lies in common branches, and 1 for two empty ones. Either side has its ``_fingerprint`` and
+    its ``_size`` too; a missing tree has nulls there, and is otherwise an empty text.
+
+    Nothing is shuffled if the trees are partitioned by some of the keys.
     """
+    nodes = trees.select(*keys, is_new.alias("is_new"), *_NODE, "children")
+    for _ in ("sections", "paragraphs"):
+        nodes = _opened(_without_common_nodes(nodes, keys), keys)
+    leaves = _without_common_nodes(nodes, keys)
+
+    start, size, is_root = F.col("start"), F.col("size"), F.isnull("start")
+    sides = {"old": ~F.col("is_new"), "new": F.col("is_new")}
+    gathered = leaves.groupBy(*keys).agg(
+        *[F.max(F.when(on & is_root, F.struct(*_NODE))).alias(side) for side, on in sides.items()],
+        *[
+            F.collect_list(F.when(on & ~is_root, span(start, start + size))).alias(name)
+            for name, on in zip(("removed", "added"), sides.values())
+        ],
+        F.try_divide(F.sum(F.when(~is_root, size)), F.sum(F.when(is_root, size))).alias("changed"),
+    )
+    return gathered.select(
+        *keys,
+        *[_hexadecimal(F.col(side)["digest"]).alias(f"{side}_fingerprint") for side in sides],
+        *[F.col(side)["size"].alias(f"{side}_size") for side in sides],
+        (1 - F.coalesce("changed", F.lit(0.0))).alias("likeness"),
+        *[merge_spans(F.col(name)).alias(name) for name in ("removed", "added")],
+    )
 
-    def placed_children(node: Column) -> Column:
-        def place(child: Column, end: Column) -> Column:
-            return child.withField("start", node["start"] + end - child["size"])
 
-        children = node["children"]
-        placed = F.zip_with(children, running_totals(children["size"]), place)
-        return F.when(node["size"] > 0, placed).otherwise(F.array())
+def compare_versions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """:func:`compare_trees` for each ``doc_id`` of two versions of a corpus.
 
-    def spans(leaves: Column) -> Column:
-        return merge_spans(F.transform(leaves, lambda s: span(s["start"], s["start"] + s["size"])))
+    Null ids are one id, and of the texts that share one the first by code point is taken.
+    """
 
-    roots = [F.col(tree).withField("start", F.lit(0)) for tree in (old, new)]
-    compared, sides = _with_unmatched_leaves(pairs, "added", roots, placed_children), F.col("added")
-    return compared.withColumns({"removed": spans(sides[0]), "added": spans(sides[1])})
+    def side(docs: DataFrame, is_new: bool) -> DataFrame:
+        return docs.select("doc_id", F.lit(is_new).alias("is_new"), whole_text().alias("text"))
 
+    both = spread(side(old, False).union(side(new, True)), "doc_id")
+    texts = both.groupBy("doc_id", "is_new").agg(F.min("text").alias("text"))
+    return compare_trees(merkle_trees(texts), ["doc_id"], F.col("is_new"))
 
-def with_likeness(pairs: DataFrame, one: str, other: str, name: str = "likeness") -> DataFrame:
-    """For two columns of trees, add the share of both texts that lies in common branches.
 
-    It is measured in code points, from 0 to 1. Two empty texts have a likeness of 1.
-    """
-    roots = [F.col(one), F.col(other)]
-    compared = _with_unmatched_leaves(pairs, name, roots, lambda node: node["children"])
-    changed_share = F.try_divide(total(F.flatten(name)["size"]), sum(r["size"] for r in roots))
-    return compared.withColumn(name, 1 - F.coalesce(changed_share, F.lit(0.0)))
+def _sections(text: Column) -> Column:
+    """A text as an array of sections, each an array of its paragraphs' texts."""
+
+    def ends_section(paragraph: Column, _: Column) -> Column:
+        spaced = paragraph.endswith("\n\n") | paragraph.endswith("\n\r\n")
+        return spaced | (F.crc32(paragraph) % 4 == 0)
+
+    def bounded(run: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(run), F.lit(MAX_CHILDREN))
+        return F.transform(starts, lambda start: F.slice(run, start, MAX_CHILDREN))
+
+    paragraphs = F.regexp_extract_all(text, F.lit(_PARAGRAPH), 0)
+    return F.flatten(F.transform(runs(paragraphs, ends_section), bounded))
 
 
 def _digest(level: str, content: Column) -> Column:
-    return F.sha2(F.concat_ws(":", F.lit(level), content), 256)
+    return F.unhex(F.sha2(F.concat_ws("", F.lit(f"{level}:"), content), 256)).alias("digest")
 
 
-def _leaf(sentence: Column) -> Column:
-    return F.struct(_digest("sentence", sentence).alias("digest"), F.length(sentence).alias("size"))
+def _hexadecimal(digest: Column) -> Column:
+    return F.lower(F.hex(digest))
 
 
-def _branch(level: str, children: Column, *further_fields: Column) -> Column:
-    return let(
-        children,
-        lambda nodes: F.struct(
-            _digest(level, nodes["digest"]).alias("digest"),
-            total(nodes["size"]).alias("size"),
-            nodes.alias("children"),
-            *further_fields,
-        ),
-    )
+def _root_digest(sections: Column) -> Column:
+    return _digest("text", F.transform(sections, lambda s: _section(s)["digest"].cast("string")))
+
+
+def _section(paragraphs: Column) -> Column:
+    def leaf(sentence: Column) -> Column:
+        return F.struct(_digest("sentence", sentence), F.length(sentence).alias("size"))
+
+    def paragraph(text: Column) -> Column:
+        sentences = F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
+        return _branch("paragraph", F.transform(sentences, leaf))
 
+    return _branch("section", F.transform(paragraphs, paragraph))
 
-def _with_unmatched_leaves(
-    pairs: DataFrame, name: str, roots: list[Column], children: Callable[[Column], Column]
-) -> DataFrame:
-    """Add two arrays: the sentences of either tree for which the other has no counterpart."""
-    pairs = pairs.withColumn(name, F.array(*map(F.array, roots)))
-    opened = F.transform(name, lambda nodes: F.flatten(F.transform(nodes, children)))
-    one_level_down = let(opened, _without_common_nodes)
-    for _ in LEVELS_BELOW_ROOT:
-        pairs = pairs.withColumn(name, one_level_down)
-    return pairs
 
+def _branch(level: str, children: Column) -> Column:
+    def node(nodes: Column) -> Column:
+        digest = _digest(level, nodes["digest"].cast("array<string>"))
+        return F.struct(digest, total(nodes["size"]).alias("size"), nodes.alias("children"))
 
-def _without_common_nodes(sides: Column) -> Column:
-    """Pair off equal nodes of two arrays. Of nodes that one side has more often, the last stay."""
+    return let(children, node)
 
-    def entries(side: int) -> Column:
-        def entry(node: Column, index: Column) -> Column:
-            fields = {"digest": node["digest"], "side": F.lit(side), "index": index}
-            return F.struct(*[value.alias(name) for name, value in fields.items()])
 
-        return F.transform(sides[side], entry)
+def _without_common_nodes(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pair off the equal nodes of two trees. Of those that one has more often, the last stay."""
+    in_order = Window.partitionBy(*keys, "digest").orderBy("is_new", "start")
+    equal = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    olds, news = (F.count_if(side).over(equal) for side in (~F.col("is_new"), F.col("is_new")))
+    surplus = F.row_number().over(in_order) > F.when(F.col("is_new"), 2 * olds).otherwise(news)
+    return nodes.withColumn("stays", surplus | F.isnull("start")).where("stays")
 
-    def surplus(equal: Column) -> Column:
-        def beyond_pairs(first: Column) -> Column:
-            second = F.size(equal) - first
-            start = F.when(first > second, second).otherwise(2 * first)
-            return F.slice(equal, start + 1, F.abs(first - second))
 
-        return let(F.size(F.filter(equal, lambda entry: entry["side"] == 0)), beyond_pairs)
+def _opened(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each node's children in its place, with their starts. A root stays as it is."""
 
-    def nodes(unpaired: Column, side: int) -> Column:
-        own = F.filter(unpaired, lambda entry: entry["side"] == side)
-        return F.transform(own, lambda entry: F.get(sides[side], entry["index"]))
+    def placed(child: Column, index: Column) -> Column:
+        return child.withField("start", F.col("start") + total(F.slice("children.size", 1, index)))
 
-    ordered = F.sort_array(F.concat(entries(0), entries(1)))
-    groups = runs(ordered, lambda before, after: before["digest"] != after["digest"])
-    unpaired = F.flatten(F.transform(groups, surplus))
-    return let(unpaired, lambda left: F.array(nodes(left, 0), nodes(left, 1)))
+    rows = nodes.withColumn("child", F.explode_outer(F.transform("children", placed)))
+    fields = rows.schema["child"].dataType.names
+    merged = [F.coalesce(f"child.{name}", name).alias(name) for name in _NODE]
+    return rows.select(*keys, "is_new", *merged, *[f"child.{n}" for n in fields if n not in _NODE])

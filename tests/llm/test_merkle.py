@@ -1,60 +1,69 @@
 import random
 import re
+import zlib
 from collections import Counter
 from hashlib import sha256
+from itertools import batched, product
 
 import pytest
-from pyspark.sql import functions as F
 
-from kioskledger.llm.merkle import merkle_tree, with_edits, with_likeness, with_merkle_tree
-from tests.llm.corpora import documents, numbered, odd_results, prose
-from tests.support import columns_frame
-
-
-def paragraphs_of(text):
-    return re.findall(r"[^\n]*\n[\r\n]*|[^\n]+", text or "")
+from kioskledger.llm.merkle import MAX_CHILDREN, compare_versions, merkle_trees, with_fingerprint
+from tests.llm.corpora import by_id, doc, documents, numbered, odd_documents, odd_results, prose
 
 
 def sentences_of(paragraph):
     return re.findall(r"[^.!?。]*+[.!?。]+\s*|[^.!?。]+", paragraph, re.ASCII)
 
 
+def paragraphs_of(text):
+    lines = re.findall(r"[^\n]*\n[\r\n]*|[^\n]+", text or "")
+    return ["".join(some) for line in lines for some in batched(sentences_of(line), MAX_CHILDREN)]
+
+
 def plain_root(text):
-    def digest(*parts):
-        return sha256(":".join(parts).encode()).hexdigest()
+    def digest(level, parts):
+        return sha256(level + b":" + b"".join(parts)).digest()
 
     sections = [[]]
     for paragraph in paragraphs_of(text):
-        node = digest("paragraph", *[digest("sentence", s) for s in sentences_of(paragraph)])
-        sections[-1].append(node)
-        if node < "4" or paragraph.endswith(("\n\n", "\n\r\n")):
+        leaves = [digest(b"sentence", [sentence.encode()]) for sentence in sentences_of(paragraph)]
+        sections[-1].append(digest(b"paragraph", leaves))
+        ends = zlib.crc32(paragraph.encode()) % 4 == 0 or paragraph.endswith(("\n\n", "\n\r\n"))
+        if ends or len(sections[-1]) == MAX_CHILDREN:
             sections.append([])
-    return digest("text", *[digest("section", *nodes) for nodes in sections if nodes])
+    return digest(b"text", [digest(b"section", nodes) for nodes in sections if nodes]).hex()
 
 
 def compared(spark, pairs):
-    texts, others = zip(*pairs)
-    trees = columns_frame(spark, text=texts, other=others).select(
-        merkle_tree(F.col("text")).alias("a"), merkle_tree(F.col("other")).alias("b")
-    )
-    both = trees.transform(with_likeness, "a", "b").transform(with_edits, "a", "b")
-    return both.select("likeness", "removed", "added").collect()
+    old, new = (documents(spark, numbered(texts)) for texts in zip(*pairs))
+    rows = compare_versions(old, new).select("doc_id", "likeness", "removed", "added").collect()
+    return [row[1:] for row in sorted(rows)]
 
 
-def test_roots_match_a_plain_tree_for_odd_rows(spark):
-    for row in odd_results(spark, with_merkle_tree):
-        assert row["fingerprint"] == plain_root(row["text"])
-        assert row["tree"]["size"] == len(row["text"] or "")
+def test_roots_match_a_plain_tree_for_odd_rows_and_crowded_branches(spark):
+    rows = odd_results(spark, with_fingerprint)
+    shapes = product(["a. ", "a.\n"], [MAX_CHILDREN, 200], ["", "\n", "x"])
+    crowded = [unit * times + end for unit, times, end in shapes]
+    rows += with_fingerprint(documents(spark, numbered(crowded))).collect()
+    assert all(row["fingerprint"] == plain_root(row["text"]) for row in rows)
 
 
 def test_roots_are_equal_exactly_when_texts_are(spark):
     chance = random.Random(3)
     texts = ["".join(chance.choices("a. \n:", k=chance.randrange(6))) for _ in range(1_500)]
-    pairs = with_merkle_tree(documents(spark, numbered(texts))).select("text", "fingerprint")
+    pairs = with_fingerprint(documents(spark, numbered(texts))).select("text", "fingerprint")
     roots = [row.fingerprint for row in pairs.distinct().collect()]
     assert len(roots) == len(set(roots)) == len(set(texts))
 
 
+def test_a_tree_is_its_root_and_sections_that_cover_the_text(spark):
+    text = prose("sections", 2_000)
+    trees = merkle_trees(documents(spark, [doc(1, text)], clashing=True))
+    root, *sections = trees.sort("start").collect()
+    assert (root.digest.hex(), root.size, root.key) == (plain_root(text), len(text), "key")
+    assert "".join(text[row.start : row.start + row.size] for row in sections) == text
+
+
 def test_differing_branches_lead_to_the_edited_sentences(spark):
     lines = prose("book", 3_000).split("\n")
     edited = [*lines[:7], f"😀 A new start! {lines[7]}", *lines[8:50], "Inserted.", *lines[53:]]
@@ -70,8 +79,27 @@ def test_likeness_is_the_share_of_text_in_common_sentences(spark):
     parts = ["One. ", "Two words. ", "Three more words.\n", "\n", "Open end"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(300)]
     pairs = [*zip(texts, texts[1:]), ("", ""), ("a", ""), ("a.\n" * 30_000, "a.\nb.\n" * 20_000)]
-    for pair, (found, removed, _) in zip(pairs, compared(spark, pairs)):
+    for pair, (found, removed, _) in zip(pairs, compared(spark, pairs), strict=True):
         one, other = (Counter(s for p in paragraphs_of(t) for s in sentences_of(p)) for t in pair)
         common, size = sum(map(len, (one & other).elements())), len("".join(pair))
         assert found == pytest.approx(2 * common / size if size else 1)
         assert sum(end - start for start, end in removed) == len(pair[0]) - common
+
+
+def test_texts_of_400_000_sentences_are_compared_in_the_default_heap(spark):
+    ((_, removed, added),) = compared(spark, [("a.\n" * 400_000, "a.\n" * 399_999 + "b.\n")])
+    assert removed == added == [(1_199_997, 1_200_000)]
+
+
+def test_odd_and_missing_documents_are_compared_with_one_shuffle_and_no_python(spark, capsys):
+    old = documents(spark, odd_documents(), clashing=True)
+    changes = compare_versions(old, old.where("doc_id IS DISTINCT FROM 4"))
+    changes.explain()
+    plan, found = capsys.readouterr().out, by_id(changes)
+    assert plan.count("Exchange") == 1 and not re.search("Python|Arrow", plan)
+    gone = found.pop(4)
+    assert (gone["new_fingerprint"], gone["likeness"]) == (None, 0)
+    assert gone["removed"] == [{"start": 0, "end": 3}]
+    assert found.keys() == {row["doc_id"] for row in odd_documents()} - {4}
+    assert all(row["old_fingerprint"] == row["new_fingerprint"] for row in found.values())
+    assert compare_versions(old.limit(0), old.limit(0)).isEmpty()
