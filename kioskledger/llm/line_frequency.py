@@ -36,7 +36,7 @@ def with_frequent_lines_removed(
     one of them. Null hosts form one host. A null or empty text is left as it is, and is depleted.
 
     Only hashes are counted, and the counts combine before each shuffle, so neither a large host nor
-    a ubiquitous line gathers in one task. Texts are shuffled only if ``clean_text`` is read.
+    a ubiquitous line gathers in one task. Texts are shuffled once, if ``clean_text`` is read.
     """
     host_hash = F.xxhash64(F.isnull(host), host)
     key = document_key().withField("host", host_hash)
@@ -77,7 +77,7 @@ def with_frequent_lines_removed(
             "depleted": ~F.coalesce(enough, F.lit(False)),
         }
 
-    return with_lookup(docs, key, losses, results)
+    return with_lookup(docs, key, stored(losses).hint("merge"), results)
 
 
 def _lines() -> Column:

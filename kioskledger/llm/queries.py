@@ -90,7 +90,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's counts, and whether enough of it is left without its source's stock lines."""
+    """Each document's counts, its text without its source's stock lines, and if enough is left."""
     judged = with_frequent_lines_removed(with_text_statistics(read_documents(spark, folder)))
     failed = too_short_or_repetitive()
     return judged.select(
@@ -100,6 +100,7 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         (~failed & ~F.col("depleted")).alias("kept"),
         "removed_lines",
         "removed_words",
+        "clean_text",
     )
 
 

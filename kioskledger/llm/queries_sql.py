@@ -7,9 +7,13 @@ QUALITY_RULE_VERDICTS = rf"""
 WITH {_TEXTS},
 split AS (SELECT *, {_WORDS} AS words FROM texts),
 windows AS (
-    SELECT doc_id, start, words[start:start + 2] AS triple
-    FROM (SELECT doc_id, words, unnest(range(1, len(words) - 1)) AS start FROM split)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, triple) > 1
+    SELECT doc_id, start
+    FROM (
+        SELECT *, word || ' ' || lead(word) OVER next || ' ' || lead(word, 2) OVER next AS triple
+        FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM split)
+        WINDOW next AS (PARTITION BY doc_id ORDER BY start)
+    )
+    QUALIFY count(triple) OVER (PARTITION BY doc_id, triple) > 1
 ),
 repeats AS (
     SELECT doc_id, count(DISTINCT place) AS covered

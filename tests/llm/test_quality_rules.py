@@ -2,8 +2,18 @@ import random
 from collections import Counter
 
 from kioskledger.llm.line_frequency import LineLimits, with_frequent_lines_removed
+from kioskledger.llm.queries import quality_rule_verdicts
 from kioskledger.llm.text_statistics import STATISTICS, with_text_statistics
-from tests.llm.corpora import by_id, doc, documents, numbered, odd_results, prose, words_of
+from tests.llm.corpora import (
+    by_id,
+    doc,
+    documents,
+    numbered,
+    odd_results,
+    prose,
+    words_of,
+    write_corpus,
+)
 
 FOOTER = "Sign up for our newsletter"
 
@@ -27,6 +37,29 @@ def test_statistics_match_a_plain_count(spark):
         assert [row[name] for name in STATISTICS] == plain_statistics(row["text"])
 
 
+def test_the_query_removes_the_lines_that_a_plain_count_finds_too_frequent(spark, tmp_path):
+    chance, stock = random.Random(2), [prose(f"stock {n}", 9).replace("\n", " ") for n in range(12)]
+    rows = []
+    for n, host in enumerate(["large"] * 90 + ["small"] * 14 + [None] * 30):
+        lines = chance.choices(["", *stock], range(13, 0, -1), k=6) + prose(n, n).split("\n")
+        chance.shuffle(lines)
+        rows.append(doc(n, "\n".join(chance.choice([x, f" {x.upper()}"]) for x in lines), host))
+
+    def key(row, line):
+        return row["source"], *words_of(line.lower())
+
+    hosted = Counter(row["source"] for row in rows)
+    holders = Counter(k for row in rows for k in {key(row, x) for x in row["text"].split("\n")})
+    frequent = {k for k, n in holders.items() if k[1:] and n > min(20, max(5, hosted[k[0]] / 2))}
+    found = by_id(quality_rule_verdicts(spark, write_corpus(tmp_path, rows)))
+    assert {host for host, *_ in frequent} == set(hosted)
+    for row in rows:
+        clean = "\n".join(x for x in row["text"].split("\n") if key(row, x) not in frequent)
+        judged, left = found[row["doc_id"]], len(words_of(clean))
+        assert (judged["clean_text"], judged["removed_words"]) == (clean, judged["n_words"] - left)
+        assert judged["kept"] == (not judged["base_failed"] and left >= 0.3 * judged["n_words"])
+
+
 def test_a_line_goes_only_at_the_host_that_repeats_it(spark):
     spellings = [FOOTER, FOOTER.upper(), f"  {FOOTER.replace(' ', '\t')}\r"]
     rows = [doc(n, f"{prose(n)}\n\n{spellings[n % 3]}\nend {n}", "shop") for n in range(4)]
