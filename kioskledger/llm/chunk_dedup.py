@@ -7,6 +7,7 @@ space is read as one space, so a passage is also found where its lines are broke
 """
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -24,35 +25,39 @@ from kioskledger.llm.arrays import (
 )
 from kioskledger.llm.columns import document_key, merge_spans, replace_spans, total
 from kioskledger.llm.runtime import of_texts, stored, with_lookup
-from kioskledger.operators.joins import broadcast_if_small, lookup_by
+from kioskledger.operators.joins import lookup_by
 
 # Each step shifts the hash by one bit, so a hash of 16 bits remembers 16 bytes.
 GEAR_BITS = 16
 GEAR = combine(np.uint64(0), np.arange(256)).astype(np.uint16)
 _NO_CUT = np.uint16(2**GEAR_BITS - 1)
 _SPACE = np.uint8(0x20)
-_CHUNKS = "array<struct<digest: bigint, start: int, end: int>>"
+_CHUNKS = "array<struct<digest: bigint, start: int, end: int, again: boolean>>"
 
 
-def with_repeats_removed(docs: DataFrame, radius: int = 16, min_chars: int = 170) -> DataFrame:
+def with_repeats_removed(
+    docs: DataFrame, radius: int = 16, min_chars: int = 170, across_only: bool = False
+) -> DataFrame:
     """Add ``clean_text``, the ``removed_spans`` of the original text, and ``removed_chars``.
 
-    A chunk is a repeat if its digest occurs under a lower ``doc_id``. Unbroken runs of repeats go
-    if they span ``min_chars``, which passages of 50 words do and stock phrases do not. Chunks
-    average twice ``radius`` bytes, and about one at either end of a passage is left behind. What a
-    text repeats only of itself stays, since cutting that would make junk look like prose.
+    A digest belongs to its first chunk, by ``doc_id`` and then by position; its others are repeats.
+    Unbroken runs of repeats go if they span ``min_chars``, which passages of 50 words do and stock
+    phrases do not. Chunks average twice ``radius`` bytes, and about one at either end of a passage
+    is left behind. With ``across_only``, what a text repeats only of itself stays, so that a later
+    filter can still tell it for junk.
 
-    Null ids come last. Rows with the same id do not remove anything from each other, so repeated
-    rows get the same result. A null or empty text is left as it is.
+    Null ids come last. Repeated rows do not remove anything from each other, and get the same
+    result. A null or empty text is left as it is. A task needs about 20 bytes of memory for each
+    byte of its longest text. Every text is shuffled once, whatever the size of the corpus.
     """
     chunks_of_text = of_texts(docs.sparkSession, lambda texts: cut_chunks(texts, radius), _CHUNKS)
     listed = stored(docs.select(document_key().alias("key"), chunks_of_text.alias("chunks")))
     chunks = listed.select("key.*", F.inline("chunks"))
 
     rank = F.coalesce(F.col("doc_id"), F.lit(np.iinfo(np.int64).max))
-    owners = lookup_by(chunks, ["digest"], F.min(rank).alias("owner"), F.max(rank).alias("last"))
-    shared = chunks.join(owners.where(F.col("owner") < F.col("last")), "digest")
-    repeats = shared.where(rank > F.col("owner"))
+    owners = lookup_by(chunks, ["digest"], F.min(rank).alias("owner"), F.count("*").alias("chunks"))
+    shared = chunks.join(owners.where(F.col("chunks") > 1), "digest")
+    repeats = shared.where((rank > F.col("owner")) | (F.col("again") & (not across_only)))
     runs = merge_spans(F.collect_set(F.struct("start", "end")))
     passages = repeats.groupBy(F.struct("doc_id", "content").alias("key")).agg(
         F.filter(runs, lambda run: _length(run) >= min_chars).alias("spans")
@@ -66,7 +71,7 @@ def with_repeats_removed(docs: DataFrame, radius: int = 16, min_chars: int = 170
             "removed_chars": total(F.transform(spans, _length)),
         }
 
-    affected = broadcast_if_small(stored(passages.where(F.size("spans") > 0)))
+    affected = stored(passages.where(F.size("spans") > 0)).hint("merge")
     return with_lookup(docs, document_key(), affected, results)
 
 
@@ -75,7 +80,7 @@ def _length(span: Column) -> Column:
 
 
 def cut_chunks(texts: pa.Array, radius: int) -> pa.ListArray:
-    """Each text's chunks: their 64-bit ``digest``, ``start`` and ``end``.
+    """Each text's chunks: 64-bit ``digest``, ``start``, ``end``, and if it has one ``again``.
 
     A cut may fall after ASCII white space, or before a character of three or more bytes, as scripts
     without spaces have. It is made if the hash there is below that of all others within ``radius``.
@@ -107,6 +112,7 @@ def cut_chunks(texts: pa.Array, radius: int) -> pa.ListArray:
         "digest": digests.view(np.int64),
         "start": (positions[:-1][in_text] - origins).astype(np.int32),
         "end": (positions[1:][in_text] - origins).astype(np.int32),
+        "again": pd.Index(combine(digests, owners)).duplicated(),
     }
     chunks = pa.record_batch(fields).to_struct_array()
     return lists_of(chunks, np.bincount(owners, minlength=len(texts)))

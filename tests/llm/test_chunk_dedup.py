@@ -1,8 +1,11 @@
-from itertools import cycle
+import random
+import re
+from itertools import cycle, pairwise
 from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from kioskledger.llm.chunk_dedup import GEAR, cut_chunks, gear_hashes, with_repeats_removed
 from tests.llm.corpora import by_id, documents, numbered, odd_documents, odd_results, prose
@@ -37,6 +40,40 @@ def test_chunks_cover_each_text_whatever_else_is_in_the_batch():
     assert all(len(chunk.encode()) > RADIUS for chunks in together for chunk in chunks[1:-1])
 
 
+def plain_chunks(text):
+    """For text with single spaces: cut after each one whose hash is the lowest nearby."""
+    data, rolled = bytes(16) + text.encode(), [0]
+    for byte in data:
+        rolled.append((2 * rolled[-1] + int(GEAR[byte])) % 2**16)
+    allowed = [place for place in range(1, len(data)) if data[place - 1] == 0x20]
+    cuts = [
+        place
+        for place in allowed
+        if all(rolled[place] < rolled[near] for near in allowed if 0 < abs(near - place) <= RADIUS)
+    ]
+    edges = {16, *cuts, len(data)}
+    for start, end in pairwise(sorted(edges)):
+        for earliest in range(start + 4 * RADIUS, end - 4 * RADIUS + 1, 4 * RADIUS):
+            edges.add(min(place for place in [*allowed, end] if place >= earliest))
+    return [data[start:end].decode() for start, end in pairwise(sorted(edges))]
+
+
+@pytest.mark.parametrize("across_only", [False, True])
+def test_cuts_and_removed_spans_equal_a_plain_pass_over_the_corpus(spark, across_only):
+    chance, passages = random.Random(5), [prose(n, 20 + n) for n in range(60)]
+    texts = [" ".join(" ".join(chance.choices(passages, k=8)).split()) for _ in range(25)]
+    assert chunks_of(*texts) == list(map(plain_chunks, texts))
+
+    docs, seen = documents(spark, numbered(texts)), set()
+    for _, row in sorted(by_id(with_repeats_removed(docs, across_only=across_only)).items()):
+        earlier, marks = set(seen) if across_only else seen, ""
+        for chunk in plain_chunks(row["text"]):
+            marks += "-x"[chunk in earlier] * len(chunk)
+            seen.add(chunk)
+        expected = [run.span() for run in re.finditer("x{170,}", marks)]
+        assert [(span["start"], span["end"]) for span in row["removed_spans"]] == expected
+
+
 def test_an_insertion_disturbs_only_the_chunks_beside_it():
     unspaced = "".join(chr(0x4E00 + n * n % 5_003) for n in range(1_500))
     for text in (prose(1, 800), unspaced):
@@ -66,7 +103,7 @@ def test_later_occurrences_of_a_passage_go_and_everything_else_stays(spark):
     texts = [f"{prose(n, 40 + n)} {passage} {prose(100 + n)}" for n in range(20)]
     texts += [f"{stock}\n{prose(n)}" for n in range(20, 60)]
     texts.append(f"{prose('echo', 80)} and again {prose('echo', 80)}")
-    found = by_id(with_repeats_removed(documents(spark, numbered(texts)[::-1])))
+    found = by_id(with_repeats_removed(documents(spark, numbered(texts)[::-1]), across_only=True))
 
     assert {n for n, row in found.items() if row["removed_chars"]} == set(range(1, 20))
     assert all(row["clean_text"] == without_spans(row) for row in found.values())
