@@ -13,7 +13,7 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kioskledger.llm.arrays import combine, find, offsets_of
@@ -29,7 +29,8 @@ from kioskledger.llm.katz_model import (
 from kioskledger.llm.ngram_layout import shards_for
 from kioskledger.llm.ngrams import keys_of
 from kioskledger.llm.pages import PAGES, Post, beside, pack, received, table_of
-from kioskledger.llm.runtime import map_batches, stored, valid_text
+from kioskledger.llm.runtime import map_batches, stored, valid_text, with_lookup
+from kioskledger.operators.joins import broadcast_if_small
 
 ADDED_COUNT = 0.5
 # Topics from 1 up are n-grams of that order, and this one is parts of a document's sums.
@@ -39,17 +40,51 @@ _NO_ID = -(2**63)
 
 
 def score_texts(docs: DataFrame, model: KatzModel, shard_bytes: int = 2 * SHARD_BYTES) -> DataFrame:
-    """One row per ``doc_id``, with ``score``, the log10 probability of its whole text.
+    """Each row's ``doc_id`` and ``score``, the log10 probability of its whole text.
 
     ``n_tokens`` counts its words and its end, and ``n_known`` those that the model has seen.
     ``base_score`` is a yardstick: the same under single tokens with ``ADDED_COUNT`` added to each.
 
-    A null or empty text is an end alone. Rows with the same id, or with none, are scored as
-    separate texts and added up. Other columns are ignored. A task scores about ``shard_bytes`` of
-    text at a time, so a corpus much larger than the model's own meets several copies of each shard.
+    A null or empty text is an end alone. Ids may repeat or be null, and every row is still scored
+    by itself. Other columns are ignored. A task scores about ``shard_bytes`` of text at a time, so
+    a corpus much larger than the model's own meets several copies of each shard.
     """
+    own_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID))
+    counted = docs.groupBy(own_id.alias("key")).count()
+    shared_ids = stored(counted.where(F.col("count") > 1).select("key"))
+    texts = docs.select(own_id.alias("own_id"), valid_text().alias("text"))
+    if shared_ids.isEmpty():
+        sums = _sums(texts.toDF("doc_id", "text"), model, shard_bytes).toDF("own_id", *_SUMMED)
+    else:
+        sums = _sums_of_rows(texts, shared_ids, model, shard_bytes)
+    return sums.select(
+        F.nullif("own_id", F.lit(_NO_ID)).alias("doc_id"),
+        "n_tokens",
+        "n_known",
+        (-F.col("base_cost") * LOG_UNIT).alias("base_score"),
+        (-F.col("cost") * LOG_UNIT).alias("score"),
+    )
+
+
+def _sums_of_rows(
+    texts: DataFrame, shared_ids: DataFrame, model: KatzModel, shard_bytes: int
+) -> DataFrame:
+    """Tokens travel under their id, which packs well, or under a hash where rows share the id."""
+
+    def travelling_id(shared: Column) -> dict[str, Column]:
+        return {"doc_id": F.nvl2(shared, F.xxhash64("own_id", "text"), F.col("own_id"))}
+
+    marked = with_lookup(texts, F.col("own_id"), broadcast_if_small(shared_ids), travelling_id)
+    rows = marked.groupBy("doc_id", "own_id").count()
+    sums = rows.join(_sums(marked.select("doc_id", "text"), model, shard_bytes), "doc_id")
+    copies = sums.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    return copies.select("own_id", *[F.expr(f"{name} div count").alias(name) for name in _SUMMED])
+
+
+def _sums(texts: DataFrame, model: KatzModel, shard_bytes: int) -> DataFrame:
+    """The ``_SUMMED`` values of all texts with each ``doc_id``."""
     layout = model.estimates.layout
-    copies = math.ceil(shards_for(docs, shard_bytes) / layout.shards)
+    copies = math.ceil(shards_for(texts, shard_bytes) / layout.shards)
     scorer = _Scorer(model.estimates, copies)
 
     def look_up(order: int, pages: DataFrame) -> DataFrame:
@@ -66,18 +101,10 @@ def score_texts(docs: DataFrame, model: KatzModel, shard_bytes: int = 2 * SHARD_
         results = stored(results)
         return results.union(look_up(order - 1, results.where(F.col("topic") == order - 1)))
 
-    doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID))
-    texts = docs.select(doc_id.alias("doc_id"), valid_text().alias("text"))
     parts = look_up(layout.order, map_batches(texts, scorer.dispatch, PAGES))
     by_document = scorer.post.deliver(parts.where(F.col("topic") == _SUMS)).groupBy("shard")
     schema = ", ".join(f"{name} bigint" for name in ("doc_id", *_SUMMED))
-    return by_document.applyInArrow(_add_up, schema).select(
-        F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"),
-        "n_tokens",
-        "n_known",
-        (-F.col("base_cost") * LOG_UNIT).alias("base_score"),
-        (-F.col("cost") * LOG_UNIT).alias("score"),
-    )
+    return by_document.applyInArrow(_add_up, schema)
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from kioskledger.llm.arrays import combine, distinct, word_hashes
 from kioskledger.llm.ngrams import END, FIRST_WORD, START, from_lists, keys_of, to_lists, windows_of
 from kioskledger.llm.runtime import map_batches, stored, valid_text
 
-# This also bounds the frequent n-grams of each length, so every frequent word is a common one.
+# So many words get small tokens, and any further ones that are frequent.
 COMMON_WORDS = 2**19
 _MAX_COMMON_CANDIDATES = 2**26
 
@@ -82,7 +82,7 @@ def plan_layout(docs: DataFrame, order: int, shards: int) -> Layout:
     that share of all tokens are frequent. None with twice the share can escape, which is half a
     shard's tokens, and there cannot be more than one over the share of any length.
     """
-    share = 1 / min(4 * shards, COMMON_WORDS)
+    share = 1 / (4 * shards)
 
     def report(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         windows = windows_of(*_words(batch["text"]), order)
@@ -102,11 +102,11 @@ def plan_layout(docs: DataFrame, order: int, shards: int) -> Layout:
     tokens = sums.agg(F.max("count")).first()[0] or 0
 
     is_word = (F.size("gram") == 1) & (F.get("gram", 0) != END)
-    candidates = sums.where(is_word & (F.col("count") > tokens / _MAX_COMMON_CANDIDATES))
-    ranked = candidates.orderBy(F.desc("count"), "gram").limit(COMMON_WORDS)
-    (common,) = from_lists(ranked.toArrow()["gram"], 1)
-
     found = from_lists(sums.where(F.col("count") > share * tokens).toArrow()["gram"], order)
+    often = F.col("count") > tokens * min(share, 1 / _MAX_COMMON_CANDIDATES)
+    ranked = sums.where(is_word & often).orderBy(F.desc("count"), "gram")
+    (common,) = from_lists(ranked.limit(max(COMMON_WORDS, found.shape[1])).toArrow()["gram"], 1)
+
     frequent = _tokens_of(found.ravel(), pd.Index(common)).reshape(found.shape)
     starts = np.tril(np.full((order, order), START, np.uint64), -1)
     return Layout(order, shards, common, np.unique(np.hstack([frequent, starts]), axis=1))

@@ -12,7 +12,7 @@ from kioskledger.llm.katz_model import fit_katz_model, good_turing_losses
 from kioskledger.llm.katz_scoring import score_texts
 from kioskledger.llm.ngram_layout import plan_layout
 from kioskledger.llm.pages import Post, pack, received, table_of, unpack
-from tests.llm.corpora import by_id, documents, numbered, odd_documents, prose, words_of
+from tests.llm.corpora import documents, numbered, odd_documents, prose, words_of
 
 START, END = "<start> ", "<end> "
 
@@ -69,13 +69,11 @@ class PlainKatz:
 
 
 def assert_scored_as(plain, found, rows):
-    expected = defaultdict(Counter)
-    for row in rows:
-        expected[row["doc_id"]].update(plain.sums(row["text"]))
-    found = by_id(found)
-    assert found.keys() == expected.keys()
-    for doc_id, sums in expected.items():
-        scored = {name: found[doc_id][name] for name in sums}
+    def in_order(results):
+        return sorted(results, key=lambda row: (str(row["doc_id"]), row["score"]))
+
+    expected = [{"doc_id": row["doc_id"], **plain.sums(row["text"])} for row in rows]
+    for scored, sums in zip(in_order(found.toArrow().to_pylist()), in_order(expected), strict=True):
         assert scored == pytest.approx(sums, rel=1e-9, abs=1e-8)
 
 
