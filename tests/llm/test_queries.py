@@ -1,10 +1,12 @@
 """The ready-made corpus queries, on the sample tables and on awkward ones."""
 
 import re
+import struct
 import zlib
 
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from kioskledger.llm import queries, queries_sql, runtime
 from tests.llm.corpora import by_id, corpus_sql, doc, odd_documents, prose, write_corpus
@@ -76,3 +78,15 @@ def test_the_language_model_beats_its_yardstick_on_held_out_documents(spark, sam
     held_out = queries.language_model_scores(spark, sample_dir).where("held_out")
     score, base_score = held_out.groupBy().sum("score", "base_score").first()
     assert score > base_score
+
+
+def test_every_packed_piece_has_the_checksum_of_its_own_ids(spark, awkward_corpus, tokenizer_dir):
+    tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/{queries.TOKENIZER_FILE}")
+    left = {
+        row["doc_id"]: [*tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, 1]
+        for row in pq.read_table(f"{awkward_corpus}/documents.parquet").to_pylist()
+    }
+    for piece in queries.sequence_layout(spark, awkward_corpus).sort("start").collect():
+        ids, left[piece.doc_id] = left[piece.doc_id], left[piece.doc_id][piece.length :]
+        assert piece.ids_crc32 == zlib.crc32(struct.pack(f"<{piece.length}I", *ids[: piece.length]))
+    assert not any(left.values())

@@ -1,16 +1,18 @@
 import random
 import re
+from hashlib import sha256
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from kioskledger.llm.queries import secret_findings
 from kioskledger.llm.runtime import stored
 from kioskledger.llm.secret_scan import GENERIC_RULES, RULES, Rule, redacted, with_secrets
 from kioskledger.llm.trigram_index import candidates, trigram_index
 from kioskledger.llm.trigram_queries import EVERY_TEXT, AllOf, AnyOf, trigram_query
-from tests.llm.corpora import by_id, doc, documents, numbered, odd_results, prose
+from tests.llm.corpora import by_id, doc, documents, numbered, odd_results, prose, write_corpus
 
 # Every credential in this file is made up for the test.
 EXAMPLES = {
@@ -116,3 +118,16 @@ def test_overlapping_secrets_are_redacted_once(spark):
     cleaned = by_id(found.withColumn("text", redacted(F.col("text"), F.col("secrets"))))
     expected = ["😀 password=[REDACTED], [REDACTED]", "nothing", None]
     assert [cleaned[n]["text"] for n in range(3)] == expected
+
+
+def test_the_query_spells_out_and_digests_the_spans_of_a_plain_scan(spark, tmp_path):
+    def listed(secrets):
+        return ",".join("{kind}:{start}:{end}".format(**secret) for secret in secrets)
+
+    texts = [f"😀 token={EXAMPLES['hex']}", None, " é ".join(reversed(EXAMPLES.values()))]
+    found = by_id(secret_findings(spark, write_corpus(tmp_path, numbered(texts))))
+    assert found[0]["spans"] == "assign:8:24,hex:8:24"
+    for doc_id, secrets in enumerate(map(scan_everything, texts)):
+        generic = listed(s for s in secrets if s["kind"] in ("assign", "access", "hex"))
+        assert found[doc_id]["spans"] == listed(secrets)
+        assert found[doc_id]["base_sha256"] == sha256(generic.encode()).hexdigest()
