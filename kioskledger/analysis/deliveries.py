@@ -14,7 +14,8 @@ from kioskledger.operators.joins import lookup_by
 from kioskledger.operators.ordering import with_neighbour
 from kioskledger.operators.partitioning import spread
 from kioskledger.schemas import PRINT_IDENTITY
-from kioskledger.sources.exports import file_size, is_export
+from kioskledger.sources.exports import is_export
+from kioskledger.sources.sheets import file_size
 from kioskledger.storage.scratch import materialize
 from kioskledger.vocabulary import SHEET_HEADERS
 

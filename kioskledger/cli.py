@@ -3,7 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from datetime import date
 from decimal import Decimal
 
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kioskledger.analysis.reloads import already_loaded
 from kioskledger.jobs import (
-    corrections,
     from_files,
     ingest,
     models,
@@ -19,22 +18,23 @@ from kioskledger.jobs import (
     payments,
     reconcile,
     recovery,
-    refresh,
     registry,
+    upkeep,
 )
+from kioskledger.jobs.books import has_books, last_adjustments
+from kioskledger.jobs.recorded_contract import recorded_contract
 from kioskledger.jobs.settlement import publish_ledger
-from kioskledger.operators.counts import tally_prints
+from kioskledger.jobs.withdrawals import trace_exports
 from kioskledger.plans.catalog import QUERIES
 from kioskledger.schemas import TABLES
 from kioskledger.session import build_session
 from kioskledger.sinks.pages import typeset_pdf
-from kioskledger.sources.inbox import read_inbox, read_registry_folder, stream_inbox
+from kioskledger.sources.inbox import WatchedInbox, read_inbox, read_registry_folder, stream_inbox
 from kioskledger.sources.tables import Tables
 from kioskledger.sources.workbooks import convert_workbooks, read_first_sheet
-from kioskledger.storage.files import FolderStream
-from kioskledger.storage.store import Snapshot, publishing
+from kioskledger.storage.store import INDEX, Snapshot, publishing
 from kioskledger.streaming import activity, intake, resettle, settlement
-from kioskledger.terms import Contract, Terms
+from kioskledger.terms import STANDING_TERMS, Contract, Terms
 
 
 def _month(text: str) -> date:
@@ -51,13 +51,16 @@ _OPTIONS = {
     "registry": {"--registry": dict(required=True, help="a JSON registry, or a folder of them")},
     "strict": {"--strict": dict(action="store_true", help="publish nothing from damaged input")},
     "prices": {"--tables": dict(help="folder of rate_card and public_holidays, if not standing")},
+    "contract": {"--tables": dict(help="folder of the contract's tables, if not the recorded one")},
+    "delivery": {"--delivery": dict(action="store_true", help="the inbox holds only later files")},
+    "books": {"--books": dict(required=True, help="output folder of a kept settlement")},
     "terms": {
         "--category": dict(help="registry category"),
         "--daily-minimum": dict(type=Decimal, help="guaranteed amount per working day"),
         "--weekly-off": dict(type=int, nargs="*", help="weekdays off, Monday being 0"),
         "--excluded-codes": dict(type=int, nargs="*", help="codes of test machines"),
         "--cancelled-statuses": dict(nargs="*", help="print statuses that earn nothing"),
-        "--reject-unrated": dict(action="store_true", help="fail on a type without a rate"),
+        "--reject-unrated": dict(action="store_const", const=True, help="fail on an unrated type"),
         "--max-period-days": dict(type=int, help="fail on a longer period"),
     },
     "pdf": {"--pdf": dict(action="store_true", help="also typeset each page as PDF")},
@@ -87,15 +90,24 @@ class _Run:
     def stream(self, name: str) -> DataFrame:
         return Tables(self.spark, self.args.tables).stream(name, self.args.files_per_batch)
 
-    def terms(self) -> Terms:
+    def terms(self, defaults: Terms = STANDING_TERMS) -> Terms:
         given = {field.name: getattr(self.args, field.name) for field in fields(Terms)}
-        return Terms(**{name: value for name, value in given.items() if value is not None})
+        return replace(defaults, **{name: v for name, v in given.items() if v is not None})
 
     def contract(self) -> Contract:
         tables = map(self.table, ("machine_registry", "rate_card", "public_holidays"))
         return Contract(*tables, self.terms())
 
-    def exports(self, files: FolderStream | None = None) -> DataFrame | FolderStream:
+    def kept_contract(self) -> Contract:
+        """The contract that the output records, with whatever the command line states instead."""
+        output = Snapshot(self.spark, self.args.output)
+        if self.args.tables and not has_books(output):
+            return self.contract()
+        recorded = recorded_contract(output)
+        tables = self.contract() if self.args.tables else recorded
+        return replace(tables, terms=self.terms(recorded.terms))
+
+    def exports(self, files: WatchedInbox | None = None) -> DataFrame | WatchedInbox:
         files = files or read_inbox(self.spark, self.args.inbox)
         return files.transform(convert_workbooks) if self.args.workbooks else files
 
@@ -111,9 +123,8 @@ class _Run:
             read_sheet=read_first_sheet if args.workbooks else None,
             lenient=args.lenient,
             strict=args.strict,
-            **extras,
         )
-        job(self.spark, args.inbox, args.registry, args.output, options)
+        job(self.spark, args.inbox, args.registry, args.output, replace(options, **extras))
 
     def follow_log(self, job: Callable[..., Snapshot], *tables: str) -> None:
         inputs = [self.stream("print_log"), *map(self.table, tables)]
@@ -152,6 +163,17 @@ def _statements(run: _Run) -> None:
     run.end_to_end(from_files.run_statements)
 
 
+@_command("inbox", "registry", "prices", "strict", "terms")
+def _keep(run: _Run) -> None:
+    """Bring the published statements in line with the inbox and the registry as they are now."""
+    output, kept = Snapshot(run.spark, run.args.output), {}
+    if has_books(output):
+        recorded = recorded_contract(output)
+        prices = {} if run.args.tables else {"rates": recorded.rates, "holidays": recorded.holidays}
+        kept = {"terms": run.terms(recorded.terms), **prices}
+    run.end_to_end(from_files.keep_statements, **kept)
+
+
 @_command("tables", "period", "terms")
 def _settle(run: _Run) -> None:
     """From the print log to the ledger, the summary and a statement per machine."""
@@ -166,20 +188,20 @@ def _close(run: _Run) -> None:
     month_close.close_months(log, run.contract(), args.output, args.months, args.months_per_step)
 
 
-@_command("inbox", "tables", "terms")
+@_command("inbox", "contract", "terms")
 def _refresh(run: _Run) -> None:
     """Merge new exports into the ledger stored in the output folder."""
-    refresh.refresh_ledger(run.exports(), run.contract(), run.args.output, run.args.lenient)
+    upkeep.refresh_ledger(run.exports(), run.kept_contract(), run.args.output, run.args.lenient)
 
 
-@_command("inbox", "tables", "terms")
+@_command("inbox", "contract", "delivery", "terms")
 def _correct(run: _Run) -> None:
-    """Keep the ledger of the log and the inbox true, also when exports are saved over."""
-    files, contract, output = run.exports(), run.contract(), run.args.output
-    if not Snapshot(run.spark, output).version:
-        tally = tally_prints(run.table("print_log"), contract.terms)
-        corrections.open_ledger(tally, files.limit(0), contract, output)
-    corrections.correct_ledger(files, contract, output, run.args.lenient)
+    """Keep a ledger true to its inbox, also when exports are saved over or taken out."""
+    contract, args = run.kept_contract(), run.args
+    if not Snapshot(run.spark, args.output).version:
+        publish_ledger(run.table("print_log"), contract, args.output)
+    job = upkeep.correct_ledger if args.delivery else upkeep.mirror_inbox
+    job(run.exports(), contract, args.output, args.lenient)
 
 
 @_command("inbox", "tables", "terms")
@@ -191,10 +213,24 @@ def _already_loaded(run: _Run) -> None:
         draft.replace("already_loaded", repeats)
 
 
-@_command("tables", "terms")
+@_command("contract", "terms")
 def _restate(run: _Run) -> None:
-    """Apply the current registry, holidays and terms to the stored ledger."""
-    refresh.restate_ledger(run.contract(), run.args.output)
+    """Apply the current registry, rates, holidays and terms to the stored ledger."""
+    upkeep.restate_ledger(run.kept_contract(), run.args.output)
+
+
+@_command("books")
+def _adjustments(run: _Run) -> None:
+    """List what each machine is owed, and by how much the last run has changed that."""
+    with publishing(run.spark, run.args.output) as draft:
+        draft.replace("adjustments", last_adjustments(Snapshot(run.spark, run.args.books)))
+
+
+@_command("books")
+def _withdrawal_impact(run: _Run) -> None:
+    """List what each settled export earned, and what taking it out of the inbox would change."""
+    with publishing(run.spark, run.args.output) as draft:
+        draft.replace("withdrawal_impact", trace_exports(Snapshot(run.spark, run.args.books)))
 
 
 @_command("tables", "terms")
@@ -218,7 +254,7 @@ def _ingest(run: _Run) -> None:
 
 @_command("inbox")
 def _recover(run: _Run) -> None:
-    """Merge the records with other headers or time formats into the ingested table."""
+    """Take records with other headers or time formats into a ledger or an ingested table."""
     recovery.recover_exports(run.exports(), run.args.output)
 
 
@@ -346,7 +382,7 @@ def _compact(run: _Run) -> None:
 
 @_command()
 def _outputs(run: _Run) -> None:
-    """Only list the current folders of an output, as every command does when it ends."""
+    """Only list the current folders of an output, also where each code has its own."""
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -358,5 +394,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args.command(_Run(spark, args))
     output = Snapshot(spark, args.output)
     for name in output:
-        for folder in output.folders(name):
+        scattered = name + INDEX in output and args.command is not _outputs
+        for folder in [f"see {name}{INDEX}, or run outputs"] if scattered else output.folders(name):
             print(name, folder, sep="\t")

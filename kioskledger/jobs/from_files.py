@@ -1,4 +1,4 @@
-"""The two end-to-end jobs: from an inbox of exports and a folder of registry documents."""
+"""The end-to-end jobs: from an inbox of exports and a folder of registry documents."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -6,20 +6,27 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from kioskledger.functions.dates import month_of
+from kioskledger.jobs.books import has_books, open_books, period_of
 from kioskledger.jobs.concurrency import side_by_side
 from kioskledger.jobs.findings import export_findings, findings, settlement_findings, store_warnings
 from kioskledger.jobs.gate import input_faults, pass_gate
 from kioskledger.jobs.ingest import Intake, count_exports
 from kioskledger.jobs.loaded_files import Claim
-from kioskledger.jobs.registry import readable_records
-from kioskledger.jobs.settlement import store_ledger, store_statements
+from kioskledger.jobs.statement_files import issue_statements, issue_summary
+from kioskledger.jobs.upkeep import mirror_into
 from kioskledger.operators.ledger import wide_ledger
 from kioskledger.operators.registry import latest_records
 from kioskledger.operators.report import html_lines, html_statements
 from kioskledger.sinks.pages import Typesetter, write_html_pages, write_pdf_pages
 from kioskledger.sources.inbox import read_inbox, read_registry_folder
+from kioskledger.sources.registry_documents import (
+    parse_documents,
+    registry_records,
+    skipped_documents,
+)
 from kioskledger.sources.tables import holiday_table, rate_table
 from kioskledger.sources.workbooks import SheetReader, convert_workbooks
+from kioskledger.storage.scratch import materialize
 from kioskledger.storage.store import Draft, Snapshot, publishing
 from kioskledger.terms import STANDING_TERMS, Contract, Terms
 
@@ -73,13 +80,71 @@ def run_statements(
     """
 
     def publish(draft: Draft, counts: DataFrame, contract: Contract) -> None:
-        store_statements(draft, store_ledger(draft, counts, contract))
+        draft.notes["lenient"] = options.lenient
+        open_books(draft, counts, contract, with_statements=True)
 
     with publishing(spark, output, afresh=True) as draft:
         _settle(draft, inbox, registry, options, publish)
     return draft
 
 
+def keep_statements(
+    spark: SparkSession, inbox: str, registry: str, output: str, options: Options = Options()
+) -> Snapshot:
+    """Bring a published settlement in line with its inbox and its registry, and list ``changes``.
+
+    The result is that of :func:`run_statements`, together with any log that the ledger was opened
+    on. But only new, saved-over and removed exports and edited sites are settled, and only the
+    statements that they change are issued again. The gate looks at the exports that this run reads.
+    """
+    if not has_books(Snapshot(spark, output)):
+        return run_statements(spark, inbox, registry, output, options)
+
+    with publishing(spark, output) as draft:
+        files, contract = side_by_side(
+            spark,
+            lambda: _exports(spark, inbox, options),
+            lambda: _contract(draft, registry, options),
+        )
+        intake = mirror_into(draft, files, contract, options.lenient, _registry_findings(draft))
+        _check(draft, intake, contract, options)
+        if "statements" not in draft:
+            issue_statements(draft)
+            issue_summary(draft, period_of(draft))
+    return draft
+
+
+def _exports(spark: SparkSession, inbox: str, options: Options) -> DataFrame:
+    files = read_inbox(spark, inbox)
+    return convert_workbooks(files, options.read_sheet) if options.read_sheet else files
+
+
+def _contract(draft: Draft, registry: str, options: Options) -> Contract:
+    """Read the registry, which is a folder or one file, and store it with what was skipped."""
+    spark = draft.spark
+    parsed = materialize(parse_documents(read_registry_folder(spark, registry)))
+    sites, _ = side_by_side(
+        spark,
+        lambda: draft.replace("registry", latest_records(registry_records(parsed))),
+        lambda: draft.replace("skipped_documents", skipped_documents(parsed)),
+    )
+    return Contract(
+        registry=sites,
+        rates=rate_table(spark) if options.rates is None else options.rates,
+        holidays=holiday_table(spark) if options.holidays is None else options.holidays,
+        terms=options.terms,
+    )
+
+
+def _registry_findings(draft: Draft) -> DataFrame:
+    return findings(draft.read("skipped_documents"), "skipped_document", "path", "version_id")
+
+
+def _check(draft: Draft, intake: Intake, contract: Contract, options: Options) -> None:
+    if options.strict:
+        pass_gate(input_faults(intake, draft.read("skipped_documents"), contract), draft.root)
+
+
 def _settle(
     draft: Draft,
     inbox: str,
@@ -87,45 +152,30 @@ def _settle(
     options: Options,
     publish: Callable[[Draft, DataFrame, Contract], None],
 ) -> None:
-    """Read the inbox and the registry, which is a folder or one file, and publish what they give.
+    """Read the inbox and the registry, and publish what they give.
 
     Beside that go the registry that was used, the files that were read, and all that was wrong.
     """
     spark = draft.spark
 
     def take_exports() -> tuple[Claim, Intake]:
-        claim = Claim(draft, read_inbox(spark, inbox))
-        files = claim.files
-        if options.read_sheet:
-            files = convert_workbooks(files, options.read_sheet)
-        return claim, count_exports(files, options.terms, options.lenient)
+        claim = Claim(draft, _exports(spark, inbox, options), options.lenient)
+        return claim, count_exports(claim.files, options.terms, options.lenient)
 
-    def take_registry() -> DataFrame:
-        records = readable_records(draft, read_registry_folder(spark, registry))
-        return draft.replace("registry", latest_records(records))
-
-    (claim, intake), sites = side_by_side(spark, take_exports, take_registry)
-    counts, rejects, outcomes = intake
-    contract = Contract(
-        registry=sites,
-        rates=rate_table(spark) if options.rates is None else options.rates,
-        holidays=holiday_table(spark) if options.holidays is None else options.holidays,
-        terms=options.terms,
+    (claim, intake), contract = side_by_side(
+        spark, take_exports, lambda: _contract(draft, registry, options)
     )
+    _check(draft, intake, contract, options)
+    counts, rejects, outcomes = intake
 
-    skipped = draft.read("skipped_documents")
-    if options.strict:
-        pass_gate(input_faults(intake, skipped, contract), draft.root)
+    def warn() -> None:
+        found = export_findings(outcomes), settlement_findings(counts, contract)
+        store_warnings(draft, _registry_findings(draft), *found)
 
-    found = [
-        findings(skipped, "skipped_document", "path", "version_id"),
-        export_findings(outcomes),
-        settlement_findings(counts, contract),
-    ]
     side_by_side(
         spark,
         lambda: publish(draft, counts, contract),
         lambda: draft.replace("quarantine", rejects),
         lambda: claim.record(outcomes),
-        lambda: store_warnings(draft, *found),
+        warn,
     )

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from kioskledger.jobs.concurrency import side_by_side
 from kioskledger.jobs.findings import export_findings, store_warnings
-from kioskledger.jobs.loaded_files import FILE_KEY, Claim
+from kioskledger.jobs.loaded_files import Claim
 from kioskledger.operators.cleaning import is_counted, publishable_prints
 from kioskledger.operators.counts import TALLY_KEYS
-from kioskledger.schemas import PRINT_KEYS, PRINT_LOG, require_columns
+from kioskledger.schemas import FILE_KEY, PRINT_KEYS, PRINT_LOG, require_columns
 from kioskledger.sources.exports import (
     IS_HEADER,
     RECORD_COLUMNS,
@@ -23,6 +23,7 @@ from kioskledger.storage.store import Snapshot, publishing
 from kioskledger.terms import STANDING_TERMS, Terms
 
 QUARANTINE_COLUMNS = [*REJECT_COLUMNS, "raw"]
+_OF_FILE = [*FILE_KEY, "digest", "lacking"]
 
 
 class Intake(NamedTuple):
@@ -49,8 +50,7 @@ def count_exports(files: DataFrame, terms: Terms = STANDING_TERMS, lenient: bool
     decoded = decode_exports(files, lenient, headers=True).withColumn("day", F.to_date("issued_at"))
     summary = materialize(
         decoded.groupBy(
-            *FILE_KEY,
-            "lacking",
+            *_OF_FILE,
             F.when(is_good & is_counted(terms), F.struct(*TALLY_KEYS)).alias("counted"),
             F.when(is_reject, F.struct(*QUARANTINE_COLUMNS)).alias("reject"),
         ).agg(F.count_if(F.col("record_no") > 0).alias("prints"))
@@ -60,16 +60,18 @@ def count_exports(files: DataFrame, terms: Terms = STANDING_TERMS, lenient: bool
     return Intake(
         counts=summary.where(counted).select(*FILE_KEY, "counted.*", "prints"),
         rejects=summary.where(reject.isNotNull()).select("reject.*"),
-        outcomes=file_outcomes(summary, taken, reject["record_no"], records),
+        outcomes=file_outcomes(summary, taken, F.col("counted.day"), reject["record_no"], records),
     )
 
 
 def file_outcomes(
-    rows: DataFrame, taken: Column, rejected_record: Column, *further: Column
+    rows: DataFrame, taken: Column, day: Column, rejected_record: Column, *further: Column
 ) -> DataFrame:
-    """Per export: records ``taken`` and ``rejected``, columns ``lacking``, if ``unreadable``."""
-    return rows.groupBy(*FILE_KEY, "lacking").agg(
+    """Per export: records ``taken``, their days, those ``rejected``, and if it's ``unreadable``."""
+    return rows.groupBy(*_OF_FILE).agg(
         F.coalesce(F.sum(taken), F.lit(0)).alias("taken"),
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
         F.count_if(rejected_record > 0).alias("rejected"),
         (F.count_if(rejected_record == 0) > 0).alias("unreadable"),
         *further,
@@ -79,13 +81,14 @@ def file_outcomes(
 def record_outcomes(decoded: DataFrame) -> DataFrame:
     """The :func:`file_outcomes` of decoded records, all good ones of which were taken."""
     is_good = F.col("reason").isNull()
-    return file_outcomes(decoded, is_good.cast("int"), F.when(~is_good, F.col("record_no")))
+    day, rejected = F.when(is_good, F.to_date("issued_at")), F.when(~is_good, F.col("record_no"))
+    return file_outcomes(decoded, is_good.cast("int"), day, rejected)
 
 
 def load_exports(files: DataFrame, output: str, lenient: bool = False) -> Snapshot:
     """Append the good records of new exports to ``records``, and the rest to ``quarantine``."""
     with publishing(files.sparkSession, output) as draft:
-        claim = Claim(draft, files, retry=lenient)
+        claim = Claim(draft, files, lenient)
         load = F.when(F.col("reason").isNull(), draft.version + 1)
         written = draft.append_divided(
             decode_exports(claim.files, lenient).withColumn("load", load),

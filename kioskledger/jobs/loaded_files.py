@@ -1,88 +1,131 @@
-"""Remember which exports an output folder holds, so that each is paid for exactly once."""
+"""Remember which exports an output folder holds, so that each is paid for exactly once.
+
+Its table ``loaded_files`` has a row for every export that a run has read: the file's key, its
+stamp, its ``state``, whether the rules were ``lenient``, and the records ``taken`` with their days.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from kioskledger.jobs.findings import findings
 from kioskledger.operators.joins import broadcast_if_small, without_matches
+from kioskledger.schemas import FILE_KEY
 from kioskledger.sources.exports import is_export
+from kioskledger.sources.sheets import content_digests, is_listed
 from kioskledger.storage.scratch import materialize
-from kioskledger.storage.store import Draft
+from kioskledger.storage.store import Draft, Snapshot, empty_frame
+
+# A file counts if it was simply loaded, or if it stands as the correction of its path.
+LOADED, CORRECTION, SUPERSEDED, UNREADABLE = "loaded", "correction", "superseded", "unreadable"
+FILE_STAMP = ["modified_at", "length", "digest"]
+_LOAD = {
+    "modified_at": "timestamp_ntz",
+    "length": "bigint",
+    "digest": "bigint",
+    "state": "string",
+    "lenient": "boolean",
+    "taken": "bigint",
+    "first_day": "date",
+    "last_day": "date",
+}
+
+
+def counts_now(state: Column) -> Column:
+    """Whether a file in some state has its records in the output. Never null."""
+    return state.isin(LOADED, CORRECTION).eqNullSafe(True)
+
+
+def earlier_loads(output: Snapshot) -> DataFrame:
+    """The key of each file that an output knows, and the rest of its row as ``before``."""
+    if "loaded_files" in output:
+        return output.read("loaded_files").select(*FILE_KEY, F.struct(*_LOAD).alias("before"))
+    fields = ", ".join(map(" ".join, _LOAD.items()))
+    schema = DataType.fromDDL(f"file_id bigint, path string, before struct<{fields}>")
+    return empty_frame(output.spark, schema)
+
+
+def compare_with_loaded(files: DataFrame, output: Snapshot, by_content: bool = False) -> DataFrame:
+    """Each export's key, time and length, what was loaded ``before``, and whether it ``changed``.
+
+    Listed files are told apart by time and length, without opening any, unless ``by_content`` is
+    set. Files in a table always go by their content.
+    """
+    exports = files.where(is_export(F.col("path")))
+    length = F.col("length") if "length" in files.columns else F.lit(None).cast("bigint")
+    listing = exports.select(*FILE_KEY, "modified_at", length.alias("length"))
+    stamp = ["modified_at", "length"]
+    if "loaded_files" in output and (by_content or "length" not in files.columns):
+        listing, stamp = listing.join(content_digests(exports), FILE_KEY), ["digest"]
+    changed = F.struct(*stamp) != F.struct(*[f"before.{name}" for name in stamp])
+    compared = listing.join(earlier_loads(output), FILE_KEY, "left")
+    return compared.withColumn("changed", F.isnotnull("before") & changed)
+
+
+def only_listed(files: DataFrame, claimed: DataFrame) -> DataFrame:
+    """The files that a stored listing names. No other file of a folder is opened."""
+    if not is_listed(files):
+        # This filter reaches the scan, so the files of earlier runs are mostly not even read.
+        files = files.where(F.col("modified_at") >= claimed.agg(F.min("modified_at")).scalar())
+    return files.join(broadcast_if_small(claimed.select(*FILE_KEY)), FILE_KEY, "left_semi")
+
+
+def with_new_load(listing: DataFrame, outcomes: DataFrame, lenient: bool) -> DataFrame:
+    """Add to the listing of some files that were read what is to be recorded ``after`` that."""
+    read = listing.join(outcomes.withColumnRenamed("digest", "read_digest"), FILE_KEY, "left")
+    fields = {
+        "digest": F.col("read_digest"),
+        "state": F.when(F.col("unreadable"), UNREADABLE).otherwise(LOADED),
+        "lenient": F.lit(lenient),
+        "taken": F.coalesce("taken", F.lit(0)),
+    }
+    return read.withColumns(fields).withColumn("after", F.struct(*_LOAD))
 
-FILE_KEY = ["file_id", "path"]
-FILE_STAMP = ["modified_at", "length"]
+
+def changed_findings(listing: DataFrame) -> DataFrame:
+    """Warnings of loaded exports whose new content a job does not take."""
+    return findings(listing, "changed_export", "path", "file_id", "modified_at", "length")
 
 
 class Claim:
-    """The exports that a run has to read, out of all that it is given.
+    """The exports that a job which only ever adds records has to read, out of all it is given.
 
-    A file is known by its id and path. If its time or length changes, it is read again provided
-    that nothing was taken from it, and its old rejects leave the quarantine. Otherwise reading it
-    would pay twice, so it is only reported. With ``retry``, files from which nothing was taken are
-    read again even if they have not changed. A job that is ``replacing`` takes back what a file
-    gave before, so it reads every changed one.
+    A changed file is read again provided that nothing was taken from it, and its old rejects leave
+    the quarantine. Otherwise reading it would count twice, so it is only reported. A ``lenient``
+    run also tries the files from which a strict one took nothing.
 
     Attributes:
-        files: The exports to read.
+        files: The exports to read; with a ``limit``, only so many of the oldest.
         listing: Their keys and stamps, without their content.
         findings: Warnings of the loaded exports that have changed since.
     """
 
     def __init__(
-        self, draft: Draft, files: DataFrame, retry: bool = False, replacing: bool = False
+        self, draft: Draft, files: DataFrame, lenient: bool = False, limit: int | None = None
     ):
-        self._draft = draft
-        listing = export_listing(files).withColumn("taken", F.lit(0).cast("bigint"))
-        self.files, self.listing, changed = files, listing, listing.limit(0)
-        if "loaded_files" in draft:
-            loaded = draft.read("loaded_files").unionByName(changed, allowMissingColumns=True)
-            is_new, gave_nothing = F.col("before").isNull(), F.col("before.taken").eqNullSafe(0)
-            open_again = is_new | _has_changed() | (gave_nothing & retry)
-            unsettled = materialize(_with_earlier_load(listing, loaded).where(open_again))
-            due = is_new | gave_nothing | replacing
+        if "postings" in draft:
+            raise ValueError(f"{draft.root} holds a ledger, which would not be paid these exports")
+        self._draft, self._lenient = draft, lenient
+        self.files, self.listing = files, compare_with_loaded(files, draft)
+        changed = self.listing.limit(0)
+        if "loaded_files" in draft or limit:
+            is_new, gave_nothing = F.isnull("before"), F.col("before.taken").eqNullSafe(0)
+            retried = gave_nothing & lenient & ~F.col("before.lenient")
+            unsettled = materialize(self.listing.where(is_new | F.col("changed") | retried))
+            due = is_new | gave_nothing
             self.listing, changed = unsettled.where(due), unsettled.where(~due)
+            if limit:
+                self.listing = self.listing.orderBy("modified_at", *FILE_KEY).limit(limit)
             self.files = only_listed(files, self.listing)
-            self._release_rejects(self.listing.where(F.col("before").isNotNull()))
-        self.findings = findings(changed, "changed_export", "path", "file_id", *FILE_STAMP)
+            self._release_rejects(self.listing.where(~is_new))
+        self.findings = changed_findings(changed)
 
     def record(self, outcomes: DataFrame) -> None:
         """Note the claimed files as loaded, with the records ``taken`` from each."""
-        listed = self.listing.select(*FILE_KEY, *FILE_STAMP)
-        counted = listed.join(outcomes.select("file_id", "taken"), "file_id", "left")
-        self._draft.upsert("loaded_files", counted.fillna(0, "taken"), FILE_KEY)
+        loads = with_new_load(self.listing, outcomes, self._lenient).select(*FILE_KEY, "after.*")
+        self._draft.upsert("loaded_files", loads, FILE_KEY)
 
     def _release_rejects(self, retried: DataFrame) -> None:
         if not retried.isEmpty():
             kept = without_matches(self._draft.read("quarantine"), retried.select(*FILE_KEY))
             self._draft.replace("quarantine", kept)
-
-
-def export_listing(files: DataFrame) -> DataFrame:
-    """The key and the stamp of each export among some files, without opening any."""
-    length = F.col("length") if "length" in files.columns else F.lit(None).cast("bigint")
-    exports = files.where(is_export(F.col("path")))
-    return exports.select(*FILE_KEY, "modified_at", length.alias("length"))
-
-
-def unchanged_since_loading(files: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The rows of ``loaded_files`` whose export is among the files, just as it was loaded."""
-    known = _with_earlier_load(export_listing(files), loaded).where(F.isnotnull("before"))
-    same = known.where(~_has_changed().eqNullSafe(True))
-    return same.select(*FILE_KEY, "before.*")
-
-
-def _with_earlier_load(listing: DataFrame, loaded: DataFrame) -> DataFrame:
-    before = loaded.select(*FILE_KEY, F.struct(*FILE_STAMP, "taken").alias("before"))
-    return listing.join(before, FILE_KEY, "left")
-
-
-def _has_changed() -> Column:
-    time, length = (F.col(name) != F.col("before")[name] for name in FILE_STAMP)
-    return time | length
-
-
-def only_listed(files: DataFrame, claimed: DataFrame) -> DataFrame:
-    """The files that a stored listing names."""
-    # This filter reaches the scan, so the files of earlier runs are mostly not even opened.
-    recent = files.where(F.col("modified_at") >= claimed.agg(F.min("modified_at")).scalar())
-    return recent.join(broadcast_if_small(claimed.select(*FILE_KEY)), FILE_KEY, "left_semi")

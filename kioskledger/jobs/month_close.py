@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kioskledger.functions.dates import month_of
-from kioskledger.jobs.settlement import stored_layout
 from kioskledger.operators.cleaning import issued_between
 from kioskledger.operators.counts import daily_counts, tally_prints
-from kioskledger.operators.ledger import monthly_ledgers
+from kioskledger.operators.ledger import monthly_ledgers, stored_layout
 from kioskledger.operators.statements import month_totals
 from kioskledger.storage.scratch import materialize_as_table
 from kioskledger.storage.store import Snapshot, publishing

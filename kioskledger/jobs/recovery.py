@@ -3,38 +3,44 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kioskledger.jobs.books import has_books
 from kioskledger.jobs.concurrency import side_by_side
 from kioskledger.jobs.ingest import load_exports
-from kioskledger.jobs.loaded_files import FILE_KEY, FILE_STAMP, only_listed, unchanged_since_loading
-from kioskledger.operators.joins import broadcast_if_small, lookup_by, without_matches
-from kioskledger.sources.exports import RECORD_COLUMNS, RECORD_KEY, recovered_records
+from kioskledger.jobs.loaded_files import compare_with_loaded, only_listed
+from kioskledger.jobs.upkeep import refresh_ledger
+from kioskledger.operators.joins import broadcast_if_small, lookup_by
+from kioskledger.schemas import FILE_KEY
+from kioskledger.sources.exports import RECORD_COLUMNS, RECORD_KEY, REJECT_KEY, recovered_records
 from kioskledger.storage.scratch import materialize
 from kioskledger.storage.store import Draft, Snapshot, publishing
 
 
 def recover_exports(files: DataFrame, output: str) -> Snapshot:
-    """Read loaded exports again under the lenient rules, and list what that ``recovered``.
+    """Read loaded exports again under the lenient rules, and take in what that recovers.
 
-    Those records enter ``records``, in place of their misread forms, and leave the quarantine.
-    Whatever is still bad stays there. Exports that are not loaded yet are loaded first. Each is
-    examined once, and not at all if it was saved over after loading, since its record numbers
-    would then belong to other prints.
+    In a folder with a ledger, those prints are settled under its recorded contract. In any other,
+    they are listed as ``recovered`` and enter ``records``, in place of their misread forms. Either
+    way they leave the quarantine in the same commit, and whatever is still bad stays there.
+
+    Exports that are not loaded yet are loaded too. Each is examined once, and not at all if it was
+    saved over after loading, since its record numbers would then belong to other prints.
     """
+    if has_books(Snapshot(files.sparkSession, output)):
+        return refresh_ledger(files, None, output, lenient=True)
+
     load_exports(files, output)
     with publishing(files.sparkSession, output) as draft:
-        due = unchanged_since_loading(files, draft.read("loaded_files"))
-        if "examined_files" in draft:
-            due = without_matches(due, draft.read("examined_files"))
-        due = materialize(due)
+        compared = compare_with_loaded(files, draft, by_content=True)
+        strict = compared.where(~F.col("changed") & ~F.col("before.lenient"))
+        due = materialize(strict.select(*FILE_KEY, "modified_at", "before"))
         recovered = draft.replace("recovered", recovered_records(only_listed(files, due)))
-        released = recovered.where("was_rejected").select(*RECORD_KEY)
+        released = recovered.where("was_rejected").select(*REJECT_KEY)
         no_rejects = draft.read("quarantine", partitions=[])
         side_by_side(
             draft.spark,
             lambda: _merge_records(draft, recovered, due),
-            lambda: draft.upsert("quarantine", no_rejects, RECORD_KEY, withdrawn=released),
-            lambda: _count_as_taken(draft, released, due),
-            lambda: draft.append("examined_files", due.select(*FILE_KEY, *FILE_STAMP)),
+            lambda: draft.upsert("quarantine", no_rejects, REJECT_KEY, withdrawn=released),
+            lambda: _note_as_examined(draft, released, due),
         )
     return draft
 
@@ -48,8 +54,9 @@ def _merge_records(draft: Draft, recovered: DataFrame, examined: DataFrame) -> N
     draft.upsert("records", placed.select(*RECORD_COLUMNS, "load"), RECORD_KEY, "load")
 
 
-def _count_as_taken(draft: Draft, released: DataFrame, examined: DataFrame) -> None:
-    """Otherwise a later load would take a wholly recovered file for one that gave nothing."""
-    gains = examined.join(released.groupBy("file_id").count(), "file_id")
-    taken = (F.col("taken") + F.col("count")).alias("taken")
-    draft.upsert("loaded_files", gains.select(*FILE_KEY, *FILE_STAMP, taken), FILE_KEY)
+def _note_as_examined(draft: Draft, released: DataFrame, examined: DataFrame) -> None:
+    """Released records count as taken, or a wholly recovered file would seem to have given none."""
+    loads = examined.select(*FILE_KEY, "before.*")
+    gains = loads.join(released.groupBy(*FILE_KEY).count(), FILE_KEY, "left").fillna(0, "count")
+    noted = gains.withColumns({"taken": F.col("taken") + F.col("count"), "lenient": F.lit(True)})
+    draft.upsert("loaded_files", noted.drop("count"), FILE_KEY)

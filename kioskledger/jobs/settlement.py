@@ -1,58 +1,18 @@
 """Settle a period and publish the ledger, the summary and the statements."""
 
-import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
-from kioskledger.functions.dates import month_of
+from kioskledger.jobs.books import open_books
 from kioskledger.jobs.concurrency import side_by_side
 from kioskledger.jobs.findings import settlement_findings, store_warnings
 from kioskledger.operators.cleaning import issued_between
 from kioskledger.operators.counts import daily_counts, tally_prints
-from kioskledger.operators.ledger import daily_ledger, narrow_layout
-from kioskledger.operators.statements import fleet_total, machine_statements, summary_sheet
-from kioskledger.sinks.csv_files import write_ledger_csv, write_statements, write_summary
 from kioskledger.storage.scratch import materialize
-from kioskledger.storage.store import Draft, Snapshot, publishing
+from kioskledger.storage.store import Snapshot, publishing
 from kioskledger.terms import Contract
 
-logger = logging.getLogger(__name__)
-
-
-def stored_layout(ledger: DataFrame) -> DataFrame:
-    """Ledger rows as they are stored: the narrow columns and the ``month`` that divides them."""
-    return narrow_layout(ledger).withColumn("month", month_of("day"))
-
-
-def store_ledger(
-    draft: Draft, counts: DataFrame, contract: Contract, period: tuple[date, date] | None = None
-) -> DataFrame:
-    """Store the ledger of some daily counts by month, and return it."""
-    ledger = stored_layout(daily_ledger(counts, contract, period))
-    return draft.replace("ledger", ledger, "month")
-
-
-def announce_total(total: Row) -> None:
-    """Log the fleet total. Payment is monthly, so a ledger of several months gets a warning."""
-    period = total.period_label or f"{total.first_day} to {total.last_day}"
-    logger.info("%s payable to %d machines for %s", total.payable, total.machines, period)
-    if total.months > 1:
-        logger.warning("the ledger covers %d months, %s", total.months, period)
-
-
-def store_statements(draft: Draft, ledger: DataFrame) -> None:
-    """Write a stored ledger, its summary and its statements as CSV, and note its fleet total."""
-    total, *_ = side_by_side(
-        draft.spark,
-        lambda: fleet_total(ledger).first(),
-        lambda: write_ledger_csv(ledger, draft.new_folder("ledger_csv")),
-        lambda: write_summary(summary_sheet(ledger), draft.new_folder("summary")),
-        lambda: write_statements(machine_statements(ledger), draft.new_folder("statements")),
-    )
-    announce_total(total)
-    draft.notes["fleet_total"] = total.asDict()
-
 
 def publish_ledger(
     log: DataFrame,
@@ -69,11 +29,9 @@ def publish_ledger(
         log = log.where(issued_between(*period))
     counts = materialize(daily_counts(tally_prints(log, contract.terms)))
     with publishing(log.sparkSession, output, afresh=True) as draft:
-        ledger, _ = side_by_side(
+        side_by_side(
             draft.spark,
-            lambda: store_ledger(draft, counts, contract, period),
+            lambda: open_books(draft, counts, contract, period, with_statements),
             lambda: store_warnings(draft, settlement_findings(counts, contract)),
         )
-        if with_statements:
-            store_statements(draft, ledger)
     return draft

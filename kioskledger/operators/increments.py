@@ -1,75 +1,129 @@
-"""Work out how new prints, or a new contract, change a stored ledger."""
+"""Work out how prints that come or go, or a new contract, change a stored ledger and its totals."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kioskledger.functions.dates import days_through
-from kioskledger.functions.money import money
-from kioskledger.operators.ledger import classify_days, settle, with_payable
-from kioskledger.operators.timelines import machine_timelines
+from kioskledger.functions.money import money, total
+from kioskledger.operators.ledger import classify_days, with_payable
 from kioskledger.schemas import MACHINE, MACHINE_DAY
 from kioskledger.terms import Contract
 
+# A ledger's first and last day. An empty ledger has none.
+Period = tuple[date, date] | tuple[None, None]
+
+AMOUNTS = ["earned", "payable"]
+CHANGE_COLUMNS = [*MACHINE_DAY, "action", "old_earned", "old_payable", *AMOUNTS]
+TOTAL_COLUMNS = ["prints", *AMOUNTS]
+_STATUSES = ["day_status", "machine_status"]
+
+
+def is_within(period: Period) -> Column:
+    """Whether a row's ``day`` lies in a period. Never null."""
+    return F.col("day").between(*period) if all(period) else F.lit(False)
+
+
+def with_stored_totals(machines: DataFrame, totals: DataFrame, how: str = "left") -> DataFrame:
+    """Add each machine's ``stored`` totals as a struct, which is null for a new machine."""
+    stored = totals.select(*MACHINE, F.struct(*TOTAL_COLUMNS).alias("stored"))
+    return machines.join(stored, MACHINE, how)
+
+
+def keeps_a_print() -> Column:
+    """Whether a machine's ``stored`` prints and those of its timeline leave it in the ledger."""
+    stored = F.coalesce("stored.prints", F.lit(0).cast("bigint"))
+    return F.coalesce(F.aggregate("timeline.prints", stored, lambda a, b: a + b), stored) > 0
+
 
 def ledger_changes(
-    daily: DataFrame,
-    contract: Contract,
-    *,
-    period: tuple[date, date],
-    stored_period: tuple[date, date],
-    stored_machines: DataFrame,
+    machines: DataFrame,
     stored_rows: DataFrame,
+    contract: Contract,
+    period: Period,
+    stored_period: Period,
 ) -> DataFrame:
-    """The ledger rows that new prints insert or update.
+    """The rows that differ between a stored ledger and one settled afresh, without settling that.
 
-    Three kinds of row are affected: the days with new prints, all days of a new machine, and the
-    new days of every machine when the period grows. No other row is computed.
+    Only these rows are computed: the days whose prints change, every machine's days that enter or
+    leave the period, and all days of a machine that is new, loses its last print or is restated.
 
     Args:
-        daily: ``earned`` of the new prints alone, per machine and day.
-        contract: The contract under which the stored ledger was settled.
-        period: First and last day once the new prints are included.
-        stored_period: First and last day of the stored ledger.
-        stored_machines: The stored ledger's machines, each once.
-        stored_rows: Rows of the stored ledger; they must include the days in ``daily``.
+        machines: Those concerned, with their ``stored`` totals, whether they are ``restated``, and
+            a ``timeline`` of the ``prints`` and ``earned`` to add, which may be negative.
+        stored_rows: Rows of the stored ledger; they must include all of the above.
+        contract: The contract to settle under. Only restated machines may have had another.
+        period: That of the new ledger.
+        stored_period: That of the stored ledger.
 
     Returns:
-        Ledger rows with their ``action``, ``old_earned`` and ``old_payable``.
+        Ledger rows with their ``action``, ``old_earned``, ``old_payable``, the ``prints`` that they
+        gain and their machine's ``stored`` totals. A row is ``revised`` if an amount or a status
+        changes, and has an action only in the first case.
     """
-    all_days = days_through(*map(F.lit, period))
-    new_days = F.array_except(all_days, days_through(*map(F.lit, stored_period)))
-    known = stored_machines.select(*MACHINE, F.lit(True).alias("known"))
-    machines = machine_timelines(daily, period=period).join(
-        known, MACHINE, "left" if period == stored_period else "full"
-    )
-    grid = classify_days(machines, contract, F.when(F.col("known"), new_days).otherwise(all_days))
+    start, end, *old_bounds = (F.lit(day).cast("date") for day in (*period, *stored_period))
+    days, old_days = (F.coalesce(days_through(*b), F.array()) for b in ([start, end], old_bounds))
+    either = F.array_union(days, old_days)
+    moved = F.array_except(either, F.array_intersect(days, old_days))
+    whole = F.isnull("stored") | ~F.col("stays") | F.col("restated")
+    facts = {"period_start": start, "period_end": end, "stays": keeps_a_print()}
+    due = F.when(whole, either).otherwise(moved)
+    grid = classify_days(machines.withColumns(facts), contract, due)
 
-    before = stored_rows.select(
-        *MACHINE_DAY, F.col("earned").alias("old_earned"), F.col("payable").alias("old_payable")
-    )
-    whole_day = money(F.col("earned") + F.coalesce("old_earned", F.lit(0)))
+    old = [F.col(name).alias(f"old_{name}") for name in (*AMOUNTS, *_STATUSES)]
     # A stored ledger compresses so well that Spark would take millions of rows for a small table.
-    merged = grid.join(before.hint("merge"), MACHINE_DAY, "left").withColumn("earned", whole_day)
-    differs = (F.col("earned") != F.col("old_earned")) | (F.col("payable") != F.col("old_payable"))
-    action = F.when(F.col("old_earned").isNull(), "inserted").when(differs, "updated")
-    settled = with_payable(merged, money(contract.terms.daily_minimum))
-    return settled.withColumn("action", action).where(F.col("action").isNotNull())
+    merged = grid.join(stored_rows.select(*MACHINE_DAY, *old).hint("merge"), MACHINE_DAY, "left")
+    whole_day = money(F.col("earned") + F.coalesce("old_earned", F.lit(0)))
+    minimum = money(contract.terms.daily_minimum)
+    settled = with_payable(merged.withColumn("earned", whole_day), minimum)
+
+    def differ(names: list[str]) -> Column:
+        return F.array(*names) != F.array(*[f"old_{name}" for name in names])
+
+    kept = F.col("stays") & F.col("day").between(F.col("period_start"), F.col("period_end"))
+    was_there = F.isnotnull("old_earned")
+    action = (
+        F.when(kept & ~was_there, "inserted")
+        .when(~kept & was_there, "deleted")
+        .when(kept & differ(AMOUNTS), "updated")
+    )
+    revised = action.isNotNull() | (kept & differ(_STATUSES))
+    amounts = {name: F.when(kept, F.col(name)) for name in AMOUNTS}
+    compared = settled.withColumns({"action": action, "revised": revised, **amounts})
+    noticed = compared.where(F.col("revised") | (F.col("prints") != 0))
+    return noticed.select(*CHANGE_COLUMNS, *_STATUSES, "revised", "prints", "stored")
+
 
+def changed_totals(changes: DataFrame) -> DataFrame:
+    """The new totals of the machines in some :func:`ledger_changes`; 0 prints if one has gone."""
+    gains = {"prints": F.sum("prints"), **{name: _gain(name) for name in AMOUNTS}}
+    sums = {name: F.coalesce(F.col("stored")[name], F.lit(0)) + gains[name] for name in gains}
+    columns = [sums["prints"].alias("prints"), *[money(sums[name]).alias(name) for name in AMOUNTS]]
+    return changes.groupBy(*MACHINE, "stored").agg(*columns).drop("stored")
 
-def restated_ledger(stored: DataFrame, contract: Contract) -> DataFrame:
-    """A stored ledger's earnings settled under another registry, calendar or minimum.
 
-    Each row keeps its ``old_payable``. The rates stay those at which the prints were priced.
+def machine_adjustments(totals: DataFrame, changes: DataFrame, period: Period) -> DataFrame:
+    """Where a run leaves each machine that the ledger had before or has after it.
+
+    That is its ``days``, ``earned`` and ``payable``, which are 0 if it has gone, its
+    ``changed_days``, and the ``adjustment`` to what it was owed before.
     """
-    days = stored.select(*MACHINE_DAY, "earned", F.col("payable").alias("old_payable"))
-    return settle(machine_timelines(days), contract)
+    days = (period[1] - period[0]).days + 1 if all(period) else 0
+    moved = changes.groupBy(*MACHINE).agg(
+        F.count("*").alias("changed_days"), _gain("payable").alias("adjustment")
+    )
+    joined = totals.withColumn("days", F.lit(days).cast("bigint")).join(moved, MACHINE, "full")
+    measures = ["days", *AMOUNTS, "changed_days", "adjustment"]
+    return joined.select(*MACHINE, *measures).fillna(0, measures)
 
 
 def as_insertions(ledger: DataFrame) -> DataFrame:
-    """A whole ledger in the form of :func:`ledger_changes`, for when none is stored yet."""
+    """A whole ledger in the form of its changes, for when none was stored before."""
     nothing = money(F.lit(None))
-    return ledger.withColumns(
-        {"action": F.lit("inserted"), "old_earned": nothing, "old_payable": nothing}
-    )
+    added = {"action": F.lit("inserted"), "old_earned": nothing, "old_payable": nothing}
+    return ledger.withColumns(added).select(*CHANGE_COLUMNS)
+
+
+def _gain(amount: str) -> Column:
+    return money(total(amount) - total(f"old_{amount}"))

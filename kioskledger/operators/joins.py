@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 16 * 2**20
+LISTED_VALUES = 100
 
 
 def lookup_by(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -38,6 +39,17 @@ def broadcast_if_small(stored: DataFrame, limit: int = BROADCAST_BYTES) -> DataF
     return stored.hint("broadcast" if (size or 0) <= limit else "merge")
 
 
+def with_values_of(df: DataFrame, values: DataFrame) -> DataFrame:
+    """The rows of ``df`` that have one of the values of a stored column.
+
+    A few values become a filter, which lets a Parquet scan skip the row groups without any.
+    """
+    (name,), few = values.columns, values.take(LISTED_VALUES + 1)
+    if len(few) <= LISTED_VALUES:
+        return df.where(F.col(name).isin([value for (value,) in few]))
+    return df.join(broadcast_if_small(values), name, "left_semi").select(*df.columns)
+
+
 def without_matches(df: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``df`` that equal no stored row of ``keys`` in its columns; null equals null."""
     other = keys.select(*[F.col(name).alias(f"other_{name}") for name in keys.columns])

@@ -1,101 +1,37 @@
-"""A journal of what each export gave to the ledger, and the rows that new entries change.
+"""What each export gave to a ledger.
 
-A *posting* has a ``path``, a machine, a ``day``, ``prints`` and ``earned``. The two amounts are
-negative where it takes earlier postings back.
+A *posting* is a row of a tally with the file that it came from and what it ``earned``. The file is
+null for the prints of the log.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kioskledger.functions.dates import days_through
-from kioskledger.functions.money import total
-from kioskledger.operators.calendar import date_bounds
-from kioskledger.operators.counts import earnings, with_rates
-from kioskledger.operators.ledger import settle
-from kioskledger.operators.timelines import machine_timelines
-from kioskledger.schemas import MACHINE, MACHINE_DAY
+from kioskledger.functions.dates import month_of
+from kioskledger.functions.money import money, totals
+from kioskledger.functions.rules import commission
+from kioskledger.operators.counts import TALLY_KEYS, with_rates
+from kioskledger.schemas import EXPORT_FILES, FILE_KEY, MACHINE_DAY
 from kioskledger.terms import Contract
 
-Period = tuple[date, date] | tuple[None, None]
-
-
-def postings_of(tally: DataFrame, contract: Contract) -> DataFrame:
-    """Price a tally that has a ``path``, which is null for prints that came from no file."""
-    return (
-        with_rates(tally, contract.rates, contract.terms)
-        .groupBy("path", *MACHINE_DAY)
-        .agg(F.sum("prints").alias("prints"), earnings(F.col("prints")).alias("earned"))
-    )
-
 
-def net_postings(postings: DataFrame, *further_keys: str) -> DataFrame:
-    """``prints`` and ``earned`` for each machine and day that is left with a print."""
-    sums = postings.groupBy(*further_keys, *MACHINE_DAY).agg(
-        F.sum("prints").alias("prints"), total("earned").alias("earned")
-    )
-    return sums.where(F.col("prints") > 0)
+def postings_of(counts: DataFrame, contract: Contract) -> DataFrame:
+    """Price daily counts, which may name their files, and give them their ``month``."""
+    unnamed = [name for name in FILE_KEY if name not in counts.columns]
+    nulls = {name: F.lit(None).cast(EXPORT_FILES[name].dataType) for name in unnamed}
+    earned = F.coalesce(commission(F.col("prints"), F.col("rate")), money(0)).alias("earned")
+    priced = with_rates(counts.withColumns(nulls), contract.rates, contract.terms)
+    return priced.select(*FILE_KEY, *TALLY_KEYS, "prints", earned, month_of("day").alias("month"))
 
 
 def reversals(postings: DataFrame) -> DataFrame:
-    """The postings that cancel whatever is left of these."""
-    negated = {name: -F.col(name) for name in ("prints", "earned")}
-    return net_postings(postings, "path").withColumns(negated)
-
-
-def posted_period(postings: DataFrame) -> DataFrame:
-    """One row: the first and the last day that is left with a print, or nulls."""
-    days = postings.groupBy("day").agg(F.sum("prints").alias("prints"))
-    return date_bounds(days.where(F.col("prints") > 0))
+    """The postings that cancel these."""
+    return postings.withColumns({name: -F.col(name) for name in ("prints", "earned")})
 
 
-def corrected_rows(
-    postings: DataFrame,
-    contract: Contract,
-    *,
-    touched: DataFrame,
-    period: Period,
-    stored_period: Period,
-    stored: DataFrame,
-) -> DataFrame:
-    """The rows to insert, update and delete so that a stored ledger agrees with its journal.
-
-    Only the touched machines are settled again. The others merely gain or lose idle days at the
-    ends of the period.
-
-    Args:
-        postings: The whole journal, with the new entries.
-        contract: The contract under which the stored ledger was settled.
-        touched: The machines of the new entries, each once.
-        period: The :func:`posted_period` of the whole journal.
-        stored_period: First and last day of the stored ledger.
-        stored: The stored ledger.
-
-    Returns:
-        Ledger rows with their ``action``, ``old_earned`` and ``old_payable``.
-    """
-    start, end, old_start, old_end = (F.lit(day).cast("date") for day in (*period, *stored_period))
-    all_days = days_through(start, end)
-    new_days = F.array_except(all_days, days_through(old_start, old_end))
-
-    daily = net_postings(postings.join(touched, MACHINE, "left_semi"))
-    others = stored.where(F.col("day") == old_end).join(touched, MACHINE, "left_anti")
-    machines = machine_timelines(daily, period=period if all(period) else None).unionByName(
-        others.select(*MACHINE, F.lit(True).alias("untouched")), allowMissingColumns=True
-    )
-    after = settle(machines, contract, F.when(F.col("untouched"), new_days).otherwise(all_days))
-
-    old = stored.select(
-        *MACHINE_DAY, F.col("earned").alias("old_earned"), F.col("payable").alias("old_payable")
-    )
-    cut_off = old.where(~F.col("day").between(start, end)).join(touched, MACHINE, "left_anti")
-    before = old.join(touched, MACHINE, "left_semi").unionByName(cut_off)
-    differs = (F.col("earned") != F.col("old_earned")) | (F.col("payable") != F.col("old_payable"))
-    action = (
-        F.when(F.isnull("old_earned"), "inserted")
-        .when(F.isnull("earned"), "deleted")
-        .when(differs, "updated")
+def net_postings(postings: DataFrame, *further_keys: str) -> DataFrame:
+    """``prints`` and ``earned`` for each machine and day on which they do not cancel out."""
+    sums = postings.groupBy(*further_keys, *MACHINE_DAY).agg(
+        F.sum("prints").alias("prints"), *totals("earned")
     )
-    compared = after.join(before, MACHINE_DAY, "full").withColumn("action", action)
-    return compared.where(F.col("action").isNotNull())
+    return sums.where((F.col("prints") != 0) | (F.col("earned") != 0))

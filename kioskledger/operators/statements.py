@@ -62,6 +62,11 @@ def fleet_total(ledger: DataFrame) -> DataFrame:
         F.max("day").alias("end"),
         *totals("earned", "payable"),
     )
+    return total_of_machines(machines)
+
+
+def total_of_machines(machines: DataFrame) -> DataFrame:
+    """The :func:`fleet_total` from each machine's amounts, ``days``, ``start`` and ``end``."""
     first, last = F.min("start"), F.max("end")
     months = F.coalesce(F.months_between(month_of(last), month_of(first)) + 1, F.lit(0))
     return machines.agg(

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from kioskledger.analysis.reloads import already_loaded
 from kioskledger.jobs import recovery
+from kioskledger.jobs.books import post
 from kioskledger.jobs.concurrency import side_by_side
-from kioskledger.jobs.corrections import correct_ledger, open_ledger
 from kioskledger.jobs.from_files import Options, run_report, run_statements
 from kioskledger.jobs.gate import InputError, gate_report
 from kioskledger.jobs.ingest import load_exports, publish_quarantine
-from kioskledger.jobs.refresh import merge_into_ledger, refresh_ledger
+from kioskledger.jobs.loaded_files import CORRECTION
+from kioskledger.jobs.upkeep import correct_ledger, open_ledger, refresh_ledger
+from kioskledger.jobs.withdrawals import trace_exports
+from kioskledger.operators.counts import daily_counts
 from kioskledger.operators.statements import machine_statements
 from kioskledger.plans.inputs import table, tally_and_contract
 from kioskledger.sources import exports
@@ -52,17 +55,28 @@ def ledger_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     tally, contract = tally_and_contract(spark, data_dir)
     output = scratch_folder(spark, "refresh")
     with publishing(spark, output) as draft:
-        merge_into_ledger(draft, tally, contract)
+        post(draft, daily_counts(tally), contract)
     return refresh_ledger(table(spark, data_dir, "export_files"), contract, output).read("changes")
 
 
 def ledger_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger of the log and the inbox, apply the files saved later, list the changes."""
+    return _corrected(spark, data_dir).read("changes")
+
+
+def export_withdrawal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each export behind the corrected ledger earned, and what taking it out would change."""
+    earlier, later = INBOX_TABLES
+    source = F.when(F.col("state") == CORRECTION, later).otherwise(earlier).alias("source")
+    return trace_exports(_corrected(spark, data_dir)).select(source, "*").drop("state")
+
+
+def _corrected(spark: SparkSession, data_dir: str) -> Snapshot:
     tally, contract = tally_and_contract(spark, data_dir)
     earlier, later = (table(spark, data_dir, name) for name in INBOX_TABLES)
     output = scratch_folder(spark, "corrections")
     open_ledger(tally, earlier, contract, output)
-    return correct_ledger(later, contract, output).read("changes")
+    return correct_ledger(later, contract, output)
 
 
 def inbox_already_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +91,7 @@ def recover_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def recovered(name: str) -> DataFrame:
         output = recovery.recover_exports(table(spark, data_dir, name), f"{work}/{name}")
-        return output.read("recovered").select(F.lit(name).alias("source"), "*")
+        return output.read("recovered").select(F.lit(name).alias("source"), "*").drop("path")
 
     earlier, later = side_by_side(spark, *[partial(recovered, name) for name in INBOX_TABLES])
     return earlier.union(later)

@@ -5,6 +5,8 @@ from kioskledger.plans.ledgers_sql import (
     LEDGER,
     MACHINE_STATEMENTS,
     WIDE_LEDGER,
+    payable_for,
+    total,
     with_tables,
 )
 from kioskledger.plans.registry_sql import CURRENT_REGISTRY, SKIPPED_VERSIONS
@@ -175,6 +177,42 @@ FULL JOIN ({with_tables(LEDGER, print_log=LOG_AND_INBOX)}) AS old
 WHERE old.earned IS DISTINCT FROM new.earned OR old.payable IS DISTINCT FROM new.payable
 """
 
+# Every ledger without one file, settled in full.
+WITHDRAWAL_IMPACT = f"""
+WITH files AS (
+    SELECT file_id AS file, path FROM ({with_tables(SHEETS, export_files=STANDING_FILES)})
+    WHERE taken AND problem IS NULL
+), ledger AS ({with_tables(LEDGER, print_log=LOG_AND_STANDING_FILES)}),
+given AS (
+    SELECT file_id AS giver, machine_code, location, day, count(*) AS prints, sum(rate) AS earned
+    FROM ({with_tables(COUNTED_PRINTS, print_log=LOG_AND_STANDING_FILES)})
+    LEFT JOIN rate_card USING (doc_type) GROUP BY ALL
+), left_over AS (
+    SELECT file, machine_code, location, day, sum(earned) AS remaining
+    FROM files JOIN given ON giver IS DISTINCT FROM file GROUP BY ALL
+), compared AS (
+    SELECT file, machine_code, location, day, payable, machine_stays IS NULL AS machine_lost,
+           NOT coalesce(day BETWEEN first_day AND last_day, false) AS day_lost,
+           CASE WHEN NOT (machine_lost OR day_lost) THEN {payable_for("coalesce(remaining, 0)")} END
+               AS without_it
+    FROM files CROSS JOIN ledger
+    LEFT JOIN left_over USING (file, machine_code, location, day)
+    LEFT JOIN (SELECT DISTINCT file, machine_code, location, true AS machine_stays FROM left_over)
+        USING (file, machine_code, location)
+    LEFT JOIN (SELECT file, min(day) AS first_day, max(day) AS last_day FROM left_over GROUP BY ALL)
+        USING (file)
+)
+SELECT if(file LIKE 'later%', 'later_files', 'export_files') AS source,
+       CAST(split_part(file, ' ', 2) AS BIGINT) AS file_id, path,
+       (SELECT CAST(coalesce(sum(prints), 0) AS BIGINT) FROM given WHERE giver = file) AS prints,
+       (SELECT {total("earned")} FROM given WHERE giver = file) AS earned,
+       count(DISTINCT (machine_code, location)) FILTER (machine_lost) AS lost_machines,
+       count(DISTINCT day) FILTER (day_lost) AS lost_days,
+       count(*) FILTER (without_it <> payable) AS repriced_rows,
+       {total("coalesce(without_it, 0) - payable")} AS payable_change
+FROM files LEFT JOIN compared USING (file) GROUP BY file, path
+"""
+
 
 def of_both_inboxes(query: str) -> str:
     """SQL that runs a query of ``export_files`` on ``later_files`` too, naming the ``source``."""

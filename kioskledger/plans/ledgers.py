@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kioskledger.jobs.ingest import publish_clean_prints
 from kioskledger.jobs.month_close import close_months
-from kioskledger.jobs.settlement import announce_total, publish_ledger
+from kioskledger.jobs.settlement import publish_ledger
+from kioskledger.jobs.statement_files import announce_total
 from kioskledger.operators import calendar, cleaning, counts, ledger, report, statements
 from kioskledger.operators.ordering import with_position
 from kioskledger.plans.inputs import (
@@ -16,7 +17,7 @@ from kioskledger.plans.inputs import (
 )
 from kioskledger.schemas import MACHINE_DAY
 from kioskledger.sinks.csv_files import write_ledger_csv, write_statements, write_summary
-from kioskledger.sinks.pages import write_whole_pages
+from kioskledger.sinks.pages import write_html_pages
 from kioskledger.sources.ledger_csv import read_ledger_csv
 from kioskledger.sources.tables import Tables
 from kioskledger.storage.scratch import materialize, scratch_folder
@@ -114,10 +115,10 @@ def arabic_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the wide ledger as right-to-left HTML, one page per location and month."""
-    pages = materialize(report.html_statements(report.html_lines(wide_ledger(spark, data_dir))))
+    lines = report.html_lines(materialize(wide_ledger(spark, data_dir)))
     with publishing(spark, scratch_folder(spark, "report")) as draft:
-        write_whole_pages(pages, draft.new_folder("report"))
-    return pages
+        write_html_pages(lines, draft.new_folder("report"))
+    return report.html_statements(lines)
 
 
 def ledger_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The report's pages as HTML files, and as PDF where a typesetter is installed."""
 
+import math
 import sys
 from collections.abc import Callable
 
@@ -10,13 +11,18 @@ from pyspark.sql import functions as F
 
 from kioskledger.functions.html import PAGE_END
 from kioskledger.functions.labels import file_stem
+from kioskledger.operators.joins import broadcast_if_small
 from kioskledger.operators.partitioning import spread
 from kioskledger.operators.report import PAGE, report_page_start
 from kioskledger.storage.files import write_files
+from kioskledger.storage.scratch import materialize, scratch_folder
 
 # Executors receive this module's functions with their tasks and need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LINES_PER_TASK = 500_000
+_LINE_ORDER = ["day", "machine_code"]
+
 Typesetter = Callable[[str], bytes]
 
 
@@ -27,30 +33,55 @@ def typeset_pdf(html: str) -> bytes:
     return HTML(string=html).write_pdf()
 
 
-def _as_files(pages: DataFrame, content: Column, extension: str) -> DataFrame:
-    """Place each page below its month, named after its location."""
+def _page_path(extension: str) -> Column:
+    """A page lies below its month, named after its location."""
     month, stem = F.date_format("month", "yyyy-MM"), file_stem(F.col("location"))
-    path = F.concat(month, F.lit("/"), stem, F.lit(f".{extension}"))
-    return pages.select(path.alias("path"), content.alias("content"))
+    return F.concat(month, F.lit("/"), stem, F.lit(f".{extension}")).alias("path")
 
 
-def write_html_pages(lines: DataFrame, folder: str) -> int:
+def write_html_pages(lines: DataFrame, folder: str, lines_per_task: int = LINES_PER_TASK) -> int:
     """Write rendered lines as one UTF-8 file per location and month; return the number of files.
 
-    The lines are sorted by Spark, which may spill, and streamed into their file, so a page can be
-    of any length.
+    Lines are streamed into their file, so a page can be of any length. One with more than
+    ``lines_per_task`` is cut into ranges, which as many tasks sort and write, and its file is then
+    their bytes end to end. The lines are read more than once, so they should be a stored ledger's.
     """
-    in_order = Window.partitionBy(*PAGE).orderBy("day", "machine_code")
+    pages = lines.groupBy(*PAGE).agg(F.count("*").alias("lines"))
+    long_pages = materialize(pages.where(F.col("lines") > lines_per_task))
+    if long_pages.isEmpty():
+        return write_files(_short_pages(lines), folder)
+
+    chosen = broadcast_if_small(long_pages)
+    long_lines, others = (lines.join(chosen, PAGE, how) for how in ("left_semi", "left_anti"))
+    files = _short_pages(others).unionByName(
+        _written_in_parts(long_lines, long_pages, lines_per_task), allowMissingColumns=True
+    )
+    return write_files(files, folder)
+
+
+def _short_pages(lines: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(*PAGE).orderBy(*_LINE_ORDER)
     opening = F.when(F.lag("day").over(in_order).isNull(), report_page_start())
     closing = F.when(F.lead("day").over(in_order).isNull(), PAGE_END)
-    framed = spread(lines, *PAGE).withColumn("markup", F.concat_ws("", opening, "markup", closing))
-    ordered = framed.sortWithinPartitions(*PAGE, "day", "machine_code")
-    return write_files(_as_files(ordered, F.col("markup"), "html"), folder)
+    framed = spread(lines, *PAGE).withColumn("content", F.concat_ws("", opening, "markup", closing))
+    return framed.sortWithinPartitions(*PAGE, *_LINE_ORDER).select(_page_path("html"), "content")
+
+
+def _written_in_parts(lines: DataFrame, pages: DataFrame, lines_per_task: int) -> DataFrame:
+    """Write the ranges of some pages to shared scratch space, and name each page's ``parts``."""
+    scratch, name = scratch_folder(lines.sparkSession, "pages"), F.sha2(_page_path("html"), 256)
+    ends = F.create_map(F.lit(-1), report_page_start(), F.lit(1), F.lit(PAGE_END))
+    frames = pages.select(*PAGE, F.explode(ends).alias("section", "markup"))
+    framed = lines.withColumn("section", F.lit(0)).unionByName(frames, allowMissingColumns=True)
 
+    order, (total,) = [*PAGE, "section", *_LINE_ORDER], pages.agg(F.sum("lines")).first()
+    ranges = framed.repartitionByRange(math.ceil(total / lines_per_task), *order)
+    part = F.format_string("%s/%010d", name, F.spark_partition_id()).alias("path")
+    pieces = ranges.sortWithinPartitions(*order).select(part, F.col("markup").alias("content"))
+    write_files(pieces, scratch)
 
-def write_whole_pages(pages: DataFrame, folder: str) -> int:
-    """The same files as :func:`write_html_pages`, from pages that are already put together."""
-    return write_files(_as_files(pages, F.col("html"), "html"), folder)
+    parts = F.concat(F.lit(f"{scratch}/"), name).alias("parts")
+    return spread(pages, *PAGE).select(_page_path("html"), parts)
 
 
 def write_pdf_pages(pages: DataFrame, folder: str, typeset: Typesetter = typeset_pdf) -> int:
@@ -60,4 +91,4 @@ def write_pdf_pages(pages: DataFrame, folder: str, typeset: Typesetter = typeset
     def as_pdf(markup: pd.Series) -> pd.Series:
         return markup.map(typeset)
 
-    return write_files(_as_files(pages, as_pdf("html"), "pdf"), folder)
+    return write_files(pages.select(_page_path("pdf"), as_pdf("html").alias("content")), folder)

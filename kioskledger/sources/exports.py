@@ -2,33 +2,24 @@
 
 Spark's CSV reader binds columns by position across files and guesses its way through damage.
 Here every file is bound by its own header, and every record is either typed or rejected with a
-reason. It is all built-in expressions over one row per file, without Python.
+reason. It is all built-in expressions, without Python.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kioskledger.functions.csv_text import cells_of, once
 from kioskledger.functions.dates import parse_issued_at, parse_loose_time
-from kioskledger.operators.partitioning import spread
-from kioskledger.schemas import PRINT_KEYS
+from kioskledger.schemas import FILE_KEY, PRINT_KEYS
+from kioskledger.sources.sheets import file_size, sheet_pieces
 from kioskledger.vocabulary import SHEET_HEADERS
 
 RECORD_KEY = ["file_id", "record_no"]
-REJECT_COLUMNS = [*RECORD_KEY, "path", "reason", "bad_value"]
+REJECT_KEY = [*RECORD_KEY, "path"]
+REJECT_COLUMNS = [*REJECT_KEY, "reason", "bad_value"]
 RECORD_COLUMNS = [*RECORD_KEY, *SHEET_HEADERS]
 IS_HEADER = "is_header"
-LARGE_FILE_BYTES = 4 * 2**20
-
-# Possessive quantifiers keep matching linear and off the stack, however long a cell is.
-# An opening quote and all that follows it up to the closing one:
-_QUOTED = r'"(?:[^"]++|"")*+'
-_CELL = rf'(?:{_QUOTED}"?+)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
-_ENDS_INSIDE_QUOTES = rf"\A(?:{_CELL},)*+{_QUOTED}\z"
-# A record whose only quotes enclose whole cells without commas:
-_NEEDLESS_QUOTES = r'\A(?:"[^",]*+"|[^",]*+)(?:,(?:"[^",]*+"|[^",]*+))*+\z'
-# Inside a quoted cell, the next doubled quote, or else the closing quote and the plain rest:
-_QUOTE_MARKS = r'(?s)\G([^"]*+)"(?:(")|(.*))'
+
 _WHOLE_NUMBER = r"\A\d{1,18}\z"
 
 
@@ -37,24 +28,6 @@ def is_export(path: Column) -> Column:
     return path.endswith(".xls") & ~path.startswith(".") & ~path.contains("/")
 
 
-def file_size(files: DataFrame) -> Column:
-    """A file's bytes, from the listing if it has them, so that a filter need not open the file."""
-    return F.col("length") if "length" in files.columns else F.length("content").cast("bigint")
-
-
-def _unquoted(cell: Column) -> Column:
-    inside = F.regexp_replace(F.substr(cell, F.lit(2)), _QUOTE_MARKS, "$1$2$3")
-    return F.when(cell.startswith('"'), inside).otherwise(cell)
-
-
-def _cells(record: Column) -> Column:
-    """A record's cells. In most records no quote protects anything, and they are simply split."""
-    simple = ~record.contains('"') | record.rlike(_NEEDLESS_QUOTES)
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    split = F.split(F.replace(record, F.lit('"')), ",")
-    return F.when(simple, split).otherwise(F.transform(quoted, _unquoted))
-
-
 def _whole_number(text: Column) -> Column:
     return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
 
@@ -62,46 +35,26 @@ def _whole_number(text: Column) -> Column:
 _PARSERS = {"row_no": _whole_number, "machine_code": _whole_number, "issued_at": parse_issued_at}
 
 
-def _once(value: Column) -> Column:
-    """A costly value, computed here and not again in each later filter that mentions it."""
-    return F.explode(F.array(value))
-
-
-def _sheets(files: DataFrame) -> DataFrame:
-    """Add each export's ``records`` and ``header``, or the ``problem`` that makes it unreadable."""
-    taken = is_export(F.col("path"))
-    text = F.when(taken, F.try_validate_utf8(F.col("content").cast("string")))
-    unmarked = F.regexp_replace(text, "\\A\ufeff", "")
-    records = F.col("records")
-    problem = (
-        F.when(taken & records.isNull(), "not_utf8")
-        .when(F.try_element_at(records, F.lit(-1)).rlike(_ENDS_INSIDE_QUOTES), "open_quote")
-        .when(F.array_size(records) == 0, "no_header")
-    )
-    header = _cells(F.get(records, 0))
-    cut = files.withColumn("records", _once(F.regexp_extract_all(unmarked, F.lit(_RECORD), 0)))
-    return cut.withColumn("problem", problem).withColumn(
-        "header", F.when(F.col("problem").isNull(), header)
-    )
-
-
 def export_inventory(files: DataFrame) -> DataFrame:
     """For each file in the inbox, whether a run reads it and how its header drifts."""
     header, expected = F.col("header"), F.lit(list(SHEET_HEADERS.values()))
-    is_read = header.isNotNull()
-    state = F.when(is_read, "read").when(F.col("problem").isNull(), "ignored")
+    is_read, taken = header.isNotNull(), is_export(F.col("path"))
     absent = [F.when(~F.array_contains(header, text), name) for name, text in SHEET_HEADERS.items()]
     extra = F.array_size(header) - F.array_size(F.array_intersect(header, expected))
-    return _sheets(files).select(
-        "file_id",
-        "path",
-        file_size(files).alias("bytes"),
-        state.otherwise("unreadable").alias("state"),
-        F.when(is_read, F.array_size("records") - 1).cast("bigint").alias("records"),
+    openings = sheet_pieces(files.where(taken)).where(F.col("first_no") == 0)
+    exports = openings.select(
+        *FILE_KEY,
+        "bytes",
+        F.when(is_read, "read").otherwise("unreadable").alias("state"),
+        F.when(is_read, F.col("file_records") - 1).alias("records"),
         F.when(is_read, F.concat_ws(",", *absent)).alias("missing_columns"),
         extra.cast("bigint").alias("extra_headers"),
         (header == expected).alias("standard_layout"),
     )
+    others = files.where(~taken).select(
+        *FILE_KEY, file_size(files).alias("bytes"), F.lit("ignored").alias("state")
+    )
+    return exports.unionByName(others, allowMissingColumns=True)
 
 
 def _places(lenient: bool) -> Column:
@@ -122,35 +75,22 @@ def _places(lenient: bool) -> Column:
 
 def _numbered_records(files: DataFrame, lenient: bool) -> DataFrame:
     """One row per record. ``record_no`` 0 is the header, or stands for an unreadable file."""
-    readable = F.col("problem").isNull()
-    bound = _sheets(files.where(is_export(F.col("path")))).select(
-        "file_id",
-        "path",
+    bound = sheet_pieces(files.where(is_export(F.col("path")))).select(
+        *FILE_KEY,
+        "digest",
         "problem",
-        F.when(~readable, F.col("content")).alias("content"),
+        "content",
+        "first_no",
+        "records",
         F.array_size("header").alias("width"),
         _places(lenient).alias("places"),
         *([_places(lenient=False).alias("named_places")] if lenient else []),
-        F.when(readable, F.col("records")).otherwise(F.array(F.lit(""))).alias("records"),
     )
     place_of = {name: F.get("places", index) for index, name in enumerate(SHEET_HEADERS)}
     lacking = [F.when(place_of[name] < 0, name) for name in (*PRINT_KEYS, "print_status")]
     checked = bound.withColumn("lacking", F.concat_ws(",", *lacking))
-    numbered = checked.select("*", F.posexplode_outer("records").alias("record_no", "record"))
-    return numbered.drop("records")
-
-
-def _shared_out_records(files: DataFrame, lenient: bool) -> DataFrame:
-    """Since a quoted cell may hold line breaks, one task has to cut a file into records.
-
-    Where a listing tells the large files apart without opening any, their records are then shared
-    out for the rest of the work. Either way, each file is read once.
-    """
-    if "length" not in files.columns:
-        return _numbered_records(files, lenient)
-    is_large = F.col("length") > LARGE_FILE_BYTES
-    large = spread(_numbered_records(files.where(is_large), lenient), "file_id", "record_no")
-    return _numbered_records(files.where(~is_large), lenient).unionByName(large)
+    numbered = checked.select("*", F.posexplode_outer("records").alias("place", "record"))
+    return numbered.withColumn("record_no", F.col("first_no") + F.col("place")).drop("records")
 
 
 def _strict_fault() -> Column:
@@ -167,7 +107,8 @@ def decode_exports(files: DataFrame, lenient: bool = False, headers: bool = Fals
 
     ``reason`` is null for a good record, which has the ten typed sheet columns. A bad record or
     an unreadable file has the first reason that applies, and its ``raw`` bytes. ``lacking`` names
-    the columns that decide the pay and that the record's file does not have.
+    the columns that decide the pay and that the record's file does not have, and ``digest`` is a
+    hash of that file's content.
 
     ``lenient`` also reads the sheets of other kiosk software: in a header of ten cells, a column
     that is not found by name is bound by its place, and times may have more forms. A good record's
@@ -176,11 +117,11 @@ def decode_exports(files: DataFrame, lenient: bool = False, headers: bool = Fals
     ``headers`` adds each header as record 0 with the reason ``IS_HEADER``, so that an export
     without records shows too.
     """
-    records = _shared_out_records(files, lenient)
+    records = _numbered_records(files, lenient)
     is_header = F.isnull("problem") & (F.col("record_no") == 0)
     if not headers:
         records = records.where(~is_header)
-    split = records.withColumn("cells", _once(_cells(F.col("record"))))
+    split = records.withColumn("cells", once(cells_of(F.col("record"))))
     texts = {
         name: F.nullif(F.get("cells", F.get("places", index)), F.lit(""))
         for index, name in enumerate(SHEET_HEADERS)
@@ -198,9 +139,8 @@ def decode_exports(files: DataFrame, lenient: bool = False, headers: bool = Fals
         {**typed, **unparsed, **faults, "misshapen": misshapen}
     )
     return judged.select(
-        "file_id",
-        F.col("record_no").cast("bigint"),
-        "path",
+        *REJECT_KEY,
+        "digest",
         "lacking",
         reason.alias("reason"),
         F.when(F.isnull("misshapen"), F.coalesce(*unparsed)).alias("bad_value"),
@@ -219,7 +159,7 @@ def recovered_records(files: DataFrame) -> DataFrame:
     """The good records that only the lenient rules read rightly, and if each ``was_rejected``."""
     fault = F.col("strict_fault")
     recovered = decode_exports(files, lenient=True).where(F.isnull("reason") & fault.isNotNull())
-    return recovered.select(*RECORD_COLUMNS, (fault == "rejected").alias("was_rejected"))
+    return recovered.select(*RECORD_COLUMNS, (fault == "rejected").alias("was_rejected"), "path")
 
 
 def rejects(decoded: DataFrame) -> DataFrame:

@@ -1,45 +1,67 @@
 """Folders of export files and registry documents, and their archived form as tables."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kioskledger.operators.partitioning import spread
+from kioskledger.schemas import FILE_KEY
 from kioskledger.sources.exports import is_export
-from kioskledger.storage.files import FolderStream, read_file, read_files, stream_files, write_files
+from kioskledger.storage.files import file_content, list_files, write_files
 from kioskledger.storage.folders import Folder
+from kioskledger.storage.scratch import materialize
 
-_LONGEST_NAME_BYTES = 255
-_ARCHIVE_PREFIX = r"\Aid=(-?\d+),"
+# The table in a restored inbox that says which archived export each of its files is.
+_ORIGINS = "origins.parquet"
+_ORIGIN = "name string, origin struct<file_id: bigint, path: string, modified_at: timestamp_ntz>"
 _SAVED_AT_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]"
 _VERSION_NAME = r"\A(\d{8}T\d{6}(?:\.\d{1,6})?)_(-?\d+)\.json\z"
 
 
+class WatchedInbox(NamedTuple):
+    """A stream with a batch at every trigger, and a way to ``look`` at the inbox each time."""
+
+    ticks: DataFrame
+    look: Callable[[], DataFrame]
+    files_per_batch: int | None
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "WatchedInbox":
+        """Apply a step to the files that each look finds."""
+        return self._replace(look=lambda: step(self.look()))
+
+
 def _identifier(digits: Column, path: Column) -> Column:
     """The number that a file name spells out, or else a hash of the name."""
     number = digits.try_cast("bigint")
     return F.when(number.cast("string") == digits, number).otherwise(F.xxhash64(path))
 
 
-def _with_file_id(files: DataFrame) -> DataFrame:
-    archived = F.nullif(F.regexp_extract("path", _ARCHIVE_PREFIX, 1), F.lit(""))
-    digits = F.coalesce(archived, F.regexp_extract("path", r"\A(-?\d+)\.xls\z", 1))
-    numbered = files.select(_identifier(digits, F.col("path")).alias("file_id"), *files.columns)
-    return numbered.withColumn("path", F.regexp_replace("path", _ARCHIVE_PREFIX, ""))
-
-
 def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """All files in an inbox, with the columns of the ``export_files`` table.
+    """The files directly in an inbox, with the columns of ``export_files``, a length and a URI.
 
-    A file called ``1234.xls`` keeps that number as its ``file_id``; other names are hashed. One
-    that :func:`restore_inbox` has called ``id=1234,name.xls`` gets back that id and that name.
+    The folder is listed once, now, into a stored manifest; no subfolder is entered. A file is
+    opened only by the task that needs its ``content``. One called ``1234.xls`` keeps that number as
+    its ``file_id``, and other names are hashed. Files of :func:`restore_inbox` get back their own
+    ids, paths and times.
     """
-    return _with_file_id(read_files(spark, folder))
+    listed = list_files(spark, folder).withColumnRenamed("path", "name")
+    file_id = _identifier(F.regexp_extract("name", r"\A(-?\d+)\.xls\z", 1), F.col("name"))
+    origin = F.struct(file_id.alias("file_id"), F.col("name").alias("path"), "modified_at")
+    if _ORIGINS in Folder(spark, folder):
+        origins = spark.read.schema(_ORIGIN).parquet(f"{folder}/{_ORIGINS}")
+        listed, origin = listed.join(origins, "name", "left"), F.coalesce("origin", origin)
+    manifest = listed.withColumn("origin", origin).select("origin.*", "length", "uri")
+    return materialize(spread(manifest, *FILE_KEY)).withColumn("content", file_content())
 
 
 def stream_inbox(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> FolderStream:
-    """The files of an inbox as they arrive. They must be moved in whole, each under a new name."""
-    return stream_files(spark, folder, files_per_batch).transform(_with_file_id)
+) -> WatchedInbox:
+    """The files of an inbox as they arrive. They must be moved in whole."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return WatchedInbox(ticks, lambda: read_inbox(spark, folder), files_per_batch)
 
 
 def read_registry_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -50,14 +72,14 @@ def read_registry_folder(spark: SparkSession, path: str) -> DataFrame:
     """
     stamp, digits = (F.regexp_extract("path", _VERSION_NAME, group) for group in (1, 2))
     named_time = F.to_timestamp_ntz(F.nullif(stamp, F.lit("")), F.lit(_SAVED_AT_FORMAT))
-    if Folder(spark, path).is_file():
-        documents = read_file(spark, path)
-    else:
-        documents = read_files(spark, path).where(F.col("path").rlike(r"\A[^./][^/]*\.json\z"))
-    return documents.select(
+    local_time = F.convert_timezone(F.lit("UTC"), F.current_timezone(), "modified_at")
+    documents = list_files(spark, path)
+    if not Folder(spark, path).is_file():
+        documents = documents.where(F.col("path").rlike(r"(?s)\A[^.].*\.json\z"))
+    return spread(documents, "path").select(
         _identifier(digits, F.col("path")).alias("version_id"),
-        F.coalesce(named_time, F.col("modified_at").cast("timestamp_ntz")).alias("saved_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
+        F.coalesce(named_time, local_time).alias("saved_at"),
+        F.try_validate_utf8(file_content().cast("string")).alias("body"),
         "path",
     )
 
@@ -65,14 +87,15 @@ def read_registry_folder(spark: SparkSession, path: str) -> DataFrame:
 def restore_inbox(export_files: DataFrame, folder: str) -> int:
     """Lay archived exports out as an inbox again, to replay a run.
 
-    Each name starts with the file's id, since paths may repeat. If it then exceeds what a file
-    system allows, only the end of the path is kept.
+    Their paths may repeat, or be longer than a file system allows. So the files are named by id,
+    and a table beside them keeps each one's true path and time.
     """
-    prefix = F.format_string("id=%d,", "file_id")
-    whole, end = F.concat(prefix, "path"), F.concat(prefix, F.right("path", F.lit(50)))
-    name = F.when(F.octet_length(whole) <= _LONGEST_NAME_BYTES, whole).otherwise(end)
+    name = F.format_string("%d-%016x.xls", "file_id", F.xxhash64("path"))
     exports = export_files.where(is_export(F.col("path")))
-    return write_files(exports.select(name.alias("path"), "content"), folder)
+    written = write_files(exports.select(name.alias("path"), "content"), folder)
+    origins = exports.select(name.alias("name"), F.struct(*FILE_KEY, "modified_at").alias("origin"))
+    origins.write.parquet(f"{folder}/{_ORIGINS}")
+    return written
 
 
 def restore_registry_folder(registry_files: DataFrame, folder: str) -> int:

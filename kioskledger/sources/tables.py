@@ -10,10 +10,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kioskledger.schemas import PUBLIC_HOLIDAYS, RATE_CARD, TABLES, require_columns
-from kioskledger.storage.files import file_stream_reader
 from kioskledger.storage.folders import Folder
 from kioskledger.terms import STANDING_HOLIDAYS, STANDING_RATES, STANDING_TERMS, Contract, Terms
 
+BYTES_PER_BATCH = 2**40
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -46,9 +47,13 @@ class Tables:
                     raise
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A checked table as a stream that picks up files as they are added to it."""
+        """A checked table as a stream of every file added to it, however old, in batches."""
         self.check_present(name)
-        reader = file_stream_reader(self.spark, files_per_batch).schema(TABLES[name])
+        reader = self.spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         # A pattern, unlike a plain path, may name a single file as well as a folder.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

@@ -60,4 +60,5 @@ def convert_workbooks(files: DataFrame, read_sheet: SheetReader = read_first_she
 
     is_workbook = is_export(F.col("path")) & F.substring("content", 1, 4).isin(*WORKBOOK_SIGNATURES)
     converted = convert(F.when(is_workbook, F.col("content")))
-    return files.withColumn("content", F.coalesce(converted, "content"))
+    # Without its ``uri``, a file is no longer read from where its unconverted bytes lie.
+    return files.withColumn("content", F.coalesce(converted, "content")).drop("uri")

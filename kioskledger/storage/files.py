@@ -1,51 +1,33 @@
-"""Whole files as rows, and rows as whole files with names of their own."""
+"""Whole files as rows, and rows as whole files with names of their own.
+
+Spark's own readers walk every subfolder on the driver, skip empty files and names that start with
+an underscore, and fail on a colon. Here a task lists one folder, and others read what it found.
+"""
 
 import os
 import re
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import batched, groupby
 from operator import itemgetter
 from posixpath import dirname
-from typing import NamedTuple
 from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from kioskledger.operators.partitioning import spread
 from kioskledger.storage.folders import Folder
-from kioskledger.storage.scratch import materialize
 
 # Executors receive this module's functions with their tasks and need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BYTES_PER_BATCH = 2**40
-
-# Spark's readers skip names that start with a dot or an underscore, and fail on a colon.
-_AWKWARD_PATH = r"(\A|/)[._]|:"
-_LISTING = pa.schema(
-    {"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "length": pa.int64()}
-)
-
-
-class FolderStream(NamedTuple):
-    """A folder's files as a stream, and a way to read those that Spark's stream cannot see.
-
-    The stream has a batch at every trigger, so that a job gets the chance to look for the others.
-    """
-
-    files: DataFrame
-    passed_over: Callable[[], DataFrame]
-
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "FolderStream":
-        """Apply a step to the files of both kinds."""
-        return FolderStream(step(self.files), lambda: step(self.passed_over()))
+_BUFFER_BYTES = 4 * 2**20
+_PROBE_BYTES = 2**16
+_LISTING = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us"), "length": pa.int64()})
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -54,73 +36,22 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _scan(reader: DataFrameReader | DataStreamReader, uri: str) -> DataFrame:
-    return (
-        reader.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("recursiveFileLookup", True)
-        .load(uri)
-        .where((F.col("length") > 0) & ~F.col("_metadata.file_name").contains(":"))
-        .select(
-            F.substr("path", F.lit(len(uri) + 2)).alias("path"),
-            F.col("modificationTime").alias("modified_at"),
-            "length",
-            "content",
-        )
-        .where(~F.col("path").rlike(_AWKWARD_PATH))
-    )
-
-
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's files: relative ``path``, ``modified_at``, ``length`` and ``content``."""
-    uri = Folder(spark, folder).uri
-    scanned, passed_over = _scan(spark.read, uri), _files_spark_passes_over(spark, uri)
-    return scanned.unionByName(passed_over)
-
-
-def read_file(spark: SparkSession, path: str) -> DataFrame:
-    """One file of any name, as a row of :func:`read_files`."""
-    system, location = _locate(Folder(spark, path).uri)
-    listing = pa.Table.from_batches([_listing([system.get_file_info(location)])])
-    return _with_content(spark.createDataFrame(listing), system, dirname(location))
-
-
-def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A stream reader that takes every new file, however old, and a backlog in several batches."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch:
-        return reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-
-
-def stream_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> FolderStream:
-    """:func:`read_files` for files that keep arriving."""
-    uri = Folder(spark, folder).uri
-    files = _scan(file_stream_reader(spark, files_per_batch), uri)
-    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    no_files = ticks.where(F.col("value") < 0).select(F.col("value").alias("length"))
-    ticking = files.unionByName(no_files, allowMissingColumns=True)
-    return FolderStream(ticking, lambda: _files_spark_passes_over(spark, uri))
-
-
-def _files_spark_passes_over(spark: SparkSession, uri: str) -> DataFrame:
-    """The empty and the awkwardly named files directly in a folder, which a task looks for."""
-    system, root = _locate(uri)
-
-    def search(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (entry for entry in _entries(system, root) if entry.is_file)
-        found = (f for f in files if not f.size or re.search(_AWKWARD_PATH, f.base_name))
-        return map(_listing, batched(found, 10_000))
-
-    columns = "path string, modified_at timestamp, length bigint"
-    seen, measures = Observation(), [F.count("*").alias("files"), F.sum("length").alias("bytes")]
-    searched = spark.range(1, numPartitions=1).mapInArrow(search, columns)
-    listing = materialize(searched.observe(seen, *measures))
-    if seen.get["bytes"]:
-        return _with_content(spread(listing, "path"), system, root)
-    return listing.where(F.lit(seen.get["files"] > 0)).withColumn("content", F.lit(b""))
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files directly in a folder, or one named file, without opening any.
+
+    Each has its name as ``path``, its ``modified_at`` in UTC, its ``length`` and its ``uri``.
+    """
+    place = Folder(spark, path)
+    (system, root), single = _locate(place.uri), place.is_file()
+
+    def look(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = [system.get_file_info(root)] if single else _entries(system, root)
+        rows = ((entry.base_name, entry.mtime, entry.size) for entry in entries if entry.is_file)
+        return (pa.record_batch([*zip(*some)], schema=_LISTING) for some in batched(rows, 10_000))
+
+    columns = "path string, modified_at timestamp_ntz, length bigint"
+    uri = F.concat(F.lit(f"{dirname(place.uri) if single else place.uri}/"), "path")
+    return spark.range(1, numPartitions=1).mapInArrow(look, columns).withColumn("uri", uri)
 
 
 def _entries(system: fs.FileSystem, root: str) -> Iterator[fs.FileInfo]:
@@ -129,29 +60,53 @@ def _entries(system: fs.FileSystem, root: str) -> Iterator[fs.FileInfo]:
     return iter(system.get_file_info(fs.FileSelector(root)))
 
 
-def _listing(files: list[fs.FileInfo]) -> pa.RecordBatch:
-    columns = zip(*[(file.base_name, file.mtime, file.size) for file in files])
-    return pa.record_batch(list(columns), schema=_LISTING)
+def file_content(start: Column | int = 0, end: Column | str = "length") -> Column:
+    """The bytes of a listed file, or of those of its lines that start in a range of bytes.
 
-
-def _with_content(listing: DataFrame, system: fs.FileSystem, root: str) -> DataFrame:
-    def read(path: str) -> bytes:
-        with system.open_input_file(f"{root}/{path}") as file:
-            return file.read()
+    Only the rows that reach this expression are read. A file whose length is no longer the listed
+    one fails the job, since its ranges would not fit together.
+    """
 
     @F.arrow_udf("binary")
-    def content_of(paths: pa.Array) -> pa.Array:
-        return pa.array(map(read, paths.to_pylist()), pa.binary())
-
-    return listing.withColumn("content", content_of("path"))
+    def read(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        folders = {}
+        for columns in batches:
+            held, size = [], 0
+            for uri, *wanted in zip(*(column.to_pylist() for column in columns)):
+                if size > _BUFFER_BYTES:
+                    yield pa.array(held, pa.binary())
+                    held, size = [], 0
+                folder, _, name = uri.rpartition("/")
+                system, root = folders.get(folder) or folders.setdefault(folder, _locate(folder))
+                held.append(_lines_in(system, f"{root}/{name}", *wanted))
+                size += len(held[-1])
+            yield pa.array(held, pa.binary())
+
+    return read("uri", "length", F.lit(start), end)
+
+
+def _lines_in(system: fs.FileSystem, path: str, length: int, start: int, end: int) -> bytes:
+    def line_start(earliest: int, limit: int) -> int:
+        for offset in range(earliest - 1, limit - 1, _PROBE_BYTES):
+            if found := re.search(rb"[\r\n]", file.read_at(_PROBE_BYTES, offset)):
+                return offset + found.end()
+        return limit
+
+    with system.open_input_file(path) as file:
+        if file.size() != length:
+            raise OSError(f"{path} has changed since it was listed; run the job again")
+        end = min(end, length)
+        first = line_start(start, end) if start else 0
+        return file.read_at(line_start(end, length) - first, first) if first < end else b""
 
 
 def write_files(files: DataFrame, folder: str) -> int:
     """Write each row's ``content`` to its ``path`` in an empty folder, and count the files.
 
     Consecutive rows of a partition with the same path are the pieces of one file, which is never
-    held whole. Executors write the files, each under a draft name first, so a task that is lost or
-    run twice leaves no partial file under a final name.
+    held whole. A row may instead name a folder of ``parts``, whose files are then its content, in
+    the order of their names. Executors write the files, each under a draft name first, so a task
+    that is lost or run twice leaves no partial file under a final name.
     """
     system, root = _locate(Folder(files.sparkSession, folder).uri)
     system.create_dir(root)
@@ -168,17 +123,31 @@ def write_files(files: DataFrame, folder: str) -> int:
             system.create_dir(dirname(target))
             with system.open_output_stream(draft, compression=None) as file:
                 for _, content in pieces:
-                    file.write(content.as_buffer())
+                    file.write(content)
             system.move(draft, target)
         yield pa.record_batch({"saved": [saved]})
 
-    named = files.select("path", F.col("content").cast("binary"))
+    parts = F.col("parts") if "parts" in files.columns else F.lit(None).cast("string")
+    named = files.select("path", F.col("content").cast("binary"), parts.alias("parts"))
     return named.mapInArrow(save, "saved bigint").agg(F.sum("saved")).first()[0] or 0
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Scalar]]:
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
     """Each run of rows with one path within a batch, as that path and their joined content."""
     for batch in batches:
         runs = pc.run_end_encode(batch["path"])
-        contents = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["content"])
-        yield from zip(runs.values.to_pylist(), pc.binary_join(contents, b""))
+        bounds = [0, *runs.run_ends.to_pylist()]
+        contents = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["content"]), b"")
+        for path, content, first in zip(runs.values.to_pylist(), contents, bounds):
+            parts = batch["parts"][first].as_py()
+            for piece in _contents_of(parts) if parts else [content.as_buffer()]:
+                yield path, piece
+
+
+def _contents_of(parts: str) -> Iterator[pa.Buffer]:
+    system, root = _locate(parts)
+    finished = [part.path for part in _entries(system, root) if not part.base_name.startswith(".")]
+    for path in sorted(finished):
+        with system.open_input_stream(path, compression=None) as part:
+            while piece := part.read_buffer(_BUFFER_BYTES):
+                yield piece

@@ -6,7 +6,7 @@ before it leaves the previous output untouched, and nothing is ever overwritten
 what was once paid stays on record.
 
 Changes to stored rows are written as small *revisions*, which override older rows of the same key
-when the table is read, until ``compact`` folds them in.
+when the table is read, until there are enough of them to be folded in.
 """
 
 import json
@@ -26,6 +26,10 @@ from kioskledger.storage.folders import Folder
 
 # So many small folders of one partition are merged into one, and so are so many merged ones.
 MERGED_AT_ONCE = 32
+# After every so many revisions of a partition, it is rewritten if they hold this share of its rows.
+WEIGHED_EVERY, FOLDED_AT_SHARE = 4, 0.2
+# Files that were replaced only in part have a table with this suffix, of each current ``folder``.
+INDEX = "_index"
 
 # A folder's kind is the first letter if it holds revisions, and the second once for every merge.
 _REVISIONS, _MERGED = "r", "m"
@@ -81,7 +85,10 @@ class Snapshot:
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold an output's current files."""
-        return [f"{self._data}/{name}/{folder}" for folder in self._outputs[name]["folders"]]
+        folders = self._outputs[name]["folders"]
+        if name + INDEX in self:
+            folders = sorted(row.folder for row in self.read(name + INDEX).toLocalIterator())
+        return [f"{self._data}/{name}/{folder}" for folder in folders]
 
     def partitions(self, name: str) -> list[str]:
         """The values of the column that divides a table, as sorted text."""
@@ -136,6 +143,7 @@ class Draft(Snapshot):
         """A folder for a sink to fill, which replaces the output of that name."""
         folder = self._unused_name()
         self._outputs[name] = {"folders": [folder]}
+        self._outputs.pop(name + INDEX, None)
         return f"{self._data}/{name}/{folder}"
 
     def replace(
@@ -182,7 +190,7 @@ class Draft(Snapshot):
         """Put rows in place of all stored rows with the same keys, and return them as stored.
 
         Keys in ``withdrawn`` lose their rows even if they get no new ones. A key must stay in its
-        partition. Nothing is written but these rows and keys, however large the table is.
+        partition. Only these rows and keys are written, until they call for folding that partition.
         """
         occupied = self.partitions(name)
         revision = self._outputs.get(name, {}).get("revision", 0) + 1
@@ -196,13 +204,14 @@ class Draft(Snapshot):
         self._adopt(name, added, rows, partition_by)
         self._outputs[name] |= {"keys": list(keys), "revision": revision}
         self._set_kind(name, [f for f in added if _partition_of(f) in occupied], _REVISIONS)
+        self.compact(name, [p for p in map(_partition_of, added) if self._is_overgrown(name, p)])
         stored = self._scan_with_marks(name, added)
         return stored.where(F.col("_withdrawn").isNull()).select(*rows.columns)
 
-    def compact(self, name: str) -> None:
+    def compact(self, name: str, partitions: Collection[str] | None = None) -> None:
         """Rewrite each partition that several writes have filled, revisions folded in."""
         column = self._outputs[name].get("partition_by")
-        writes = Counter(map(_partition_of, self._live(name)))
+        writes = Counter(map(_partition_of, self._live(name, partitions)))
         scattered = [partition for partition, count in writes.items() if count > 1]
         if scattered:
             rows = self.read(name, scattered).hint("rebalance", *filter(None, [column]))
@@ -215,6 +224,14 @@ class Draft(Snapshot):
         self._commits.create_text(_commit_name(self.version + 1), json.dumps(commit, default=str))
         self.version += 1
 
+    def _is_overgrown(self, name: str, partition: str) -> bool:
+        folders = self._live(name, [partition])
+        revisions = [folder for folder in folders if _REVISIONS in self._kind(name, folder)]
+        if not revisions or len(revisions) % WEIGHED_EVERY:
+            return False
+        revised, whole = (self._scan_with_marks(name, f).count() for f in (revisions, folders))
+        return revised >= FOLDED_AT_SHARE * whole
+
     def _merge_small_folders(self) -> None:
         """Keep the folders, and the times that a row is copied, logarithmic in the writes."""
         alike = defaultdict(list)

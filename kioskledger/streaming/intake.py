@@ -13,7 +13,7 @@ from kioskledger.operators.joins import without_matches
 from kioskledger.operators.ledger import with_machine_status
 from kioskledger.schemas import MACHINE, PRINT_IDENTITY, PRINT_KEYS
 from kioskledger.sources.exports import decode_exports
-from kioskledger.storage.files import FolderStream
+from kioskledger.sources.inbox import WatchedInbox
 from kioskledger.storage.scratch import materialize
 from kioskledger.storage.store import Draft, Snapshot
 from kioskledger.streaming.runner import run_stream
@@ -22,7 +22,7 @@ from kioskledger.terms import STANDING_TERMS, Terms
 
 
 def watch_inbox(
-    files: DataFrame | FolderStream,
+    files: DataFrame | WatchedInbox,
     output: str,
     terms: Terms = STANDING_TERMS,
     interval: str | None = None,
@@ -30,29 +30,36 @@ def watch_inbox(
 ) -> Snapshot:
     """Append arriving exports' counted prints to ``prints``, and rejects to ``quarantine``.
 
-    In a folder, every batch also takes the new files that Spark's stream passes over, which it
-    remembers in ``loaded_files``. So the stream reads the same files as a batch job does.
+    ``files`` is a stream of archived exports, or a folder. That is listed at every trigger and held
+    against ``loaded_files``, so the stream reads the same files as a batch job does.
     """
-    stream, passed_over = files if isinstance(files, FolderStream) else (files, None)
     is_good = F.col("reason").isNull()
     columns = {
         "prints": ["file_id", "record_no", *PRINT_KEYS, "day", "month"],
         "quarantine": QUARANTINE_COLUMNS,
     }
 
-    def prints_and_rejects(exports: DataFrame) -> DataFrame:
+    def append(draft: Draft, exports: DataFrame) -> DataFrame:
         decoded = drop_personal_data(decode_exports(exports, lenient))
         kept = decoded.where(~is_good | is_counted(terms)).withColumn("day", F.to_date("issued_at"))
-        return kept.withColumn("month", F.when(is_good, month_of("day")))
+        dated = kept.withColumn("month", F.when(is_good, month_of("day")))
+        return draft.append_divided(dated, "month", columns)
 
-    def step(draft: Draft, batch: DataFrame) -> None:
-        draft.append_divided(batch, "month", columns)
-        claim = Claim(draft, passed_over()) if passed_over else None
-        if claim and not claim.files.isEmpty():
-            written = draft.append_divided(prints_and_rejects(claim.files), "month", columns)
-            claim.record(record_outcomes(written))
+    if not isinstance(files, WatchedInbox):
+        return run_stream(files, output, append, interval)
+
+    def sweep(draft: Draft, _: DataFrame) -> None:
+        listed, limit = files.look(), files.files_per_batch
+        while True:
+            claim = Claim(draft, listed, lenient, limit)
+            arrived = claim.listing.count()
+            if arrived or "prints" not in draft:
+                claim.record(record_outcomes(append(draft, claim.files)))
+            if arrived != limit:
+                return
+            draft.commit()
 
-    return run_stream(prints_and_rejects(stream), output, step, interval)
+    return run_stream(files.ticks, output, sweep, interval)
 
 
 def pass_unique_prints(

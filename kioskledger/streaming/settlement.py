@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kioskledger.functions.money import total
-from kioskledger.jobs.refresh import merge_into_ledger
+from kioskledger.jobs.books import post
 from kioskledger.operators.cleaning import counted_prints
 from kioskledger.operators.counts import (
     TALLY_KEYS,
@@ -54,7 +54,7 @@ def keep_ledger(
     """Keep ``ledger`` equal, after every batch, to the ledger of all the prints read so far."""
 
     def step(draft: Draft, tally: DataFrame) -> None:
-        merge_into_ledger(draft, tally, contract)
+        post(draft, daily_counts(tally), contract)
 
     return run_stream(tally_prints(log, contract.terms), output, step, interval)
 

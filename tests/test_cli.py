@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame
 from kioskledger.cli import main
 from kioskledger.plans.inputs import table
 from kioskledger.schemas import TABLES, SchemaError
-from kioskledger.sources.inbox import restore_inbox, restore_registry_folder
-from kioskledger.storage.files import FolderStream
+from kioskledger.sources.inbox import WatchedInbox, restore_inbox, restore_registry_folder
 from kioskledger.storage.store import Snapshot
 
 # Each command, the folders that it reads and the job that it starts.
 COMMANDS = {
     "statements": ("inbox registry tables", "jobs.from_files.run_statements"),
+    "keep": ("inbox registry tables", "jobs.from_files.keep_statements"),
     "close --months 2024-01": ("tables", "jobs.month_close.close_months"),
-    "refresh": ("inbox tables", "jobs.refresh.refresh_ledger"),
-    "restate": ("tables", "jobs.refresh.restate_ledger"),
+    "refresh": ("inbox tables", "jobs.upkeep.refresh_ledger"),
+    "restate": ("tables", "jobs.upkeep.restate_ledger"),
     "reconcile": ("tables", "jobs.reconcile.reconcile_ledgers"),
     "ingest --workbooks --lenient": ("inbox", "jobs.ingest.load_exports"),
     "recover": ("inbox", "jobs.recovery.recover_exports"),
@@ -79,10 +79,12 @@ def test_a_command_hands_its_job_the_right_tables(run, output, command):
     with patch(f"kioskledger.{job}") as started:
         run(command, reads)
     given = signature.bind(*started.call_args.args, **started.call_args.kwargs).arguments
-    given = {name: v.files if isinstance(v, FolderStream) else v for name, v in given.items()}
+    watched = {name: value for name, value in given.items() if isinstance(value, WatchedInbox)}
+    given |= {name: inbox.look() for name, inbox in watched.items()}
     frames = {name: value for name, value in given.items() if isinstance(value, DataFrame)}
+    sources = [*frames.values(), *[inbox.ticks for inbox in watched.values()]]
     assert given["output"] == output
-    assert any(frame.isStreaming for frame in frames.values()) == command.startswith("stream")
+    assert any(frame.isStreaming for frame in sources) == command.startswith("stream")
     for name, frame in frames.items():
         assert set(TABLES[PARAMETERS[name]].names) <= set(frame.columns)
 

@@ -10,15 +10,14 @@ from decimal import Decimal
 import pytest
 
 from kioskledger.cli import main
-from kioskledger.jobs.corrections import correct_ledger, open_ledger
 from kioskledger.jobs.from_files import Options, run_statements
 from kioskledger.jobs.gate import InputError, gate_report
 from kioskledger.jobs.ingest import load_exports
 from kioskledger.jobs.payments import reconcile_payments
 from kioskledger.jobs.recovery import recover_exports
-from kioskledger.jobs.settlement import stored_layout
+from kioskledger.jobs.upkeep import correct_ledger, open_ledger
 from kioskledger.operators.counts import tally_prints
-from kioskledger.operators.ledger import daily_ledger
+from kioskledger.operators.ledger import daily_ledger, stored_layout
 from kioskledger.sources.inbox import read_inbox
 from kioskledger.storage.store import Draft, Snapshot
 from kioskledger.vocabulary import FORMS_CATEGORY, SHEET_HEADERS
@@ -96,6 +95,14 @@ def test_an_older_version_that_comes_later_changes_nothing(spark, output):
     assert rows_on_disk(output)["ledger"] == 20 * 20 + 1
 
 
+def test_a_version_with_the_same_id_path_and_time_is_told_by_its_content(spark, output):
+    contract, no_log = standing_contract(spark), tally_prints(frame(spark, "print_log", []))
+    first, later = ([export_file(1, export(3, *[january(2)] * n))] for n in (1, 3))
+    open_ledger(no_log, frame(spark, "export_files", first), contract, output)
+    changes = correct_ledger(frame(spark, "later_files", later), contract, output).read("changes")
+    assert changes.select("action", "old_earned", "earned").collect() == [("updated", 5, 15)]
+
+
 def test_recovered_records_are_merged_once_and_bad_ones_stay(spark, inbox, output):
     renamed = HEADER.replace(SHEET_HEADERS["machine_code"], "code")
     (inbox / "1.xls").write_bytes(export(1, "1/7/2024 9:05", "never").encode())

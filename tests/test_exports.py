@@ -5,23 +5,20 @@ import io
 import json
 import random
 import re
+from collections import Counter
 from datetime import datetime
 
 import pandas as pd
 import pytest
 from pyspark.errors import PythonException
 
-from kioskledger.sources.exports import (
-    LARGE_FILE_BYTES,
-    decode_exports,
-    export_inventory,
-    good_records,
-    rejects,
-)
+from kioskledger.jobs.ingest import load_exports
+from kioskledger.sources import sheets
+from kioskledger.sources.exports import decode_exports, export_inventory, good_records, rejects
 from kioskledger.sources.inbox import read_inbox, restore_inbox
 from kioskledger.sources.workbooks import WORKBOOK_SIGNATURES, convert_workbooks
 from kioskledger.vocabulary import SHEET_HEADERS
-from tests.support import HEADER, export_file, frame, records_of
+from tests.support import HEADER, bag, export_file, frame, records_of
 
 
 def parse_number(text):
@@ -66,11 +63,19 @@ def decode_by_hand(content):
     return {number: judge(lines[0], cells) for number, cells in enumerate(lines[1:], 1)}
 
 
-def decode_with_spark(spark, contents, lenient=False):
-    files = frame(spark, "export_files", [export_file(*entry) for entry in enumerate(contents)])
+def as_files(spark, contents, folder=None):
+    """Some contents as the rows of a table, or as the files of an inbox in a given folder."""
+    if folder is None:
+        return frame(spark, "export_files", [export_file(*entry) for entry in enumerate(contents)])
+    for number, content in enumerate(contents):
+        (folder / f"{number}.xls").write_bytes(content)
+    return read_inbox(spark, str(folder))
+
+
+def decode_with_spark(spark, contents, lenient=False, folder=None):
     outcomes = [{} for _ in contents]
-    half_of_them_large = files.selectExpr("*", f"file_id % 2 + {LARGE_FILE_BYTES} AS length")
-    for row in records_of(decode_exports(half_of_them_large, lenient)):
+    for row in records_of(decode_exports(as_files(spark, contents, folder), lenient)):
+        assert row["record_no"] not in outcomes[row["file_id"]]
         record = {name: row[name] for name in SHEET_HEADERS}
         verdict = (row["reason"], row["bad_value"]) if row["reason"] else record
         outcomes[row["file_id"]][row["record_no"]] = verdict
@@ -86,14 +91,49 @@ def random_export(rng):
     return content[: rng.randrange(len(content))] if rng.random() < 0.1 else content
 
 
-def test_random_files_decode_as_the_csv_module_reads_them(spark):
+@pytest.fixture(params=["table", "folder"])
+def folder(request, tmp_path):
+    return tmp_path if request.param == "folder" else None
+
+
+@pytest.mark.parametrize("block_bytes", [sheets.BLOCK_BYTES, 7])
+def test_random_files_decode_as_the_csv_module_reads_them(spark, folder, monkeypatch, block_bytes):
+    monkeypatch.setattr(sheets, "BLOCK_BYTES", block_bytes)
     rng = random.Random(3)
     contents = [random_export(rng) for _ in range(3000)]
     contents += [b"\xed\xa0\x80", b"\xc0\xaf", b"\xf4\x90\x80\x80"]
-    for content, outcome in zip(contents, decode_with_spark(spark, contents)):
+    for content, outcome in zip(contents, decode_with_spark(spark, contents, folder=folder)):
         assert outcome == decode_by_hand(content), content
 
 
+def test_one_large_export_with_quoted_line_breaks_is_cut_by_many_tasks(spark, folder, monkeypatch):
+    monkeypatch.setattr(sheets, "BLOCK_BYTES", 2_000)
+    owners = ['5" disk', '"a\r\n7,""b""\n"', '"' + "long\n" * 900 + '"', *['"x\ny"'] * 97]
+    lines = [f"{n},A,7,t,d,{owners[n % 100]},,,," for n in range(1, 3_001)]
+    content = "\r\n".join(["\ufeff", HEADER, *lines]).encode()
+    files = as_files(spark, [content, content + b"\xff"], folder)
+
+    *decoded, unreadable = sorted(
+        records_of(decode_exports(files).selectExpr("*", "spark_partition_id() AS task")),
+        key=lambda row: (row["file_id"], row["record_no"]),
+    )
+    found = {row["record_no"]: {name: row[name] for name in SHEET_HEADERS} for row in decoded}
+    assert found == decode_by_hand(content) and len(decoded) == 3_000
+    assert max(Counter(row["task"] for row in decoded).values()) < 3_000 / 4
+    assert (unreadable["reason"], unreadable["raw"]) == ("not_utf8", content + b"\xff")
+
+    digests = {row["file_id"]: row["digest"] for row in (decoded[0], unreadable)}
+    assert dict(sheets.content_digests(files).drop("path").collect()) == digests
+    assert len(set(digests.values())) == 2
+
+
+def test_the_inventory_counts_the_records_of_a_file_of_many_blocks(spark, monkeypatch):
+    files = as_files(spark, [f'\n\n{HEADER}\n1,"a\nb"\n\n2\n', f'{HEADER}\n"open\n', "\n" * 99])
+    whole = bag(export_inventory(files))
+    monkeypatch.setattr(sheets, "BLOCK_BYTES", 2)
+    assert bag(export_inventory(files)) == whole
+
+
 def test_very_long_cells_and_very_wide_records_are_read_whole(spark):
     owner = 'line "one",\n' * 100_000
     quoted = owner.replace('"', '""')
@@ -112,7 +152,7 @@ def test_rejects_keep_their_raw_bytes(spark):
     }
 
 
-def test_an_inbox_folder_is_listed_in_full(spark, tmp_path):
+def test_the_top_of_an_inbox_is_listed_once_and_in_full(spark, tmp_path):
     states = {
         "17.xls": "read",
         "017.xls": "read",
@@ -122,16 +162,23 @@ def test_an_inbox_folder_is_listed_in_full(spark, tmp_path):
         "empty.xls": "unreadable",
         ".hidden.xls": "ignored",
         "upper.XLS": "ignored",
-        "year=2023/old.xls": "ignored",
     }
     inbox = tmp_path / "in box"
-    (inbox / "year=2023").mkdir(parents=True)
-    for name in states:
+    (inbox / "year=2023.xls").mkdir(parents=True)
+    (inbox / "year=2023.xls/endless").symlink_to(inbox)
+    for name in [*states, "year=2023.xls/old.xls"]:
         (inbox / name).write_bytes(b"" if name == "empty.xls" else HEADER.encode())
-    listed = export_inventory(read_inbox(spark, str(inbox))).collect()
+    files = read_inbox(spark, str(inbox))
+    (inbox / "after the listing.xls").write_bytes(b"")
+    listed = export_inventory(files).collect()
     assert sorted((row.path, row.state) for row in listed) == sorted(states.items())
     assert [row.path for row in listed if row.file_id == 17] == ["17.xls"]
 
+    (inbox / "17.xls").write_bytes(b"saved over")
+    assert len(files.where("file_id != 17").select("content").collect()) == len(states) - 1
+    with pytest.raises(PythonException, match="17.xls has changed since it was listed"):
+        files.collect()
+
 
 def test_workbooks_are_converted_and_damaged_ones_rejected(spark):
     def read_sheet(workbook):
@@ -171,6 +218,16 @@ def test_restored_exports_keep_their_ids_and_paths(spark, tmp_path):
     assert dict(quarantine.select("file_id", "path").collect()) == paths
 
 
+def test_a_name_too_long_for_a_file_system_is_loaded_under_its_true_path(spark, tmp_path, output):
+    path = f"{'تصدير' * 30}.{'x' * 45}.xls"
+    archive = [export_file(7, f"{HEADER}\n1,A,7,,,,,,,\nTotal", path)]
+    restore_inbox(frame(spark, "export_files", archive), f"{tmp_path}/inbox")
+    loaded = load_exports(read_inbox(spark, f"{tmp_path}/inbox"), output)
+    assert loaded.read("records").select("file_id", "machine_code").collect() == [(7, 7)]
+    for name in ("quarantine", "loaded_files"):
+        assert loaded.read(name).select("file_id", "path").collect() == [(7, path)]
+
+
 def test_a_lenient_run_reads_other_time_formats(spark):
     times = {
         "1/7/2024 9:05": datetime(2024, 1, 7, 9, 5),
@@ -190,9 +247,9 @@ def test_a_lenient_run_reads_other_time_formats(spark):
 def test_a_lenient_run_binds_unknown_headers_by_their_place(spark):
     english, record = list(SHEET_HEADERS), "1,Alpha,7,form,D1,,2024-03-07 09:05:00,,,printed"
     moved = [*english[:3], SHEET_HEADERS["location"], *english[4:]]
-    sheets = [f"{','.join(header)}\n{record}" for header in (english, moved)]
-    sheets.append(f"{','.join(english)},extra\n{record},x")
-    found = [outcome[1] for outcome in decode_with_spark(spark, sheets, lenient=True)]
+    contents = [f"{','.join(header)}\n{record}" for header in (english, moved)]
+    contents.append(f"{','.join(english)},extra\n{record},x")
+    found = [outcome[1] for outcome in decode_with_spark(spark, contents, lenient=True)]
     assert [(row["location"], row["machine_code"], row["doc_type"]) for row in found] == [
         ("Alpha", 7, "form"),
         ("form", 7, None),

@@ -13,8 +13,8 @@ from kioskledger.jobs.gate import InputError
 from kioskledger.jobs.ingest import load_exports, publish_clean_prints
 from kioskledger.jobs.month_close import close_months, closed_months
 from kioskledger.jobs.reconcile import reconcile_ledgers
-from kioskledger.jobs.refresh import refresh_ledger, restate_ledger
 from kioskledger.jobs.settlement import publish_ledger
+from kioskledger.jobs.upkeep import refresh_ledger, restate_ledger
 from kioskledger.plans import exports_sql, ledgers, ledgers_sql
 from kioskledger.plans.inputs import log_and_contract, table
 from kioskledger.schemas import SchemaError

@@ -12,7 +12,7 @@ from kioskledger.operators.joins import broadcast_if_small
 from kioskledger.operators.report import html_statements
 from kioskledger.plans import controls, costs, costs_sql, exports, ledgers, registry, usage
 from kioskledger.plans.inputs import ledger_of, log_and_contract, table
-from kioskledger.sources.exports import LARGE_FILE_BYTES, decode_exports
+from kioskledger.sources.exports import decode_exports
 from kioskledger.sources.inbox import read_inbox
 from kioskledger.terms import STANDING_HOLIDAYS, STANDING_TERMS
 from tests.support import assert_matches_sql, columns_frame, frame, site
@@ -128,19 +128,18 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, explain):
     assert "LessThan(issued_at,2024-01-26T00:00)" in explain(some_days)
 
 
-def test_each_export_is_read_once_and_only_large_ones_are_shuffled(
+def test_small_exports_are_read_and_cut_once_and_their_bytes_are_not_shuffled(
     spark, sample_dir, tmp_path, explain
 ):
     def plan_for(files):
         return explain(decode_exports(files).where("reason IS NOT NULL"))
 
-    small, large = plan_for(read_inbox(spark, str(tmp_path))).split("Exchange")
-    assert f"LessThanOrEqual(length,{LARGE_FILE_BYTES})" in small.partition("PushedFilters")[2]
-    assert f"GreaterThan(length,{LARGE_FILE_BYTES})" in large.partition("PushedFilters")[2]
+    reading, listing = plan_for(read_inbox(spark, str(tmp_path))).split("ArrowEvalPython")
     archived = plan_for(table(spark, sample_dir, "export_files"))
-    for plan in (small, large, archived, explain(exports.export_inventory(spark, sample_dir))):
+    for plan in (reading, archived, explain(exports.export_inventory(spark, sample_dir))):
         assert plan.count("tryValidateUTF8String") == 1
         assert not re.search("Exchange|Python", plan)
+    assert "EndsWith(path" in listing and "InArrow" not in listing
 
 
 def test_only_a_measured_small_side_is_broadcast(spark, explain):

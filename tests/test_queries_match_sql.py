@@ -42,6 +42,7 @@ STATED = [
     (exports.export_rejects, exports_sql.EXPORT_REJECTS),
     (exports.ledger_refresh, exports_sql.LEDGER_CHANGES),
     (exports.ledger_corrections, exports_sql.LEDGER_CORRECTIONS),
+    (exports.export_withdrawal_impact, exports_sql.WITHDRAWAL_IMPACT),
     (exports.inbox_already_loaded, exports_sql.ALREADY_LOADED),
     (exports.recover_exports, exports_sql.RECOVERED_RECORDS),
     (exports.settlement_gate, exports_sql.INPUT_FAULTS),

@@ -15,8 +15,9 @@ from kioskledger.operators.report import html_lines
 from kioskledger.operators.statements import machine_statements, summary_sheet
 from kioskledger.plans import ledgers, ledgers_sql
 from kioskledger.plans.inputs import ledger_of, table
+from kioskledger.sinks import pages as pages_sink
 from kioskledger.sinks.csv_files import write_ledger_csv, write_statements, write_summary
-from kioskledger.sinks.pages import write_html_pages, write_pdf_pages, write_whole_pages
+from kioskledger.sinks.pages import write_html_pages, write_pdf_pages
 from kioskledger.sinks.registry_json import write_registry_draft
 from kioskledger.sources.ledger_csv import read_ledger_csv
 from tests.awkward import MACHINES
@@ -85,9 +86,9 @@ def test_pages_hold_the_report_rows_and_each_gets_a_file(spark, awkward_dir, tmp
 
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     lines = html_lines(ledgers.wide_ledger(spark, awkward_dir))
-    for write, source in [(write_html_pages, lines), (write_whole_pages, pages)]:
-        folder = tmp_path / write.__name__
-        assert write(source, str(folder)) == len(collected)
+    for lines_per_task in (1_000, 40):
+        folder = tmp_path / str(lines_per_task)
+        assert write_html_pages(lines, str(folder), lines_per_task) == len(collected)
         files = [(path.parent.name, path.read_bytes().decode()) for path in folder.glob("*/*")]
         assert sorted(files) == sorted((f"{page.month:%Y-%m}", page.html) for page in collected)
 
@@ -96,6 +97,25 @@ def test_pages_hold_the_report_rows_and_each_gets_a_file(spark, awkward_dir, tmp
     assert sorted(sizes) == sorted(len(page.html) for page in collected)
 
 
+def test_a_long_page_is_sorted_in_parts_and_is_the_same_to_the_byte(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pages_sink, "scratch_folder", lambda *_: f"file:{tmp_path}/parts")
+    lines = spark.range(9_000, numPartitions=3).selectExpr(
+        "if(id % 30 = 0, 'quiet', 'hall') AS location",
+        "date'2024-01-01' AS month",
+        "date'2024-01-01' + int(id % 2) AS day",
+        "hash(id) AS machine_code",
+        "concat('<tr>', id, '</tr>') AS markup",
+    )
+
+    def written(lines_per_task):
+        write_html_pages(lines, str(tmp_path / str(lines_per_task)), lines_per_task)
+        return {path.name: path.read_bytes() for path in tmp_path.glob(f"{lines_per_task}/*/*")}
+
+    assert written(9_000) == written(1_000)
+    sizes = [part.read_text().count("<tr>") for part in tmp_path.glob("parts/*/*")]
+    assert len(sizes) == 9 and max(sizes) < 1_500
+
+
 def test_a_drafted_registry_is_cut_into_valid_documents(spark, awkward_dir, output):
     draft = draft_registry(counted_prints(table(spark, awkward_dir, "print_log")))
     write_registry_draft(draft, output, sites_per_document=5)

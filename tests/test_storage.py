@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
@@ -75,6 +76,26 @@ def test_many_small_writes_leave_few_folders_and_do_not_copy_the_table(spark, ou
     assert sorted(draft.read("log").collect()) == [("a", run, "") for run in range(10)]
 
 
+def test_revisions_are_folded_so_that_late_reads_cost_about_as_much_as_early_ones(spark, output):
+    def rows_in_force(folders):
+        files = [file for folder in folders for file in local_path(folder).glob("*.parquet")]
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    with publishing(spark, output) as draft:
+        entries = [(part, key, "old") for part in "ab" for key in range(100)]
+        draft.replace("table", rows(spark, *entries), "part")
+    (_, untouched), read = draft.folders("table"), []
+    for batch in range(50):
+        revised = [("a", (3 * batch + n) % 100, "new") for n in range(3)]
+        with publishing(spark, output) as draft:
+            draft.upsert("table", rows(spark, *revised).coalesce(1), ["part", "key"], "part")
+        read.append(rows_in_force(draft.folders("table")))
+
+    assert max(read) < 1.2 * read[1] and untouched in draft.folders("table")
+    assert rows_on_disk(output)["table"] <= 200 + 4 * 150
+    assert contents(spark, output) == {(p, k, "new" if p == "a" else v) for p, k, v in entries}
+
+
 @pytest.mark.parametrize("partition_by, folders", [("part", 2), (None, 1)])
 def test_compacting_merges_appends_and_keeps_every_row(spark, output, partition_by, folders):
     entries = [("a", 1, "x"), ("a", 2, "x"), ("b", 3, "x")]

@@ -206,6 +206,15 @@ def test_a_watched_folder_gives_up_every_file_once_whatever_its_name(spark, tmp_
     assert arrive("at 09:05.xls") == (4, 1)
 
 
+def test_a_watched_backlog_is_committed_in_batches_of_the_asked_size(spark, tmp_path, output):
+    (tmp_path / "inbox").mkdir()
+    for number in range(3):
+        sheet = f"{HEADER}\n1,A,7,{FORM_50},,,2024-03-07 09:05:00,,,"
+        (tmp_path / f"inbox/{number}.xls").write_bytes(sheet.encode())
+    intake.watch_inbox(stream_inbox(spark, f"{tmp_path}/inbox", files_per_batch=2), output)
+    assert [Snapshot(spark, output, n).read("prints").count() for n in (1, 2)] == [2, 3]
+
+
 def test_a_running_watch_notices_a_lone_underscore_file_and_replays_it_once(
     spark, tmp_path, output, monkeypatch
 ):
