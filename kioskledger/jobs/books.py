@@ -86,31 +86,29 @@ def open_books(
 
     A given ``period`` must hold all the counts. It may grow later, but never shrinks.
     """
-    ledger = daily_ledger(counts, contract, period)
     draft.notes["fixed_days"] = [str(day) for day in period or ()]
 
-    def store_ledger() -> DataFrame:
-        stored = draft.replace("ledger", stored_layout(ledger), "month")
-        if with_statements:
-            issue_statements(draft)
-        return stored
-
-    def store_totals() -> None:
-        sums = ledger.groupBy(*MACHINE).agg(F.sum("prints").alias("prints"), *totals(*AMOUNTS))
-        draft.notes["prints_by_day"], _ = side_by_side(
-            draft.spark, lambda: _prints_by_day(counts), lambda: draft.replace("totals", sums)
-        )
+    def store_totals(ledger: DataFrame) -> None:
+        both = ledger.unionByName(counts.select(*MACHINE, "prints"), allowMissingColumns=True)
+        sums = both.groupBy(*MACHINE).agg(F.sum("prints").alias("prints"), *totals(*AMOUNTS))
+        draft.replace("totals", sums)
         if with_statements:
             issue_summary(draft, period_of(draft))
 
-    stored, *_ = side_by_side(
+    def store_ledger() -> DataFrame:
+        rows = stored_layout(daily_ledger(counts, contract, period))
+        return draft.replace("ledger", rows, "month")
+
+    ledger, draft.notes["prints_by_day"], *_ = side_by_side(
         draft.spark,
         store_ledger,
-        store_totals,
+        lambda: _prints_by_day(counts),
         lambda: draft.replace("postings", postings_of(counts, contract), "month"),
         lambda: record_contract(draft, contract),
     )
-    return stored
+    issuing = [lambda: issue_statements(draft)] if with_statements else []
+    side_by_side(draft.spark, lambda: store_totals(ledger), *issuing)
+    return ledger
 
 
 def post(
@@ -131,7 +129,7 @@ def post(
         lambda: _store_postings(draft, counts, contract, taken_back),
         lambda: clauses_of(contract),
     )
-    restated, stored_totals = None, draft.read("totals")
+    stored_totals, restated = draft.read("totals"), None
     if clauses != draft.notes["contract"]:
         logger.warning("the contract has changed, so the ledger is restated under the new one")
         restated = restated_machines(draft, stored_totals.select(*MACHINE), contract, clauses)
@@ -139,8 +137,8 @@ def post(
             entries = entries.unionByName(_reprice(draft, contract))
         record_contract(draft, contract)
 
-    stored_period = period_of(draft)
-    changes, seen = _changes(draft, entries, stored_totals, restated, contract), Observation()
+    stored_period, concerned = period_of(draft), _concerned_machines(entries, restated)
+    changes, seen = _changes(draft, entries, concerned, stored_totals, contract), Observation()
     months = F.collect_set(F.when(F.col("revised"), month_of("day")).cast("string")).alias("months")
     changes = materialize(changes.observe(seen, F.count("*").alias("rows"), months))
     if seen.get["rows"]:
@@ -184,48 +182,53 @@ def _months_between(first: date, last: date) -> set[str]:
     return _months_of([*map(date.fromordinal, steps), last])
 
 
+def _concerned_machines(entries: DataFrame, restated: DataFrame | None) -> DataFrame:
+    """Each machine with a ``timeline`` of net entries, or that is ``restated``."""
+    timelines = machine_timelines(net_postings(entries)).select(*MACHINE, "timeline")
+    if restated is None:
+        return timelines.withColumn("restated", F.lit(False))
+    return timelines.join(restated.withColumn("restated", F.lit(True)), MACHINE, "full")
+
+
 def _changes(
     draft: Draft,
     entries: DataFrame,
+    concerned: DataFrame,
     stored_totals: DataFrame,
-    restated: DataFrame | None,
     contract: Contract,
 ) -> DataFrame:
     """Note the new prints per day, and find the :func:`ledger_changes` from few stored rows."""
     stored_period, seen = period_of(draft), Observation()
-    timelines = machine_timelines(net_postings(entries)).select(*MACHINE, "timeline")
-    leaving = F.count_if(~keeps_a_print()).alias("leaving")
-    touched, by_day = side_by_side(
+    in_full = F.count_if(F.col("restated") | ~keeps_a_print()).alias("in_full")
+    machines, by_day = side_by_side(
         draft.spark,
-        lambda: materialize(with_stored_totals(timelines, stored_totals).observe(seen, leaving)),
+        lambda: materialize(with_stored_totals(concerned, stored_totals).observe(seen, in_full)),
         lambda: _prints_by_day(entries),
     )
     draft.notes["prints_by_day"] = dict(Counter(draft.notes["prints_by_day"]) + Counter(by_day))
-    period, machines = period_of(draft), touched
+    period = period_of(draft)
 
-    if restated is not None or period != stored_period:
-        machines = with_stored_totals(touched.drop("stored"), stored_totals, "full")
-    if restated is not None:
-        machines = machines.join(restated.withColumn("restated", F.lit(True)), MACHINE, "left")
+    if seen.get["in_full"]:
         rows = draft.read("ledger")
     else:
-        machines = machines.withColumn("restated", F.lit(False))
-        rows = draft.read("ledger", None if seen.get["leaving"] else _months_of(by_day))
-        rows = with_values_of(rows, touched.select("machine_code"))
-        if not seen.get["leaving"]:
-            rows = rows.where(F.col("day").isin(*map(date.fromisoformat, by_day)))
-
-    rows = rows.where(is_within(period))
-    if all(stored_period) and (cut_off := _months_cut_off(stored_period, period)):
-        rows = rows.union(draft.read("ledger", cut_off).where(~is_within(period)))
+        days = [date.fromisoformat(day) for day in by_day]
+        rows = draft.read("ledger", _months_of(days)).where(F.col("day").isin(days))
+    rows = with_values_of(rows, machines.select("machine_code")).where(is_within(period))
+
+    if period != stored_period:
+        machines = with_stored_totals(machines.drop("stored"), stored_totals, "full")
+        cut_off = draft.read("ledger", _months_cut_off(stored_period, period))
+        rows = rows.union(cut_off.where(~is_within(period)))
     return ledger_changes(machines, rows, contract, period, stored_period)
 
 
-def _months_cut_off(stored_period: tuple[date, date], period: Period) -> set[str]:
+def _months_cut_off(stored_period: Period, period: Period) -> set[str] | None:
+    """The stored months that lose days; all of them if either ledger is empty."""
     (old_start, old_end), (start, end) = stored_period, period
-    spans = [(old_start, start), (end, old_end)] if start else [stored_period]
-    shortened = [span for span in spans if span[0] < span[1] or not start]
-    return {month for span in shortened for month in _months_between(*span)}
+    if not (old_start and start):
+        return None
+    spans = [(first, last) for first, last in [(old_start, start), (end, old_end)] if first < last]
+    return {month for span in spans for month in _months_between(*span)}
 
 
 def _apply(draft: Draft, changes: DataFrame, months: list[str], period_moved: bool) -> None:

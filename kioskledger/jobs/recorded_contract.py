@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kioskledger.functions.hashing import bag_fingerprint, row_fingerprint
+from kioskledger.functions.hashing import row_hash
 from kioskledger.operators.deployment import deployments, registry_category
 from kioskledger.sources.tables import holiday_table, rate_table
 from kioskledger.storage.store import Draft, Snapshot
@@ -20,17 +20,15 @@ _SITE_COLUMNS = ["category", "location", "deploy_raw", "remove_raw"]
 
 
 def clauses_of(contract: Contract) -> Clauses:
-    """A contract as JSON values: its terms, rates and holidays, and a fingerprint of its sites."""
-    rates, holidays, sites = (
-        contract.rates.dropna(subset="rate")
-        .agg(F.collect_set(F.struct("doc_type", "rate")).alias("rates"))
-        .select(
-            "rates",
-            contract.holidays.agg(F.collect_set("day")).scalar(),
-            _sites(contract).agg(bag_fingerprint(row_fingerprint(*_SITE_COLUMNS))).scalar(),
-        )
-        .first()
-    )
+    """A contract as JSON values: its terms, rates and holidays, and a checksum of its sites."""
+    checksum = F.sum(row_hash(*_SITE_COLUMNS).cast("decimal(28,0)"))
+    parts = [
+        contract.rates.dropna(subset="rate").agg(F.collect_set(F.struct("doc_type", "rate"))),
+        contract.holidays.agg(F.collect_set("day")),
+        _sites(contract).agg(checksum),
+    ]
+    one_row = contract.rates.sparkSession.range(1, numPartitions=1)
+    rates, holidays, sites = one_row.select(*[part.scalar() for part in parts]).first()
     clauses = {"rates": dict(rates), "holidays": sorted(holidays), "sites": sites}
     return json.loads(json.dumps(clauses | {"terms": asdict(contract.terms)}, default=str))
 

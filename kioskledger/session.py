@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A task writes its few months or weeks side by side instead of sorting all its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # An output is complete once a commit names it, so it needs no marker file.
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
