@@ -1,6 +1,7 @@
 """Vectorised steps that Python workers apply to one batch of texts."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -82,6 +83,13 @@ def one_row(**values) -> pa.Table:
     return pa.table({name: pa.repeat(value, 1) for name, value in values.items()})
 
 
+def portions_of(texts: pa.Array, size: int) -> list[pa.Array]:
+    """Consecutive slices of about ``size`` bytes, beyond the one text that each has at least."""
+    numbers = pc.binary_length(texts).to_numpy().cumsum() // size
+    cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(texts)]
+    return [texts[start:end] for start, end in pairwise(cuts)]
+
+
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of some strings, end to end, and the offsets that bound each string in them."""
     strings = strings.cast(pa.large_binary())

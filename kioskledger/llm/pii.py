@@ -8,7 +8,7 @@ found wherever else it stands, and a word that is never introduced is left alone
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched, pairwise
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kioskledger.llm.arrays import one_row
+from kioskledger.llm.arrays import one_row, portions_of
 from kioskledger.llm.columns import merge_spans, replace_spans, seeded_draw
 from kioskledger.llm.pii_examples import ARROW_SPANS, SPANS
 from kioskledger.llm.pii_features import EDGE_KINDS, Span, Tokens, feature_count
@@ -42,7 +42,7 @@ class Training:
     shards: int = 4
     rounds: int = 4
     texts_per_step: int = 8
-    rate: float = 0.6
+    rate: float = 0.4
     lexicon_words: int = 2_000
 
 
@@ -91,11 +91,10 @@ def fit_pii_model(examples: DataFrame, settings: Training = Training()) -> PiiMo
     dealt = stored(marked.withColumn("shard", (F.col("draw") % settings.shards).cast("int")))
     words = _commonest_words(dealt, settings.lexicon_words)
     weights = Weights.zeros(feature_count(pd.Index(words)), EDGE_KINDS, len(KINDS) + 1)
-
-    state = np.stack([weights.table, np.ones_like(weights.table)])
+    model = PiiModel(words, weights)
     for _ in range(settings.rounds if len(words) else 0):
-        state = _averaged_round(dealt, words, state, settings)
-    return PiiModel(words, Weights(state[0], EDGE_KINDS))
+        model = _averaged_round(dealt, model, settings)
+    return model
 
 
 def _commonest_words(examples: DataFrame, limit: int) -> np.ndarray:
@@ -110,30 +109,30 @@ def _commonest_words(examples: DataFrame, limit: int) -> np.ndarray:
     return commonest.toArrow()["word"].to_numpy().view(np.uint64)
 
 
-def _averaged_round(
-    dealt: DataFrame, words: np.ndarray, start: np.ndarray, settings: Training
-) -> np.ndarray:
-    """``start`` stacks the weights and the sums of their squared slopes so far."""
-
+def _averaged_round(dealt: DataFrame, start: PiiModel, settings: Training) -> PiiModel:
     def descend(shard: pa.Table) -> pa.Table:
-        state, lexicon = start.copy(), pd.Index(words)
-        weights = Weights(state[0], EDGE_KINDS)
-        for step in batched(shard.sort_by("draw").to_pylist(), settings.texts_per_step):
+        """Single steps are noisy, so the result is their mean, with later ones counting more."""
+        table, mean = start.weights.table.copy(), np.zeros_like(start.weights.table)
+        weights, squares = Weights(table, EDGE_KINDS), np.ones_like(table)
+        steps = batched(shard.sort_by("draw").to_pylist(), settings.texts_per_step)
+        for number, step in enumerate(steps, 1):
             tokens = Tokens.of([row["text"] for row in step])
             spans = [
                 matched + [(span["kind"], span["start"], span["end"]) for span in row["spans"]]
                 for row, matched in zip(step, tokens.matches)
             ]
-            graph = tokens.graph(lexicon)
+            graph = tokens.graph(start.lexicon)
             slope = gradient(graph, tokens.labels(spans, KINDS), weights, propagate(graph, weights))
-            state[1] += slope**2
-            state[0] += settings.rate * slope / np.sqrt(state[1])
-        return one_row(shard=shard["shard"][0], state=pa.scalar(state.ravel()))
+            squares += slope**2
+            table += settings.rate * slope / np.sqrt(squares)
+            mean += (table - mean) * (2 / (number + 1))
+        return one_row(shard=shard["shard"][0], table=pa.scalar(mean.ravel()))
 
     by_shard = dealt.repartitionById(settings.shards, "shard").groupBy("shard")
-    ends = by_shard.applyInArrow(descend, "shard int, state array<float>").toArrow()
-    states = pc.list_flatten(ends.sort_by("shard")["state"]).to_numpy()
-    return states.reshape(-1, *start.shape).mean(axis=0)
+    ends = by_shard.applyInArrow(descend, "shard int, table array<float>").toArrow()
+    tables = pc.list_flatten(ends.sort_by("shard")["table"]).to_numpy()
+    mean = tables.reshape(-1, *start.weights.table.shape).mean(axis=0)
+    return PiiModel(start.words, Weights(mean, EDGE_KINDS))
 
 
 def with_personal_data(
@@ -150,10 +149,9 @@ def with_personal_data(
     """
 
     def find(texts: pa.Array) -> pa.Array:
-        portions = pc.binary_length(texts).to_numpy().cumsum() // _BYTES_AT_ONCE
-        cuts = [0, *(np.flatnonzero(np.diff(portions)) + 1), len(texts)]
-        found = [model.find(texts[a:b].to_pylist(), confidence) for a, b in pairwise(cuts)]
-        return pa.array([spans for portion in found for spans in portion], ARROW_SPANS)
+        portions = (portion.to_pylist() for portion in portions_of(texts, _BYTES_AT_ONCE))
+        found = [spans for portion in portions for spans in model.find(portion, confidence)]
+        return pa.array(found, ARROW_SPANS)
 
     return docs.withColumn(name, of_texts(docs.sparkSession, find, SPANS))
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kioskledger.llm.columns import DRAW_BITS, seeded_draw
+from kioskledger.llm.pii_features import INTRODUCTIONS
 from kioskledger.llm.runtime import map_batches, valid_text
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -22,11 +23,6 @@ ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end
 
 # In a phrase, {kind:form} is personal data. # stands for a digit, ! for a capital, ~ for a word and
 # ^ for a capitalised word.
-INTRODUCTIONS = (
-    "Mr.|Mrs.|Ms.|Dr.|Prof.|Mr|Mrs|Dr|Miss|Dear|my name is|signed by|written by|please contact|"
-    "\nName:|\nAuthor:|\nRegards,\n|\nSincerely,\n|Herr|Frau|ich heiße|señor|señora|me llamo|"
-    "monsieur|madame|je m'appelle"
-).split("|")
 NAME_FORMS = ("^", "^ ^", "^ ^", "^ ^ ^", "^ ^-^")
 NUMBER_INTRODUCTIONS = ("call", "call me on", "tel.", "phone:", "phone", "fax", "mobile", "Telefon")
 NUMBER_FORMS = ("#######", "##########", "###########", "#### ######", "###-####", "### #### ####")

@@ -21,6 +21,13 @@ Span = tuple[str, int, int]
 EDGE_KINDS = 3
 STEM_LENGTH = 5
 WINDOW = 3
+# What comes before a name in English, German, Spanish and French. Each is rare, so all share one
+# feature.
+INTRODUCTIONS = (
+    "Mr.|Mrs.|Ms.|Dr.|Prof.|Mr|Mrs|Dr|Miss|Dear|my name is|signed by|written by|please contact|"
+    "\nName:|\nAuthor:|\nRegards,\n|\nSincerely,\n|Herr|Frau|ich heiße|señor|señora|me llamo|"
+    "monsieur|madame|je m'appelle"
+).split("|")
 
 _SPACE, _MARK, _DIGIT, _LETTER, _CAPITAL = range(5)
 _TELLING_MARKS = "\n.,-@+()[]:/'"
@@ -139,8 +146,18 @@ class Tokens:
         templates += [shapes[0] * _SHAPES + other for other in shapes.values()]
         templates += [self.labels(self.matches, PATTERN_KINDS), stutter, 3 * same + alike]
         templates += [same * _SHAPES + shapes[-1], *self._use_in_text()]
+        templates.append(self._introduced() * _SHAPES + shapes[0])
         return Graph(np.stack(templates) + _template_offsets(lexicon)[:-1, None], edges)
 
+    def _introduced(self) -> np.ndarray:
+        follows = np.zeros(len(self.words) + 1, bool)
+        for phrase in _introductions():
+            ends = np.flatnonzero(self.words == phrase[-1])
+            for back, word in enumerate(phrase[::-1]):
+                ends = ends[self.words.take(ends - back) == word]
+            follows[ends + 1] = True
+        return follows.take(self.real)
+
     def _use_in_text(self) -> tuple[np.ndarray, np.ndarray]:
         """For mentions: how often their text has them, and whether it has them in lower case."""
         texts = np.diff(self.real, prepend=0) > 1
@@ -168,6 +185,11 @@ class Tokens:
         return [(mentions[:-1][on], mentions[1:][on]) for on in (linked & same, linked & ~same)]
 
 
+@cache
+def _introductions() -> list[np.ndarray]:
+    return [tokens.words[tokens.real] for tokens in (Tokens.of([text]) for text in INTRODUCTIONS)]
+
+
 def feature_count(lexicon: pd.Index) -> int:
     """How many features :meth:`Tokens.graph` can give."""
     return int(_template_offsets(lexicon)[-1])
@@ -175,5 +197,5 @@ def feature_count(lexicon: pd.Index) -> int:
 
 def _template_offsets(lexicon: pd.Index) -> np.ndarray:
     places = 2 * WINDOW + 1
-    others = [len(PATTERN_KINDS) + 1, 3, 9, 3 * _SHAPES, len(_OFTEN) + 1, 3]
+    others = [len(PATTERN_KINDS) + 1, 3, 9, 3 * _SHAPES, len(_OFTEN) + 1, 3, 2 * _SHAPES]
     return offsets_of([len(lexicon) + 1] * places + [_SHAPES**2] * places + others)

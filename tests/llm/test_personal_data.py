@@ -157,7 +157,7 @@ def test_a_model_learns_from_marked_texts_and_adds_nothing_without_any(spark):
     spans = pa.array([[("name", 9, 15), *odd]] * len(texts) + [None], ARROW_SPANS)
     marked = columns_frame(spark, text=[*texts, None], spans=spans)
     learnt = fit_pii_model(marked, Training(rounds=2, lexicon_words=5))
-    assert learnt.find(["ba kunde Unseen de"]) == [[("name", 9, 15)]]
+    assert learnt.find(["ba kunde Unseen de ka Thing go"]) == [[("name", 9, 15)]]
     assert fit_pii_model(marked.limit(0)).find(["Dr. Who a@b.c"]) == [[("email", 8, 13)]]
 
 
