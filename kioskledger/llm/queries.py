@@ -171,8 +171,8 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the passages that stand earlier in the corpus, and where they stood."""
-    cleaned = with_repeats_removed(read_documents(spark, folder))
+    """Each document without the passages that an earlier one has, and where they stood."""
+    cleaned = with_repeats_removed(read_documents(spark, folder), across_only=True)
     return cleaned.select("doc_id", "removed_chars", "removed_spans", "clean_text")
 
 
