@@ -199,7 +199,7 @@ def test_the_extreme_priors_give_textbook_models_of_all_texts_or_of_one_class(sp
 
 def test_the_default_models_keep_every_count_and_heed_a_rare_word(spark):
     rare = [f"{prose(n)} {'wrogg ' * (n < 10)}{'snurk' * (n == 0)}" for n in range(100)]
-    classes = [[prose(n) for n in range(100, 200)], rare]
+    classes = [[f"{prose(n)} {'blint' * (n == 100)}" for n in range(100, 200)], rare]
     models, counts = fitted(spark, classes), kneser_ney_counts(sum(classes, []), 2)
     assert len(models.grams.keys) == len(counts)
 
@@ -214,9 +214,9 @@ def test_the_default_models_keep_every_count_and_heed_a_rare_word(spark):
         after = np.array([(context, token) for token in tokens], np.uint64).T
         assert models.probabilities(after).sum(axis=0) == pytest.approx([1, 1], abs=1e-5)
 
-    texts = pa.array([f"unheard {word} unheard" for word in ("other", "snurk", "wrogg")])
-    unknown, once, ten_times = models.mean_log_ratios(*stems_and_endings(texts))
-    assert unknown < once < ten_times
+    texts = pa.array([f"unheard {word} unheard" for word in ("blint", "snurk", "wrogg")])
+    in_the_other_class, once, ten_times = models.mean_log_ratios(*stems_and_endings(texts))
+    assert in_the_other_class < once < 0.1 < ten_times
 
 
 def test_toxicity_is_told_on_held_out_texts_and_suspected_in_unseen_inflections(spark):
