@@ -14,7 +14,7 @@ months and machines that are concerned, and writes only the rows and files that
 
 import logging
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation
@@ -24,7 +24,7 @@ from kioskledger.functions.dates import month_of
 from kioskledger.functions.money import totals
 from kioskledger.jobs.concurrency import side_by_side
 from kioskledger.jobs.recorded_contract import clauses_of, record_contract, restated_machines
-from kioskledger.jobs.statement_files import issue_statements, issue_summary, reissue_statements
+from kioskledger.jobs.statement_files import issue_ledger, issue_statements, issue_summary
 from kioskledger.operators.increments import (
     AMOUNTS,
     CHANGE_COLUMNS,
@@ -106,11 +106,18 @@ def open_books(
         lambda: draft.replace("postings", postings_of(counts, contract), "month"),
         lambda: record_contract(draft, contract),
     )
-    issuing = [lambda: issue_statements(draft)] if with_statements else []
+    issuing = _issuing_in_full(draft) if with_statements else []
     side_by_side(draft.spark, lambda: store_totals(ledger), *issuing)
     return ledger
 
 
+def add_statements(draft: Draft) -> None:
+    """Issue the CSV files of books that have none yet."""
+    if "statements" not in draft:
+        issuing = _issuing_in_full(draft)
+        side_by_side(draft.spark, lambda: issue_summary(draft, period_of(draft)), *issuing)
+
+
 def post(
     draft: Draft, counts: DataFrame, contract: Contract, taken_back: DataFrame | None = None
 ) -> DataFrame:
@@ -146,6 +153,11 @@ def post(
     return changes.where(F.isnotnull("action")).select(*CHANGE_COLUMNS)
 
 
+def _issuing_in_full(draft: Draft) -> list[Callable[[], None]]:
+    months = draft.partitions("ledger")
+    return [lambda: issue_statements(draft), lambda: issue_ledger(draft, months)]
+
+
 def _store_postings(
     draft: Draft, counts: DataFrame, contract: Contract, taken_back: DataFrame | None
 ) -> DataFrame:
@@ -242,12 +254,12 @@ def _apply(draft: Draft, changes: DataFrame, months: list[str], period_moved: bo
         lambda: draft.upsert("ledger", rows.where(has_row), MACHINE_DAY, "month", deleted),
         lambda: draft.upsert("totals", sums.where(has_prints), MACHINE, withdrawn=gone),
     )
-
-    def statements() -> None:
-        if period_moved:
-            issue_statements(draft)
-        else:
-            reissue_statements(draft, revised, months, _months_between(*period_of(draft)))
-
     if months and "statements" in draft:
-        side_by_side(draft.spark, statements, lambda: issue_summary(draft, period_of(draft)))
+        period = period_of(draft)
+        all_months = _months_between(*period) if all(period) else set()
+        side_by_side(
+            draft.spark,
+            lambda: issue_statements(draft, None if period_moved else revised),
+            lambda: issue_ledger(draft, all_months & {*months}, kept=all_months - {*months}),
+            lambda: issue_summary(draft, period),
+        )

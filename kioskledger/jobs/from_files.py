@@ -6,13 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from kioskledger.functions.dates import month_of
-from kioskledger.jobs.books import has_books, open_books, period_of
+from kioskledger.jobs.books import add_statements, has_books, open_books
 from kioskledger.jobs.concurrency import side_by_side
 from kioskledger.jobs.findings import export_findings, findings, settlement_findings, store_warnings
 from kioskledger.jobs.gate import input_faults, pass_gate
 from kioskledger.jobs.ingest import Intake, count_exports
 from kioskledger.jobs.loaded_files import Claim
-from kioskledger.jobs.statement_files import issue_statements, issue_summary
 from kioskledger.jobs.upkeep import mirror_into
 from kioskledger.operators.ledger import wide_ledger
 from kioskledger.operators.registry import latest_records
@@ -95,7 +94,7 @@ def keep_statements(
 
     The result is that of :func:`run_statements`, together with any log that the ledger was opened
     on. But only new, saved-over and removed exports and edited sites are settled, and only the
-    statements that they change are issued again. The gate looks at the exports that this run reads.
+    statements that they change are issued again.
     """
     if not has_books(Snapshot(spark, output)):
         return run_statements(spark, inbox, registry, output, options)
@@ -108,9 +107,7 @@ def keep_statements(
         )
         intake = mirror_into(draft, files, contract, options.lenient, _registry_findings(draft))
         _check(draft, intake, contract, options)
-        if "statements" not in draft:
-            issue_statements(draft)
-            issue_summary(draft, period_of(draft))
+        add_statements(draft)
     return draft
 
 

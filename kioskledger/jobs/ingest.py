@@ -32,7 +32,8 @@ class Intake(NamedTuple):
     Attributes:
         counts: A tally of the counted prints, file by file.
         rejects: The unreadable files and bad records.
-        outcomes: The :func:`file_outcomes` of every export, with its number of ``records``.
+        outcomes: Each export's ``records``, those ``taken`` with their days, those ``rejected``,
+            the columns that it is ``lacking``, and whether it is ``unreadable``.
     """
 
     counts: DataFrame
@@ -56,33 +57,31 @@ def count_exports(files: DataFrame, terms: Terms = STANDING_TERMS, lenient: bool
         ).agg(F.count_if(F.col("record_no") > 0).alias("prints"))
     )
     counted, reject = F.col("counted").isNotNull(), F.col("reject")
-    taken, records = F.when(counted, F.col("prints")), F.sum("prints").alias("records")
     return Intake(
         counts=summary.where(counted).select(*FILE_KEY, "counted.*", "prints"),
         rejects=summary.where(reject.isNotNull()).select("reject.*"),
-        outcomes=file_outcomes(summary, taken, F.col("counted.day"), reject["record_no"], records),
+        outcomes=_outcomes(summary, F.col("prints"), counted, F.col("counted.day"), reject),
     )
 
 
-def file_outcomes(
-    rows: DataFrame, taken: Column, day: Column, rejected_record: Column, *further: Column
+def _outcomes(
+    rows: DataFrame, records: Column, is_taken: Column, day: Column, reject: Column
 ) -> DataFrame:
-    """Per export: records ``taken``, their days, those ``rejected``, and if it's ``unreadable``."""
     return rows.groupBy(*_OF_FILE).agg(
-        F.coalesce(F.sum(taken), F.lit(0)).alias("taken"),
+        F.sum(records).alias("records"),
+        F.sum(F.when(is_taken, records).otherwise(0)).alias("taken"),
         F.min(day).alias("first_day"),
         F.max(day).alias("last_day"),
-        F.count_if(rejected_record > 0).alias("rejected"),
-        (F.count_if(rejected_record == 0) > 0).alias("unreadable"),
-        *further,
+        F.count_if(reject["record_no"] > 0).alias("rejected"),
+        (F.count_if(reject["record_no"] == 0) > 0).alias("unreadable"),
     )
 
 
 def record_outcomes(decoded: DataFrame) -> DataFrame:
-    """The :func:`file_outcomes` of decoded records, all good ones of which were taken."""
-    is_good = F.col("reason").isNull()
-    day, rejected = F.when(is_good, F.to_date("issued_at")), F.when(~is_good, F.col("record_no"))
-    return file_outcomes(decoded, is_good.cast("int"), day, rejected)
+    """The outcomes of an :class:`Intake` for decoded records, all good ones of which were taken."""
+    is_good, records = F.isnull("reason"), (F.col("record_no") > 0).cast("int")
+    day, reject = F.when(is_good, F.to_date("issued_at")), F.when(~is_good, F.struct("record_no"))
+    return _outcomes(decoded, records, is_good, day, reject)
 
 
 def load_exports(files: DataFrame, output: str, lenient: bool = False) -> Snapshot:

@@ -1,7 +1,7 @@
 """Remember which exports an output folder holds, so that each is paid for exactly once.
 
 Its table ``loaded_files`` has a row for every export that a run has read: the file's key, its
-stamp, its ``state``, whether the rules were ``lenient``, and the records ``taken`` with their days.
+stamp, its ``state``, whether the rules were ``lenient``, and the outcome of reading it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +28,10 @@ _LOAD = {
     "taken": "bigint",
     "first_day": "date",
     "last_day": "date",
+    "records": "bigint",
+    "rejected": "bigint",
+    "lacking": "string",
+    "unreadable": "boolean",
 }
 
 

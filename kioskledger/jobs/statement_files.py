@@ -4,6 +4,7 @@ import logging
 from collections.abc import Collection
 from posixpath import basename
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -40,38 +41,33 @@ def issue_summary(draft: Draft, period: Period) -> None:
     draft.notes["fleet_total"] = total.asDict()
 
 
-def issue_statements(draft: Draft) -> None:
-    """Write the whole stored ledger as ``ledger_csv`` and as ``statements``."""
-    ledger = draft.read("ledger")
-    side_by_side(
-        draft.spark,
-        lambda: write_ledger_csv(ledger, draft.new_folder("ledger_csv")),
-        lambda: write_statements(machine_statements(ledger), draft.new_folder("statements")),
-    )
-
+def issue_statements(draft: Draft, revised: DataFrame | None = None) -> None:
+    """Write the stored ledger as ``statements``: all of them, or those of some revised rows' codes.
 
-def reissue_statements(
-    draft: Draft, revised: DataFrame, months: Collection[str], all_months: Collection[str]
-) -> None:
-    """Write again the codes and ``months`` of some revised rows, within an unchanged period.
-
-    All other files stay in force where they are. A code that has gone loses its statement.
+    The others then stay in force where they are, and a code that has gone loses its statement.
     """
-
-    def some_months() -> None:
-        every = draft.spark.range(1).select(F.explode(F.lit(sorted(all_months))).alias("month"))
-        is_due = F.col("month").isin(*months)
-        folder = _partial_folder(draft, "ledger_csv", every.where(is_due), every.where(~is_due))
-        write_ledger_csv(draft.read("ledger", months), folder)
-
-    def some_codes() -> None:
+    if revised is None:
+        ledger, folder = draft.read("ledger"), draft.new_folder("statements")
+    else:
         codes = materialize(revised.select("machine_code").distinct())
         every = draft.read("totals").select("machine_code").distinct()
         due, kept = (every.join(codes, "machine_code", how) for how in ("left_semi", "left_anti"))
-        lines = machine_statements(with_values_of(draft.read("ledger"), codes))
-        write_statements(lines, _partial_folder(draft, "statements", due, kept))
+        ledger = with_values_of(draft.read("ledger"), codes)
+        folder = _partial_folder(draft, "statements", due, kept)
+    write_statements(machine_statements(ledger), folder)
+
+
+def issue_ledger(draft: Draft, months: Collection[str], kept: Collection[str] = ()) -> None:
+    """Write some months of the stored ledger as ``ledger_csv``, beside those that are ``kept``."""
 
-    side_by_side(draft.spark, some_months, some_codes)
+    def listed(some: Collection[str]) -> DataFrame:
+        return draft.spark.createDataFrame(pa.table({"month": pa.array(some, pa.string())}))
+
+    if kept:
+        folder = _partial_folder(draft, "ledger_csv", listed(months), listed(kept))
+    else:
+        folder = draft.new_folder("ledger_csv")
+    write_ledger_csv(draft.read("ledger", months), folder)
 
 
 def _partial_folder(draft: Draft, name: str, due: DataFrame, kept: DataFrame) -> str:

@@ -6,10 +6,10 @@ The three jobs differ only in which files they let count:
 - :func:`correct_ledger` takes later versions, each in place of all earlier files of its path.
 - :func:`mirror_inbox` takes the whole inbox, so files that are saved over or gone are taken back.
 
-Each lists the ledger's ``changes`` and this run's ``warnings``. Without a contract, the recorded
-one applies. The first ``lenient`` run reads the loaded exports again, which settles the records
-that it recovers and releases them from the quarantine; later runs on that folder are lenient too.
-Everything is committed together, so a run that stops can simply be started again.
+Each lists the ledger's ``changes``. Without a contract, the recorded one applies. The first
+``lenient`` run reads the loaded exports again, which settles the records that it recovers and
+releases them from the quarantine; later runs on that folder are lenient too. Everything is
+committed together, so a run that stops can simply be started again.
 """
 
 from collections.abc import Callable
@@ -79,6 +79,7 @@ def refresh_ledger(
     """Settle the exports that are not loaded yet, without opening the others.
 
     One that has changed is read again if it gave nothing before, and is otherwise only reported.
+    ``warnings`` covers the exports of this run.
     """
     with publishing(files.sparkSession, output) as draft:
         run = _Run(draft, files, contract, lenient)
@@ -86,7 +87,8 @@ def refresh_ledger(
         unsettled = materialize(compare_with_loaded(files, draft).where(open_again))
         paid = counts_now(F.col("before.state")) & (F.col("before.taken") > 0)
         refused = F.col("changed") & paid
-        run.take(unsettled.where(~refused), _own_fates, changed_findings(unsettled.where(refused)))
+        found = changed_findings(unsettled.where(refused))
+        run.take(unsettled.where(~refused), _own_fates, lambda intake: run.warn(intake, found))
     return draft
 
 
@@ -104,7 +106,8 @@ def correct_ledger(
         arrived = F.isnull("before") | saved_again | (F.col("before.state") == LOADED)
         compared = compare_with_loaded(files, draft, by_content=True).withColumn("arrived", arrived)
         due = materialize(compared.where(F.col("arrived") | run.is_recoverable()))
-        run.take(due, lambda read: _latest_per_path(_own_fates(read), earlier_loads(draft)))
+        loads = earlier_loads(draft)
+        run.take(due, lambda read: _latest_per_path(_own_fates(read), loads), run.warn)
     return draft
 
 
@@ -114,7 +117,8 @@ def mirror_inbox(
     """Make the exports that count exactly those of an inbox, as they are now.
 
     Files are compared by content, so one that is saved over is noticed whatever its time. If its
-    new content is unreadable, as half an upload is, the old one stays in force.
+    new content is unreadable, as half an upload is, the old one stays in force. ``warnings`` covers
+    everything that is settled, so a run on an unchanged inbox leaves it as it is.
     """
     with publishing(files.sparkSession, output) as draft:
         mirror_into(draft, files, contract, lenient)
@@ -124,19 +128,28 @@ def mirror_inbox(
 def mirror_into(
     draft: Draft, files: DataFrame, contract: Contract | None, lenient: bool, *found: DataFrame
 ) -> Intake:
-    """:func:`mirror_inbox` as a step of a larger run, whose own warnings are ``found``."""
+    """:func:`mirror_inbox` as a step of a larger run, whose own warnings are ``found``.
+
+    Returns what all the exports and any log now come to.
+    """
     run = _Run(draft, files, contract, lenient)
     uncounted = F.isnull("before") | (F.col("before.state") == SUPERSEDED)
     compared = compare_with_loaded(files, draft, by_content=True)
     due = materialize(compared.where(uncounted | F.col("changed") | run.is_recoverable()))
     gone = earlier_loads(draft).join(files, FILE_KEY, "left_anti")
     leaving = gone.withColumns({"enters": F.lit(False), "leaves": F.lit(True)})
-    return run.take(due, lambda read: _own_fates(read).unionByName(leaving, True), *found)
+    run.take(due, lambda read: _own_fates(read).unionByName(leaving, allowMissingColumns=True))
+
+    standing = Intake(*map(draft.read, ("postings", "quarantine", "loaded_files")))
+    run.warn(standing, *found)
+    return standing
 
 
 def restate_ledger(contract: Contract, output: str) -> Snapshot:
     """Apply an edited registry, calendar, rate card or minimum, without looking at any export."""
     with publishing(contract.registry.sparkSession, output) as draft:
+        if not has_books(draft):
+            raise ValueError(f"{output} holds no ledger to restate")
         counts = draft.read("postings").select(*TALLY_KEYS, "prints")
         side_by_side(
             draft.spark,
@@ -160,9 +173,17 @@ class _Run:
         """Whether a file counts, but was read under stricter rules than this run's."""
         return counts_now(F.col("before.state")) & ~F.col("before.lenient") & self._lenient
 
+    def warn(self, intake: Intake, *found: DataFrame) -> None:
+        """Store the ``warnings`` of an intake, and some others."""
+        own = export_findings(intake.outcomes), settlement_findings(intake.counts, self._contract)
+        store_warnings(self._draft, *found, *own)
+
     def take(
-        self, due: DataFrame, decide: Callable[[DataFrame], DataFrame], *found: DataFrame
-    ) -> Intake:
+        self,
+        due: DataFrame,
+        decide: Callable[[DataFrame], DataFrame],
+        meanwhile: Callable[[Intake], None] = lambda _: None,
+    ) -> None:
         """Read the files of a stored listing, ``decide`` the fates of them and others, and act."""
         draft, contract, seen = self._draft, self._contract, Observation()
         intake = count_exports(only_listed(self._files, due), contract.terms, self._lenient)
@@ -192,15 +213,13 @@ class _Run:
 
         known = fates.where(F.isnotnull("after")).select(*FILE_KEY, "after.*")
         gone = fates.where(F.isnull("after")).select(*FILE_KEY)
-        found += export_findings(intake.outcomes), settlement_findings(counts, contract)
         side_by_side(
             draft.spark,
             settle,
             quarantine,
             lambda: draft.upsert("loaded_files", known, FILE_KEY, withdrawn=gone),
-            lambda: store_warnings(draft, *found),
+            lambda: meanwhile(intake._replace(counts=counts)),
         )
-        return intake
 
 
 def _own_fates(read: DataFrame) -> DataFrame:
@@ -208,7 +227,7 @@ def _own_fates(read: DataFrame) -> DataFrame:
     before, after = F.col("before"), F.col("after")
     readable, counted = after["state"] != UNREADABLE, counts_now(before["state"])
     restamped = before
-    for name in FILE_STAMP:
+    for name in (*FILE_STAMP, "unreadable"):
         restamped = restamped.withField(name, after[name])
     kept = F.when(readable, after.withField("state", before["state"])).otherwise(restamped)
     return read.withColumns(
@@ -220,7 +239,8 @@ def _latest_per_path(fates: DataFrame, loads: DataFrame) -> DataFrame:
     """Of a path's corrections, old and new, the latest stands. If it is new, all others leave."""
     others = loads.join(fates, "path", "left_semi").join(fates, FILE_KEY, "left_anti")
     unread = dict.fromkeys(("arrived", "enters", "leaves"), F.lit(False))
-    rivals = fates.unionByName(others.withColumns({"after": F.col("before"), **unread}), True)
+    unchanged = others.withColumns({"after": F.col("before"), **unread})
+    rivals = fates.unionByName(unchanged, allowMissingColumns=True)
 
     is_new, state = F.col("arrived") & F.col("enters"), F.col("after.state")
     version = F.struct("after.modified_at", "file_id", is_new.alias("is_new"))

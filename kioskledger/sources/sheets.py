@@ -64,6 +64,9 @@ def content_digests(files: DataFrame) -> DataFrame:
 
 def _by_size(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The files of one block, with their content, and the others if there are any."""
+    if "length" in files.columns and not is_listed(files):
+        # Their content is computed from listed files, as that of workbooks is, and is needed twice.
+        files = materialize(files)
     sized = files.withColumn("bytes", file_size(files))
     is_large = F.col("bytes") > BLOCK_BYTES
     small, large = sized.where(~is_large), sized.where(is_large)

@@ -129,7 +129,8 @@ def write_files(files: DataFrame, folder: str) -> int:
 
     parts = F.col("parts") if "parts" in files.columns else F.lit(None).cast("string")
     named = files.select("path", F.col("content").cast("binary"), parts.alias("parts"))
-    return named.mapInArrow(save, "saved bigint").agg(F.sum("saved")).first()[0] or 0
+    per_task = named.mapInArrow(save, "saved bigint").collect()
+    return sum(saved for (saved,) in per_task)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:

@@ -29,6 +29,7 @@ from kioskledger.vocabulary import FORMS_CATEGORY
 from tests.support import (
     FORM_50,
     HEADER,
+    bag,
     export_file,
     frame,
     local_path,
@@ -187,8 +188,10 @@ def test_only_the_statements_that_change_are_issued_again(spark, inbox, registry
     assert {row.machine_code for row in books.read("changes").collect()} == {2}
     assert [row.reason for row in books.read("quarantine").collect()] == ["open_quote"]
 
-    written = rows_on_disk(output)
+    written, warnings = rows_on_disk(output), bag(books.read("warnings"))
     books, again = keep()
+    assert bag(books.read("warnings")) == warnings
+    assert books.notes["warnings"] == {"unreadable_export": 1, "unregistered_location": 2}
     assert again == reissued and books.read("changes").isEmpty()
     assert set(rows_on_disk(output) - written) <= {"registry", "warnings"}
 
