@@ -10,17 +10,17 @@ A and a token of B that share a byte.
     with_alignment(tokens, counts)
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kioskledger.llm.arrays import binaries_of, bytes_of, offsets_of
+from kioskledger.llm.arrays import binaries_of, bytes_of, offsets_of, portions_of
 from kioskledger.llm.pair_counts import CountedWave, PairCounts, Sizes, count_pairs, pair_keys
 from kioskledger.llm.runtime import of_texts, stored, unused_name, with_fields
 from kioskledger.llm.vocabularies import Vocabulary, unpack_ids
@@ -28,6 +28,7 @@ from kioskledger.llm.vocabularies import Vocabulary, unpack_ids
 SHAPE = ("n_a", "n_b", "n_groups", "n_links")
 SUPPORT = ("n_best", "count_sum")
 _MARKS = (",", "|", ";", "")
+_ENCODED_AT_ONCE, _ALIGNED_AT_ONCE = 2**21, 2**17
 
 
 @dataclass(frozen=True)
@@ -106,18 +107,34 @@ class Aligner:
 
     def align(self, a_ids: pa.Array, b_ids: pa.Array) -> Alignment:
         """Lay both tokenizations of some texts over each other."""
-        (a, n_a), (b, n_b) = unpack_ids(a_ids), unpack_ids(b_ids)
+        a, n_a = unpack_ids(a_ids, len(self.a_lengths))
+        b, n_b = unpack_ids(b_ids, len(self.b_lengths))
         ends = self.a_lengths.take(a).cumsum(), self.b_lengths.take(b).cumsum()
         return Alignment(a, b, *ends, n_a, n_b)
 
     def links(self, batch: pa.RecordBatch) -> np.ndarray:
         """The links of a batch of :class:`Tokenized` rows."""
-        return self.align(batch["a_ids"], batch["b_ids"]).links()
+        portions = self._in_portions(batch["a_ids"], batch["b_ids"])
+        return np.concatenate([aligned.links() for aligned in portions])
+
+    def of_rows(self, compute: Callable[[Alignment], dict], kind: str) -> Column:
+        """A struct column of type ``kind`` that workers compute from such rows' alignments."""
+
+        def from_ids(a_ids: pa.Array, b_ids: pa.Array) -> pa.Array:
+            results = map(pa.record_batch, map(compute, self._in_portions(a_ids, b_ids)))
+            return pa.concat_arrays([result.to_struct_array() for result in results])
+
+        return F.arrow_udf(from_ids, kind)("a_ids", "b_ids")
+
+    def _in_portions(self, a_ids: pa.Array, b_ids: pa.Array) -> Iterator[Alignment]:
+        """An alignment takes some forty times the memory of its ids."""
+        for some in portions_of(a_ids, _ALIGNED_AT_ONCE):
+            yield self.align(some, b_ids.slice(some.offset - a_ids.offset, len(some)))
 
 
 @dataclass(frozen=True)
 class Tokenized:
-    """Stored ``rows`` whose ``a_ids`` and ``b_ids`` are little-endian unsigned 32-bit numbers."""
+    """Stored ``rows`` with binary ``a_ids`` and ``b_ids``, which :func:`unpack_ids` reads."""
 
     rows: DataFrame
     aligner: Aligner
@@ -127,7 +144,8 @@ def tokenize_twice(docs: DataFrame, a: Vocabulary, b: Vocabulary) -> Tokenized:
     """Put each whole text's ids under both tokenizers in place of the text, and store the rows.
 
     A text has no tokens at all if it is null or empty, or if either tokenizer changes its bytes.
-    Every row stays, repeated ones and null ids included, and so do all other columns.
+    Every row stays, repeated ones and null ids included, and so do all other columns. A task needs
+    about 70 bytes of memory for each byte of its longest text.
     """
 
     def encode(texts: pa.Array) -> pa.Array:
@@ -136,7 +154,13 @@ def tokenize_twice(docs: DataFrame, a: Vocabulary, b: Vocabulary) -> Tokenized:
         ids = {name: pc.if_else(usable, side, b"") for name, side in sides.items()}
         return pa.record_batch(ids).to_struct_array()
 
-    both = of_texts(docs.sparkSession, encode, "struct<a_ids: binary, b_ids: binary>")
+    def encode_in_portions(texts: pa.Array) -> pa.Array:
+        encoded = pa.concat_arrays(map(encode, portions_of(texts, _ENCODED_AT_ONCE)))
+        # The remembered words grow by copying, and the pool would keep every outgrown copy.
+        pa.default_memory_pool().release_unused()
+        return encoded
+
+    both = of_texts(docs.sparkSession, encode_in_portions, "struct<a_ids: binary, b_ids: binary>")
     rows = stored(with_fields(docs, both, ["a_ids", "b_ids"]).drop("text"))
     lengths = (pc.binary_length(side.spellings()).to_numpy().astype(np.int64) for side in (a, b))
     return Tokenized(rows, Aligner(*lengths))
@@ -160,27 +184,23 @@ def with_alignment(tokens: Tokenized, counts: PairCounts) -> DataFrame:
     for number, wave in enumerate(counts.waves):
         rows = _add_support(stored(rows) if number else rows, aligner, counts.load(wave))
 
-    @F.arrow_udf(f"struct<{', '.join(f'{name}: bigint' for name in SHAPE)}, groups: string>")
-    def describe(a_ids: pa.Array, b_ids: pa.Array) -> pa.Array:
-        aligned = aligner.align(a_ids, b_ids)
-        return pa.record_batch({**aligned.shape(), "groups": aligned.groups()}).to_struct_array()
+    def describe(aligned: Alignment) -> dict[str, np.ndarray | pa.Array]:
+        return aligned.shape() | {"groups": aligned.groups()}
 
-    return with_fields(rows, describe("a_ids", "b_ids"), [*SHAPE, "groups"])
+    kind = f"struct<{', '.join(f'{name}: bigint' for name in SHAPE)}, groups: string>"
+    return with_fields(rows, aligner.of_rows(describe, kind), [*SHAPE, "groups"])
 
 
 def _add_support(rows: DataFrame, aligner: Aligner, wave: CountedWave) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(wave)
 
-    @F.arrow_udf("struct<n_best: bigint, count_sum: bigint>")
-    def look_up(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        counted = shared.value
-        for a_ids, b_ids in batches:
-            aligned = aligner.align(a_ids, b_ids)
-            links = pa.array(aligned.links()).dictionary_encode()
-            slots = counted.wave.slots(links.dictionary.to_numpy()).take(links.indices.to_numpy())
-            sums = [aligned.per_text(table.take(slots)) for table in (counted.best, counted.counts)]
-            yield pa.record_batch(sums, list(SUPPORT)).to_struct_array()
+    def look_up(aligned: Alignment) -> dict[str, np.ndarray]:
+        counted, links = shared.value, pa.array(aligned.links()).dictionary_encode()
+        slots = counted.wave.slots(links.dictionary.to_numpy()).take(links.indices.to_numpy())
+        sums = [aligned.per_text(table.take(slots)) for table in (counted.best, counted.counts)]
+        return dict(zip(SUPPORT, sums))
 
     found = unused_name(rows, "found")
     sums = {name: F.col(name) + F.col(found)[name] for name in SUPPORT}
-    return rows.withColumn(found, look_up("a_ids", "b_ids")).withColumns(sums).drop(found)
+    support = aligner.of_rows(look_up, "struct<n_best: bigint, count_sum: bigint>")
+    return rows.withColumn(found, support).withColumns(sums).drop(found)

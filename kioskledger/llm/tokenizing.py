@@ -52,8 +52,8 @@ class Encoder:
 class Remembering:
     """Encodes only those of some distinct strings that it has not met. Once full, it forgets."""
 
-    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], capacity: int | None = None):
+        self._encode, self._capacity = encode, capacity
         self._forget()
 
     def _forget(self) -> None:
@@ -62,7 +62,7 @@ class Remembering:
         self._ids = pa.array([b""])
 
     def __call__(self, strings: pa.Array) -> pa.Array:
-        if len(self._ids) > REMEMBERED_WORDS:
+        if len(self._ids) > (self._capacity or REMEMBERED_WORDS):
             self._forget()
         hashes = hashes_of(strings)
         order = np.argsort(hashes)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 from itertools import batched, chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -17,19 +18,21 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from kioskledger.llm.arrays import binaries_of, bytes_of, offsets_of
-from kioskledger.llm.tokenizing import ID_BYTES, Remembering
+from kioskledger.llm.tokenizing import Remembering
 
+REMEMBERED_WORDS = 1_000_000
 _ENCODED_AT_ONCE = 1024
 # The bytes that a byte-level vocabulary writes as themselves. It numbers the others from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # Every white space character beyond ASCII, and U+2581, starts with one of these bytes in UTF-8.
 _TWO_BYTE_SPACE, _THREE_BYTE_SPACES = 0xC2, (0xE1, 0xE2, 0xE3)
-_TRIAL = "of the  U.S.A. , it 's\n\n in\u00a0 a 12 34 \u3000 New York "
+_MARKS = list(b".,;:!?")
+_TRIAL = "of the  U.S.A. , etc.\nAnd it 's\n\n in\u00a0 a 12 34 \u3000 New York "
 
 
 @dataclass(frozen=True)
 class Vocabulary(ABC):
-    """``by_word`` promises that no token reaches from a word across the space after it.
+    """``by_word`` promises that no token reaches from a word into the space or mark after it.
 
     A worker then encodes each distinct word once instead of at every occurrence, for the same ids.
     """
@@ -54,13 +57,13 @@ class Vocabulary(ABC):
         """Each text's ids as one binary value, or null unless they spell a space and the text."""
         spaced = _spaced(texts)
         ids = self._word_by_word(spaced) if self.by_word else self._whole(spaced)
-        flat, counts = unpack_ids(ids)
+        flat, counts = unpack_ids(ids, len(self.spellings()))
         spelt, bounds = bytes_of(self.spellings().take(flat))
         faithful = pc.equal(binaries_of(spelt, bounds[offsets_of(counts)]), spaced)
         return pc.if_else(faithful, ids, None)
 
     def _joins_words(self) -> bool:
-        data, bounds = bytes_of(pc.binary_join_element_wise(b"   ", self.spellings(), b".", b""))
+        data, bounds = bytes_of(pc.binary_join_element_wise(b"   ", self.spellings(), b""))
         trial = _spaced(pa.array([_TRIAL]))
         spanning = len(_word_edges(data, bounds)) > len(bounds)
         return spanning or self._word_by_word(trial) != self._whole(trial)
@@ -74,14 +77,14 @@ class Vocabulary(ABC):
 
     @lru_cache(maxsize=2)
     def _memory(self) -> Remembering:
-        return Remembering(self._whole)
+        return Remembering(self._whole, REMEMBERED_WORDS)
 
     def _whole(self, spaced: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.binary())]
         for some in batched(spaced.cast(pa.string()).to_numpy(False), _ENCODED_AT_ONCE):
             lists = self._encode(list(some))
-            ids = np.fromiter(chain.from_iterable(lists), "<u4")
-            parts.append(binaries_of(ids, ID_BYTES * offsets_of(list(map(len, lists)))))
+            ids = np.fromiter(chain.from_iterable(lists), _id_type(len(self.spellings())))
+            parts.append(binaries_of(ids, ids.itemsize * offsets_of(list(map(len, lists)))))
         return pa.concat_arrays(parts)
 
     @abstractmethod
@@ -89,8 +92,8 @@ class Vocabulary(ABC):
         """The bytes of every token."""
 
     @abstractmethod
-    def _encode(self, spaced: list[str]) -> list[list[int]]:
-        """The ids of strings that each start with a space."""
+    def _encode(self, strings: list[str]) -> list[list[int]]:
+        """The ids of some strings just as they are."""
 
 
 class ByteLevelVocabulary(Vocabulary):
@@ -109,13 +112,13 @@ class ByteLevelVocabulary(Vocabulary):
         tokens = map(self._tokenizer().id_to_token, range(self._tokenizer().get_vocab_size()))
         return [token.translate(shifted).encode("latin-1", "replace") for token in tokens]
 
-    def _encode(self, spaced: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer().encode_batch_fast(spaced, add_special_tokens=False)
+    def _encode(self, strings: list[str]) -> list[list[int]]:
+        encodings = self._tokenizer().encode_batch_fast(strings, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
 
 class PieceVocabulary(Vocabulary):
-    """A SentencePiece model that adds the space before a text itself."""
+    """A SentencePiece model. The space before a text is the one that it would add itself."""
 
     @lru_cache(maxsize=2)
     def _processor(self) -> SentencePieceProcessor:
@@ -132,14 +135,22 @@ class PieceVocabulary(Vocabulary):
 
         return list(map(spelling, range(len(processor))))
 
-    def _encode(self, spaced: list[str]) -> list[list[int]]:
-        return self._processor().encode([text[1:] for text in spaced], num_threads=1)
+    def _encode(self, strings: list[str]) -> list[list[int]]:
+        """A string without a space of its own is read after a line feed, which is then cut off."""
+        processor, spaced = self._processor(), [text[:1] == " " != text for text in strings]
+        texts = [text[1:] if own else f"\n{text}" for text, own in zip(strings, spaced)]
+        encoded, added = processor.encode(texts, num_threads=1), len(processor.encode("\n"))
+        return [ids if own else ids[added:] for ids, own in zip(encoded, spaced)]
 
 
-def unpack_ids(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def unpack_ids(ids: pa.Array, vocabulary_size: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of some encoded texts, end to end, and how many each text has."""
-    data, bounds = bytes_of(ids)
-    return data.view("<u4"), np.diff(bounds) // ID_BYTES
+    (data, bounds), kind = bytes_of(ids), _id_type(vocabulary_size)
+    return data.view(kind).astype(np.uint32), np.diff(bounds) // kind.itemsize
+
+
+def _id_type(vocabulary_size: int) -> np.dtype:
+    return np.dtype("<u2" if vocabulary_size <= 2**16 else "<u4")
 
 
 def _spaced(texts: pa.Array) -> pa.Array:
@@ -147,11 +158,13 @@ def _spaced(texts: pa.Array) -> pa.Array:
 
 
 def _word_edges(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The texts' bounds, and each space that certainly follows a word and does not end its text."""
+    """The texts' bounds, and each space, line feed or mark that certainly follows a word."""
     is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[bounds] = True
-    spaces = np.flatnonzero(data == 0x20)
+    spaces = np.flatnonzero((data == 0x20) | (data == 0x0A))
     last, second, third = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
-    after_word = (last > 0x20) & (second != _TWO_BYTE_SPACE) & ~np.isin(third, _THREE_BYTE_SPACES)
-    is_edge[spaces[after_word & ~is_edge[spaces + 1]]] = True
+    may_be_white = (last <= 0x20) | (second == _TWO_BYTE_SPACE) | np.isin(third, _THREE_BYTE_SPACES)
+    is_edge[spaces] = ~may_be_white
+    marks = np.flatnonzero(np.isin(data, _MARKS))
+    is_edge[marks] = np.isin(data.take(marks - 1), list(ascii_letters.encode()))
+    is_edge[bounds] = True
     return np.flatnonzero(is_edge)
