@@ -76,6 +76,8 @@ class Snapshot:
         commit = json.loads(text)
         self._outputs: dict[str, dict] = commit.get("outputs", {})
         self.notes: dict[str, Any] = commit.get("notes", {})
+        # Folders never change, so their files are listed and their revisions measured only once.
+        self._opened: dict[tuple[str, ...], DataFrame] = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self._outputs
@@ -96,8 +98,13 @@ class Snapshot:
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or only some of its partitions."""
-        schema, folders = self._schema(name), self._live(name, partitions)
-        keys = self._outputs[name].get("keys")
+        folders = self._live(name, partitions)
+        if (name, *folders) not in self._opened:
+            self._opened[name, *folders] = self._open(name, folders)
+        return self._opened[name, *folders]
+
+    def _open(self, name: str, folders: Sequence[str]) -> DataFrame:
+        schema, keys = self._schema(name), self._outputs[name].get("keys")
         if not keys:
             return self._scan(name, folders, schema)
 
