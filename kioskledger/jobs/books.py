@@ -72,7 +72,7 @@ def last_adjustments(output: Snapshot) -> DataFrame:
 def postings_from(output: Snapshot, files: DataFrame, days: tuple[date, date]) -> DataFrame:
     """What some stored file keys have given, all of which lies between two ``days``."""
     nearby = output.read("postings", _months_between(*days)).where(is_within(days))
-    return nearby.join(broadcast_if_small(files), FILE_KEY, "left_semi")
+    return materialize(nearby.join(broadcast_if_small(files), FILE_KEY, "left_semi"))
 
 
 def open_books(
@@ -119,24 +119,38 @@ def add_statements(draft: Draft) -> None:
 
 
 def post(
-    draft: Draft, counts: DataFrame, contract: Contract, taken_back: DataFrame | None = None
-) -> DataFrame:
-    """Enter daily counts in the books, which are opened if need be; return the ledger's changes.
+    draft: Draft,
+    counts: DataFrame,
+    contract: Contract,
+    taken_back: DataFrame | None = None,
+    list_changes: bool = True,
+) -> None:
+    """Enter stored daily counts in the books, which are opened if need be, and list ``changes``.
 
     ``taken_back`` is the stored postings of files that leave, or whose new counts these are. If the
     contract is not the recorded one, whatever it alters is settled again, past days included.
     """
+
+    def report(changes: DataFrame) -> None:
+        if list_changes:
+            draft.replace("changes", changes.where(F.isnotnull("action")).select(*CHANGE_COLUMNS))
+
     if not has_books(draft):
         if "ledger" in draft:
             raise ValueError(f"{draft.root} holds a ledger without books; settle it afresh first")
-        return as_insertions(open_books(draft, materialize(counts), contract))
-
-    entries, clauses = side_by_side(
+        report(as_insertions(open_books(draft, counts, contract)))
+        return
+
+    given, stored_period = postings_of(counts, contract), period_of(draft)
+    entries, restated = given, None
+    if taken_back is not None:
+        entries = entries.unionByName(reversals(taken_back))
+    _, clauses, stored_totals = side_by_side(
         draft.spark,
-        lambda: _store_postings(draft, counts, contract, taken_back),
+        lambda: _store_postings(draft, given, taken_back, of_files="path" in counts.columns),
         lambda: clauses_of(contract),
+        lambda: draft.read("totals"),
     )
-    stored_totals, restated = draft.read("totals"), None
     if clauses != draft.notes["contract"]:
         logger.warning("the contract has changed, so the ledger is restated under the new one")
         restated = restated_machines(draft, stored_totals.select(*MACHINE), contract, clauses)
@@ -144,13 +158,15 @@ def post(
             entries = entries.unionByName(_reprice(draft, contract))
         record_contract(draft, contract)
 
-    stored_period, concerned = period_of(draft), _concerned_machines(entries, restated)
-    changes, seen = _changes(draft, entries, concerned, stored_totals, contract), Observation()
+    changes, seen = _changes(draft, entries, restated, contract), Observation()
     months = F.collect_set(F.when(F.col("revised"), month_of("day")).cast("string")).alias("months")
     changes = materialize(changes.observe(seen, F.count("*").alias("rows"), months))
-    if seen.get["rows"]:
-        _apply(draft, changes, seen.get["months"], period_of(draft) != stored_period)
-    return changes.where(F.isnotnull("action")).select(*CHANGE_COLUMNS)
+
+    def apply() -> None:
+        if seen.get["rows"]:
+            _apply(draft, changes, seen.get["months"], period_of(draft) != stored_period)
+
+    side_by_side(draft.spark, apply, lambda: report(changes))
 
 
 def _issuing_in_full(draft: Draft) -> list[Callable[[], None]]:
@@ -159,18 +175,14 @@ def _issuing_in_full(draft: Draft) -> list[Callable[[], None]]:
 
 
 def _store_postings(
-    draft: Draft, counts: DataFrame, contract: Contract, taken_back: DataFrame | None
-) -> DataFrame:
-    """Return the stored postings together with the reversals of those that they replace."""
-    given = postings_of(counts, contract)
-    if "path" not in counts.columns:
-        return draft.append("postings", given, "month")
-    if taken_back is None:
-        return draft.upsert("postings", given, _POSTING_KEY, "month")
-    taken_back = materialize(taken_back)
-    gone = taken_back.select(*_POSTING_KEY).distinct()
-    stored = draft.upsert("postings", given, _POSTING_KEY, "month", gone)
-    return stored.unionByName(reversals(taken_back))
+    draft: Draft, given: DataFrame, taken_back: DataFrame | None, of_files: bool
+) -> None:
+    """A file's postings replace its earlier ones, while those of the log add up."""
+    if of_files:
+        gone = None if taken_back is None else taken_back.select(*_POSTING_KEY).distinct()
+        draft.upsert("postings", given, _POSTING_KEY, "month", gone)
+    else:
+        draft.append("postings", given, "month")
 
 
 def _reprice(draft: Draft, contract: Contract) -> DataFrame:
@@ -203,14 +215,11 @@ def _concerned_machines(entries: DataFrame, restated: DataFrame | None) -> DataF
 
 
 def _changes(
-    draft: Draft,
-    entries: DataFrame,
-    concerned: DataFrame,
-    stored_totals: DataFrame,
-    contract: Contract,
+    draft: Draft, entries: DataFrame, restated: DataFrame | None, contract: Contract
 ) -> DataFrame:
     """Note the new prints per day, and find the :func:`ledger_changes` from few stored rows."""
     stored_period, seen = period_of(draft), Observation()
+    stored_totals, concerned = draft.read("totals"), _concerned_machines(entries, restated)
     in_full = F.count_if(F.col("restated") | ~keeps_a_print()).alias("in_full")
     machines, by_day = side_by_side(
         draft.spark,

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from kioskledger.jobs.books import has_books, open_books, post, postings_from
 from kioskledger.jobs.concurrency import side_by_side
 from kioskledger.jobs.findings import export_findings, settlement_findings, store_warnings
-from kioskledger.jobs.ingest import Intake, count_exports
+from kioskledger.jobs.ingest import QUARANTINE_COLUMNS, Intake, count_exports
 from kioskledger.jobs.loaded_files import (
     CORRECTION,
     FILE_STAMP,
@@ -44,9 +44,8 @@ from kioskledger.storage.scratch import materialize
 from kioskledger.storage.store import Draft, Snapshot, publishing
 from kioskledger.terms import Contract
 
-# A file's fate: its record before and after the run, whether what it holds now ``enters`` the
-# books, and whether what it gave before ``leaves`` them.
-_FATE = [*FILE_KEY, "before", "after", "enters", "leaves"]
+# A file's fate: its record before and after the run, and whether what it gave ``leaves`` the books.
+_FATE = [*FILE_KEY, "before", "after", "leaves"]
 
 
 def open_ledger(tally: DataFrame, files: DataFrame, contract: Contract, output: str) -> Snapshot:
@@ -137,7 +136,7 @@ def mirror_into(
     compared = compare_with_loaded(files, draft, by_content=True)
     due = materialize(compared.where(uncounted | F.col("changed") | run.is_recoverable()))
     gone = earlier_loads(draft).join(files, FILE_KEY, "left_anti")
-    leaving = gone.withColumns({"enters": F.lit(False), "leaves": F.lit(True)})
+    leaving = gone.withColumn("leaves", F.lit(True))
     run.take(due, lambda read: _own_fates(read).unionByName(leaving, allowMissingColumns=True))
 
     standing = Intake(*map(draft.read, ("postings", "quarantine", "loaded_files")))
@@ -153,7 +152,7 @@ def restate_ledger(contract: Contract, output: str) -> Snapshot:
         counts = draft.read("postings").select(*TALLY_KEYS, "prints")
         side_by_side(
             draft.spark,
-            lambda: draft.replace("changes", post(draft, counts.limit(0), contract)),
+            lambda: post(draft, counts.limit(0), contract),
             lambda: store_warnings(draft, settlement_findings(counts, contract)),
         )
     return draft
@@ -186,27 +185,31 @@ class _Run:
     ) -> None:
         """Read the files of a stored listing, ``decide`` the fates of them and others, and act."""
         draft, contract, seen = self._draft, self._contract, Observation()
-        intake = count_exports(only_listed(self._files, due), contract.terms, self._lenient)
-        fates = decide(with_new_load(due, intake.outcomes, self._lenient)).select(*_FATE)
+        files = only_listed(self._files, due) if "loaded_files" in draft else self._files
+        counts, rejects, outcomes = count_exports(files, contract.terms, self._lenient)
+        fates = decide(with_new_load(due, outcomes, self._lenient)).select(*_FATE)
         undone = F.when(F.col("leaves"), F.col("before"))
+        superseded = F.col("after.state") == SUPERSEDED
         measures = [
-            F.count(undone).alias("files"),
+            F.count_if(superseded).alias("superseded"),
+            F.count(undone).alias("undone"),
             F.min(undone["first_day"]).alias("first"),
             F.max(undone["last_day"]).alias("last"),
         ]
         fates = materialize(fates.observe(seen, *measures))
-        entering, leaving = (fates.where(side).select(*FILE_KEY) for side in ("enters", "leaves"))
-        entering, days = broadcast_if_small(entering), (seen.get["first"], seen.get["last"])
-        counts = intake.counts.join(entering, FILE_KEY, "left_semi")
+        leaving, measured = fates.where("leaves").select(*FILE_KEY), seen.get
+        if measured["superseded"]:
+            left_out = broadcast_if_small(fates.where(superseded).select(*FILE_KEY))
+            counts, rejects = (df.join(left_out, FILE_KEY, "left_anti") for df in (counts, rejects))
 
         def settle() -> None:
+            days = measured["first"], measured["last"]
             taken_back = postings_from(draft, leaving, days) if all(days) else None
-            draft.replace("changes", post(draft, counts, contract, taken_back))
+            post(draft, counts, contract, taken_back)
 
         def quarantine() -> None:
-            unreadable, released = intake.rejects.where(F.col("record_no") == 0), None
-            held = unreadable.unionByName(intake.rejects.join(entering, FILE_KEY, "left_semi"))
-            if seen.get["files"]:
+            held, released = rejects.select(*QUARANTINE_COLUMNS), None
+            if measured["undone"]:
                 stored = draft.read("quarantine").select(*REJECT_KEY)
                 released = stored.join(broadcast_if_small(leaving), FILE_KEY, "left_semi")
             draft.upsert("quarantine", held, REJECT_KEY, withdrawn=released)
@@ -218,7 +221,7 @@ class _Run:
             settle,
             quarantine,
             lambda: draft.upsert("loaded_files", known, FILE_KEY, withdrawn=gone),
-            lambda: meanwhile(intake._replace(counts=counts)),
+            lambda: meanwhile(Intake(counts, rejects, outcomes)),
         )
 
 
@@ -230,19 +233,17 @@ def _own_fates(read: DataFrame) -> DataFrame:
     for name in (*FILE_STAMP, "unreadable"):
         restamped = restamped.withField(name, after[name])
     kept = F.when(readable, after.withField("state", before["state"])).otherwise(restamped)
-    return read.withColumns(
-        {"after": F.when(counted, kept).otherwise(after), "enters": readable, "leaves": readable}
-    )
+    return read.withColumns({"after": F.when(counted, kept).otherwise(after), "leaves": readable})
 
 
 def _latest_per_path(fates: DataFrame, loads: DataFrame) -> DataFrame:
     """Of a path's corrections, old and new, the latest stands. If it is new, all others leave."""
     others = loads.join(fates, "path", "left_semi").join(fates, FILE_KEY, "left_anti")
-    unread = dict.fromkeys(("arrived", "enters", "leaves"), F.lit(False))
+    unread = dict.fromkeys(("arrived", "leaves"), F.lit(False))
     unchanged = others.withColumns({"after": F.col("before"), **unread})
     rivals = fates.unionByName(unchanged, allowMissingColumns=True)
 
-    is_new, state = F.col("arrived") & F.col("enters"), F.col("after.state")
+    is_new, state = F.col("arrived") & F.col("leaves"), F.col("after.state")
     version = F.struct("after.modified_at", "file_id", is_new.alias("is_new"))
     version = F.when(is_new | (state == CORRECTION), version)
     stands = version.eqNullSafe(F.col("latest")) & version.isNotNull()
@@ -252,7 +253,6 @@ def _latest_per_path(fates: DataFrame, loads: DataFrame) -> DataFrame:
     return rivals.join(latest, "path").withColumns(
         {
             "after": F.col("after").withField("state", new_state.otherwise(state)),
-            "enters": F.col("enters") & ~beaten,
             "leaves": F.col("leaves") | beaten,
         }
     )

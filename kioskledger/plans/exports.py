@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kioskledger.analysis.reloads import already_loaded
 from kioskledger.jobs import recovery
-from kioskledger.jobs.books import post
+from kioskledger.jobs.books import open_books
 from kioskledger.jobs.concurrency import side_by_side
 from kioskledger.jobs.from_files import Options, run_report, run_statements
 from kioskledger.jobs.gate import InputError, gate_report
@@ -24,7 +24,7 @@ from kioskledger.plans.inputs import table, tally_and_contract
 from kioskledger.sources import exports
 from kioskledger.sources.inbox import read_inbox, restore_inbox, restore_registry_folder
 from kioskledger.sources.tables import Tables
-from kioskledger.storage.scratch import scratch_folder
+from kioskledger.storage.scratch import materialize, scratch_folder
 from kioskledger.storage.store import Snapshot, publishing
 
 INBOX_TABLES = ("export_files", "later_files")
@@ -55,7 +55,7 @@ def ledger_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     tally, contract = tally_and_contract(spark, data_dir)
     output = scratch_folder(spark, "refresh")
     with publishing(spark, output) as draft:
-        post(draft, daily_counts(tally), contract)
+        open_books(draft, materialize(daily_counts(tally)), contract)
     return refresh_ledger(table(spark, data_dir, "export_files"), contract, output).read("changes")
 
 

@@ -54,7 +54,7 @@ def keep_ledger(
     """Keep ``ledger`` equal, after every batch, to the ledger of all the prints read so far."""
 
     def step(draft: Draft, tally: DataFrame) -> None:
-        post(draft, daily_counts(tally), contract)
+        post(draft, materialize(daily_counts(tally)), contract, list_changes=False)
 
     return run_stream(tally_prints(log, contract.terms), output, step, interval)
 
