@@ -2,7 +2,8 @@
 
 The operators take a frame with an integer ``doc_id`` and a ``text``, and share these conventions:
 
-- A null text is an empty one, and every text is processed whole.
+- A null text is an empty one, and every text is processed whole. One task holds it, with up to a
+  hundred times its size in working memory, so texts beyond some megabytes need large executors.
 - A word is a run of characters other than ASCII white space. Positions count code points from 0,
   and a span excludes its ``end``.
 - A function called ``with_...`` returns each input row once, repeated rows and null ids included.

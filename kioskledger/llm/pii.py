@@ -42,7 +42,7 @@ class Training:
     shards: int = 4
     rounds: int = 4
     texts_per_step: int = 8
-    rate: float = 0.4
+    rate: float = 0.55
     lexicon_words: int = 2_000
 
 

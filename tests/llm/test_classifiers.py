@@ -219,6 +219,13 @@ def test_the_default_models_keep_every_count_and_heed_a_rare_word(spark):
     assert in_the_other_class < once < 0.1 < ten_times
 
 
+def test_the_toxicity_sample_and_with_it_the_model_is_bounded_in_bytes(spark):
+    docs = documents(spark, numbered([prose("long", 5_000), *[f"w{n:03}" for n in range(40)]]))
+    labels = labels_of(spark, [(n, n % 2) for n in range(41)])
+    words_and_end = 2 * 5 + 1
+    assert fit_toxicity_model(docs, labels, class_bytes=20).classes.vocabulary == words_and_end
+
+
 def test_toxicity_is_told_on_held_out_texts_and_suspected_in_unseen_inflections(spark):
     texts = [insulting(n) if n % 8 == 0 else prose(n) for n in range(600)]
     texts += [insulting(600, ["wrogged", "SNURKS"]), prose(601, 3_000)]

@@ -74,6 +74,7 @@ def assert_scored_as(plain, found, rows):
 
     expected = [{"doc_id": row["doc_id"], **plain.sums(row["text"])} for row in rows]
     for scored, sums in zip(in_order(found.toArrow().to_pylist()), in_order(expected), strict=True):
+        assert scored.pop("doc_id") == sums.pop("doc_id")
         assert scored == pytest.approx(sums, rel=1e-9, abs=1e-8)
 
 
