@@ -63,7 +63,7 @@ class KatzModel:
     """Two stored tables with one row per ``order`` and ``shard``, bucketed by shard.
 
     ``counts`` holds the packed ``ngrams`` with their counts, and ``weights`` the packed backoff
-    ``weights`` of their contexts.
+    ``weights`` of their contexts. :mod:`katz_tables` unfolds them into one row per n-gram.
     """
 
     estimates: Estimates
@@ -99,6 +99,11 @@ def totals_and_left_over(tokens: np.ndarray, losses: np.ndarray) -> tuple[np.nda
     return tokens + spare, (losses + spare) / (tokens + spare)
 
 
+def pack_log_weights(log_weights: np.ndarray) -> bytes:
+    """The reverse of :func:`unpack_log_weights`."""
+    return pack([np.rint((log_weights - _LOWEST_LOG_WEIGHT) / LOG_UNIT)])
+
+
 def unpack_log_weights(weights: bytes) -> np.ndarray:
     """The log10 backoff weight of each context of a :class:`Shard`."""
     return unpack(weights)[0] * LOG_UNIT + _LOWEST_LOG_WEIGHT
@@ -207,12 +212,11 @@ def _weigh(counts: DataFrame, estimates: Estimates) -> DataFrame:
             lower = np.empty(len(numbers))
             lower[numbers] = (counts - estimates.loss(order - 1, counts)) / totals
             claimed += np.bincount(shard.context_of, lower[distinct(keys_of(shard.grams[1:]))[1]])
-        units = (_log_weights(shard.left_over, claimed) - _LOWEST_LOG_WEIGHT) / LOG_UNIT
         frequent = shard.frequent_place >= 0
         return one_row(
             shard=np.int32(row["shard"]),
             order=np.int32(order),
-            weights=pack([np.rint(units)]),
+            weights=pack_log_weights(_log_weights(shard.left_over, claimed)),
             claims=struct_list(context=shard.frequent_place[frequent], mass=claimed[frequent]),
         )
 

@@ -42,7 +42,7 @@ def unpack_ngrams(ngrams: bytes) -> tuple[np.ndarray, np.ndarray]:
     return rows[:-1], rows[-1].view(np.int64)
 
 
-def _pack_ngrams(grams: np.ndarray, counts: np.ndarray) -> bytes:
+def pack_ngrams(grams: np.ndarray, counts: np.ndarray) -> bytes:
     """Sort the n-grams, and store only the small steps between their sort keys."""
     order = np.lexsort([key.copy() for key in _sort_keys(grams)])
     ordered = grams.take(order, axis=1)
@@ -113,7 +113,7 @@ class _Counter:
         return one_row(
             shard=np.int32(shard),
             order=np.int32(len(grams)),
-            ngrams=_pack_ngrams(grams, counts),
+            ngrams=pack_ngrams(grams, counts),
             tallies=struct_list(**cells, ngrams=ngrams[used], tokens=tokens[used]),
             notable=struct_list(key=keys[notable].view(np.int64), count=counts[exposed[notable]]),
         )

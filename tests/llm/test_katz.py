@@ -5,16 +5,19 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from kioskledger.llm.katz_model import fit_katz_model, good_turing_losses
 from kioskledger.llm.katz_scoring import score_texts
+from kioskledger.llm.katz_tables import MARKERS, load_katz_model, save_katz_model
 from kioskledger.llm.ngram_layout import plan_layout
 from kioskledger.llm.pages import Post, pack, received, table_of, unpack
 from tests.llm.corpora import documents, numbered, odd_documents, prose, words_of
 
-START, END = "<start> ", "<end> "
+START, END = MARKERS.values()
 
 
 class PlainKatz:
@@ -147,6 +150,35 @@ def test_odd_rows_score_alike_when_shards_are_copied_for_a_larger_corpus(spark):
     assert score_texts(docs.limit(0), model).isEmpty()
 
 
+def test_saved_tables_hold_every_ngram_with_the_figures_of_the_definition(spark, tmp_path):
+    texts = [*skewed_texts(), None, "", "Été ÉTÉ OF"]
+    docs, plain = documents(spark, numbered(texts)), PlainKatz(texts, 3)
+    model = fit_katz_model(docs)
+    save_katz_model(model, str(tmp_path), docs)
+
+    words = {r["token"]: r["word"] for r in pq.read_table(tmp_path / "words.parquet").to_pylist()}
+    rows = pq.read_table(tmp_path / "ngrams.parquet").to_pylist()
+    saved = {tuple(map(words.get, row["tokens"])): row for row in rows}
+    assert len(rows) == len(saved) == sum(map(len, plain.after.values()))
+    for gram, row in saved.items():
+        assert (row["order"], row["count"]) == (len(gram), plain.after[gram[:-1]][gram[-1]])
+        assert math.isclose(10 ** row["log_probability"], plain.probability(gram), rel_tol=1e-8)
+        assert math.isclose(10 ** row["log_backoff"], plain.context(gram[:-1])[1], rel_tol=1e-8)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        save_katz_model(model, str(tmp_path))
+
+
+@pytest.mark.parametrize("learnt", [odd_documents(), []], ids=["odd rows", "no rows"])
+def test_a_loaded_model_gives_exactly_the_same_scores(spark, output, learnt):
+    training = documents(spark, learnt, clashing=True)
+    docs = documents(spark, numbered([prose("twin"), prose("unseen", 500), "", None]))
+    model = fit_katz_model(training)
+    save_katz_model(model, output, training)
+    loaded = load_katz_model(spark, output)
+    before, after = (score_texts(docs, version).collect() for version in (model, loaded))
+    assert sorted(after) == sorted(before) and len(after) == 4
+
+
 def test_a_model_of_nothing_knows_no_token(spark):
     rows = numbered(["two words"])
     scored = score_texts(documents(spark, rows), fit_katz_model(documents(spark, [])))
