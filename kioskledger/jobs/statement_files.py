@@ -12,7 +12,7 @@ from kioskledger.functions.dates import day_count
 from kioskledger.jobs.concurrency import side_by_side
 from kioskledger.operators.increments import Period
 from kioskledger.operators.joins import with_values_of
-from kioskledger.operators.statements import machine_statements, summary_sheet, total_of_machines
+from kioskledger.operators.statements import summary_sheet, total_of_machines
 from kioskledger.sinks.csv_files import write_ledger_csv, write_statements, write_summary
 from kioskledger.storage.scratch import materialize
 from kioskledger.storage.store import INDEX, Draft
@@ -54,7 +54,7 @@ def issue_statements(draft: Draft, revised: DataFrame | None = None) -> None:
         due, kept = (every.join(codes, "machine_code", how) for how in ("left_semi", "left_anti"))
         ledger = with_values_of(draft.read("ledger"), codes)
         folder = _partial_folder(draft, "statements", due, kept)
-    write_statements(machine_statements(ledger), folder)
+    write_statements(ledger, folder)
 
 
 def issue_ledger(draft: Draft, months: Collection[str], kept: Collection[str] = ()) -> None:

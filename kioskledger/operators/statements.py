@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from kioskledger.functions.dates import month_label, month_of, weekday_name
 from kioskledger.functions.labels import machine_label
-from kioskledger.functions.money import totals
+from kioskledger.functions.money import money, totals
 from kioskledger.operators.ordering import with_position
 from kioskledger.schemas import MACHINE
 
+# What a statement needs of the ledger.
+STATED_COLUMNS = [*MACHINE, "machine_status", "day", "day_status", "earned", "payable"]
+
 
 def machine_totals(ledger: DataFrame) -> DataFrame:
     """What each machine is owed over the whole ledger."""
@@ -32,23 +35,30 @@ def month_totals(ledgers: DataFrame) -> DataFrame:
 
 
 def machine_statements(ledger: DataFrame) -> DataFrame:
-    """Each machine's days as numbered lines, followed by a line that totals ``payable``."""
-    by_day = Window.partitionBy(*MACHINE).orderBy("day")
-    lines = ledger.select(
-        *MACHINE,
-        F.row_number().over(by_day).cast("bigint").alias("line_no"),
-        "machine_status",
-        "day",
-        weekday_name("day").alias("day_name"),
-        "day_status",
-        "earned",
-        "payable",
-        F.lit(False).alias("is_total"),
+    """Each machine's days as numbered lines, followed by a line that totals ``payable``.
+
+    A machine's last day gives both its own line and the total. So the ledger is read once, and one
+    that is partitioned by machine stays as it lies.
+    """
+    by_day, is_total = Window.partitionBy(*MACHINE).orderBy("day"), F.col("is_total")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = ledger.withColumns(
+        {
+            "line_no": F.row_number().over(by_day),
+            "owed": F.sum("payable").over(so_far),
+            "goes_on": F.lead(F.lit(True), default=False).over(by_day),
+        }
     )
-    total_lines = ledger.groupBy(*MACHINE).agg(
-        (F.count("*") + 1).alias("line_no"), *totals("payable"), F.lit(True).alias("is_total")
+    kinds = F.when(F.col("goes_on"), F.lit([False])).otherwise(F.lit([False, True]))
+    lines = numbered.withColumn("is_total", F.explode(kinds))
+    of_days = ["machine_status", "day", "day_name", "day_status", "earned"]
+    return lines.withColumn("day_name", weekday_name("day")).select(
+        *MACHINE,
+        (F.col("line_no") + is_total.cast("bigint")).alias("line_no"),
+        *[F.when(~is_total, F.col(name)).alias(name) for name in of_days],
+        F.when(is_total, money(F.col("owed"))).otherwise(F.col("payable")).alias("payable"),
+        "is_total",
     )
-    return lines.unionByName(total_lines, allowMissingColumns=True)
 
 
 def fleet_total(ledger: DataFrame) -> DataFrame:

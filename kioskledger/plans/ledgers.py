@@ -89,10 +89,10 @@ def machine_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def machine_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each machine's statement: its days, then its total."""
-    lines = materialize(statements.machine_statements(ledger_of(spark, data_dir)))
+    ledger = materialize(ledger_of(spark, data_dir).select(*statements.STATED_COLUMNS))
     with publishing(spark, scratch_folder(spark, "statements")) as draft:
-        write_statements(lines, draft.new_folder("statements"))
-    return lines
+        write_statements(ledger, draft.new_folder("statements"))
+    return statements.machine_statements(ledger)
 
 
 def fleet_total(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from kioskledger.functions.dates import month_of
 from kioskledger.operators.partitioning import task_count
+from kioskledger.operators.statements import machine_statements
 from kioskledger.schemas import LEDGER_CSV, MACHINE
 
 # CSV as spreadsheets expect it. Outer spaces and carriage returns in a name survive.
@@ -36,11 +37,16 @@ def write_summary(summary: DataFrame, folder: str) -> None:
     _write(summary.orderBy("position"), folder)
 
 
-def write_statements(statements: DataFrame, folder: str) -> None:
-    """Write one folder per machine code, with its lines in order of location and line number.
+def write_statements(ledger: DataFrame, folder: str) -> None:
+    """Write a ledger's statements, one folder per code, in order of location and line number."""
+    _write(ranged_statements(ledger), folder, "machine_code")
+
+
+def ranged_statements(ledger: DataFrame) -> DataFrame:
+    """A ledger's statements in the order of their files, for a single shuffle of the ledger.
 
     Ranges of machines go to each task, so a code with very many locations spreads over several
     files, which are in order by name, and no machine's statement is ever split between tasks.
     """
-    ordered = statements.repartitionByRange(task_count(statements.sparkSession), *MACHINE)
-    _write(ordered.sortWithinPartitions(*MACHINE, "line_no"), folder, "machine_code")
+    ranges = ledger.repartitionByRange(task_count(ledger.sparkSession), *MACHINE)
+    return machine_statements(ranges).sortWithinPartitions(*MACHINE, "line_no")

@@ -1,6 +1,7 @@
 """The physical plans keep the properties that let them scale."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -12,8 +13,10 @@ from kioskledger.operators.joins import broadcast_if_small
 from kioskledger.operators.report import html_statements
 from kioskledger.plans import controls, costs, costs_sql, exports, ledgers, registry, usage
 from kioskledger.plans.inputs import ledger_of, log_and_contract, table
+from kioskledger.sinks.csv_files import ranged_statements
 from kioskledger.sources.exports import decode_exports
 from kioskledger.sources.inbox import read_inbox
+from kioskledger.storage.scratch import materialize_as_table
 from kioskledger.terms import STANDING_HOLIDAYS, STANDING_TERMS
 from tests.support import assert_matches_sql, columns_frame, frame, site
 
@@ -117,6 +120,12 @@ def test_the_dense_ledger_is_not_shuffled(spark, sample_dir, query):
     assert "Exchange" not in operators[: operators.index("Generate")]
 
 
+def test_statements_scan_and_shuffle_a_stored_ledger_once(spark, awkward_dir):
+    ledger = materialize_as_table(ledger_of(spark, awkward_dir))
+    operators = Counter(step.split()[0] for step in executed_steps(ranged_statements(ledger)))
+    assert [operators[name] for name in ("FileScan", "Exchange", "Window")] == [1, 1, 1]
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir, explain):
     scan = re.search(r"FileScan.*print_log.*", explain(ledger_of(spark, sample_dir))).group()
     pushed, columns = re.search(r"PushedFilters: (.*), ReadSchema: (.*)", scan).groups()

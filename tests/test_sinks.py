@@ -12,7 +12,7 @@ from kioskledger.operators.counts import tally_prints
 from kioskledger.operators.ledger import WIDE_COLUMNS, daily_ledger, narrow_layout
 from kioskledger.operators.registry import draft_registry
 from kioskledger.operators.report import html_lines
-from kioskledger.operators.statements import machine_statements, summary_sheet
+from kioskledger.operators.statements import summary_sheet
 from kioskledger.plans import ledgers, ledgers_sql
 from kioskledger.plans.inputs import ledger_of, table
 from kioskledger.sinks import pages as pages_sink
@@ -41,7 +41,7 @@ def test_the_summary_is_in_position_order_across_files(spark, configure, awkward
 
 
 def test_each_code_gets_a_folder_of_ordered_statements(spark, awkward_dir, output):
-    write_statements(machine_statements(ledger_of(spark, awkward_dir)), output)
+    write_statements(ledger_of(spark, awkward_dir), output)
     expected = defaultdict(list)
     for row in run_sql(awkward_dir, ledgers_sql.MACHINE_STATEMENTS).to_pylist():
         line = row["location"], row["line_no"], str(row["payable"])
