@@ -18,6 +18,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs share most of their generated code, and have more of it than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark starts a thread for every stage until it has 1,024, and each lingers for a minute.
+    "spark.sql.shuffleExchange.maxThreadThreshold": "128",
+    "spark.sql.resultQueryStage.maxThreadThreshold": "64",
+    # Without the web page nobody reads the plans of finished queries, and they are large.
+    "spark.sql.ui.retainedExecutions": "10",
     # A task writes its few months or weeks side by side instead of sorting all its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # An output is complete once a commit names it, so it needs no marker file.

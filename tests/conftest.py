@@ -16,7 +16,6 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             # Thousands of tiny jobs generate much code, and never repay a concurrent collector.
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
-            "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.crossJoin.enabled": "false",
             # A zone with daylight saving shows any result that depends on the session's clock.
             "spark.sql.session.timeZone": "America/New_York",
