@@ -16,14 +16,20 @@ import logging
 from collections import Counter
 from collections.abc import Callable, Iterable
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kioskledger.functions.dates import month_of
 from kioskledger.functions.money import totals
 from kioskledger.jobs.concurrency import side_by_side
-from kioskledger.jobs.recorded_contract import clauses_of, record_contract, restated_machines
+from kioskledger.jobs.recorded_contract import (
+    Clauses,
+    clauses_of,
+    record_contract,
+    restated_machines,
+)
 from kioskledger.jobs.statement_files import issue_ledger, issue_statements, issue_summary
 from kioskledger.operators.increments import (
     AMOUNTS,
@@ -37,12 +43,12 @@ from kioskledger.operators.increments import (
     machine_adjustments,
     with_stored_totals,
 )
-from kioskledger.operators.joins import broadcast_if_small, with_values_of
+from kioskledger.operators.joins import with_values_of
 from kioskledger.operators.ledger import daily_ledger, stored_layout
 from kioskledger.operators.postings import net_postings, postings_of, reversals
 from kioskledger.operators.timelines import machine_timelines
 from kioskledger.schemas import FILE_KEY, MACHINE, MACHINE_DAY
-from kioskledger.storage.scratch import materialize
+from kioskledger.storage.scratch import materialize, materialize_and_measure
 from kioskledger.storage.store import Draft, Snapshot
 from kioskledger.terms import Contract
 
@@ -51,6 +57,16 @@ logger = logging.getLogger(__name__)
 _POSTING_KEY = [*FILE_KEY, "month"]
 
 
+class _Concerned(NamedTuple):
+    """The stored machines that have a ``timeline`` of net entries or are ``restated``.
+
+    ``in_full`` tells whether any of them changes on days without an entry.
+    """
+
+    machines: DataFrame
+    in_full: bool
+
+
 def has_books(output: Snapshot) -> bool:
     """Whether an output folder holds a ledger that can be kept current."""
     return "prints_by_day" in output.notes
@@ -70,9 +86,9 @@ def last_adjustments(output: Snapshot) -> DataFrame:
 
 
 def postings_from(output: Snapshot, files: DataFrame, days: tuple[date, date]) -> DataFrame:
-    """What some stored file keys have given, all of which lies between two ``days``."""
+    """What some files have given, all of it between two ``days``. Their keys bear a join hint."""
     nearby = output.read("postings", _months_between(*days)).where(is_within(days))
-    return materialize(nearby.join(broadcast_if_small(files), FILE_KEY, "left_semi"))
+    return materialize(nearby.join(files, FILE_KEY, "left_semi"))
 
 
 def open_books(
@@ -142,29 +158,30 @@ def post(
         return
 
     given, stored_period = postings_of(counts, contract), period_of(draft)
-    entries, restated = given, None
+    entries, prints = given, counts.select("day", "prints")
     if taken_back is not None:
         entries = entries.unionByName(reversals(taken_back))
-    _, clauses, stored_totals = side_by_side(
+        prints = prints.union(reversals(taken_back).select("day", "prints"))
+    concerned, by_day, clauses, _ = side_by_side(
         draft.spark,
-        lambda: _store_postings(draft, given, taken_back, of_files="path" in counts.columns),
+        lambda: _concerned_machines(draft, entries),
+        lambda: _prints_by_day(prints),
         lambda: clauses_of(contract),
-        lambda: draft.read("totals"),
+        lambda: _store_postings(draft, given, taken_back, of_files="path" in counts.columns),
     )
     if clauses != draft.notes["contract"]:
-        logger.warning("the contract has changed, so the ledger is restated under the new one")
-        restated = restated_machines(draft, stored_totals.select(*MACHINE), contract, clauses)
-        if clauses["rates"] != draft.notes["contract"]["rates"]:
-            entries = entries.unionByName(_reprice(draft, contract))
-        record_contract(draft, contract)
+        concerned = _change_contract(draft, entries, contract, clauses)
 
-    changes, seen = _changes(draft, entries, restated, contract), Observation()
-    months = F.collect_set(F.when(F.col("revised"), month_of("day")).cast("string")).alias("months")
-    changes = materialize(changes.observe(seen, F.count("*").alias("rows"), months))
+    draft.notes["prints_by_day"] = dict(Counter(draft.notes["prints_by_day"]) + Counter(by_day))
+    changes, measured = materialize_and_measure(
+        _changes(draft, concerned, by_day, contract, stored_period),
+        rows=F.count("*"),
+        months=F.collect_set(F.when(F.col("revised"), month_of("day")).cast("string")),
+    )
 
     def apply() -> None:
-        if seen.get["rows"]:
-            _apply(draft, changes, seen.get["months"], period_of(draft) != stored_period)
+        if measured["rows"]:
+            _apply(draft, changes, measured["months"], period_of(draft) != stored_period)
 
     side_by_side(draft.spark, apply, lambda: report(changes))
 
@@ -206,38 +223,51 @@ def _months_between(first: date, last: date) -> set[str]:
     return _months_of([*map(date.fromordinal, steps), last])
 
 
-def _concerned_machines(entries: DataFrame, restated: DataFrame | None) -> DataFrame:
-    """Each machine with a ``timeline`` of net entries, or that is ``restated``."""
+def _concerned_machines(
+    draft: Draft, entries: DataFrame, restated: DataFrame | None = None
+) -> _Concerned:
     timelines = machine_timelines(net_postings(entries)).select(*MACHINE, "timeline")
     if restated is None:
-        return timelines.withColumn("restated", F.lit(False))
-    return timelines.join(restated.withColumn("restated", F.lit(True)), MACHINE, "full")
+        machines = timelines.withColumn("restated", F.lit(False))
+    else:
+        machines = timelines.join(restated.withColumn("restated", F.lit(True)), MACHINE, "full")
+    machines, measured = materialize_and_measure(
+        with_stored_totals(machines, draft.read("totals")),
+        in_full=F.count_if(F.col("restated") | ~keeps_a_print()),
+    )
+    return _Concerned(machines, measured["in_full"] > 0)
+
+
+def _change_contract(
+    draft: Draft, entries: DataFrame, contract: Contract, clauses: Clauses
+) -> _Concerned:
+    """Record a new contract, and find the machines that it or the entries concern."""
+    logger.warning("the contract has changed, so the ledger is restated under the new one")
+    restated = restated_machines(draft, draft.read("totals").select(*MACHINE), contract, clauses)
+    if clauses["rates"] != draft.notes["contract"]["rates"]:
+        entries = entries.unionByName(_reprice(draft, contract))
+    record_contract(draft, contract)
+    return _concerned_machines(draft, entries, restated)
 
 
 def _changes(
-    draft: Draft, entries: DataFrame, restated: DataFrame | None, contract: Contract
+    draft: Draft,
+    concerned: _Concerned,
+    posted_days: Iterable[str],
+    contract: Contract,
+    stored_period: Period,
 ) -> DataFrame:
-    """Note the new prints per day, and find the :func:`ledger_changes` from few stored rows."""
-    stored_period, seen = period_of(draft), Observation()
-    stored_totals, concerned = draft.read("totals"), _concerned_machines(entries, restated)
-    in_full = F.count_if(F.col("restated") | ~keeps_a_print()).alias("in_full")
-    machines, by_day = side_by_side(
-        draft.spark,
-        lambda: materialize(with_stored_totals(concerned, stored_totals).observe(seen, in_full)),
-        lambda: _prints_by_day(entries),
-    )
-    draft.notes["prints_by_day"] = dict(Counter(draft.notes["prints_by_day"]) + Counter(by_day))
-    period = period_of(draft)
-
-    if seen.get["in_full"]:
+    """The :func:`ledger_changes` up to the draft's new period, from few stored rows."""
+    machines, period = concerned.machines, period_of(draft)
+    if concerned.in_full:
         rows = draft.read("ledger")
     else:
-        days = [date.fromisoformat(day) for day in by_day]
+        days = [date.fromisoformat(day) for day in posted_days]
         rows = draft.read("ledger", _months_of(days)).where(F.col("day").isin(days))
     rows = with_values_of(rows, machines.select("machine_code")).where(is_within(period))
 
     if period != stored_period:
-        machines = with_stored_totals(machines.drop("stored"), stored_totals, "full")
+        machines = with_stored_totals(machines.drop("stored"), draft.read("totals"), "full")
         cut_off = draft.read("ledger", _months_cut_off(stored_period, period))
         rows = rows.union(cut_off.where(~is_within(period)))
     return ledger_changes(machines, rows, contract, period, stored_period)

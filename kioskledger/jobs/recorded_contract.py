@@ -4,6 +4,7 @@ import json
 from dataclasses import asdict
 from datetime import date
 from decimal import Decimal
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -21,14 +22,13 @@ _SITE_COLUMNS = ["category", "location", "deploy_raw", "remove_raw"]
 
 def clauses_of(contract: Contract) -> Clauses:
     """A contract as JSON values: its terms, rates and holidays, and a checksum of its sites."""
-    checksum = F.sum(row_hash(*_SITE_COLUMNS).cast("decimal(28,0)"))
     parts = [
-        contract.rates.dropna(subset="rate").agg(F.collect_set(F.struct("doc_type", "rate"))),
-        contract.holidays.agg(F.collect_set("day")),
-        _sites(contract).agg(checksum),
+        contract.rates.dropna(subset="rate").select(F.struct("doc_type", "rate").alias("rate")),
+        contract.holidays.select("day"),
+        _sites(contract).select(row_hash(*_SITE_COLUMNS).cast("decimal(28,0)").alias("site")),
     ]
-    one_row = contract.rates.sparkSession.range(1, numPartitions=1)
-    rates, holidays, sites = one_row.select(*[part.scalar() for part in parts]).first()
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    rates, holidays, sites = rows.agg(*map(F.collect_set, ["rate", "day"]), F.sum("site")).first()
     clauses = {"rates": dict(rates), "holidays": sorted(holidays), "sites": sites}
     return json.loads(json.dumps(clauses | {"terms": asdict(contract.terms)}, default=str))
 

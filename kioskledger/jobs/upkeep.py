@@ -13,8 +13,9 @@ committed together, so a run that stops can simply be started again.
 """
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kioskledger.jobs.books import has_books, open_books, post, postings_from
@@ -37,10 +38,10 @@ from kioskledger.jobs.loaded_files import (
 )
 from kioskledger.jobs.recorded_contract import recorded_contract
 from kioskledger.operators.counts import TALLY_KEYS, daily_counts
-from kioskledger.operators.joins import broadcast_if_small, lookup_by
+from kioskledger.operators.joins import broadcast_if_small, bytes_in_memory, lookup_by
 from kioskledger.schemas import FILE_KEY
 from kioskledger.sources.exports import REJECT_KEY
-from kioskledger.storage.scratch import materialize
+from kioskledger.storage.scratch import materialize, materialize_and_measure
 from kioskledger.storage.store import Draft, Snapshot, publishing
 from kioskledger.terms import Contract
 
@@ -139,7 +140,8 @@ def mirror_into(
     leaving = gone.withColumn("leaves", F.lit(True))
     run.take(due, lambda read: _own_fates(read).unionByName(leaving, allowMissingColumns=True))
 
-    standing = Intake(*map(draft.read, ("postings", "quarantine", "loaded_files")))
+    tables = [partial(draft.read, name) for name in ("postings", "quarantine", "loaded_files")]
+    standing = Intake(*side_by_side(draft.spark, *tables))
     run.warn(standing, *found)
     return standing
 
@@ -184,22 +186,25 @@ class _Run:
         meanwhile: Callable[[Intake], None] = lambda _: None,
     ) -> None:
         """Read the files of a stored listing, ``decide`` the fates of them and others, and act."""
-        draft, contract, seen = self._draft, self._contract, Observation()
+        draft, contract = self._draft, self._contract
         files = only_listed(self._files, due) if "loaded_files" in draft else self._files
         counts, rejects, outcomes = count_exports(files, contract.terms, self._lenient)
         fates = decide(with_new_load(due, outcomes, self._lenient)).select(*_FATE)
         undone = F.when(F.col("leaves"), F.col("before"))
         superseded = F.col("after.state") == SUPERSEDED
-        measures = [
-            F.count_if(superseded).alias("superseded"),
-            F.count(undone).alias("undone"),
-            F.min(undone["first_day"]).alias("first"),
-            F.max(undone["last_day"]).alias("last"),
-        ]
-        fates = materialize(fates.observe(seen, *measures))
-        leaving, measured = fates.where("leaves").select(*FILE_KEY), seen.get
+        fates, measured = materialize_and_measure(
+            fates,
+            superseded=F.count_if(superseded),
+            undone=F.count(undone),
+            first=F.min(undone["first_day"]),
+            last=F.max(undone["last_day"]),
+            key_bytes=bytes_in_memory(fates.select(*FILE_KEY)),
+        )
+        leaving, left_out = (
+            broadcast_if_small(fates.where(some).select(*FILE_KEY), size=measured["key_bytes"])
+            for some in ("leaves", superseded)
+        )
         if measured["superseded"]:
-            left_out = broadcast_if_small(fates.where(superseded).select(*FILE_KEY))
             counts, rejects = (df.join(left_out, FILE_KEY, "left_anti") for df in (counts, rejects))
 
         def settle() -> None:

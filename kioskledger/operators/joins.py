@@ -26,17 +26,28 @@ def one_value_per_key(df: DataFrame, keys: Sequence[str], value: str) -> DataFra
     return lookup_by(df, keys, agreed.otherwise(F.raise_error(conflict)).alias(value))
 
 
-def broadcast_if_small(stored: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure a stored frame; broadcast it if it is small, else sort and merge.
+def bytes_in_memory(df: DataFrame) -> Column:
+    """Aggregate: about how much memory a frame's columns take when they are broadcast.
 
     Spark goes by file sizes, and keys or ledger rows can be a hundred times larger in memory.
     Nested values are measured by their JSON text, which is of the same order as their memory.
     """
-    texts = [F.col(name) for name, kind in stored.dtypes if kind in ("string", "binary")]
-    nested = [F.to_json(name) for name, kind in stored.dtypes if "<" in kind]
+    texts = [F.col(name) for name, kind in df.dtypes if kind in ("string", "binary")]
+    nested = [F.to_json(name) for name, kind in df.dtypes if "<" in kind]
     lengths = [F.coalesce(F.octet_length(value), F.lit(0)) for value in texts + nested]
-    (size,) = stored.agg(F.sum(sum(lengths, F.lit(8 * len(stored.columns))))).first()
-    return stored.hint("broadcast" if (size or 0) <= limit else "merge")
+    return F.coalesce(F.sum(sum(lengths, F.lit(8 * len(df.columns)))), F.lit(0))
+
+
+def broadcast_if_small(
+    stored: DataFrame, limit: int = BROADCAST_BYTES, size: float | None = None
+) -> DataFrame:
+    """Broadcast a stored frame if it is small, else sort and merge.
+
+    It is measured now, unless its ``size`` was taken by :func:`bytes_in_memory` as it was stored.
+    """
+    if size is None:
+        (size,) = stored.agg(bytes_in_memory(stored)).first()
+    return stored.hint("broadcast" if size <= limit else "merge")
 
 
 def with_values_of(df: DataFrame, values: DataFrame) -> DataFrame:
@@ -50,8 +61,8 @@ def with_values_of(df: DataFrame, values: DataFrame) -> DataFrame:
     return df.join(broadcast_if_small(values), name, "left_semi").select(*df.columns)
 
 
-def without_matches(df: DataFrame, keys: DataFrame) -> DataFrame:
+def without_matches(df: DataFrame, keys: DataFrame, size: float | None = None) -> DataFrame:
     """The rows of ``df`` that equal no stored row of ``keys`` in its columns; null equals null."""
-    other = keys.select(*[F.col(name).alias(f"other_{name}") for name in keys.columns])
+    other = keys.toDF(*[f"other_{name}" for name in keys.columns])
     same = [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in keys.columns]
-    return df.join(broadcast_if_small(other), same, "left_anti")
+    return df.join(broadcast_if_small(other, size=size), same, "left_anti")

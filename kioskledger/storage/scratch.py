@@ -6,8 +6,9 @@ They go to the shared folder that the cluster names in ``spark.checkpoint.dir``.
 import atexit
 import shutil
 import tempfile
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from kioskledger.storage.folders import Folder
 
@@ -37,6 +38,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_and_measure(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, with some aggregates of the rows that need no job of their own."""
+    seen = Observation()
+    stored = materialize(df.observe(seen, *[value.alias(name) for name, value in measures.items()]))
+    return stored, seen.get
+
+
 def materialize_as_table(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like :func:`materialize`, but through Parquet, so that later plans know the true size.
 

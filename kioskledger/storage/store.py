@@ -10,6 +10,7 @@ when the table is read, until there are enough of them to be folded in.
 """
 
 import json
+import math
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
@@ -17,11 +18,11 @@ from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kioskledger.operators.joins import without_matches
+from kioskledger.operators.joins import bytes_in_memory, without_matches
 from kioskledger.storage.folders import Folder
 
 # So many small folders of one partition are merged into one, and so are so many merged ones.
@@ -76,7 +77,7 @@ class Snapshot:
         commit = json.loads(text)
         self._outputs: dict[str, dict] = commit.get("outputs", {})
         self.notes: dict[str, Any] = commit.get("notes", {})
-        # Folders never change, so their files are listed and their revisions measured only once.
+        # Folders never change, so their files are listed only once.
         self._opened: dict[tuple[str, ...], DataFrame] = {}
 
     def __contains__(self, name: str) -> bool:
@@ -114,8 +115,14 @@ class Snapshot:
             revised = self._scan_with_marks(name, revisions)
             age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_revision")))
             latest = revised.withColumn("_revision", age).where(F.col("_revision") == 1)
-            rows = without_matches(rows, revised.select(*keys)).unionByName(latest)
-        return rows.where(F.col("_withdrawn").isNull()).select(*schema.names)
+            size = self._key_bytes(name, revisions)
+            rows = without_matches(rows, revised.select(*keys), size).unionByName(latest)
+        return rows.where("_withdrawn IS NULL").drop("_revision", "_withdrawn")
+
+    def _key_bytes(self, name: str, revisions: Sequence[str]) -> float:
+        """A bound on their keys' memory: that of the writes they came with, as measured then."""
+        measured = self._outputs[name].get("key_bytes", {})
+        return sum({f.partition("/")[0]: measured.get(f, math.inf) for f in revisions}.values())
 
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self._outputs[name]["schema"])
@@ -136,7 +143,8 @@ class Snapshot:
             return empty_frame(self.spark, schema)
         base = f"{self._data}/{name}"
         reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*[f"{base}/{folder}" for folder in folders]).select(*schema.names)
+        rows = reader.parquet(*[f"{base}/{folder}" for folder in folders])
+        return rows.selectExpr(*[f"`{column}`" for column in schema.names])
 
 
 class Draft(Snapshot):
@@ -205,12 +213,14 @@ class Draft(Snapshot):
         if withdrawn is not None:
             notices = withdrawn.withColumn("_withdrawn", F.lit(True))
             marked = marked.unionByName(notices, allowMissingColumns=True)
-        numbered = marked.withColumn("_revision", F.lit(revision).cast("bigint"))
-        added = self._write(name, numbered, partition_by)
+        numbered, seen = marked.withColumn("_revision", F.lit(revision).cast("long")), Observation()
+        measured = numbered.observe(seen, bytes_in_memory(marked.select(*keys)).alias("keys"))
+        added = self._write(name, measured, partition_by)
 
         self._adopt(name, added, rows, partition_by)
         self._outputs[name] |= {"keys": list(keys), "revision": revision}
-        self._set_kind(name, [f for f in added if _partition_of(f) in occupied], _REVISIONS)
+        if revisions := [folder for folder in added if _partition_of(folder) in occupied]:
+            self._describe(name, revisions, _REVISIONS, seen.get["keys"])
         self.compact(name, [p for p in map(_partition_of, added) if self._is_overgrown(name, p)])
         stored = self._scan_with_marks(name, added)
         return stored.where(F.col("_withdrawn").isNull()).select(*rows.columns)
@@ -249,15 +259,17 @@ class Draft(Snapshot):
             if len(folders) >= MERGED_AT_ONCE:
                 column, rows = self._outputs[name]["partition_by"], self.read(name, partitions=[])
                 merged = self._scan_with_marks(name, folders).hint("rebalance")
-                added = self._write(name, merged, column)
+                added, size = self._write(name, merged, column), self._key_bytes(name, folders)
                 self._adopt(name, added, rows, column, superseded=folders)
-                self._set_kind(name, added, kind + _MERGED)
+                self._describe(name, added, kind + _MERGED, size)
 
     def _unused_name(self) -> str:
         return f"write=v{self.version + 1}-{uuid4().hex[:12]}"
 
-    def _set_kind(self, name: str, folders: list[str], kind: str) -> None:
+    def _describe(self, name: str, folders: list[str], kind: str, key_bytes: float) -> None:
         self._outputs[name]["kinds"] |= dict.fromkeys(folders, kind)
+        if key_bytes < math.inf:
+            self._outputs[name]["key_bytes"] |= dict.fromkeys(folders, key_bytes)
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
         folder = self._unused_name()
@@ -282,6 +294,7 @@ class Draft(Snapshot):
             "partition_by": partition_by,
             "folders": sorted(folders),
             "kinds": {f: kind for f, kind in table.get("kinds", {}).items() if f in folders},
+            "key_bytes": {f: n for f, n in table.get("key_bytes", {}).items() if f in folders},
         }
         return self._scan(name, added, like.schema)
 

@@ -62,6 +62,27 @@ def test_upserts_write_only_their_rows_and_the_latest_wins(spark, output, partit
     assert len(Snapshot(spark, output).folders("table")) == (3 if partition_by else 1)
 
 
+@pytest.mark.parametrize("key_length, join", [(10, "BroadcastHashJoin"), (10**5, "SortMergeJoin")])
+def test_revisions_are_joined_by_the_size_they_were_written_with(
+    spark, output, monkeypatch, capsys, key_length, join
+):
+    def keyed(first, value):
+        ids, key = spark.range(first, first + 100), f"lpad(string(id), {key_length}, '0') AS key"
+        return ids.selectExpr("id % 2 AS part", key, f"{value} AS value")
+
+    monkeypatch.setattr(store, "MERGED_AT_ONCE", 2)
+    for run, first in enumerate([0, 50, 100]):
+        with publishing(spark, output) as draft:
+            draft.upsert("table", keyed(first, run), ["key"], "part")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(spark.range(0)), "collect", lambda _: pytest.fail("a job was run"))
+        table = Snapshot(spark, output).read("table")
+    table.explain()
+    assert join in capsys.readouterr().out
+    assert dict(table.groupBy("value").count().collect()) == {0: 50, 1: 50, 2: 100}
+
+
 def test_many_small_writes_leave_few_folders_and_do_not_copy_the_table(spark, output, monkeypatch):
     monkeypatch.setattr(store, "MERGED_AT_ONCE", 3)
     with publishing(spark, output) as draft:
