@@ -7,6 +7,7 @@ Tokenizers are looked for in ``tokenizer_dir``, by default in ``$TOKENIZER_DIR``
 
 import os
 from collections.abc import Sequence
+from dataclasses import replace
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,7 @@ from kioskledger.llm.pii import fit_pii_model, with_personal_data
 from kioskledger.llm.pii_examples import planted_examples
 from kioskledger.llm.pii_patterns import PATTERN_KINDS
 from kioskledger.llm.quality import fit_quality_model, with_quality
-from kioskledger.llm.secret_scan import GENERIC_RULES, with_secrets
+from kioskledger.llm.secret_scan import FORMAT_RULES, GENERIC_RULES, with_secrets
 from kioskledger.llm.text_statistics import (
     STATISTICS,
     too_short_or_repetitive,
@@ -121,9 +122,13 @@ def _span_report(docs: DataFrame, spans: str, base_kinds: Sequence[str]) -> Data
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, the generic ones counted and digested."""
-    generic = [rule.kind for rule in GENERIC_RULES]
-    return _span_report(with_secrets(read_documents(spark, folder)), "secrets", generic)
+    """Each document's secrets as ``kind:start:end``, the generic ones counted and digested.
+
+    A generic span is the whole match, so that of an assignment begins at its keyword.
+    """
+    generic = [replace(rule, whole_match=True) for rule in GENERIC_RULES]
+    found = with_secrets(read_documents(spark, folder), [*generic, *FORMAT_RULES])
+    return _span_report(found, "secrets", [rule.kind for rule in generic])
 
 
 def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,12 +45,13 @@ SELECT doc_id, len(words) AS n_words,
 FROM split LEFT JOIN repeats USING (doc_id) LEFT JOIN losses USING (doc_id)
 """
 
+# Case is folded by hand, since (?i) would also take the Kelvin sign for k and the long s for s.
 SECRET_COUNTS = rf"""
 WITH {_TEXTS}
 SELECT doc_id,
        len([found FOR found IN regexp_extract_all(
-           text,
-           '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([a-z0-9+/_.=-]+)',
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+           '(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([a-z0-9+/_.=-]+)',
            2
        ) IF length(found) >= 12]) AS n_assign,
        len([found FOR found IN regexp_extract_all(text, 'AKIA[A-Z0-9]+') IF length(found) >= 18])

@@ -26,12 +26,14 @@ class Rule:
 
     The secret is ``group``, which must end the match. Matches are taken from the left without
     overlap, and those with a secret of fewer than ``min_length`` characters are then dropped.
+    A span covers the secret alone, or with ``whole_match`` also what leads up to it.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 GENERIC_RULES = (
@@ -108,15 +110,17 @@ def _matches(text: Column, rule: Rule, rank: int) -> Column:
     def lengths(group: int) -> Column:
         return F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), group), F.length)
 
-    def entry(end: Column, length: Column) -> Column:
-        secret = span(end - length, end).withField("kind", F.lit(rule.kind))
-        keys = [(end - length).alias("start"), F.lit(rank).alias("rank")]
+    def entry(match: Column, length: Column) -> Column:
+        start = match["start"] if rule.whole_match else match["end"] - length
+        secret = span(start, match["end"]).withField("kind", F.lit(rule.kind))
+        keys = [start.alias("start"), F.lit(rank).alias("rank")]
         return F.when(length >= rule.min_length, F.struct(*keys, secret.alias("secret")))
 
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
         ends = running_totals(F.zip_with(gaps, matches, lambda gap, n: F.length(gap) + n))
-        entries = F.zip_with(ends, lengths(rule.group) if rule.group else matches, entry)
+        places = F.zip_with(ends, matches, lambda end, n: span(end - n, end))
+        entries = F.zip_with(places, lengths(rule.group) if rule.group else matches, entry)
         return F.when(F.size(matches) > 0, F.filter(entries, F.isnotnull))
 
     return let(lengths(0), located)

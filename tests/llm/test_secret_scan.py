@@ -36,9 +36,13 @@ PLAIN_RULES = [
 ]
 
 
-def scan_everything(text):
+def scan_everything(text, whole_matches=()):
     found = [
-        {"start": match.start(rule.group), "end": match.end(rule.group), "kind": rule.kind}
+        {
+            "start": match.start(0 if rule.kind in whole_matches else rule.group),
+            "end": match.end(rule.group),
+            "kind": rule.kind,
+        }
         for rule in PLAIN_RULES
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -126,8 +130,23 @@ def test_the_query_spells_out_and_digests_the_spans_of_a_plain_scan(spark, tmp_p
 
     texts = [f"😀 token={EXAMPLES['hex']}", None, " é ".join(reversed(EXAMPLES.values()))]
     found = by_id(secret_findings(spark, write_corpus(tmp_path, numbered(texts))))
-    assert found[0]["spans"] == "assign:8:24,hex:8:24"
-    for doc_id, secrets in enumerate(map(scan_everything, texts)):
+    assert found[0]["spans"] == "assign:2:24,hex:8:24"
+    for doc_id, secrets in enumerate(scan_everything(text, ["assign"]) for text in texts):
         generic = listed(s for s in secrets if s["kind"] in ("assign", "access", "hex"))
         assert found[doc_id]["spans"] == listed(secrets)
         assert found[doc_id]["base_sha256"] == sha256(generic.encode()).hexdigest()
+
+
+def test_a_reported_assignment_begins_at_its_keyword_but_only_its_value_counts(spark, tmp_path):
+    expected = {
+        "é PassWord' : '" + "z" * 12: "assign:2:27",
+        "password = " + "z" * 11: "",
+        "token=" + EXAMPLES["access"]: "assign:0:24,access:6:24",
+        "0" * 15 + "apikey=" + "z" * 12: "hex:0:16,assign:15:34",
+        "to\u212aen=" + "z" * 12: "",
+    }
+    found = by_id(secret_findings(spark, write_corpus(tmp_path, numbered(list(expected)))))
+    for doc_id, spans in enumerate(expected.values()):
+        assert found[doc_id]["spans"] == spans
+        assert found[doc_id]["n_assign"] == spans.count("assign")
+        assert found[doc_id]["base_sha256"] == sha256(spans.encode()).hexdigest()
