@@ -1,7 +1,11 @@
 """Choose partitions for work that is much larger than its input."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+ROWS_PER_TASK = 250_000
+
 
 def task_count(spark: SparkSession) -> int:
     """The configured number of shuffle partitions, if there is one, and at least one per core."""
@@ -9,6 +13,15 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def tasks_to_hold(df: DataFrame) -> int:
+    """How many tasks it takes to keep a frame's rows in memory, and at least one per core.
+
+    Spark sizes tasks by compressed bytes, which can be millions of short rows. This counts them.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(df.count() / ROWS_PER_TASK), cores)
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are about to multiply.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kioskledger.functions.dates import slot_start
 from kioskledger.operators.cleaning import attempts, counted_prints
 from kioskledger.operators.joins import broadcast_if_small
+from kioskledger.operators.partitioning import tasks_to_hold
 from kioskledger.schemas import MACHINE, MACHINE_DAY
 from kioskledger.storage.scratch import materialize
 from kioskledger.storage.store import Draft, Snapshot
@@ -130,7 +131,7 @@ def _window_starts() -> Column:
 def cancellation_bursts(slots: DataFrame, min_cancelled: int = 5) -> DataFrame:
     """The windows of each ``day`` with enough cancellations that make up half the attempts."""
     windows = (
-        slots.repartition(*MACHINE_DAY)
+        slots.repartition(tasks_to_hold(slots), *MACHINE_DAY)
         .withColumn("window_start", F.explode(_window_starts()))
         .where(F.to_date("window_start") == F.col("day"))
         .groupBy(*MACHINE_DAY, "window_start")
@@ -146,7 +147,11 @@ def watch_cancellations(
     """Keep in ``bursts`` the half hours in which a machine cancelled most of its attempts."""
 
     def step(draft: Draft, batch: DataFrame) -> None:
-        slots = batch.groupBy(*MACHINE, _slot(BURST_STEP)).agg(
+        # Few attempts share a slot, so counting before the shuffle would only hold them all in
+        # memory. Ranges of time also leave each task just a week or two to write.
+        slotted = batch.select(*MACHINE, _slot(BURST_STEP), "cancelled")
+        ranges = slotted.repartitionByRange(tasks_to_hold(batch), "slot", *MACHINE)
+        slots = ranges.groupBy(*MACHINE, "slot").agg(
             F.count("*").alias("attempts"), F.count_if("cancelled").alias("cancelled")
         )
         # A slot just after midnight is also filed under the day before, whose windows reach it.
