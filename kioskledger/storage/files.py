@@ -21,12 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kioskledger.storage.folders import Folder
+from kioskledger.storage.settings import default_setting
 
 # Executors receive this module's functions with their tasks and need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BUFFER_BYTES = 4 * 2**20
 _PROBE_BYTES = 2**16
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LISTING = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us"), "length": pa.int64()})
 
 
@@ -129,7 +131,9 @@ def write_files(files: DataFrame, folder: str) -> int:
 
     parts = F.col("parts") if "parts" in files.columns else F.lit(None).cast("string")
     named = files.select("path", F.col("content").cast("binary"), parts.alias("parts"))
-    per_task = named.mapInArrow(save, "saved bigint").collect()
+    # A worker holds a few copies of its batch, which would otherwise be thousands of whole files.
+    with default_setting(files.sparkSession, _BATCH_BYTES_SETTING, _BUFFER_BYTES):
+        per_task = named.mapInArrow(save, "saved bigint").collect()
     return sum(saved for (saved,) in per_task)
 
 
