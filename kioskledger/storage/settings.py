@@ -2,11 +2,13 @@
 
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 
 from pyspark.sql import SparkSession
 
+OPEN_FILES = 32
+
 _lock = Lock()
 _users: Counter[tuple[SparkSession, str]] = Counter()
 
@@ -32,3 +34,11 @@ def default_setting(spark: SparkSession, name: str, value: int) -> Iterator[None
                 if not _users[key]:
                     del _users[key]
                     spark.conf.unset(name)
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a task fill its months or weeks side by side, instead of sorting all its rows first.
+
+    Only a task that meets more than ``OPEN_FILES`` of them sorts the rows that it has left.
+    """
+    return default_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES)

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from kioskledger.operators.joins import bytes_in_memory, without_matches
 from kioskledger.storage.folders import Folder
+from kioskledger.storage.settings import unsorted_writes
 
 # So many small folders of one partition are merged into one, and so are so many merged ones.
 MERGED_AT_ONCE = 32
@@ -274,9 +275,11 @@ class Draft(Snapshot):
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
         folder = self._unused_name()
         path = f"{self._data}/{name}/{folder}"
-        rows.write.parquet(path, partitionBy=partition_by)
         if not partition_by:
+            rows.write.parquet(path)
             return [folder]
+        with unsorted_writes(rows.sparkSession):
+            rows.write.parquet(path, partitionBy=partition_by)
         return [f"{folder}/{part}" for part in Folder(self.spark, path).names() if "=" in part]
 
     def _adopt(
