@@ -1,11 +1,13 @@
 """The ledger, the summary and the statements as CSV for accounting."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kioskledger.functions.dates import month_of
 from kioskledger.operators.partitioning import task_count
 from kioskledger.operators.statements import machine_statements
 from kioskledger.schemas import LEDGER_CSV, MACHINE
+from kioskledger.storage.files import is_reachable, write_files
 
 # CSV as spreadsheets expect it. Outer spaces and carriage returns in a name survive.
 CSV_DIALECT = {
@@ -20,6 +22,7 @@ CSV_DIALECT = {
 
 # A file of this many rows still opens in a spreadsheet, and one task can read it back.
 ROWS_PER_FILE = 1_000_000
+_IDS_PER_TASK = 2**33
 
 
 def _write(rows: DataFrame, folder: str, *partition_by: str) -> None:
@@ -38,8 +41,26 @@ def write_summary(summary: DataFrame, folder: str) -> None:
 
 
 def write_statements(ledger: DataFrame, folder: str) -> None:
-    """Write a ledger's statements, one folder per code, in order of location and line number."""
-    _write(ranged_statements(ledger), folder, "machine_code")
+    """Write a ledger's statements, one folder per code, in order of location and line number.
+
+    Tasks put the files in place themselves. Spark's writer pays far more for each small file, and
+    then moves the folders one by one on the driver, so it serves only where Arrow cannot write.
+    """
+    statements = ranged_statements(ledger)
+    if not is_reachable(ledger.sparkSession, folder):
+        _write(statements, folder, "machine_code")
+        return
+
+    columns = statements.drop("machine_code").columns
+    line = F.concat(F.to_csv(F.struct(*columns), CSV_DIALECT), F.lit("\n"))
+    # A task starts new files after every so many rows, once the statement in hand has ended.
+    first_row = F.monotonically_increasing_id() % _IDS_PER_TASK - (F.col("line_no") - 1)
+    numbers = F.spark_partition_id(), F.floor(first_row / ROWS_PER_FILE)
+    part = F.concat_ws("-", *[F.lpad(number.cast("string"), 7, "0") for number in numbers])
+    code = F.col("machine_code").cast("string")
+    path = F.concat(F.lit("machine_code="), code, F.lit("/part-"), part, F.lit(".csv"))
+    lines = statements.select(path.alias("path"), line.alias("content"))
+    write_files(lines, folder, header=f"{','.join(columns)}\n".encode())
 
 
 def ranged_statements(ledger: DataFrame) -> DataFrame:

@@ -38,6 +38,15 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def is_reachable(spark: SparkSession, folder: str) -> bool:
+    """Whether Arrow, and so this module, can open the file system that a folder lies on."""
+    try:
+        _locate(Folder(spark, folder).uri)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The files directly in a folder, or one named file, without opening any.
 
@@ -102,13 +111,14 @@ def _lines_in(system: fs.FileSystem, path: str, length: int, start: int, end: in
         return file.read_at(line_start(end, length) - first, first) if first < end else b""
 
 
-def write_files(files: DataFrame, folder: str) -> int:
+def write_files(files: DataFrame, folder: str, header: bytes = b"") -> int:
     """Write each row's ``content`` to its ``path`` in an empty folder, and count the files.
 
     Consecutive rows of a partition with the same path are the pieces of one file, which is never
     held whole. A row may instead name a folder of ``parts``, whose files are then its content, in
     the order of their names. Executors write the files, each under a draft name first, so a task
-    that is lost or run twice leaves no partial file under a final name.
+    that is lost or run twice leaves no partial file under a final name. Every file opens with the
+    ``header``.
     """
     system, root = _locate(Folder(files.sparkSession, folder).uri)
     system.create_dir(root)
@@ -124,6 +134,7 @@ def write_files(files: DataFrame, folder: str) -> int:
             draft = f"{dirname(target)}/.{uuid4().hex}.tmp"
             system.create_dir(dirname(target))
             with system.open_output_stream(draft, compression=None) as file:
+                file.write(header)
                 for _, content in pieces:
                     file.write(content)
             system.move(draft, target)

@@ -15,11 +15,13 @@ from kioskledger.operators.report import html_lines
 from kioskledger.operators.statements import summary_sheet
 from kioskledger.plans import ledgers, ledgers_sql
 from kioskledger.plans.inputs import ledger_of, table
+from kioskledger.sinks import csv_files
 from kioskledger.sinks import pages as pages_sink
 from kioskledger.sinks.csv_files import write_ledger_csv, write_statements, write_summary
 from kioskledger.sinks.pages import write_html_pages, write_pdf_pages
 from kioskledger.sinks.registry_json import write_registry_draft
 from kioskledger.sources.ledger_csv import read_ledger_csv
+from kioskledger.storage.scratch import materialize
 from tests.awkward import MACHINES
 from tests.support import bag, frame, log_row, run_sql, standing_contract
 
@@ -53,6 +55,37 @@ def test_each_code_gets_a_folder_of_ordered_statements(spark, awkward_dir, outpu
     assert written == {name: sorted(lines) for name, lines in expected.items()}
 
 
+def test_a_statement_is_one_plain_file_with_the_bytes_of_sparks_writer(
+    spark, tmp_path, monkeypatch
+):
+    rng = random.Random(5)
+    pieces = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "'", "م", "\ufeff", "\x00", "😀"]
+    names = sorted({"".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(2000)})
+    rows = [log_row(n % 5 - 1, name) for n, name in enumerate([*names, "x" * 200_000])]
+    log = frame(spark, "print_log", rows)
+    ledger = materialize(daily_ledger(tally_prints(log), standing_contract(spark)))
+    statements = materialize(csv_files.ranged_statements(ledger))
+    monkeypatch.setattr(csv_files, "ranged_statements", lambda _: statements)
+
+    def written(name, pattern):
+        write_statements(ledger, str(tmp_path / name))
+        return [(f.parent.name, f.read_bytes()) for f in sorted((tmp_path / name).glob(pattern))]
+
+    every_file = written("direct", "*/*")
+    monkeypatch.setattr(csv_files, "is_reachable", lambda *_: False, raising=False)
+    assert every_file == written("committed", "*/*.csv")
+
+
+def test_a_large_code_is_cut_into_files_between_statements(spark, output, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 5)
+    monkeypatch.setattr(csv_files, "task_count", lambda _: 1)
+    rows = [log_row(7, name, f"2024-01-0{day}") for name in "abcd" for day in (1, 2)]
+    log = frame(spark, "print_log", rows)
+    write_statements(daily_ledger(tally_prints(log), standing_contract(spark)), output)
+    files = [path.read_text().splitlines()[1:] for path in sorted(Path(output).glob("*/*.csv"))]
+    assert ["".join(line[0] for line in lines) for lines in files] == ["aaabbb", "cccddd"]
+
+
 def test_any_location_survives_the_trip_through_csv(spark, output):
     rng = random.Random(4)
     pieces = ['"', ",", "_", "\\", "\n", "\r", " ", "\t", "#", "'", "م", "\ufeff", "\x00", "😀"]
